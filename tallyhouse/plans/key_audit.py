@@ -1,0 +1,47 @@
+"""An audit of the foreign keys between the staff and delivery tables."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.food.orders import order_lines
+from tallyhouse.operators.constraints import missing_parents
+from tallyhouse.sources.tables import read_table
+
+# The same audit in DuckDB SQL, which the tests compare with.
+ORPHAN_KEYS_SQL = """
+WITH children(link, missing_key) AS (
+    SELECT 'log_employee', employee_id FROM work_logs ANTI JOIN employees USING (employee_id)
+    UNION ALL
+    SELECT 'log_project', project_id FROM work_logs ANTI JOIN projects USING (project_id)
+    UNION ALL
+    SELECT 'status_order', order_id::VARCHAR FROM order_statuses ANTI JOIN food_orders USING (order_id)
+    UNION ALL
+    SELECT 'line_dish', line.item
+    FROM (SELECT unnest(order_items) AS line FROM food_orders) ANTI JOIN dishes ON line.item = dish_id
+    UNION ALL
+    SELECT 'order_city', city_id::VARCHAR FROM food_orders ANTI JOIN districts USING (city_id)
+)
+SELECT link, missing_key, count(*) AS child_rows
+FROM children WHERE missing_key IS NOT NULL GROUP BY ALL
+"""
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the foreign key values that have no parent, and count the rows that hold each."""
+    read = partial(read_table, spark, data_dir)
+    logs, orders = read("work_logs"), read("food_orders")
+
+    def sides(children: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        return children.select(key), parents.select(key)
+
+    lines = order_lines(orders).withColumnRenamed("item", "dish_id")
+    return missing_parents(
+        {
+            "log_employee": sides(logs, read("employees"), "employee_id"),
+            "log_project": sides(logs, read("projects"), "project_id"),
+            "status_order": sides(read("order_statuses"), orders, "order_id"),
+            "line_dish": sides(lines, read("dishes"), "dish_id"),
+            "order_city": sides(orders, read("districts"), "city_id"),
+        }
+    )

@@ -1,0 +1,164 @@
+"""The staff queries stated plainly in DuckDB SQL, which the tests compare with."""
+
+from tallyhouse.functions.duckdb_sql import distinct_calls, rounded, typed_calls
+
+_SAVES = typed_calls("save_employee", employee_id="uuid", full_name="text", email="text", rate="int")
+_ENTRIES = typed_calls("log_work", employee_id="id", project_id="id", work_date="day", work_hours="int")
+_CLOSINGS = typed_calls("close_project", project_id="id")
+
+VALID_SAVES = f"SELECT * FROM ({_SAVES}) WHERE well_formed AND employee_id IS NOT NULL"
+
+RATE_ELEMENTS = f"""
+WITH RECURSIVE elements AS (
+    SELECT call_id, called_at, element.key::INTEGER AS position,
+        if(json_type(value, 'employee_id') = 'VARCHAR', lower(value ->> 'employee_id'), NULL)
+            AS employee_id,
+        nullif((value -> 'rate_change')::VARCHAR, 'null') AS written,
+        try_cast(written AS INTEGER) AS percent
+    FROM ({distinct_calls("update_rates")}), json_each(doc) AS element
+    WHERE json_type(doc) = 'ARRAY'
+    QUALIFY bool_and(
+        element.type = 'OBJECT' AND regexp_full_match(coalesce(written, '0'), '-?\\d{{1,3}}')
+    ) OVER (PARTITION BY call_id)
+)"""
+
+RATE_STEPS = f"""{RATE_ELEMENTS},
+changes AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY call_id, position) AS step
+    FROM elements
+),
+history(employee_id, step, rate, from_date) AS (
+    SELECT employee_id, 0::BIGINT, rate::BIGINT, DATE '2020-12-26' FROM employees
+    UNION ALL
+    SELECT changes.employee_id, changes.step,
+        if(rate + percent IS NULL, NULL, greatest({rounded("rate * (100 + percent)", "100")}, 500)),
+        called_at::DATE
+    FROM history JOIN changes
+        ON changes.employee_id = history.employee_id AND changes.step = history.step + 1
+)"""
+
+RATE_HISTORY = f"{RATE_STEPS} SELECT * FROM history"
+
+OPENING_HISTORY = f"{RATE_STEPS} SELECT * FROM history WHERE step = 0"
+
+UPDATED_RATES = f"""{RATE_STEPS}
+SELECT employee_id, first(rate ORDER BY step)::INTEGER AS old_rate,
+    last(rate ORDER BY step) AS new_rate, max(step) AS changes
+FROM history GROUP BY employee_id
+"""
+
+INDEXED_SALARIES = f"""
+SELECT employee_id, rate AS old_rate,
+    if(rate < {rounded("sum(rate) OVER ()", "count(rate) OVER ()")}, 4, 2) AS raise_percent,
+    {rounded("rate::BIGINT * (100 + raise_percent)", "100")}::BIGINT AS new_rate
+FROM employees
+"""
+
+_LAST_SAVES = f"""
+WITH saves AS (
+    {VALID_SAVES} QUALIFY call_id = max(call_id) OVER (PARTITION BY employee_id)
+)"""
+
+SAVED_EMPLOYEES = f"""{_LAST_SAVES}
+SELECT employee_id, full_name, email, rate,
+    if(employee_id IN (SELECT employee_id FROM employees), 'updated', 'inserted') AS origin
+FROM saves
+UNION ALL
+SELECT *, 'kept' FROM employees ANTI JOIN saves USING (employee_id)
+"""
+
+CHANGE_PREVIEW = f"""{_LAST_SAVES}
+SELECT saves.employee_id, if(stored.employee_id IS NULL, 'inserted', 'updated') AS change,
+    stored.full_name AS old_name, saves.full_name AS new_name, stored.email AS old_email,
+    saves.email AS new_email, stored.rate AS old_rate, saves.rate AS new_rate
+FROM saves LEFT JOIN employees AS stored ON saves.employee_id = stored.employee_id
+WHERE change = 'inserted'
+    OR (old_name, old_email, old_rate) IS DISTINCT FROM (new_name, new_email, new_rate)
+"""
+
+ENTRY_OUTCOMES = f"""
+SELECT call_id, if(well_formed, employee_id, NULL) AS employee_id,
+    if(well_formed, project_id, NULL) AS project_id, if(well_formed, work_date, NULL) AS work_date,
+    if(well_formed, work_hours, NULL) AS work_hours,
+    CASE
+        WHEN NOT well_formed THEN 'malformed'
+        WHEN work_hours NOT BETWEEN 1 AND 24 THEN 'invalid_hours'
+        WHEN NOT is_active THEN 'project_closed'
+        ELSE 'accepted'
+    END AS outcome,
+    if(outcome = 'accepted', (work_hours > 16 OR called_at::DATE - work_date <= 7) IS TRUE, NULL)
+        AS required_review
+FROM ({_ENTRIES}) LEFT JOIN projects USING (project_id)
+"""
+
+CLOSING_OUTCOMES = f"""
+WITH closings AS (
+    SELECT call_id, calls.project_id, called_at, estimated_time,
+        CASE
+            WHEN projects.project_id IS NULL THEN 'unknown'
+            WHEN NOT is_active OR call_id > min(call_id) OVER (PARTITION BY calls.project_id)
+                THEN 'already_closed'
+            ELSE 'closed'
+        END AS outcome
+    FROM ({_CLOSINGS}) AS calls LEFT JOIN projects ON calls.project_id = projects.project_id
+),
+efforts AS (
+    SELECT project_id, sum(work_hours) AS hours, list_distinct(list(employee_id)) AS workers
+    FROM work_logs GROUP BY project_id
+),
+bonuses AS (
+    SELECT call_id, unnest(workers) AS employee_id, called_at::DATE AS work_date,
+        least({rounded("(estimated_time - hours) * 3", "len(workers) * 4")}, 16) AS bonus_hours
+    FROM closings JOIN efforts USING (project_id)
+    WHERE outcome = 'closed' AND hours <> 0 AND estimated_time > hours
+)
+SELECT call_id, project_id, outcome, employee_id, work_date, bonus_hours::INTEGER AS bonus_hours
+FROM closings LEFT JOIN bonuses USING (call_id)
+"""
+
+_LOGS_WITH_EMPLOYEES = """(
+    SELECT employees.*, work_logs.* EXCLUDE (employee_id)
+    FROM work_logs LEFT JOIN employees ON work_logs.employee_id = employees.employee_id
+)"""
+
+_SALARY = f"""(
+    worked_hours * rate + {rounded("greatest(worked_hours - 160, 0) * rate * 5", "4")}
+)::BIGINT"""
+
+PAYROLL = f"""
+SELECT employee_id, full_name, worked_hours, {_SALARY} AS salary
+FROM (
+    SELECT employee_id, full_name, rate, sum(work_hours)::BIGINT AS worked_hours
+    FROM {_LOGS_WITH_EMPLOYEES}
+    WHERE work_date >= DATE '2023-10-01' AND work_date <= DATE '2023-11-01'
+        AND NOT (is_paid OR required_review)
+    GROUP BY ALL
+)
+"""
+
+COST_OF_RAISE = f"""
+SELECT pay_month, employee_id, worked_hours, {_SALARY} AS salary,
+    {rounded("salary * 103", "100")}::BIGINT AS raised_salary
+FROM (
+    SELECT date_trunc('month', work_date)::DATE AS pay_month, employee_id, rate,
+        sum(work_hours)::BIGINT AS worked_hours
+    FROM {_LOGS_WITH_EMPLOYEES}
+    WHERE work_date >= DATE '2023-09-01' AND work_date <= DATE '2023-12-31'
+        AND NOT (is_paid OR required_review)
+    GROUP BY ALL
+)
+"""
+
+PROJECT_WORKERS = f"""
+SELECT project_id,
+    (row_number() OVER (
+        PARTITION BY project_id ORDER BY hours_count NULLS LAST, entries DESC, employee_id NULLS LAST
+    ))::INTEGER AS place,
+    employee_id, full_name, hours_count, entries
+FROM (
+    SELECT project_id, employee_id, full_name, sum(work_hours)::BIGINT AS hours_count,
+        count(*) AS entries
+    FROM {_LOGS_WITH_EMPLOYEES} WHERE project_id IS NOT NULL GROUP BY ALL
+)
+QUALIFY place <= 3
+"""
