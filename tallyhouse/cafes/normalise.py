@@ -43,6 +43,21 @@ def type_label() -> Column:
     return label_at(type_position(), TYPE_LABELS.values()).alias("type_label")
 
 
+def report_rules() -> list[RowRule]:
+    """Return what a report must meet to say anything about a café."""
+    return [
+        *not_null(["cafe_name", "report_date", *_TRAITS]),
+        value_rule("cafe_type", "enum", F.col("cafe_type").isin(*TYPE_LABELS)),
+        value_rule("longitude", "range", F.col("longitude").between(-180, 180)),
+        value_rule("latitude", "range", F.col("latitude").between(-90, 90)),
+    ]
+
+
+def usable(reports: DataFrame) -> DataFrame:
+    """Keep the reports that meet the ``report_rules``."""
+    return reports.where(meets_all(report_rules()))
+
+
 def cafes(reports: DataFrame) -> DataFrame:
     """Return each café's ``cafe_name``, ``cafe_type``, ``longitude`` and ``latitude``."""
     return _names(reports).where("agree").drop("agree")
@@ -51,7 +66,7 @@ def cafes(reports: DataFrame) -> DataFrame:
 def with_menus(cafes: DataFrame, reports: DataFrame) -> DataFrame:
     """Add the ``menu`` that each café reported last, if any. Ties go to the greatest text."""
     menus = (
-        _usable(reports)
+        usable(reports)
         .where(F.col("menu").isNotNull())
         .groupBy("cafe_name")
         .agg(F.max(F.struct("report_date", "menu"))["menu"].alias("menu"))
@@ -66,13 +81,13 @@ def restaurants(reports: DataFrame) -> DataFrame:
 
 def daily_checks(reports: DataFrame) -> DataFrame:
     """Return the greatest ``avg_check`` per name and date."""
-    checks = _usable(reports).where(F.col("avg_check").isNotNull())
+    checks = usable(reports).where(F.col("avg_check").isNotNull())
     return checks.groupBy("cafe_name", "report_date").agg(F.max("avg_check").alias("avg_check"))
 
 
 def stints(reports: DataFrame) -> DataFrame:
     """Return the smallest ``manager`` and the first and last date per name and manager's phone."""
-    managed = _usable(reports).dropna(subset=["manager", "manager_phone"])
+    managed = usable(reports).dropna(subset=["manager", "manager_phone"])
     return managed.groupBy("cafe_name", "manager_phone").agg(
         F.min("manager").alias("manager"),
         F.min("report_date").alias("start_date"),
@@ -117,7 +132,7 @@ def manager_writes(reports: DataFrame, dropped: DataFrame) -> list[Write]:
 def unused_reports(reports: DataFrame, dropped: DataFrame) -> DataFrame:
     """Return the reports that are unusable or bear a dropped name, with the first ``reason``."""
     conflicts = dropped.withColumn("conflict", F.lit("cafe_name: type or position varies"))
-    reason = F.coalesce(first_broken(_rules()), "conflict").alias("reason")
+    reason = F.coalesce(first_broken(report_rules()), "conflict").alias("reason")
     judged = lookup(reports, conflicts, "cafe_name", "left").select(*reports.columns, reason)
     return judged.where(F.col("reason").isNotNull())
 
@@ -144,23 +159,10 @@ def key_conflicts(reports: DataFrame) -> DataFrame:
     )
 
 
-def _rules() -> list[RowRule]:
-    return [
-        *not_null(["cafe_name", "report_date", *_TRAITS]),
-        value_rule("cafe_type", "enum", F.col("cafe_type").isin(*TYPE_LABELS)),
-        value_rule("longitude", "range", F.col("longitude").between(-180, 180)),
-        value_rule("latitude", "range", F.col("latitude").between(-90, 90)),
-    ]
-
-
-def _usable(reports: DataFrame) -> DataFrame:
-    return reports.where(meets_all(_rules()))
-
-
 def _names(reports: DataFrame) -> DataFrame:
     """Reduce each name to its traits, and whether its reports ``agree`` on them."""
     # With the type as a number, Spark can aggregate by hashing instead of sorting.
-    coded = _usable(reports).withColumn("cafe_type", type_position())
+    coded = usable(reports).withColumn("cafe_type", type_position())
     agree = F.struct(*map(F.min, _TRAITS)) == F.struct(*map(F.max, _TRAITS))
     return (
         coded.groupBy("cafe_name")

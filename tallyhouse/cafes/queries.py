@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cafes import geography, menus, normalise, reports, tables
+from tallyhouse.cafes import geography, headings, menus, normalise, reports, tables
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.plans import cafe_chain
@@ -82,7 +82,7 @@ def yearly_change(
         changes = reports.yearly_change(cafes, checks, "cafe_name", skipped_year)
         chain.publish(tables.YEARLY_CHANGE.replace(changes))
     stored = chain.read(tables.YEARLY_CHANGE)
-    return reports.with_russian_headings(stored) if russian_headings else stored
+    return headings.in_russian(stored) if russian_headings else stored
 
 
 def manager_turnover(spark: SparkSession, data_dir: str, places: int = reports.PLACES) -> DataFrame:

@@ -44,7 +44,7 @@ SELECT cafe_name, manager_phone, managers.manager, min(report_date) AS start_dat
 FROM managed JOIN managers USING (manager_phone) GROUP BY ALL
 """
 
-CHAIN_ROW_COUNTS = f"""{NORMALISED}
+FULL_RUN = f"""{NORMALISED}
 SELECT 'restaurants' AS table_name, count(*) AS row_count FROM cafes
 UNION ALL SELECT 'managers', count(*) FROM managers
 UNION ALL SELECT 'work_dates', count(DISTINCT (cafe_name, manager_phone)) FROM managed

@@ -14,16 +14,6 @@ from tallyhouse.operators.ranking import top_per_group, top_rows
 PLACES = 3
 SKIPPED_YEAR = 2023
 
-# The headings under which the chain's managers read the yearly change.
-YEARLY_CHANGE_HEADINGS = {
-    "check_year": "Год",
-    "cafe_name": "Название заведения",
-    "type_label": "Тип заведения",
-    "avg_check": "Средний чек в этом году",
-    "previous_check": "Средний чек в предыдущем году",
-    "change_pct": "Изменение среднего чека в %",
-}
-
 
 def top_by_type(cafes: DataFrame, checks: DataFrame, on: str, places: int = PLACES) -> DataFrame:
     """Return the cafés with the highest mean check of each type, in the order of the types.
@@ -54,11 +44,6 @@ def yearly_change(
     return compared.select("cafe_name", "check_year", type_label(), current, previous, change)
 
 
-def with_russian_headings(yearly: DataFrame) -> DataFrame:
-    """Present ``yearly_change`` under ``YEARLY_CHANGE_HEADINGS``."""
-    return yearly.select(*YEARLY_CHANGE_HEADINGS).withColumnsRenamed(YEARLY_CHANGE_HEADINGS)
-
-
 def manager_turnover(cafes: DataFrame, stints: DataFrame, on: str, places: int = PLACES) -> DataFrame:
     """Return the cafés that had the most managers, given one row per café and manager."""
     counts = stints.groupBy(on).agg(F.count("*").alias("managers")).join(cafes, on)

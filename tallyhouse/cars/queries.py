@@ -1,20 +1,38 @@
-"""Entry points for the car dealer, each over a folder of raw tables.
+"""Entry points for the car dealer, each over a folder of raw tables or of CSV files.
 
 Those that store tables do so in the namespace at ``store``, by default a new scratch folder.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, price_model, reconcile, reports, staging, tables
+from tallyhouse.plans import car_shop
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
 
 _LATEST_YEAR_START = EXTRACT_DAY.replace(month=1, day=1)
 
 
+def full_run(
+    spark: SparkSession, delivery_dir: str, store: str, header: str | None = None
+) -> DataFrame:
+    """Build all car tables and reports from a folder of CSV files, and count the stored rows."""
+    return car_shop.run(spark, delivery_dir, store, replace(staging.SALE_RECORD, header=header))
+
+
+def csv_load(
+    spark: SparkSession, delivery_dir: str, store: str, header: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV files into the staging table, all or nothing, and return the table."""
+    raw = Namespace(spark, store)
+    staging.load_delivery(raw, delivery_dir, replace(staging.SALE_RECORD, header=header))
+    return raw.read(tables.STAGED_SALES)
+
+
 def csv_check(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stage the CSV sale records sent as calls, and set aside those that would break a load."""
     raw = Namespace(spark, store)

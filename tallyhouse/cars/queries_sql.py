@@ -36,7 +36,7 @@ COLOURS = f"{NORMALISED} SELECT DISTINCT colour FROM parsed"
 CUSTOMERS = f"{NORMALISED} SELECT * FROM buyers"
 SALES_FACT = f"{NORMALISED} SELECT * FROM sales"
 
-MERGED_CUSTOMERS = f"""{NORMALISED}
+CUSTOMERS_MERGE = f"""{NORMALISED}
 SELECT first_name, last_name, phone, if(min(sale_date) < DATE '2023-01-01', 1, 2) AS delivery
 FROM parsed GROUP BY ALL
 """
@@ -91,17 +91,17 @@ UNION ALL
 SELECT NULL, NULL, NULL WHERE (SELECT count(*) FROM months) < 12
 """
 
-CARS_BY_CUSTOMER = f"""{NORMALISED}
+BY_CUSTOMER = f"""{NORMALISED}
 SELECT first_name || ' ' || last_name AS person, phone,
     array_to_string(list_sort(list(brand || ' ' || model)), ', ') AS cars
 FROM sales GROUP BY first_name, last_name, phone
 """
 
+FULL_PRICE = f"({rounded('price::DECIMAL(18, 2) * 10000', '100 - discount')}::BIGINT * 0.01)"
+
 ORIGIN_PRICE_RANGE = f"""{NORMALISED},
 full_prices AS (
-    SELECT brands.origin,
-        ({rounded("price::DECIMAL(18, 2) * 10000", "100 - discount")}::BIGINT * 0.01) AS amount
-    FROM parsed JOIN brands USING (brand)
+    SELECT brands.origin, {FULL_PRICE} AS amount FROM parsed JOIN brands USING (brand)
     UNION ALL
     SELECT origin, NULL FROM parsed
 )

@@ -66,13 +66,14 @@ def cars_by_customer(customers: DataFrame, sales: DataFrame, on: str) -> DataFra
     return lookup(customers, lists, on).select(person, "phone", "cars")
 
 
-def origin_price_range(countries: DataFrame, brands: DataFrame, sales: DataFrame) -> DataFrame:
-    """Return the extremes of the price before discount for each country.
+def full_price() -> Column:
+    """Return a sale's price before discount; null for the ``fully_discounted``, which hide it."""
+    return rounded_ratio(F.col("price") * 100, 100 - F.col("discount"), 2).cast("decimal(12,2)")
 
-    A fully discounted sale does not reveal its full price and is left out; see ``fully_discounted``.
-    """
-    full_price = rounded_ratio(F.col("price") * 100, 100 - F.col("discount"), 2)
-    priced = sales.select("brand", full_price.cast("decimal(12,2)").alias("price"))
+
+def origin_price_range(countries: DataFrame, brands: DataFrame, sales: DataFrame) -> DataFrame:
+    """Return the extremes of the ``full_price`` for each country."""
+    priced = sales.select("brand", full_price().alias("price"))
     ranges = priced.groupBy("brand").agg(F.max("price").alias("high"), F.min("price").alias("low"))
     return (
         countries.join(brands.join(ranges, "brand"), "origin", "left")

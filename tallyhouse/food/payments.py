@@ -33,7 +33,7 @@ _QUANTILE_ACCURACY = 2000
 
 def open_tables(service: Namespace, status_log: DataFrame) -> None:
     """Store the status log as a status table and a payment table, unless that was done before."""
-    seeds = {STATUSES: status_log, PAYMENTS: _payment_rows(status_log).distinct()}
+    seeds = {STATUSES: status_log, PAYMENTS: payment_rows(status_log).distinct()}
     service.create(*calls.CALL_TABLES, rows=seeds)
 
 
@@ -62,14 +62,14 @@ def sales_ledger(status_log: DataFrame, orders: DataFrame) -> DataFrame:
     paid = status_log.where(F.col("status_id") == PAID).groupBy("order_id")
     times = paid.agg(F.min("status_dt").alias("sale_dt"))
     sales = times.join(orders.select("order_id", "user_id"), "order_id", "full")
-    ledger = lookup(_payment_rows(status_log), sales, "order_id", "left")
+    ledger = lookup(payment_rows(status_log), sales, "order_id", "left")
     return ledger.select("payment_id", "order_id", "user_id", "sale_dt", "payment_sum").distinct()
 
 
 def range_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the largest and the smallest single payment in each city that has orders."""
     per_order = (
-        _payment_rows(status_log)
+        payment_rows(status_log)
         .groupBy("order_id")
         .agg(F.max("payment_sum").alias("high"), F.min("payment_sum").alias("low"))
     )
@@ -82,13 +82,13 @@ def range_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
 
 def quantiles_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
     """Count each city's payments, and estimate their median and upper percentiles by sketch."""
-    placed = lookup(_payment_rows(status_log).dropna(), orders.select("order_id", "city_id"), "order_id")
+    placed = lookup(payment_rows(status_log).dropna(), orders.select("order_id", "city_id"), "order_id")
     sketch = F.percentile_approx("payment_sum", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     estimates = (sketch[index].alias(name) for index, name in enumerate(_QUANTILES))
     return placed.distinct().groupBy("city_id").agg(F.count("*").alias("payments"), *estimates)
 
 
-def _payment_rows(status_log: DataFrame) -> DataFrame:
+def payment_rows(status_log: DataFrame) -> DataFrame:
     """Return the payment on each status row that has one, repeats included."""
     with_payment = status_log.where(F.col("payment_id").isNotNull())
     return with_payment.select("payment_id", "order_id", "payment_sum")

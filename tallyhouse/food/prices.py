@@ -34,6 +34,15 @@ def current_prices(dishes: DataFrame) -> DataFrame:
     return price_entries(dishes).where(F.col("date_end").isNull())
 
 
+def price_on(prices: Column, day: Column) -> Column:
+    """Pick a day's price from a list: of the valid entries the last begun, then the dearest."""
+    ranked = F.transform(
+        _valid_entries(prices, day),
+        lambda entry: F.struct(entry["date_begin"], entry["price"].alias("price")),
+    )
+    return F.array_max(ranked)["price"]
+
+
 def expensive_share(dishes: DataFrame, above: Decimal = EXPENSIVE_ABOVE) -> DataFrame:
     """Return the fraction of the current entries whose price is above a limit."""
     share = float_ratio(F.count_if(F.col("price") > above), F.count("*"))
@@ -77,19 +86,14 @@ def restaurant_mean_prices(dishes: DataFrame, today: date | None = None) -> Data
 
 
 def reprice_orders(orders: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Compare each order's total with its lines at the prices valid on its day.
-
-    Of several valid entries, the one that began last counts, and of those the dearest.
-    """
+    """Compare each order's total with its lines at the prices of its day."""
     lines = orders.select(
         "order_id",
         "total_cost",
         F.col("order_dt").cast("date").alias("day"),
         F.posexplode_outer("order_items").alias("line_no", "line"),
     ).withColumn("dish_id", F.col("line.item"))
-    valid = _valid_entries(F.col("prices"), F.col("day"))
-    ranked = F.transform(valid, lambda e: F.struct(e["date_begin"], e["price"].alias("price")))
-    amount = F.array_max(ranked)["price"] * F.col("line.quantity")
+    amount = price_on(F.col("prices"), F.col("day")) * F.col("line.quantity")
     listed, money = F.sum("amount"), "decimal(38,2)"
     return (
         lookup(lines, dishes.select("dish_id", "prices"), "dish_id", "left")

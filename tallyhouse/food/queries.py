@@ -265,6 +265,20 @@ def logs_by_quarter(spark: SparkSession, data_dir: str, store: str | None = None
     return site_log.quarter_summary(service.read(site_log.LOG))
 
 
+def period_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2023, 1, 1),
+    last_day: date = EXTRACT_DAY,
+    store: str | None = None,
+) -> DataFrame:
+    """Count a period's daily events and visitors from the quarterly log, storing it if need be."""
+    service = Namespace(spark, store)
+    if site_log.LOG not in service:
+        site_log.load_quarters(service, _logs(spark, data_dir))
+    return site_log.daily_traffic(site_log.read_period(service, first_day, last_day))
+
+
 def visitor_events(
     spark: SparkSession, data_dir: str, visitor: str | None = None, store: str | None = None
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from tallyhouse.functions.duckdb_sql import iso_day, rounded, typed_calls
 ORDER_LINES = "(SELECT *, unnest(order_items, recursive := true) FROM food_orders)"
 PRICE_ENTRIES = "(SELECT *, unnest(prices, recursive := true) FROM dishes)"
 
-_STATUS_NAMES = """(
+STATUS_NAMES = """(
     VALUES (1, 'created'), (2, 'paid'), (3, 'cooking'), (4, 'on_the_way'), (5, 'delivered'),
         (6, 'cancelled')
 ) AS status_names(status_id, status_name)"""
 
-MIGRATED_USERS = f"""
+MIGRATE_USERS = f"""
 SELECT id AS user_id, first_name, last_name, city_id, gender, born AS birth_date,
     CASE
         WHEN raw.user_id IS NOT NULL AND id IS NULL THEN 'bad_user_id'
@@ -25,7 +25,7 @@ FROM (
 ) AS raw
 """
 
-USERS = f"(SELECT * FROM ({MIGRATED_USERS}) WHERE outcome = 'migrated')"
+USERS = f"(SELECT * FROM ({MIGRATE_USERS}) WHERE outcome = 'migrated')"
 
 USERS_BY_SURNAME = f"""
 SELECT user_id, first_name FROM {USERS} WHERE last_name IN {WATCHED_SURNAMES}
@@ -51,14 +51,14 @@ _ORDER_CALLS = typed_calls(
     final_cost="money",
 )
 
-APPENDED_ORDERS = f"""
+APPEND_ORDERS = f"""
 SELECT (SELECT coalesce(max(order_id), 0) FROM food_orders) + row_number() OVER (ORDER BY call_id)
         AS order_id,
     called_at AS order_dt, * EXCLUDE (call_id, called_at, well_formed)
 FROM ({_ORDER_CALLS}) WHERE well_formed
 """
 
-ADDED_PAYMENTS = f"""
+ADD_PAYMENTS = f"""
 SELECT (SELECT coalesce(max(payment_id), 0) FROM order_statuses)
         + row_number() OVER (ORDER BY call_id) AS payment_id,
     call_id, order_id, payment_sum, 2 AS status_id, called_at AS status_dt
@@ -83,17 +83,17 @@ FROM (
 )
 """
 
-LATEST_STATUS = f"""
+STATUS_LATEST = f"""
 SELECT user_id, order_id, order_dt, final_cost, status_name
 FROM (SELECT * FROM order_statuses QUALIFY status_dt = max(status_dt) OVER (PARTITION BY order_id))
-JOIN food_orders USING (order_id) JOIN {_STATUS_NAMES} USING (status_id)
+JOIN food_orders USING (order_id) JOIN {STATUS_NAMES} USING (status_id)
 """
 
 _HIGHEST = "(SELECT order_id, max(status_id) AS status_id FROM order_statuses GROUP BY ALL)"
 
-HIGHEST_STATUS = f"""
+STATUS_HIGHEST = f"""
 SELECT user_id, order_id, order_dt, final_cost, status_name
-FROM {_HIGHEST} JOIN food_orders USING (order_id) JOIN {_STATUS_NAMES} USING (status_id)
+FROM {_HIGHEST} JOIN food_orders USING (order_id) JOIN {STATUS_NAMES} USING (status_id)
 """
 
 UNPAID_STATUS_ROWS = """
@@ -186,7 +186,7 @@ FROM (
 )
 """
 
-REPRICED_ORDERS = f"""
+ORDER_REPRICING = f"""
 WITH lines AS (
     SELECT order_id, quantity * (
         SELECT first(price ORDER BY date_begin DESC, price DESC) FROM {PRICE_ENTRIES}
@@ -203,7 +203,7 @@ FROM food_orders LEFT JOIN lines ON food_orders.order_id = lines.order_id
 GROUP BY food_orders.order_id, total_cost
 """
 
-_AGED_ORDERS = f"""
+AGED_ORDERS = f"""
 WITH aged_orders AS (
     SELECT today, order_dt::DATE AS order_day, year(age(today, birth_date)) AS years,
         unnest(list_append(order_items, NULL)).item AS item
@@ -212,22 +212,22 @@ WITH aged_orders AS (
     WHERE years BETWEEN 0 AND 99
 )"""
 
-_SHARES = ", ".join(
+SHARES = ", ".join(
     f"{rounded(f'100 * sum({flag})', 'count(dish_id)')}::INTEGER AS {flag}"
     for flag in ("spicy", "fish", "meat")
 )
 
-BAND_PREFERENCES = f"""{_AGED_ORDERS}
-SELECT order_day, '0-100' AS age_band, {_SHARES}
+BAND_PREFERENCES = f"""{AGED_ORDERS}
+SELECT order_day, '0-100' AS age_band, {SHARES}
 FROM aged_orders LEFT JOIN dishes ON item = dish_id
 WHERE today = DATE '2023-12-31' GROUP BY order_day
 """
 
-_SUMMARIES = f"""{_AGED_ORDERS},
+_SUMMARIES = f"""{AGED_ORDERS},
 summaries AS (
     SELECT today, order_day,
         ['0-20', '0-20', '20-30', '30-40', '40-100'][least(years // 10, 4) + 1] AS age_band,
-        {_SHARES}
+        {SHARES}
     FROM aged_orders LEFT JOIN dishes ON item = dish_id GROUP BY 1, 2, 3
 ),
 earlier AS (SELECT * EXCLUDE (today) FROM summaries WHERE today = DATE '2023-12-30'),
@@ -235,7 +235,7 @@ later AS (SELECT * EXCLUDE (today) FROM summaries WHERE today = DATE '2023-12-31
 
 PREFERENCES_BY_AGE = f"{_SUMMARIES} SELECT * FROM later"
 
-PREFERENCE_CHANGES = f"""{_SUMMARIES}
+PREFERENCES_REFRESH = f"""{_SUMMARIES}
 SELECT order_day, age_band,
     if((order_day, age_band) IN (SELECT (order_day, age_band) FROM earlier), 'changed', 'added')
         AS change,
@@ -246,13 +246,18 @@ SELECT order_day, age_band, 'removed', NULL, NULL, NULL
 FROM earlier ANTI JOIN later USING (order_day, age_band)
 """
 
-QUARTER_SUMMARY = """
+LOGS_BY_QUARTER = """
 SELECT year(event_dt)::INTEGER AS log_year, quarter(event_dt)::INTEGER AS log_quarter,
     count(*) AS row_count, count(DISTINCT visitor_uuid) AS visitors, min(event_dt) AS first_dt,
     max(event_dt) AS last_dt
 FROM user_logs GROUP BY ALL
 """
 
+PERIOD_TRAFFIC = """
+SELECT event_dt::DATE AS event_day, count(*) AS events, count(DISTINCT visitor_uuid) AS visitors
+FROM user_logs WHERE year(event_dt) = 2023 GROUP BY ALL
+"""
+
 VISITOR_EVENTS = """
 SELECT visitor_uuid,
     row_number() OVER (PARTITION BY visitor_uuid ORDER BY event_dt NULLS LAST, log_id) AS event_no,
@@ -264,7 +269,7 @@ WHERE visitor_uuid = (SELECT max(visitor_uuid) FROM user_logs) OR visitor_uuid =
 )
 """
 
-SLIMMING_LOSSES = """
+LOG_SLIMMING = """
 SELECT date_trunc('month', event_dt)::DATE AS log_month, count(*) AS row_count,
     count(*) FILTER (log_date IS DISTINCT FROM event_dt::DATE) AS date_mismatches,
     count(visitor_uuid) FILTER (user_id IS NULL) AS only_visitor,

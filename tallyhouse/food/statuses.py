@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 
 # The names of the status ids from 1 upward.
 STATUS_NAMES = ("created", "paid", "cooking", "on_the_way", "delivered", "cancelled")
-PAID = 2
+PAID, DELIVERED, CANCELLED = 2, 5, 6
 
 _ORDER = ["user_id", "order_id", "order_dt", "final_cost"]
 

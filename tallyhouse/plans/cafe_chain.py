@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.cafes import geography, menus, normalise, reports, tables
 from tallyhouse.operators.constraints import enforce
-from tallyhouse.plans.row_counts import row_counts
+from tallyhouse.plans.row_counts import stored_row_counts
 from tallyhouse.sources.namespace import Namespace, Write
 
 
@@ -17,7 +17,7 @@ def run(chain: Namespace, daily_reports: DataFrame, districts: DataFrame) -> Dat
     """
     publish_tables(chain, daily_reports)
     chain.publish(*report_writes(chain, districts))
-    return row_counts(chain, [*tables.CHAIN_TABLES, tables.QUARANTINE])
+    return stored_row_counts(chain, [*tables.CHAIN_TABLES, tables.QUARANTINE])
 
 
 def reset(chain: Namespace) -> None:

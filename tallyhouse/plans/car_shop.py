@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, reports, staging, tables
 from tallyhouse.operators.constraints import enforce
-from tallyhouse.plans.row_counts import row_counts
+from tallyhouse.plans.row_counts import stored_row_counts
 from tallyhouse.sources.namespace import Namespace, Table, Write
 from tallyhouse.sources.strict_csv import Layout
 
@@ -24,7 +24,7 @@ def run(
     staging.load_delivery(raw, delivery_dir, layout)
     publish_tables(shop, raw.read(tables.STAGED_SALES))
     shop.publish(*report_writes(shop))
-    return row_counts(shop, [*tables.SHOP_TABLES, tables.QUARANTINE])
+    return stored_row_counts(shop, [*tables.SHOP_TABLES, tables.QUARANTINE])
 
 
 def publish_tables(shop: Namespace, raw_sales: DataFrame) -> None:

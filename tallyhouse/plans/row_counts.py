@@ -1,6 +1,6 @@
 """The summary that a whole job hands back."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,14 @@ from tallyhouse.operators.changes import union_all
 from tallyhouse.sources.namespace import Namespace, Table
 
 
-def row_counts(namespace: Namespace, tables: Iterable[Table]) -> DataFrame:
-    """Return the ``table_name`` and stored ``row_count`` of each table."""
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Return the ``table_name`` and ``row_count`` of each table."""
     return union_all(
-        namespace.read(table).agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for table in tables
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
     )
+
+
+def stored_row_counts(namespace: Namespace, tables: Iterable[Table]) -> DataFrame:
+    """Return the ``row_counts`` of stored tables."""
+    return row_counts({table.name: namespace.read(table) for table in tables})

@@ -7,9 +7,10 @@ kept, together, under a null ``employee_id``.
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import update_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
 
@@ -17,6 +18,8 @@ from tallyhouse.operators.ranking import top_per_group
 NORMAL_HOURS = 160
 OVERTIME_PREMIUM = Decimal("1.25")
 WORKERS_LISTED = 3
+# The pay period that the entry points take unless they are given another.
+FIRST_DAY, LAST_DAY = date(2023, 10, 1), date(2023, 11, 1)
 
 
 def payroll(
@@ -27,9 +30,8 @@ def payroll(
     overtime_premium: Decimal = OVERTIME_PREMIUM,
 ) -> DataFrame:
     """Pay the unpaid, unflagged hours of a period at the current rates. Both days are included."""
-    is_due = ~F.col("is_paid") & ~F.col("required_review")
     logged = (
-        work_logs.where(F.col("work_date").between(first_day, last_day) & is_due)
+        work_logs.where(_is_due(first_day, last_day))
         .groupBy(F.col("employee_id").alias("logged_id"))
         .agg(F.sum("work_hours").alias("hours"))
     )
@@ -44,6 +46,11 @@ def payroll(
     return worked.select("employee_id", "full_name", hours, salary.alias("salary"))
 
 
+def mark_paid(work_logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Flag the entries that a period's ``payroll`` covers, so that no later one pays them again."""
+    return update_rows(work_logs, _is_due(first_day, last_day), {"is_paid": F.lit(True)})
+
+
 def project_workers(
     work_logs: DataFrame,
     employees: DataFrame,
@@ -76,3 +83,8 @@ def project_workers(
     ]
     ranked = top_per_group(workers, ["project_id"], order, places)
     return ranked.select(project, "place", "employee_id", "full_name", hours, "entries")
+
+
+def _is_due(first_day: date, last_day: date) -> Column:
+    is_open = ~F.col("is_paid") & ~F.col("required_review")
+    return is_open & F.col("work_date").between(first_day, last_day)

@@ -116,14 +116,33 @@ def period_close(
 def payroll(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = date(2023, 10, 1),
-    last_day: date = date(2023, 11, 1),
+    first_day: date = pay.FIRST_DAY,
+    last_day: date = pay.LAST_DAY,
     overtime_premium: Decimal = pay.OVERTIME_PREMIUM,
 ) -> DataFrame:
     """Work out the pay for a period from the unpaid, unflagged hours, with overtime."""
     return pay.payroll(*_logs_and_employees(spark, data_dir), first_day, last_day, overtime_premium)
 
 
+def mark_paid(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = pay.FIRST_DAY,
+    last_day: date = pay.LAST_DAY,
+) -> DataFrame:
+    """Return the work log as it stands once a period's payroll has been paid out."""
+    return pay.mark_paid(read_table(spark, data_dir, "work_logs"), first_day, last_day)
+
+
+def archive_paid(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Append the paid entries that are not archived yet to the archive, and return it."""
+    office, archive = Namespace(spark, store), tables.PAID_ARCHIVE
+    office.create(archive)
+    paid = read_table(spark, data_dir, "work_logs").where("is_paid")
+    office.publish(archive.append(paid.join(office.read(archive), "work_log_id", "left_anti")))
+    return office.read(archive)
+
+
 def project_workers(
     spark: SparkSession, data_dir: str, project_id: str | None = None, most_hours: bool = False
 ) -> DataFrame:

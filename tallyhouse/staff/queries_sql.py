@@ -4,7 +4,7 @@ from tallyhouse.functions.duckdb_sql import distinct_calls, rounded, typed_calls
 
 _SAVES = typed_calls("save_employee", employee_id="uuid", full_name="text", email="text", rate="int")
 _ENTRIES = typed_calls("log_work", employee_id="id", project_id="id", work_date="day", work_hours="int")
-_CLOSINGS = typed_calls("close_project", project_id="id")
+CLOSINGS = typed_calls("close_project", project_id="id")
 
 VALID_SAVES = f"SELECT * FROM ({_SAVES}) WHERE well_formed AND employee_id IS NOT NULL"
 
@@ -39,15 +39,15 @@ history(employee_id, step, rate, from_date) AS (
 
 RATE_HISTORY = f"{RATE_STEPS} SELECT * FROM history"
 
-OPENING_HISTORY = f"{RATE_STEPS} SELECT * FROM history WHERE step = 0"
+SEED_HISTORY = f"{RATE_STEPS} SELECT * FROM history WHERE step = 0"
 
-UPDATED_RATES = f"""{RATE_STEPS}
+UPDATE_RATES = f"""{RATE_STEPS}
 SELECT employee_id, first(rate ORDER BY step)::INTEGER AS old_rate,
     last(rate ORDER BY step) AS new_rate, max(step) AS changes
 FROM history GROUP BY employee_id
 """
 
-INDEXED_SALARIES = f"""
+INDEX_SALARIES = f"""
 SELECT employee_id, rate AS old_rate,
     if(rate < {rounded("sum(rate) OVER ()", "count(rate) OVER ()")}, 4, 2) AS raise_percent,
     {rounded("rate::BIGINT * (100 + raise_percent)", "100")}::BIGINT AS new_rate
@@ -59,7 +59,7 @@ WITH saves AS (
     {VALID_SAVES} QUALIFY call_id = max(call_id) OVER (PARTITION BY employee_id)
 )"""
 
-SAVED_EMPLOYEES = f"""{_LAST_SAVES}
+SAVE_EMPLOYEES = f"""{_LAST_SAVES}
 SELECT employee_id, full_name, email, rate,
     if(employee_id IN (SELECT employee_id FROM employees), 'updated', 'inserted') AS origin
 FROM saves
@@ -76,7 +76,7 @@ WHERE change = 'inserted'
     OR (old_name, old_email, old_rate) IS DISTINCT FROM (new_name, new_email, new_rate)
 """
 
-ENTRY_OUTCOMES = f"""
+LOG_WORK = f"""
 SELECT call_id, if(well_formed, employee_id, NULL) AS employee_id,
     if(well_formed, project_id, NULL) AS project_id, if(well_formed, work_date, NULL) AS work_date,
     if(well_formed, work_hours, NULL) AS work_hours,
@@ -91,7 +91,7 @@ SELECT call_id, if(well_formed, employee_id, NULL) AS employee_id,
 FROM ({_ENTRIES}) LEFT JOIN projects USING (project_id)
 """
 
-CLOSING_OUTCOMES = f"""
+CLOSE_PROJECTS = f"""
 WITH closings AS (
     SELECT call_id, calls.project_id, called_at, estimated_time,
         CASE
@@ -100,7 +100,7 @@ WITH closings AS (
                 THEN 'already_closed'
             ELSE 'closed'
         END AS outcome
-    FROM ({_CLOSINGS}) AS calls LEFT JOIN projects ON calls.project_id = projects.project_id
+    FROM ({CLOSINGS}) AS calls LEFT JOIN projects ON calls.project_id = projects.project_id
 ),
 efforts AS (
     SELECT project_id, sum(work_hours) AS hours, list_distinct(list(employee_id)) AS workers
@@ -136,6 +136,16 @@ FROM (
 )
 """
 
+MARK_PAID = """
+SELECT * REPLACE (if(
+    work_date BETWEEN DATE '2023-10-01' AND DATE '2023-11-01' AND NOT (is_paid OR required_review),
+    true, is_paid
+) AS is_paid)
+FROM work_logs
+"""
+
+ARCHIVE_PAID = "SELECT *, false AS is_disputed FROM work_logs WHERE is_paid"
+
 COST_OF_RAISE = f"""
 SELECT pay_month, employee_id, worked_hours, {_SALARY} AS salary,
     {rounded("salary * 103", "100")}::BIGINT AS raised_salary

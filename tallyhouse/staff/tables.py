@@ -27,6 +27,9 @@ WORK_LOGS = Table(
     serial="work_log_id",
     defaults={"required_review": False, "is_paid": False, "call_id": None, "is_bonus": False},
 )
+PAID_ARCHIVE = Table(
+    "paid_entries", f"{SCHEMAS['work_logs']}, is_disputed boolean", defaults={"is_disputed": False}
+)
 ENTRY_OUTCOMES = Table(
     "entry_outcomes",
     """call_id bigint, employee_id string, project_id string, work_date date, work_hours int,

@@ -1,19 +1,23 @@
 """The streams' final tables stated plainly in DuckDB SQL, which the tests compare with."""
 
-from tallyhouse.food.duckdb_sql import ADDED_PAYMENTS
-from tallyhouse.staff.duckdb_sql import RATE_STEPS, VALID_SAVES
+from tallyhouse.food import queries_sql as food_sql
+from tallyhouse.staff import queries_sql as staff_sql
 
-SAVED_RATES = f"SELECT call_id, employee_id, rate, called_at::DATE AS from_date FROM ({VALID_SAVES})"
+LOG_WORK = staff_sql.LOG_WORK
 
-CURRENT_RATES = f"""{RATE_STEPS}
+RATE_HISTORY = f"""
+SELECT call_id, employee_id, rate, called_at::DATE AS from_date FROM ({staff_sql.VALID_SAVES})
+"""
+
+UPDATE_RATES = f"""{staff_sql.RATE_STEPS}
 SELECT employee_id, last(rate ORDER BY step) AS rate, max(step) AS changes
 FROM history WHERE step > 0 GROUP BY employee_id
 """
 
 # Payment ids are left out, since they depend on how the calls fall into batches.
-RECORDED_PAYMENTS = f"SELECT * EXCLUDE (payment_id) FROM ({ADDED_PAYMENTS})"
+ADD_PAYMENTS = f"SELECT * EXCLUDE (payment_id) FROM ({food_sql.ADD_PAYMENTS})"
 
-CURRENT_STATUS = """
+ORDER_STATUS = """
 SELECT order_id, last(status_id ORDER BY status_dt, status_id) AS status_id,
     max(status_dt) AS status_dt, bool_or(status_id = 2) AS is_paid
 FROM order_statuses WHERE COLUMNS(['order_id', 'status_id', 'status_dt']) IS NOT NULL
@@ -26,7 +30,7 @@ SELECT order_dt::DATE AS order_day, city_id, count(*) AS order_count,
 FROM food_orders WHERE order_dt IS NOT NULL GROUP BY ALL
 """
 
-DAILY_TRAFFIC = """
+LOG_INGEST = """
 SELECT event_dt::DATE AS event_day, count(DISTINCT log_id) AS events,
     count(DISTINCT visitor_uuid) AS visitors
 FROM user_logs GROUP BY ALL
