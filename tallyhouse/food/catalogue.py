@@ -65,7 +65,8 @@ def frequent_items(orders: DataFrame) -> DataFrame:
             F.count("*").alias("lines"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark fails on the empty sketch of a task that has no rows.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_ITEMS_TRACKED})").alias("sketch"),
         F.sum("lines").alias("all_lines"),
     )

@@ -130,7 +130,8 @@ def _length(path: _Path) -> Column:
     arc, middle = path.end_arc - path.start_arc, path.start_arc + path.end_arc
     u2 = (1 - path.sin_equator_heading**2) * ((EQUATOR_RADIUS / POLAR_RADIUS) ** 2 - 1)
     k = 1 - 2 / (F.sqrt(1 + u2) + 1)
-    ripple = k * (F.sin(arc) * F.cos(middle) + k / 8 * F.sin(2 * arc) * F.cos(2 * middle))
+    weights = {1: k - 3 / 8 * k**3, 2: k**2 / 8, 3: k**3 / 24}
+    ripple = sum(weight * F.sin(n * arc) * F.cos(n * middle) for n, weight in weights.items())
     return POLAR_RADIUS * (1 + k**2 / 4) / (1 - k) * (arc - ripple)
 
 

@@ -12,6 +12,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # A key is hot from this share of the rows on, so there are never more than 200 hot keys.
 _HOT_SHARE = 0.005
+# Salts fall on partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -30,7 +32,7 @@ def lookup(
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    salts = F.when(key_hash.isin(hot_hashes), partitions * _SALTS_PER_PARTITION).otherwise(1)
     # The salt repeats on a retry, and the source partition in it parts even identical rows.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *keys), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

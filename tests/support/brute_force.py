@@ -140,10 +140,15 @@ def groups(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Hashable,
     return {node: frozen[id(group)] for node, group in members.items()}
 
 
-def contains(shape: list | None, lon: float, lat: float) -> bool:
-    """Tell by exact winding numbers whether a point is strictly inside a shape."""
+def latitudes(shape: list | None) -> list[float]:
+    """List the latitudes of a shape's vertices; none if the shape has a null anywhere."""
     if "None" in repr(shape):
-        return False
+        return []
+    return [vertex["lat"] for rings in shape for ring in rings for vertex in ring]
+
+
+def contains(shape: list, lon: float, lat: float) -> bool:
+    """Tell by exact winding numbers whether a point is strictly inside a shape without nulls."""
     return any(
         _winding(rings[0], lon, lat) not in (0, None)
         and all(_winding(hole, lon, lat) == 0 for hole in rings[1:])
