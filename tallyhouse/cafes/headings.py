@@ -29,4 +29,5 @@ YEARLY_HEADINGS = HEADINGS | {
 
 def in_russian(report: DataFrame) -> DataFrame:
     """Rename the columns of any café report that have a heading."""
-    return report.withColumnsRenamed(YEARLY_HEADINGS if "check_year" in report.columns else HEADINGS)
+    is_yearly = "check_year" in report.columns
+    return report.withColumnsRenamed(YEARLY_HEADINGS if is_yearly else HEADINGS)

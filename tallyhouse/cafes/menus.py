@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import strict_json
+from tallyhouse.functions import strict_json, verbatim_json
 from tallyhouse.operators.ranking import greatest_rows, top_per_group
 
 PIZZERIA = "pizzeria"
@@ -15,7 +15,8 @@ def menu_problems(restaurants: DataFrame) -> DataFrame:
     """Return the cafés whose menu is missing or not valid JSON, with that ``problem``."""
     menu = F.col("menu")
     problem = F.when(menu.isNull(), "missing").otherwise("not valid JSON").alias("problem")
-    return restaurants.where(strict_json.parse(menu).isNull()).select("cafe_name", problem)
+    is_json = strict_json.parse(menu, "string").isNotNull() | F.trim(menu).eqNullSafe("null")
+    return restaurants.where(~is_json).select("cafe_name", problem)
 
 
 def dishes(restaurants: DataFrame) -> DataFrame:
@@ -24,13 +25,11 @@ def dishes(restaurants: DataFrame) -> DataFrame:
     The price is a string's content or a number as written, and otherwise null. Invalid menus and
     categories that are no objects have no dishes.
     """
-    menu = strict_json.members(strict_json.parse(F.col("menu")))
+    menu = verbatim_json.members(verbatim_json.parse(F.col("menu")))
     categories = restaurants.select("cafe_name", F.inline(menu).alias("category", "offer"))
-    offer = strict_json.members(F.col("offer"))
+    offer = verbatim_json.members(F.col("offer"))
     listed = categories.select("cafe_name", "category", F.inline(offer).alias("dish", "price"))
-    price = F.col("price")
-    text = F.coalesce(strict_json.as_text(price), strict_json.as_number_text(price))
-    return listed.select("cafe_name", "category", "dish", text.alias("price_text"))
+    return listed.withColumn("price_text", verbatim_json.as_written(F.col("price"))).drop("price")
 
 
 def largest_menu(

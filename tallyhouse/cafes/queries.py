@@ -75,7 +75,7 @@ def yearly_change(
     russian_headings: bool = False,
     store: str | None = None,
 ) -> DataFrame:
-    """Give each café's yearly mean check and its change, stored once and replaced on ``refresh``."""
+    """Give each café's yearly mean check and its change, stored until a ``refresh``."""
     chain, raw = Namespace(spark, store), _raw(spark, data_dir)
     if refresh or tables.YEARLY_CHANGE not in chain:
         cafes, checks = normalise.cafes(raw), normalise.daily_checks(raw)
@@ -88,7 +88,8 @@ def yearly_change(
 def manager_turnover(spark: SparkSession, data_dir: str, places: int = reports.PLACES) -> DataFrame:
     """List the cafés that had the most managers."""
     raw = _raw(spark, data_dir)
-    return reports.manager_turnover(normalise.cafes(raw), normalise.stints(raw), "cafe_name", places)
+    cafes, stints = normalise.cafes(raw), normalise.stints(raw)
+    return reports.manager_turnover(cafes, stints, "cafe_name", places)
 
 
 def menu_dishes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def yearly_change(
     return compared.select("cafe_name", "check_year", type_label(), current, previous, change)
 
 
-def manager_turnover(cafes: DataFrame, stints: DataFrame, on: str, places: int = PLACES) -> DataFrame:
+def manager_turnover(
+    cafes: DataFrame, stints: DataFrame, on: str, places: int = PLACES
+) -> DataFrame:
     """Return the cafés that had the most managers, given one row per café and manager."""
     counts = stints.groupBy(on).agg(F.count("*").alias("managers")).join(cafes, on)
     ranked = top_rows(counts, [F.col("managers").desc(), "cafe_name"], places)

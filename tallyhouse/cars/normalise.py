@@ -26,7 +26,9 @@ def countries(parsed: DataFrame) -> DataFrame:
 def brands(parsed: DataFrame) -> DataFrame:
     """Return each ``brand`` with its smallest ``origin``; ``origins`` above 1 marks a conflict."""
     claims = parsed.select("brand", "origin").distinct()
-    return claims.groupBy("brand").agg(F.min("origin").alias("origin"), F.count("*").alias("origins"))
+    return claims.groupBy("brand").agg(
+        F.min("origin").alias("origin"), F.count("*").alias("origins")
+    )
 
 
 def models(parsed: DataFrame) -> DataFrame:
@@ -62,15 +64,15 @@ def keyed_dimensions(parsed: DataFrame, *keys: str) -> list[DataFrame]:
 
 def shop_writes(parsed: DataFrame) -> list[Write]:
     """Return the writes that fill the five dimensions and the fact afresh."""
-    country, brand, model, colour, customer = keyed_dimensions(parsed, *_MEMBERS)
+    country, brand, model, colour, customer = map(measured, keyed_dimensions(parsed, *_MEMBERS))
     sales = parsed.select(*SALE).distinct()
     for dimension, on in ((colour, "colour"), (model, CAR), (customer, "phone")):
-        sales = lookup(sales, measured(dimension), on)
+        sales = lookup(sales, dimension, on)
     fact = sales.select("model_key", "colour_key", "customer_key", "price", "discount", "sale_date")
     return [
         COUNTRIES.replace(country),
-        BRANDS.replace(brand.join(country, "origin")),
-        MODELS.replace(model.join(brand, "brand")),
+        BRANDS.replace(lookup(brand, country, "origin")),
+        MODELS.replace(lookup(model, brand, "brand")),
         COLOURS.replace(colour),
         CUSTOMERS.replace(customer),
         SALES.replace(number_rows(fact, "sale_key")),
@@ -116,4 +118,5 @@ def _times_members(sales: DataFrame, members: DataFrame, on: list[str]) -> DataF
     """Multiply ``copies`` by the number of matching members. Few keys have more than one."""
     ambiguous = members.groupBy(*on).count().where(F.col("count") > 1)
     matched = lookup(sales, measured(ambiguous), on, "left")
-    return matched.withColumn("copies", F.col("copies") * F.coalesce("count", F.lit(1))).drop("count")
+    copies = F.col("copies") * F.coalesce("count", F.lit(1))
+    return matched.withColumn("copies", copies).drop("count")

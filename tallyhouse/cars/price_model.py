@@ -21,6 +21,8 @@ PRICE_MODEL = Table("price_model", "brand string, model string, level double, tr
 _TREND_ORIGIN = date(2020, 1, 1)
 # Pulls the trend toward zero while there is hardly any spread of dates to learn it from.
 _TREND_PENALTY = 1.0
+# Fitted values are rounded, so that the order of floating-point sums leaves no trace in them.
+_DIGITS = 7
 _LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 1e9
 
 
@@ -42,8 +44,9 @@ def fit(sales: DataFrame) -> DataFrame:
             F.regr_sxx("log_price", "years").alias("spread"),
         )
     )
-    trend = sums.select(F.sum("co_spread") / (F.sum("spread") + _TREND_PENALTY)).first()[0] or 0.0
-    level = (F.sum("log_price") - trend * F.sum("years")) / F.sum("sales")
+    slope = F.sum("co_spread") / (F.sum("spread") + _TREND_PENALTY)
+    trend = sums.select(F.round(slope, _DIGITS)).first()[0] or 0.0
+    level = F.round((F.sum("log_price") - trend * F.sum("years")) / F.sum("sales"), _DIGITS)
     return sums.rollup("brand", "model").agg(level.alias("level"), F.lit(trend).alias("trend"))
 
 
@@ -51,7 +54,8 @@ def predict(model: DataFrame, sales: DataFrame) -> DataFrame:
     """Add a positive ``predicted_price`` to ``priced_sales``, without looking at their prices."""
     has_brand, has_model = F.col("brand").isNotNull(), F.col("model").isNotNull()
     by_model = model.where(has_model).select("brand", "model", F.col("level").alias("model_level"))
-    by_brand = model.where(has_brand & ~has_model).select("brand", F.col("level").alias("brand_level"))
+    brand_level = F.col("level").alias("brand_level")
+    by_brand = model.where(has_brand & ~has_model).select("brand", brand_level)
     overall = model.where(~has_brand).first() or {"level": 0.0, "trend": 0.0}
 
     cases = lookup(_features(sales), by_brand, "brand", "left")

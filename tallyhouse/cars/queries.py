@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, price_model, reconcile, reports, staging, tables
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.plans import car_shop
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
@@ -54,7 +55,7 @@ def brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the brand dimension with its countries, counting the origins claimed for each brand."""
     brand, country = normalise.keyed_dimensions(_parsed(spark, data_dir), "brand_key", "origin_key")
     columns = ["brand_key", "brand", "origin_key", "origin", "origins"]
-    return brand.join(country, "origin").select(*columns)
+    return lookup(brand, measured(country), "origin").select(*columns)
 
 
 def models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def phone_prefix_count(
 def price_estimates(
     spark: SparkSession, data_dir: str, cutoff: date = _LATEST_YEAR_START, store: str | None = None
 ) -> DataFrame:
-    """Learn prices from the sales before ``cutoff``, store the model and estimate the later ones."""
+    """Learn prices from the sales before ``cutoff``, store the model and estimate later ones."""
     shop, sales = Namespace(spark, store), price_model.priced_sales(_raw(spark, data_dir))
     is_past = F.col("sale_date") < cutoff
     shop.publish(price_model.PRICE_MODEL.replace(price_model.fit(sales.where(is_past))))

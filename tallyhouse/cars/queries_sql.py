@@ -10,7 +10,8 @@ WITH parsed AS (
     SELECT *,
         regexp_extract(auto, '(?s)^([^ ,]*) ([^,]*),.?(.*)$', ['brand', 'model', 'colour']) AS car,
         car['brand'] AS brand, car['model'] AS model, car['colour'] AS colour,
-        string_split(regexp_replace(person, '^(?i:mr\\.|mrs\\.|dr\\.|miss)( |$)', ''), ' ') AS words,
+        regexp_replace(person, '^(?i:mr\\.|mrs\\.|dr\\.|miss)( |$)', '') AS untitled,
+        string_split(untitled, ' ') AS words,
         coalesce(words[1], '') AS first_name, coalesce(words[2], '') AS last_name,
         coalesce(brand_origin, 'Germany') AS origin
     FROM car_sales_raw
@@ -18,7 +19,8 @@ WITH parsed AS (
         AND coalesce(gasoline_consumption, 1) > 0 AND regexp_matches(auto, '^[^,]* [^,]*,')
 ),
 brands AS (
-    SELECT brand, min(origin) AS origin, count(DISTINCT origin) AS origins FROM parsed GROUP BY brand
+    SELECT brand, min(origin) AS origin, count(DISTINCT origin) AS origins
+    FROM parsed GROUP BY brand
 ),
 models AS (SELECT DISTINCT brand, model, gasoline_consumption FROM parsed),
 buyers AS (SELECT DISTINCT first_name, last_name, phone FROM parsed),

@@ -27,10 +27,11 @@ def lost_in_normalising(raw: DataFrame) -> DataFrame:
     origins = normalise.brands(parsed).select("brand", F.col("origin").alias("kept_origin"))
     # A name that is not rebuilt from itself starts with a title, as does any buyer it could equal.
     titled = parsed.where(F.lower("first_name").isin(*parsing.TITLES))
-    namesakes = titled.select("phone", _rebuilt_person().alias("person"), F.lit(True).alias("known"))
+    namesakes = titled.select("phone", _rebuilt_person().alias("person")).distinct()
+    namesakes = namesakes.withColumn("known", F.lit(True))
 
     records = lookup(parsing.split_text(raw), measured(origins), "brand", "left")
-    records = lookup(records, measured(namesakes.distinct()), ["phone", "person"], "left")
+    records = lookup(records, measured(namesakes), ["phone", "person"], "left")
     comes_back = (
         parsing.is_usable()
         & (F.col("auto") == _rebuilt_auto())

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import rounded_ratio
+from tallyhouse.functions.arithmetic import rounded_ratio, whole_percent
 from tallyhouse.operators.joins import lookup
 
 REPORT_YEAR = 2022
@@ -19,7 +19,7 @@ PHONE_PREFIX = "+1"
 def null_share(models: DataFrame) -> DataFrame:
     """Count the models, and give the whole percentage of them that have no fuel figure."""
     missing = F.count_if(F.col("gasoline_consumption").isNull())
-    percent = rounded_ratio(100 * missing, F.count("*")).cast("int")
+    percent = whole_percent(missing, F.count("*"))
     return models.agg(F.count("*").alias("models"), percent.alias("null_percent"))
 
 
@@ -75,11 +75,13 @@ def origin_price_range(countries: DataFrame, brands: DataFrame, sales: DataFrame
     """Return the extremes of the ``full_price`` for each country."""
     priced = sales.select("brand", full_price().alias("price"))
     ranges = priced.groupBy("brand").agg(F.max("price").alias("high"), F.min("price").alias("low"))
-    return (
-        countries.join(brands.join(ranges, "brand"), "origin", "left")
-        .groupBy(F.col("origin").alias("brand_origin"))
+    by_origin = (
+        brands.join(ranges, "brand")
+        .groupBy("origin")
         .agg(F.max("high").alias("price_max"), F.min("low").alias("price_min"))
     )
+    listed = countries.select("origin").join(by_origin, "origin", "left")
+    return listed.withColumnRenamed("origin", "brand_origin")
 
 
 def fully_discounted(sales: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def _add_options(command: argparse.ArgumentParser, function: EntryPoint) -> None
             command.add_argument(parameter.name)
         else:
             flag, reading = f"--{parameter.name.replace('_', '-')}", _reading(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            command.add_argument(
+                flag, default=parameter.default, help="default: %(default)s", **reading
+            )
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     command.set_defaults(run=function)

@@ -22,7 +22,8 @@ def partners(dishes: DataFrame, cities: DataFrame, partner_type: str) -> DataFra
     """Return the partners of one type in each of the cities."""
     of_type = dishes.where(F.col("partner_type") == partner_type)
     listed = of_type.select("city_id", "partner_id", F.col("partner_chain").alias("partner_name"))
-    return lookup(listed, cities, "city_id").select("city_name", "partner_id", "partner_name").distinct()
+    located = lookup(listed, cities, "city_id")
+    return located.select("city_name", "partner_id", "partner_name").distinct()
 
 
 def bestsellers(orders: DataFrame, dishes: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def bestsellers(orders: DataFrame, dishes: DataFrame) -> DataFrame:
     overall, items = F.sum(quantity.cast("decimal(20,0)")), F.nullif(F.count("*"), F.lit(0))
     mean = totals.select(F.call_function("div", overall - F.pmod(overall, items), items))
     best = totals.where(quantity > mean.scalar())
-    return dishes.join(best, F.col("dish_id") == F.col("item")).select("dish_id", "dish_name", quantity)
+    named = dishes.join(best, F.col("dish_id") == F.col("item"))
+    return named.select("dish_id", "dish_name", quantity)
 
 
 def bestsellers_by_item(orders: DataFrame, dishes: DataFrame) -> DataFrame:

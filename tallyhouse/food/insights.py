@@ -89,7 +89,8 @@ def monthly_city_sales(
 def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each city's monthly sales with those of its previous month that had orders."""
     before = F.lag("sales_sum").over(Window.partitionBy("city_id").orderBy("order_month"))
-    return _monthly_sales(_orders(spark, data_dir)).withColumn("growth", F.col("sales_sum") - before)
+    monthly = _monthly_sales(_orders(spark, data_dir))
+    return monthly.withColumn("growth", F.col("sales_sum") - before)
 
 
 def monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,11 @@ def order_history(
 
 
 def preferences_from_sql(
-    spark: SparkSession, data_dir: str, from_age: int = 18, to_age: int = 100, today: date = EXTRACT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    from_age: int = 18,
+    to_age: int = 100,
+    today: date = EXTRACT_DAY,
 ) -> DataFrame:
     """Give one age band's daily preferences, through the table routine that SQL users call."""
     dishes = read_table(spark, data_dir, "dishes")

@@ -23,7 +23,7 @@ ORDERS = Table(
 )
 
 _ORDER_ARGUMENTS = {
-    "user_id": lambda node: strict_uuid(strict_json.as_text(node)),
+    "user_id": lambda value: strict_uuid(strict_json.as_text(value)),
     "device_type": strict_json.as_text,
     "city_id": strict_json.as_bigint,
     "total_cost": strict_json.as_money,
@@ -47,7 +47,8 @@ def add_orders(service: Namespace, write_calls: DataFrame) -> None:
 
     def check_new_ids(read: Reader) -> None:
         is_new = F.col("order_id").isNull() | (F.col("order_id") >= first_id)
-        enforce([Constraints.primary_key(ORDERS, "order_id")], lambda table: read(table).where(is_new))
+        key = Constraints.primary_key(ORDERS, "order_id")
+        enforce([key], lambda table: read(table).where(is_new))
 
     service.publish(ORDERS.append(keyed), *calls.receipts(judged), check=check_new_ids)
 
@@ -93,5 +94,6 @@ def city_ranking(orders: DataFrame, districts: DataFrame, start: str, end: str)
         .groupBy("city_name")
         .agg(F.sum("sales").cast("decimal(24,2)").alias("sales_sum"))
     )
-    order = Window.orderBy(F.col("sales_sum").desc_nulls_first(), F.col("city_name").asc_nulls_last())
+    # There is one row per city by now, so a window over all of them is small.
+    order = Window.orderBy(F.desc_nulls_first("sales_sum"), F.asc_nulls_last("city_name"))
     return sales.select(F.row_number().over(order).alias("place"), "*")

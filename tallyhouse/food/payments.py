@@ -61,8 +61,9 @@ def sales_ledger(status_log: DataFrame, orders: DataFrame) -> DataFrame:
     """Return each payment with its order's user and the time when the order was first paid."""
     paid = status_log.where(F.col("status_id") == PAID).groupBy("order_id")
     times = paid.agg(F.min("status_dt").alias("sale_dt"))
-    sales = times.join(orders.select("order_id", "user_id"), "order_id", "full")
-    ledger = lookup(payment_rows(status_log), sales, "order_id", "left")
+    buyers = orders.select("order_id", "user_id")
+    sales = times.join(buyers, "order_id", "full")
+    ledger = lookup(payment_rows(status_log), sales, "order_id", "left", made_of=[times, buyers])
     return ledger.select("payment_id", "order_id", "user_id", "sale_dt", "payment_sum").distinct()
 
 
@@ -82,7 +83,8 @@ def range_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
 
 def quantiles_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
     """Count each city's payments, and estimate their median and upper percentiles by sketch."""
-    placed = lookup(payment_rows(status_log).dropna(), orders.select("order_id", "city_id"), "order_id")
+    cities = orders.select("order_id", "city_id")
+    placed = lookup(payment_rows(status_log).dropna(), cities, "order_id")
     sketch = F.percentile_approx("payment_sum", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     estimates = (sketch[index].alias(name) for index, name in enumerate(_QUANTILES))
     return placed.distinct().groupBy("city_id").agg(F.count("*").alias("payments"), *estimates)

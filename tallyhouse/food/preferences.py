@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import rounded_ratio
+from tallyhouse.functions.arithmetic import whole_percent
 from tallyhouse.functions.dates import day_or_today, midnight, whole_years
 from tallyhouse.operators.changes import snapshot_diff
 from tallyhouse.operators.joins import lookup
@@ -18,7 +18,9 @@ from tallyhouse.sources.namespace import Namespace, Table
 AGE_LIMITS = (0, 20, 30, 40, 100)
 FLAGS = ("spicy", "fish", "meat")
 
-PREFERENCES = Table("preferences_by_age", "order_day date, age_band string, spicy int, fish int, meat int")
+PREFERENCES = Table(
+    "preferences_by_age", "order_day date, age_band string, spicy int, fish int, meat int"
+)
 
 _KEY = ["order_day", "age_band"]
 
@@ -41,7 +43,8 @@ def summarise(
     """
     day = day_or_today(today)
     age = whole_years(F.col("birth_date"), day)
-    bands = (F.when(age.between(low, high - 1), f"{low}-{high}") for low, high in pairwise(age_limits))
+    limits = pairwise(age_limits)
+    bands = (F.when(age.between(low, high - 1), f"{low}-{high}") for low, high in limits)
     members = (
         sources.users.select("user_id", F.coalesce(*bands).alias("age_band"))
         .groupBy("user_id", "age_band")
@@ -49,7 +52,9 @@ def summarise(
         .dropna()
     )
     past = sources.orders.where(F.col("order_dt") < midnight(day)).select(
-        "user_id", F.col("order_dt").cast("date").alias("order_day"), F.col("order_items.item").alias("items")
+        "user_id",
+        F.col("order_dt").cast("date").alias("order_day"),
+        F.col("order_items.item").alias("items"),
     )
     # Counting first leaves even the most popular dish one row per day and band for the join.
     ordered = (
@@ -61,7 +66,7 @@ def summarise(
     dishes = sources.dishes.select("dish_id", *FLAGS, F.lit(1).alias("known"))
     known_lines = F.sum(F.col("known") * F.col("lines"))
     shares = (
-        rounded_ratio(100 * F.sum(F.col(flag) * F.col("lines")), known_lines).cast("int").alias(flag)
+        whole_percent(F.sum(F.col(flag) * F.col("lines")), known_lines).alias(flag)
         for flag in FLAGS
     )
     return ordered.join(dishes, "dish_id", "left").groupBy(*_KEY).agg(*shares)
@@ -82,7 +87,9 @@ def refresh(
     before = service.read(PREFERENCES)
     service.publish(PREFERENCES.replace(summarise(sources, today, age_limits)))
     change = (
-        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .otherwise("changed")
     )
     differences = snapshot_diff(before, service.read(PREFERENCES), _KEY)
     return differences.select(*_KEY, change.alias("change"), "new.*")

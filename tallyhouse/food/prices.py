@@ -51,7 +51,9 @@ def expensive_share(dishes: DataFrame, above: Decimal = EXPENSIVE_ABOVE) -> Data
 
 def category_prices(dishes: DataFrame) -> DataFrame:
     """Return the mean current price of the three overlapping categories, from one scan."""
-    prices = {label: F.when(F.col(flag) == 1, F.col("price")) for flag, label in CATEGORY_LABELS.items()}
+    prices = {
+        label: F.when(F.col(flag) == 1, F.col("price")) for flag, label in CATEGORY_LABELS.items()
+    }
     means = current_prices(dishes).agg(
         *(float_ratio(F.sum(price), F.count(price)).alias(label) for label, price in prices.items())
     )

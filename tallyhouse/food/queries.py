@@ -290,7 +290,8 @@ def visitor_events(
     if site_log.LOG not in service:
         site_log.load_quarters(service, _logs(spark, data_dir), by_visitor=True)
     stored = service.read(site_log.LOG)
-    return visitors.trails(stored, visitors.busiest_and_last(stored) if visitor is None else [visitor])
+    wanted = visitors.busiest_and_last(stored) if visitor is None else [visitor]
+    return visitors.trails(stored, wanted)
 
 
 def log_slimming(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -318,7 +319,8 @@ def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarter_visitors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimate visitors and users per quarter, per year and overall, from stored sketches."""
     service = Namespace(spark, store)
-    service.publish(visitors.QUARTER_SKETCHES.replace(visitors.quarter_sketches(_logs(spark, data_dir))))
+    sketches = visitors.quarter_sketches(_logs(spark, data_dir))
+    service.publish(visitors.QUARTER_SKETCHES.replace(sketches))
     return visitors.audience(service.read(visitors.QUARTER_SKETCHES))
 
 
@@ -352,7 +354,8 @@ def _orders_with_statuses(
     """Narrow the orders, and with them the status log before it is aggregated."""
     chosen, status_log = _only(_orders(spark, data_dir), column, value), _statuses(spark, data_dir)
     if value is not None:
-        status_log = lookup(status_log, measured(chosen.select("order_id")), "order_id", "left_semi")
+        order_ids = measured(chosen.select("order_id"))
+        status_log = lookup(status_log, order_ids, "order_id", "left_semi")
     return chosen, status_log
 
 

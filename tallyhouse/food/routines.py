@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+# Grouping the members by age too gives their join a shuffle of its own on both sides, which lets
+# adaptive execution split the orders of a hot user.
 BAND_PREFERENCES = """
 CREATE OR REPLACE TEMPORARY FUNCTION band_preferences(from_age INT, to_age INT, today DATE)
 RETURNS TABLE (order_day DATE, age_band STRING, spicy INT, fish INT, meat INT)
@@ -14,7 +16,7 @@ RETURN
         FROM delivery_users
     ), members AS (
         SELECT user_id, count(*) AS user_rows
-        FROM aged WHERE years >= from_age AND years < to_age GROUP BY user_id
+        FROM aged WHERE years >= from_age AND years < to_age GROUP BY user_id, years
     ), ordered AS (
         SELECT CAST(order_dt AS DATE) AS order_day, item, sum(user_rows) AS lines
         FROM delivery_orders JOIN members USING (user_id)
@@ -22,7 +24,8 @@ RETURN
         WHERE order_dt < CAST(today AS TIMESTAMP_NTZ)
         GROUP BY ALL
     ), totals AS (
-        SELECT order_day, CAST(sum(lines) FILTER (WHERE dish_id IS NOT NULL) AS DECIMAL(18)) AS known,
+        SELECT order_day,
+            CAST(sum(lines) FILTER (WHERE dish_id IS NOT NULL) AS DECIMAL(18)) AS known,
             sum(spicy * lines) AS spicy, sum(fish * lines) AS fish, sum(meat * lines) AS meat
         FROM ordered LEFT JOIN delivery_dishes ON item = dish_id
         GROUP BY order_day

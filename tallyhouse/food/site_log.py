@@ -19,7 +19,8 @@ LOG = Table(
     options={"parquet.block.size": str(32 * 2**20)},
 )
 SLIM_LOG = Table(
-    "slim_site_log", "visitor_uuid string, user_id string, event_name string, event_dt timestamp_ntz"
+    "slim_site_log",
+    "visitor_uuid string, user_id string, event_name string, event_dt timestamp_ntz",
 )
 
 
@@ -91,7 +92,8 @@ def slimming_losses(logs: DataFrame) -> DataFrame:
         "only_user": has_user & ~has_visitor,
     }
     # Rows with one id are copies, so they can be told apart by the id and these flags alone.
-    events = logs.withColumns(findings).select("log_id", F.trunc(day, "month").alias("log_month"), *findings)
+    month = F.trunc(day, "month").alias("log_month")
+    events = logs.withColumns(findings).select("log_id", month, *findings)
     counts = (F.count_if(name).alias(name) for name in findings)
     return events.distinct().groupBy("log_month").agg(F.count("*").alias("row_count"), *counts)
 

@@ -30,9 +30,9 @@ def ever_paid() -> Column:
 def latest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Return each order with every named status row that has its latest time."""
     times = statuses.groupBy("order_id").agg(F.max("status_dt").alias("status_dt"))
-    dated = orders.select(*_ORDER).join(times, "order_id")
-    named = _named(statuses).select("order_id", "status_dt", "status_name")
-    return lookup(named, dated, ["order_id", "status_dt"]).select(*_ORDER, "status_name")
+    heads, moment = orders.select(*_ORDER), ["order_id", "status_dt"]
+    latest = lookup(_named(statuses), heads.join(times, "order_id"), moment, made_of=[heads, times])
+    return latest.select(*_ORDER, "status_name")
 
 
 def highest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -36,10 +36,13 @@ def fit(orders: DataFrame) -> PipelineModel:
         orders.withColumns(traits)
         .groupBy(*traits, F.col("unpaid").cast("bigint").alias("label"))
         .agg(F.count("*").alias("weight"))
+        .sortWithinPartitions(*traits, "label")  # a fixed order of sums makes the fit repeatable
     )
     # Laplace smoothing: one count for each outcome keeps the fit defined if an outcome is unseen.
     prior = orders.sparkSession.range(0, 2, 1, 1).toDF("label").withColumn("weight", F.lit(1))
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4)
     smoothed = materialise(cases.unionByName(prior, allowMissingColumns=True))
     return Pipeline(stages=[hasher, regression]).fit(smoothed)

@@ -71,7 +71,10 @@ def _has_birthday_on(day: date) -> Column:
 
 
 def _conversions() -> dict[str, Column]:
-    return {"user_id": lenient_uuid(F.col("user_id")), "birth_date": parse_iso_day(F.col("birth_date"))}
+    return {
+        "user_id": lenient_uuid(F.col("user_id")),
+        "birth_date": parse_iso_day(F.col("birth_date")),
+    }
 
 
 def _outcome() -> Column:

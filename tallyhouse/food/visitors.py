@@ -43,10 +43,11 @@ def identities(logs: DataFrame) -> DataFrame:
     An event with both ids links a visitor and a user, and an identity is all that links connect.
     """
     visitor, user = F.concat(F.lit("v"), "visitor_uuid"), F.concat(F.lit("u"), "user_id")
-    pairs = logs.where(F.col("visitor_uuid").isNotNull()).select("visitor_uuid", "user_id").distinct()
+    pairs = logs.select("visitor_uuid", "user_id").dropna(subset="visitor_uuid").distinct()
     links = pairs.select(visitor.alias("visitor"), F.coalesce(user, visitor).alias("linked"))
     visitor_uuid = F.when(F.col("node").startswith("v"), F.substr("node", F.lit(2)))
-    members = measured(connected_components(links).select("component", visitor_uuid.alias("visitor_uuid")))
+    nodes = connected_components(links)
+    members = measured(nodes.select("component", visitor_uuid.alias("visitor_uuid")))
     sizes = members.groupBy("component").agg(
         F.min("visitor_uuid").alias("identity_id"),
         F.count("visitor_uuid").alias("visitors"),

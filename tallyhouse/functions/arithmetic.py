@@ -24,6 +24,11 @@ def rounded_mean(value: Column, places: int = 0) -> Column:
     return rounded_ratio(F.sum(value), F.count(value), places)
 
 
+def whole_percent(part: Column, whole: Column) -> Column:
+    """Give ``part`` as a rounded percentage of ``whole``; null if that is zero."""
+    return rounded_ratio(100 * part, whole).cast("int")
+
+
 def float_ratio(numerator: Column, denominator: Column) -> Column:
     """Divide to double precision, which decimal division lacks; null for a zero denominator."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import once
+
 # The defining constants of WGS84.
 EQUATOR_RADIUS = 6_378_137.0
 FLATTENING = 1 / 298.257223563
@@ -49,101 +51,100 @@ def with_distance(rows: DataFrame, name: str, start: Column, end: Column) -> Dat
     usual iteration also works for opposite points: with the ends arranged as in Karney (2013), the
     longitude reached rises steadily with the heading.
     """
-    east = F.abs(end["lon"] - start["lon"])
+    span = F.abs(end["lon"] - start["lon"])
     first, second = F.col("_first"), F.col("_second")
-    same_side = F.when(first * second > 0, -1.0).otherwise(1.0)
+    # Mirroring and swapping the ends puts the start in the south, and nearer its pole than the end.
+    start_lat = -F.greatest(F.abs(first), F.abs(second))
+    end_lat = -F.signum(first * second) * F.least(F.abs(first), F.abs(second))
     arranged = rows.withColumns(
         {
             "_first": _reduced_latitude(start),
             "_second": _reduced_latitude(end),
-            "_east": F.radians(F.least(east, 360 - east)),
+            "_east": F.radians(F.least(span, 360 - span)),
         }
     ).withColumns(
         {
-            "_from": -F.greatest(F.abs(first), F.abs(second)),
-            "_to": same_side * F.least(F.abs(first), F.abs(second)),
+            "_chord": _chord(first, second, F.col("_east")),
+            "_sin_start": F.sin(start_lat),
+            "_cos_start": F.cos(start_lat),
+            "_sin_end": F.sin(end_lat),
         }
     )
-    ends = _Ends(F.col("_from"), F.col("_to"), F.col("_east"))
-    chord = F.col("_chord")
-    distance = F.when(chord <= _SHORT_CHORD, MEAN_DIAMETER * F.asin(chord / MEAN_DIAMETER))
-    return arranged.withColumn("_chord", _chord(ends)).select(
-        *rows.columns, distance.otherwise(_long_distance(ends)).alias(name)
-    )
+    chord, ends = F.col("_chord"), _Ends(*(F.col(f"_{field}") for field in _Ends._fields))
+    short = F.when(chord <= _SHORT_CHORD, MEAN_DIAMETER * F.asin(chord / MEAN_DIAMETER))
+    return arranged.select(*rows.columns, short.otherwise(_long_distance(ends)).alias(name))
 
 
 class _Ends(NamedTuple):
-    """Reduced latitudes, the first southern and nearer its pole, and the longitude between."""
+    """The reduced latitudes of two arranged points, and the longitude between them."""
 
-    start: Column
-    end: Column
+    sin_start: Column
+    cos_start: Column
+    sin_end: Column
     east: Column
 
 
-class _Path(NamedTuple):
-    """A geodesic on the auxiliary sphere, followed until it first meets the end's latitude."""
-
-    sin_equator_heading: Column
-    start_arc: Column
-    end_arc: Column
-    sphere_east: Column
-
-
 def _reduced_latitude(position: Column) -> Column:
     return F.atan((1 - FLATTENING) * F.tan(F.radians(position["lat"])))
 
 
-def _chord(ends: _Ends) -> Column:
-    middle, half_rise = (ends.start + ends.end) / 2, (ends.end - ends.start) / 2
-    north = F.sin(half_rise) * F.hypot(EQUATOR_RADIUS * F.sin(middle), POLAR_RADIUS * F.cos(middle))
-    east = F.sin(ends.east / 2) * EQUATOR_RADIUS * F.sqrt(F.cos(ends.start) * F.cos(ends.end))
-    return 2 * F.hypot(north, east)
-
-
-def _follow(ends: _Ends, heading: Column) -> _Path:
-    sin_start, sin_end = F.sin(ends.start), F.sin(ends.end)
-    sideways = F.sin(heading) * F.cos(ends.start)
-    north_at_start = F.cos(heading) * F.cos(ends.start)
-    north_at_end = F.sqrt(north_at_start**2 + (sin_start - sin_end) * (sin_start + sin_end))
-    return _Path(
-        sideways,
-        _atan2_south(sin_start, north_at_start),
-        F.atan2(sin_end, north_at_end),
-        F.atan2(sideways * sin_end, north_at_end)
-        - _atan2_south(sideways * sin_start, north_at_start),
+def _chord(first: Column, second: Column, east: Column) -> Column:
+    middle = (first + second) / 2
+    meridian_radius = F.hypot(EQUATOR_RADIUS * F.sin(middle), POLAR_RADIUS * F.cos(middle))
+    parallel_radius = EQUATOR_RADIUS * F.sqrt(F.cos(first) * F.cos(second))
+    northward = meridian_radius * F.sin((second - first) / 2)
+    return 2 * F.hypot(northward, parallel_radius * F.sin(east / 2))
+
+
+def _follow(ends: _Ends, heading: Column) -> Column:
+    """Describe the path on the auxiliary sphere up to where it crosses the end's latitude."""
+    sideways, north_at_start = F.sin(heading) * ends.cos_start, F.cos(heading) * ends.cos_start
+    widening = (ends.sin_start - ends.sin_end) * (ends.sin_start + ends.sin_end)
+    north_at_end = F.sqrt(north_at_start * north_at_start + widening)
+    # The start is measured backward from the equator, which also suits a start right on it.
+    depth = F.abs(ends.sin_start)
+    return F.struct(
+        sideways.alias("sideways"),
+        (-F.atan2(depth, north_at_start)).alias("start_arc"),
+        F.atan2(ends.sin_end, north_at_end).alias("end_arc"),
+        (-F.atan2(sideways * depth, north_at_start)).alias("start_east"),
+        F.atan2(sideways * ends.sin_end, north_at_end).alias("end_east"),
     )
 
 
-def _atan2_south(y: Column, x: Column) -> Column:
-    """``atan2`` for ``y <= 0`` that stays at or below zero, even on the equator itself."""
-    return -F.atan2(-y, x)
+def _series(path: Column, *weights: Column) -> Column:
+    """Integrate 1 plus a short Fourier series with these weights along a path."""
+    arc, middle = path["end_arc"] - path["start_arc"], path["start_arc"] + path["end_arc"]
+    waves = (weight * F.sin(n * arc) * F.cos(n * middle) for n, weight in enumerate(weights, 1))
+    return sum(waves, start=arc)
+
+
+def _tilt(path: Column) -> Column:
+    """Return the squared cosine of the path's heading at the equator."""
+    return 1 - path["sideways"] * path["sideways"]
 
 
-def _longitude_reached(path: _Path) -> Column:
-    arc, tilt = path.end_arc - path.start_arc, 1 - path.sin_equator_heading**2
-    c = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))
-    lag = (1 - c) * (arc + c * F.sin(arc) * F.cos(path.start_arc + path.end_arc))
-    return path.sphere_east - FLATTENING * path.sin_equator_heading * lag
+def _longitude_reached(path: Column) -> Column:
+    c = FLATTENING / 16 * _tilt(path) * (4 + FLATTENING * (4 - 3 * _tilt(path)))
+    lag = FLATTENING * path["sideways"] * (1 - c) * _series(path, c, c * c / 2)
+    return path["end_east"] - path["start_east"] - lag
 
 
-def _length(path: _Path) -> Column:
-    arc, middle = path.end_arc - path.start_arc, path.start_arc + path.end_arc
-    u2 = (1 - path.sin_equator_heading**2) * ((EQUATOR_RADIUS / POLAR_RADIUS) ** 2 - 1)
-    k = 1 - 2 / (F.sqrt(1 + u2) + 1)
-    weights = {1: k - 3 / 8 * k**3, 2: k**2 / 8, 3: k**3 / 24}
-    ripple = sum(weight * F.sin(n * arc) * F.cos(n * middle) for n, weight in weights.items())
-    return POLAR_RADIUS * (1 + k**2 / 4) / (1 - k) * (arc - ripple)
+def _length(path: Column) -> Column:
+    k = 1 - 2 / (F.sqrt(1 + _tilt(path) * ((EQUATOR_RADIUS / POLAR_RADIUS) ** 2 - 1)) + 1)
+    arc = _series(path, 3 / 8 * k**3 - k, -(k**2) / 8, -(k**3) / 24)
+    return POLAR_RADIUS * (1 + k**2 / 4) / (1 - k) * arc
 
 
 def _long_distance(ends: _Ends) -> Column:
     def adjust(heading: Column, halving: Column) -> Column:
-        shortfall = ends.east - _longitude_reached(_follow(ends, heading))
+        shortfall = ends.east - once(_follow(ends, heading), _longitude_reached)
         return heading + F.signum(shortfall) * math.pi / F.pow(2.0, halving + 1)
 
-    def measure(heading: Column) -> Column:
-        path = _follow(ends, heading)
+    def measure(path: Column) -> Column:
         shortfall = ends.east - _longitude_reached(path)
-        return _length(path) + EQUATOR_RADIUS * path.sin_equator_heading * shortfall
+        return _length(path) + EQUATOR_RADIUS * path["sideways"] * shortfall
 
     halvings = F.sequence(F.lit(1), F.lit(_BISECTIONS))
-    return F.aggregate(halvings, F.lit(math.pi / 2), adjust, measure)
+    path = F.aggregate(halvings, F.lit(math.pi / 2), adjust, lambda heading: _follow(ends, heading))
+    return once(path, measure)

@@ -15,7 +15,7 @@ def strict_uuid(text: Column) -> Column:
 def lenient_uuid(text: Column) -> Column:
     """Accept 32 hex digits in any case, ignoring hyphens and braces; anything else gives null."""
     digits = F.regexp_replace(text, "[-{}]", "")
-    return F.when(digits.rlike(_BARE), F.lower(_hyphenate(digits)))
+    return F.coalesce(strict_uuid(text), F.when(digits.rlike(_BARE), F.lower(_hyphenate(digits))))
 
 
 def name_uuid(kind: str, name: Column) -> Column:

@@ -1,100 +1,59 @@
-"""Strict, type-aware JSON access on top of ``from_json``.
+"""Reading JSON of a known shape without forgiveness.
 
-On its own ``from_json`` ignores text after the document, cannot tell ``"12"`` from ``12`` and
-reprints ``1000.50`` as ``1000.5``. So ``parse`` first turns every scalar into a marked string:
-``"abc"`` becomes ``"|abc"`` and ``1000.50`` becomes ``"1000.50|"``. The result is a *node*, a text
-whose first character tells its JSON type. The other functions take nodes, and give null for a
-node of the wrong type. Of repeated keys in an object, the last counts.
+On its own ``from_json`` ignores text after the document, returns what it can of a broken one, and
+reads both ``12`` and ``"12"`` into a string. Here a document is read whole or not at all. Its
+values are variants, and the ``as_`` functions give null for a value of another JSON type.
 """
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
-_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NEGLIGIBLE = 1e-40
-
-
-def parse(text: Column) -> Column:
-    """Return the root node of a JSON text, or null if the text is not valid JSON."""
-    # The text is followed by its own hash, which is only reached if nothing else trails it.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    marked = F.regexp_replace(sealed, f"(?s){_STRING}|{_NUMBER}", '"$2|$1"')
-
-    def root(parts: Column) -> Column:
-        intact = (F.size(parts) == 2) & (F.get(parts, 1) == F.concat(seal, F.lit("|")))
-        return F.when(intact, F.coalesce(parts[0], F.lit("null")))
-
-    return _once(F.from_json(marked, "array<string>", _STRICT), root)
-
-
-def fields(node: Column, names: Iterable[str]) -> Column:
-    """Return a struct with the nodes of an object's named members; missing ones are null."""
-    names = list(names)
-    marked, plain = (", ".join(f"`{mark}{name}` string" for name in names) for mark in ("|", ""))
-    return F.from_json(_opening_with("{", node), marked).cast(f"struct<{plain}>")
+from tallyhouse.functions.binding import once
 
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-def members(node: Column) -> Column:
-    """Return all members of an object as an array of ``struct<key, node>``, ordered by key."""
-    entries = F.map_entries(F.from_json(_opening_with("{", node), "map<string,string>"))
-    numbered = F.transform(
-        entries,
-        lambda entry, index: F.struct(
-            as_text(entry["key"]).alias("key"), index.alias("index"), entry["value"].alias("node")
-        ),
-    )
 
-    def last_of_each_key(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
-        )
+def parse(text: Column, data_type: str) -> Column:
+    """Read one valid JSON document of a type, or give null. Of repeated keys the last counts."""
+    wrapped = F.when(_is_single_value(text), F.concat(F.lit('{"document":'), text, F.lit("}")))
+    parsed = F.from_json(wrapped, f"document {data_type}, fault string", _OPTIONS)
+    return once(parsed, lambda result: F.when(result["fault"].isNull(), result["document"]))
 
-    kept = _once(F.sort_array(numbered), last_of_each_key)
-    return F.transform(kept, lambda entry: entry.dropFields("index"))
 
+def is_given(value: Column) -> Column:
+    """Tell whether a value is neither missing nor JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
-def elements(node: Column) -> Column:
-    """Return the nodes of an array's elements, in order."""
-    return F.from_json(_opening_with("[", node), "array<string>")
 
+def as_text(value: Column) -> Column:
+    """Return the content of a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
-def as_text(node: Column) -> Column:
-    """Return the unescaped content of a string."""
-    return F.when(node.startswith("|"), F.substr(node, F.lit(2)))
 
-
-def as_number_text(node: Column) -> Column:
-    """Return a number exactly as it was written."""
-    return F.when(node.rlike(r"\A[-\d]"), F.substring_index(node, "|", 1))
+def as_bigint(value: Column) -> Column:
+    """Return a number that is written without fraction or exponent and fits 64 bits."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_int(node: Column) -> Column:
+def as_int(value: Column) -> Column:
     """Return a number that is written without fraction or exponent and fits 32 bits."""
-    return as_number_text(node).try_cast("int")
-
-
-def as_bigint(node: Column) -> Column:
-    """Return a number that is written without fraction or exponent and fits 64 bits."""
-    return as_number_text(node).try_cast("bigint")
+    return as_bigint(value).try_cast("int")
 
 
-def as_money(node: Column) -> Column:
+def as_money(value: Column) -> Column:
     """Return a number rounded half away from zero to ``decimal(14,2)``, if it fits."""
-    written = as_number_text(node)
-    # Zero with an extreme exponent, such as 0e99 or 1e-999999999, defeats the decimal cast.
-    is_zero = F.abs(written.try_cast("double")) < _NEGLIGIBLE
-    return F.when(is_zero, "0").otherwise(written).try_cast("decimal(14,2)")
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("decimal(14,2)"))
 
 
-def _opening_with(bracket: str, node: Column) -> Column:
-    return _once(node, lambda text: F.when(text.startswith(bracket), text))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once per row, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _is_single_value(text: Column) -> Column:
+    """Tell whether nothing follows the first JSON value of a text."""
+    is_flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    # No text contains its own hash, so that comes second in this array only after a single value.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return is_flat_object | (F.get_json_object(sealed, "$[1]") == seal)

@@ -60,14 +60,21 @@ def _links(placed: DataFrame, pairs_at_once: int) -> Iterator[DataFrame]:
         linked = possible.where(must_link).select(*_LINK)
         yield linked
 
-        positions = placed.select(_cube(depth).alias("within"), F.struct(*_AXES).alias("content"))
         sparse = possible.where(~must_link & is_sparse)
+        positions = _points_of(sparse, placed, depth).select("within", F.struct(*_AXES))
         yield _open_up(sparse, positions).where(is_hop).select(*_LINK)
 
-        crowded = possible.where(~must_link & ~is_sparse)
+        crowded = possible.where(~must_link & ~is_sparse).join(linked, _LINK, "left_anti")
         if crowded.isEmpty():
             return
-        pairs = _open_up(crowded.join(linked, _LINK, "left_anti"), _boxes(placed, depth + 1))
+        placed = materialise(_points_of(crowded, placed, depth))
+        pairs = _open_up(crowded, _boxes(placed, depth + 1))
+
+
+def _points_of(pairs: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
+    """Keep the points that lie ``within`` a cube of one of the pairs."""
+    cubes = pairs.select(F.explode(F.array("a.cube", "b.cube")).alias("within")).distinct()
+    return lookup(placed.withColumn("within", _cube(depth)), cubes, "within", "left_semi")
 
 
 def _cube(depth: int) -> Column:

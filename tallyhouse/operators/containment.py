@@ -4,6 +4,8 @@ Each polygon is filed under the few cells of a grid that suits its size. Cells a
 each carries only the edges that cross its latitudes, so a point is tested against a short list.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     )
     sides = F.transform(
         "_rings",
-        lambda edges, ring: _side(edges, lon, lat) == F.when(ring == 0, _INSIDE).otherwise(_OUTSIDE),
+        lambda edges, n: _side(edges, lon, lat) == F.when(n == 0, _INSIDE).otherwise(_OUTSIDE),
     )
     is_inside = lon.between(F.col("_west"), F.col("_east")) & F.array_min(sides)
     kept = points.drop("longitude", "latitude").columns + areas.drop("shape").columns
@@ -44,7 +46,7 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
 def _cells(areas: DataFrame) -> DataFrame:
     """Return one row per polygon and grid cell that its bounding box touches: 18 at most."""
     vertices = F.flatten(F.flatten("shape"))
-    is_whole = F.forall(vertices, lambda vertex: F.abs(vertex["lon"] + vertex["lat"]) < float("inf"))
+    is_whole = F.forall(vertices, lambda vertex: F.abs(vertex["lon"] + vertex["lat"]) < math.inf)
     polygons = areas.where(is_whole).withColumn("_rings", F.explode("shape")).drop("shape")
 
     outline = F.get("_rings", 0)
@@ -61,7 +63,8 @@ def _cells(areas: DataFrame) -> DataFrame:
     extent = F.greatest(east - west, north - south, F.lit(_NARROWEST_CELL_DEGREES))
 
     def crosses_strip(edge: Column) -> Column:
-        return F.col("_strip").between(_strip_of(edge["low"]["lat"]), _strip_of(edge["high"]["lat"]))
+        lowest, highest = (_strip_of(edge[end]["lat"]) for end in ("low", "high"))
+        return F.col("_strip").between(lowest, highest)
 
     return (
         boxed.where((west <= east) & (south <= north))

@@ -17,16 +17,24 @@ _SALTS_PER_PARTITION = 4
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: JoinType = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: JoinType = "inner",
+    made_of: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Equi-join ``facts`` to ``dimension`` without sending a hot key to one task.
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond that, one pass
     over the fact keys finds the hot ones. Their facts are salted over all shuffle partitions, and
     only their dimension rows are repeated for each salt.
+
+    Args:
+        made_of: If the dimension joins some tables one to one, those tables. Their sizes add up to
+            a far better bound than Spark's guess for a join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(dimension):
+    if _fit_broadcast(made_of or [dimension]):
         return facts.join(F.broadcast(dimension), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
@@ -45,9 +53,11 @@ def measured(dimension: DataFrame) -> DataFrame:
     Spark can only guess the size of an aggregate or a join, and guesses high. Unless even the
     guess is small, the rows are written out, which tells their real size.
     """
-    return dimension if _fits_broadcast(dimension) else materialise(dimension)
+    return dimension if _fit_broadcast([dimension]) else materialise(dimension)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _fit_broadcast(tables: Sequence[DataFrame]) -> bool:
+    settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
+    plans = (rows._jdf.queryExecution().optimizedPlan() for rows in tables)
+    size = sum(plan.stats().sizeInBytes() for plan in plans)
+    return size <= settings.autoBroadcastJoinThreshold()

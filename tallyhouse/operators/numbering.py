@@ -22,7 +22,8 @@ def index_in_partition() -> Column:
 
 def sort_evenly(rows: DataFrame, order_by: Ordering) -> DataFrame:
     """Sort with the source partition as tie-breaker, so that a flood of equal rows is split up."""
-    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order_by, "_source").drop("_source")
+    traced = rows.withColumn("_source", F.spark_partition_id())
+    return traced.orderBy(*order_by, "_source").drop("_source")
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Ordering = (), start: int = 1) -> DataFrame:
@@ -48,7 +49,8 @@ def running_total(
     measured = rows.withColumns({"_group": F.struct(*group_by), "_amount": amount})
     placed = _place(measured, [*group_by, *order_by])
     piece = ["_group", "_part"]
-    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces_of_group = Window.partitionBy("_group").orderBy("_part")
+    before = pieces_of_group.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         placed.groupBy(*piece)
         .agg(F.sum("_amount").alias("_amount"))

@@ -31,21 +31,28 @@ def pending(namespace: Namespace, calls: DataFrame, call_name: str) -> DataFrame
     return unseen_rows(named(calls, call_name), namespace.read(HANDLED_CALLS), "call_id")
 
 
+def with_document(calls: DataFrame, data_type: str) -> DataFrame:
+    """Add ``document``: the JSON in ``args`` if it is valid and of that type, or else null."""
+    document = strict_json.parse(F.col("args"), data_type)
+    # A generator keeps later filters from being pushed below the parsing and repeating it.
+    return calls.withColumn("document", F.explode(F.array(document)))
+
+
 def with_arguments(calls: DataFrame, arguments: Arguments) -> DataFrame:
     """Unpack the JSON object in ``args`` into typed columns and add a ``reason``.
 
-    ``arguments`` maps each field to the function that reads its JSON node. A missing or null field
-    is null. If ``args`` is no object or a field cannot be read, the reason says so and every field
-    is null; otherwise the reason is null.
+    ``arguments`` maps each field to the function that reads its value. A missing or null field is
+    null. If ``args`` is no object or a field cannot be read, the reason says so and every field is
+    null; otherwise the reason is null.
     """
-    nodes = strict_json.fields(strict_json.parse(F.col("args")), arguments)
-    # A generator keeps later filters from being pushed below the parsing and repeating it.
-    parsed = calls.select("*", F.explode(F.array(nodes)).alias("_nodes"))
-    values = {name: read(F.col("_nodes")[name]) for name, read in arguments.items()}
+    fields = ", ".join(f"{name}: variant" for name in arguments)
+    parsed, document = with_document(calls, f"struct<{fields}>"), F.col("document")
+    values = {name: read(document[name]) for name, read in arguments.items()}
 
-    reason = F.when(F.col("_nodes").isNull(), "not a JSON object")
+    reason = F.when(document.isNull(), "not a JSON object")
     for name in arguments:
-        reason = reason.when(F.col("_nodes")[name].isNotNull() & F.col(name).isNull(), f"bad {name}")
+        is_unreadable = strict_json.is_given(document[name]) & F.col(name).isNull()
+        reason = reason.when(is_unreadable, f"bad {name}")
 
     judged = parsed.withColumns(values).withColumn("reason", reason)
     fitting = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in arguments)

@@ -66,7 +66,7 @@ class Table:
         if self.schema is None:
             return rows
         present = rows.columns
-        omitted = {name: F.lit(value) for name, value in self.defaults.items() if name not in present}
+        omitted = {name: F.lit(self.defaults[name]) for name in self.defaults.keys() - present}
         schema = StructType.fromDDL(self.schema)
         return rows.withColumns(omitted).select(*schema.names).to(schema)
 
@@ -219,7 +219,8 @@ class Namespace:
                 for folder in folders
                 for child in self._folder.children(f"{table.name}/{folder}")
             ]
-        return _Content(rows.schema.jsonValue(), folders, keys.get["last"] if table.serial else None)
+        last_key = keys.get["last"] if table.serial else None
+        return _Content(rows.schema.jsonValue(), folders, last_key)
 
     def _commit(self, tables: dict[str, _Content], marks: dict[str, int | str]) -> None:
         release = self._release + 1

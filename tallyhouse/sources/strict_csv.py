@@ -21,6 +21,8 @@ _QUOTED_STRETCH = r'"([^"]*+)"(?=("?))'
 _NEEDS_QUOTES = rf'[",\r\n]|\A(?:{NULL_TOKEN})?\z|\A\s|\s\z'
 _WHOLE_NUMBER = r"\A-?\d+\z"
 _DECIMAL_NUMBER = r"\A-?\d+(\.\d+)?\z"
+# A stray quote would join the rest of a file into one record; beyond this size the read fails.
+_MAX_RECORD_BYTES = 2**27
 
 
 @dataclass(frozen=True)
@@ -106,12 +108,14 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     counted = running_total(placed, "odd_so_far", F.col("odd"), ["file"], order)
     starts_record = (F.col("odd_so_far") - F.col("odd") + 1) % 2
+    numbered = running_total(counted, "record_no", starts_record, ["file"], order)
+    records = numbered.groupBy("file", "record_no")
+
+    sizes = records.agg(F.sum(F.octet_length("value") + 1).alias("size"))
+    if runaway := sizes.where(F.col("size") > _MAX_RECORD_BYTES).first():
+        raise ValueError(f"CSV record rejected, open quote in {runaway.file}")
     in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))
-    return (
-        running_total(counted, "record_no", starts_record, ["file"], order)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order["value"], "\n").alias("record"))
-    )
+    return records.agg(F.array_join(in_order["value"], "\n").alias("record"))
 
 
 def _leaves_quote_open(text: Column) -> Column:

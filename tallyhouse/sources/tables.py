@@ -56,6 +56,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read one raw table as a stream of the files that it has and that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that turns up a week older than the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # A plain path must be a folder, whereas a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

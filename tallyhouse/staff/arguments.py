@@ -26,24 +26,22 @@ LOW_RATE_EXTRA = 2
 
 def read_rate_updates(rows: DataFrame) -> DataFrame:
     """Add ``changes``, an array of ``employee_id`` and ``percent``. One bad element spoils all."""
-    elements = strict_json.elements(strict_json.parse(F.col("args")))
-    nodes = F.transform(elements, lambda e: strict_json.fields(e, ["employee_id", "rate_change"]))
-    read_percent = _percent_within(MAX_CHANGE)
+    parsed = calls.with_document(rows, "array<struct<employee_id: variant, rate_change: variant>>")
+    elements, read_percent = F.col("document"), _percent_within(MAX_CHANGE)
 
     def is_unreadable(element: Column) -> Column:
-        return element["rate_change"].isNotNull() & read_percent(element["rate_change"]).isNull()
+        percent = element["rate_change"]
+        return strict_json.is_given(percent) & read_percent(percent).isNull()
 
     def change(element: Column) -> Column:
         employee, percent = _any_id(element["employee_id"]), read_percent(element["rate_change"])
         return F.struct(employee.alias("employee_id"), percent.alias("percent"))
 
-    reason = (
-        F.when(F.col("_nodes").isNull(), "not a JSON array")
-        .when(F.exists("_nodes", F.isnull), "element is not a JSON object")
-        .when(F.exists("_nodes", is_unreadable), "bad rate_change")
+    reason = F.coalesce(
+        F.when(elements.isNull() | F.exists(elements, F.isnull), "not a JSON array of objects"),
+        F.when(F.exists(elements, is_unreadable), "bad rate_change"),
     )
-    parsed = rows.select("*", F.explode(F.array(nodes)).alias("_nodes"))
-    changes = F.transform("_nodes", change).alias("changes")
+    changes = F.transform(elements, change).alias("changes")
     return parsed.select(*rows.columns, changes, reason.alias("reason"))
 
 
@@ -56,7 +54,7 @@ def read_indexations(rows: DataFrame) -> DataFrame:
 def read_employee_saves(rows: DataFrame) -> DataFrame:
     """Add ``employee_id``, which must be a UUID, and ``full_name``, ``email`` and ``rate``."""
     fields = {
-        "employee_id": lambda node: strict_uuid(strict_json.as_text(node)),
+        "employee_id": lambda value: strict_uuid(strict_json.as_text(value)),
         "full_name": strict_json.as_text,
         "email": strict_json.as_text,
         "rate": strict_json.as_int,
@@ -69,7 +67,7 @@ def read_work_entries(rows: DataFrame) -> DataFrame:
     fields = {
         "employee_id": _any_id,
         "project_id": _any_id,
-        "work_date": lambda node: parse_iso_day(strict_json.as_text(node)),
+        "work_date": lambda value: parse_iso_day(strict_json.as_text(value)),
         "work_hours": strict_json.as_int,
     }
     return calls.with_arguments(rows, fields)
@@ -107,13 +105,13 @@ def read_each(
     return run_concurrently(office.spark, read, kinds)
 
 
-def _any_id(node: Column) -> Column:
-    return F.lower(strict_json.as_text(node))
+def _any_id(value: Column) -> Column:
+    return F.lower(strict_json.as_text(value))
 
 
 def _percent_within(limit: int) -> Callable[[Column], Column]:
-    def read(node: Column) -> Column:
-        percent = strict_json.as_int(node)
+    def read(value: Column) -> Column:
+        percent = strict_json.as_int(value)
         return F.when(percent.between(-limit, limit), percent)
 
     return read

@@ -15,7 +15,8 @@ _ENTRY = ["work_log_id", "employee_id", "project_id", "work_date", "work_hours"]
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each project's entries, and how many of them name an employee, a date and hours."""
-    filled = (F.count(name).alias(f"with_{name}") for name in ("employee_id", "work_date", "work_hours"))
+    columns = "employee_id", "work_date", "work_hours"
+    filled = (F.count(name).alias(f"with_{name}") for name in columns)
     projects = read_table(spark, data_dir, "work_logs").groupBy("project_id")
     return projects.agg(F.count("*").alias("entries"), *filled)
 
@@ -40,7 +41,9 @@ def review_queue(
     return logs.where(F.col("work_date").between(first_day, last_day) & is_held).select(*_ENTRY)
 
 
-def future_entries(spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY) -> DataFrame:
+def future_entries(
+    spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY
+) -> DataFrame:
     """List the entries for days that have not come; ``today=None`` means the current date."""
     logs = read_table(spark, data_dir, "work_logs")
     return logs.where(F.col("work_date") > day_or_today(today)).select(*_ENTRY)

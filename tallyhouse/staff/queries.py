@@ -61,14 +61,18 @@ def index_salaries(
 def save_employees(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Upsert hires and edits, and tell for each employee whether a call inserted or updated it."""
     office = _after_rate_calls(spark, data_dir, store, arguments.SAVE_EMPLOYEE)
-    known = read_table(spark, data_dir, "employees").select("employee_id", F.lit(True).alias("known"))
+    before = read_table(spark, data_dir, "employees")
+    known = before.select("employee_id", F.lit(True).alias("known"))
     origin = (
-        F.when(F.col("known").isNull(), "inserted").when(F.col("step") > 0, "updated").otherwise("kept")
+        F.when(F.col("known").isNull(), "inserted")
+        .when(F.col("step") > 0, "updated")
+        .otherwise("kept")
     )
     return (
         office.read(tables.EMPLOYEES)
         .join(known, "employee_id", "left")
-        .select("employee_id", "full_name", "email", F.col("rate").cast("int"), origin.alias("origin"))
+        .withColumns({"rate": F.col("rate").cast("int"), "origin": origin})
+        .drop("step", "known")
     )
 
 
@@ -184,7 +188,9 @@ def _timesheet_office(spark: SparkSession, data_dir: str, store: str | None) ->
     return office
 
 
-def _after_rate_calls(spark: SparkSession, data_dir: str, store: str | None, *kinds: str) -> Namespace:
+def _after_rate_calls(
+    spark: SparkSession, data_dir: str, store: str | None, *kinds: str
+) -> Namespace:
     office = _rate_office(spark, data_dir, store)
     office.publish(*rates.call_writes(office, _calls(spark, data_dir), kinds))
     return office

@@ -2,8 +2,12 @@
 
 from tallyhouse.functions.duckdb_sql import distinct_calls, rounded, typed_calls
 
-_SAVES = typed_calls("save_employee", employee_id="uuid", full_name="text", email="text", rate="int")
-_ENTRIES = typed_calls("log_work", employee_id="id", project_id="id", work_date="day", work_hours="int")
+_SAVES = typed_calls(
+    "save_employee", employee_id="uuid", full_name="text", email="text", rate="int"
+)
+_ENTRIES = typed_calls(
+    "log_work", employee_id="id", project_id="id", work_date="day", work_hours="int"
+)
 CLOSINGS = typed_calls("close_project", project_id="id")
 
 VALID_SAVES = f"SELECT * FROM ({_SAVES}) WHERE well_formed AND employee_id IS NOT NULL"
@@ -162,7 +166,8 @@ FROM (
 PROJECT_WORKERS = f"""
 SELECT project_id,
     (row_number() OVER (
-        PARTITION BY project_id ORDER BY hours_count NULLS LAST, entries DESC, employee_id NULLS LAST
+        PARTITION BY project_id
+        ORDER BY hours_count NULLS LAST, entries DESC, employee_id NULLS LAST
     ))::INTEGER AS place,
     employee_id, full_name, hours_count, entries
 FROM (

@@ -31,7 +31,7 @@ class RateChains:
     """The outcome of applying steps to the employees in ``opening``; other steps are ignored.
 
     Args:
-        opening: One row per employee with ``rate`` and ``step``, the number of the last step so far.
+        opening: One row per employee with ``rate`` and ``step``, the number of the latest step.
         block_size: The most steps that are gathered into one row.
     """
 
@@ -47,15 +47,17 @@ class RateChains:
                 for how in ("left_anti", "left_semi")
             )
             blocks = _single_blocks(*short_ones).unionByName(_linked_blocks(*long_ones, block_size))
-        self._blocks = materialise(blocks.withColumn("closing", _fold(F.col("rate"), F.col("steps"))))
+        closing = _fold(F.col("rate"), F.col("steps"))
+        self._blocks = materialise(blocks.withColumn("closing", closing))
 
     def closing(self) -> DataFrame:
         """Return each employee's final ``rate`` and ``step``."""
         step = (F.col("step") + F.size("steps")).alias("step")
-        return self._blocks.where("is_last").select("employee_id", F.col("closing").alias("rate"), step)
+        last_blocks = self._blocks.where("is_last")
+        return last_blocks.select("employee_id", F.col("closing").alias("rate"), step)
 
     def history(self) -> DataFrame:
-        """Return ``employee_id``, ``step``, ``rate``, ``from_date`` and ``call_id`` of each step."""
+        """Return each step's employee, number, resulting ``rate``, date and call."""
         # Keeping every partial result of a fold is quadratic, so it is done stride by stride.
         starts = F.sequence(F.lit(1), F.size("steps"), F.lit(_STRIDE))
         step, at, rates = F.col("step"), F.col("at"), F.col("rates")
@@ -92,7 +94,11 @@ def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> Dat
     # A null lasts until a rate is set, and a block that left one rate alone probably leaves all.
     is_null = F.last(F.when(F.col("has_set") | closing.isNull(), closing.isNull()), True)
     last_move = F.last(F.when((block == 0) | ~closing.eqNullSafe(rate), closing), True)
-    guess = F.when(block == 0, rate).when(is_null.over(earlier), None).otherwise(last_move.over(earlier))
+    guess = (
+        F.when(block == 0, rate)
+        .when(is_null.over(earlier), None)
+        .otherwise(last_move.over(earlier))
+    )
 
     guesses = blocks.select(*key).join(opening, "employee_id")
     guesses = guesses.withColumn("rate", F.when(block == 0, rate).otherwise(RATE_FLOOR))
@@ -104,7 +110,8 @@ def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> Dat
             break
         guesses = checked.select(*key, "step", F.col("guess").alias("rate"))
 
-    place = {"step": F.col("step") + block * block_size, "is_last": F.lead(block).over(chain).isNull()}
+    is_last = F.lead(block).over(chain).isNull()
+    place = {"step": F.col("step") + block * block_size, "is_last": is_last}
     return blocks.join(checked.withColumns(place), key).drop("block", "guess")
 
 

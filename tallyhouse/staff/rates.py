@@ -68,7 +68,8 @@ def index_salaries(office: Namespace, percent: int, run_id: str, day: date | Non
         raised = _indexed(office.read(EMPLOYEES), percent).withColumns(
             {"run_id": F.lit(run_id), "from_date": day_or_today(day)}
         )
-        writes = EMPLOYEES.replace(raised), INDEXATIONS.append(raised), _history_write(office, raised)
+        history = _history_write(office, raised)
+        writes = EMPLOYEES.replace(raised), INDEXATIONS.append(raised), history
         office.publish(*writes, marks={mark: percent})
 
 
@@ -88,7 +89,7 @@ def preview_saves(employees: DataFrame, write_calls: DataFrame) -> DataFrame:
 def percent_steps(updates: DataFrame) -> DataFrame:
     """Turn accepted ``update_rates`` calls into steps, one per element that names an employee."""
     elements = updates.select("*", F.posexplode("changes").alias("position", "change"))
-    named = elements.withColumn("employee_id", F.col("change.employee_id")).dropna(subset="employee_id")
+    named = elements.select("*", "change.employee_id").dropna(subset="employee_id")
     return _as_steps(named, False, F.col("change.percent"))
 
 
@@ -99,19 +100,21 @@ def _setting_steps(saves: DataFrame) -> DataFrame:
 def _as_steps(rows: DataFrame, is_set: bool, amount: Column) -> DataFrame:
     from_date = F.col("called_at").cast("date").alias("from_date")
     kind = F.lit(is_set).alias("is_set")
-    return rows.select("employee_id", "call_id", "position", from_date, kind, amount.alias("amount"))
+    place = ["employee_id", "call_id", "position"]
+    return rows.select(*place, from_date, kind, amount.alias("amount"))
 
 
-def _replay(rates: DataFrame, steps: DataFrame, indexations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _replay(
+    rates: DataFrame, steps: DataFrame, indexations: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Return the closing rates and the history.
 
     An indexation needs the mean of all rates as the calls before it left them. So the steps are
     applied stretch by stretch, with one pass over the employees for each indexation.
     """
     history = []
-    from_date = F.col("called_at").cast("date")
-    barriers = indexations.select("call_id", "percent", from_date)
-    for call_id, percent, day in sorted(barriers.collect()):
+    barriers = indexations.select("call_id", "percent", F.col("called_at").cast("date"))
+    for call_id, percent, day in barriers.orderBy("call_id").toLocalIterator():
         chains = RateChains(rates, steps.where(F.col("call_id") < call_id))
         rates, steps = _indexed(chains.closing(), percent), steps.where(F.col("call_id") > call_id)
         raised = rates.where(F.col("step") >= 0).select("employee_id", "step", "rate")

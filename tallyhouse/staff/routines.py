@@ -67,7 +67,9 @@ def register(work_logs: DataFrame, employees: DataFrame) -> None:
         work_logs.sparkSession.sql(definition)
 
 
-def cost_of_raise(spark: SparkSession, first_month: date, last_month: date, percent: int) -> DataFrame:
+def cost_of_raise(
+    spark: SparkSession, first_month: date, last_month: date, percent: int
+) -> DataFrame:
     """Call the registered routines for each month, to show pay with and without a raise."""
     return union_all(
         spark.sql(_RAISED_PAYROLL, {"first_day": first, "last_day": last, "percent": percent})

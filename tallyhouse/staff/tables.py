@@ -11,7 +11,8 @@ EMPLOYEES = Table(
 )
 RATE_HISTORY = Table(
     "rate_history",
-    "history_id bigint, employee_id string, step bigint, rate bigint, from_date date, call_id bigint",
+    """history_id bigint, employee_id string, step bigint, rate bigint, from_date date,
+    call_id bigint""",
     serial="history_id",
     defaults={"step": 0, "call_id": None},
 )

@@ -45,7 +45,7 @@ def call_writes(
     """Return the writes that apply the unhandled calls of some ``kinds`` in ``call_id`` order."""
     entries, closings = arguments.read_each(office, write_calls, TIMESHEET_CALLS, kinds)
     projects = measured(_with_first_closing(office.read(PROJECTS), closings))
-    entries = judge_entries(entries, projects, review_stale)
+    entries = measured(judge_entries(entries, projects, review_stale))
     closings = _judge_closings(closings, projects)
 
     worked = _log_rows(calls.accepted(entries), F.col("required_review"), is_bonus=False)
@@ -69,7 +69,8 @@ def judge_entries(entries: DataFrame, projects: DataFrame, review_stale: bool =
     and missing values pass. Long, recent and future entries are flagged for review; with
     ``review_stale``, old entries are flagged in place of recent ones.
     """
-    closed = projects.where(_was_closed() | _closes_now()).select("project_id", "is_active", "closed_by")
+    states = projects.select("project_id", "is_active", "closed_by")
+    closed = states.where(_was_closed() | _closes_now())
     hours, day, today = F.col("work_hours"), F.col("work_date"), F.col("called_at").cast("date")
     outcome = (
         F.when(F.col("reason").isNotNull(), "malformed")
@@ -78,7 +79,8 @@ def judge_entries(entries: DataFrame, projects: DataFrame, review_stale: bool =
         .otherwise("accepted")
     )
     is_recent = day >= F.date_sub(today, REVIEW_DAYS)
-    is_doubtful = (hours > REVIEW_HOURS) | ((~is_recent | (day > today)) if review_stale else is_recent)
+    has_odd_date = (~is_recent | (day > today)) if review_stale else is_recent
+    is_doubtful = (hours > REVIEW_HOURS) | has_odd_date
     review = F.when(F.col("outcome") == "accepted", F.coalesce(is_doubtful, F.lit(False)))
     judged = lookup(entries, closed, "project_id", "left").withColumn("outcome", outcome)
     return _refuse_unless(judged, "accepted").withColumn("required_review", review)
@@ -87,7 +89,8 @@ def judge_entries(entries: DataFrame, projects: DataFrame, review_stale: bool =
 def closing_report(office: Namespace) -> DataFrame:
     """Return each handled closing with its outcome and the bonus of each worker it rewarded."""
     bonuses = office.read(WORK_LOGS).where("is_bonus")
-    paid = bonuses.select("call_id", "employee_id", "work_date", F.col("work_hours").alias("bonus_hours"))
+    hours = F.col("work_hours").alias("bonus_hours")
+    paid = bonuses.select("call_id", "employee_id", "work_date", hours)
     outcomes = office.read(CLOSING_OUTCOMES)
     unrewarded = outcomes.join(paid.select("call_id").distinct(), "call_id", "left_anti")
     return unrewarded.unionByName(lookup(paid, outcomes, "call_id"), allowMissingColumns=True)

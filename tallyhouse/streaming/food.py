@@ -65,7 +65,9 @@ def track_statuses(
     return runner.start(service, CURRENT_STATUS.name, stream, apply_batch, every)
 
 
-def track_city_sales(service: Namespace, orders: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_city_sales(
+    service: Namespace, orders: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the number and sum of each city's orders per day in ``CITY_SALES``.
 
     Sums must not take a batch twice, so its number is published together with them.

@@ -20,7 +20,9 @@ RATE_STEPS = Table(
     "rate_steps",
     "employee_id string, call_id bigint, position int, from_date date, is_set boolean, amount int",
 )
-CURRENT_RATES = Table("current_rates", "employee_id string, rate bigint, step bigint, last_call bigint")
+CURRENT_RATES = Table(
+    "current_rates", "employee_id string, rate bigint, step bigint, last_call bigint"
+)
 
 
 def validate_entries(
@@ -31,7 +33,8 @@ def validate_entries(
     unchanging = projects.withColumn("closed_by", F.lit(None).cast("bigint"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        entries = timesheets.judge_entries(arguments.read_pending(office, batch, LOG_WORK), unchanging)
+        pending = arguments.read_pending(office, batch, LOG_WORK)
+        entries = timesheets.judge_entries(pending, unchanging)
         office.publish(ENTRY_OUTCOMES.append(entries), *calls.receipts(entries))
 
     return runner.start(office, LOG_WORK, calls.named(write_calls, LOG_WORK), apply_batch, every)

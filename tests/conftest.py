@@ -11,6 +11,9 @@ from tallyhouse.sources.tables import SCHEMAS
 from tests.support.awkward import Tables
 from tests.support.datasets import Dataset, write_dataset
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "2000",
         }

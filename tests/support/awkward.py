@@ -179,7 +179,8 @@ class Tables:
 
     def _projects(self):
         estimates = (0, 50, 300, 400, 500, 20_000)
-        return [(id_, self._any(True, True, False, None), self._maybe(*estimates)) for id_ in IDS[:25]]
+        flags = (True, True, False, None)
+        return [(id_, self._any(*flags), self._maybe(*estimates)) for id_ in IDS[:25]]
 
     def _work_logs(self):
         days = [date(2023, 9, 30), date(2023, 10, 1), date(2023, 11, 1), date(2023, 11, 2)]
@@ -261,7 +262,8 @@ class Tables:
         return self._with_repeats(calls)
 
     def _users(self):
-        births = ["2003-12-31", "2003-12-30", "1993-12-31", "1983-12-31", "1923-12-31", "2000-02-29"]
+        births = ["2003-12-31", "2003-12-30", "2000-02-29"]
+        births += ["1993-12-31", "1983-12-31", "1923-12-31"]
         births += ["2023-12-27", "2023-12-28", "2024-01-03", "2024-12-30", "2024-12-31"]
         bad_births = ["", "2023-02-29", "31.12.1990", "30.02.1990", "1990-1-1", "1990-01-01\n"]
         users = []
@@ -282,9 +284,11 @@ class Tables:
     def _dishes(self):
         def price_entry():
             price = self._money("1000", "1000.01", "0.01", "250", "-3")
-            return {"price": price, "date_begin": self._time(), "date_end": self._any(None, self._time())}
+            begin, end = self._time(), self._any(None, self._time())
+            return {"price": price, "date_begin": begin, "date_end": end}
 
-        rest_ids = [*CODES, f" {CODES[1]}", CODES[1].upper(), CODES[2] + "aa", "".join(CODES), "e" * 33]
+        rest_ids = [*CODES, f" {CODES[1]}", CODES[1].upper()]
+        rest_ids += [CODES[2] + "aa", "".join(CODES), "e" * 33]
         return [
             (
                 f"d{number}",

@@ -55,7 +55,8 @@ def csv_sale(record: str | None) -> tuple | None:
 
     def whole(bits: int):
         def read(text: str) -> int:
-            if not re.fullmatch(r"-?\d+", text) or not -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
+            limit = 2 ** (bits - 1)
+            if not re.fullmatch(r"-?\d+", text) or not -limit <= int(text) < limit:
                 raise ValueError(text)
             return int(text)
 
@@ -77,7 +78,8 @@ def csv_sale(record: str | None) -> tuple | None:
             raise ValueError(text)
         return text
 
-    readers = whole(64), short, decimal(100), decimal(10**7), iso_day, short, short, whole(16), short
+    fuel, price = decimal(100), decimal(10**7)
+    readers = whole(64), short, fuel, price, iso_day, short, short, whole(16), short
     try:
         pairs = zip(readers, _csv_fields(record or ""), strict=True)
         values = tuple(None if text is None else read(text) for read, text in pairs)
@@ -110,7 +112,8 @@ def distances(lon: float, lat: float, lons: np.ndarray, lats: np.ndarray) -> np.
     turn = east
     for _ in range(40):
         sin_arc = np.hypot(
-            np.cos(u2) * np.sin(turn), np.cos(u1) * np.sin(u2) - np.sin(u1) * np.cos(u2) * np.cos(turn)
+            np.cos(u2) * np.sin(turn),
+            np.cos(u1) * np.sin(u2) - np.sin(u1) * np.cos(u2) * np.cos(turn),
         )
         cos_arc = np.sin(u1) * np.sin(u2) + np.cos(u1) * np.cos(u2) * np.cos(turn)
         arc = np.arctan2(sin_arc, cos_arc)

@@ -44,6 +44,9 @@ class Dataset:
     def rows(self, sql: str) -> list[Row]:
         return self.ask(sql)[1]
 
+    def value(self, sql: str):
+        return self.rows(sql)[0][0]
+
     def assert_matches(self, result: DataFrame, sql: str) -> None:
         """Check that a result has the rows of ``sql`` in the columns that ``sql`` names."""
         names, expected = self.ask(sql)

@@ -91,7 +91,9 @@ class Office:
 
 
 def _scaled(rate: int | None, percent: int | None) -> int | None:
-    return None if None in (rate, percent) else round_half_away(Fraction(rate * (100 + percent), 100))
+    if rate is None or percent is None:
+        return None
+    return round_half_away(Fraction(rate * (100 + percent), 100))
 
 
 def _required(value: object, kind: type):

@@ -18,7 +18,8 @@ def test_menus_match_a_strict_json_parser(datasets, tmp_path):
     def check(data):
         cafes, dishes, priciest = data.rows(queries_sql.RESTAURANTS), [], []
         for cafe in cafes:
-            listed = [(cafe.cafe_name, *dish) for dish in sorted(brute_force.menu_dishes(cafe.menu))]
+            offered = sorted(brute_force.menu_dishes(cafe.menu))
+            listed = [(cafe.cafe_name, *dish) for dish in offered]
             dishes += listed
             pizzas = [dish for dish in listed if dish[1] == menus.PIZZA]
             if pizzas and cafe.cafe_type == "pizzeria":
@@ -33,7 +34,8 @@ def test_menus_match_a_strict_json_parser(datasets, tmp_path):
             for cafe in cafes
             if brute_force.load_json(cafe.menu) is ...
         ]
-        assert_same_rows(Namespace(data.spark, store).read(tables.MENU_PROBLEMS).collect(), problems)
+        reported = Namespace(data.spark, store).read(tables.MENU_PROBLEMS)
+        assert_same_rows(reported.collect(), problems)
 
     check_each(datasets, check)
 
@@ -52,7 +54,8 @@ def test_a_cafe_without_checks_ranks_first(given):
 
 
 def test_yearly_change_is_stored_until_it_is_refreshed(given, store):
-    data = given(cafe_reports=[report("A", 2021, 100), report("A", 2022, 110), report("A", 2023, 500)])
+    checks = {2021: 100, 2022: 110, 2023: 500}
+    data = given(cafe_reports=[report("A", year, check) for year, check in checks.items()])
 
     def changes(**options):
         result = data.run(queries.yearly_change, store=store, russian_headings=True, **options)

@@ -36,7 +36,8 @@ def test_text_is_split_into_car_and_buyer(given):
 
 def test_empty_months_share_one_row_unless_gaps_are_filled(given):
     data = given(car_sales_raw=[sale(1), sale(2, day=date(2022, 3, 1))])
-    assert data.run(queries.monthly_price).collect() == [(1, 2022, 101), (3, 2022, 102), (None,) * 3]
+    merged = data.run(queries.monthly_price).collect()
+    assert merged == [(1, 2022, 101), (3, 2022, 102), (None, None, None)]
     filled = data.run(queries.monthly_price, fill_gaps=True).collect()
     assert filled == [(month, 2022, {1: 101, 3: 102}.get(month)) for month in range(1, 13)]
 
@@ -50,24 +51,27 @@ def test_csv_calls_are_staged_or_quarantined(datasets, tmp_path):
         for _ in range(2):
             assert_same_rows(data.run(queries.csv_check, store=store).collect(), expected)
         rejected = Namespace(data.spark, store).read(REJECTED_CALLS).dropna(subset="reason")
-        assert_same_rows(rejected.drop("reason").collect(), [call for call in calls if not values[call]])
+        bad_calls = [call for call in calls if not values[call]]
+        assert_same_rows(rejected.drop("reason").collect(), bad_calls)
 
     check_each(datasets, check)
 
 
 def test_a_load_is_all_or_nothing_and_adds_nothing_twice(spark, store, tmp_path):
-    first, second = (f'{number},"Orion Q, red",null,5,2020-01-01,Ana,+1,0,null' for number in (1, 2))
+    first, second = (f'{n},"Orion Q, red",null,5,2020-01-01,Ana,+1,0,null' for n in (1, 2))
+    unpriced = first.replace(",5,", ",x,")
     good = deliver(tmp_path / "good", first)
     queries.csv_load(spark, good, store)
     with pytest.raises(Exception, match="bad price"):
-        queries.csv_load(spark, deliver(tmp_path / "bad", second, first.replace(",5,", ",x,")), store)
+        queries.csv_load(spark, deliver(tmp_path / "bad", second, unpriced), store)
     with pytest.raises(ConstraintError, match="sale_id: unique"):
         queries.csv_load(spark, deliver(tmp_path / "twice", second, second), store)
     assert [row.sale_id for row in queries.csv_load(spark, good, store).collect()] == [1]
 
 
 def test_merging_keeps_stored_keys(awkward, store):
-    shop, parsed = Namespace(awkward.spark, store), parsing.parse_sales(awkward.table("car_sales_raw"))
+    shop = Namespace(awkward.spark, store)
+    parsed = parsing.parse_sales(awkward.table("car_sales_raw"))
     states = []
     for delivery, sales in enumerate([parsed.where("phone = '+1'"), parsed, parsed], 1):
         normalise.merge_customers(shop, sales, delivery)
@@ -108,7 +112,8 @@ def test_price_model_beats_the_mean_price_on_held_out_sales(usual):
         return mean(abs(guess - float(price)) / float(price) for price, guess in pairs)
 
     rows = usual.run(queries.price_estimates).collect()
-    ((past_mean,),) = usual.rows("SELECT avg(price) FROM car_sales_raw WHERE year(sale_date) < 2023")
+    past = "SELECT avg(price) FROM car_sales_raw WHERE year(sale_date) < 2023"
+    past_mean = usual.value(past)
     assert len(rows) >= 300
     assert error(row[1:] for row in rows) < error((row.price, past_mean) for row in rows) / 3
 
@@ -116,7 +121,8 @@ def test_price_model_beats_the_mean_price_on_held_out_sales(usual):
 def test_price_estimates_are_positive_for_any_input(datasets):
     later = """
         SELECT sale_id, price FROM car_sales_raw
-        WHERE auto IS NOT NULL AND year(sale_date) >= 2023 AND price > 0 AND discount BETWEEN 0 AND 99"""
+        WHERE auto IS NOT NULL AND year(sale_date) >= 2023
+            AND price > 0 AND discount BETWEEN 0 AND 99"""
 
     def check(data):
         estimates = data.run(queries.price_estimates)
@@ -128,6 +134,7 @@ def test_price_estimates_are_positive_for_any_input(datasets):
 
 def test_price_estimates_ignore_the_prices_being_judged(given):
     later = date(2023, 6, 1)
-    sales = [sale(1), sale(2, day=later), sale(9000, day=later), sale(3, "Unseen X, red", day=later)]
+    unseen = sale(3, "Unseen X, red", day=later)
+    sales = [sale(1), sale(2, day=later), sale(9000, day=later), unseen]
     estimates = given(car_sales_raw=sales).run(queries.price_estimates).collect()
     assert [row.predicted_price for row in estimates] == pytest.approx([101] * 3)

@@ -85,11 +85,12 @@ def test_filters_reach_the_scan(usual, entry_point, pushed):
 
 def test_orders_are_appended_once_and_stored_ones_stay(usual, store):
     for _ in range(2):
-        usual.assert_matches(usual.run(queries.append_orders, store=store), queries_sql.APPEND_ORDERS)
+        appended = usual.run(queries.append_orders, store=store)
+        usual.assert_matches(appended, queries_sql.APPEND_ORDERS)
     service = Namespace(usual.spark, store)
     kept = service.read(orders.ORDERS).where("call_id IS NULL").drop("call_id")
-    assert kept.orderBy("order_id").collect() == usual.table("food_orders").orderBy("order_id").collect()
-    ((calls,),) = usual.rows("SELECT count(DISTINCT call_id) FROM write_calls WHERE call_name = 'add_order'")
+    assert sorted(kept.collect()) == sorted(usual.table("food_orders").collect())
+    calls = usual.table("write_calls").where("call_name = 'add_order'").distinct().count()
     assert orders.added_orders(service).count() + service.read(REJECTED_CALLS).count() == calls
 
 
@@ -133,7 +134,8 @@ def test_quarters_are_replaced_and_read_one_by_one(usual, store):
 
 def test_the_lookup_layout_sorts_every_file_by_visitor(awkward, store):
     trail = awkward.run(queries.visitor_events, visitor="probe", store=store)
-    awkward.assert_matches(trail, f"FROM ({queries_sql.VISITOR_EVENTS}) WHERE visitor_uuid = 'probe'")
+    expected = f"FROM ({queries_sql.VISITOR_EVENTS}) WHERE visitor_uuid = 'probe'"
+    awkward.assert_matches(trail, expected)
     files = list(Path(store).rglob("*.parquet"))
     assert files
     for path in files:
@@ -143,10 +145,11 @@ def test_the_lookup_layout_sorts_every_file_by_visitor(awkward, store):
 
 def test_identities_match_merging_link_by_link(datasets):
     def check(data):
-        pairs = data.rows("SELECT visitor_uuid, user_id FROM user_logs WHERE visitor_uuid IS NOT NULL")
+        pairs = data.rows("SELECT visitor_uuid, user_id FROM user_logs WHERE visitor_uuid NOTNULL")
         links = [(("v", v), ("v", v) if u is None else ("u", u)) for v, u in pairs]
         expected = []
-        for group in set(brute_force.groups({end for link in links for end in link}, links).values()):
+        nodes = {end for link in links for end in link}
+        for group in set(brute_force.groups(nodes, links).values()):
             visitors = [name for kind, name in group if kind == "v"]
             summary = min(visitors), len(visitors), len(group) - len(visitors)
             expected += [(visitor, *summary) for visitor in visitors]
@@ -163,7 +166,8 @@ def test_audience_estimates_are_close(datasets):
 
     def check(data):
         found = {row[:3]: row[3:] for row in data.run(queries.quarter_visitors).collect()}
-        assert found == {row[:3]: pytest.approx(row[3:], rel=0.03, abs=1) for row in data.rows(exact)}
+        close = {row[:3]: pytest.approx(row[3:], rel=0.03, abs=1) for row in data.rows(exact)}
+        assert found == close
 
     check_each(datasets, check)
 
@@ -179,7 +183,8 @@ def test_payment_quantiles_are_payments_of_nearly_the_right_rank(datasets):
         assert dict(row[:2] for row in rows) == {city: len(paid) for city, paid in sums.items()}
         for city, count, *estimates in rows:
             for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-                first, last = bisect_left(sums[city], estimate) + 1, bisect_right(sums[city], estimate)
+                first = bisect_left(sums[city], estimate) + 1
+                last = bisect_right(sums[city], estimate)
                 slack = 0.001 * count + 1
                 assert first <= last and first - slack <= share * count <= last + slack
 
@@ -191,12 +196,13 @@ def test_frequent_dishes_are_found_among_more_items_than_a_sketch_holds(datasets
     items += [f"common {lines}" for lines in range(100, 300, 4) for _ in range(lines)]
     lines = [{"item": item} for item in np.random.default_rng(1).permutation(items).tolist()]
     crowded = given(food_orders=[(n, *[None] * 7, lines[n::500]) for n in range(500)])
-    exact = f"SELECT item, count(*) FROM {queries_sql.ORDER_LINES} WHERE item IS NOT NULL GROUP BY 1"
+    exact = f"SELECT item, count(*) FROM {queries_sql.ORDER_LINES} WHERE item NOTNULL GROUP BY 1"
 
     def check(data):
         counts, rows = dict(data.rows(exact)), data.run(queries.frequent_dishes).collect()
         total = sum(counts.values())
-        assert {item for item, n in counts.items() if n >= 0.002 * total} <= {row.item for row in rows}
+        frequent = {item for item, count in counts.items() if count >= 0.002 * total}
+        assert frequent <= {row.item for row in rows}
         for item, estimate, all_lines in rows:
             assert all_lines == total and counts[item] >= 0.0015 * total
             assert abs(estimate - counts[item]) <= 0.0005 * total
@@ -215,7 +221,8 @@ def test_unpaid_risk_ranks_held_out_orders(datasets, usual):
         data.assert_matches(scored.where(F.col("risk").between(0, 1)), later)
         if data is usual:
             rows = scored.collect()
-            unpaid, paid = ([row.risk for row in rows if row.unpaid is flag] for flag in (True, False))
+            unpaid = [row.risk for row in rows if row.unpaid]
+            paid = [row.risk for row in rows if not row.unpaid]
             assert (np.sign(np.subtract.outer(unpaid, paid)).mean() + 1) / 2 > 0.68
 
     check_each(datasets, check)

@@ -3,12 +3,13 @@ import math
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import arithmetic, dates, geodesy, identifiers, strict_json
+from tallyhouse.functions import arithmetic, dates, geodesy, identifiers, strict_json, verbatim_json
 from tests.support import brute_force
 
 
@@ -25,7 +26,8 @@ def evaluate(spark):
 
 def test_ratio_is_rounded_once_and_away_from_zero(evaluate):
     cases = {(100, 20_001): "0.00", (1, 200): "0.01", (-1, 200): "-0.01", (2, -3): "-0.67"}
-    results = evaluate(lambda a, b: arithmetic.rounded_ratio(a, b, 2), "a int, b int", [*cases, (1, 0)])
+    to_cents = partial(arithmetic.rounded_ratio, places=2)
+    results = evaluate(to_cents, "a int, b int", [*cases, (1, 0)])
     assert results == [*map(Decimal, cases.values()), None]
 
 
@@ -35,7 +37,8 @@ def test_scaling_is_exact_beyond_double_precision(evaluate):
 
 
 def test_only_real_iso_days_are_read(evaluate):
-    texts = ["2024-02-29", "2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29\n", "0000-01-01", ""]
+    texts = ["2024-02-29", "2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29\n"]
+    texts += ["0000-01-01", ""]
     assert evaluate(dates.parse_iso_day, "a string", texts) == [date(2024, 2, 29), *[None] * 6]
 
 
@@ -71,36 +74,46 @@ def test_json_validity_agrees_with_a_strict_parser(evaluate):
             at = rng.randrange(len(characters) + 1)
             characters[at : at + rng.randrange(2)] = rng.choice([*"\"\\{}[]:,-+.0e1' \t\n/|", ""])
         texts.append("".join(characters))
-    verdicts = evaluate(lambda text: strict_json.parse(text).isNotNull(), "a string", texts)
-    wrong = [t for t, valid in zip(texts, verdicts) if valid == (brute_force.load_json(t) is ...)]
-    assert wrong == []
+    documents = list(map(brute_force.load_json, texts))
+
+    def verdicts(text):
+        nodes = strict_json.parse(text, "string"), verbatim_json.parse(text)
+        typed = strict_json.parse(text, "struct<a: variant>")
+        return F.array(*(result.isNotNull() for result in (*nodes, typed)))
+
+    for text, document, found in zip(texts, documents, evaluate(verdicts, "a string", texts)):
+        is_object = isinstance(document, dict)
+        assert found == [document not in (..., None), is_object, is_object], text
 
 
 @pytest.mark.parametrize(
     ("read", "cases"),
     [
-        (strict_json.as_text, {'"12"': "12", '"\\u044f|"': "я|", '""': "", "12": None, "true": None}),
-        (strict_json.as_number_text, {"1000.50": "1000.50", "-1E2": "-1E2", '"5"': None, "[5]": None}),
-        (strict_json.as_int, {"-2147483648": -(2**31), "2147483648": None, "8.0": None, "1e1": None}),
-        (strict_json.as_money, {"1.005": Decimal("1.01"), "1e2": 100, "0e99": 0, "1e12": None}),
+        (strict_json.as_text, {'"12"': "12", '"\\u044f"': "я", '""': "", "12": None, "[]": None}),
+        (strict_json.as_int, {"-2147483648": -(2**31), "2147483648": None, "8.0": None}),
+        (strict_json.as_bigint, {"-0": 0, "1e1": None, '"1"': None, str(2**63): None}),
+        (strict_json.as_money, {"1.005": Decimal("1.01"), "1005e-3": Decimal("1.01"), "0e99": 0}),
+        (strict_json.as_money, {"1e12": None, "1e999": None, '"1"': None, "true": None}),
     ],
 )
 def test_json_scalars_keep_their_type(evaluate, read, cases):
-    assert evaluate(lambda text: read(strict_json.parse(text)), "a string", cases) == [*cases.values()]
+    results = evaluate(lambda text: read(strict_json.parse(text, "variant")), "a string", cases)
+    assert results == [*cases.values()]
 
 
 def test_the_last_of_repeated_json_keys_counts(evaluate):
     def read(text):
-        return strict_json.as_int(strict_json.fields(strict_json.parse(text), ["a"])["a"])
+        return strict_json.as_int(strict_json.parse(text, "struct<a: variant>")["a"])
 
-    assert evaluate(read, "a string", ['{"a": 1, "\\u0061": 2}', '{"a": 1, "a": null}']) == [2, None]
+    texts = ['{"a": 1, "\\u0061": 2}', '{"a": 1, "a": null}', '{"a": 3, "b": {"c": 1, "c": 2}}']
+    assert evaluate(read, "a string", texts) == [2, None, 3]
 
 
 def test_very_long_json_is_read_whole(evaluate):
     document = json.dumps({"long": '"\\' * 200_000} | {str(n): n for n in range(50_000)})
 
     def count(text):
-        return F.size(strict_json.members(strict_json.parse(text)))
+        return F.size(verbatim_json.members(verbatim_json.parse(text)))
 
     assert evaluate(count, "a string", [document]) == [50_001]
 
@@ -130,7 +143,8 @@ def test_distances_match_iteration_at_every_scale(spark):
     rng, pairs = random.Random(3), []
     for _ in range(2000):
         lon, span = rng.uniform(-180, 180), 10 ** rng.uniform(-7, 2.3)
-        lat = rng.choice([rng.uniform(-90, 90), rng.uniform(-90, 90), rng.gauss(0, 1e-5), 0.0, 89.99])
+        anywhere = rng.uniform(-90, 90), rng.uniform(-90, 90)
+        lat = rng.choice([*anywhere, rng.gauss(0, 1e-5), 0.0, 89.99])
         east, north = rng.uniform(-span, span), rng.choice([rng.uniform(-span, span), 0.0])
         pairs.append((lon, lat, (lon + east + 180) % 360 - 180, max(-90.0, min(90.0, lat + north))))
     for (x1, y1, x2, y2), metres in zip(pairs, measure(spark, pairs)):

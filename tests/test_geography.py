@@ -26,10 +26,12 @@ def report(name, kind, lon, lat, day=DAY):
 def places(datasets, spread, tmp_path_factory):
     """The shared datasets, and one with crowds from millimetres to kilometres across."""
     rng, points = random.Random(11), []
-    for east, radius in [(0, 1e-8), (0.000899, 1e-8), (0.001797, 1e-7), (0.003, 2e-4), (0.02, 1e-2)]:
+    crowds = [(0, 1e-8), (0.000899, 1e-8), (0.001797, 1e-7), (0.003, 2e-4), (0.02, 1e-2)]
+    for east, radius in crowds:
         points += [(east + rng.gauss(0, radius), rng.gauss(0, radius)) for _ in range(120)]
     points += [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(60)]
-    rows = [report(f"c{n}", rng.choice(["bar", "pizzeria"]), *point) for n, point in enumerate(points)]
+    kinds = ["bar", "pizzeria"]
+    rows = [report(f"c{n}", rng.choice(kinds), *point) for n, point in enumerate(points)]
     tables = {"cafe_reports": rows, "districts": awkward.DISTRICTS}
     return [*datasets, write_dataset(spread, tmp_path_factory.mktemp("crowds"), tables, files=2)]
 
@@ -93,7 +95,8 @@ def test_clusters(places):
         cafes, metres = cafes_and_distances(data)
         names = [cafe.cafe_name for cafe in cafes]
         hops = ((names[a], names[b]) for a, b in np.argwhere(metres <= 100))
-        expected = [(n, min(group), len(group)) for n, group in brute_force.groups(names, hops).items()]
+        groups = brute_force.groups(names, hops)
+        expected = [(name, min(group), len(group)) for name, group in groups.items()]
         assert_same_rows(data.run(queries.clusters).collect(), expected)
 
     check_each(places, check)
@@ -129,5 +132,6 @@ def test_districts_with_their_counts_and_extremes(places):
 
 def test_a_move_is_measured_from_the_first_to_the_last_position(given):
     sightings = [("moved", 0.0, 1), ("moved", 7.0, 2), ("moved", 1.0, 3), ("still", 5.0, 1)]
-    data = given(cafe_reports=[report(n, "bar", lon, 0.0, date(2023, 1, d)) for n, lon, d in sightings])
+    rows = [report(name, "bar", lon, 0.0, date(2023, 1, day)) for name, lon, day in sightings]
+    data = given(cafe_reports=rows)
     assert dict(data.run(audits.moved_cafes).collect()) == {"moved": pytest.approx(111_319.4908)}

@@ -28,7 +28,7 @@ def largest_partition_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(skewed, spread, how):
-    dimension = spread.range(600).select((F.col("id") % 400).cast("int").alias("key"), F.col("id").alias("tag"))
+    dimension = spread.range(600).toDF("tag").withColumn("key", (F.col("tag") % 400).cast("int"))
     expected = skewed.join(dimension, "key", how)
     result = lookup(skewed, dimension, "key", how)
     assert result.columns == expected.columns
@@ -88,13 +88,17 @@ def test_every_kind_of_constraint_is_reported(spark):
     content = {
         parents: spark.createDataFrame([(1,), (1,), (2,)], "id int"),
         children: spark.createDataFrame(
-            [(1, "a"), (1, "a"), (2, None), (2, None), (3, "b"), (None, "c")], "parent int, tag string"
+            [(1, "a"), (1, "a"), (2, None), (2, None), (3, "b"), (None, "c")],
+            "parent int, tag string",
         ),
     }
     schema = [
         constraints.Constraints(parents, unique=[["id"]]),
         constraints.Constraints(
-            children, unique=[["parent", "tag"]], nullable=["tag"], parents={"parent": (parents, "id")}
+            children,
+            unique=[["parent", "tag"]],
+            nullable=["tag"],
+            parents={"parent": (parents, "id")},
         ),
     ]
     assert dict(constraints.violations(schema, content.get).collect()) == {
@@ -109,7 +113,8 @@ def test_components_of_chains_hubs_and_tangles_in_small_batches(spread):
     rng = random.Random(5)
     edges = [*pairwise(range(3000)), *((3000, spoke) for spoke in range(3001, 4500)), (9999, 9999)]
     edges += [(rng.randrange(5000, 6500), rng.randrange(5000, 6500)) for _ in range(900)]
-    found = dict(connected_components(spread.createDataFrame(edges, "a long, b long"), 500).collect())
+    graph = spread.createDataFrame(edges, "a long, b long")
+    found = dict(connected_components(graph, edges_at_once=500).collect())
     expected = brute_force.groups({node for edge in edges for node in edge}, edges)
     assert found.keys() == expected.keys()
     assert all(found[node] in group for node, group in expected.items())

@@ -62,7 +62,8 @@ def test_readers_keep_their_release_and_stale_writers_fail(spark, store):
 def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
     namespace = Namespace(spark, store)
     for start in (0, 3):
-        namespace.publish(TALLIES.append(spark.range(start, start + 3).withColumn("shelf", F.col("id") % 2)))
+        rows = spark.range(start, start + 3).withColumn("shelf", F.col("id") % 2)
+        namespace.publish(TALLIES.append(rows))
     assert namespace.unused_folders() == []
     namespace.compact(TALLIES)
     assert ids(namespace, TALLIES) == list(range(6))
@@ -84,14 +85,18 @@ def test_scratch_tables_and_checkpoints_go_to_the_configured_folder(spark):
 
 def test_csv_round_trip_across_file_splits(spread, tmp_path):
     # Made-up texts that CSV is likely to mangle.
-    texts = [None, "", "null", " a ", 'a,"b"', "\n", "a\r\n\nb\r", '"\n"', "id,text,price,day", "\\N"]
+    texts = [None, "", "null", " a ", 'a,"b"', "\n", "a\r\n\nb\r", '"\n"']
+    texts += ["id,text,price,day", "\\N"]
     rows = [(n, texts[n % len(texts)], Decimal("-0.50"), date(1, 1, 1)) for n in range(300)]
     splitting = spread.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    strict_csv.write_csv(splitting.createDataFrame(rows, LAYOUT.schema).repartition(2), f"{tmp_path}/out")
+    table = splitting.createDataFrame(rows, LAYOUT.schema).repartition(2)
+    strict_csv.write_csv(table, f"{tmp_path}/out")
     assert_same_rows(strict_csv.read_csv(splitting, f"{tmp_path}/out", LAYOUT).collect(), rows)
 
 
 def test_csv_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
-    Path(tmp_path, "a.csv").write_bytes("id,text,price,day\r\n1,é,1.005,null\r\n".encode("utf-8-sig"))
-    assert strict_csv.read_csv(spark, str(tmp_path), LAYOUT).collect() == [(1, "é", Decimal("1.01"), None)]
+    content = "id,text,price,day\r\n1,é,1.005,null\r\n"
+    Path(tmp_path, "a.csv").write_bytes(content.encode("utf-8-sig"))
+    rows = strict_csv.read_csv(spark, str(tmp_path), LAYOUT).collect()
+    assert rows == [(1, "é", Decimal("1.01"), None)]

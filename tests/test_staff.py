@@ -18,6 +18,7 @@ from tests.support.datasets import assert_same_rows, check_each
 from tests.support.office import Office
 
 NOW = datetime(2024, 1, 10, 9)
+TALLIED = ("accepted", "refused", "bonus")
 
 
 def call(call_id, name, arguments):
@@ -50,7 +51,8 @@ def assert_timesheet_tables_match(office, model):
 
 def test_rate_replay_equals_one_call_at_a_time(datasets, tmp_path):
     def check(data):
-        model, store = Office(data, ["update_rates", "index_salaries"]), str(tmp_path / data.folder.name)
+        model = Office(data, ["update_rates", "index_salaries"])
+        store = str(tmp_path / data.folder.name)
         expected = [(id_, steps[-1][0], len(steps) - 1) for id_, steps in model.history.items()]
         assert_same_rows(data.run(queries.rate_replay, store=store).collect(), expected)
         assert_rate_tables_match(Namespace(data.spark, store), model)
@@ -65,7 +67,7 @@ def test_timesheet_replay_equals_one_call_at_a_time(datasets, tmp_path):
         for _, project, _, logged, *_ in model.logs:
             hours[project] += logged or 0
         expected = [
-            (id_, is_active, *(model.tally[id_, word] for word in ("accepted", "refused", "bonus")), hours[id_])
+            (id_, is_active, *(model.tally[id_, word] for word in TALLIED), hours[id_])
             for id_, (is_active, _) in model.projects.items()
         ]
         assert_same_rows(data.run(queries.timesheet_replay, store=store).collect(), expected)
@@ -85,14 +87,16 @@ def test_period_close_applies_every_call_once_despite_a_stop(awkward, store, sto
     office = Namespace(awkward.spark, store)
     assert_rate_tables_match(office, model)
     assert_timesheet_tables_match(office, model)
-    expected = payroll.payroll(office.read(tables.WORK_LOGS), office.read(tables.EMPLOYEES), **period)
+    logs, employees = office.read(tables.WORK_LOGS), office.read(tables.EMPLOYEES)
+    expected = payroll.payroll(logs, employees, **period)
     assert pay
     assert_same_rows(pay, expected.collect())
 
 
 def test_a_stop_before_the_release_changes_no_table(given, store, stop_at_release):
     changes = [{"employee_id": "E", "rate_change": -100}, {"employee_id": "e", "rate_change": 50}]
-    calls = [call(1, "update_rates", changes), call(2, "update_rates", [*changes, {"rate_change": 1000}])]
+    spoilt = [*changes, {"rate_change": 1000}]
+    calls = [call(1, "update_rates", changes), call(2, "update_rates", spoilt)]
     data = given(employees=[("e", "Ana", None, 1000)], projects=[], work_logs=[], write_calls=calls)
     stop_at_release(2)
     with pytest.raises(InterruptedError):
@@ -122,13 +126,20 @@ def test_long_chains_are_folded_in_blocks(spark):
             return amount
         return None if rate is None else max((rate * (100 + amount) + 50) // 100, 500)
 
-    rows = [(id_, n // 9, n % 9, None, *step) for id_, steps in chains.items() for n, step in enumerate(steps)]
-    opening = spark.createDataFrame([(id_, 1000, 4) for id_ in chains], ["employee_id", "rate", "step"])
+    rows = [
+        (id_, number // 9, number % 9, None, *step)
+        for id_, steps in chains.items()
+        for number, step in enumerate(steps)
+    ]
+    starts = [(id_, 1000, 4) for id_ in chains]
+    opening = spark.createDataFrame(starts, ["employee_id", "rate", "step"])
     steps = spark.createDataFrame(rng.sample(rows, len(rows)), RATE_STEPS.schema)
     folded = RateChains(opening, steps, block_size=300)
 
-    expected = {id_: list(accumulate(steps, advance, initial=1000)) for id_, steps in chains.items()}
-    history = [(id_, 4 + n, rate) for id_, seen in expected.items() for n, rate in enumerate(seen) if n]
+    expected = {id_: list(accumulate(chains[id_], advance, initial=1000)) for id_ in chains}
+    history = [
+        (id_, step, rate) for id_, seen in expected.items() for step, rate in enumerate(seen[1:], 5)
+    ]
     assert_same_rows((row[:3] for row in folded.history().collect()), history)
     closing = [(id_, seen[-1], 3 + len(seen)) for id_, seen in expected.items()]
     assert_same_rows(folded.closing().collect(), closing)
@@ -159,7 +170,8 @@ def test_bonuses_are_rounded_capped_and_paid_once(given, store):
 
 
 @pytest.mark.parametrize(
-    ("review_stale", "flags"), [(False, [False, True, True, True]), (True, [True, False, False, True])]
+    ("review_stale", "flags"),
+    [(False, [False, True, True, True]), (True, [True, False, False, True])],
 )
 def test_entries_are_flagged_by_their_date(given, review_stale, flags):
     days = [(NOW.date() + timedelta(offset)).isoformat() for offset in (-8, -7, 0, 1)]
@@ -182,7 +194,8 @@ def test_overtime_is_paid_on_top_of_the_ordinary_rate(given):
 def test_one_project_can_be_ranked_either_way(given):
     hours = {"a": 5, "b": 10, "c": 20, "d": 40}
     logs = [entry(n, worker, hours[worker]) for n, worker in enumerate(hours)]
-    data = given(employees=[(worker,) for worker in hours], work_logs=[*logs, entry(9, "a", 1, "q")])
+    logs.append(entry(9, "a", 1, "q"))
+    data = given(employees=[(worker,) for worker in hours], work_logs=logs)
     for most_hours, expected in ((False, [5, 10, 20]), (True, [40, 20, 10])):
         ranked = data.run(queries.project_workers, project_id="p", most_hours=most_hours)
         assert [row.hours_count for row in ranked.orderBy("place").collect()] == expected
@@ -192,7 +205,7 @@ def test_sql_routines_agree_with_the_dataframe_jobs(awkward):
     routines.register(awkward.table("work_logs"), awkward.table("employees"))
     pay = awkward.spark.sql("SELECT * FROM payroll(DATE '2023-10-01', DATE '2023-11-01')")
     assert_same_rows(pay.collect(), awkward.run(queries.payroll).collect())
-    ((project,),) = awkward.rows("SELECT mode(project_id) FROM work_logs")
+    project = awkward.value("SELECT mode(project_id) FROM work_logs")
     workers = awkward.run(queries.project_workers, project_id=project).drop("project_id", "place")
     from_sql = awkward.spark.sql("SELECT * FROM project_workers(?)", [project])
     assert_same_rows(from_sql.collect(), workers.collect())

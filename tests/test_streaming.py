@@ -41,7 +41,7 @@ def test_late_rows_repeats_and_stops_change_nothing(given, store, stop_at_releas
     if entry_point is queries.add_payments:
         ids = [row.payment_id for row in result.collect()]
         assert len(set(ids)) == len(ids)
-        assert min(ids) > data.rows("SELECT max(payment_id) FROM order_statuses")[0][0]
+        assert min(ids) > data.value("SELECT max(payment_id) FROM order_statuses")
 
 
 def test_a_status_batch_leaves_the_files_of_distant_orders_alone(given, store):
