@@ -88,10 +88,14 @@ def daily_checks(reports: DataFrame) -> DataFrame:
 def stints(reports: DataFrame) -> DataFrame:
     """Return the smallest ``manager`` and the first and last date per name and manager's phone."""
     managed = usable(reports).dropna(subset=["manager", "manager_phone"])
-    return managed.groupBy("cafe_name", "manager_phone").agg(
+    # The minimum of a text makes Spark sort, so it is taken only once the days are reduced.
+    spellings = managed.groupBy("cafe_name", "manager_phone", "manager").agg(
+        F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date")
+    )
+    return spellings.groupBy("cafe_name", "manager_phone").agg(
         F.min("manager").alias("manager"),
-        F.min("report_date").alias("start_date"),
-        F.max("report_date").alias("end_date"),
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
     )
 
 

@@ -1,5 +1,7 @@
 """Rules for raw sale records, and the splitting of their free text."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def parse_sales(raw: DataFrame) -> DataFrame:
     return split_text(raw.where(is_usable()))
 
 
+def has_title(name: Column) -> Column:
+    """Tell whether the first word of a name is a title."""
+    return name.rlike(rf"(?i)\A({'|'.join(map(re.escape, TITLES))})( |\z)")
+
+
 def split_text(raw: DataFrame) -> DataFrame:
     """Add ``brand``, ``model``, ``colour``, ``first_name``, ``last_name`` and ``origin``.
 
@@ -48,7 +55,7 @@ def split_text(raw: DataFrame) -> DataFrame:
     """
     auto, person, blank = F.col("auto"), F.col("person"), F.lit(" ")
     space, comma = F.instr(auto, " "), F.instr(auto, ",")
-    titles = F.lower(F.substring_index(person, " ", 1)).isin(*TITLES).cast("int")
+    titles = has_title(person).cast("int")
     return raw.withColumns(
         {
             "brand": F.substring_index(auto, " ", 1),

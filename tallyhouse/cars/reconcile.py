@@ -26,7 +26,7 @@ def lost_in_normalising(raw: DataFrame) -> DataFrame:
     parsed = parsing.parse_sales(raw)
     origins = normalise.brands(parsed).select("brand", F.col("origin").alias("kept_origin"))
     # A name that is not rebuilt from itself starts with a title, as does any buyer it could equal.
-    titled = parsed.where(F.lower("first_name").isin(*parsing.TITLES))
+    titled = parsed.where(parsing.has_title(F.col("first_name")))
     namesakes = titled.select("phone", _rebuilt_person().alias("person")).distinct()
     namesakes = namesakes.withColumn("known", F.lit(True))
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-# Grouping the members by age too gives their join a shuffle of its own on both sides, which lets
-# adaptive execution split the orders of a hot user.
+# Members meet their orders on user and day, which spreads the orders of a hot user over its days.
 BAND_PREFERENCES = """
 CREATE OR REPLACE TEMPORARY FUNCTION band_preferences(from_age INT, to_age INT, today DATE)
 RETURNS TABLE (order_day DATE, age_band STRING, spicy INT, fish INT, meat INT)
@@ -16,13 +15,17 @@ RETURN
         FROM delivery_users
     ), members AS (
         SELECT user_id, count(*) AS user_rows
-        FROM aged WHERE years >= from_age AND years < to_age GROUP BY user_id, years
+        FROM aged WHERE years >= from_age AND years < to_age GROUP BY user_id
+    ), past AS (
+        SELECT user_id, CAST(order_dt AS DATE) AS order_day, order_items.item AS items
+        FROM delivery_orders WHERE order_dt < CAST(today AS TIMESTAMP_NTZ)
+    ), member_days AS (
+        SELECT * FROM (SELECT DISTINCT user_id, order_day FROM past) JOIN members USING (user_id)
     ), ordered AS (
-        SELECT CAST(order_dt AS DATE) AS order_day, item, sum(user_rows) AS lines
-        FROM delivery_orders JOIN members USING (user_id)
-        LATERAL VIEW OUTER explode(order_items.item) AS item
-        WHERE order_dt < CAST(today AS TIMESTAMP_NTZ)
-        GROUP BY ALL
+        SELECT order_day, item, sum(user_rows) AS lines
+        FROM past JOIN member_days USING (user_id, order_day)
+        LATERAL VIEW OUTER explode(items) AS item
+        GROUP BY order_day, item
     ), totals AS (
         SELECT order_day,
             CAST(sum(lines) FILTER (WHERE dish_id IS NOT NULL) AS DECIMAL(18)) AS known,

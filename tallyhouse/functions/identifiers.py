@@ -24,4 +24,7 @@ def name_uuid(kind: str, name: Column) -> Column:
 
 
 def _hyphenate(digits: Column) -> Column:
-    return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    text = F.substring(digits, 1, 32)
+    for position in (9, 14, 19, 24):
+        text = F.overlay(text, F.lit("-"), position, 0)
+    return text

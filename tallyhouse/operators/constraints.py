@@ -141,6 +141,6 @@ def enforce(schema: Sequence[Constraints], read: Reader) -> None:
 
 def _key_values(rows: DataFrame, key: Sequence[str], constraint: str) -> DataFrame:
     """Render keys of any type as text, so that all unique keys can share one aggregation."""
-    text = F.col(key[0]).cast("string") if len(key) == 1 else F.to_json(F.struct(*key))
+    text = F.array(*(F.col(column).cast("string") for column in key))
     complete = rows.dropna(subset=list(key))
     return complete.select(F.lit(constraint).alias("constraint"), text.alias("key"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
 
-_CELL = ["_scale", "_column", "_strip"]
+_CELL = ["_height", "_column", "_strip"]
 _STRIPS_PER_CELL_WIDTH = 8
 _NARROWEST_CELL_DEGREES = 2.0**-20
 _INSIDE, _ON_BORDER, _OUTSIDE = 1, 0, -1
@@ -27,11 +27,11 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     with a null in it contains nothing. The other columns must identify the rows of each table.
     """
     cells = materialise(_cells(areas))
-    scales = cells.agg(F.collect_set("_scale")).scalar()  # at most 30 sizes
+    heights = cells.agg(F.collect_set("_height")).scalar()  # at most 30 sizes
     lon, lat = F.col("longitude"), F.col("latitude")
     probes = (
-        points.withColumn("_scales", scales)
-        .withColumn("_scale", F.explode("_scales"))
+        points.withColumn("_heights", heights)
+        .withColumn("_height", F.explode("_heights"))
         .withColumns({"_column": _column_of(lon), "_strip": _strip_of(lat)})
     )
     sides = F.transform(
@@ -63,12 +63,12 @@ def _cells(areas: DataFrame) -> DataFrame:
     extent = F.greatest(east - west, north - south, F.lit(_NARROWEST_CELL_DEGREES))
 
     def crosses_strip(edge: Column) -> Column:
-        lowest, highest = (_strip_of(edge[end]["lat"]) for end in ("low", "high"))
-        return F.col("_strip").between(lowest, highest)
+        bottom, top = F.col("_strip") * F.col("_height"), (F.col("_strip") + 1) * F.col("_height")
+        return (edge["low"]["lat"] <= top) & (edge["high"]["lat"] >= bottom)
 
     return (
         boxed.where((west <= east) & (south <= north))
-        .withColumn("_scale", F.ceil(F.log2(extent)))
+        .withColumn("_height", F.pow(2.0, F.ceil(F.log2(extent))) / _STRIPS_PER_CELL_WIDTH)
         .withColumn("_strip", F.explode(F.sequence(_strip_of(south), _strip_of(north))))
         .withColumn("_rings", F.transform("_rings", lambda edges: F.filter(edges, crosses_strip)))
         .withColumn("_column", F.explode(F.sequence(_column_of(west), _column_of(east))))
@@ -76,11 +76,11 @@ def _cells(areas: DataFrame) -> DataFrame:
 
 
 def _column_of(longitude: Column) -> Column:
-    return F.floor(longitude / F.pow(2.0, "_scale"))
+    return F.floor(longitude / (F.col("_height") * _STRIPS_PER_CELL_WIDTH))
 
 
 def _strip_of(latitude: Column) -> Column:
-    return _column_of(latitude * _STRIPS_PER_CELL_WIDTH)
+    return F.floor(latitude / F.col("_height"))
 
 
 def _edges(ring: Column) -> Column:

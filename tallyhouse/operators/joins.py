@@ -47,13 +47,13 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def measured(dimension: DataFrame) -> DataFrame:
-    """Prepare a derived dimension for ``lookup``, which decides by size.
+def measured(rows: DataFrame) -> DataFrame:
+    """Prepare a derived table for repeated use or for ``lookup``, which decides by size.
 
     Spark can only guess the size of an aggregate or a join, and guesses high. Unless even the
-    guess is small, the rows are written out, which tells their real size.
+    guess is small, the rows are computed once and written out, which tells their real size.
     """
-    return dimension if _fit_broadcast([dimension]) else materialise(dimension)
+    return rows if _fit_broadcast([rows]) else materialise(rows)
 
 
 def _fit_broadcast(tables: Sequence[DataFrame]) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.numbering import Ordering
 
 
@@ -20,8 +20,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group and number them in ``place``.
 
-    Spark applies the limit before the shuffle as well, so a task passes on no more than ``count``
-    rows of a group, however large the group is.
+    For a ``count`` of up to 1,000, Spark applies the limit before the shuffle as well, so a task
+    passes on no more than that many rows of a group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= count)
@@ -29,6 +29,7 @@ def top_per_group(
 
 def greatest_rows(rows: DataFrame, column: str) -> DataFrame:
     """Keep every row that has the table's greatest value in ``column``."""
+    rows = measured(rows)
     return rows.where(F.col(column) == rows.select(F.max(column)).scalar())
 
 

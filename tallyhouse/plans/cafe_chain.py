@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.cafes import geography, menus, normalise, reports, tables
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.plans.row_counts import stored_row_counts
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.namespace import Namespace, Write
 
 
@@ -40,13 +41,15 @@ def report_writes(chain: Namespace, districts: DataFrame) -> list[Write]:
     """Return the writes of the seven reports and the menu audit, from the stored tables."""
     cafes, checks = chain.read(tables.RESTAURANTS), chain.read(tables.DAILY_CHECKS)
     stints, key = chain.read(tables.WORK_DATES), "restaurant_uuid"
-    return [
-        tables.TOP_BY_TYPE.replace(reports.top_by_type(cafes, checks, key)),
-        tables.YEARLY_CHANGE.replace(reports.yearly_change(cafes, checks, key)),
-        tables.MANAGER_TURNOVER.replace(reports.manager_turnover(cafes, stints, key)),
-        tables.LARGEST_MENU.replace(menus.largest_menu(cafes)),
-        tables.PRICIEST_DISH.replace(menus.priciest_dish(cafes)),
-        tables.CLOSEST_PAIR.replace(geography.closest_pair(cafes)),
-        tables.DISTRICT_EXTREMES.replace(geography.district_extremes(cafes, districts)),
-        tables.MENU_PROBLEMS.replace(menus.menu_problems(cafes)),
-    ]
+    builders = {
+        tables.TOP_BY_TYPE: partial(reports.top_by_type, cafes, checks, key),
+        tables.YEARLY_CHANGE: partial(reports.yearly_change, cafes, checks, key),
+        tables.MANAGER_TURNOVER: partial(reports.manager_turnover, cafes, stints, key),
+        tables.LARGEST_MENU: partial(menus.largest_menu, cafes),
+        tables.PRICIEST_DISH: partial(menus.priciest_dish, cafes),
+        tables.CLOSEST_PAIR: partial(geography.closest_pair, cafes),
+        tables.DISTRICT_EXTREMES: partial(geography.district_extremes, cafes, districts),
+        tables.MENU_PROBLEMS: partial(menus.menu_problems, cafes),
+    }
+    # Some reports run jobs of their own while they are built.
+    return run_concurrently(chain.spark, lambda table: table.replace(builders[table]()), builders)

@@ -21,6 +21,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """Return the greatest name that matches a glob pattern, without fetching all of them."""
+        matches = self._system.globStatus(self._locate(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         """Return the content of a UTF-8 file."""
         stream = self._system.open(self._locate(path))

@@ -15,7 +15,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.session import run_concurrently, scratch_folder
 from tallyhouse.sources.files import Folder
@@ -116,8 +116,8 @@ class Namespace:
         self._release = 0
         self._tables: dict[str, _Content] = {}
         self.marks: dict[str, int | str] = {}
-        if releases := self._folder.children(_RELEASES):
-            latest = json.loads(self._folder.read_text(f"{_RELEASES}/{releases[-1]}"))
+        if newest := self._folder.last_match(f"{_RELEASES}/*.json"):
+            latest = json.loads(self._folder.read_text(f"{_RELEASES}/{newest}"))
             self._release, self.marks = latest["release"], latest["marks"]
             self._tables = {name: _Content(**entry) for name, entry in latest["tables"].items()}
 
@@ -194,9 +194,10 @@ class Namespace:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         base = f"{self.root}/{name}"
-        reader = self.spark.read.schema(schema.add(_LOAD, "string")).option("basePath", base)
+        on_disk = StructType([*schema.fields, StructField(_LOAD, StringType())])
+        reader = self.spark.read.schema(on_disk).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in content.folders))
-        return rows.select(*schema.names[:-1])
+        return rows.select(*schema.names)
 
     def _stage(self, writes: list[Write]) -> dict[str, _Content]:
         tables = dict(self._tables)

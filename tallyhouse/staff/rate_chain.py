@@ -11,8 +11,9 @@ the new rate if ``is_set``, or else a change in percent.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import scale_by_percent
@@ -24,45 +25,35 @@ from tallyhouse.session import materialise
 RATE_FLOOR = 500
 
 _ORDER = ["call_id", "position"]
+_BLOCK = ["employee_id", "block"]
 _STRIDE = 256
 
 
+@dataclass(frozen=True)
 class RateChains:
-    """The outcome of applying steps to the employees in ``opening``; other steps are ignored.
+    """The outcome of ``apply_steps``.
 
-    Args:
-        opening: One row per employee with ``rate`` and ``step``, the number of the latest step.
-        block_size: The most steps that are gathered into one row.
+    Attributes:
+        blocks: Each block's ``steps``, the ``rate`` and ``step`` number before them, the
+            ``closing`` rate after them, and whether it ``is_last`` for its employee.
     """
 
-    def __init__(self, opening: DataFrame, steps: DataFrame, block_size: int = _STRIDE**2) -> None:
-        opening = opening.select("employee_id", "rate", "step")
-        long = steps.groupBy("employee_id").count().where(F.col("count") > block_size)
-        if long.isEmpty():
-            blocks = _single_blocks(opening, steps)
-        else:
-            long = materialise(long.select("employee_id"))
-            short_ones, long_ones = (
-                [lookup(rows, long, "employee_id", how) for rows in (opening, steps)]
-                for how in ("left_anti", "left_semi")
-            )
-            blocks = _single_blocks(*short_ones).unionByName(_linked_blocks(*long_ones, block_size))
-        closing = _fold(F.col("rate"), F.col("steps"))
-        self._blocks = materialise(blocks.withColumn("closing", closing))
+    blocks: DataFrame
 
     def closing(self) -> DataFrame:
         """Return each employee's final ``rate`` and ``step``."""
         step = (F.col("step") + F.size("steps")).alias("step")
-        last_blocks = self._blocks.where("is_last")
+        last_blocks = self.blocks.where("is_last")
         return last_blocks.select("employee_id", F.col("closing").alias("rate"), step)
 
     def history(self) -> DataFrame:
         """Return each step's employee, number, resulting ``rate``, date and call."""
         # Keeping every partial result of a fold is quadratic, so it is done stride by stride.
+        # An inner explode would make Spark filter on, and so compute twice, what it explodes.
         starts = F.sequence(F.lit(1), F.size("steps"), F.lit(_STRIDE))
         step, at, rates = F.col("step"), F.col("at"), F.col("rates")
         return (
-            self._blocks.where(F.size("steps") > 0)
+            self.blocks.where(F.size("steps") > 0)
             .withColumn("strides", F.transform(starts, lambda n: F.slice("steps", n, _STRIDE)))
             .withColumn("rates", _running(F.col("rate"), F.col("strides"), _fold))
             .select("employee_id", step, rates, F.posexplode_outer("strides").alias("at", "steps"))
@@ -74,6 +65,25 @@ class RateChains:
         )
 
 
+def apply_steps(opening: DataFrame, steps: DataFrame, block_size: int = _STRIDE**2) -> RateChains:
+    """Apply steps to the employees in ``opening``. The steps of anyone else are ignored.
+
+    Args:
+        opening: One row per employee with ``rate`` and ``step``, the number of the latest step.
+        block_size: The most steps that are gathered into one row.
+    """
+    opening = opening.select("employee_id", "rate", "step")
+    busy = steps.groupBy("employee_id").count().where(F.col("count") > block_size)
+    if busy.isEmpty():
+        blocks = _single_blocks(opening, steps)
+    else:
+        busy = materialise(busy)
+        short = (lookup(rows, busy, "employee_id", "left_anti") for rows in (opening, steps))
+        long = (lookup(rows, busy, "employee_id", "left_semi") for rows in (opening, steps))
+        blocks = _single_blocks(*short).unionByName(_linked_blocks(*long, block_size))
+    return RateChains(materialise(blocks.withColumn("closing", _closing_rate())))
+
+
 def _single_blocks(opening: DataFrame, steps: DataFrame) -> DataFrame:
     blocks = opening.join(steps.groupBy("employee_id").agg(_gathered()), "employee_id", "left")
     return blocks.withColumns({"steps": F.coalesce("steps", F.array()), "is_last": F.lit(True)})
@@ -81,38 +91,46 @@ def _single_blocks(opening: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> DataFrame:
     """Cut long chains into blocks and find the ``rate`` at which each block opens."""
-    key = ["employee_id", "block"]
-    block, rate, closing = F.col("block"), F.col("rate"), F.col("closing")
+    block, rate = F.col("block"), F.col("rate")
     blocks = materialise(
         number_within_groups(steps, "number", ["employee_id"], _ORDER)
         .groupBy("employee_id", F.floor((F.col("number") - 1) / block_size).alias("block"))
         .agg(_gathered())
     )
+    first_guess = {
+        "rate": F.when(block == 0, rate).otherwise(RATE_FLOOR),
+        "step": F.col("step") + block * block_size,
+        "is_last": F.lead(block).over(_along_chain()).isNull(),
+    }
+    heads = blocks.select(*_BLOCK).join(opening, "employee_id").withColumns(first_guess)
+    # Every pass settles at least the first block of each chain that still opened wrongly.
+    while True:
+        checked = materialise(_with_better_guess(blocks.join(heads, _BLOCK)))
+        heads = checked.withColumn("rate", F.col("guess")).drop("guess")
+        if checked.where(~rate.eqNullSafe(F.col("guess"))).isEmpty():
+            return blocks.join(heads, _BLOCK).drop("block")
+
 
-    chain = Window.partitionBy("employee_id").orderBy("block")
-    earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
+def _with_better_guess(blocks: DataFrame) -> DataFrame:
+    """Fold the blocks, and in place of their steps give the ``guess`` that earlier ones imply."""
+    is_first, rate, closing = F.col("block") == 0, F.col("rate"), F.col("closing")
+    earlier = _along_chain().rowsBetween(Window.unboundedPreceding, -1)
     # A null lasts until a rate is set, and a block that left one rate alone probably leaves all.
     is_null = F.last(F.when(F.col("has_set") | closing.isNull(), closing.isNull()), True)
-    last_move = F.last(F.when((block == 0) | ~closing.eqNullSafe(rate), closing), True)
+    last_move = F.last(F.when(is_first | ~closing.eqNullSafe(rate), closing), True)
     guess = (
-        F.when(block == 0, rate)
-        .when(is_null.over(earlier), None)
-        .otherwise(last_move.over(earlier))
+        F.when(is_first, rate).when(is_null.over(earlier), None).otherwise(last_move.over(earlier))
     )
+    outcome = {"closing": _closing_rate(), "has_set": F.array_max("steps.is_set")}
+    return blocks.withColumns(outcome).withColumn("guess", guess).drop("steps", *outcome)
+
+
+def _along_chain() -> WindowSpec:
+    return Window.partitionBy("employee_id").orderBy("block")
 
-    guesses = blocks.select(*key).join(opening, "employee_id")
-    guesses = guesses.withColumn("rate", F.when(block == 0, rate).otherwise(RATE_FLOOR))
-    while True:
-        outcome = {"closing": _fold(rate, F.col("steps")), "has_set": F.array_max("steps.is_set")}
-        folded = blocks.join(guesses, key).withColumns(outcome)
-        checked = materialise(folded.select(*key, "step", rate, guess.alias("guess")))
-        if checked.where(~rate.eqNullSafe(F.col("guess"))).isEmpty():
-            break
-        guesses = checked.select(*key, "step", F.col("guess").alias("rate"))
 
-    is_last = F.lead(block).over(chain).isNull()
-    place = {"step": F.col("step") + block * block_size, "is_last": is_last}
-    return blocks.join(checked.withColumns(place), key).drop("block", "guess")
+def _closing_rate() -> Column:
+    return _fold(F.col("rate"), F.col("steps"))
 
 
 def _gathered() -> Column:

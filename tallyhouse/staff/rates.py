@@ -16,7 +16,7 @@ from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Write
 from tallyhouse.staff import arguments
 from tallyhouse.staff.arguments import INDEX_SALARIES, SAVE_EMPLOYEE, UPDATE_RATES
-from tallyhouse.staff.rate_chain import RateChains
+from tallyhouse.staff.rate_chain import apply_steps
 from tallyhouse.staff.tables import EMPLOYEES, INDEXATIONS, RATE_HISTORY
 
 RATE_CALLS = (UPDATE_RATES, INDEX_SALARIES, SAVE_EMPLOYEE)
@@ -24,6 +24,8 @@ RATE_CALLS = (UPDATE_RATES, INDEX_SALARIES, SAVE_EMPLOYEE)
 HISTORY_START = date(2020, 12, 26)
 
 _DETAILS = ["employee_id", "full_name", "email", "rate"]
+# The step of someone whom a later call hires, and who until then has no history row.
+_NOT_HIRED = -1
 
 
 def open_tables(office: Namespace, employees: DataFrame) -> None:
@@ -42,18 +44,15 @@ def call_writes(
     judged = arguments.read_each(office, write_calls, RATE_CALLS, kinds)
     updates, indexations, saves = map(calls.accepted, judged)
     employees = office.read(EMPLOYEES)
-
     first_saves = saves.groupBy("employee_id").agg(F.min("call_id").alias("hired_by"))
     hires = measured(first_saves.join(employees, "employee_id", "left_anti"))
-    changes = lookup(percent_steps(updates), hires, "employee_id", "left")
-    after_hire = changes.where(F.col("hired_by").isNull() | (F.col("call_id") > F.col("hired_by")))
-    steps = _setting_steps(saves).unionByName(after_hire.drop("hired_by"))
-    # Step -1 marks someone who has no history row yet, and so is not employed yet.
-    newcomers = hires.select("employee_id", F.lit(-1).alias("step"))
+
+    newcomers = hires.select("employee_id", F.lit(_NOT_HIRED).alias("step"))
     opening = employees.unionByName(newcomers, allowMissingColumns=True)
+    steps = _setting_steps(saves).unionByName(_once_hired(percent_steps(updates), hires))
+    closing, history = _replay(opening, measured(steps), indexations)
 
-    closing, history = _replay(opening, steps, indexations)
-    details = _with_saves(employees.select(*_DETAILS), saves).drop("rate")
+    details = upsert(employees.select(*_DETAILS), _last_saves(saves), "employee_id").drop("rate")
     return [
         EMPLOYEES.replace(details.join(closing, "employee_id")),
         _history_write(office, history),
@@ -93,6 +92,12 @@ def percent_steps(updates: DataFrame) -> DataFrame:
     return _as_steps(named, False, F.col("change.percent"))
 
 
+def _once_hired(steps: DataFrame, hires: DataFrame) -> DataFrame:
+    """Leave out the changes that name a new employee before the call that hires them."""
+    is_employed = F.col("hired_by").isNull() | (F.col("call_id") > F.col("hired_by"))
+    return lookup(steps, hires, "employee_id", "left").where(is_employed).drop("hired_by")
+
+
 def _setting_steps(saves: DataFrame) -> DataFrame:
     return _as_steps(saves.withColumn("position", F.lit(0)), True, F.col("rate"))
 
@@ -115,12 +120,12 @@ def _replay(
     history = []
     barriers = indexations.select("call_id", "percent", F.col("called_at").cast("date"))
     for call_id, percent, day in barriers.orderBy("call_id").toLocalIterator():
-        chains = RateChains(rates, steps.where(F.col("call_id") < call_id))
+        chains = apply_steps(rates, steps.where(F.col("call_id") < call_id))
         rates, steps = _indexed(chains.closing(), percent), steps.where(F.col("call_id") > call_id)
-        raised = rates.where(F.col("step") >= 0).select("employee_id", "step", "rate")
+        raised = rates.where(F.col("step") != _NOT_HIRED).select("employee_id", "step", "rate")
         cause = {"from_date": F.lit(day), "call_id": F.lit(call_id)}
         history += [chains.history(), raised.withColumns(cause)]
-    chains = RateChains(rates, steps)
+    chains = apply_steps(rates, steps)
     return chains.closing(), union_all([*history, chains.history()])
 
 
@@ -133,7 +138,7 @@ def _indexed(rates: DataFrame, percent: int) -> DataFrame:
             "old_rate": rate,
             "raise_percent": rise,
             "rate": scale_by_percent(rate, rise),
-            "step": F.when(step >= 0, step + 1).otherwise(step),
+            "step": F.when(step == _NOT_HIRED, step).otherwise(step + 1),
         }
     )
 
@@ -142,10 +147,6 @@ def _last_saves(saves: DataFrame) -> DataFrame:
     return top_per_group(saves, ["employee_id"], [F.col("call_id").desc()], 1).select(*_DETAILS)
 
 
-def _with_saves(employees: DataFrame, saves: DataFrame) -> DataFrame:
-    return upsert(employees, _last_saves(saves), "employee_id")
-
-
 def _history_write(office: Namespace, rows: DataFrame) -> Write:
     start = office.next_key(RATE_HISTORY)
     return RATE_HISTORY.append(number_rows(rows, "history_id", ["employee_id", "step"], start))

@@ -11,7 +11,7 @@ from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Table
 from tallyhouse.staff import arguments, rates, timesheets
 from tallyhouse.staff.arguments import LOG_WORK, SAVE_EMPLOYEE, UPDATE_RATES
-from tallyhouse.staff.rate_chain import RateChains
+from tallyhouse.staff.rate_chain import apply_steps
 from tallyhouse.staff.tables import ENTRY_OUTCOMES
 from tallyhouse.streaming import runner
 
@@ -101,5 +101,5 @@ def _rates_after(
         )
     )
     redone = lookup(earlier_steps, opening.where("starts_over"), "employee_id", "left_semi")
-    closing = RateChains(opening, steps.unionByName(redone)).closing()
+    closing = apply_steps(opening, steps.unionByName(redone)).closing()
     return closing.join(opening.select("employee_id", "last_call"), "employee_id")

@@ -1,5 +1,7 @@
 """Every entry point that has a DuckDB twin returns its rows, on usual, awkward and empty tables."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -11,14 +13,20 @@ from tallyhouse.food import queries as food
 from tallyhouse.staff import insights as staff_insights
 from tallyhouse.staff import queries as staff
 from tallyhouse.streaming import queries as streams
-from tests.support.datasets import assert_same_rows, check_each, executed_plan
+from tests.support.datasets import assert_same_rows, executed_plan
+
+
+def twin_of(entry_point):
+    twins = import_module(f"{entry_point.__module__}_sql")
+    return getattr(twins, entry_point.__name__.upper(), None)
+
 
 CASES = [
-    pytest.param(entry_point, sql, id=f"{area}-{entry_point.__name__}")
+    pytest.param(entry_point, id=f"{area}-{entry_point.__name__}")
     for area, modules in cli.AREAS.items()
     for module in modules
     for entry_point in cli.entry_points(module)
-    if (sql := vars(import_module(f"{module.__name__}_sql")).get(entry_point.__name__.upper()))
+    if twin_of(entry_point)
 ]
 
 # Generated keys, which SQL cannot predict. The first of each must be consecutive.
@@ -44,22 +52,33 @@ SORTED = {
 }
 
 
-@pytest.mark.parametrize(("entry_point", "sql"), CASES)
-def test_entry_point_matches_sql(datasets, entry_point, sql):
+def compare(data, entry_point):
     keys = GENERATED_KEYS.get(entry_point, [])
+    result = data.run(entry_point)
+    rows, (names, expected) = result.collect(), data.ask(twin_of(entry_point))
+    assert [name for name in result.columns if name not in keys] == names
+    assert_same_rows(([row[name] for name in names] for row in rows), expected)
+    if entry_point in SORTED:
+        assert rows == expected
+    if keys and rows:
+        numbers = sorted(row[keys[0]] for row in rows)
+        first = numbers[0] if entry_point is streams.add_payments else 1
+        assert numbers == list(range(first, first + len(rows)))
+    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert slow_step not in executed_plan(result)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, datasets):
+    """Start the comparisons of all selected tests at once; tiny Spark jobs mostly wait."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    entry_points = [test.callspec.params["entry_point"] for test in tests]
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        yield {e: [pool.submit(compare, data, e) for data in datasets] for e in entry_points}
+        pool.shutdown(cancel_futures=True)
 
-    def check(data):
-        result = data.run(entry_point)
-        rows, (names, expected) = result.collect(), data.ask(sql)
-        assert [name for name in result.columns if name not in keys] == names
-        assert_same_rows(([row[name] for name in names] for row in rows), expected)
-        if entry_point in SORTED:
-            assert rows == expected
-        if keys and rows:
-            numbers = sorted(row[keys[0]] for row in rows)
-            first = numbers[0] if entry_point is streams.add_payments else 1
-            assert numbers == list(range(first, first + len(rows)))
-        for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-            assert slow_step not in executed_plan(result)
 
-    check_each(datasets, check)
+@pytest.mark.parametrize("entry_point", CASES)
+def test_entry_point_matches_sql(comparisons, entry_point):
+    for comparison in comparisons[entry_point]:
+        comparison.result()

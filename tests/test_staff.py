@@ -12,7 +12,7 @@ import pytest
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.staff import payroll, queries, rates, routines, tables, timesheets
-from tallyhouse.staff.rate_chain import RateChains
+from tallyhouse.staff.rate_chain import apply_steps
 from tallyhouse.streaming.staff import RATE_STEPS
 from tests.support.datasets import assert_same_rows, check_each
 from tests.support.office import Office
@@ -134,7 +134,7 @@ def test_long_chains_are_folded_in_blocks(spark):
     starts = [(id_, 1000, 4) for id_ in chains]
     opening = spark.createDataFrame(starts, ["employee_id", "rate", "step"])
     steps = spark.createDataFrame(rng.sample(rows, len(rows)), RATE_STEPS.schema)
-    folded = RateChains(opening, steps, block_size=300)
+    folded = apply_steps(opening, steps, block_size=300)
 
     expected = {id_: list(accumulate(chains[id_], advance, initial=1000)) for id_ in chains}
     history = [
