@@ -35,8 +35,8 @@ def moved_cafes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(sighting)["point"].alias("first"), F.max(sighting)["point"].alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    measured = geodesy.with_distance(moves, "distance_m", F.col("first"), F.col("last"))
-    return measured.select("cafe_name", "distance_m")
+    distance = geodesy.distance(F.col("first"), F.col("last"))
+    return moves.select("cafe_name", distance.alias("distance_m"))
 
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ def dining_streets(cafes: DataFrame, hop_metres: float = STREET_HOP_METRES) -> D
 
 def districts_of(cafes: DataFrame, districts: DataFrame) -> DataFrame:
     """Return each café with every district that contains it, or with nulls if none does."""
+    cafes = measured(cafes)
     return cafes.select("cafe_name").join(_located(cafes, districts), "cafe_name", "left")
 
 

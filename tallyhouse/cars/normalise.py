@@ -46,25 +46,30 @@ def buyers(parsed: DataFrame) -> DataFrame:
     return parsed.select(*BUYER).distinct()
 
 
-_MEMBERS = {
-    "origin_key": countries,
-    "brand_key": brands,
-    "model_key": models,
-    "colour_key": colours,
-    "customer_key": buyers,
-}
-
-
-def keyed_dimensions(parsed: DataFrame, *keys: str) -> list[DataFrame]:
-    """Build the dimensions that have the given key columns, each numbered from 1."""
-    return run_concurrently(
-        parsed.sparkSession, lambda key: number_rows(_MEMBERS[key](parsed), key), keys
-    )
+def variants(parsed: DataFrame) -> DataFrame:
+    """Reduce the records to the few that the four car dimensions need, to spare a scan for each."""
+    return measured(parsed.select(*CAR, "gasoline_consumption", "colour", "origin").distinct())
+
+
+def with_keys(**dimensions: DataFrame) -> list[DataFrame]:
+    """Number each dimension from 1, in a key column named like its argument."""
+
+    def number(key: str) -> DataFrame:
+        return measured(number_rows(dimensions[key], key))
+
+    return run_concurrently(next(iter(dimensions.values())).sparkSession, number, dimensions)
 
 
 def shop_writes(parsed: DataFrame) -> list[Write]:
     """Return the writes that fill the five dimensions and the fact afresh."""
-    country, brand, model, colour, customer = map(measured, keyed_dimensions(parsed, *_MEMBERS))
+    cars = variants(parsed)
+    country, brand, model, colour, customer = with_keys(
+        origin_key=countries(cars),
+        brand_key=brands(cars),
+        model_key=models(cars),
+        colour_key=colours(cars),
+        customer_key=buyers(parsed),
+    )
     sales = parsed.select(*SALE).distinct()
     for dimension, on in ((colour, "colour"), (model, CAR), (customer, "phone")):
         sales = lookup(sales, dimension, on)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, price_model, reconcile, reports, staging, tables
 from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans import car_shop
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
@@ -48,29 +49,32 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the country dimension."""
-    return normalise.keyed_dimensions(_parsed(spark, data_dir), "origin_key")[0]
+    return number_rows(normalise.countries(_parsed(spark, data_dir)), "origin_key")
 
 
 def brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the brand dimension with its countries, counting the origins claimed for each brand."""
-    brand, country = normalise.keyed_dimensions(_parsed(spark, data_dir), "brand_key", "origin_key")
+    cars = normalise.variants(_parsed(spark, data_dir))
+    brand, country = normalise.with_keys(
+        brand_key=normalise.brands(cars), origin_key=normalise.countries(cars)
+    )
     columns = ["brand_key", "brand", "origin_key", "origin", "origins"]
-    return lookup(brand, measured(country), "origin").select(*columns)
+    return lookup(brand, country, "origin").select(*columns)
 
 
 def models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model dimension from the free-text car description."""
-    return normalise.keyed_dimensions(_parsed(spark, data_dir), "model_key")[0]
+    return number_rows(normalise.models(_parsed(spark, data_dir)), "model_key")
 
 
 def colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the colour dimension from the free-text car description."""
-    return normalise.keyed_dimensions(_parsed(spark, data_dir), "colour_key")[0]
+    return number_rows(normalise.colours(_parsed(spark, data_dir)), "colour_key")
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension from buyers' names and phones."""
-    return normalise.keyed_dimensions(_parsed(spark, data_dir), "customer_key")[0]
+    return number_rows(normalise.buyers(_parsed(spark, data_dir)), "customer_key")
 
 
 def customers_merge(
@@ -130,7 +134,8 @@ def origin_price_range(spark: SparkSession, data_dir: str, store: str | None = N
     parsed = _parsed(spark, data_dir)
     given_away = reports.fully_discounted(parsed)
     Namespace(spark, store).publish(tables.FULLY_DISCOUNTED.replace(given_away))
-    return reports.origin_price_range(normalise.countries(parsed), normalise.brands(parsed), parsed)
+    ranges = measured(reports.price_ranges(parsed, "origin"))
+    return reports.origin_price_range(normalise.countries(ranges), normalise.brands(ranges), ranges)
 
 
 def phone_prefix_count(

@@ -71,12 +71,16 @@ def full_price() -> Column:
     return rounded_ratio(F.col("price") * 100, 100 - F.col("discount"), 2).cast("decimal(12,2)")
 
 
-def origin_price_range(countries: DataFrame, brands: DataFrame, sales: DataFrame) -> DataFrame:
-    """Return the extremes of the ``full_price`` for each country."""
-    priced = sales.select("brand", full_price().alias("price"))
-    ranges = priced.groupBy("brand").agg(F.max("price").alias("high"), F.min("price").alias("low"))
+def price_ranges(sales: DataFrame, *keep: str) -> DataFrame:
+    """Return the ``high`` and ``low`` of the ``full_price`` per brand and ``keep`` columns."""
+    priced = sales.withColumn("price", full_price()).groupBy("brand", *keep)
+    return priced.agg(F.max("price").alias("high"), F.min("price").alias("low"))
+
+
+def origin_price_range(countries: DataFrame, brands: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Merge the brands' ``price_ranges`` for each country; one without brands gets nulls."""
     by_origin = (
-        brands.join(ranges, "brand")
+        brands.join(ranges.select("brand", "high", "low"), "brand")
         .groupBy("origin")
         .agg(F.max("high").alias("price_max"), F.min("low").alias("price_min"))
     )

@@ -22,6 +22,7 @@ from tallyhouse.food import assortment
 from tallyhouse.food import audits as food_audits
 from tallyhouse.food import insights as food_insights
 from tallyhouse.food import queries as food_queries
+from tallyhouse.plans import ad_hoc
 from tallyhouse.plans import audits as table_audits
 from tallyhouse.session import build_session
 from tallyhouse.staff import audits as staff_audits
@@ -35,7 +36,7 @@ AREAS = {
     "staff": (staff_queries, staff_audits, staff_insights),
     "food": (food_queries, food_audits, food_insights, assortment),
     "streams": (stream_queries,),
-    "tables": (table_audits,),
+    "tables": (table_audits, ad_hoc),
 }
 
 EntryPoint = Callable[..., DataFrame]

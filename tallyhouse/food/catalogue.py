@@ -34,7 +34,9 @@ def bestsellers(orders: DataFrame, dishes: DataFrame) -> DataFrame:
     overall, items = F.sum(quantity.cast("decimal(20,0)")), F.nullif(F.count("*"), F.lit(0))
     mean = totals.select(F.call_function("div", overall - F.pmod(overall, items), items))
     best = totals.where(quantity > mean.scalar())
-    named = dishes.join(best, F.col("dish_id") == F.col("item"))
+    # Dish ids are never null. Plain equality would add a null filter to the scan of the orders, and
+    # Spark could then no longer share that scan with the mean.
+    named = dishes.join(best, F.col("dish_id").eqNullSafe(F.col("item")))
     return named.select("dish_id", "dish_name", quantity)
 
 

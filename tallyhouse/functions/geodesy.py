@@ -1,26 +1,16 @@
-"""Positions and distances on the WGS84 ellipsoid, from built-in expressions only.
-
-A point is a ``struct<lon, lat>`` in degrees. Lengths are in metres.
-"""
+"""Positions and distances on the Earth. A point is a ``struct<lon, lat>`` in degrees."""
 
 import math
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.binding import once
-
-# The defining constants of WGS84.
-EQUATOR_RADIUS = 6_378_137.0
-FLATTENING = 1 / 298.257223563
-
-POLAR_RADIUS = EQUATOR_RADIUS * (1 - FLATTENING)
-MEAN_DIAMETER = 2 * (2 * EQUATOR_RADIUS + POLAR_RADIUS) / 3
+from tallyhouse.functions import ellipsoid
 
-# Up to this chord, bending it over the mean sphere is within 0.1 mm of the true distance.
-_SHORT_CHORD = 10_000.0
-_BISECTIONS = 30
+# The module travels with the tasks that use it, so executors need not have this package.
+cloudpickle.register_pickle_by_value(ellipsoid)
 
 
 def point(longitude: Column, latitude: Column) -> Column:
@@ -30,121 +20,29 @@ def point(longitude: Column, latitude: Column) -> Column:
 
 
 def cartesian(position: Column) -> dict[str, Column]:
-    """Return the Earth-centred coordinates ``x``, ``y`` and ``z`` of a point."""
-    lon, reduced = F.radians(position["lon"]), _reduced_latitude(position)
+    """Return the Earth-centred coordinates ``x``, ``y`` and ``z`` of a point, in metres."""
+    lon = F.radians(position["lon"])
+    reduced_lat = F.atan((1 - ellipsoid.FLATTENING) * F.tan(F.radians(position["lat"])))
     return {
-        "x": EQUATOR_RADIUS * F.cos(reduced) * F.cos(lon),
-        "y": EQUATOR_RADIUS * F.cos(reduced) * F.sin(lon),
-        "z": POLAR_RADIUS * F.sin(reduced),
+        "x": ellipsoid.EQUATOR_RADIUS * F.cos(reduced_lat) * F.cos(lon),
+        "y": ellipsoid.EQUATOR_RADIUS * F.cos(reduced_lat) * F.sin(lon),
+        "z": ellipsoid.POLAR_RADIUS * F.sin(reduced_lat),
     }
 
 
-def chord_of(distance: float) -> float:
+def chord_of(metres: float) -> float:
     """Return the straight-line length under a path of up to some tens of kilometres."""
-    return MEAN_DIAMETER * math.sin(distance / MEAN_DIAMETER)
+    return ellipsoid.MEAN_DIAMETER * math.sin(metres / ellipsoid.MEAN_DIAMETER)
 
 
-def with_distance(rows: DataFrame, name: str, start: Column, end: Column) -> DataFrame:
-    """Add the length of the shortest path between two points, to within a millimetre.
+def distance(start: Column, end: Column) -> Column:
+    """Return the metres of the shortest path between two points on the WGS84 ellipsoid.
 
-    Long paths use Vincenty's series (1975). The heading is found by bisection, which unlike the
-    usual iteration also works for opposite points: with the ends arranged as in Karney (2013), the
-    longitude reached rises steadily with the heading.
+    There is no closed form, so this runs in NumPy. Narrow the pairs down by ``cartesian`` first.
     """
-    span = F.abs(end["lon"] - start["lon"])
-    first, second = F.col("_first"), F.col("_second")
-    # Mirroring and swapping the ends puts the start in the south, and nearer its pole than the end.
-    start_lat = -F.greatest(F.abs(first), F.abs(second))
-    end_lat = -F.signum(first * second) * F.least(F.abs(first), F.abs(second))
-    arranged = rows.withColumns(
-        {
-            "_first": _reduced_latitude(start),
-            "_second": _reduced_latitude(end),
-            "_east": F.radians(F.least(span, 360 - span)),
-        }
-    ).withColumns(
-        {
-            "_chord": _chord(first, second, F.col("_east")),
-            "_sin_start": F.sin(start_lat),
-            "_cos_start": F.cos(start_lat),
-            "_sin_end": F.sin(end_lat),
-        }
-    )
-    chord, ends = F.col("_chord"), _Ends(*(F.col(f"_{field}") for field in _Ends._fields))
-    short = F.when(chord <= _SHORT_CHORD, MEAN_DIAMETER * F.asin(chord / MEAN_DIAMETER))
-    return arranged.select(*rows.columns, short.otherwise(_long_distance(ends)).alias(name))
-
-
-class _Ends(NamedTuple):
-    """The reduced latitudes of two arranged points, and the longitude between them."""
-
-    sin_start: Column
-    cos_start: Column
-    sin_end: Column
-    east: Column
-
-
-def _reduced_latitude(position: Column) -> Column:
-    return F.atan((1 - FLATTENING) * F.tan(F.radians(position["lat"])))
-
-
-def _chord(first: Column, second: Column, east: Column) -> Column:
-    middle = (first + second) / 2
-    meridian_radius = F.hypot(EQUATOR_RADIUS * F.sin(middle), POLAR_RADIUS * F.cos(middle))
-    parallel_radius = EQUATOR_RADIUS * F.sqrt(F.cos(first) * F.cos(second))
-    northward = meridian_radius * F.sin((second - first) / 2)
-    return 2 * F.hypot(northward, parallel_radius * F.sin(east / 2))
-
-
-def _follow(ends: _Ends, heading: Column) -> Column:
-    """Describe the path on the auxiliary sphere up to where it crosses the end's latitude."""
-    sideways, north_at_start = F.sin(heading) * ends.cos_start, F.cos(heading) * ends.cos_start
-    widening = (ends.sin_start - ends.sin_end) * (ends.sin_start + ends.sin_end)
-    north_at_end = F.sqrt(north_at_start * north_at_start + widening)
-    # The start is measured backward from the equator, which also suits a start right on it.
-    depth = F.abs(ends.sin_start)
-    return F.struct(
-        sideways.alias("sideways"),
-        (-F.atan2(depth, north_at_start)).alias("start_arc"),
-        F.atan2(ends.sin_end, north_at_end).alias("end_arc"),
-        (-F.atan2(sideways * depth, north_at_start)).alias("start_east"),
-        F.atan2(sideways * ends.sin_end, north_at_end).alias("end_east"),
-    )
-
-
-def _series(path: Column, *weights: Column) -> Column:
-    """Integrate 1 plus a short Fourier series with these weights along a path."""
-    arc, middle = path["end_arc"] - path["start_arc"], path["start_arc"] + path["end_arc"]
-    waves = (weight * F.sin(n * arc) * F.cos(n * middle) for n, weight in enumerate(weights, 1))
-    return sum(waves, start=arc)
-
-
-def _tilt(path: Column) -> Column:
-    """Return the squared cosine of the path's heading at the equator."""
-    return 1 - path["sideways"] * path["sideways"]
-
-
-def _longitude_reached(path: Column) -> Column:
-    c = FLATTENING / 16 * _tilt(path) * (4 + FLATTENING * (4 - 3 * _tilt(path)))
-    lag = FLATTENING * path["sideways"] * (1 - c) * _series(path, c, c * c / 2)
-    return path["end_east"] - path["start_east"] - lag
-
-
-def _length(path: Column) -> Column:
-    k = 1 - 2 / (F.sqrt(1 + _tilt(path) * ((EQUATOR_RADIUS / POLAR_RADIUS) ** 2 - 1)) + 1)
-    arc = _series(path, 3 / 8 * k**3 - k, -(k**2) / 8, -(k**3) / 24)
-    return POLAR_RADIUS * (1 + k**2 / 4) / (1 - k) * arc
-
-
-def _long_distance(ends: _Ends) -> Column:
-    def adjust(heading: Column, halving: Column) -> Column:
-        shortfall = ends.east - once(_follow(ends, heading), _longitude_reached)
-        return heading + F.signum(shortfall) * math.pi / F.pow(2.0, halving + 1)
 
-    def measure(path: Column) -> Column:
-        shortfall = ends.east - _longitude_reached(path)
-        return _length(path) + EQUATOR_RADIUS * path["sideways"] * shortfall
+    @F.pandas_udf("double")
+    def measure(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
+        return pd.Series(ellipsoid.metres(*(part.to_numpy() for part in (lon1, lat1, lon2, lat2))))
 
-    halvings = F.sequence(F.lit(1), F.lit(_BISECTIONS))
-    path = F.aggregate(halvings, F.lit(math.pi / 2), adjust, lambda heading: _follow(ends, heading))
-    return once(path, measure)
+    return measure(start["lon"], start["lat"], end["lon"], end["lat"])

@@ -1,14 +1,17 @@
 """Clusters of points that are joined by chains of short hops.
 
 Space is cut into Earth-centred cubes so small that the points of one cube are all within a hop of
-each other. It remains to find which nearby cubes are linked by some hop. Their bounding boxes
-settle most pairs, sparse pairs compare their points, and crowded pairs are cut into finer cubes
-and judged again. So a crowd is never compared pair by pair.
+each other. It remains to find which nearby cubes a hop links. Their bounding boxes rule most pairs
+out, one witness point of each rules many in, and sparse pairs compare their points. Crowded pairs
+that are then still in different clusters are cut into finer cubes and judged again. So a crowd is
+never compared pair by pair.
+
+A *box* sums up a cube: its grid position ``cube``, its number of ``points``, a ``witness`` and its
+bounds. A *pair* has two boxes, ``a`` and ``b``, and the names of the uncut cubes that they lie in.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import count
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,11 @@ _LINK = ["cube_a", "cube_b"]
 # Lengths are counted in sides of an uncut cube, whose diagonal is one hop.
 _HOP = math.sqrt(3)
 _CUTS_PER_AXIS = 4
-# Boxes that exceed a hop by no more than this count as linked, so that cutting comes to an end.
+# A hop may be too long by this much, so that cutting comes to an end.
 _TOLERANCE = _HOP * 1e-7
 
 
-def hop_clusters(points: DataFrame, hop_metres: float, pairs_at_once: int = 1024) -> DataFrame:
+def hop_clusters(points: DataFrame, hop_metres: float, pairs_at_once: int = 256) -> DataFrame:
     """Return each ``id`` with a ``cluster`` text that is equal exactly within a cluster.
 
     Args:
@@ -39,42 +42,31 @@ def hop_clusters(points: DataFrame, hop_metres: float, pairs_at_once: int = 1024
     side = geodesy.chord_of(hop_metres) / _HOP
     position = geodesy.cartesian(F.col("point"))
     placed = materialise(points.select("id", *((position[a] / side).alias(a) for a in _AXES)))
-    clusters = connected_components(union_all(_links(placed, pairs_at_once)))
-    members = placed.select("id", _cube(0).cast("string").alias("node"))
-    return lookup(members, measured(clusters), "node", "left").select(
-        "id", F.coalesce("component", "node").alias("cluster")
-    )
+    members = placed.select("id", _cube(0).cast("string").alias("cube"))
+    clusters = _cluster_cubes(placed, pairs_at_once)
+    return _with_cluster(members, "cube", "cluster", clusters).select("id", "cluster")
 
 
-def _links(placed: DataFrame, pairs_at_once: int) -> Iterator[DataFrame]:
-    """Yield tables of the pairs of uncut cubes that a hop links."""
-    gaps = [(_gap("a", "b", axis), _gap("b", "a", axis)) for axis in _AXES]
-    may_link = _length(F.greatest(*both, F.lit(0.0)) for both in gaps) <= _HOP
-    must_link = _length(F.least(*both) for both in gaps) <= _HOP + _TOLERANCE
+def _cluster_cubes(placed: DataFrame, pairs_at_once: int) -> DataFrame:
+    """Return the name and the cluster of each uncut cube that is linked to another."""
+    may_link = _length(_gap(axis) for axis in _AXES) <= _HOP
+    is_witnessed = _is_hop(F.col("a.witness"), F.col("b.witness"))
     is_sparse = F.col("a.points") <= pairs_at_once / F.col("b.points")
-    is_hop = _length(F.col(f"a.{axis}") - F.col(f"b.{axis}") for axis in _AXES) <= _HOP
 
-    pairs = _nearby_pairs(_boxes(placed, 0))
-    for depth in count():
+    depth, pairs, known = 0, _nearby_pairs(_boxes(placed, 0)), []
+    while True:
         possible = materialise(pairs.where(may_link))
-        linked = possible.where(must_link).select(*_LINK)
-        yield linked
+        witnessed, doubtful = possible.where(is_witnessed), possible.where(~is_witnessed)
+        compared = _with_a_hop(doubtful.where(is_sparse), placed, depth)
+        links = union_all(found.select(*_LINK) for found in (witnessed, compared, *known))
+        clusters = measured(connected_components(links))
 
-        sparse = possible.where(~must_link & is_sparse)
-        positions = _points_of(sparse, placed, depth).select("within", F.struct(*_AXES))
-        yield _open_up(sparse, positions).where(is_hop).select(*_LINK)
-
-        crowded = possible.where(~must_link & ~is_sparse).join(linked, _LINK, "left_anti")
+        crowded = _still_apart(doubtful.where(~is_sparse), clusters)
         if crowded.isEmpty():
-            return
+            return clusters
         placed = materialise(_points_of(crowded, placed, depth))
-        pairs = _open_up(crowded, _boxes(placed, depth + 1))
-
-
-def _points_of(pairs: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
-    """Keep the points that lie ``within`` a cube of one of the pairs."""
-    cubes = pairs.select(F.explode(F.array("a.cube", "b.cube")).alias("within")).distinct()
-    return lookup(placed.withColumn("within", _cube(depth)), cubes, "within", "left_semi")
+        depth += 1
+        pairs, known = _cut_up(crowded, _boxes(placed, depth)), [clusters.toDF(*_LINK)]
 
 
 def _cube(depth: int) -> Column:
@@ -83,28 +75,26 @@ def _cube(depth: int) -> Column:
 
 
 def _boxes(placed: DataFrame, depth: int) -> DataFrame:
-    """Summarise each occupied cube as ``content``, beside the coarser cube it lies ``within``."""
-    bounds = [
-        extreme(axis).alias(f"{name}_{axis}")
-        for axis in _AXES
-        for name, extreme in (("low", F.min), ("high", F.max))
-    ]
-    return (
-        placed.withColumns({"within": _cube(depth - 1), "cube": _cube(depth)})
-        .groupBy("within", "cube")
-        .agg(F.struct("cube", F.count("*").alias("points"), *bounds).alias("content"))
-        .drop("cube")
+    """Return the ``box`` of each occupied cube, beside the coarser cube that it lies ``within``."""
+    box = F.struct(
+        "cube",
+        F.count("*").alias("points"),
+        F.min(F.struct(*_AXES)).alias("witness"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
+    cubes = placed.withColumns({"within": _cube(depth - 1), "cube": _cube(depth)})
+    return cubes.groupBy("within", "cube").agg(box.alias("box")).drop("cube")
 
 
 def _nearby_pairs(boxes: DataFrame) -> DataFrame:
-    """Pair each box, as ``a``, with the later boxes ``b`` of the coarser cubes within a hop."""
-    reaching = boxes.select(F.col("content").alias("a"))
+    """Pair each box with the later boxes of the coarser cubes that are within a hop of it."""
+    reaching = boxes.select(F.col("box").alias("a"))
     for axis in _AXES:
         ends = F.col(f"a.low_{axis}") - _HOP, F.col(f"a.high_{axis}") + _HOP
         touched = F.sequence(*(F.floor(end / _CUTS_PER_AXIS) for end in ends))
         reaching = reaching.withColumn(axis, F.explode(touched))
-    names = (F.col(f"{box}.cube").cast("string").alias(f"cube_{box}") for box in "ab")
+    names = (F.col(f"{box}.cube").cast("string").alias(f"cube_{box}") for box in ("a", "b"))
     return (
         reaching.select(F.struct(*_AXES).alias("within"), "a")
         .join(boxes.toDF("within", "b"), "within")
@@ -113,16 +103,50 @@ def _nearby_pairs(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _open_up(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Replace both boxes of each pair by every combination of what lies within their cubes."""
-    for box, other in ("ab", "ba"):
-        opened = pairs.select(*_LINK, other, F.col(f"{box}.cube").alias("within"))
-        pairs = opened.join(contents.toDF("within", box), "within")
-    return pairs.select(*_LINK, "a", "b")
+def _cut_up(pairs: DataFrame, finer_boxes: DataFrame) -> DataFrame:
+    """Replace each pair by the pairs of the finer boxes within its two cubes."""
+    return (
+        pairs.select(*_LINK, F.col("a.cube").alias("around_a"), F.col("b.cube").alias("around_b"))
+        .join(finer_boxes.toDF("around_a", "a"), "around_a")
+        .join(finer_boxes.toDF("around_b", "b"), "around_b")
+        .select(*_LINK, "a", "b")
+    )
+
+
+def _with_a_hop(pairs: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
+    """Return each pair once for every point of ``a`` that has a point of ``b`` within a hop."""
+    points = _points_of(pairs, placed, depth).select("within", F.struct(*_AXES))
+    starts, ends = points.toDF("start_cube", "start"), points.toDF("end_cube", "end")
+    lands = (F.col("b.cube") == F.col("end_cube")) & _is_hop(F.col("start"), F.col("end"))
+    return pairs.join(starts, F.col("a.cube") == F.col("start_cube")).join(ends, lands, "left_semi")
+
+
+def _points_of(pairs: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
+    """Keep the points that lie ``within`` a cube of one of the pairs."""
+    cubes = pairs.select(F.explode(F.array("a.cube", "b.cube")).alias("within")).distinct()
+    return lookup(placed.withColumn("within", _cube(depth)), cubes, "within", "left_semi")
+
+
+def _still_apart(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    for box in ("a", "b"):
+        pairs = _with_cluster(pairs, f"cube_{box}", f"cluster_{box}", clusters)
+    return pairs.where(F.col("cluster_a") != F.col("cluster_b"))
+
+
+def _with_cluster(rows: DataFrame, cube: str, name: str, clusters: DataFrame) -> DataFrame:
+    """Add a column ``name`` with the cluster of ``cube``. An unlinked cube is its own cluster."""
+    found = lookup(rows, clusters.toDF(cube, name), cube, "left")
+    return found.withColumn(name, F.coalesce(name, cube))
+
+
+def _is_hop(start: Column, end: Column) -> Column:
+    return _length(start[axis] - end[axis] for axis in _AXES) <= _HOP + _TOLERANCE
 
 
-def _gap(first: str, second: str, axis: str) -> Column:
-    return F.col(f"{second}.low_{axis}") - F.col(f"{first}.high_{axis}")
+def _gap(axis: str) -> Column:
+    """Return how far a pair's boxes are apart along an axis."""
+    a, b, low, high = F.col("a"), F.col("b"), f"low_{axis}", f"high_{axis}"
+    return F.greatest(b[low] - a[high], a[low] - b[high], F.lit(0.0))
 
 
 def _length(parts: Iterable[Column]) -> Column:

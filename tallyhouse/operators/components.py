@@ -6,18 +6,19 @@ are picked in a fresh pseudo-random order each time, so even a long chain shrink
 factor per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import pieces
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.session import materialise
 
-Batches = Iterator[pa.RecordBatch]
+# The module travels with the tasks that use it, so executors need not have this package.
+cloudpickle.register_pickle_by_value(pieces)
 
 
 def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
         # A node has one piece per batch that it occurs in, so the set is small even for a hub.
         nodes = materialise(
             _neighbourhoods(edges, seed)
-            .mapInArrow(_piece_finder(edges_at_once), piece_schema)
+            .mapInArrow(partial(pieces.find_pieces, edges_at_once=edges_at_once), piece_schema)
             .groupBy("node")
             .agg(
                 F.min(F.when(F.col("is_home"), F.col("piece"))).alias("component"),
@@ -68,41 +69,3 @@ def _neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
         .sortWithinPartitions("source", "target")
         .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
     )
-
-
-def _piece_finder(edges_at_once: int) -> Callable[[Batches], Batches]:
-    """Build the task function. It is a closure, so executors need not have this package."""
-
-    def smallest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
-        root = np.arange(size)
-        while (apart := root[sources] != root[targets]).any():
-            sources, targets = root[sources[apart]], root[targets[apart]]
-            np.minimum.at(root, np.maximum(sources, targets), np.minimum(sources, targets))
-            while (root != (above := root[root])).any():
-                root = above
-        return root
-
-    def pieces(edges: pa.Table) -> pa.RecordBatch:
-        ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
-        codes, size = ends.indices.to_numpy(), len(ends.dictionary)
-        lots = np.empty(size, np.int64)
-        lots[codes] = np.concatenate([edges["source_lot"], edges["target_lot"]])
-        drawn = np.argsort(lots)
-        sources, targets = np.split(np.argsort(drawn)[codes], 2)
-        nodes = ends.dictionary.take(drawn)
-        piece = nodes.take(smallest_connected(sources, targets, size))
-        is_home = np.bincount(sources, minlength=size) > 0
-        return pa.record_batch({"node": nodes, "piece": piece, "is_home": is_home})
-
-    def find(batches: Batches) -> Batches:
-        held = None
-        for batch in batches:
-            arrived = pa.Table.from_batches([batch])
-            held = arrived if held is None else pa.concat_tables([held, arrived])
-            while len(held) >= edges_at_once:
-                yield pieces(held[:edges_at_once])
-                held = held[edges_at_once:]
-        if held:
-            yield pieces(held)
-
-    return find

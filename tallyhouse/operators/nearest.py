@@ -12,7 +12,7 @@ neighbours. Equal distances go to the smallest id.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import geodesy
+from tallyhouse.functions import ellipsoid, geodesy
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
@@ -21,7 +21,7 @@ _AXES = ("x", "y", "z")
 _CUBE = ["kind", "scale", "cube_x", "cube_y", "cube_z"]
 _CUBE_GROWTH = 4.0
 # The point that is nearest over the surface has a chord at most this many times the shortest.
-_CHORD_SLACK = (geodesy.EQUATOR_RADIUS / geodesy.POLAR_RADIUS) ** 2
+_CHORD_SLACK = (ellipsoid.EQUATOR_RADIUS / ellipsoid.POLAR_RADIUS) ** 2
 _FLOAT_SLACK_METRES = 1e-7
 _CURVE_BITS = 30
 
@@ -56,7 +56,7 @@ def _sites(points: DataFrame) -> DataFrame:
     along = Window.partitionBy("part", "kind").orderBy(*curve)
     before = _chord_to({axis: F.lag(axis).over(along) for axis in _AXES})
     after = _chord_to({axis: F.lead(axis).over(along) for axis in _AXES})
-    shortest = F.least(before, after, F.lit(2 * geodesy.EQUATOR_RADIUS))
+    shortest = F.least(before, after, F.lit(2 * ellipsoid.EQUATOR_RADIUS))
     reach = shortest * _CHORD_SLACK + _FLOAT_SLACK_METRES
     return materialise(stretches.withColumn("reach", reach).drop("part", *curve))
 
@@ -96,7 +96,7 @@ def _search(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     met = lookup(targets, seekers, _CUBE).where(in_reach)
     candidate = F.struct("distance", F.col("other_id").alias("neighbour"))
     return (
-        geodesy.with_distance(met, "distance", F.col("point"), F.col("other_point"))
+        met.withColumn("distance", geodesy.distance(F.col("point"), F.col("other_point")))
         .groupBy("id", "kind")
         .agg(F.min(F.when(F.col("other_id") != F.col("id"), candidate)).alias("best"))
         .select("id", "kind", "best.neighbour", "best.distance")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, reports, staging, tables
 from tallyhouse.operators.constraints import enforce
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.row_counts import stored_row_counts
 from tallyhouse.sources.namespace import Namespace, Table, Write
 from tallyhouse.sources.strict_csv import Layout
@@ -43,13 +44,14 @@ def report_writes(shop: Namespace) -> list[Write]:
     """Return the writes of the six reports, computed from the stored tables."""
     sales = normalise.sold_models(shop).withColumn("copies", F.lit(1))
     customers, countries = shop.read(tables.CUSTOMERS), shop.read(tables.COUNTRIES)
-    brands = shop.read(tables.BRANDS).join(countries, "origin_key")
+    brands = lookup(shop.read(tables.BRANDS), countries, "origin_key")
+    ranges = reports.price_ranges(sales)
     results = {
         "null_share": reports.null_share(shop.read(tables.MODELS)),
         "brand_year_price": reports.brand_year_price(sales),
         "monthly_price": reports.monthly_price(sales),
         "cars_by_customer": reports.cars_by_customer(customers, sales, on="customer_key"),
-        "origin_price_range": reports.origin_price_range(countries, brands, sales),
+        "origin_price_range": reports.origin_price_range(countries, brands, ranges),
         "phone_prefix_count": reports.phone_prefix_count(customers),
     }
     return [Table(f"report_{name}").replace(rows) for name, rows in results.items()]

@@ -130,6 +130,10 @@ class Namespace:
             raise LookupError(f"there is no table {table.name} in {self.root}")
         return self._scan(table.name, self._tables[table.name])
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Return the rows of every table by its name."""
+        return {name: self._scan(name, content) for name, content in self._tables.items()}
+
     def next_key(self, table: Table) -> int:
         """Return the number after the highest that the table's serial column has held, or 1."""
         last_key = self._tables[table.name].last_key

@@ -148,15 +148,16 @@ def _refuse_unless(judged: DataFrame, success: str) -> DataFrame:
 
 def _bonuses(projects: DataFrame, logs: DataFrame) -> DataFrame:
     """Share out the hours saved on each project that closes now. A share of 0 still counts."""
-    efforts = logs.groupBy("project_id", "employee_id").agg(F.sum("work_hours").alias("hours"))
+    closing = projects.where(_closes_now())
+    worked = logs.groupBy("project_id", "employee_id").agg(F.sum("work_hours").alias("hours"))
+    efforts = measured(lookup(worked, closing, "project_id", "left_semi"))
     totals = efforts.groupBy("project_id").agg(
         F.sum("hours").alias("hours"), F.count("employee_id").alias("workers")
     )
     saving = F.col("estimated_time") - F.col("hours")
     share = F.least(rounded_ratio(saving * BONUS_SHARE, F.col("workers")), F.lit(MAX_BONUS_HOURS))
     shares = (
-        projects.where(_closes_now())
-        .join(totals, "project_id")
+        closing.join(totals, "project_id")
         .where((F.col("hours") != 0) & (saving > 0))
         .select(
             "project_id",

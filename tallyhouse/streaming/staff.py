@@ -88,7 +88,7 @@ def _rates_after(
         F.min("call_id").alias("first_new"), F.max("call_id").alias("last_new")
     )
     first_rates = employees.select("employee_id", F.col("rate").alias("first_rate"))
-    carries_on = F.coalesce(F.col("last_call") < F.col("first_new"), F.lit(False))
+    carries_on = F.col("last_call") < F.col("first_new")
     opening = materialise(
         touched.join(first_rates, "employee_id")
         .join(current, "employee_id", "left")

@@ -3,6 +3,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -17,8 +18,8 @@ from tests.support.datasets import assert_same_rows, executed_plan
 
 
 def twin_of(entry_point):
-    twins = import_module(f"{entry_point.__module__}_sql")
-    return getattr(twins, entry_point.__name__.upper(), None)
+    twins = f"{entry_point.__module__}_sql"
+    return find_spec(twins) and getattr(import_module(twins), entry_point.__name__.upper(), None)
 
 
 CASES = [

@@ -20,6 +20,15 @@ def test_lists_are_taken_and_results_are_shown(usual, capsys):
     assert "0-45" in capsys.readouterr().out
 
 
+def test_sql_reaches_raw_tables_stored_tables_and_routines(usual, store, capsys):
+    usual.run(staff.seed_history, store=store)
+    statement = """
+        SELECT count(*) AS unchanged FROM employees JOIN stored_rate_history USING (employee_id)
+        WHERE scale_by_percent(employees.rate, 0) <=> stored_rate_history.rate"""
+    cli.main(["tables", "sql", str(usual.folder), statement, "--store", store])
+    assert f"|{usual.table('employees').count()} " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("area", cli.AREAS)
 def test_help_lists_every_command(area, capsys):
     with pytest.raises(SystemExit):

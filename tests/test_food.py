@@ -83,6 +83,12 @@ def test_filters_reach_the_scan(usual, entry_point, pushed):
     assert pushed in executed_plan(usual.run(entry_point))
 
 
+def test_bestsellers_read_the_orders_once(usual):
+    result = usual.run(queries.bestsellers_by_item)
+    result.collect()
+    assert "ReusedExchange" in executed_plan(result)
+
+
 def test_orders_are_appended_once_and_stored_ones_stay(usual, store):
     for _ in range(2):
         appended = usual.run(queries.append_orders, store=store)

@@ -121,7 +121,7 @@ def test_very_long_json_is_read_whole(evaluate):
 def measure(spark, pairs):
     rows = spark.createDataFrame(pairs, "x1 double, y1 double, x2 double, y2 double")
     ends = (geodesy.point(F.col(f"x{end}"), F.col(f"y{end}")) for end in "12")
-    return [row.metres for row in geodesy.with_distance(rows, "metres", *ends).collect()]
+    return [row[0] for row in rows.select(geodesy.distance(*ends)).collect()]
 
 
 def test_distances_match_published_values(spark):

@@ -1,5 +1,6 @@
 """The spatial jobs against comparing everything with everything."""
 
+import math
 import random
 from collections import Counter
 from datetime import date
@@ -102,6 +103,19 @@ def test_clusters(places):
     check_each(places, check)
 
 
+@pytest.mark.parametrize(("gap_metres", "clusters"), [(99.99, 1), (100.01, 2)])
+def test_two_crowded_streets_are_told_apart_by_a_centimetre(given, gap_metres, clusters):
+    # Diagonal streets have bounding boxes that are far closer than the streets themselves.
+    across = gap_metres / math.sqrt(2)
+    spots = [(n / 50 + shift, n / 50 - shift) for shift in (0, across) for n in range(1500)]
+    rows = [
+        report(f"c{number}", "bar", east / 111_319.4908, north / 110_574.2758)
+        for number, (east, north) in enumerate(spots)
+    ]
+    names = given(cafe_reports=rows).run(queries.clusters).select("cluster_name")
+    assert names.distinct().count() == clusters
+
+
 def test_districts_with_their_counts_and_extremes(places):
     def check(data):
         districts, expected = data.rows("FROM districts"), []

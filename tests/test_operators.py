@@ -55,6 +55,16 @@ def test_unordered_numbers_have_no_gaps_despite_empty_partitions(skewed):
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 2998))
 
 
+def test_arbitrary_numbers_outlive_the_shuffle_they_came_from(skewed):
+    numbered = numbering.number_rows(skewed.repartition(5, F.uuid()), "n")
+    before = numbered.collect()
+    # Forgetting its map outputs is what Spark does when it loses an executor.
+    environment = skewed.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered.select("*").collect(), before)
+    assert "Exchange" not in executed_plan(numbered)
+
+
 def test_sorting_splits_a_flood_of_equal_rows(skewed):
     assert largest_partition_share(numbering.sort_evenly(skewed.select("key"), ["key"])) < 0.55
 
