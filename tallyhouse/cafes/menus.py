@@ -15,6 +15,7 @@ def menu_problems(restaurants: DataFrame) -> DataFrame:
     """Return the cafés whose menu is missing or not valid JSON, with that ``problem``."""
     menu = F.col("menu")
     problem = F.when(menu.isNull(), "missing").otherwise("not valid JSON").alias("problem")
+    # The JSON document "null" is valid, although it parses to nothing.
     is_json = strict_json.parse(menu, "string").isNotNull() | F.trim(menu).eqNullSafe("null")
     return restaurants.where(~is_json).select("cafe_name", problem)
 

@@ -19,8 +19,8 @@ def run(office: Namespace, write_calls: DataFrame, first_day: date, last_day: da
     """
     rate_writes, timesheet_writes = run_concurrently(
         office.spark,
-        lambda call_writes: call_writes(office, write_calls),
-        [rates.call_writes, timesheets.call_writes],
+        lambda replay_writes: replay_writes(office, write_calls),
+        [rates.replay_writes, timesheets.replay_writes],
     )
     office.publish(*rate_writes, *timesheet_writes)
 

@@ -1,6 +1,7 @@
 """The five kinds of staff call. Each reader adds typed arguments and a ``reason`` to reject."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,17 +93,9 @@ def read_pending(office: Namespace, write_calls: DataFrame, kind: str) -> DataFr
     return materialise(_READERS[kind](calls.pending(office, write_calls, kind)))
 
 
-def read_each(
-    office: Namespace, write_calls: DataFrame, kinds: Sequence[str], chosen: Collection[str]
-) -> list[DataFrame]:
-    """Return ``read_pending`` for each of ``kinds``; those not ``chosen`` come back empty."""
-
-    def read(kind: str) -> DataFrame:
-        if kind in chosen:
-            return read_pending(office, write_calls, kind)
-        return _READERS[kind](write_calls.limit(0))
-
-    return run_concurrently(office.spark, read, kinds)
+def read_each(office: Namespace, write_calls: DataFrame, *kinds: str) -> list[DataFrame]:
+    """Return ``read_pending`` for each of several kinds."""
+    return run_concurrently(office.spark, partial(read_pending, office, write_calls), kinds)
 
 
 def _any_id(value: Column) -> Column:

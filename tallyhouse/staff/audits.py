@@ -72,7 +72,7 @@ def overbooked_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the percentage changes that the well-formed calls ask for, without applying them."""
     updates = calls.named(read_table(spark, data_dir, "write_calls"), arguments.UPDATE_RATES)
-    steps = rates.percent_steps(calls.accepted(arguments.read_rate_updates(updates.distinct())))
+    steps = rates.percent_steps(arguments.read_rate_updates(updates.distinct()))
     return steps.select("call_id", "position", "employee_id", F.col("amount").alias("percent"))
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import period_close as period_close_job
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
-from tallyhouse.staff import arguments, rates, routines, tables, timesheets
+from tallyhouse.staff import rates, routines, tables, timesheets
 from tallyhouse.staff import payroll as pay
 
 
 def update_rates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Apply lists of percentage changes to the hourly rates, in order and with a floor."""
-    office = _after_rate_calls(spark, data_dir, store, arguments.UPDATE_RATES)
+    office = _rate_office(spark, data_dir, store)
+    office.publish(*rates.update_writes(office, _calls(spark, data_dir)))
     before = read_table(spark, data_dir, "employees").select("employee_id", "rate")
     after = office.read(tables.EMPLOYEES).select("employee_id", "rate", "step")
     return before.join(after, "employee_id").toDF("employee_id", "old_rate", "new_rate", "changes")
@@ -27,7 +28,8 @@ def update_rates(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 def rate_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the rate history: an opening row per employee and a row for each percentage change."""
-    office = _after_rate_calls(spark, data_dir, store, arguments.UPDATE_RATES)
+    office = _rate_office(spark, data_dir, store)
+    office.publish(*rates.update_writes(office, _calls(spark, data_dir)))
     return office.read(tables.RATE_HISTORY).drop("call_id")
 
 
@@ -38,8 +40,9 @@ def seed_history(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 def rate_replay(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Replay percentage changes and company-wide indexations together."""
-    kinds = arguments.UPDATE_RATES, arguments.INDEX_SALARIES
-    employees = _after_rate_calls(spark, data_dir, store, *kinds).read(tables.EMPLOYEES)
+    office = _rate_office(spark, data_dir, store)
+    office.publish(*rates.indexed_update_writes(office, _calls(spark, data_dir)))
+    employees = office.read(tables.EMPLOYEES)
     return employees.select("employee_id", "rate", F.col("step").alias("changes"))
 
 
@@ -60,7 +63,8 @@ def index_salaries(
 
 def save_employees(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Upsert hires and edits, and tell for each employee whether a call inserted or updated it."""
-    office = _after_rate_calls(spark, data_dir, store, arguments.SAVE_EMPLOYEE)
+    office = _rate_office(spark, data_dir, store)
+    office.publish(*rates.save_writes(office, _calls(spark, data_dir)))
     before = read_table(spark, data_dir, "employees")
     known = before.select("employee_id", F.lit(True).alias("known"))
     origin = (
@@ -86,22 +90,22 @@ def log_work(
     spark: SparkSession, data_dir: str, review_stale: bool = False, store: str | None = None
 ) -> DataFrame:
     """Validate timesheet entries, flag those that need review and append the accepted ones."""
-    office, calls = _timesheet_office(spark, data_dir, store), _calls(spark, data_dir)
-    office.publish(*timesheets.call_writes(office, calls, [arguments.LOG_WORK], review_stale))
+    office = _timesheet_office(spark, data_dir, store)
+    office.publish(*timesheets.entry_writes(office, _calls(spark, data_dir), review_stale))
     return office.read(tables.ENTRY_OUTCOMES)
 
 
 def close_projects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Close projects and share out three quarters of their unspent hours as bonus entries."""
-    office, calls = _timesheet_office(spark, data_dir, store), _calls(spark, data_dir)
-    office.publish(*timesheets.call_writes(office, calls, [arguments.CLOSE_PROJECT]))
+    office = _timesheet_office(spark, data_dir, store)
+    office.publish(*timesheets.closing_writes(office, _calls(spark, data_dir)))
     return timesheets.closing_report(office)
 
 
 def timesheet_replay(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Replay entries and closings together, so that each call sees the effects of earlier ones."""
     office = _timesheet_office(spark, data_dir, store)
-    office.publish(*timesheets.call_writes(office, _calls(spark, data_dir)))
+    office.publish(*timesheets.replay_writes(office, _calls(spark, data_dir)))
     return timesheets.project_report(office)
 
 
@@ -186,11 +190,3 @@ def _timesheet_office(spark: SparkSession, data_dir: str, store: str | None) ->
     projects, logs = (read_table(spark, data_dir, name) for name in ("projects", "work_logs"))
     timesheets.open_tables(office, projects, logs)
     return office
-
-
-def _after_rate_calls(
-    spark: SparkSession, data_dir: str, store: str | None, *kinds: str
-) -> Namespace:
-    office = _rate_office(spark, data_dir, store)
-    office.publish(*rates.call_writes(office, _calls(spark, data_dir), kinds))
-    return office

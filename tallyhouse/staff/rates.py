@@ -1,9 +1,9 @@
 """Jobs that change employees. Every change of a row adds a history row, even at the same rate."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import rounded_mean, scale_by_percent
@@ -19,7 +19,6 @@ from tallyhouse.staff.arguments import INDEX_SALARIES, SAVE_EMPLOYEE, UPDATE_RAT
 from tallyhouse.staff.rate_chain import apply_steps
 from tallyhouse.staff.tables import EMPLOYEES, INDEXATIONS, RATE_HISTORY
 
-RATE_CALLS = (UPDATE_RATES, INDEX_SALARIES, SAVE_EMPLOYEE)
 # The day from which the rates count that employees had before any history was kept.
 HISTORY_START = date(2020, 12, 26)
 
@@ -37,27 +36,36 @@ def open_tables(office: Namespace, employees: DataFrame) -> None:
     office.create(*calls.CALL_TABLES, rows=seeds)
 
 
-def call_writes(
-    office: Namespace, write_calls: DataFrame, kinds: Collection[str] = RATE_CALLS
-) -> list[Write]:
-    """Return the writes that apply the unhandled calls of some ``kinds`` in ``call_id`` order."""
-    judged = arguments.read_each(office, write_calls, RATE_CALLS, kinds)
-    updates, indexations, saves = map(calls.accepted, judged)
+def update_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
+    """Return the writes that apply the unhandled ``update_rates`` calls in order."""
+    updates = arguments.read_pending(office, write_calls, UPDATE_RATES)
+    changes = _replay(office, office.read(EMPLOYEES), percent_steps(updates))
+    return [*changes, *calls.receipts(updates)]
+
+
+def indexed_update_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
+    """Like ``update_writes``, with the ``index_salaries`` calls applied in between."""
+    updates, indexations = arguments.read_each(office, write_calls, UPDATE_RATES, INDEX_SALARIES)
     employees = office.read(EMPLOYEES)
-    first_saves = saves.groupBy("employee_id").agg(F.min("call_id").alias("hired_by"))
-    hires = measured(first_saves.join(employees, "employee_id", "left_anti"))
+    changes = _replay(office, employees, percent_steps(updates), _in_order(indexations))
+    return [*changes, *calls.receipts(updates, indexations)]
 
-    newcomers = hires.select("employee_id", F.lit(_NOT_HIRED).alias("step"))
-    opening = employees.unionByName(newcomers, allowMissingColumns=True)
-    steps = _setting_steps(saves).unionByName(_once_hired(percent_steps(updates), hires))
-    closing, history = _replay(opening, measured(steps), indexations)
 
-    details = upsert(employees.select(*_DETAILS), _last_saves(saves), "employee_id").drop("rate")
-    return [
-        EMPLOYEES.replace(details.join(closing, "employee_id")),
-        _history_write(office, history),
-        *calls.receipts(*judged),
-    ]
+def save_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
+    """Return the writes that apply the unhandled ``save_employee`` calls in order."""
+    saves = arguments.read_pending(office, write_calls, SAVE_EMPLOYEE)
+    changes = _replay(office, _roster(office.read(EMPLOYEES), saves), _setting_steps(saves))
+    return [*changes, *calls.receipts(saves)]
+
+
+def replay_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
+    """Return the writes that apply the unhandled calls of all three kinds in order."""
+    kinds = UPDATE_RATES, INDEX_SALARIES, SAVE_EMPLOYEE
+    updates, indexations, saves = arguments.read_each(office, write_calls, *kinds)
+    roster = _roster(office.read(EMPLOYEES), saves)
+    steps = _setting_steps(saves).unionByName(_once_hired(percent_steps(updates), roster))
+    changes = _replay(office, roster, measured(steps), _in_order(indexations))
+    return [*changes, *calls.receipts(updates, indexations, saves)]
 
 
 def index_salaries(office: Namespace, percent: int, run_id: str, day: date | None = None) -> None:
@@ -74,7 +82,7 @@ def index_salaries(office: Namespace, percent: int, run_id: str, day: date | Non
 
 def preview_saves(employees: DataFrame, write_calls: DataFrame) -> DataFrame:
     """Show old and new values of the employees that the save calls would change. Writes nothing."""
-    saves = calls.accepted(arguments.read_employee_saves(calls.named(write_calls, SAVE_EMPLOYEE)))
+    saves = arguments.read_employee_saves(calls.named(write_calls, SAVE_EMPLOYEE))
     touched = snapshot_diff(employees, _last_saves(saves), ["employee_id"]).dropna(subset="new")
     change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
     values = [
@@ -86,20 +94,16 @@ def preview_saves(employees: DataFrame, write_calls: DataFrame) -> DataFrame:
 
 
 def percent_steps(updates: DataFrame) -> DataFrame:
-    """Turn accepted ``update_rates`` calls into steps, one per element that names an employee."""
-    elements = updates.select("*", F.posexplode("changes").alias("position", "change"))
+    """Turn the accepted ``update_rates`` calls into steps, one per element that names someone."""
+    changes = F.posexplode("changes").alias("position", "change")
+    elements = calls.accepted(updates).select("*", changes)
     named = elements.select("*", "change.employee_id").dropna(subset="employee_id")
-    return _as_steps(named, False, F.col("change.percent"))
-
-
-def _once_hired(steps: DataFrame, hires: DataFrame) -> DataFrame:
-    """Leave out the changes that name a new employee before the call that hires them."""
-    is_employed = F.col("hired_by").isNull() | (F.col("call_id") > F.col("hired_by"))
-    return lookup(steps, hires, "employee_id", "left").where(is_employed).drop("hired_by")
+    return _as_steps(named, is_set=False, amount=F.col("change.percent"))
 
 
 def _setting_steps(saves: DataFrame) -> DataFrame:
-    return _as_steps(saves.withColumn("position", F.lit(0)), True, F.col("rate"))
+    single = calls.accepted(saves).withColumn("position", F.lit(0))
+    return _as_steps(single, is_set=True, amount=F.col("rate"))
 
 
 def _as_steps(rows: DataFrame, is_set: bool, amount: Column) -> DataFrame:
@@ -109,24 +113,53 @@ def _as_steps(rows: DataFrame, is_set: bool, amount: Column) -> DataFrame:
     return rows.select(*place, from_date, kind, amount.alias("amount"))
 
 
+def _roster(employees: DataFrame, saves: DataFrame) -> DataFrame:
+    """List everyone with their final name and email, but the ``rate`` and ``step`` they start at.
+
+    ``hired_by`` is the call that first saves a new employee, and null for the others.
+    """
+    first_saves = calls.accepted(saves).groupBy("employee_id").agg(F.min("call_id").alias("first"))
+    details = upsert(employees.select(*_DETAILS), _last_saves(saves), "employee_id").drop("rate")
+    return measured(
+        details.join(employees.select("employee_id", "rate", "step"), "employee_id", "left")
+        .join(first_saves, "employee_id", "left")
+        .withColumn("hired_by", F.when(F.col("step").isNull(), F.col("first")))
+        .fillna({"step": _NOT_HIRED})
+    )
+
+
+def _once_hired(steps: DataFrame, roster: DataFrame) -> DataFrame:
+    """Leave out the changes that name a new employee before the call that hires them."""
+    hires = roster.select("employee_id", "hired_by").dropna()
+    is_employed = F.col("hired_by").isNull() | (F.col("call_id") > F.col("hired_by"))
+    return lookup(steps, hires, "employee_id", "left").where(is_employed).drop("hired_by")
+
+
+def _in_order(indexations: DataFrame) -> Iterable[Row]:
+    dated = calls.accepted(indexations).withColumn("day", F.col("called_at").cast("date"))
+    return dated.select("call_id", "percent", "day").orderBy("call_id").toLocalIterator()
+
+
 def _replay(
-    rates: DataFrame, steps: DataFrame, indexations: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Return the closing rates and the history.
+    office: Namespace, roster: DataFrame, steps: DataFrame, indexations: Iterable[Row] = ()
+) -> list[Write]:
+    """Return the writes of the employees and their history after steps and indexations.
 
     An indexation needs the mean of all rates as the calls before it left them. So the steps are
     applied stretch by stretch, with one pass over the employees for each indexation.
     """
-    history = []
-    barriers = indexations.select("call_id", "percent", F.col("called_at").cast("date"))
-    for call_id, percent, day in barriers.orderBy("call_id").toLocalIterator():
+    rates, history = roster, []
+    for call_id, percent, day in indexations:
         chains = apply_steps(rates, steps.where(F.col("call_id") < call_id))
         rates, steps = _indexed(chains.closing(), percent), steps.where(F.col("call_id") > call_id)
         raised = rates.where(F.col("step") != _NOT_HIRED).select("employee_id", "step", "rate")
         cause = {"from_date": F.lit(day), "call_id": F.lit(call_id)}
         history += [chains.history(), raised.withColumns(cause)]
     chains = apply_steps(rates, steps)
-    return chains.closing(), union_all([*history, chains.history()])
+    return [
+        EMPLOYEES.replace(roster.drop("rate", "step").join(chains.closing(), "employee_id")),
+        _history_write(office, union_all([*history, chains.history()])),
+    ]
 
 
 def _indexed(rates: DataFrame, percent: int) -> DataFrame:
@@ -144,7 +177,8 @@ def _indexed(rates: DataFrame, percent: int) -> DataFrame:
 
 
 def _last_saves(saves: DataFrame) -> DataFrame:
-    return top_per_group(saves, ["employee_id"], [F.col("call_id").desc()], 1).select(*_DETAILS)
+    latest = top_per_group(calls.accepted(saves), ["employee_id"], [F.desc("call_id")], 1)
+    return latest.select(*_DETAILS)
 
 
 def _history_write(office: Namespace, rows: DataFrame) -> Write:

@@ -4,7 +4,6 @@ Calls on different projects do not affect each other, and only a project's first
 effect. So replaying the calls in order comes down to comparing each one with that closing.
 """
 
-from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,6 @@ from tallyhouse.staff import arguments
 from tallyhouse.staff.arguments import CLOSE_PROJECT, LOG_WORK
 from tallyhouse.staff.tables import CLOSING_OUTCOMES, ENTRY_OUTCOMES, PROJECTS, WORK_LOGS
 
-TIMESHEET_CALLS = (LOG_WORK, CLOSE_PROJECT)
-
 # The hours that one entry may have.
 MIN_HOURS, MAX_HOURS = 1, 24
 # An entry is reviewed if it has more hours than this, or is dated at most this many days back.
@@ -29,6 +26,9 @@ REVIEW_HOURS, REVIEW_DAYS = 16, 7
 # The part of a project's unspent hours that its workers share, and the most that one can get.
 BONUS_SHARE, MAX_BONUS_HOURS = Decimal("0.75"), 16
 
+_WORK = ["employee_id", "project_id", "work_date", "work_hours"]
+_LOGGED = [*_WORK, "required_review", "is_bonus", "call_id", "called_at"]
+
 
 def open_tables(office: Namespace, projects: DataFrame, work_logs: DataFrame) -> None:
     """Store the projects and the work log, unless that was done before."""
@@ -36,30 +36,49 @@ def open_tables(office: Namespace, projects: DataFrame, work_logs: DataFrame) ->
     office.create(ENTRY_OUTCOMES, CLOSING_OUTCOMES, *calls.CALL_TABLES, rows=seeds)
 
 
-def call_writes(
-    office: Namespace,
-    write_calls: DataFrame,
-    kinds: Collection[str] = TIMESHEET_CALLS,
-    review_stale: bool = False,
+def entry_writes(
+    office: Namespace, write_calls: DataFrame, review_stale: bool = False
 ) -> list[Write]:
-    """Return the writes that apply the unhandled calls of some ``kinds`` in ``call_id`` order."""
-    entries, closings = arguments.read_each(office, write_calls, TIMESHEET_CALLS, kinds)
+    """Return the writes that apply the unhandled ``log_work`` calls."""
+    pending = arguments.read_pending(office, write_calls, LOG_WORK)
+    entries = measured(judge_entries(pending, as_they_stand(office.read(PROJECTS)), review_stale))
+    logged = _log_write(office, _worked(entries))
+    return [logged, ENTRY_OUTCOMES.append(entries), *calls.receipts(entries)]
+
+
+def closing_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
+    """Return the writes that apply the unhandled ``close_project`` calls."""
+    pending = arguments.read_pending(office, write_calls, CLOSE_PROJECT)
+    projects = measured(_with_first_closing(office.read(PROJECTS), pending))
+    closings = _judge_closings(pending, projects)
+    return [
+        _log_write(office, _bonuses(projects, office.read(WORK_LOGS))),
+        _project_write(projects),
+        CLOSING_OUTCOMES.append(closings),
+        *calls.receipts(closings),
+    ]
+
+
+def replay_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
+    """Return the writes that apply the unhandled calls of both kinds in ``call_id`` order."""
+    entries, closings = arguments.read_each(office, write_calls, LOG_WORK, CLOSE_PROJECT)
     projects = measured(_with_first_closing(office.read(PROJECTS), closings))
-    entries = measured(judge_entries(entries, projects, review_stale))
+    entries = measured(judge_entries(entries, projects))
     closings = _judge_closings(closings, projects)
-
-    worked = _log_rows(calls.accepted(entries), F.col("required_review"), is_bonus=False)
+    worked = _worked(entries)
     logs = office.read(WORK_LOGS).unionByName(worked, allowMissingColumns=True)
-    added = worked.unionByName(_log_rows(_bonuses(projects, logs), F.lit(False), is_bonus=True))
-    keyed = number_rows(added, "work_log_id", start=office.next_key(WORK_LOGS))
+    return [
+        _log_write(office, worked.unionByName(_bonuses(projects, logs))),
+        _project_write(projects),
+        ENTRY_OUTCOMES.append(entries),
+        CLOSING_OUTCOMES.append(closings),
+        *calls.receipts(entries, closings),
+    ]
 
-    writes = [WORK_LOGS.append(keyed), *calls.receipts(entries, closings)]
-    if LOG_WORK in kinds:
-        writes.append(ENTRY_OUTCOMES.append(entries))
-    if CLOSE_PROJECT in kinds:
-        updated = update_rows(projects, _closes_now(), {"is_active": F.lit(False)})
-        writes += [PROJECTS.replace(updated), CLOSING_OUTCOMES.append(closings)]
-    return writes
+
+def as_they_stand(projects: DataFrame) -> DataFrame:
+    """Prepare projects for ``judge_entries`` when no call closes any of them."""
+    return projects.withColumn("closed_by", F.lit(None).cast("bigint"))
 
 
 def judge_entries(entries: DataFrame, projects: DataFrame, review_stale: bool = False) -> DataFrame:
@@ -167,17 +186,19 @@ def _bonuses(projects: DataFrame, logs: DataFrame) -> DataFrame:
             F.col("closed_by").alias("call_id"),
         )
     )
-    return lookup(efforts.dropna(subset="employee_id"), measured(shares), "project_id")
-
-
-def _log_rows(rows: DataFrame, review: Column, is_bonus: bool) -> DataFrame:
-    return rows.select(
-        "employee_id",
-        "project_id",
-        "work_date",
-        "work_hours",
-        "call_id",
-        review.alias("required_review"),
-        F.col("called_at").alias("created_at"),
-        F.lit(is_bonus).alias("is_bonus"),
-    )
+    rewarded = lookup(efforts.dropna(subset="employee_id"), measured(shares), "project_id")
+    flags = {"required_review": F.lit(False), "is_bonus": F.lit(True)}
+    return rewarded.withColumns(flags).select(*_LOGGED)
+
+
+def _worked(entries: DataFrame) -> DataFrame:
+    return calls.accepted(entries).withColumn("is_bonus", F.lit(False)).select(*_LOGGED)
+
+
+def _log_write(office: Namespace, rows: DataFrame) -> Write:
+    dated = rows.withColumnRenamed("called_at", "created_at")
+    return WORK_LOGS.append(number_rows(dated, "work_log_id", start=office.next_key(WORK_LOGS)))
+
+
+def _project_write(projects: DataFrame) -> Write:
+    return PROJECTS.replace(update_rows(projects, _closes_now(), {"is_active": F.lit(False)}))

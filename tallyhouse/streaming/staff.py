@@ -28,13 +28,12 @@ CURRENT_RATES = Table(
 def validate_entries(
     office: Namespace, write_calls: DataFrame, projects: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Judge timesheet entries against a static project table, into ``ENTRY_OUTCOMES``."""
+    """Validate timesheet entries against a static project table, into ``ENTRY_OUTCOMES``."""
     office.create(ENTRY_OUTCOMES, *calls.CALL_TABLES)
-    unchanging = projects.withColumn("closed_by", F.lit(None).cast("bigint"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         pending = arguments.read_pending(office, batch, LOG_WORK)
-        entries = timesheets.judge_entries(pending, unchanging)
+        entries = timesheets.judge_entries(pending, timesheets.as_they_stand(projects))
         office.publish(ENTRY_OUTCOMES.append(entries), *calls.receipts(entries))
 
     return runner.start(office, LOG_WORK, calls.named(write_calls, LOG_WORK), apply_batch, every)
@@ -63,7 +62,7 @@ def track_rates(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         updates = arguments.read_pending(office, batch, UPDATE_RATES)
-        steps = rates.percent_steps(calls.accepted(updates))
+        steps = rates.percent_steps(updates)
         current = office.read(CURRENT_RATES)
         changed = _rates_after(steps, current, office.read(RATE_STEPS), employees)
         office.publish(

@@ -11,13 +11,15 @@ import pytest
 
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace
-from tallyhouse.staff import payroll, queries, rates, routines, tables, timesheets
+from tallyhouse.staff import payroll, queries, routines, tables
 from tallyhouse.staff.rate_chain import apply_steps
 from tallyhouse.streaming.staff import RATE_STEPS
 from tests.support.datasets import assert_same_rows, check_each
 from tests.support.office import Office
 
 NOW = datetime(2024, 1, 10, 9)
+RATE_CALLS = ["update_rates", "index_salaries", "save_employee"]
+TIMESHEET_CALLS = ["log_work", "close_project"]
 TALLIED = ("accepted", "refused", "bonus")
 
 
@@ -62,7 +64,7 @@ def test_rate_replay_equals_one_call_at_a_time(datasets, tmp_path):
 
 def test_timesheet_replay_equals_one_call_at_a_time(datasets, tmp_path):
     def check(data):
-        model, store = Office(data, timesheets.TIMESHEET_CALLS), str(tmp_path / data.folder.name)
+        model, store = Office(data, TIMESHEET_CALLS), str(tmp_path / data.folder.name)
         hours = Counter()
         for _, project, _, logged, *_ in model.logs:
             hours[project] += logged or 0
@@ -83,7 +85,7 @@ def test_period_close_applies_every_call_once_despite_a_stop(awkward, store, sto
         awkward.run(queries.period_close, store=store, **period)
     pay = awkward.run(queries.period_close, store=store, **period).collect()
 
-    model = Office(awkward, rates.RATE_CALLS + timesheets.TIMESHEET_CALLS)
+    model = Office(awkward, RATE_CALLS + TIMESHEET_CALLS)
     office = Namespace(awkward.spark, store)
     assert_rate_tables_match(office, model)
     assert_timesheet_tables_match(office, model)
