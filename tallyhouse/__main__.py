@@ -1,3 +1,6 @@
+"""Makes the package runnable with ``python -m tallyhouse`` or ``spark-submit``."""
+
 from tallyhouse.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

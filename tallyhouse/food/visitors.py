@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.food.site_log import QUARTER, with_quarter
@@ -21,12 +21,20 @@ _SKETCH_BITS = 14
 _COUNTED = {"visitors": "visitor_uuid", "users": "user_id"}
 
 
-def trails(logs: DataFrame, visitors: Sequence[str]) -> DataFrame:
-    """Return the events of some visitors, each visitor's numbered in time order."""
-    events = logs.where(F.col("visitor_uuid").isin(*visitors))
+def trails(logs: DataFrame, visitors: Sequence[str], events_per_task: int = 10_000) -> DataFrame:
+    """Return the events of some visitors, each visitor's numbered in time order.
+
+    Up to ``events_per_task`` events are numbered by a plain window, which answers soonest. More,
+    such as those of a monitoring probe, are spread over many tasks.
+    """
+    found = logs.where(F.col("visitor_uuid").isin(*visitors))
+    events = found.select("visitor_uuid", "event_name", "event_dt", "log_id")
     order = [F.col("event_dt").asc_nulls_last(), "log_id"]
-    trail = events.select("visitor_uuid", "event_name", "event_dt", "log_id")
-    numbered = number_within_groups(trail, "event_no", ["visitor_uuid"], order)
+    if events.count() <= events_per_task:
+        number = F.row_number().over(Window.partitionBy("visitor_uuid").orderBy(*order))
+        numbered = events.withColumn("event_no", number.cast("bigint"))
+    else:
+        numbered = number_within_groups(events, "event_no", ["visitor_uuid"], order)
     return numbered.select("visitor_uuid", "event_no", "event_name", "event_dt")
 
 

@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.food import orders, payments, preferences, queries, queries_sql, site_log, users
+from tallyhouse.food import (
+    orders,
+    payments,
+    preferences,
+    queries,
+    queries_sql,
+    site_log,
+    users,
+    visitors,
+)
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace
 from tests.support import brute_force
@@ -145,8 +153,14 @@ def test_the_lookup_layout_sorts_every_file_by_visitor(awkward, store):
     files = list(Path(store).rglob("*.parquet"))
     assert files
     for path in files:
-        visitors = pq.ParquetFile(path).read()["visitor_uuid"].drop_null().to_pylist()
-        assert all(earlier <= later for earlier, later in pairwise(visitors))
+        ids = pq.ParquetFile(path).read()["visitor_uuid"].drop_null().to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_long_trails_are_numbered_across_tasks(awkward):
+    logs = awkward.table("user_logs")
+    trails = visitors.trails(logs, visitors.busiest_and_last(logs), events_per_task=10)
+    awkward.assert_matches(trails, queries_sql.VISITOR_EVENTS)
 
 
 def test_identities_match_merging_link_by_link(datasets):
@@ -156,9 +170,9 @@ def test_identities_match_merging_link_by_link(datasets):
         expected = []
         nodes = {end for link in links for end in link}
         for group in set(brute_force.groups(nodes, links).values()):
-            visitors = [name for kind, name in group if kind == "v"]
-            summary = min(visitors), len(visitors), len(group) - len(visitors)
-            expected += [(visitor, *summary) for visitor in visitors]
+            browsers = [name for kind, name in group if kind == "v"]
+            summary = min(browsers), len(browsers), len(group) - len(browsers)
+            expected += [(browser, *summary) for browser in browsers]
         assert_same_rows(data.run(queries.visitor_identities).collect(), expected)
 
     check_each(datasets, check)

@@ -76,6 +76,14 @@ def test_a_cluster_must_name_a_shared_folder():
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_may_fall_back_on_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_scratch_tables_and_checkpoints_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert folder in session.materialise(spark.range(3)).inputFiles()[0]
