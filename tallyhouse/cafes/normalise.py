@@ -137,8 +137,8 @@ def unused_reports(reports: DataFrame, dropped: DataFrame) -> DataFrame:
     """Return the reports that are unusable or bear a dropped name, with the first ``reason``."""
     conflicts = dropped.withColumn("conflict", F.lit("cafe_name: type or position varies"))
     reason = F.coalesce(first_broken(report_rules()), "conflict").alias("reason")
-    judged = lookup(reports, conflicts, "cafe_name", "left").select(*reports.columns, reason)
-    return judged.where(F.col("reason").isNotNull())
+    vetted = lookup(reports, conflicts, "cafe_name", "left").select(*reports.columns, reason)
+    return vetted.where(F.col("reason").isNotNull())
 
 
 def key_conflicts(reports: DataFrame) -> DataFrame:

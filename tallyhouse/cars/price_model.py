@@ -27,7 +27,7 @@ _LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 1e9
 
 
 def priced_sales(raw: DataFrame) -> DataFrame:
-    """Keep the records that can be learnt from or judged."""
+    """Keep the records that can be learnt from or estimated."""
     is_priced = (F.col("price") > 0) & F.col("discount").between(0, 99)
     return raw.dropna(subset=["auto", "sale_date"]).where(is_priced)
 

@@ -33,8 +33,8 @@ def load_calls(staging: Namespace, write_calls: DataFrame) -> None:
     """Stage the CSV record of each new ``copy_car_sale`` call, or quarantine it if it is bad."""
     staging.create(STAGED_CALLS, *calls.CALL_TABLES)
     records = calls.pending(staging, write_calls, _CALL_NAME)
-    judged = materialise(strict_csv.parse_records(records, "args", SALE_RECORD))
-    staging.publish(STAGED_CALLS.append(calls.accepted(judged)), *calls.receipts(judged))
+    vetted = materialise(strict_csv.parse_records(records, "args", SALE_RECORD))
+    staging.publish(STAGED_CALLS.append(calls.accepted(vetted)), *calls.receipts(vetted))
 
 
 def call_outcomes(staging: Namespace) -> DataFrame:

@@ -40,9 +40,9 @@ def open_tables(service: Namespace, orders: DataFrame) -> None:
 def add_orders(service: Namespace, write_calls: DataFrame) -> None:
     """Append the unhandled ``add_order`` calls under consecutive ids, in ``call_id`` order."""
     pending = calls.pending(service, write_calls, "add_order")
-    judged = materialise(calls.with_arguments(pending, _ORDER_ARGUMENTS))
+    vetted = materialise(calls.with_arguments(pending, _ORDER_ARGUMENTS))
     first_id = service.next_key(ORDERS)
-    orders = calls.accepted(judged).drop("args").withColumnRenamed("called_at", "order_dt")
+    orders = calls.accepted(vetted).drop("args").withColumnRenamed("called_at", "order_dt")
     keyed = number_rows(orders, "order_id", ["call_id"], first_id)
 
     def check_new_ids(read: Reader) -> None:
@@ -50,7 +50,7 @@ def add_orders(service: Namespace, write_calls: DataFrame) -> None:
         key = Constraints.primary_key(ORDERS, "order_id")
         enforce([key], lambda table: read(table).where(is_new))
 
-    service.publish(ORDERS.append(keyed), *calls.receipts(judged), check=check_new_ids)
+    service.publish(ORDERS.append(keyed), *calls.receipts(vetted), check=check_new_ids)
 
 
 def added_orders(service: Namespace) -> DataFrame:

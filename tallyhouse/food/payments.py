@@ -43,11 +43,11 @@ def add_payments(service: Namespace, write_calls: DataFrame) -> None:
     Payment ids run on from the highest stored one, in ``call_id`` order. The order is not checked.
     """
     pending = calls.pending(service, write_calls, ADD_PAYMENT)
-    judged = materialise(calls.with_arguments(pending, _PAYMENT_ARGUMENTS))
-    requests = calls.accepted(judged).drop("args")
+    vetted = materialise(calls.with_arguments(pending, _PAYMENT_ARGUMENTS))
+    requests = calls.accepted(vetted).drop("args")
     payments = number_rows(requests, "payment_id", ["call_id"], service.next_key(PAYMENTS))
     statuses = requests.withColumns({"status_id": F.lit(PAID), "status_dt": F.col("called_at")})
-    service.publish(STATUSES.append(statuses), PAYMENTS.append(payments), *calls.receipts(judged))
+    service.publish(STATUSES.append(statuses), PAYMENTS.append(payments), *calls.receipts(vetted))
 
 
 def added_payments(service: Namespace) -> DataFrame:

@@ -131,7 +131,7 @@ def unpaid_orders(spark: SparkSession, data_dir: str, city_id: int | None = None
 
 
 def shortcut_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders that going by the highest status id misjudges."""
+    """Find the orders that going by the highest status id gets wrong."""
     return statuses.shortcut_differences(_statuses(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Where orders stand, judged from the log of their status changes.
+"""Where orders stand, going by the log of their status changes.
 
 "Current status" and "unpaid" each have two definitions in use: one by what the log says happened,
 and a shortcut by the highest status id. They differ when statuses step back or skip payment.

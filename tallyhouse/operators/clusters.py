@@ -3,7 +3,7 @@
 Space is cut into Earth-centred cubes so small that the points of one cube are all within a hop of
 each other. It remains to find which nearby cubes a hop links. Their bounding boxes rule most pairs
 out, one witness point of each rules many in, and sparse pairs compare their points. Crowded pairs
-that are then still in different clusters are cut into finer cubes and judged again. So a crowd is
+that are then still in different clusters are cut into finer cubes and tried again. So a crowd is
 never compared pair by pair.
 
 A *box* sums up a cube: its grid position ``cube``, its number of ``points``, a ``witness`` and its

@@ -76,8 +76,8 @@ def broken_rules(rows: DataFrame, rules: Iterable[RowRule], keep: Sequence[str])
         )
         for rule in rules
     ]
-    judged = rows.select(*keep, F.explode(F.array(*verdicts)).alias("broken"))
-    return judged.where(F.col("broken").isNotNull()).select(*keep, "broken.*")
+    vetted = rows.select(*keep, F.explode(F.array(*verdicts)).alias("broken"))
+    return vetted.where(F.col("broken").isNotNull()).select(*keep, "broken.*")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -23,14 +23,14 @@ _CUBE_GROWTH = 4.0
 # The point that is nearest over the surface has a chord at most this many times the shortest.
 _CHORD_SLACK = (ellipsoid.EQUATOR_RADIUS / ellipsoid.POLAR_RADIUS) ** 2
 _FLOAT_SLACK_METRES = 1e-7
-_CURVE_BITS = 30
+_CURVE_BITS = 20
 
 
 def nearest_neighbours(points: DataFrame) -> DataFrame:
     """Return ``id``, ``kind``, ``neighbour`` and ``distance``; the last two are null if alone."""
     sites = _sites(points)
     searched = _search(sites.where(F.col("occupants") == 1), sites)
-    return union_all([searched, *_flatmates(points, sites)])
+    return union_all([searched, *_coincident(points, sites)])
 
 
 def closest_pair(points: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def closest_pair(points: DataFrame) -> DataFrame:
     if occupants == 1:
         pairs = _search(sites.withColumn("reach", F.lit(reach)), sites).dropna(subset="neighbour")
     else:
-        pairs, _ = _flatmates(points, sites)
+        pairs, _ = _coincident(points, sites)
     return pairs.orderBy("distance", "id", "neighbour").limit(1)
 
 
@@ -49,7 +49,8 @@ def _sites(points: DataFrame) -> DataFrame:
     sites = (
         points.groupBy("kind", "point")
         .agg(F.min("id").alias("id"), F.count("*").alias("occupants"))
-        .withColumns(geodesy.cartesian(F.col("point")) | _curve_position(F.col("point")))
+        .withColumns(geodesy.cartesian(F.col("point")))
+        .withColumns(_curve_position())
     )
     curve = ["curve", "fine_curve"]
     stretches = sites.repartitionByRange("kind", *curve).withColumn("part", F.spark_partition_id())
@@ -61,17 +62,17 @@ def _sites(points: DataFrame) -> DataFrame:
     return materialise(stretches.withColumn("reach", reach).drop("part", *curve))
 
 
-def _curve_position(point: Column) -> dict[str, Column]:
-    """Interleave the bits of longitude and latitude into two sort keys, coarse and fine."""
-    cells = [(point[name] + 180) / 360 * 2**_CURVE_BITS for name in ("lon", "lat")]
+def _curve_position() -> dict[str, Column]:
+    """Interleave the bits of the coordinates into two sort keys, coarse and fine."""
+    cells = [(F.col(axis) / ellipsoid.EQUATOR_RADIUS + 1) / 2 * 2**_CURVE_BITS for axis in _AXES]
 
-    def interleave(first: Column, second: Column) -> Column:
-        # Binary digits read in base 4 leave every other bit free.
-        high, low = (F.conv(F.bin(F.floor(part)), 4, 10).cast("bigint") for part in (first, second))
-        return 2 * high + low
+    def interleave(parts: list[Column]) -> Column:
+        # Binary digits read in base 8 leave two free bits after each one.
+        x, y, z = (F.conv(F.bin(F.floor(part)), 8, 10).cast("bigint") for part in parts)
+        return 4 * x + 2 * y + z
 
     within_cells = [cell % 1 * 2**_CURVE_BITS for cell in cells]
-    return {"curve": interleave(*cells), "fine_curve": interleave(*within_cells)}
+    return {"curve": interleave(cells), "fine_curve": interleave(within_cells)}
 
 
 def _chord_to(other: dict[str, Column]) -> Column:
@@ -103,7 +104,7 @@ def _search(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _flatmates(points: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _coincident(points: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pair off equal points: the first of a site with the second, and the rest with the first."""
     shared = sites.where(F.col("occupants") > 1).select("kind", "point", F.col("id").alias("first"))
     others = lookup(points, shared, ["kind", "point"]).where(F.col("id") != F.col("first"))

@@ -54,18 +54,18 @@ def with_arguments(calls: DataFrame, arguments: Arguments) -> DataFrame:
         is_unreadable = strict_json.is_given(document[name]) & F.col(name).isNull()
         reason = reason.when(is_unreadable, f"bad {name}")
 
-    judged = parsed.withColumns(values).withColumn("reason", reason)
+    vetted = parsed.withColumns(values).withColumn("reason", reason)
     fitting = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in arguments)
-    return judged.select(*calls.columns, *fitting, "reason")
+    return vetted.select(*calls.columns, *fitting, "reason")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(vetted: DataFrame) -> DataFrame:
     """Keep the rows that have no ``reason`` against them."""
-    return judged.where(F.col("reason").isNull())
+    return vetted.where(F.col("reason").isNull())
 
 
-def receipts(*judged: DataFrame) -> list[Write]:
+def receipts(*vetted: DataFrame) -> list[Write]:
     """Return the writes that mark calls as handled and quarantine those with a ``reason``."""
-    handled = union_all(map(REJECTED_CALLS.conform, judged))
+    handled = union_all(map(REJECTED_CALLS.conform, vetted))
     rejected = handled.where(F.col("reason").isNotNull())
     return [HANDLED_CALLS.append(handled), REJECTED_CALLS.append(rejected)]

@@ -66,9 +66,9 @@ def parse_records(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
         is_needed = F.col(f"_{name}").isNotNull() | F.lit(name in layout.required)
         reason = reason.when(is_needed & F.col(name).isNull(), f"bad {name}")
 
-    judged = split.withColumns(texts).withColumns(values).withColumn("reason", reason)
+    vetted = split.withColumns(texts).withColumns(values).withColumn("reason", reason)
     fitting = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in values)
-    return judged.select(*rows.columns, *fitting, "reason")
+    return vetted.select(*rows.columns, *fitting, "reason")
 
 
 def read_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

@@ -48,8 +48,8 @@ def read_rate_updates(rows: DataFrame) -> DataFrame:
 
 def read_indexations(rows: DataFrame) -> DataFrame:
     """Add ``percent``, which must be given."""
-    judged = calls.with_arguments(rows, {"percent": _percent_within(MAX_CHANGE - LOW_RATE_EXTRA)})
-    return _require(judged, "percent")
+    vetted = calls.with_arguments(rows, {"percent": _percent_within(MAX_CHANGE - LOW_RATE_EXTRA)})
+    return _require(vetted, "percent")
 
 
 def read_employee_saves(rows: DataFrame) -> DataFrame:
@@ -110,6 +110,6 @@ def _percent_within(limit: int) -> Callable[[Column], Column]:
     return read
 
 
-def _require(judged: DataFrame, field: str) -> DataFrame:
+def _require(vetted: DataFrame, field: str) -> DataFrame:
     missing = F.when(F.col(field).isNull(), f"no {field}")
-    return judged.withColumn("reason", F.coalesce("reason", missing))
+    return vetted.withColumn("reason", F.coalesce("reason", missing))

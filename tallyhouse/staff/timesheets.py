@@ -41,7 +41,7 @@ def entry_writes(
 ) -> list[Write]:
     """Return the writes that apply the unhandled ``log_work`` calls."""
     pending = arguments.read_pending(office, write_calls, LOG_WORK)
-    entries = measured(judge_entries(pending, as_they_stand(office.read(PROJECTS)), review_stale))
+    entries = measured(vet_entries(pending, as_they_stand(office.read(PROJECTS)), review_stale))
     logged = _log_write(office, _worked(entries))
     return [logged, ENTRY_OUTCOMES.append(entries), *calls.receipts(entries)]
 
@@ -50,7 +50,7 @@ def closing_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled ``close_project`` calls."""
     pending = arguments.read_pending(office, write_calls, CLOSE_PROJECT)
     projects = measured(_with_first_closing(office.read(PROJECTS), pending))
-    closings = _judge_closings(pending, projects)
+    closings = _vet_closings(pending, projects)
     return [
         _log_write(office, _bonuses(projects, office.read(WORK_LOGS))),
         _project_write(projects),
@@ -63,8 +63,8 @@ def replay_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled calls of both kinds in ``call_id`` order."""
     entries, closings = arguments.read_each(office, write_calls, LOG_WORK, CLOSE_PROJECT)
     projects = measured(_with_first_closing(office.read(PROJECTS), closings))
-    entries = measured(judge_entries(entries, projects))
-    closings = _judge_closings(closings, projects)
+    entries = measured(vet_entries(entries, projects))
+    closings = _vet_closings(closings, projects)
     worked = _worked(entries)
     logs = office.read(WORK_LOGS).unionByName(worked, allowMissingColumns=True)
     return [
@@ -77,11 +77,11 @@ def replay_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
 
 
 def as_they_stand(projects: DataFrame) -> DataFrame:
-    """Prepare projects for ``judge_entries`` when no call closes any of them."""
+    """Prepare projects for ``vet_entries`` when no call closes any of them."""
     return projects.withColumn("closed_by", F.lit(None).cast("bigint"))
 
 
-def judge_entries(entries: DataFrame, projects: DataFrame, review_stale: bool = False) -> DataFrame:
+def vet_entries(entries: DataFrame, projects: DataFrame, review_stale: bool = False) -> DataFrame:
     """Add each entry's ``outcome`` and, if it is accepted, ``required_review``.
 
     ``projects.closed_by`` is the call, if any, after which a project is closed. Unknown projects
@@ -101,8 +101,8 @@ def judge_entries(entries: DataFrame, projects: DataFrame, review_stale: bool =
     has_odd_date = (~is_recent | (day > today)) if review_stale else is_recent
     is_doubtful = (hours > REVIEW_HOURS) | has_odd_date
     review = F.when(F.col("outcome") == "accepted", F.coalesce(is_doubtful, F.lit(False)))
-    judged = lookup(entries, closed, "project_id", "left").withColumn("outcome", outcome)
-    return _refuse_unless(judged, "accepted").withColumn("required_review", review)
+    vetted = lookup(entries, closed, "project_id", "left").withColumn("outcome", outcome)
+    return _refuse_unless(vetted, "accepted").withColumn("required_review", review)
 
 
 def closing_report(office: Namespace) -> DataFrame:
@@ -150,19 +150,19 @@ def _with_first_closing(projects: DataFrame, closings: DataFrame) -> DataFrame:
     return asked.withColumn("closed_by", F.when(~_was_closed(), F.col("closed_by")))
 
 
-def _judge_closings(closings: DataFrame, projects: DataFrame) -> DataFrame:
+def _vet_closings(closings: DataFrame, projects: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("closed_by") == F.col("call_id"), "closed")
         .when(_was_closed() | _closes_now(), "already_closed")
         .otherwise("unknown")
     )
-    judged = lookup(closings, projects, "project_id", "left").withColumn("outcome", outcome)
-    return _refuse_unless(judged, "closed")
+    vetted = lookup(closings, projects, "project_id", "left").withColumn("outcome", outcome)
+    return _refuse_unless(vetted, "closed")
 
 
-def _refuse_unless(judged: DataFrame, success: str) -> DataFrame:
+def _refuse_unless(vetted: DataFrame, success: str) -> DataFrame:
     refusal = F.when(F.col("outcome") != success, F.col("outcome"))
-    return judged.withColumn("reason", F.coalesce("reason", refusal))
+    return vetted.withColumn("reason", F.coalesce("reason", refusal))
 
 
 def _bonuses(projects: DataFrame, logs: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def track_city_sales(
     )
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        if number != service.marks.get(mark):
+        if number > service.marks.get(mark, -1):
             totals = (F.sum(name).alias(name) for name in ("order_count", "sales_sum"))
             merged = service.read(CITY_SALES).unionByName(batch).groupBy("order_day", "city_id")
             service.publish(CITY_SALES.replace(merged.agg(*totals)), marks={mark: number})

@@ -33,7 +33,7 @@ def validate_entries(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         pending = arguments.read_pending(office, batch, LOG_WORK)
-        entries = timesheets.judge_entries(pending, timesheets.as_they_stand(projects))
+        entries = timesheets.vet_entries(pending, timesheets.as_they_stand(projects))
         office.publish(ENTRY_OUTCOMES.append(entries), *calls.receipts(entries))
 
     return runner.start(office, LOG_WORK, calls.named(write_calls, LOG_WORK), apply_batch, every)

@@ -54,12 +54,14 @@ class Dataset:
 
 
 def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
-    """Add one Parquet file of ``rows`` to a raw table."""
+    """Add one Parquet file of ``rows`` to a raw table, so that a stream never sees half of it."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+    draft = table / "_draft"
+    pq.write_table(content, draft)
+    draft.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_dataset(

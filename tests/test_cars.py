@@ -132,7 +132,7 @@ def test_price_estimates_are_positive_for_any_input(datasets):
     check_each(datasets, check)
 
 
-def test_price_estimates_ignore_the_prices_being_judged(given):
+def test_price_estimates_ignore_the_prices_being_estimated(given):
     later = date(2023, 6, 1)
     unseen = sale(3, "Unseen X, red", day=later)
     sales = [sale(1), sale(2, day=later), sale(9000, day=later), unseen]

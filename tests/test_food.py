@@ -91,6 +91,12 @@ def test_filters_reach_the_scan(usual, entry_point, pushed):
     assert pushed in executed_plan(usual.run(entry_point))
 
 
+@pytest.mark.parametrize("entry_point", [queries.status_latest, queries.sales_ledger])
+def test_salted_joins_leave_the_order_lines_unread(awkward, entry_point):
+    plan = executed_plan(awkward.run(entry_point))
+    assert "_salt" in plan and "order_items" not in plan
+
+
 def test_bestsellers_read_the_orders_once(usual):
     result = usual.run(queries.bestsellers_by_item)
     result.collect()

@@ -31,6 +31,7 @@ def places(datasets, spread, tmp_path_factory):
     for east, radius in crowds:
         points += [(east + rng.gauss(0, radius), rng.gauss(0, radius)) for _ in range(120)]
     points += [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(60)]
+    points += [(rng.uniform(-180, 180), 90 - rng.uniform(1e-6, 1e-3)) for _ in range(40)]
     kinds = ["bar", "pizzeria"]
     rows = [report(f"c{n}", rng.choice(kinds), *point) for n, point in enumerate(points)]
     tables = {"cafe_reports": rows, "districts": awkward.DISTRICTS}

@@ -103,6 +103,13 @@ def test_csv_round_trip_across_file_splits(spread, tmp_path):
     assert_same_rows(strict_csv.read_csv(splitting, f"{tmp_path}/out", LAYOUT).collect(), rows)
 
 
+def test_a_stray_quote_fails_before_it_swallows_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(strict_csv, "_MAX_RECORD_BYTES", 100)
+    Path(tmp_path, "a.csv").write_text('id,text,price,day\n1,"a,1,null\n' + "2,b,1,null\n" * 20)
+    with pytest.raises(ValueError, match="open quote in .*a.csv"):
+        strict_csv.read_csv(spark, str(tmp_path), LAYOUT)
+
+
 def test_csv_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     content = "id,text,price,day\r\n1,é,1.005,null\r\n"
     Path(tmp_path, "a.csv").write_bytes(content.encode("utf-8-sig"))

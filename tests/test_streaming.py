@@ -1,13 +1,15 @@
 """A stream ends up with the batch result, whatever the arrival order, batches and stops."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import cli
 from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import food, queries, queries_sql
 from tests.support.awkward import Tables
 from tests.support.datasets import add_file
@@ -53,3 +55,21 @@ def test_a_status_batch_leaves_the_files_of_distant_orders_alone(given, store):
     before = files()
     add_file(data.folder, "order_statuses", [(5_000_000, 1, datetime(2023, 1, 1))])
     assert before < files()
+
+
+def test_a_running_stream_takes_up_new_files_batch_by_batch(given, store):
+    def order(order_id):
+        return order_id, datetime(2023, 1, 1), None, None, 7, None, None, Decimal(10)
+
+    data = given(food_orders=[order(1)])
+    orders = stream_table(data.spark, str(data.folder), "food_orders", files_per_batch=1)
+    stream = food.track_city_sales(Namespace(data.spark, store), orders, every="1 second")
+    try:
+        stream.processAllAvailable()
+        for order_id in (2, 3):
+            add_file(data.folder, "food_orders", [order(order_id)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    totals = Namespace(data.spark, store).read(food.CITY_SALES).collect()
+    assert totals == [(date(2023, 1, 1), 7, 3, 30)]
