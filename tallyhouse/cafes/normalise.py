@@ -111,8 +111,8 @@ def dropped_names(reports: DataFrame) -> DataFrame:
 
 
 def without(reports: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Leave out the reports that bear one of the ``dropped_names``."""
-    return lookup(reports, dropped, "cafe_name", "left_anti")
+    """Leave out the menus, and the reports that bear one of the ``dropped_names``."""
+    return lookup(reports.drop("menu"), dropped, "cafe_name", "left_anti")
 
 
 def sales_writes(reports: DataFrame, dropped: DataFrame) -> list[Write]:

@@ -27,9 +27,9 @@ _LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 1e9
 
 
 def priced_sales(raw: DataFrame) -> DataFrame:
-    """Keep the records that can be learnt from or estimated."""
+    """Keep the records that can be learnt from or estimated, without their buyers."""
     is_priced = (F.col("price") > 0) & F.col("discount").between(0, 99)
-    return raw.dropna(subset=["auto", "sale_date"]).where(is_priced)
+    return raw.drop("person", "phone").dropna(subset=["auto", "sale_date"]).where(is_priced)
 
 
 def fit(sales: DataFrame) -> DataFrame:

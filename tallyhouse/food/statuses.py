@@ -31,7 +31,8 @@ def latest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Return each order with every named status row that has its latest time."""
     times = statuses.groupBy("order_id").agg(F.max("status_dt").alias("status_dt"))
     heads, moment = orders.select(*_ORDER), ["order_id", "status_dt"]
-    latest = lookup(_named(statuses), heads.join(times, "order_id"), moment, made_of=[heads, times])
+    named = _named(statuses).select(*moment, "status_name")
+    latest = lookup(named, heads.join(times, "order_id"), moment, made_of=[heads, times])
     return latest.select(*_ORDER, "status_name")
 
 

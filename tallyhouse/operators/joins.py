@@ -27,7 +27,8 @@ def lookup(
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond that, one pass
     over the fact keys finds the hot ones. Their facts are salted over all shuffle partitions, and
-    only their dimension rows are repeated for each salt.
+    only their dimension rows are repeated for each salt. The salt reads every column of the facts,
+    so drop wide columns that are not needed first.
 
     Args:
         made_of: If the dimension joins some tables one to one, those tables. Their sizes add up to
@@ -41,8 +42,8 @@ def lookup(
     hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key_hash.isin(hot_hashes), partitions * _SALTS_PER_PARTITION).otherwise(1)
-    # The salt repeats on a retry, and the source partition in it parts even identical rows.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *keys), salts))
+    # Unlike a random salt, this is the same on a retry. The partition id parts identical rows.
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

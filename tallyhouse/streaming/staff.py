@@ -87,6 +87,7 @@ def _rates_after(
         F.min("call_id").alias("first_new"), F.max("call_id").alias("last_new")
     )
     first_rates = employees.select("employee_id", F.col("rate").alias("first_rate"))
+    # This is null for someone's first steps, which have nothing to carry on from or to redo.
     carries_on = F.col("last_call") < F.col("first_new")
     opening = materialise(
         touched.join(first_rates, "employee_id")

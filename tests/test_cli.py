@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,8 @@ from tallyhouse import cli
 from tallyhouse.staff import queries as staff
 from tests.support.datasets import assert_same_rows
 
+JOB_LIST = Path(__file__).parents[1] / "JOBS.md"
+
 
 def test_options_reach_the_job_and_its_result_is_written(usual, tmp_path):
     output = str(tmp_path / "pay")
@@ -30,9 +33,11 @@ def test_sql_reaches_raw_tables_stored_tables_and_routines(usual, store, capsys)
 
 
 @pytest.mark.parametrize("area", cli.AREAS)
-def test_help_lists_every_command(area, capsys):
+def test_the_help_and_the_job_list_name_every_command(area, capsys):
     with pytest.raises(SystemExit):
         cli.main([area, "--help"])
-    listing = capsys.readouterr().out
+    shown, listed = capsys.readouterr().out, JOB_LIST.read_text()
     for module in cli.AREAS[area]:
-        assert all(f.__name__.replace("_", "-") in listing for f in cli.entry_points(module))
+        for entry_point in cli.entry_points(module):
+            command = entry_point.__name__.replace("_", "-")
+            assert command in shown and f"`{command}`" in listed

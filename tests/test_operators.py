@@ -41,6 +41,11 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(skewed, spread):
     assert "Broadcast" not in executed_plan(joined)
 
 
+def test_lookup_spreads_a_hot_key_that_comes_from_one_partition(skewed, spread):
+    joined = lookup(skewed.repartition(3, "key"), spread.range(700).toDF("key"), "key")
+    assert largest_partition_share(joined) < 0.55
+
+
 def test_lookup_broadcasts_a_small_dimension(spark):
     assert "BroadcastHashJoin" in executed_plan(lookup(spark.range(10**9), spark.range(5), "id"))
 
