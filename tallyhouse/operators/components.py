@@ -56,16 +56,16 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
 
 
 def _neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
-    """Gather each node's edges in one partition. Rebalancing splits those of a hub.
+    """List each edge in both directions, sorted.
 
-    The edges are sorted, so a repeated task cuts the same batches and names the same pieces.
+    Sorting keeps a node's edges together but splits those of a hub over several tasks. It also
+    makes a repeated task cut the same batches, and so name the same pieces.
     """
     ends = F.array(*edges.columns)
     directed = edges.select(F.explode(F.array(ends, F.reverse(ends))).alias("ends"))
     return (
         directed.select(F.col("ends")[0].alias("source"), F.col("ends")[1].alias("target"))
         .distinct()
-        .hint("rebalance", "source")
-        .sortWithinPartitions("source", "target")
+        .orderBy("source", "target")
         .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
     )
