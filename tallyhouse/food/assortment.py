@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.food import orders, prices
+from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.identifiers import name_uuid
 from tallyhouse.operators.changes import snapshot_diff
 from tallyhouse.operators.numbering import number_rows
@@ -89,10 +90,11 @@ def city_favourites(spark: SparkSession, data_dir: str, places: int = 3) -> Data
     return top_per_group(quantities, ["city_id"], order, places)
 
 
-def unordered_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dishes that nobody has ever ordered."""
+def unordered_dishes(spark: SparkSession, data_dir: str, since: date = _YEAR_BEFORE) -> DataFrame:
+    """List the dishes that nobody has ordered since a day, as candidates for delisting."""
     dishes = _dishes(spark, data_dir).select("dish_id", "dish_name", "partner_id")
-    return dishes.join(_quantities(_orders(spark, data_dir)), "dish_id", "left_anti")
+    recent = _orders(spark, data_dir).where(F.col("order_dt") >= midnight(F.lit(since)))
+    return dishes.join(_quantities(recent), "dish_id", "left_anti")
 
 
 def demand_by_partner_type(spark: SparkSession, data_dir: str) -> DataFrame:

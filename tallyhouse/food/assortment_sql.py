@@ -59,7 +59,8 @@ QUALIFY place <= 3
 """
 
 UNORDERED_DISHES = f"""
-SELECT dish_id, dish_name, partner_id FROM dishes ANTI JOIN {ORDER_LINES} ON dish_id = item
+SELECT dish_id, dish_name, partner_id
+FROM dishes ANTI JOIN {ORDER_LINES} ON dish_id = item AND order_dt >= TIMESTAMP '2022-12-31'
 """
 
 DEMAND_BY_PARTNER_TYPE = f"""

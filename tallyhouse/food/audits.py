@@ -55,8 +55,8 @@ def clean_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_statuses").distinct()
 
 
-def contradictory_endings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders that the status log calls both delivered and cancelled."""
+def order_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell when each ended order was delivered or cancelled; having both is a contradiction."""
     status, time = F.col("status_id"), F.col("status_dt")
     return (
         read_table(spark, data_dir, "order_statuses")
@@ -66,7 +66,7 @@ def contradictory_endings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(status == statuses.DELIVERED, time)).alias("delivered_dt"),
             F.max(F.when(status == statuses.CANCELLED, time)).alias("cancelled_dt"),
         )
-        .dropna()
+        .dropna(subset="order_id")
     )
 
 

@@ -32,14 +32,11 @@ WHERE total_cost <= 0 OR discount < 0 OR discount > total_cost OR final_cost < 0
 
 CLEAN_STATUS_LOG = "SELECT * FROM order_statuses GROUP BY ALL"
 
-CONTRADICTORY_ENDINGS = """
-WITH endings AS (
-    SELECT order_id, status_id, max(status_dt) AS status_dt
-    FROM order_statuses WHERE status_dt IS NOT NULL GROUP BY ALL
-)
-SELECT order_id, delivered.status_dt AS delivered_dt, cancelled.status_dt AS cancelled_dt
-FROM endings AS delivered JOIN endings AS cancelled USING (order_id)
-WHERE delivered.status_id = 5 AND cancelled.status_id = 6
+ORDER_ENDINGS = """
+SELECT order_id, max(status_dt) FILTER (status_id = 5) AS delivered_dt,
+    max(status_dt) FILTER (status_id = 6) AS cancelled_dt
+FROM order_statuses WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING bool_or(status_id BETWEEN 5 AND 6)
 """
 
 DAILY_ERRORS = """
