@@ -1,17 +1,18 @@
 """Joins from a large table, whose keys may be heavily skewed, to a dimension of any size."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialise
+from tallyhouse.session import materialise, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-# A key is hot from this share of the rows on, so there are never more than 200 hot keys.
-_HOT_SHARE = 0.005
+# Any key beyond the most frequent 200 holds less than 0.5% of the rows.
+_MOST_HOT_KEYS = 200
 # Salts fall on partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 4
 
@@ -26,9 +27,9 @@ def lookup(
     """Equi-join ``facts`` to ``dimension`` without sending a hot key to one task.
 
     A dimension within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond that, one pass
-    over the fact keys finds the hot ones. Their facts are salted over all shuffle partitions, and
-    only their dimension rows are repeated for each salt. The salt reads every column of the facts,
-    so drop wide columns that are not needed first.
+    counts the fact keys. A key that would fill half a partition is salted in proportion to its
+    count, and only its dimension rows are repeated. Without such a key this is a plain join. The
+    salt reads every column of the facts, so drop wide columns that are not needed first.
 
     Args:
         made_of: If the dimension joins some tables one to one, those tables. Their sizes add up to
@@ -39,13 +40,16 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    hot_hashes = facts.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), partitions * _SALTS_PER_PARTITION).otherwise(1)
+    hot = _salt_counts(facts, key_hash)
+    if not hot:
+        return facts.join(dimension, keys, how)
+
+    salts_by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
     # Unlike a random salt, this is the same on a retry. The partition id parts identical rows.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), "*"), salts)).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -57,6 +61,18 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if _fit_broadcast([rows]) else materialise(rows)
 
 
+def _salt_counts(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Map the hash of each hot key to the number of salts that it needs."""
+    counts = facts.select(key_hash.alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
+    partition_size = largest.pop(None, 0) / shuffle_partitions(facts.sparkSession)
+    return {
+        key: min(count, ceil(_SALTS_PER_PARTITION * count / partition_size))
+        for key, count in largest.items()
+        if count > max(partition_size / 2, 1)
+    }
+
+
 def _fit_broadcast(tables: Sequence[DataFrame]) -> bool:
     settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
     plans = (rows._jdf.queryExecution().optimizedPlan() for rows in tables)

@@ -33,13 +33,16 @@ def _pieces(edges: pa.Table) -> pa.RecordBatch:
     drawn = np.argsort(lots)
     sources, targets = np.split(np.argsort(drawn)[codes], 2)
     nodes = ends.dictionary.take(drawn)
-    piece = nodes.take(_smallest_connected(sources, targets, size))
+    piece = nodes.take(smallest_connected(sources, targets, size))
     is_home = np.bincount(sources, minlength=size) > 0
     return pa.record_batch({"node": nodes, "piece": piece, "is_home": is_home})
 
 
-def _smallest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
-    """Hang larger roots under smaller ones and flatten the trees, until no edge joins two."""
+def smallest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """Give each of ``size`` numbered nodes the smallest node that the edges connect it to.
+
+    Larger roots are hung under smaller ones and the trees flattened, until no edge joins two.
+    """
     root = np.arange(size)
     while (apart := root[sources] != root[targets]).any():
         sources, targets = root[sources[apart]], root[targets[apart]]

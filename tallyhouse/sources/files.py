@@ -13,6 +13,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Return the root with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def children(self, path: str) -> list[str]:
         """List the visible names inside ``path`` in order; none if it does not exist."""
         folder = self._locate(path)
