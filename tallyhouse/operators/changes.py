@@ -6,12 +6,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REPEATS_AT_ONCE = 1 << 16
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Turn each row into ``count`` rows, at least one, without building an array of that size."""
+    firsts = F.sequence(F.lit(1), F.col(count), F.lit(_REPEATS_AT_ONCE))
+    last = F.least(F.col("_first") + _REPEATS_AT_ONCE - 1, F.col(count))
+    blocks = rows.withColumn("_first", F.explode(firsts))
+    return blocks.withColumn(count, F.explode(F.sequence("_first", last))).drop("_first", count)
+
+
 def update_rows(rows: DataFrame, where: Column, values: Mapping[str, Column]) -> DataFrame:
     """Assign ``values`` in the rows that meet ``where``. All expressions see the old row."""
     return rows.withColumns(
