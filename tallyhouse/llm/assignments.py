@@ -88,27 +88,28 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         while target := _TARGET.search(text, position, end):
             name, position = _plain(target[target.lastindex]), target.end()
             parts = [constants.get(name, Value())] if target[0].rstrip().endswith("+=") else []
-            for term in _terms(text, position, end):
-                parts.append(_evaluate(term, constants))
-                position = term.end()
-                if term.re is _STRING:
-                    regions.append(term.span(term.lastindex))
+            terms, position = _terms(text, position, end)
+            parts += [_evaluate(term, constants) for term in terms]
+            regions += [term.span(term.lastindex) for term in terms if term.re is _STRING]
             constants[name] = Value.joined(parts)
             yield name, constants[name]
 
 
-def _terms(text: str, position: int, end: int) -> Iterator[re.Match]:
-    """Yield joined strings and words, up to a call, a subscript or another target."""
+def _terms(text: str, position: int, end: int) -> tuple[list[re.Match], int]:
+    """Read joined strings and words up to a call, a subscript or another target; tell how far."""
+    terms = []
     while term := _STRING.match(text, position, end) or _BARE.match(text, position, end):
-        is_target = _TARGET.match(text, position, end)
-        if term.re is _BARE and (
-            text.startswith(("(", "["), term.end()) or is_target and is_target.end() > term.end()
-        ):
-            return
-        yield term
-        if not (joiner := _JOINER.match(text, term.end(), end)):
-            return
+        inner = _TARGET.match(text, position, end)
+        if inner and (inner.end() > term.end() or _STRING.match(text, inner.end(), end)):
+            break
+        position = term.end()
+        if term.re is _BARE and text.startswith(("(", "["), position):
+            break
+        terms.append(term)
+        if not (joiner := _JOINER.match(text, position, end)):
+            break
         position = joiner.end()
+    return terms, position
 
 
 def _evaluate(term: re.Match, constants: Constants) -> Value:

@@ -52,7 +52,9 @@ def total_counts(pages: DataFrame) -> dict[str, np.ndarray]:
         yield _page_rows(key[0].as_py(), [key[1].as_py()], [total])
 
     totals: dict[str, list[np.ndarray]] = {}
-    for key, _, blob in sorted(pages.groupBy("key", "page").applyInArrow(add, COUNT_PAGES).collect()):
+    for key, _, blob in sorted(
+        pages.groupBy("key", "page").applyInArrow(add, COUNT_PAGES).collect()
+    ):
         totals.setdefault(key, []).extend(unpack(blob))
     return {key: np.concatenate(parts) for key, parts in totals.items()}
 

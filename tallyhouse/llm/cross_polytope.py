@@ -118,7 +118,7 @@ def probe_keys(vectors: np.ndarray, search: Search) -> np.ndarray:
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
-    """Apply the unscaled Walsh-Hadamard transform, in place, to columns of a power-of-two length."""
+    """Apply the unscaled Walsh-Hadamard transform, in place, to columns of length 2**k."""
     blocks = len(columns) // 2
     while blocks:
         first, second = columns.reshape(blocks, 2, -1).swapaxes(0, 1)
@@ -142,7 +142,9 @@ def _is_comparable() -> Column:
 def _search(nodes: DataFrame, search: Search) -> DataFrame:
     """Return each node's ``partners`` and ``root`` in every tile that has links of it."""
     embedding = F.col("content.embedding")
-    keys = apply_kernel(partial(_key_lists, search), embedding, "array<bigint>", _COMPONENTS_AT_ONCE)
+    keys = apply_kernel(
+        partial(_key_lists, search), embedding, "array<bigint>", _COMPONENTS_AT_ONCE
+    )
     spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
     keyed = materialise(spread.select("node", "copies", "content.*", keys.alias("keys")))
     probe = F.col("place") % search.probes
@@ -187,7 +189,9 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
 
 def _verify(search: Search, tiles: Tiles) -> Batches:
     """Count each link once: where the smaller node seeks the greater, in the first such table."""
-    nodes, copies, tables, seeks, resides = map(tiles.column, ["node", "copies", "table", "seeks", "resides"])
+    nodes, copies, tables, seeks, resides = map(
+        tiles.column, ["node", "copies", "table", "seeks", "resides"]
+    )
     labels = tiles.rows["label"].dictionary_encode().indices.to_numpy()
     embeddings = Ragged.from_arrow(tiles.rows["embedding"])
     keys = Ragged.from_arrow(tiles.rows["keys"]).values.reshape(len(nodes), search.tables, -1)
@@ -216,4 +220,6 @@ def _verify(search: Search, tiles: Tiles) -> Batches:
         sources, targets = np.nonzero(linked)
         roots[tile] = start + smallest_connected(left[sources], right[targets], stop - start)
     found = partners > 0
-    yield pa.record_batch({"node": nodes[found], "root": nodes[roots[found]], "partners": partners[found]})
+    yield pa.record_batch(
+        {"node": nodes[found], "root": nodes[roots[found]], "partners": partners[found]}
+    )

@@ -55,7 +55,9 @@ class Codes:
         self._size, self.levels = shapes[0][1], []
         for number, (width, count) in enumerate(shapes, 1):
             blocks = 0 if number == depth else _blocks(count)
-            bounds = position + offsets_of([-(-count // (64 // width)), blocks * _BLOCK_WORDS, blocks])
+            bounds = position + offsets_of(
+                [-(-count // (64 // width)), blocks * _BLOCK_WORDS, blocks]
+            )
             self.levels.append(Level(width, *np.split(words, bounds)[1:-1]))
             position = bounds[-1]
         if position != len(words):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import survivors, text_digest, whole_text
+from tallyhouse.operators.changes import repeat_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
 
@@ -50,16 +51,13 @@ def find_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     keep_id = F.coalesce("keep_id", "doc_id")
-    return (
-        lookup(documents, materialise(groups), "recipe", "left")
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        .select(
-            "doc_id",
-            keep_id.alias("keep_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-            keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-            "text_sha256",
-        )
+    grouped = lookup(documents, materialise(groups), "recipe", "left").drop("recipe")
+    return repeat_rows(grouped, "repeats").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_sha256",
     )
 
 

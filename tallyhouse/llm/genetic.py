@@ -23,7 +23,9 @@ class Island:
         self._lengths, self._capacity = lengths.astype(np.int64), capacity
         self._random = np.random.default_rng(seed)
         # The items need their total length, and no two of over half a bin can share one.
-        self._fewest_bins = max(-(-self._lengths.sum() // capacity), (2 * self._lengths > capacity).sum())
+        self._fewest_bins = max(
+            -(-self._lengths.sum() // capacity), (2 * self._lengths > capacity).sum()
+        )
 
     def found(self, size: int) -> list[np.ndarray]:
         """Start with best fit by decreasing length, and with blurred versions of that order."""

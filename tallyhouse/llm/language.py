@@ -25,7 +25,13 @@ UNDETERMINED = "und"
 
 # The main Unicode blocks of each script. Letters elsewhere form one further script.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x2FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "Latin": [
+        (0x41, 0x2FF),
+        (0x1E00, 0x1EFF),
+        (0x2C60, 0x2C7F),
+        (0xA720, 0xA7FF),
+        (0xFF21, 0xFF5A),
+    ],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F), (0xA640, 0xA69F)],
     "Armenian": [(0x530, 0x58F)],
@@ -54,8 +60,8 @@ _BACKGROUND = 0.01
 _EXCLUDED = -1e4
 # Bounds the table of words by languages that a task holds.
 _TEXT_BYTES_BY_LANGUAGES = 16 << 20
-_FINDINGS = """
-    lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"""
+_SPANS = "array<struct<start: bigint, end: bigint, lang: string>>"
+_FINDINGS = f"struct<lang_pred: string, score: double, spans: {_SPANS}>"
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,9 @@ def train(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     other columns are ignored. An empty table gives a model that knows no language. The model takes
     half a megabyte per language and is broadcast, so more than ``max_languages`` are refused.
     """
-    examples = docs.where(F.col("lang") != UNDETERMINED).select("lang", readable_text().alias("text"))
+    examples = docs.where(F.col("lang") != UNDETERMINED).select(
+        "lang", readable_text().alias("text")
+    )
     if examples.select("lang").distinct().count() > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
     alphabet = PerWorker(docs.sparkSession, _Alphabet)
@@ -162,9 +170,13 @@ class _Words(NamedTuple):
 
     def counts(self) -> np.ndarray:
         """Count letters by script, and then n-grams."""
-        letters = np.bincount(self.scripts[self.codes], self.spans.ends - self.spans.starts, _SCRIPTS)
+        letters = np.bincount(
+            self.scripts[self.codes], self.spans.ends - self.spans.starts, _SCRIPTS
+        )
         repeats = np.repeat(np.bincount(self.codes), self.grams.lengths)
-        return np.append(letters, np.bincount(self.grams.values, repeats, _FEATURES)).astype(np.int64)
+        return (
+            np.append(letters, np.bincount(self.grams.values, repeats, _FEATURES)).astype(np.int64)
+        )
 
 
 class _Alphabet:
@@ -222,7 +234,9 @@ def _label(words: _Words, model: LanguageModel, penalty: float) -> pa.Array:
     is_known = candidates.any(axis=0)
     grams = words.grams
     # Each letter is seen by n-grams of every length.
-    evidence = [row_sums(row[grams.values], grams.offsets) / _ORDER for row in model.log_probabilities]
+    evidence = [
+        row_sums(row[grams.values], grams.offsets) / _ORDER for row in model.log_probabilities
+    ]
     scores = np.where(candidates | ~is_known, evidence, -np.inf)
     scores = np.maximum(scores - scores.max(axis=0), _EXCLUDED).astype(np.float32) * is_known
     beliefs = np.exp(scores) / np.exp(scores).sum(axis=0) * is_known

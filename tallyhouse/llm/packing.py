@@ -8,7 +8,6 @@ each pool is kept but for its emptiest sequence, and those leftovers are pooled
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blobs import pack, unpack
-from tallyhouse.llm.corpus import readable_text, row_hash, unused_name
+from tallyhouse.llm.corpus import readable_text, row_hash
 from tallyhouse.llm.genetic import Island
 from tallyhouse.llm.ragged import offsets_of
 from tallyhouse.llm.tasks import apply_kernel
 from tallyhouse.llm.tokenising import library_encoder
+from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.session import materialise, shuffle_partitions
 
@@ -65,13 +65,18 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     return (
         docs.select("doc_id", apply_kernel(encode, readable_text(), "binary").alias("ids"))
         .withColumn("total", F.floor(F.length("ids") / _ID_BYTES))
-        .select("*", F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(capacity))).alias("piece", "start"))
+        .select(
+            "*",
+            F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(capacity))).alias("piece", "start"),
+        )
         .select(
             "doc_id",
             "piece",
             "start",
             F.least(total - start, F.lit(capacity)).alias("length"),
-            F.substring("ids", (start * _ID_BYTES + 1).cast("int"), capacity * _ID_BYTES).alias("ids"),
+            F.substring(
+                "ids", (start * _ID_BYTES + 1).cast("int"), capacity * _ID_BYTES
+            ).alias("ids"),
         )
     )
 
@@ -85,27 +90,27 @@ def place_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolut
     result takes their name; they are shuffled, so leave out the ``ids`` and see ``assemble``. An
     empty table gives no rows.
     """
-    rows = materialise(pieces.drop("sequence_id", "offset"))
-    key = unused_name(rows)
-    numbered = number_rows(rows, key, [F.desc("length"), row_hash(rows)])
-    items = numbered.select(F.col(key).alias("item"), F.col("length").cast("bigint"))
+    passing = pieces.drop("sequence_id", "offset")
+    rows = materialise(passing.select(F.col("length").cast("bigint"), F.struct("*").alias("row")))
+    numbered = number_rows(rows, "item", [F.desc("length"), row_hash(rows)])
+    items = numbered.select("item", "length")
     whole = items.where(F.col("length") == capacity)
     places = [whole.select("item", F.col("item").alias("sequence_id"), F.lit(0).alias("offset"))]
 
-    waiting, earlier = items.where(F.col("length").between(1, capacity - 1)), float("inf")
-    dealt = waiting.withColumn("turn", F.col("item"))
-    while True:
-        count = dealt.count()
-        pools = max(1, -(-count // evolution.pool_size))
-        placed = materialise(_pack_pools(dealt.withColumn("pool", F.col("turn") % pools), capacity, evolution))
+    dealt = items.where(F.col("length").between(1, capacity - 1)).withColumn("turn", F.col("item"))
+    earlier = float("inf")
+    while count := dealt.count():
+        pools = -(-count // evolution.pool_size)
+        pooled = dealt.withColumn("pool", F.col("turn") % pools)
+        placed = materialise(_pack_pools(pooled, capacity, evolution))
         is_last = pools == 1 or count > earlier / 2
-        places.append(placed.where(~F.col("is_leftover") | F.lit(is_last)).select(places[0].columns))
+        settled = placed if is_last else placed.where(~F.col("is_leftover"))
+        places.append(settled.select("item", "sequence_id", "offset"))
         if is_last:
             break
-        waiting, earlier = placed.where("is_leftover").select(items.columns), count
-        dealt = number_rows(waiting, "turn", ["item"])
-    all_places = reduce(DataFrame.union, places).withColumnRenamed("item", key)
-    return numbered.join(all_places, key, "left").drop(key)
+        leftovers = placed.where("is_leftover").select(items.columns)
+        dealt, earlier = number_rows(leftovers, "turn", ["item"]), count
+    return numbered.join(union_all(places), "item", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble(pieces: DataFrame, placed: DataFrame) -> DataFrame:
@@ -114,14 +119,16 @@ def assemble(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     That needs unique ids, as any deduplication leaves them. Pieces without an id are left out.
     """
     identity = ["doc_id", "piece"]
-    parts = pieces.select(*identity, "ids").join(placed.select(*identity, "sequence_id", "offset"), identity)
+    parts = pieces.select(*identity, "ids").join(
+        placed.select(*identity, "sequence_id", "offset"), identity
+    )
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda head, ids: F.concat(head, ids))
     return parts.dropna(subset="sequence_id").groupBy("sequence_id").agg(joined.alias("ids"))
 
 
 def _pack_pools(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """An island's ``data`` is its pool's lengths and then its packings, in the order of the items."""
+    """An island's ``data`` is its pool's lengths and then its packings, all in item order."""
 
     def settle(key: tuple, pool: pa.Table) -> pa.Table:
         lengths = pack(pool.sort_by("item")["length"].to_numpy())
@@ -143,7 +150,9 @@ def _pack_pools(items: DataFrame, capacity: int, evolution: Evolution) -> DataFr
     return items.groupBy("pool").cogroup(elites.groupBy("pool")).applyInArrow(crown, _PLACES)
 
 
-def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[tuple, pa.Table], pa.Table]:
+def _epoch(
+    epoch: int, capacity: int, evolution: Evolution
+) -> Callable[[tuple, pa.Table], pa.Table]:
     def evolve(key: tuple, arrivals: pa.Table) -> pa.Table:
         pool, number = (part.as_py() for part in key)
         natives, *migrants = map(unpack, arrivals.sort_by("is_migrant")["data"].to_pylist())

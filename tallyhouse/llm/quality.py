@@ -26,6 +26,7 @@ _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
 _TOKEN_ORDER, _SHAPE_ORDER = 2, 4
 _FOLDS = 3
+_FILTER_WORDS = 1 << 16
 
 # Tokens are runs of word bytes (1) and runs of punctuation (2).
 _TOKEN_CLASSES = bytes(
@@ -33,7 +34,9 @@ _TOKEN_CLASSES = bytes(
 )
 # A token's shape is the kind of its first and last byte, and whether it repeats the token before.
 _BYTE_KINDS = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
+    (
+        string.ascii_uppercase + string.digits + string.ascii_lowercase
+    ).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
 
@@ -75,6 +78,21 @@ class QualityModel:
         return pa.array(_sigmoid(self.slope * self.margins(indicators(texts)) + self.shift))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pair each ``text`` with the ``label`` of its ``doc_id``; the lowest if there are several.
+
+    Most of a corpus has no label. A Bloom filter of the labelled ids, whose size is fixed, keeps
+    those texts out of the join's shuffle. Rows without an id match nothing.
+    """
+    single = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
+    word = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), _FILTER_WORDS).alias("word")
+    bit = F.expr("shiftleft(1L, pmod(hash(bigint(doc_id)), 64))")
+    bloom = labels.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.select("doc_id", "text", word).join(F.broadcast(bloom), "word")
+    passed = likely.where(bit.bitwiseAND(F.col("bits")) != 0).select("doc_id", "text")
+    return passed.join(single, "doc_id").select("text", "label")
+
+
 def train(examples: DataFrame, fitting: Fitting = Fitting()) -> QualityModel:
     """Learn from ``text`` and ``label``, where 1 marks good and 0 bad quality.
 
@@ -189,7 +207,9 @@ def _indicator_lists(texts: pa.Array) -> pa.Array:
     return indicators(texts).to_lists()
 
 
-def _fit(features: Ragged, labels: np.ndarray, counts: np.ndarray, fitting: Fitting) -> QualityModel:
+def _fit(
+    features: Ragged, labels: np.ndarray, counts: np.ndarray, fitting: Fitting
+) -> QualityModel:
     # Pseudo-counts follow the sizes of the classes, so that an unseen n-gram has a ratio of zero.
     sizes = counts.sum(axis=1, keepdims=True) + 1.0
     bad, good = np.log(counts / sizes + 1 / sizes.min())

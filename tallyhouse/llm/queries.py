@@ -29,11 +29,14 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score each document's quality, learning from the labelled ones outside a held-out fifth."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 5)
-    labels = read_corpus_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
-    model = quality.train(docs.join(labels.where(~held_out), "doc_id").select("text", labels.label))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(quality.labelled_texts(docs, labels))
     predicted = (F.col("score") >= threshold).cast("int")
     scored = quality.score(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place all documents in as few training sequences of 4096 tokens as can be found."""
     return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir)
 
@@ -66,8 +71,12 @@ def packing_plan(
     docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096, end_id: int = 1
 ) -> DataFrame:
     """Return the sequence and offset of each piece of the documents, with its ids' checksum."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), capacity, end_id)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = packing.cut_pieces(
+        docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), capacity, end_id
+    )
+    return packing.place_pieces(
+        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +118,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document, and return digests of its ids and of the decoded text."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
     return bpe.round_trip(read_corpus_table(spark, data_dir), vocabulary).select(

@@ -58,10 +58,13 @@ _PLACEHOLDER = re.compile(
     re.IGNORECASE,
 )
 _IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?:]?")
-# No text without a match of this can have a finding.
-_ANY_SIGN = "|".join([*_BASE_PATTERNS, f"(?i:{'|'.join(_SENSITIVITY)}|connection)"])
+# No text without a match of this can have a finding. Two words of a name may have signs between.
+_ANY_NAME = "|".join("[-_.0-9]*".join(term) for term in _SENSITIVITY)
+_ANY_SIGN = "|".join([*_BASE_PATTERNS, f"(?i:{_ANY_NAME})"])
 
-_FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+_FINDING = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+)
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
 
 
@@ -73,7 +76,7 @@ class Finding(NamedTuple):
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``score`` of all findings in a ``text``.
+    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``score`` of each text's findings.
 
     Places are code points with exclusive ends. Findings come by start and then in the order of
     ``KINDS``. Base findings score 1 and may overlap; a literal within one is not listed again.
@@ -124,7 +127,9 @@ def sensitivity(name: str) -> float:
     if not words or words[-1] in _DESCRIPTIVE_ENDINGS or "public" in words:
         return 0.0
     terms = [*words, *map("".join, pairwise(words))]
-    return max(_SENSITIVITY.get(term) or _SENSITIVITY.get(term.removesuffix("s"), 0.0) for term in terms)
+    return max(
+        _SENSITIVITY.get(term) or _SENSITIVITY.get(term.removesuffix("s"), 0.0) for term in terms
+    )
 
 
 def plausibility(value: Value) -> float:

@@ -68,7 +68,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = Nearness.shingle_wor
 
 
 def find_near_copies(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Group the documents that chains of linked fingerprints connect; the smallest id of each stays.
+    """Group the documents that chains of linked fingerprints connect; the smallest id stays.
 
     Returns a row for each input row: ``doc_id``, ``fingerprint``, ``component_id``, ``kept`` and
     ``text_sha256``. Texts without words link like any other. Repeated rows get the same verdict,
@@ -77,7 +77,9 @@ def find_near_copies(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFr
     """
     printed = with_fingerprints(docs, nearness.shingle_words)
     documents = materialise(
-        printed.select("doc_id", F.col("fingerprint").alias("node"), text_digest().alias("text_sha256"))
+        printed.select(
+            "doc_id", F.col("fingerprint").alias("node"), text_digest().alias("text_sha256")
+        )
     )
     nodes = materialise(documents.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     reached = smallest_reachable(spanning_links(nodes.select("node"), nearness), nodes, "first_id")
@@ -108,7 +110,9 @@ def spanning_links(nodes: DataFrame, nearness: Nearness = Nearness()) -> DataFra
         for bits in combinations(range(width), flips)
     ]
     tables, shifts, masks, flips = (F.lit(np.array(x))[F.col("probe")] for x in zip(*probes))
-    home = F.call_function("shiftrightunsigned", F.col("node"), shifts.cast("int")).bitwiseAND(masks)
+    home = (
+        F.call_function("shiftrightunsigned", F.col("node"), shifts.cast("int")).bitwiseAND(masks)
+    )
     target = home.bitwiseXOR(flips)
     # Each of two neighbours is in the other's ball, so it is enough that the greater one visits.
     visits = (

@@ -174,13 +174,17 @@ class _Tokens(NamedTuple):
             places, contexts = places[goes_on], contexts[goes_on]
         return states
 
-    def by_shard(self, sorted_codes: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+    def by_shard(
+        self, sorted_codes: np.ndarray
+    ) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
         """Yield each shard with its part of the codes, its words, and how often each occurs."""
         repeats = np.bincount(sorted_codes)
         bounds = offsets_of(repeats)
         for shard in np.flatnonzero(np.diff(self.shard_offsets)).tolist():
             first, last = self.shard_offsets[shard : shard + 2]
-            yield shard, slice(bounds[first], bounds[last]), self.words[first:last], repeats[first:last]
+            yield shard, slice(
+                bounds[first], bounds[last]
+            ), self.words[first:last], repeats[first:last]
 
 
 class _Page(NamedTuple):
@@ -198,7 +202,9 @@ class _Page(NamedTuple):
     @classmethod
     def merge(cls, pages: list["_Page"]) -> "_Page":
         words = np.unique(np.concatenate([page.words for page in pages]), return_counts=True)[0]
-        keys = [np.searchsorted(words, page.words)[page.places] << 32 | page.states for page in pages]
+        keys = [
+            np.searchsorted(words, page.words)[page.places] << 32 | page.states for page in pages
+        ]
         keys, counts = np.concatenate(keys), np.concatenate([page.counts for page in pages])
         order = np.argsort(keys)
         firsts = group_offsets(keys[order])[:-1]
@@ -219,7 +225,9 @@ class _Page(NamedTuple):
     def moved_to(self, targets: np.ndarray) -> "_Page":
         """Credit each state's counts to its target state, and drop them where that is -1."""
         states = targets[self.states]
-        return _Page(self.words, (self.places << 32 | states)[states >= 0], self.counts[states >= 0])
+        return _Page(
+            self.words, (self.places << 32 | states)[states >= 0], self.counts[states >= 0]
+        )
 
     def count(self, places: np.ndarray, states: np.ndarray | int) -> np.ndarray:
         found = find(self.keys, places << 32 | states)

@@ -43,7 +43,9 @@ def lay_tiles(visits: DataFrame, side: int, drop_idle: bool = False) -> DataFram
     sizes = visits.groupBy("bucket").agg(
         F.count("*").alias("seekers"), F.count_if("resides").alias("residents")
     )
-    grids = sizes.where((F.col("residents") > 0) & (F.col("seekers") > 1) if drop_idle else F.col("seekers") > side)
+    grids = sizes.where(
+        (F.col("residents") > 0) & (F.col("seekers") > 1) if drop_idle else F.col("seekers") > side
+    )
     grids = grids.select(
         "bucket",
         F.ceil(F.col("seekers") / side).alias("height"),
@@ -55,7 +57,10 @@ def lay_tiles(visits: DataFrame, side: int, drop_idle: bool = False) -> DataFram
     down_column = F.sequence(column, height * width - 1, width)
     own_tiles = F.when(F.col("resides"), F.array_union(along_row, down_column)).otherwise(along_row)
     tile = F.col("tile")
-    roles = {"seeks": tile - tile % width == row * width, "resides": F.col("resides") & (tile % width == column)}
+    roles = {
+        "seeks": tile - tile % width == row * width,
+        "resides": F.col("resides") & (tile % width == column),
+    }
     return (
         lookup(visits, materialise(grids), "bucket", "inner" if drop_idle else "left")
         .withColumn("tile", F.explode(own_tiles))

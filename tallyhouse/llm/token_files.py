@@ -79,14 +79,19 @@ def write_tokens(
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
-            (batch["doc_id"].to_numpy().copy(), encoder.get().encode(batch["text"]).ending_with(end_id))
+            (
+                batch["doc_id"].to_numpy().copy(),
+                encoder.get().encode(batch["text"]).ending_with(end_id),
+            )
             for batch in text_portions(batches)
         )
         for number, (doc_ids, lengths, ids) in enumerate(_gather(encoded, shard_tokens)):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}.dac"
             index = np.concatenate([[_MAGIC, len(doc_ids)], doc_ids, offsets_of(lengths)])
             _publish(f"{root}/shards/{name}", index.astype(dac.WORD), dac.encode(ids, chunk_widths))
-            yield pa.record_batch({"shard": [name], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]})
+            yield pa.record_batch(
+                {"shard": [name], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]}
+            )
 
     order = ["doc_id", F.xxhash64("text")]
     shards = materialise(
@@ -156,7 +161,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
 
 def _gather(encoded: Iterator[tuple[np.ndarray, Ragged]], size: int) -> Iterator[list[np.ndarray]]:
-    """Regroup documents into the ids, lengths and tokens of shards, whatever batches they came in."""
+    """Regroup documents into the ids, lengths and tokens of shards, however they were batched."""
     held, room = [], size
     for doc_ids, (tokens, offsets) in encoded:
         start = 0

@@ -95,7 +95,7 @@ class TextEncoder:
 
 
 def library_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[TextEncoder]:
-    """Give each worker an encoder on the ``tokenizers`` library that adds, cuts and pads nothing."""
+    """Give each worker a ``tokenizers`` encoder that adds, cuts and pads nothing."""
     return PerWorker(spark, _library_encoder, read_definition(tokenizer_path))
 
 
