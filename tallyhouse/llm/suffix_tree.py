@@ -8,8 +8,9 @@ discounting towards the suffix, and at the root by adding one to every count.
 
 Only the tree's shape is broadcast, as ``min_share`` bounds it. The next-token counts grow with the
 corpus and stay distributed: they are sharded by the token, which puts its counts in all states on
-one page. Texts are scored by sending their tokens to the pages. A shard with very frequent tokens
-is salted over several tasks, for counting as well as for scoring.
+one page. To be scored, each portion of text asks the pages about its distinct pairs of token and
+state, and adds up the replies for its documents. A shard with very frequent tokens is salted over
+several tasks, for counting as well as for scoring.
 """
 
 from collections.abc import Callable, Iterator
@@ -38,6 +39,8 @@ _PORTION_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 22
 _PAIRS_PER_MERGE = 1 << 20
 _PARCELS = "shard bigint, salt bigint, data binary"
+# The shard number of the parcel that tells in which of a portion's documents each pair occurs.
+_POSTINGS = -1
 
 
 @dataclass(frozen=True)
@@ -116,26 +119,28 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixModel:
 
 
 def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
-    """Score every whole ``text``, giving one row per ``doc_id``.
+    """Score every whole ``text``, giving each row its ``doc_id`` and four figures.
 
     ``score`` is the text's log10 probability under the tree and ``base_score`` that under its root
     alone. ``n_tokens`` counts its tokens and ``n_known`` those seen in training. A null text counts
-    as empty. Rows that share an id are parts of one document, whose figures add up; a row without
-    an id is left out. Other columns are ignored, and an empty table gives no rows.
+    as empty. Every row is scored on its own, even if its id is null or repeated. Other columns are
+    ignored, and an empty table gives no rows.
     """
     tree = PerWorker.holding(docs.sparkSession, model.tree)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna()
-    requests = texts.mapInArrow(partial(_request_scores, tree), _PARCELS)
-    pages = model.pages.mapInArrow(partial(_deal_pages, tree), _PARCELS)
-    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
-    parts = (
-        pages.withColumn("is_request", F.lit(False))
-        .union(requests.withColumn("is_request", F.lit(True)))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    # Writing the parcels fixes the portions, so that replies fit them even after a retry.
+    parcels = materialise(texts.mapInArrow(partial(_ask, tree), f"{_PARCELS}, portion bigint"))
+    is_postings = F.col("shard") == _POSTINGS
+    replies = (
+        model.pages.mapInArrow(partial(_deal_pages, tree), _PARCELS)
+        .unionByName(parcels.where(~is_postings), allowMissingColumns=True)
         .repartition("shard", "salt")
-        .sortWithinPartitions("shard", "salt", "is_request")
-        .mapInArrow(partial(_answer, tree), f"doc_id bigint, {sums}")
+        .sortWithinPartitions("shard", "salt", F.asc_nulls_first("portion"))
+        .mapInArrow(partial(_reply, tree), "portion bigint, shard bigint, data binary")
     )
-    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+    figures = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    postings = parcels.where(is_postings).select(replies.columns)
+    return postings.union(replies).groupBy("portion").applyInArrow(_add_up, figures)
 
 
 class _Tokens(NamedTuple):
@@ -363,19 +368,22 @@ def _probabilities(
     return base, coarser, refined
 
 
-def _request_scores(shared: PerWorker[Tree], batches: Batches) -> Batches:
-    """Send each token, with its state and its document, to its shard."""
-    tree = shared.get()
-    for batch in text_portions(batches, _PORTION_BYTES):
+def _ask(shared: PerWorker[Tree], batches: Batches) -> Batches:
+    """Give each portion's distinct pairs, shard by shard, and their postings in the same order."""
+    tree, first = shared.get(), TaskContext.get().partitionId() << 32
+    for portion, batch in enumerate(text_portions(batches, _PORTION_BYTES), first):
         tokens = _Tokens.read(batch["text"], len(tree.salts))
-        keys = np.sort(tokens.codes << 32 | np.arange(len(tokens.codes)))
-        order, doc_ids = keys & _LOW_HALF, batch["doc_id"].to_numpy()
-        states, rows, parcels = tokens.states(tree)[order], owners(tokens.offsets)[order], {}
-        for shard, part, words, repeats in tokens.by_shard(keys >> 32):
-            present = np.bincount(rows[part], minlength=len(doc_ids)) > 0
-            documents = (np.cumsum(present) - 1)[rows[part]]
-            parcels[shard] = pack(words, repeats, states[part], doc_ids[present], documents)
-        yield _addressed(tree, parcels)
+        pairs = tokens.codes * len(tree.contexts) + tokens.states(tree)
+        pairs, rows = np.divmod(np.sort(pairs * len(batch) + owners(tokens.offsets)), len(batch))
+        bounds = group_offsets(pairs)
+        codes, states = np.divmod(pairs[bounds[:-1]], len(tree.contexts))
+        parcels = {
+            shard: pack(words, repeats, states[part])
+            for shard, part, words, repeats in tokens.by_shard(codes)
+        }
+        doc_ids = np.array(batch["doc_id"].fill_null(0)), np.array(batch["doc_id"].is_null())
+        parcels[_POSTINGS] = pack(*doc_ids, np.diff(bounds), np.diff(rows, prepend=0) % len(batch))
+        yield _addressed(tree, parcels).append_column("portion", pa.repeat(portion, len(parcels)))
 
 
 def _deal_pages(shared: PerWorker[Tree], batches: Batches) -> Batches:
@@ -389,28 +397,50 @@ def _deal_pages(shared: PerWorker[Tree], batches: Batches) -> Batches:
                 yield pa.record_batch({"shard": [shard], "salt": [salt], "data": [pruned]})
 
 
-def _answer(shared: PerWorker[Tree], batches: Batches) -> Batches:
-    """Score the requests of each shard against its page, which arrives ahead of them."""
-    tree, blank = shared.get(), _Page(*np.zeros((3, 0), np.int64))
-    current = {}
+def _reply(shared: PerWorker[Tree], batches: Batches) -> Batches:
+    """Answer the requests of each shard from its page, which arrives ahead of them."""
+    tree, current = shared.get(), {}
+    blank = _Page(*np.zeros((3, 0), np.int64))
     for batch in batches:
-        for shard, is_request, data in zip(batch["shard"], batch["is_request"], batch["data"]):
-            if not is_request.as_py():
-                current = {shard.as_py(): _Page.unpack(data.as_py())}
-                continue
-            page = current.get(shard.as_py(), blank)
-            words, repeats, states, doc_ids, documents = unpack(data.as_py())
-            places = np.repeat(find(page.words, words), repeats)
-            base, _, refined = _probabilities(page, tree, places, states)
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids,
-                    "n_tokens": np.bincount(documents),
-                    "n_known": np.bincount(documents[places >= 0], minlength=len(doc_ids)),
-                    "base_score": np.bincount(documents, np.log10(base)),
-                    "score": np.bincount(documents, np.log10(refined)),
-                }
-            )
+        for shard, portion, data in zip(
+            batch["shard"].to_pylist(), batch["portion"], batch["data"]
+        ):
+            if portion.is_valid:
+                reply = _look_up(current.get(shard, blank), tree, *unpack(data.as_py()))
+                yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [reply]})
+            else:
+                current = {shard: _Page.unpack(data.as_py())}
+
+
+def _look_up(
+    page: _Page, tree: Tree, words: np.ndarray, repeats: np.ndarray, states: np.ndarray
+) -> bytes:
+    """Pack whether each pair's token is known, its log probability at the root, and its gain."""
+    places = np.repeat(find(page.words, words), repeats)
+    base, _, refined = _probabilities(page, tree, places, states)
+    levels, codes = np.unique(base, return_inverse=True)
+    gains = np.log10(refined / base).astype(np.float32)
+    return pack(places >= 0, np.log10(levels).view(np.int64), codes, gains.view(np.uint32))
+
+
+def _add_up(portion: pa.Table) -> pa.Table:
+    postings, *replies = map(unpack, portion.sort_by("shard")["data"].to_pylist())
+    doc_ids, is_null, repeats, gaps = postings
+    rows = np.cumsum(gaps) % len(doc_ids)
+    figures = [
+        (is_known, levels.view(np.float64)[codes], gains.astype(np.uint32).view(np.float32))
+        for is_known, levels, codes, gains in replies
+    ]
+    known, base, gain = (np.bincount(rows, np.repeat(x, repeats)) for x in np.hstack(figures))
+    return pa.table(
+        {
+            "doc_id": pa.array(doc_ids, mask=is_null > 0),
+            "n_tokens": np.bincount(rows),
+            "n_known": known.astype(np.int64),
+            "base_score": base,
+            "score": base + gain,
+        }
+    )
 
 
 def _addressed(tree: Tree, parcels: dict[int, bytes]) -> pa.RecordBatch:

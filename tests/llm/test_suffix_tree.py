@@ -46,14 +46,14 @@ class PlainTree:
             for x, count in self.followers[context].items()
         )
 
-    def score(self, *texts):
+    def score(self, text):
         figures = []
-        for context, token in (event for text in texts for event in self.events(text)):
+        for context, token in self.events(text):
             while context not in self.states:
                 context = context[:-1]
             logs = (math.log10(self.probability(state, token)) for state in ((), context))
             figures.append((1, token in self.followers[()], *logs))
-        return pytest.approx(tuple(map(sum, zip(*figures))))
+        return pytest.approx(tuple(map(sum, zip(*figures))), rel=1e-6, abs=1e-7 * len(figures))
 
 
 def scores(docs, model):
@@ -85,14 +85,12 @@ def test_scores_match_a_plain_tree_when_one_word_is_hot(spread):
     assert scores(frame(spread, rows), model) == {n: plain.score(text) for n, text in rows}
 
 
-def test_rows_that_share_an_id_add_up_and_those_without_one_only_teach(odd):
+def test_every_odd_row_is_scored_on_its_own(odd):
     plain = PlainTree([text for _, text in ODD_ROWS], Growth())
-    expected = {
-        doc_id: plain.score(*(text for other, text in ODD_ROWS if other == doc_id))
-        for doc_id, _ in ODD_ROWS
-        if doc_id is not None
-    }
-    assert scores(odd, suffix_tree.train(odd)) == expected
+    rows = [(row[0], row[1:]) for row in suffix_tree.score(odd, suffix_tree.train(odd)).collect()]
+    for doc_id, text in ODD_ROWS:
+        rows.remove((doc_id, plain.score(text)))
+    assert not rows
 
 
 def test_an_untrained_tree_is_certain_of_the_unseen_token(spark):
