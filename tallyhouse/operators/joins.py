@@ -61,6 +61,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if _fit_broadcast([rows]) else materialise(rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of a table's size, which is close for scans and high otherwise."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _salt_counts(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     """Map the hash of each hot key to the number of salts that it needs."""
     counts = facts.select(key_hash.alias("hash")).rollup("hash").count()
@@ -75,6 +80,4 @@ def _salt_counts(facts: DataFrame, key_hash: Column) -> dict[int, int]:
 
 def _fit_broadcast(tables: Sequence[DataFrame]) -> bool:
     settings = tables[0].sparkSession._jsparkSession.sessionState().conf()
-    plans = (rows._jdf.queryExecution().optimizedPlan() for rows in tables)
-    size = sum(plan.stats().sizeInBytes() for plan in plans)
-    return size <= settings.autoBroadcastJoinThreshold()
+    return sum(map(estimated_bytes, tables)) <= settings.autoBroadcastJoinThreshold()

@@ -34,8 +34,9 @@ def number_rows(rows: DataFrame, name: str, order_by: Ordering = (), start: int
     placed = _place(rows, order_by)
     sizes = dict(placed.groupBy("_part").count().collect())  # one row per partition
     earlier_sizes = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
-    firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
-    return placed.select(F.expr(f"array({firsts})[_part] + _index").alias(name), *rows.columns)
+    listed = ",".join(map(str, accumulate(earlier_sizes, initial=start)))
+    firsts = F.split(F.lit(listed), ",").cast("array<bigint>")  # folds into a single constant
+    return placed.select((firsts[F.col("_part")] + F.col("_index")).alias(name), *rows.columns)
 
 
 def running_total(

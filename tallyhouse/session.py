@@ -69,10 +69,26 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a measured size and can be read column by column.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchTable().add(rows)
+
+
+class ScratchTable:
+    """A scratch table that a loop fills part by part. Unlike a union, it is always one scan."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write a part with the same columns as all others, and return it as written."""
+        folder = scratch_folder(rows.sparkSession, "rows")
+        rows.write.parquet(folder)
+        self._folders.append(folder)
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        return self._reader.parquet(folder)
+
+    def read(self) -> DataFrame:
+        """Return all parts, of which there must be at least one."""
+        return self._reader.parquet(*self._folders)
 
 
 def run_concurrently(

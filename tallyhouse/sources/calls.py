@@ -64,6 +64,13 @@ def accepted(vetted: DataFrame) -> DataFrame:
     return vetted.where(F.col("reason").isNull())
 
 
+def refuse(vetted: DataFrame, call_ids: DataFrame, reason: str) -> DataFrame:
+    """Give a ``reason`` to the calls that turned out wrong only when they were applied."""
+    objections = call_ids.withColumn("objection", F.lit(reason))
+    joined = vetted.join(objections, "call_id", "left")
+    return joined.withColumn("reason", F.coalesce("reason", "objection")).drop("objection")
+
+
 def receipts(*vetted: DataFrame) -> list[Write]:
     """Return the writes that mark calls as handled and quarantine those with a ``reason``."""
     handled = union_all(map(REJECTED_CALLS.conform, vetted))

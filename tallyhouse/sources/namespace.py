@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Literal
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from tallyhouse.sources.files import Folder
 
 _LOAD = "load_id"
 _RELEASES = "_releases"
+# Small loads are merged once there are this many.
+_LOADS_PER_MERGE = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,15 +53,20 @@ class Table:
 
     def append(self, rows: DataFrame) -> Write:
         """Describe adding ``rows`` to the table."""
-        return Write(self, rows, "append")
+        return Write(self, rows, lambda folder: False)
 
     def replace(self, rows: DataFrame) -> Write:
         """Describe making ``rows`` the table's whole content."""
-        return Write(self, rows, "replace")
+        return Write(self, rows, lambda folder: True)
 
-    def replace_partitions(self, rows: DataFrame) -> Write:
-        """Describe replacing just the partitions that occur in ``rows``."""
-        return Write(self, rows, "replace_partitions")
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[tuple]) -> Write:
+        """Describe emptying the named partitions, and no others, and then adding ``rows``."""
+        return Write(self, rows, self.among(partitions))
+
+    def among(self, partitions: Iterable[tuple]) -> Callable[[str], bool]:
+        """Return a test for the folders of some partitions, each given by its integer values."""
+        paths = {"/".join(map("{}={}".format, self.partition_by, values)) for values in partitions}
+        return lambda folder: folder.partition("/")[2] in paths
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the declared columns and types, filling in defaults."""
@@ -73,11 +80,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Write:
-    """A change to one table that has not been published yet."""
+    """An unpublished change to one table: new rows, and which of its folders they supersede."""
 
     table: Table
     rows: DataFrame
-    mode: Literal["append", "replace", "replace_partitions"]
+    supersedes: Callable[[str], bool]
 
 
 @dataclass(frozen=True)
@@ -87,15 +94,19 @@ class _Content:
     schema: dict
     folders: list[str] = field(default_factory=list)
     last_key: int | None = None
+    load_sizes: dict[str, int] = field(default_factory=dict)
 
-    def after(self, earlier: _Content, mode: str) -> _Content:
+    def after(self, earlier: _Content, write: Write) -> _Content:
         """Combine this newly written content with what the table held before."""
-        kept = [] if mode == "replace" else earlier.folders
-        if mode == "replace_partitions":
-            replaced = {folder.partition("/")[2] for folder in self.folders}
-            kept = [folder for folder in kept if folder.partition("/")[2] not in replaced]
-        keys = [key for key in (earlier.last_key, self.last_key) if key is not None]
-        return _Content(self.schema, kept + self.folders, max(keys, default=None))
+        kept = [folder for folder in earlier.folders if not write.supersedes(folder)]
+        sizes = {load: earlier.load_sizes.get(load, 0) for load in map(_load_of, kept)}
+        last_key = max(
+            (key for key in (earlier.last_key, self.last_key) if key is not None), default=None
+        )
+        return _Content(self.schema, kept + self.folders, last_key, sizes | self.load_sizes)
+
+    def only(self, is_wanted: Callable[[str], bool]) -> _Content:
+        return _Content(self.schema, list(filter(is_wanted, self.folders)))
 
 
 Reader = Callable[[Table], DataFrame]
@@ -124,11 +135,14 @@ class Namespace:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """Return a table's rows."""
+    def read(self, table: Table, partitions: Iterable[tuple] | None = None) -> DataFrame:
+        """Return a table's rows, or those of some partitions without even listing the others."""
         if table not in self:
             raise LookupError(f"there is no table {table.name} in {self.root}")
-        return self._scan(table.name, self._tables[table.name])
+        content = self._tables[table.name]
+        if partitions is not None:
+            content = content.only(table.among(partitions))
+        return self._scan(table.name, content)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Return the rows of every table by its name."""
@@ -139,6 +153,16 @@ class Namespace:
         last_key = self._tables[table.name].last_key
         return 1 if last_key is None else last_key + 1
 
+    def claim(self, subject: str, job: str, may_follow: Collection[str] = ()) -> None:
+        """Make ``job`` the one that looks after ``subject`` here, from the next release on.
+
+        This fails if another job does so, unless that is one which ``job`` may follow.
+        """
+        mark = f"owner of {subject}"
+        if (owner := self.marks.get(mark, job)) not in (job, *may_follow):
+            raise ValueError(f"{self.root} gets its {subject} from the {owner}, not the {job}")
+        self.marks[mark] = job
+
     def create(self, *tables: Table, rows: Mapping[Table, DataFrame] | None = None) -> None:
         """Create the tables that are absent: ``tables`` empty, and the keys of ``rows`` filled."""
         empty = {
@@ -178,10 +202,30 @@ class Namespace:
         """Rewrite a table that has had many appends into one folder of evenly sized files."""
         self.publish(table.replace(self.read(table).hint("rebalance", *table.partition_by)))
 
+    def tidy(self, table: Table, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge a table's small loads if they have piled up, passing their rows through ``reduce``.
+
+        A load takes part only if the smaller ones together match it. So a row is rewritten at most
+        once each time that the table doubles, and the number of loads stays logarithmic.
+        """
+        content = self._tables[table.name]
+        loads = sorted(content.load_sizes, key=content.load_sizes.get)
+        sizes = [content.load_sizes[load] for load in loads]
+        matched = (n + 1 for n, total in enumerate(accumulate(sizes)) if 2 * sizes[n] <= total)
+        small = set(loads[: max(matched, default=0)])
+
+        def is_small(folder: str) -> bool:
+            return _load_of(folder) in small
+
+        if len(small) >= _LOADS_PER_MERGE:
+            rows = self._scan(table.name, content.only(is_small))
+            merged = (reduce(rows) if reduce else rows).hint("rebalance", *table.partition_by)
+            self.publish(Write(table, merged, is_small))
+
     def unused_folders(self) -> list[str]:
         """List the data folders that this release does not read, for a retention job to remove."""
         used = {
-            (name, folder.partition("/")[0])
+            (name, _load_of(folder))
             for name, content in self._tables.items()
             for folder in content.folders
         }
@@ -207,25 +251,26 @@ class Namespace:
         tables = dict(self._tables)
         for write, content in zip(writes, run_concurrently(self.spark, self._write, writes)):
             earlier = tables.get(write.table.name)
-            tables[write.table.name] = content.after(earlier, write.mode) if earlier else content
+            tables[write.table.name] = content.after(earlier, write) if earlier else content
         return tables
 
     def _write(self, write: Write) -> _Content:
         table, load = write.table, f"{_LOAD}={uuid.uuid4().hex}"
-        rows, keys = table.conform(write.rows), Observation()
-        if table.serial:
-            rows = rows.observe(keys, F.max(table.serial).alias("last"))
+        last_key, seen = F.max(table.serial or F.lit(None).cast("bigint")), Observation()
+        rows = table.conform(write.rows).observe(
+            seen, F.count("*").alias("size"), last_key.alias("key")
+        )
         writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
         writer.parquet(f"{self.root}/{table.name}/{load}")
-        folders = [load]
+        sizes = {load: seen.get["size"]} if seen.get["size"] else {}
+        folders = list(sizes)
         for _ in table.partition_by:
             folders = [
                 f"{folder}/{child}"
                 for folder in folders
                 for child in self._folder.children(f"{table.name}/{folder}")
             ]
-        last_key = keys.get["last"] if table.serial else None
-        return _Content(rows.schema.jsonValue(), folders, last_key)
+        return _Content(rows.schema.jsonValue(), folders, seen.get["key"], sizes)
 
     def _commit(self, tables: dict[str, _Content], marks: dict[str, int | str]) -> None:
         release = self._release + 1
@@ -233,3 +278,15 @@ class Namespace:
         text = json.dumps({"release": release, "marks": marks, "tables": listing})
         self._folder.create_text(f"{_RELEASES}/{release:012d}.json", text)
         self._release, self._tables, self.marks = release, tables, marks
+
+
+def current_tables(
+    spark: SparkSession, store: str | None, *pairs: tuple[Table, DataFrame]
+) -> list[DataFrame]:
+    """Read tables from one release of ``store``; where it lacks one, the paired rows stand in."""
+    namespace = () if store is None else Namespace(spark, store)
+    return [namespace.read(table) if table in namespace else rows for table, rows in pairs]
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]

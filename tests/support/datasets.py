@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import ScratchTable
 from tallyhouse.sources.tables import SCHEMAS, read_table
 
 
@@ -92,5 +94,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def count_scans(data: Dataset, entry_point: Callable[..., DataFrame], table: str) -> int:
+    """Count the scans of a raw table in an entry point's plan and in its scratch tables' plans."""
+    plans, add = [], ScratchTable.add
+
+    def record(scratch: ScratchTable, rows: DataFrame) -> DataFrame:
+        plans.append(executed_plan(rows))
+        return add(scratch, rows)
+
+    with mock.patch.object(ScratchTable, "add", record):
+        plans.append(executed_plan(data.run(entry_point)))
+    return "".join(plans).count(f"/{table}.parquet")
+
+
 def _comparable(row: Sequence) -> tuple:
     return tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)

@@ -46,6 +46,17 @@ def test_lookup_spreads_a_hot_key_that_comes_from_one_partition(skewed, spread):
     assert largest_partition_share(joined) < 0.55
 
 
+def test_lookup_salts_nothing_unless_a_key_is_hot(spread):
+    assert "_salt" not in executed_plan(lookup(spread.range(900), spread.range(700), "id"))
+
+
+def test_rows_are_repeated_in_blocks(spark):
+    counts = [("once", 1), ("block", 2**16), ("more", 2**16 + 3)]
+    repeated = changes.repeat_rows(spark.createDataFrame(counts, ["name", "times"]), "times")
+    assert repeated.columns == ["name"]
+    assert_same_rows(repeated.groupBy("name").count().collect(), counts)
+
+
 def test_lookup_broadcasts_a_small_dimension(spark):
     assert "BroadcastHashJoin" in executed_plan(lookup(spark.range(10**9), spark.range(5), "id"))
 
