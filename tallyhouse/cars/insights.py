@@ -1,9 +1,12 @@
-"""Follow-up questions about the dealer's usable sale records, each over a folder of raw tables."""
+"""Follow-up questions about the dealer's usable sale records, each over a folder of raw tables.
+
+As in the regular reports, a sale that was sent again under a new id counts once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cars import parsing, reports
+from tallyhouse.cars import normalise, parsing, reports
 from tallyhouse.functions.arithmetic import rounded_mean
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.sources.tables import read_table
@@ -56,7 +59,7 @@ def cost_of_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bargains(spark: SparkSession, data_dir: str, below_percent: int = 80) -> DataFrame:
     """Find the sales that went for much less than their model's mean price in the same year."""
-    sales = _sales(spark, data_dir).withColumn("sale_year", F.year("sale_date"))
+    sales = measured(_sales(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
     peers = ["brand", "model", "sale_year"]
     mean = rounded_mean(F.col("price"), 2).cast("decimal(9,2)").alias("usual_price")
     compared = lookup(sales, measured(sales.groupBy(*peers).agg(mean)), peers)
@@ -65,4 +68,5 @@ def bargains(spark: SparkSession, data_dir: str, below_percent: int = 80) -> Dat
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_sales(read_table(spark, data_dir, "car_sales_raw"))
+    parsed = parsing.parse_sales(read_table(spark, data_dir, "car_sales_raw"))
+    return normalise.distinct_sales(parsed)

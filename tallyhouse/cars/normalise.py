@@ -51,6 +51,16 @@ def variants(parsed: DataFrame) -> DataFrame:
     return measured(parsed.select(*CAR, "gasoline_consumption", "colour", "origin").distinct())
 
 
+def essentials(parsed: DataFrame) -> DataFrame:
+    """Keep what ``counted_sales`` needs of the records, so that large ones are parsed only once."""
+    return measured(parsed.select(*SALE, "gasoline_consumption", "first_name", "last_name"))
+
+
+def distinct_sales(parsed: DataFrame) -> DataFrame:
+    """Return each sale once, under the first ``sale_id`` with which it was sent."""
+    return parsed.groupBy(*SALE).agg(F.min("sale_id").alias("sale_id"))
+
+
 def with_keys(**dimensions: DataFrame) -> list[DataFrame]:
     """Number each dimension from 1, in a key column named like its argument."""
 

@@ -3,7 +3,6 @@
 Those that store tables do so in the namespace at ``store``, by default a new scratch folder.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ def full_run(
     spark: SparkSession, delivery_dir: str, store: str, header: str | None = None
 ) -> DataFrame:
     """Build all car tables and reports from a folder of CSV files, and count the stored rows."""
-    return car_shop.run(spark, delivery_dir, store, replace(staging.SALE_RECORD, header=header))
+    return car_shop.run(spark, delivery_dir, store, header)
 
 
 def csv_load(
@@ -31,7 +30,7 @@ def csv_load(
 ) -> DataFrame:
     """Load a folder of CSV files into the staging table, all or nothing, and return the table."""
     raw = Namespace(spark, store)
-    staging.load_delivery(raw, delivery_dir, replace(staging.SALE_RECORD, header=header))
+    staging.load_delivery(raw, delivery_dir, header)
     return raw.read(tables.STAGED_SALES)
 
 
@@ -109,7 +108,7 @@ def null_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean sale price per brand and year."""
-    parsed = _parsed(spark, data_dir)
+    parsed = normalise.essentials(_parsed(spark, data_dir))
     return reports.brand_year_price(normalise.counted_sales(parsed, parsed))
 
 
@@ -117,16 +116,17 @@ def monthly_price(
     spark: SparkSession, data_dir: str, year: int = reports.REPORT_YEAR, fill_gaps: bool = False
 ) -> DataFrame:
     """Give the mean sale price for each month of a year."""
-    parsed = _parsed(spark, data_dir)
+    parsed = normalise.essentials(_parsed(spark, data_dir))
     sales = normalise.counted_sales(parsed.where(reports.sold_in(year)), parsed)
     return reports.monthly_price(sales, year, fill_gaps)
 
 
-def by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cars that each customer bought."""
-    parsed = _parsed(spark, data_dir)
+def by_customer(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    """List the cars that each customer bought, with ``in_order`` sorted by name."""
+    parsed = normalise.essentials(_parsed(spark, data_dir))
     sales = normalise.sales_per_buyer(parsed, parsed)
-    return reports.cars_by_customer(normalise.buyers(parsed), sales, on="phone")
+    listed = reports.cars_by_customer(normalise.buyers(parsed), sales, on="phone")
+    return listed.orderBy("person", "phone") if in_order else listed
 
 
 def origin_price_range(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

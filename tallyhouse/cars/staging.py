@@ -1,5 +1,6 @@
 """Getting CSV sale records into the typed staging table."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,20 +12,25 @@ from tallyhouse.session import materialise
 from tallyhouse.sources import calls, strict_csv
 from tallyhouse.sources.namespace import Namespace
 
-SALE_RECORD = strict_csv.Layout(STAGED_SALES.schema, required=("sale_id",), max_text_length=30)
+SALE_RECORD = strict_csv.Layout(STAGED_SALES.schema, required=("sale_id",))
+# A record that is sent as a call may not have texts of over 30 characters.
+CALLED_RECORD = replace(SALE_RECORD, max_text_length=30)
 
 _CALL_NAME = "copy_car_sale"
 
 
-def load_delivery(staging: Namespace, folder: str, layout: strict_csv.Layout = SALE_RECORD) -> None:
+def load_delivery(staging: Namespace, folder: str, header: str | None = None) -> None:
     """Load a folder of CSV files, all or nothing.
 
-    A record that does not fit, or a ``sale_id`` that comes twice, raises and leaves the staging
-    table as it was. Sales that are staged already are passed over, so a rerun adds no rows.
+    A sale that is staged already with the very same values is passed over, so a rerun adds no rows.
+    Any other reuse of a ``sale_id``, or a record that does not fit, raises and leaves the staging
+    table as it was.
     """
     staging.create(STAGED_SALES)
-    delivered = strict_csv.read_csv(staging.spark, folder, layout)
-    new_sales = delivered.join(staging.read(STAGED_SALES), "sale_id", "left_anti")
+    delivered = strict_csv.read_csv(staging.spark, folder, replace(SALE_RECORD, header=header))
+    staged = staging.read(STAGED_SALES)
+    is_same = [delivered[name].eqNullSafe(staged[name]) for name in staged.columns]
+    new_sales = delivered.join(staged, is_same, "left_anti")
     key = Constraints.primary_key(STAGED_SALES, "sale_id")
     staging.publish(STAGED_SALES.append(new_sales), check=partial(enforce, [key]))
 
@@ -33,7 +39,7 @@ def load_calls(staging: Namespace, write_calls: DataFrame) -> None:
     """Stage the CSV record of each new ``copy_car_sale`` call, or quarantine it if it is bad."""
     staging.create(STAGED_CALLS, *calls.CALL_TABLES)
     records = calls.pending(staging, write_calls, _CALL_NAME)
-    vetted = materialise(strict_csv.parse_records(records, "args", SALE_RECORD))
+    vetted = materialise(strict_csv.parse_records(records, "args", CALLED_RECORD))
     staging.publish(STAGED_CALLS.append(calls.accepted(vetted)), *calls.receipts(vetted))
 
 

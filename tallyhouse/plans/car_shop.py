@@ -10,19 +10,16 @@ from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.row_counts import stored_row_counts
 from tallyhouse.sources.namespace import Namespace, Table, Write
-from tallyhouse.sources.strict_csv import Layout
 
 
-def run(
-    spark: SparkSession, delivery_dir: str, store: str, layout: Layout = staging.SALE_RECORD
-) -> DataFrame:
+def run(spark: SparkSession, delivery_dir: str, store: str, header: str | None = None) -> DataFrame:
     """Load a CSV delivery, rebuild the shop's tables and reports, and count the stored rows.
 
     ``store`` gets the namespaces ``raw`` and ``shop``. Each stage publishes all its tables or none,
     and adds nothing when repeated, so after a stop the job is simply run again.
     """
     raw, shop = Namespace(spark, f"{store}/raw"), Namespace(spark, f"{store}/shop")
-    staging.load_delivery(raw, delivery_dir, layout)
+    staging.load_delivery(raw, delivery_dir, header)
     publish_tables(shop, raw.read(tables.STAGED_SALES))
     shop.publish(*report_writes(shop))
     return stored_row_counts(shop, [*tables.SHOP_TABLES, tables.QUARANTINE])

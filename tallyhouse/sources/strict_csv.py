@@ -21,8 +21,6 @@ _QUOTED_STRETCH = r'"([^"]*+)"(?=("?))'
 _NEEDS_QUOTES = rf'[",\r\n]|\A(?:{NULL_TOKEN})?\z|\A\s|\s\z'
 _WHOLE_NUMBER = r"\A-?\d+\z"
 _DECIMAL_NUMBER = r"\A-?\d+(\.\d+)?\z"
-# A stray quote would join the rest of a file into one record; beyond this size the read fails.
-_MAX_RECORD_BYTES = 2**27
 
 
 @dataclass(frozen=True)
@@ -95,8 +93,12 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Return one ``record`` per line, rejoining the lines that a quoted line break has parted."""
     lines = spark.read.text(folder, lineSep="\n")
     is_odd = _leaves_quote_open(F.col("value"))
-    if lines.where(is_odd).isEmpty():
+    odd_lines = lines.where(is_odd).groupBy(F.col("_metadata.file_path").alias("file")).count()
+    worst = odd_lines.orderBy((F.col("count") % 2).desc()).first()
+    if worst is None:
         return lines.toDF("record")
+    if worst["count"] % 2:
+        raise ValueError(f"CSV record rejected, open quote in {worst.file}")
 
     order = ["offset", "line"]
     placed = lines.select(
@@ -110,10 +112,6 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     starts_record = (F.col("odd_so_far") - F.col("odd") + 1) % 2
     numbered = running_total(counted, "record_no", starts_record, ["file"], order)
     records = numbered.groupBy("file", "record_no")
-
-    sizes = records.agg(F.sum(F.octet_length("value") + 1).alias("size"))
-    if runaway := sizes.where(F.col("size") > _MAX_RECORD_BYTES).first():
-        raise ValueError(f"CSV record rejected, open quote in {runaway.file}")
     in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))
     return records.agg(F.array_join(in_order["value"], "\n").alias("record"))
 

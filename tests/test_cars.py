@@ -7,13 +7,13 @@ from statistics import mean
 
 import pytest
 
-from tallyhouse.cars import normalise, parsing, queries, queries_sql, tables
+from tallyhouse.cars import insights, normalise, parsing, queries, queries_sql, tables
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace, Table
 from tallyhouse.sources.strict_csv import write_csv
 from tests.support import brute_force
-from tests.support.datasets import assert_same_rows, check_each
+from tests.support.datasets import assert_same_rows, check_each, count_scans
 
 HEADER = "sale_id,auto,gasoline_consumption,price,sale_date,person,phone,discount,brand_origin"
 
@@ -69,6 +69,45 @@ def test_a_load_is_all_or_nothing_and_adds_nothing_twice(spark, store, tmp_path)
     assert [row.sale_id for row in queries.csv_load(spark, good, store).collect()] == [1]
 
 
+def test_long_texts_load_but_a_changed_sale_does_not(spark, store, tmp_path):
+    record = f'1,"Orion Q, red",null,5,2020-01-01,{"Ana " * 20},+1,0,null'
+    queries.csv_load(spark, deliver(tmp_path / "first", record), store)
+    with pytest.raises(ConstraintError, match="sale_id: unique"):
+        queries.csv_load(spark, deliver(tmp_path / "changed", record.replace(",5,", ",6,")), store)
+    (staged,) = Namespace(spark, store).read(tables.STAGED_SALES).collect()
+    assert (staged.price, staged.person) == (5, "Ana " * 20)
+
+
+def test_a_resent_sale_counts_once(given):
+    def priced(sale_id, price, discount):
+        return *sale(sale_id)[:3], Decimal(price), date(2022, 1, 5), "Ana", "+1", discount
+
+    data = given(car_sales_raw=[priced(1, 150, 0), priced(2, 50, 50), priced(3, 50, 50)])
+    assert data.run(insights.monthly_volume).collect() == [(2022, 1, 2, 200)]
+    assert data.run(insights.brand_ranking).collect() == [(2022, "Orion", 2, 1)]
+    assert data.run(insights.cost_of_discounts).collect() == [(2022, 200, 50)]
+    assert data.run(insights.bargains).collect() == [(2, "Orion", "Q", 2022, 50, 100)]
+    bands = data.run(insights.discount_bands).collect()
+    assert sorted(bands) == [("Orion", "large", 1), ("Orion", "none", 1)]
+
+
+def test_customers_can_be_listed_in_order(awkward):
+    names = [row.person for row in awkward.run(queries.by_customer, in_order=True).collect()]
+    assert len(names) > 3 and names == sorted(names)
+
+
+def test_a_car_given_away_is_reported_and_has_no_full_price(given, store):
+    gift = *sale(2)[:7], 100, "Östland"
+    data = given(car_sales_raw=[sale(1), gift])
+    assert data.run(queries.origin_price_range, store=store).collect() == [("Östland", 101, 101)]
+    assert Namespace(data.spark, store).read(tables.FULLY_DISCOUNTED).collect() == [gift]
+
+
+@pytest.mark.parametrize("entry_point", [queries.brand_year_price, queries.monthly_price])
+def test_large_sales_are_scanned_once(awkward, entry_point):
+    assert count_scans(awkward, entry_point, "car_sales_raw") == 1
+
+
 def test_merging_keeps_stored_keys(awkward, store):
     shop = Namespace(awkward.spark, store)
     parsed = parsing.parse_sales(awkward.table("car_sales_raw"))

@@ -70,6 +70,18 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert len(namespace.unused_folders()) == 2
 
 
+def test_tidying_merges_small_loads_and_leaves_a_large_one_alone(spark, store):
+    namespace = Namespace(spark, store)
+    namespace.publish(NOTES.append(spark.range(100, 1000, 1, 1)))
+    (large,) = namespace.read(NOTES).inputFiles()
+    for number in range(17):
+        namespace.publish(NOTES.append(spark.range(number, number + 1, 1, 1)))
+        namespace.tidy(NOTES)
+        files = namespace.read(NOTES).inputFiles()
+        assert large in files and len(files) <= 9
+    assert ids(namespace, NOTES) == [*range(17), *range(100, 1000)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -103,8 +115,7 @@ def test_csv_round_trip_across_file_splits(spread, tmp_path):
     assert_same_rows(strict_csv.read_csv(splitting, f"{tmp_path}/out", LAYOUT).collect(), rows)
 
 
-def test_a_stray_quote_fails_before_it_swallows_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(strict_csv, "_MAX_RECORD_BYTES", 100)
+def test_a_stray_quote_fails_before_it_swallows_the_file(spark, tmp_path):
     Path(tmp_path, "a.csv").write_text('id,text,price,day\n1,"a,1,null\n' + "2,b,1,null\n" * 20)
     with pytest.raises(ValueError, match="open quote in .*a.csv"):
         strict_csv.read_csv(spark, str(tmp_path), LAYOUT)
