@@ -52,7 +52,7 @@ def cafes_per_district(cafes: DataFrame, districts: DataFrame) -> DataFrame:
 def district_extremes(cafes: DataFrame, districts: DataFrame) -> DataFrame:
     """Return the district names with the most and the fewest cafés; one row if they coincide.
 
-    Ties go to the smallest name, a missing one last.
+    The district with the most comes first. Ties go to the smallest name, a missing one last.
     """
     name, count = F.col("district_name"), F.col("cafes")
     most, fewest = (

@@ -85,6 +85,13 @@ def daily_checks(reports: DataFrame) -> DataFrame:
     return checks.groupBy("cafe_name", "report_date").agg(F.max("avg_check").alias("avg_check"))
 
 
+def cafes_with_checks(reports: DataFrame, figure: Column) -> DataFrame:
+    """Return the ``cafes`` with an aggregate of their ``daily_checks``, from a single scan."""
+    days = reports.groupBy("cafe_name", "report_date", *_TRAITS)
+    checks = days.agg(F.max("avg_check").alias("avg_check"))
+    return _names(checks, figure).where("agree").drop("agree")
+
+
 def stints(reports: DataFrame) -> DataFrame:
     """Return the smallest ``manager`` and the first and last date per name and manager's phone."""
     managed = usable(reports).dropna(subset=["manager", "manager_phone"])
@@ -163,14 +170,14 @@ def key_conflicts(reports: DataFrame) -> DataFrame:
     )
 
 
-def _names(reports: DataFrame) -> DataFrame:
-    """Reduce each name to its traits, and whether its reports ``agree`` on them."""
+def _names(reports: DataFrame, *figures: Column) -> DataFrame:
+    """Reduce each name to its traits, any ``figures``, and whether its reports ``agree``."""
     # With the type as a number, Spark can aggregate by hashing instead of sorting.
     coded = usable(reports).withColumn("cafe_type", type_position())
     agree = F.struct(*map(F.min, _TRAITS)) == F.struct(*map(F.max, _TRAITS))
     return (
         coded.groupBy("cafe_name")
-        .agg(*(F.min(trait).alias(trait) for trait in _TRAITS), agree.alias("agree"))
+        .agg(*(F.min(trait).alias(trait) for trait in _TRAITS), agree.alias("agree"), *figures)
         .withColumn("cafe_type", label_at(F.col("cafe_type"), TYPE_LABELS))
     )
 

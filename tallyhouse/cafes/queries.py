@@ -62,9 +62,8 @@ def manager_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_by_type(spark: SparkSession, data_dir: str, places: int = reports.PLACES) -> DataFrame:
     """List the cafés with the highest mean check of each type."""
-    raw = _raw(spark, data_dir)
-    cafes, checks = normalise.cafes(raw), normalise.daily_checks(raw)
-    return reports.top_by_type(cafes, checks, "cafe_name", places)
+    means = normalise.cafes_with_checks(_raw(spark, data_dir), reports.mean_check())
+    return reports.best_of_each_type(means, places)
 
 
 def yearly_change(

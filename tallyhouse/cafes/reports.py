@@ -16,11 +16,15 @@ SKIPPED_YEAR = 2023
 
 
 def top_by_type(cafes: DataFrame, checks: DataFrame, on: str, places: int = PLACES) -> DataFrame:
+    """Return the ``best_of_each_type`` by the mean of the cafés' checks."""
+    return best_of_each_type(cafes.join(checks.groupBy(on).agg(mean_check()), on, "left"), places)
+
+
+def best_of_each_type(means: DataFrame, places: int = PLACES) -> DataFrame:
     """Return the cafés with the highest mean check of each type, in the order of the types.
 
     Means are rounded to cents before ranking, and a café without checks ranks first.
     """
-    means = cafes.join(checks.groupBy(on).agg(_mean_check()), on, "left")
     best_first = [F.col("avg_check").desc_nulls_first(), "cafe_name"]
     winners = top_per_group(means, ["cafe_type"], best_first, places)
     row_no = F.row_number().over(Window.orderBy(type_position(), "place"))
@@ -35,7 +39,7 @@ def yearly_change(
         checks.withColumn("check_year", F.year("report_date"))
         .where(F.col("check_year") != skipped_year)
         .groupBy(on, "check_year")
-        .agg(_mean_check())
+        .agg(mean_check())
     )
     current, previous = F.col("avg_check"), F.col("previous_check")
     year_before = F.lag(current).over(Window.partitionBy(on).orderBy("check_year"))
@@ -53,5 +57,6 @@ def manager_turnover(
     return ranked.select("place", "cafe_name", "managers")
 
 
-def _mean_check() -> Column:
+def mean_check() -> Column:
+    """Aggregate: the mean ``avg_check`` in cents."""
     return rounded_mean(F.col("avg_check"), 2).cast("decimal(6,2)").alias("avg_check")
