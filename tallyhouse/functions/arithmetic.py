@@ -36,5 +36,9 @@ def float_ratio(numerator: Column, denominator: Column) -> Column:
 
 def scale_by_percent(value: Column, percent: Column) -> Column:
     """Change a whole number by ``percent`` percent and round it to a whole number again."""
-    exact = value.cast("decimal(20,0)") * (percent + 100) * F.lit(Decimal("0.01"))
-    return F.round(exact).cast("bigint")
+    return scale_widely(value, percent).cast("bigint")
+
+
+def scale_widely(value: Column, percent: Column) -> Column:
+    """Like ``scale_by_percent``, but give a decimal, which has room for any result."""
+    return F.round(value.cast("decimal(20,0)") * (percent + 100) * F.lit(Decimal("0.01")))

@@ -12,7 +12,8 @@ from tallyhouse.staff import routines as staff_routines
 def sql(spark: SparkSession, data_dir: str, statement: str, store: str | None = None) -> DataFrame:
     """Run a Spark SQL statement that may call the staff and delivery routines.
 
-    Raw tables go by their own names, and the tables of ``store`` by ``stored_<name>``.
+    Raw tables go by their own names, and the tables of ``store`` by ``stored_<name>``. The routines
+    read the stored copy of a table if there is one.
     """
     raw = {name: read_table(spark, data_dir, name) for name in SCHEMAS}
     stored = {} if store is None else Namespace(spark, store).read_all()
@@ -20,6 +21,8 @@ def sql(spark: SparkSession, data_dir: str, statement: str, store: str | None =
         rows.createOrReplaceTempView(name)
     for name, rows in stored.items():
         rows.createOrReplaceTempView(f"stored_{name}")
-    staff_routines.register(raw["work_logs"], raw["employees"])
-    food_routines.register(users.migrated(raw["app_users"]), raw["food_orders"], raw["dishes"])
+    migrated = users.migrated(raw["app_users"])
+    current = {**raw, "users": migrated, "orders": raw["food_orders"], **stored}
+    staff_routines.register(current["work_logs"], current["employees"])
+    food_routines.register(current["users"], current["orders"], current["dishes"])
     return spark.sql(statement)

@@ -19,6 +19,12 @@ SAVE_EMPLOYEE = "save_employee"
 LOG_WORK = "log_work"
 CLOSE_PROJECT = "close_project"
 
+# The ways in which a store can get its calls of one kind. A job for that kind alone applies them on
+# top of whatever is stored. A replay interleaves several kinds, so it needs all of them to itself.
+# A stream keeps tables of its own.
+SINGLE_JOB, STREAM = "job for that kind alone", "stream"
+RATE_REPLAY, FULL_REPLAY = "replay of changes and indexations", "replay of all related calls"
+
 # The largest change of a rate, up or down, in percent.
 MAX_CHANGE = 999
 # The percentage points by which an indexation favours the rates below the mean.
@@ -88,14 +94,26 @@ _READERS = {
 }
 
 
-def read_pending(office: Namespace, write_calls: DataFrame, kind: str) -> DataFrame:
-    """Read the unhandled calls of one kind, once, for all the writes that need them."""
+def read_distinct(write_calls: DataFrame, kind: str) -> DataFrame:
+    """Read each call of one kind once, however often it was delivered."""
+    return _READERS[kind](calls.named(write_calls, kind).distinct())
+
+
+def read_pending(
+    office: Namespace, write_calls: DataFrame, kind: str, job: str = SINGLE_JOB
+) -> DataFrame:
+    """Read the unhandled calls of one kind, once, for all the writes that need them.
+
+    This fails if the store has taken such calls in a way that ``job`` cannot build on.
+    """
+    office.claim(f"{kind} calls", job, (RATE_REPLAY, FULL_REPLAY) if job == SINGLE_JOB else ())
     return materialise(_READERS[kind](calls.pending(office, write_calls, kind)))
 
 
-def read_each(office: Namespace, write_calls: DataFrame, *kinds: str) -> list[DataFrame]:
+def read_each(office: Namespace, write_calls: DataFrame, *kinds: str, job: str) -> list[DataFrame]:
     """Return ``read_pending`` for each of several kinds."""
-    return run_concurrently(office.spark, partial(read_pending, office, write_calls), kinds)
+    read = partial(read_pending, office, write_calls, job=job)
+    return run_concurrently(office.spark, read, kinds)
 
 
 def _any_id(value: Column) -> Column:

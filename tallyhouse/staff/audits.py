@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_or_today
-from tallyhouse.sources import calls
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
 from tallyhouse.staff import arguments, payroll, rates, timesheets
 
@@ -25,7 +24,8 @@ def incomplete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours that no payroll can pay out, because an employee, date or flag is missing."""
     needed = ("employee_id", "work_date", "required_review", "is_paid")
     missing = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in needed))
-    entries = read_table(spark, data_dir, "work_logs").select(*_ENTRY, missing.alias("missing"))
+    unpaid = read_table(spark, data_dir, "work_logs").where(~F.col("is_paid").eqNullSafe(True))
+    entries = unpaid.select(*_ENTRY, missing.alias("missing"))
     return entries.where(F.col("work_hours").isNotNull() & F.col("missing").isNotNull())
 
 
@@ -71,16 +71,15 @@ def overbooked_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the percentage changes that the well-formed calls ask for, without applying them."""
-    updates = calls.named(read_table(spark, data_dir, "write_calls"), arguments.UPDATE_RATES)
-    steps = rates.percent_steps(arguments.read_rate_updates(updates.distinct()))
+    write_calls = read_table(spark, data_dir, "write_calls")
+    steps = rates.percent_steps(arguments.read_distinct(write_calls, arguments.UPDATE_RATES))
     return steps.select("call_id", "position", "employee_id", F.col("amount").alias("percent"))
 
 
 def repeated_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the projects that several different calls ask to close."""
-    closings = calls.named(read_table(spark, data_dir, "write_calls"), arguments.CLOSE_PROJECT)
     return (
-        arguments.read_project_closings(closings.distinct())
+        arguments.read_distinct(read_table(spark, data_dir, "write_calls"), arguments.CLOSE_PROJECT)
         .groupBy("project_id")
         .agg(F.count("*").alias("calls"), F.min("call_id").alias("first_call"))
         .where(F.col("project_id").isNotNull() & (F.col("calls") > 1))

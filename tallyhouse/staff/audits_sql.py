@@ -16,7 +16,7 @@ SELECT {_ENTRY},
         WHEN employee_id IS NULL THEN 'employee_id' WHEN work_date IS NULL THEN 'work_date'
         WHEN required_review IS NULL THEN 'required_review' WHEN is_paid IS NULL THEN 'is_paid'
     END AS missing
-FROM work_logs WHERE work_hours IS NOT NULL AND missing IS NOT NULL
+FROM work_logs WHERE work_hours IS NOT NULL AND missing IS NOT NULL AND is_paid IS NOT TRUE
 """
 
 REVIEW_QUEUE = f"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import update_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.sources.namespace import Namespace, Write
+from tallyhouse.staff.tables import EMPLOYEES, PAY_SLIPS, WORK_LOGS
 
 # Hours beyond the norm earn this multiple of the rate on top of their ordinary pay.
 NORMAL_HOURS = 160
@@ -46,9 +48,20 @@ def payroll(
     return worked.select("employee_id", "full_name", hours, salary.alias("salary"))
 
 
-def mark_paid(work_logs: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Flag the entries that a period's ``payroll`` covers, so that no later one pays them again."""
-    return update_rows(work_logs, _is_due(first_day, last_day), {"is_paid": F.lit(True)})
+def payout_writes(office: Namespace, first_day: date, last_day: date) -> list[Write]:
+    """Return the writes of a period's pay slips, and of the paid flags on the entries behind them.
+
+    An entry stays open if it earns nothing: it has no hours, or no known employee with a rate.
+    """
+    logs, employees = office.read(WORK_LOGS), office.read(EMPLOYEES)
+    slips = payroll(logs, employees, first_day, last_day).dropna(subset="salary")
+    rated = lookup(logs, employees.select("employee_id", "rate"), "employee_id", "left")
+    has_earned = F.col("rate").isNotNull() & F.col("work_hours").isNotNull()
+    flagged = update_rows(
+        rated, _is_due(first_day, last_day) & has_earned, {"is_paid": F.lit(True)}
+    )
+    period = {"first_day": F.lit(first_day), "last_day": F.lit(last_day)}
+    return [PAY_SLIPS.append(slips.withColumns(period)), WORK_LOGS.replace(flagged)]
 
 
 def project_workers(

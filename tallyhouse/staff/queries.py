@@ -1,7 +1,8 @@
 """Entry points for the staff office, each over a folder of raw tables.
 
 Those that change tables work on stored copies in the namespace at ``store``, by default a new
-scratch folder. Run again on the same store, they apply only the calls that are new.
+scratch folder. Run again on the same store, they apply only the calls that are new. Reports and
+previews that are given a ``store`` read its copies, and so see everything published there.
 """
 
 from datetime import date
@@ -10,11 +11,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.plans import period_close as period_close_job
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.calls import HANDLED_CALLS
+from tallyhouse.sources.namespace import Namespace, current_tables
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
+from tallyhouse.staff import arguments, preview, rates, routines, tables, timesheets
 from tallyhouse.staff import payroll as pay
-from tallyhouse.staff import rates, routines, tables, timesheets
 
 
 def update_rates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -22,20 +25,25 @@ def update_rates(spark: SparkSession, data_dir: str, store: str | None = None) -
     office = _rate_office(spark, data_dir, store)
     office.publish(*rates.update_writes(office, _calls(spark, data_dir)))
     before = read_table(spark, data_dir, "employees").select("employee_id", "rate")
-    after = office.read(tables.EMPLOYEES).select("employee_id", "rate", "step")
-    return before.join(after, "employee_id").toDF("employee_id", "old_rate", "new_rate", "changes")
+    return (
+        before.join(office.read(tables.EMPLOYEES).select("employee_id", "rate"), "employee_id")
+        .toDF("employee_id", "old_rate", "new_rate")
+        .join(rates.change_counts(office, arguments.UPDATE_RATES), "employee_id", "left")
+        .fillna({"changes": 0})
+    )
 
 
 def rate_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the rate history: an opening row per employee and a row for each percentage change."""
     office = _rate_office(spark, data_dir, store)
     office.publish(*rates.update_writes(office, _calls(spark, data_dir)))
-    return office.read(tables.RATE_HISTORY).drop("call_id")
+    return office.read(tables.RATE_HISTORY).drop("call_id", "call_name")
 
 
 def seed_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Start the rate history with one opening row per employee."""
-    return _rate_office(spark, data_dir, store).read(tables.RATE_HISTORY).drop("call_id")
+    office = _rate_office(spark, data_dir, store)
+    return office.read(tables.RATE_HISTORY).drop("call_id", "call_name")
 
 
 def rate_replay(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -51,10 +59,11 @@ def index_salaries(
     data_dir: str,
     percent: int = 2,
     today: date = EXTRACT_DAY,
+    run_id: str | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Raise all rates, by two more points below the mean. A store is indexed once per day."""
-    office, run_id = _rate_office(spark, data_dir, store), today.isoformat()
+    """Raise all rates, by two more points below the mean, once per ``run_id`` or else day."""
+    office, run_id = _rate_office(spark, data_dir, store), run_id or today.isoformat()
     rates.index_salaries(office, percent, run_id, today)
     raised = office.read(tables.INDEXATIONS).where(F.col("run_id") == run_id)
     old_rate, new_rate = F.col("old_rate").cast("int"), F.col("rate").alias("new_rate")
@@ -69,21 +78,30 @@ def save_employees(spark: SparkSession, data_dir: str, store: str | None = None)
     known = before.select("employee_id", F.lit(True).alias("known"))
     origin = (
         F.when(F.col("known").isNull(), "inserted")
-        .when(F.col("step") > 0, "updated")
+        .when(F.col("changes") > 0, "updated")
         .otherwise("kept")
     )
     return (
         office.read(tables.EMPLOYEES)
         .join(known, "employee_id", "left")
+        .join(rates.change_counts(office, arguments.SAVE_EMPLOYEE), "employee_id", "left")
         .withColumns({"rate": F.col("rate").cast("int"), "origin": origin})
-        .drop("step", "known")
+        .drop("step", "known", "changes")
     )
 
 
-def change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_preview(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Preview the pending employee edits as before and after values, storing nothing."""
-    employees = read_table(spark, data_dir, "employees")
-    return rates.preview_saves(employees, read_table(spark, data_dir, "write_calls"))
+    state, pending = _state_and_pending(spark, data_dir, store)
+    return rates.preview_saves(state.employees.drop("step"), pending)
+
+
+def call_preview(
+    spark: SparkSession, data_dir: str, full_rows: bool = False, store: str | None = None
+) -> DataFrame:
+    """Try each pending call alone and show values or ``full_rows`` before and after."""
+    show = preview.row_changes if full_rows else preview.value_changes
+    return show(*_state_and_pending(spark, data_dir, store))
 
 
 def log_work(
@@ -128,9 +146,11 @@ def payroll(
     first_day: date = pay.FIRST_DAY,
     last_day: date = pay.LAST_DAY,
     overtime_premium: Decimal = pay.OVERTIME_PREMIUM,
+    store: str | None = None,
 ) -> DataFrame:
     """Work out the pay for a period from the unpaid, unflagged hours, with overtime."""
-    return pay.payroll(*_logs_and_employees(spark, data_dir), first_day, last_day, overtime_premium)
+    logs, employees = _logs_and_employees(spark, data_dir, store)
+    return pay.payroll(logs, employees, first_day, last_day, overtime_premium)
 
 
 def mark_paid(
@@ -138,9 +158,13 @@ def mark_paid(
     data_dir: str,
     first_day: date = pay.FIRST_DAY,
     last_day: date = pay.LAST_DAY,
+    store: str | None = None,
 ) -> DataFrame:
-    """Return the work log as it stands once a period's payroll has been paid out."""
-    return pay.mark_paid(read_table(spark, data_dir, "work_logs"), first_day, last_day)
+    """Store a period's pay slips and flag their entries as paid, so that none is paid again."""
+    office = _timesheet_office(spark, data_dir, store)
+    rates.open_tables(office, read_table(spark, data_dir, "employees"))
+    office.publish(*pay.payout_writes(office, first_day, last_day))
+    return office.read(tables.WORK_LOGS).drop("call_id", "is_bonus")
 
 
 def archive_paid(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -153,10 +177,14 @@ def archive_paid(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 
 def project_workers(
-    spark: SparkSession, data_dir: str, project_id: str | None = None, most_hours: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    project_id: str | None = None,
+    most_hours: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """List three workers of one project or of each, ranked by hours and then by entries."""
-    logs, employees = _logs_and_employees(spark, data_dir)
+    logs, employees = _logs_and_employees(spark, data_dir, store)
     return pay.project_workers(logs, employees, project_id, most_hours=most_hours)
 
 
@@ -166,9 +194,10 @@ def cost_of_raise(
     first_month: date = date(2023, 9, 1),
     last_month: date = date(2023, 12, 1),
     percent: int = 3,
+    store: str | None = None,
 ) -> DataFrame:
     """Register the SQL routines, and use them to cost a raise month by month."""
-    routines.register(*_logs_and_employees(spark, data_dir))
+    routines.register(*_logs_and_employees(spark, data_dir, store))
     return routines.cost_of_raise(spark, first_month, last_month, percent)
 
 
@@ -176,8 +205,20 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "write_calls")
 
 
-def _logs_and_employees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "work_logs"), read_table(spark, data_dir, "employees")
+def _logs_and_employees(spark: SparkSession, data_dir: str, store: str | None) -> list[DataFrame]:
+    wanted = tables.WORK_LOGS, tables.EMPLOYEES
+    return current_tables(spark, store, *((x, read_table(spark, data_dir, x.name)) for x in wanted))
+
+
+def _state_and_pending(
+    spark: SparkSession, data_dir: str, store: str | None
+) -> tuple[preview.StaffState, DataFrame]:
+    wanted, delivered = (
+        (tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS), _calls(spark, data_dir)
+    )
+    pairs = [(table, read_table(spark, data_dir, table.name)) for table in wanted]
+    *state, handled = current_tables(spark, store, *pairs, (HANDLED_CALLS, delivered.limit(0)))
+    return preview.StaffState(*state), unseen_rows(delivered, handled, "call_id")
 
 
 def _rate_office(spark: SparkSession, data_dir: str, store: str | None) -> Namespace:

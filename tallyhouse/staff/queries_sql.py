@@ -142,7 +142,9 @@ FROM (
 
 MARK_PAID = """
 SELECT * REPLACE (if(
-    work_date BETWEEN DATE '2023-10-01' AND DATE '2023-11-01' AND NOT (is_paid OR required_review),
+    work_date BETWEEN DATE '2023-10-01' AND DATE '2023-11-01' AND NOT (is_paid OR required_review)
+        AND work_hours IS NOT NULL
+        AND employee_id IN (SELECT employee_id FROM employees WHERE rate IS NOT NULL),
     true, is_paid
 ) AS is_paid)
 FROM work_logs

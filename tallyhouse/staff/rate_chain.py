@@ -2,31 +2,37 @@
 
 Rounding and the floor at every step make the changes non-associative, so they have to be folded
 one by one. They are folded in blocks of bounded size. Nearly everyone has a single block. The
-blocks of a longer chain are folded side by side from guessed opening rates, and the guesses are
-corrected until each block opens where the one before it closed. That is exact, and takes two or
-three passes when the chain keeps touching the floor, which wipes out a wrong guess.
+blocks of a longer chain are folded side by side from guessed opening rates, and a block is settled
+once it opens where the one before it closed. That takes two or three passes when the chain keeps
+touching the floor, which wipes out a wrong guess. What is unsettled by then is folded block after
+block, so the work is linear in any case.
 
 A *step* has ``employee_id``, ``call_id``, ``position``, ``from_date``, ``is_set`` and ``amount``:
 the new rate if ``is_set``, or else a change in percent.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import scale_by_percent
+from tallyhouse.functions.arithmetic import scale_widely
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_within_groups
-from tallyhouse.session import materialise
+from tallyhouse.session import ScratchTable, materialise
+from tallyhouse.staff.overflow import overflowing_calls
 
 # No change in percent takes an hourly rate below this.
 RATE_FLOOR = 500
+# What a fold yields from the step on at which the rate outgrows its type.
+OVERFLOW = -(2**63)
 
 _ORDER = ["call_id", "position"]
 _BLOCK = ["employee_id", "block"]
 _STRIDE = 256
+_GUESSING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -36,9 +42,13 @@ class RateChains:
     Attributes:
         blocks: Each block's ``steps``, the ``rate`` and ``step`` number before them, the
             ``closing`` rate after them, and whether it ``is_last`` for its employee.
+        figures: The ``rate_figures`` of the final rates.
+        refused: The ids of the calls that were left out because of an overflow, if there are any.
     """
 
     blocks: DataFrame
+    figures: Mapping[str, object]
+    refused: DataFrame | None = None
 
     def closing(self) -> DataFrame:
         """Return each employee's final ``rate`` and ``step``."""
@@ -47,7 +57,7 @@ class RateChains:
         return last_blocks.select("employee_id", F.col("closing").alias("rate"), step)
 
     def history(self) -> DataFrame:
-        """Return each step's employee, number, resulting ``rate``, date and call."""
+        """Return each step with its number, its resulting ``rate`` and the ``old_rate``."""
         # Keeping every partial result of a fold is quadratic, so it is done stride by stride.
         # An inner explode would make Spark filter on, and so compute twice, what it explodes.
         starts = F.sequence(F.lit(1), F.size("steps"), F.lit(_STRIDE))
@@ -55,24 +65,58 @@ class RateChains:
         return (
             self.blocks.where(F.size("steps") > 0)
             .withColumn("strides", F.transform(starts, lambda n: F.slice("steps", n, _STRIDE)))
-            .withColumn("rates", _running(F.col("rate"), F.col("strides"), _fold))
+            .withColumn("rates", _running(F.col("rate"), F.col("strides"), fold))
             .select("employee_id", step, rates, F.posexplode_outer("strides").alias("at", "steps"))
             .withColumn("step", step + at * _STRIDE)
             .withColumn("rates", _running(rates[at], F.col("steps"), _advance))
             .select("employee_id", step, rates, F.posexplode_outer("steps").alias("at", "made"))
-            .withColumns({"step": step + at + 1, "rate": rates[at + 1]})
-            .select("employee_id", "step", "rate", "made.from_date", "made.call_id")
+            .withColumns({"step": step + at + 1, "rate": rates[at + 1], "old_rate": rates[at]})
+            .select("employee_id", "step", "rate", "old_rate", "made.*")
         )
 
 
 def apply_steps(opening: DataFrame, steps: DataFrame, block_size: int = _STRIDE**2) -> RateChains:
     """Apply steps to the employees in ``opening``. The steps of anyone else are ignored.
 
+    A call that would take any rate beyond ``bigint`` is left out whole.
+
     Args:
         opening: One row per employee with ``rate`` and ``step``, the number of the latest step.
         block_size: The most steps that are gathered into one row.
     """
-    opening = opening.select("employee_id", "rate", "step")
+    opening = opening.select("employee_id", F.col("rate").cast("bigint"), "step")
+    chains = _fold_chains(opening, steps, block_size)
+    if chains.figures["lowest"] != OVERFLOW:
+        return chains
+    refused = overflowing_calls(opening, steps, RATE_FLOOR)
+    remaining = lookup(steps, refused, "call_id", "left_anti")
+    return replace(_fold_chains(opening, remaining, block_size), refused=refused)
+
+
+def rate_figures(rate: Column) -> list[Column]:
+    """Aggregates: the exact ``total`` of the rates, their ``count``, ``lowest`` and ``highest``."""
+    total = F.sum(rate.cast("decimal(20,0)"))
+    figures = {
+        "total": total,
+        "count": F.count(rate),
+        "lowest": F.min(rate),
+        "highest": F.max(rate),
+    }
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
+def gathered() -> Column:
+    """Aggregate: the ``steps`` of a group, in order."""
+    step = F.struct(*_ORDER, "from_date", "is_set", "amount")
+    return F.sort_array(F.collect_list(step)).alias("steps")
+
+
+def fold(rate: Column, steps: Column) -> Column:
+    """Return the rate after some gathered steps, or ``OVERFLOW``."""
+    return F.aggregate(steps, rate, _advance)
+
+
+def _fold_chains(opening: DataFrame, steps: DataFrame, block_size: int) -> RateChains:
     busy = steps.groupBy("employee_id").count().where(F.col("count") > block_size)
     if busy.isEmpty():
         blocks = _single_blocks(opening, steps)
@@ -81,11 +125,13 @@ def apply_steps(opening: DataFrame, steps: DataFrame, block_size: int = _STRIDE*
         short = (lookup(rows, busy, "employee_id", "left_anti") for rows in (opening, steps))
         long = (lookup(rows, busy, "employee_id", "left_semi") for rows in (opening, steps))
         blocks = _single_blocks(*short).unionByName(_linked_blocks(*long, block_size))
-    return RateChains(materialise(blocks.withColumn("closing", _closing_rate())))
+    final, seen = F.when(F.col("is_last"), F.col("closing")), Observation()
+    folded = blocks.withColumn("closing", _closing_rate()).observe(seen, *rate_figures(final))
+    return RateChains(materialise(folded), seen.get)
 
 
 def _single_blocks(opening: DataFrame, steps: DataFrame) -> DataFrame:
-    blocks = opening.join(steps.groupBy("employee_id").agg(_gathered()), "employee_id", "left")
+    blocks = opening.join(steps.groupBy("employee_id").agg(gathered()), "employee_id", "left")
     return blocks.withColumns({"steps": F.coalesce("steps", F.array()), "is_last": F.lit(True)})
 
 
@@ -95,7 +141,8 @@ def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> Dat
     blocks = materialise(
         number_within_groups(steps, "number", ["employee_id"], _ORDER)
         .groupBy("employee_id", F.floor((F.col("number") - 1) / block_size).alias("block"))
-        .agg(_gathered())
+        .agg(gathered())
+        .orderBy("block")
     )
     first_guess = {
         "rate": F.when(block == 0, rate).otherwise(RATE_FLOOR),
@@ -103,17 +150,29 @@ def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> Dat
         "is_last": F.lead(block).over(_along_chain()).isNull(),
     }
     heads = blocks.select(*_BLOCK).join(opening, "employee_id").withColumns(first_guess)
-    # Every pass settles at least the first block of each chain that still opened wrongly.
-    while True:
-        checked = materialise(_with_better_guess(blocks.join(heads, _BLOCK)))
-        heads = checked.withColumn("rate", F.col("guess")).drop("guess")
-        if checked.where(~rate.eqNullSafe(F.col("guess"))).isEmpty():
-            return blocks.join(heads, _BLOCK).drop("block")
+    passes = ScratchTable()
+    # The first unsettled block of a chain always opens at the right rate.
+    for number in count():
+        marked = heads.withColumn("is_first", F.lag(block).over(_along_chain()).isNull())
+        due = marked if number < _GUESSING_PASSES else marked.where("is_first")
+        low, high = due.agg(F.min(block), F.max(block)).first()
+        if low is None:
+            break
+        outcomes = _fold_blocks(blocks.where(block.between(low, high)).join(due, _BLOCK))
+        checked = passes.add(_with_better_guess(marked.join(outcomes, _BLOCK, "left")))
+        heads = checked.where(~F.col("is_settled")).select(heads.columns)
+    settled = passes.read().where("is_settled").select(heads.columns) if number else heads
+    return blocks.join(settled, _BLOCK).drop("block")
+
+
+def _fold_blocks(blocks: DataFrame) -> DataFrame:
+    has_set = F.array_max("steps.is_set")
+    return blocks.select(*_BLOCK, _closing_rate().alias("closing"), has_set.alias("has_set"))
 
 
 def _with_better_guess(blocks: DataFrame) -> DataFrame:
-    """Fold the blocks, and in place of their steps give the ``guess`` that earlier ones imply."""
-    is_first, rate, closing = F.col("block") == 0, F.col("rate"), F.col("closing")
+    """Give each block the ``rate`` that earlier ones imply, and tell whether it ``is_settled``."""
+    is_first, rate, closing = F.col("is_first"), F.col("rate"), F.col("closing")
     earlier = _along_chain().rowsBetween(Window.unboundedPreceding, -1)
     # A null lasts until a rate is set, and a block that left one rate alone probably leaves all.
     is_null = F.last(F.when(F.col("has_set") | closing.isNull(), closing.isNull()), True)
@@ -121,8 +180,9 @@ def _with_better_guess(blocks: DataFrame) -> DataFrame:
     guess = (
         F.when(is_first, rate).when(is_null.over(earlier), None).otherwise(last_move.over(earlier))
     )
-    outcome = {"closing": _closing_rate(), "has_set": F.array_max("steps.is_set")}
-    return blocks.withColumns(outcome).withColumn("guess", guess).drop("steps", *outcome)
+    was_folded_right = F.col("has_set").isNotNull() & rate.eqNullSafe(F.col("guess"))
+    verdict = {"is_settled": F.min(was_folded_right).over(_along_chain()), "rate": F.col("guess")}
+    return blocks.withColumn("guess", guess).withColumns(verdict)
 
 
 def _along_chain() -> WindowSpec:
@@ -130,22 +190,16 @@ def _along_chain() -> WindowSpec:
 
 
 def _closing_rate() -> Column:
-    return _fold(F.col("rate"), F.col("steps"))
-
-
-def _gathered() -> Column:
-    step = F.struct(*_ORDER, "from_date", "is_set", "amount")
-    return F.sort_array(F.collect_list(step)).alias("steps")
+    return fold(F.col("rate"), F.col("steps"))
 
 
 def _advance(rate: Column, step: Column) -> Column:
-    changed = F.greatest(scale_by_percent(rate, step["amount"]), F.lit(RATE_FLOOR))
-    is_known = rate.isNotNull() & step["amount"].isNotNull()
-    return F.when(step["is_set"], step["amount"]).when(is_known, changed)
-
-
-def _fold(rate: Column, steps: Column) -> Column:
-    return F.aggregate(steps, rate, _advance)
+    changed = F.greatest(scale_widely(rate, step["amount"]), F.lit(RATE_FLOOR)).try_cast("bigint")
+    return (
+        F.when(rate == OVERFLOW, rate)
+        .when(step["is_set"], step["amount"])
+        .when(rate.isNotNull() & step["amount"].isNotNull(), F.coalesce(changed, F.lit(OVERFLOW)))
+    )
 
 
 def _running(rate: Column, items: Column, advance: Callable[[Column, Column], Column]) -> Column:

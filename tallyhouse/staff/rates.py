@@ -1,22 +1,23 @@
 """Jobs that change employees. Every change of a row adds a history row, even at the same rate."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import rounded_mean, scale_by_percent
+from tallyhouse.functions.arithmetic import scale_widely
 from tallyhouse.functions.dates import day_or_today
 from tallyhouse.operators.changes import snapshot_diff, union_all, upsert
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.session import ScratchTable
 from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Write
-from tallyhouse.staff import arguments
+from tallyhouse.staff import arguments, overflow
 from tallyhouse.staff.arguments import INDEX_SALARIES, SAVE_EMPLOYEE, UPDATE_RATES
-from tallyhouse.staff.rate_chain import apply_steps
+from tallyhouse.staff.rate_chain import RateChains, apply_steps, rate_figures
 from tallyhouse.staff.tables import EMPLOYEES, INDEXATIONS, RATE_HISTORY
 
 # The day from which the rates count that employees had before any history was kept.
@@ -25,6 +26,7 @@ HISTORY_START = date(2020, 12, 26)
 _DETAILS = ["employee_id", "full_name", "email", "rate"]
 # The step of someone whom a later call hires, and who until then has no history row.
 _NOT_HIRED = -1
+_HISTORY = ["employee_id", "step", "rate", "from_date", "call_id", "call_name"]
 
 
 def open_tables(office: Namespace, employees: DataFrame) -> None:
@@ -39,45 +41,64 @@ def open_tables(office: Namespace, employees: DataFrame) -> None:
 def update_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled ``update_rates`` calls in order."""
     updates = arguments.read_pending(office, write_calls, UPDATE_RATES)
-    changes = _replay(office, office.read(EMPLOYEES), percent_steps(updates))
-    return [*changes, *calls.receipts(updates)]
+    return _replay(office, office.read(EMPLOYEES), percent_steps(updates), [updates])
 
 
 def indexed_update_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Like ``update_writes``, with the ``index_salaries`` calls applied in between."""
-    updates, indexations = arguments.read_each(office, write_calls, UPDATE_RATES, INDEX_SALARIES)
-    employees = office.read(EMPLOYEES)
-    changes = _replay(office, employees, percent_steps(updates), _in_order(indexations))
-    return [*changes, *calls.receipts(updates, indexations)]
+    kinds = UPDATE_RATES, INDEX_SALARIES
+    vetted = arguments.read_each(office, write_calls, *kinds, job=arguments.RATE_REPLAY)
+    steps, indexations = percent_steps(vetted[0]), _in_order(vetted[1])
+    return _replay(office, office.read(EMPLOYEES), steps, vetted, indexations)
 
 
 def save_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled ``save_employee`` calls in order."""
     saves = arguments.read_pending(office, write_calls, SAVE_EMPLOYEE)
-    changes = _replay(office, _roster(office.read(EMPLOYEES), saves), _setting_steps(saves))
-    return [*changes, *calls.receipts(saves)]
+    return _replay(office, _roster(office.read(EMPLOYEES), saves), _setting_steps(saves), [saves])
 
 
 def replay_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled calls of all three kinds in order."""
     kinds = UPDATE_RATES, INDEX_SALARIES, SAVE_EMPLOYEE
-    updates, indexations, saves = arguments.read_each(office, write_calls, *kinds)
+    vetted = arguments.read_each(office, write_calls, *kinds, job=arguments.FULL_REPLAY)
+    updates, indexations, saves = vetted
     roster = _roster(office.read(EMPLOYEES), saves)
     steps = _setting_steps(saves).unionByName(_once_hired(percent_steps(updates), roster))
-    changes = _replay(office, roster, measured(steps), _in_order(indexations))
-    return [*changes, *calls.receipts(updates, indexations, saves)]
+    return _replay(office, roster, measured(steps), vetted, _in_order(indexations))
 
 
 def index_salaries(office: Namespace, percent: int, run_id: str, day: date | None = None) -> None:
-    """Raise all rates by ``percent``, those below the mean by more, once for each ``run_id``."""
+    """Raise all rates by ``percent``, those below the mean by more, once for each ``run_id``.
+
+    A ``run_id`` that has been used for another percentage is refused.
+    """
     mark = f"indexation {run_id}"
-    if mark not in office.marks:
-        raised = _indexed(office.read(EMPLOYEES), percent).withColumns(
-            {"run_id": F.lit(run_id), "from_date": day_or_today(day)}
-        )
-        history = _history_write(office, raised)
-        writes = EMPLOYEES.replace(raised), INDEXATIONS.append(raised), history
-        office.publish(*writes, marks={mark: percent})
+    if mark in office.marks:
+        if office.marks[mark] != percent:
+            raise ValueError(f"{mark} was by {office.marks[mark]}%; give this one another run id")
+        return
+    employees = office.read(EMPLOYEES)
+    raised = _indexed(employees, percent, employees.agg(*rate_figures(F.col("rate"))).first())
+    if raised is None:
+        raise OverflowError(f"{mark} would set a {overflow.REASON}")
+    cause = {"from_date": day_or_today(day), "call_name": F.lit(INDEX_SALARIES)}
+    raised = raised.withColumns({"run_id": F.lit(run_id), **cause})
+    writes = EMPLOYEES.replace(raised), INDEXATIONS.append(raised), _history_write(office, raised)
+    office.publish(*writes, marks={mark: percent})
+
+
+def indexation_rise(percent: Column, figures: Mapping[str, object]) -> Column:
+    """Return the percentage for each ``rate``, given the ``rate_figures`` of all rates."""
+    total, count = int(figures["total"] or 0), figures["count"] or 1
+    mean = (2 * abs(total) + count) // (2 * count) * (-1 if total < 0 else 1)
+    return F.when(F.col("rate") < mean, percent + arguments.LOW_RATE_EXTRA).otherwise(percent)
+
+
+def change_counts(office: Namespace, call_name: str) -> DataFrame:
+    """Count, as ``changes``, the history rows that one kind of call has given each employee."""
+    rows = calls.named(office.read(RATE_HISTORY), call_name)
+    return rows.groupBy("employee_id").agg(F.count("*").alias("changes"))
 
 
 def preview_saves(employees: DataFrame, write_calls: DataFrame) -> DataFrame:
@@ -141,39 +162,67 @@ def _in_order(indexations: DataFrame) -> Iterable[Row]:
 
 
 def _replay(
-    office: Namespace, roster: DataFrame, steps: DataFrame, indexations: Iterable[Row] = ()
+    office: Namespace,
+    roster: DataFrame,
+    steps: DataFrame,
+    vetted: list[DataFrame],
+    indexations: Iterable[Row] = (),
 ) -> list[Write]:
-    """Return the writes of the employees and their history after steps and indexations.
+    """Return the writes of the employees, their history and the receipts of the ``vetted`` calls.
 
     An indexation needs the mean of all rates as the calls before it left them. So the steps are
     applied stretch by stretch, with one pass over the employees for each indexation.
     """
-    rates, history = roster, []
+    history, refused = ScratchTable(), []
+
+    def apply(opening: DataFrame, stretch: Column) -> RateChains:
+        chains = apply_steps(opening, steps.where(stretch))
+        if chains.refused is not None:
+            refused.append(chains.refused)
+        return chains
+
+    rates, is_ahead = roster, F.lit(True)
     for call_id, percent, day in indexations:
-        chains = apply_steps(rates, steps.where(F.col("call_id") < call_id))
-        rates, steps = _indexed(chains.closing(), percent), steps.where(F.col("call_id") > call_id)
-        raised = rates.where(F.col("step") != _NOT_HIRED).select("employee_id", "step", "rate")
-        cause = {"from_date": F.lit(day), "call_id": F.lit(call_id)}
-        history += [chains.history(), raised.withColumns(cause)]
-    chains = apply_steps(rates, steps)
+        chains = apply(rates, is_ahead & (F.col("call_id") < call_id))
+        rates, is_ahead, rows = chains.closing(), F.col("call_id") > call_id, _step_history(chains)
+        if (raised := _indexed(rates, percent, chains.figures)) is None:
+            refused.append(office.spark.range(call_id, call_id + 1).toDF("call_id"))
+        else:
+            cause = F.lit(day), F.lit(call_id), F.lit(INDEX_SALARIES)
+            hired = raised.where(F.col("step") != _NOT_HIRED)
+            rates, rows = raised, rows.union(hired.select("employee_id", "step", "rate", *cause))
+        history.add(rows)
+    chains = apply(rates, is_ahead)
+    history.add(_step_history(chains))
+    if refused:
+        vetted = [calls.refuse(rows, union_all(refused), overflow.REASON) for rows in vetted]
     return [
         EMPLOYEES.replace(roster.drop("rate", "step").join(chains.closing(), "employee_id")),
-        _history_write(office, union_all([*history, chains.history()])),
+        _history_write(office, history.read()),
+        *calls.receipts(*vetted),
     ]
 
 
-def _indexed(rates: DataFrame, percent: int) -> DataFrame:
-    mean = rates.select(rounded_mean(F.col("rate").cast("decimal(20,0)"))).first()[0]
-    rate, step = F.col("rate"), F.col("step")
-    rise = F.when(rate < F.lit(mean), percent + arguments.LOW_RATE_EXTRA).otherwise(percent)
-    return rates.withColumns(
+def _step_history(chains: RateChains) -> DataFrame:
+    call_name = F.when(F.col("is_set"), SAVE_EMPLOYEE).otherwise(UPDATE_RATES)
+    return chains.history().withColumn("call_name", call_name).select(*_HISTORY)
+
+
+def _indexed(rates: DataFrame, percent: int, figures: Mapping[str, object]) -> DataFrame | None:
+    """Return the rates after an indexation, or nothing if one of them would overflow."""
+    rate, step, rise = F.col("rate"), F.col("step"), indexation_rise(F.lit(percent), figures)
+    raised = rates.withColumns(
         {
             "old_rate": rate,
             "raise_percent": rise,
-            "rate": scale_by_percent(rate, rise),
+            "rate": scale_widely(rate, rise).try_cast("bigint"),
             "step": F.when(step == _NOT_HIRED, step).otherwise(step + 1),
         }
     )
+    extreme = max(abs(figures[name] or 0) for name in ("lowest", "highest"))
+    has_room = extreme * (101 + abs(percent) + arguments.LOW_RATE_EXTRA) < 100 * 2**63
+    lost = raised.where(rate.isNull() & F.col("old_rate").isNotNull())
+    return raised if has_room or lost.isEmpty() else None
 
 
 def _last_saves(saves: DataFrame) -> DataFrame:

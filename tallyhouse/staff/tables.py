@@ -12,9 +12,9 @@ EMPLOYEES = Table(
 RATE_HISTORY = Table(
     "rate_history",
     """history_id bigint, employee_id string, step bigint, rate bigint, from_date date,
-    call_id bigint""",
+    call_id bigint, call_name string""",
     serial="history_id",
-    defaults={"step": 0, "call_id": None},
+    defaults={"step": 0, "call_id": None, "call_name": None},
 )
 INDEXATIONS = Table(
     "indexations",
@@ -28,6 +28,11 @@ WORK_LOGS = Table(
     serial="work_log_id",
     defaults={"required_review": False, "is_paid": False, "call_id": None, "is_bonus": False},
 )
+PAY_SLIPS = Table(
+    "pay_slips",
+    """first_day date, last_day date, employee_id string, full_name string, worked_hours bigint,
+    salary bigint""",
+)
 PAID_ARCHIVE = Table(
     "paid_entries", f"{SCHEMAS['work_logs']}, is_disputed boolean", defaults={"is_disputed": False}
 )

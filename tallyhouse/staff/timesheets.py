@@ -16,7 +16,7 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Write
 from tallyhouse.staff import arguments
-from tallyhouse.staff.arguments import CLOSE_PROJECT, LOG_WORK
+from tallyhouse.staff.arguments import CLOSE_PROJECT, FULL_REPLAY, LOG_WORK
 from tallyhouse.staff.tables import CLOSING_OUTCOMES, ENTRY_OUTCOMES, PROJECTS, WORK_LOGS
 
 # The hours that one entry may have.
@@ -61,7 +61,8 @@ def closing_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
 
 def replay_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled calls of both kinds in ``call_id`` order."""
-    entries, closings = arguments.read_each(office, write_calls, LOG_WORK, CLOSE_PROJECT)
+    kinds = LOG_WORK, CLOSE_PROJECT
+    entries, closings = arguments.read_each(office, write_calls, *kinds, job=FULL_REPLAY)
     projects = measured(_with_first_closing(office.read(PROJECTS), closings))
     entries = measured(vet_entries(entries, projects))
     closings = _vet_closings(closings, projects)
@@ -105,6 +106,26 @@ def vet_entries(entries: DataFrame, projects: DataFrame, review_stale: bool = Fa
     return _refuse_unless(vetted, "accepted").withColumn("required_review", review)
 
 
+def hours_per_worker(logs: DataFrame) -> DataFrame:
+    """Sum the ``hours`` of each project and employee."""
+    return logs.groupBy("project_id", "employee_id").agg(F.sum("work_hours").alias("hours"))
+
+
+def with_bonus(projects: DataFrame, efforts: DataFrame) -> DataFrame:
+    """Add each project's ``hours`` and ``workers``, from ``hours_per_worker``.
+
+    ``bonus_hours`` is what closing the project would earn each worker, or null for no bonus.
+    """
+    totals = efforts.groupBy("project_id").agg(
+        F.sum("hours").alias("hours"), F.count("employee_id").alias("workers")
+    )
+    saving, workers = F.col("estimated_time") - F.col("hours"), F.col("workers")
+    share = F.least(rounded_ratio(saving * BONUS_SHARE, workers), F.lit(MAX_BONUS_HOURS))
+    is_earned = ~_was_closed() & (workers > 0) & (F.col("hours") != 0) & (saving > 0)
+    bonus = F.when(is_earned, share.cast("int"))
+    return projects.join(totals, "project_id", "left").withColumn("bonus_hours", bonus)
+
+
 def closing_report(office: Namespace) -> DataFrame:
     """Return each handled closing with its outcome and the bonus of each worker it rewarded."""
     bonuses = office.read(WORK_LOGS).where("is_bonus")
@@ -168,19 +189,13 @@ def _refuse_unless(vetted: DataFrame, success: str) -> DataFrame:
 def _bonuses(projects: DataFrame, logs: DataFrame) -> DataFrame:
     """Share out the hours saved on each project that closes now. A share of 0 still counts."""
     closing = projects.where(_closes_now())
-    worked = logs.groupBy("project_id", "employee_id").agg(F.sum("work_hours").alias("hours"))
-    efforts = measured(lookup(worked, closing, "project_id", "left_semi"))
-    totals = efforts.groupBy("project_id").agg(
-        F.sum("hours").alias("hours"), F.count("employee_id").alias("workers")
-    )
-    saving = F.col("estimated_time") - F.col("hours")
-    share = F.least(rounded_ratio(saving * BONUS_SHARE, F.col("workers")), F.lit(MAX_BONUS_HOURS))
+    efforts = measured(lookup(hours_per_worker(logs), closing, "project_id", "left_semi"))
     shares = (
-        closing.join(totals, "project_id")
-        .where((F.col("hours") != 0) & (saving > 0))
+        with_bonus(closing, efforts)
+        .dropna(subset="bonus_hours")
         .select(
             "project_id",
-            share.cast("int").alias("work_hours"),
+            F.col("bonus_hours").alias("work_hours"),
             F.col("closed_at").cast("date").alias("work_date"),
             F.col("closed_at").alias("called_at"),
             F.col("closed_by").alias("call_id"),

@@ -6,9 +6,13 @@ from collections.abc import Collection
 from datetime import date, timedelta
 from fractions import Fraction
 
+from pyspark.sql import Row
+
 from tests.support.brute_force import iso_day, load_json, round_half_away
 from tests.support.datasets import Dataset
 
+_BIGINT = 2**63 - 1
+
 
 class Office:
     """The staff tables after the calls of some kinds.
@@ -29,27 +33,39 @@ class Office:
         self.tally = Counter()
         for call in data.rows("SELECT DISTINCT * FROM write_calls ORDER BY call_id"):
             if call.call_name in kinds:
-                try:
-                    getattr(self, call.call_name)(load_json(call.args), call.called_at.date())
-                except ValueError:
-                    continue
+                self.handle(call)
+
+    def handle(self, call: Row) -> bool:
+        """Apply a call, and tell whether it was well formed and within range."""
+        try:
+            getattr(self, call.call_name)(load_json(call.args), call.called_at.date())
+        except ValueError:
+            return False
+        return True
 
     def update_rates(self, changes: object, today: date) -> None:
         for change in _required(changes, list):
             _integer(_required(change, dict).get("rate_change"), 999)
+        rates, steps = {}, []
         for change in changes:
             id_, percent = change.get("employee_id"), change.get("rate_change")
-            if isinstance(id_, str) and id_.lower() in self.employees:
-                rate = _scaled(self.employees[id_.lower()][2], percent)
-                self._set_rate(id_.lower(), None if rate is None else max(rate, 500), today)
+            if isinstance(id_, str) and (id_ := id_.lower()) in self.employees:
+                rate = _scaled(rates.get(id_, self.employees[id_][2]), percent)
+                rates[id_] = None if rate is None else max(rate, 500)
+                steps.append((id_, _integer(rates[id_], _BIGINT)))
+        for id_, rate in steps:
+            self._set_rate(id_, rate, today)
 
     def index_salaries(self, args: object, today: date) -> None:
         percent = _required(_integer(_required(args, dict).get("percent"), 997), int)
         rates = [rate for _, _, rate in self.employees.values() if rate is not None]
         mean = round_half_away(Fraction(sum(rates), len(rates) or 1))
+        raised = {}
         for id_, (_, _, rate) in self.employees.items():
             extra = 2 if rate is not None and rate < mean else 0
-            self._set_rate(id_, _scaled(rate, percent + extra), today)
+            raised[id_] = _integer(_scaled(rate, percent + extra), _BIGINT)
+        for id_, rate in raised.items():
+            self._set_rate(id_, rate, today)
 
     def save_employee(self, args: object, today: date) -> None:
         id_ = _required(_id(args, "employee_id"), str)

@@ -3,23 +3,30 @@
 import json
 import random
 from collections import Counter
+from copy import deepcopy
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 
+from tallyhouse.plans import ad_hoc
+from tallyhouse.session import ScratchTable
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace
-from tallyhouse.staff import payroll, queries, routines, tables
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.staff import audits, payroll, queries, rate_chain, routines, tables
 from tallyhouse.staff.rate_chain import apply_steps
+from tallyhouse.streaming import queries as streams
 from tallyhouse.streaming.staff import RATE_STEPS
-from tests.support.datasets import assert_same_rows, check_each
+from tests.support.datasets import add_file, assert_same_rows, check_each, executed_plan
 from tests.support.office import Office
 
 NOW = datetime(2024, 1, 10, 9)
 RATE_CALLS = ["update_rates", "index_salaries", "save_employee"]
 TIMESHEET_CALLS = ["log_work", "close_project"]
+ANA, BEN = (f"00000000-0000-0000-0000-00000000000{letter}" for letter in "ab")
 TALLIED = ("accepted", "refused", "bonus")
 
 
@@ -27,6 +34,11 @@ def call(call_id, name, arguments):
     return call_id, NOW, name, json.dumps(arguments)
 
 
+def update(call_id, *changes):
+    elements = [{"employee_id": id_, "rate_change": percent} for id_, percent in changes]
+    return call(call_id, "update_rates", elements)
+
+
 def entry(number, employee, hours, project="p"):
     return number, employee, project, date(2023, 10, 2), hours, False, False
 
@@ -147,6 +159,186 @@ def test_long_chains_are_folded_in_blocks(spark):
     assert_same_rows(folded.closing().collect(), closing)
 
 
+def test_a_drifting_chain_takes_a_few_folds_per_block(spark, monkeypatch):
+    folds, fold_blocks, blocks = [], rate_chain._fold_blocks, 10
+
+    def counting(rows):
+        folds.append(rows.count())
+        return fold_blocks(rows)
+
+    monkeypatch.setattr(rate_chain, "_fold_blocks", counting)
+    opening = spark.createDataFrame([("e", 1000, 0)], ["employee_id", "rate", "step"])
+    doublings = [("e", number, 0, None, False, 100) for number in range(2 * blocks)]
+    chains = apply_steps(opening, spark.createDataFrame(doublings, RATE_STEPS.schema), block_size=2)
+    assert chains.closing().collect() == [("e", 1000 * 4**blocks, 2 * blocks)]
+    assert folds == [blocks, blocks - 1, blocks - 2] + [1] * (blocks - 3)
+
+
+def test_plans_do_not_grow_with_the_number_of_indexations(given, monkeypatch):
+    sizes, add = [], ScratchTable.add
+
+    def measuring(table, rows):
+        sizes.append(executed_plan(rows).count("\n"))
+        return add(table, rows)
+
+    monkeypatch.setattr(ScratchTable, "add", measuring)
+    calls = [call(number, "index_salaries", {"percent": 1}) for number in range(50)]
+    data = given(employees=[("e", None, None, 1000)], projects=[], work_logs=[], write_calls=calls)
+    expected = Office(data, RATE_CALLS).employees["e"][2]
+    assert data.run(queries.rate_replay).collect() == [("e", expected, 50)]
+    assert max(sizes[-10:]) <= max(sizes[:10])
+
+
+def test_a_call_that_overflows_is_refused_whole_and_later_ones_go_on(given, store):
+    calls = [
+        update(1, *[("a", 900)] * 15, *[("b", 900)] * 15),
+        # Without this call's cut, the next one overflows too, but the one after that does not.
+        update(2, ("a", 900), ("b", -90), ("c", 10)),
+        update(3, ("b", 900), ("a", 800)),
+        update(4, ("a", 100), ("c", 50)),
+        call(5, "index_salaries", {"percent": 500}),
+        call(6, "index_salaries", {"percent": 100}),
+    ]
+    employees = [(id_, None, None, 1000) for id_ in "abc"]
+    data = given(employees=employees, projects=[], work_logs=[], write_calls=calls)
+    replayed = sorted(data.run(queries.rate_replay, store=store).collect())
+    assert replayed == [("a", 4 * 10**18, 17), ("b", 202 * 10**16, 16), ("c", 3030, 2)]
+    office = Namespace(data.spark, store)
+    assert_rate_tables_match(office, Office(data, RATE_CALLS))
+    rejected = office.read(REJECTED_CALLS).select("call_id", "reason").collect()
+    assert sorted(rejected) == [(number, "rate beyond bigint") for number in (2, 3, 5)]
+
+
+def test_rate_jobs_share_a_store(given, store):
+    calls = [
+        update(1, (ANA, 10), (ANA, 10)),
+        call(2, "save_employee", {"employee_id": BEN, "rate": 700}),
+    ]
+    data = given(employees=[(ANA, None, None, 1000), (BEN, None, None, 2000)], write_calls=calls)
+    data.run(queries.index_salaries, store=store)
+    updated = data.run(queries.update_rates, store=store).collect()
+    assert sorted(updated) == [(ANA, 1000, 1258, 2), (BEN, 2000, 2040, 0)]
+    saved = data.run(queries.save_employees, store=store).select("rate", "origin").collect()
+    assert sorted(saved) == [(700, "updated"), (1258, "kept")]
+
+    with pytest.raises(ValueError, match="was by 2%"):
+        data.run(queries.index_salaries, percent=10, store=store)
+    second = data.run(queries.index_salaries, percent=10, run_id="second", store=store).collect()
+    assert sorted(second) == [(ANA, 1258, 10, 1384), (BEN, 700, 12, 784)]
+    with pytest.raises(ValueError, match="gets its update_rates calls from"):
+        data.run(queries.rate_replay, store=store)
+
+
+def test_a_job_refuses_the_store_of_a_stream(given, store):
+    data = given(projects=[], work_logs=[], write_calls=[call(1, "log_work", {"work_hours": 3})])
+    data.run(streams.log_work, store=store)
+    with pytest.raises(ValueError, match="gets its log_work calls from the stream"):
+        data.run(queries.log_work, store=store)
+
+
+def test_a_payroll_sees_stored_writes_and_pays_nothing_twice(given, store):
+    worked = {"employee_id": "a", "project_id": "p", "work_date": "2023-10-03", "work_hours": 2}
+    data = given(
+        employees=[("a", None, None, 1000), ("no rate",)],
+        **dict.fromkeys(SCHEMAS.keys() - {"employees", "work_logs", "write_calls"}, ()),
+        work_logs=[entry(1, "a", 8), entry(2, "no rate", 5), entry(3, "unknown", 3)],
+        write_calls=[update(1, ("a", 50)), call(2, "log_work", worked)],
+    )
+    data.run(queries.update_rates, store=store)
+    data.run(queries.log_work, store=store)
+    unpayable, slip = [("no rate", None, 5, None), (None, None, 3, None)], ("a", None, 10, 15_000)
+    assert_same_rows(data.run(queries.payroll, store=store).collect(), [slip, *unpayable])
+    assert (
+        data.run(queries.project_workers, store=store).where("place = 3").first().hours_count == 10
+    )
+    statement = "SELECT sum(salary) FROM payroll(DATE '2023-10-01', DATE '2023-10-31')"
+    assert data.run(ad_hoc.sql, statement=statement, store=store).first()[0] == 15_000
+
+    for _ in range(2):
+        logs = data.run(queries.mark_paid, store=store).orderBy("work_log_id").collect()
+        assert [row.is_paid for row in logs] == [True, False, False, True]
+    assert [
+        row[2:] for row in Namespace(data.spark, store).read(tables.PAY_SLIPS).collect()
+    ] == [slip]
+    assert_same_rows(data.run(queries.payroll, store=store).collect(), unpayable)
+
+
+def test_paid_entries_are_archived_once_and_are_not_incomplete(given, store):
+    data = given(work_logs=[(*entry(1, None, 8)[:-1], True), entry(2, None, 8)])
+    assert [row.work_log_id for row in data.run(audits.incomplete_entries).collect()] == [2]
+    data.run(queries.archive_paid, store=store)
+    add_file(data.folder, "work_logs", [(*entry(3, "a", 8)[:-1], True)])
+    data.run(queries.archive_paid, store=store)
+    archive = Namespace(data.spark, store).read(tables.PAID_ARCHIVE).collect()
+    assert sorted(row.work_log_id for row in archive) == [1, 3]
+
+
+def test_a_preview_equals_each_call_on_its_own(awkward, empty):
+    def hours(model, project):
+        return sum(row[3] or 0 for row in model.logs if row[1] == project)
+
+    def check(data):
+        start, expected = Office(data, []), []
+        kinds = ("update_rates", "index_salaries", *TIMESHEET_CALLS)
+        for tried in data.rows(f"SELECT DISTINCT * FROM write_calls WHERE call_name IN {kinds}"):
+            model, head = deepcopy(start), (tried.call_id, tried.call_name)
+            if not model.handle(tried):
+                continue
+            for id_, steps in model.history.items():
+                expected += [(*head, id_, steps[0][0], steps[-1][0])] * (len(steps) > 1)
+            if tried.call_name in TIMESHEET_CALLS:
+                id_ = (json.loads(tried.args).get("project_id") or "").lower()
+                expected += [
+                    (*head, id_, hours(start, id_), hours(model, id_))
+                ] * (id_ in model.projects)
+        assert_same_rows(data.run(queries.call_preview).collect(), expected)
+
+    check_each([awkward, empty], check)
+
+
+def test_a_preview_starts_from_the_store_and_leaves_it_alone(given, store):
+    data = given(
+        employees=[(ANA, "Ana", None, 1000)],
+        projects=[("p", True, 12)],
+        work_logs=[entry(1, ANA, 8)],
+        write_calls=[update(1, (ANA, 100))],
+    )
+    data.run(queries.update_rates, store=store)
+    pending = [
+        update(2, (ANA, 10)),
+        call(3, "save_employee", {"employee_id": BEN, "rate": 700}),
+        call(4, "log_work", {"project_id": "p", "work_hours": 1}),
+        call(5, "close_project", {"project_id": "p"}),
+    ]
+    add_file(data.folder, "write_calls", pending)
+    files = sorted(Path(store).rglob("*"))
+
+    values = data.run(queries.call_preview, store=store).drop("call_name").collect()
+    assert sorted(values) == [(2, ANA, 2000, 2200), (4, "p", 8, 9), (5, "p", 8, 11)]
+    field = {
+        "employees": "rate",
+        "rate_history": "rate",
+        "projects": "is_active",
+        "work_logs": "work_hours",
+    }
+    rows = [
+        (call_id, table, *(state and json.loads(state)[field[table]] for state in states))
+        for call_id, _, table, _, *states in data.run(
+            queries.call_preview, full_rows=True, store=store
+        ).collect()
+    ]
+    assert sorted(rows) == [
+        (2, "employees", 2000, 2200),
+        (2, "rate_history", None, 2200),
+        (3, "employees", None, 700),
+        (3, "rate_history", None, 700),
+        (4, "work_logs", None, 1),
+        (5, "projects", True, False),
+        (5, "work_logs", None, 3),
+    ]
+    assert sorted(Path(store).rglob("*")) == files
+
+
 def test_an_indexation_favours_low_rates_and_happens_once(given, store):
     data = given(employees=[(str(rate), None, None, rate) for rate in (500, 1000, 1500)])
     for _ in range(2):
