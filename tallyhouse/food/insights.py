@@ -10,13 +10,14 @@ from tallyhouse.functions.arithmetic import rounded_mean, rounded_ratio
 from tallyhouse.functions.dates import whole_years
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.joins import lookup, measured
-from tallyhouse.operators.numbering import number_within_groups, sort_evenly
+from tallyhouse.operators.numbering import number_within_groups
 from tallyhouse.operators.ranking import latest_per_key, top_rows
+from tallyhouse.sources.lookup_copy import LookupCopy
 from tallyhouse.sources.namespace import Namespace, Table
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
 
 MONTHLY_SALES = Table("monthly_city_sales")
-ORDERS_BY_USER = Table("orders_by_user")
+ORDERS_BY_USER = LookupCopy("orders_by_user", "user_id", "order_dt")
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,7 @@ def discount_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and sum the payments by the day on which their order was first paid."""
-    status_log = read_table(spark, data_dir, "order_statuses")
-    ledger = payments.sales_ledger(status_log, _orders(spark, data_dir))
+    ledger = payments.dated_payments(read_table(spark, data_dir, "order_statuses"))
     return ledger.groupBy(F.col("sale_dt").cast("date").alias("sale_day")).agg(
         F.count("*").alias("payments"), F.sum("payment_sum").alias("takings")
     )
@@ -131,14 +131,17 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_history(
-    spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    user_id: str | None = None,
+    refresh: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
-    """Read the orders of one user, or of all, from a copy that is sorted for such lookups."""
+    """Read the orders of one user, or of all, from a copy for lookups that ``refresh`` renews."""
     service = Namespace(spark, store)
-    orders = _orders(spark, data_dir).drop("order_items")
-    service.create(rows={ORDERS_BY_USER: sort_evenly(orders, ["user_id", "order_dt"])})
-    stored = service.read(ORDERS_BY_USER)
-    return stored if user_id is None else stored.where(F.col("user_id") == user_id)
+    if refresh or ORDERS_BY_USER.table not in service:
+        ORDERS_BY_USER.store(service, _orders(spark, data_dir).drop("order_items"))
+    return ORDERS_BY_USER.read(service, None if user_id is None else [user_id])
 
 
 def preferences_from_sql(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.food.statuses import PAID
 from tallyhouse.functions import strict_json
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.session import materialise
 from tallyhouse.sources import calls
@@ -57,14 +57,60 @@ def added_payments(service: Namespace) -> DataFrame:
     return both.select(*PAYMENTS.columns, "status_id", "status_dt")
 
 
+def dated_payments(status_log: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Give each payment ``sale_dt``, when its order was first paid, and any order columns."""
+    is_paid, has_payment = F.col("status_id") == PAID, F.col("payment_id").isNotNull()
+    receipts = measured(
+        status_log.where(is_paid | has_payment)
+        .groupBy("order_id", "payment_id", "payment_sum")
+        .agg(F.min(F.when(is_paid, F.col("status_dt"))).alias("sale_dt"))
+    )
+    parts = [receipts.groupBy("order_id").agg(F.min("sale_dt").alias("sale_dt"))]
+    sales = parts[0]
+    if orders is not None:
+        sales, parts = sales.join(orders, "order_id", "left"), [*parts, orders]
+    return lookup(receipts.where(has_payment).drop("sale_dt"), sales, "order_id", "left", parts)
+
+
 def sales_ledger(status_log: DataFrame, orders: DataFrame) -> DataFrame:
     """Return each payment with its order's user and the time when the order was first paid."""
-    paid = status_log.where(F.col("status_id") == PAID).groupBy("order_id")
-    times = paid.agg(F.min("status_dt").alias("sale_dt"))
-    buyers = orders.select("order_id", "user_id")
-    sales = times.join(buyers, "order_id", "full")
-    ledger = lookup(payment_rows(status_log), sales, "order_id", "left", made_of=[times, buyers])
-    return ledger.select("payment_id", "order_id", "user_id", "sale_dt", "payment_sum").distinct()
+    ledger = dated_payments(status_log, orders.select("order_id", "user_id"))
+    return ledger.select("payment_id", "order_id", "user_id", "sale_dt", "payment_sum")
+
+
+def reconcile(status_log: DataFrame, pending_calls: DataFrame, orders: DataFrame) -> DataFrame:
+    """Set what each order costs against its recorded and requested payments.
+
+    Payments for ids that no order has are listed too, those without an id together.
+    """
+    requests = calls.with_arguments(calls.named(pending_calls, ADD_PAYMENT), _PAYMENT_ARGUMENTS)
+    amounts = ["order_id", "payment_sum", F.lit(True).alias("is_payment")]
+    recorded = payment_rows(status_log).distinct().select(amounts)
+    costs = orders.select("order_id", "final_cost", F.lit(False).alias("is_payment"))
+    is_payment, balance = F.col("is_payment"), F.col("balance")
+    outcome = (
+        F.when(~F.col("is_known"), "unknown_order")
+        .when(F.col("payments") == 0, "unpaid")
+        .when(balance.isNull() | (F.col("sums") < F.col("payments")), "unclear")
+        .when(balance < 0, "underpaid")
+        .when(balance > 0, "overpaid")
+        .otherwise("settled")
+    )
+    return (
+        recorded.union(calls.accepted(requests).select(amounts))
+        .unionByName(costs, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            F.count_if(is_payment).alias("payments"),
+            F.coalesce(F.sum("payment_sum"), F.lit(0)).cast("decimal(24,2)").alias("paid_sum"),
+            F.max("final_cost").alias("final_cost"),
+            F.count("payment_sum").alias("sums"),
+            F.bool_or(~is_payment).alias("is_known"),
+        )
+        .withColumn("balance", F.col("paid_sum") - F.col("final_cost"))
+        .withColumn("outcome", outcome)
+        .drop("sums", "is_known")
+    )
 
 
 def range_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Entry points for the delivery service, each over a folder of raw tables.
 
 Those that store tables do so in the namespace at ``store``, by default a new scratch folder.
+Reports that are given a ``store`` read its orders, statuses and payments, and so see every write.
 An optional id or name narrows a query from all users or cities to one.
 """
 
@@ -22,9 +23,13 @@ from tallyhouse.food import (
     unpaid_risk,
     users,
     visitors,
+    visits,
 )
+from tallyhouse.food.books import Books, open_books
 from tallyhouse.operators.joins import lookup, measured
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.plans import delivery
+from tallyhouse.sources import calls
+from tallyhouse.sources.namespace import Namespace, current_tables
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
 
 # The surnames that the user search looks for unless it is given others.
@@ -45,6 +50,13 @@ WATCHED_SURNAMES = (
 BAKERY = "Пекарня"
 
 
+def full_run(
+    spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY, store: str | None = None
+) -> DataFrame:
+    """Store the tables, apply new orders and payments, write the reports, and sum up each city."""
+    return delivery.run(Namespace(spark, store), data_dir, today)
+
+
 def migrate_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite the user table with UUIDs and dates, setting aside the rows that do not convert."""
     service = Namespace(spark, store)
@@ -87,52 +99,80 @@ def append_orders(spark: SparkSession, data_dir: str, store: str | None = None)
     return orders.added_orders(service)
 
 
-def order_time(spark: SparkSession, data_dir: str, order_id: int = 153) -> DataFrame:
+def order_time(
+    spark: SparkSession, data_dir: str, order_id: int = 153, store: str | None = None
+) -> DataFrame:
     """Look up the time of one order."""
-    return _only(_orders(spark, data_dir), "order_id", order_id).select("order_id", "order_dt")
+    found = _only(_orders(spark, data_dir, store), "order_id", order_id)
+    return found.select("order_id", "order_dt")
+
+
+def orders_today(
+    spark: SparkSession, data_dir: str, today: date | None = None, store: str | None = None
+) -> DataFrame:
+    """List the orders placed since the midnight of ``today``, by default the current date."""
+    return orders.placed_today(_orders(spark, data_dir, store), today)
 
 
-def orders_today(spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY) -> DataFrame:
-    """List the orders placed since today's midnight; ``today=None`` means the current date."""
-    return orders.placed_today(_orders(spark, data_dir), today)
+def orders_of_extract_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders placed since the midnight of the day on which the tables were extracted."""
+    return orders_today(spark, data_dir, EXTRACT_DAY)
 
 
-def user_order_count(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def user_order_count(
+    spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
+) -> DataFrame:
     """Count the orders of each user."""
-    return orders.counts_per_user(_only(_orders(spark, data_dir), "user_id", user_id))
+    return orders.counts_per_user(_only(_orders(spark, data_dir, store), "user_id", user_id))
 
 
 def city_ranking(
-    spark: SparkSession, data_dir: str, start: str = "01.01.2021 00-00-00", end: str = "02.01.2021"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "01.01.2021 00-00-00",
+    end: str = "02.01.2021",
+    store: str | None = None,
 ) -> DataFrame:
     """Rank the cities by their sales in a period, given as day.month.year [hour-minute-second]."""
     districts = read_table(spark, data_dir, "districts")
-    return orders.city_ranking(_orders(spark, data_dir), districts, start, end)
+    return orders.city_ranking(_orders(spark, data_dir, store), districts, start, end)
 
 
-def status_latest(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def status_latest(
+    spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
+) -> DataFrame:
     """List the users' orders with their most recent status."""
-    return statuses.latest_status(*_orders_with_statuses(spark, data_dir, "user_id", user_id))
+    books = _books(spark, data_dir, store)
+    return statuses.latest_status(*_narrowed(books.orders, books.statuses, "user_id", user_id))
 
 
-def status_highest(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def status_highest(
+    spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
+) -> DataFrame:
     """List the users' orders with the furthest status they reached."""
-    return statuses.highest_status(*_orders_with_statuses(spark, data_dir, "user_id", user_id))
+    books = _books(spark, data_dir, store)
+    return statuses.highest_status(*_narrowed(books.orders, books.statuses, "user_id", user_id))
 
 
-def unpaid_status_rows(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+def unpaid_status_rows(
+    spark: SparkSession, data_dir: str, city_id: int | None = None, store: str | None = None
+) -> DataFrame:
     """Count per city the status rows of orders that were never paid."""
-    return statuses.unpaid_status_rows(*_orders_with_statuses(spark, data_dir, "city_id", city_id))
+    books = _books(spark, data_dir, store)
+    return statuses.unpaid_status_rows(*_narrowed(books.orders, books.statuses, "city_id", city_id))
 
 
-def unpaid_orders(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+def unpaid_orders(
+    spark: SparkSession, data_dir: str, city_id: int | None = None, store: str | None = None
+) -> DataFrame:
     """Count per city the orders that never got past creation."""
-    return statuses.unpaid_orders(*_orders_with_statuses(spark, data_dir, "city_id", city_id))
+    books = _books(spark, data_dir, store)
+    return statuses.unpaid_orders(*_narrowed(books.orders, books.statuses, "city_id", city_id))
 
 
-def shortcut_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortcut_differences(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the orders that going by the highest status id gets wrong."""
-    return statuses.shortcut_differences(_statuses(spark, data_dir))
+    return statuses.shortcut_differences(_books(spark, data_dir, store).statuses)
 
 
 def add_payments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -143,20 +183,34 @@ def add_payments(spark: SparkSession, data_dir: str, store: str | None = None) -
     return payments.added_payments(service)
 
 
-def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_ledger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Derive the sales ledger from payments, orders and paid statuses."""
-    return payments.sales_ledger(_statuses(spark, data_dir), _orders(spark, data_dir))
+    books = _books(spark, data_dir, store)
+    return payments.sales_ledger(books.status_log, books.orders)
 
 
-def payment_range(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+def payment_reconcile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Find the orders that are paid twice, in part or never, and the payments without an order."""
+    service, delivered = Namespace(spark, store), read_table(spark, data_dir, "write_calls")
+    books = open_books(spark, data_dir, service)
+    if calls.HANDLED_CALLS in service:
+        delivered = calls.pending(service, delivered, payments.ADD_PAYMENT)
+    return payments.reconcile(books.status_log, delivered.distinct(), books.orders)
+
+
+def payment_range(
+    spark: SparkSession, data_dir: str, city_id: int | None = None, store: str | None = None
+) -> DataFrame:
     """Give the largest and the smallest payment in each city."""
-    chosen, status_log = _orders_with_statuses(spark, data_dir, "city_id", city_id)
+    books = _books(spark, data_dir, store)
+    chosen, status_log = _narrowed(books.orders, books.status_log, "city_id", city_id)
     return payments.range_per_city(status_log, chosen)
 
 
-def payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimate the median and upper percentiles of the payments in each city."""
-    return payments.quantiles_per_city(_statuses(spark, data_dir), _orders(spark, data_dir))
+    books = _books(spark, data_dir, store)
+    return payments.quantiles_per_city(books.status_log, books.orders)
 
 
 def unpaid_risks(
@@ -240,12 +294,14 @@ def preferences_by_age(
     data_dir: str,
     today: date = EXTRACT_DAY,
     age_limits: Sequence[int] = preferences.AGE_LIMITS,
+    in_order: bool = False,
     store: str | None = None,
 ) -> DataFrame:
     """Store the daily share of spicy, fish and meat order lines for each age band."""
     service = Namespace(spark, store)
     preferences.refresh(service, _preference_sources(spark, data_dir), today, age_limits)
-    return service.read(preferences.PREFERENCES)
+    stored = service.read(preferences.PREFERENCES)
+    return stored.orderBy("order_day", "age_band") if in_order else stored
 
 
 def preferences_refresh(
@@ -258,10 +314,16 @@ def preferences_refresh(
     return preferences.refresh(service, sources, today)
 
 
-def logs_by_quarter(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store the site log split by calendar quarter, and summarise the stored quarters."""
+def logs_by_quarter(
+    spark: SparkSession, data_dir: str, reload: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
+    """Store the site log split by calendar quarter, and summarise the stored quarters.
+
+    Quarters named in ``reload``, such as 2023Q4, are replaced. The others only gain new rows.
+    """
     service = Namespace(spark, store)
-    site_log.load_quarters(service, _logs(spark, data_dir))
+    quarters = [(int(year), int(number)) for year, number in (name.split("Q") for name in reload)]
+    site_log.load_quarters(service, _logs(spark, data_dir), quarters)
     return site_log.quarter_summary(service.read(site_log.LOG))
 
 
@@ -270,28 +332,44 @@ def period_traffic(
     data_dir: str,
     first_day: date = date(2023, 1, 1),
     last_day: date = EXTRACT_DAY,
+    refresh: bool = False,
     store: str | None = None,
 ) -> DataFrame:
-    """Count a period's daily events and visitors from the quarterly log, storing it if need be."""
+    """Count a period's daily events and visitors from the quarterly log, each event once.
+
+    The log is stored first if need be, and takes in new raw rows on ``refresh``.
+    """
     service = Namespace(spark, store)
-    if site_log.LOG not in service:
+    if refresh or site_log.LOG not in service:
         site_log.load_quarters(service, _logs(spark, data_dir))
-    return site_log.daily_traffic(site_log.read_period(service, first_day, last_day))
+    events = site_log.read_period(service, first_day, last_day)
+    return site_log.daily_traffic(events.select("log_id", "event_dt", "visitor_uuid").distinct())
 
 
 def visitor_events(
-    spark: SparkSession, data_dir: str, visitor: str | None = None, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    visitor: str | None = None,
+    refresh: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
-    """Fetch a visitor's events in time order, first laying the log out for that if need be.
+    """Fetch a visitor's events in time order, from a copy of the log that is laid out for that.
 
-    Without a ``visitor``, the busiest one and the one with the greatest id are fetched.
+    The copy is made if the store has none, and again on ``refresh``. Without a ``visitor``, the
+    busiest one and the one with the greatest id are fetched.
     """
+    service, copy = Namespace(spark, store), site_log.LOG_BY_VISITOR
+    if refresh or copy.table not in service:
+        copy.store(service, _logs(spark, data_dir))
+    wanted = visitors.busiest_and_last(copy.read(service)) if visitor is None else [visitor]
+    return visitors.trails(copy.read(service, wanted))
+
+
+def visit_funnel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cut the site log into visits, and store them with how far each got towards paying."""
     service = Namespace(spark, store)
-    if site_log.LOG not in service:
-        site_log.load_quarters(service, _logs(spark, data_dir), by_visitor=True)
-    stored = service.read(site_log.LOG)
-    wanted = visitors.busiest_and_last(stored) if visitor is None else [visitor]
-    return visitors.trails(stored, wanted)
+    visits.store_visits(service, _logs(spark, data_dir))
+    return service.read(visits.VISITS)
 
 
 def log_slimming(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -332,8 +410,13 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.migrated(read_table(spark, data_dir, "app_users"))
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "food_orders")
+def _books(spark: SparkSession, data_dir: str, store: str | None) -> Books:
+    return open_books(spark, data_dir, None if store is None else Namespace(spark, store))
+
+
+def _orders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    raw = read_table(spark, data_dir, "food_orders")
+    return current_tables(spark, store, (orders.ORDERS, raw))[0]
 
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,11 +431,11 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_logs")
 
 
-def _orders_with_statuses(
-    spark: SparkSession, data_dir: str, column: str, value: object
+def _narrowed(
+    all_orders: DataFrame, status_log: DataFrame, column: str, value: object
 ) -> tuple[DataFrame, DataFrame]:
     """Narrow the orders, and with them the status log before it is aggregated."""
-    chosen, status_log = _only(_orders(spark, data_dir), column, value), _statuses(spark, data_dir)
+    chosen = _only(all_orders, column, value)
     if value is not None:
         order_ids = measured(chosen.select("order_id"))
         status_log = lookup(status_log, order_ids, "order_id", "left_semi")

@@ -29,7 +29,7 @@ USERS = f"(SELECT * FROM ({MIGRATE_USERS}) WHERE outcome = 'migrated')"
 
 USERS_BY_SURNAME = f"""
 SELECT user_id, first_name FROM {USERS} WHERE last_name IN {WATCHED_SURNAMES}
-ORDER BY user_id DESC NULLS FIRST
+ORDER BY user_id DESC NULLS FIRST, first_name NULLS FIRST
 """
 
 BIRTHDAYS = f"""
@@ -67,7 +67,7 @@ FROM ({typed_calls("add_payment", order_id="bigint", payment_sum="money")}) WHER
 
 ORDER_TIME = "SELECT order_id, order_dt FROM food_orders WHERE order_id = 153"
 
-ORDERS_TODAY = "SELECT order_id FROM food_orders WHERE order_dt > TIMESTAMP '2023-12-31'"
+ORDERS_OF_EXTRACT_DAY = "SELECT order_id FROM food_orders WHERE order_dt > TIMESTAMP '2023-12-31'"
 
 USER_ORDER_COUNT = """
 SELECT user_id, count(*) AS order_count FROM food_orders WHERE user_id IS NOT NULL GROUP BY ALL
@@ -255,7 +255,7 @@ FROM user_logs GROUP BY ALL
 
 PERIOD_TRAFFIC = """
 SELECT event_dt::DATE AS event_day, count(*) AS events, count(DISTINCT visitor_uuid) AS visitors
-FROM user_logs WHERE year(event_dt) = 2023 GROUP BY ALL
+FROM (SELECT DISTINCT * FROM user_logs) WHERE year(event_dt) = 2023 GROUP BY ALL
 """
 
 VISITOR_EVENTS = """
@@ -280,3 +280,60 @@ FROM (SELECT DISTINCT * FROM user_logs) GROUP BY ALL
 LOGS_SINCE_MIDNIGHT = "SELECT * FROM user_logs WHERE event_dt > TIMESTAMP '2023-12-31'"
 
 LOGS_AFTER_TODAY = "SELECT * FROM user_logs WHERE event_dt >= TIMESTAMP '2024-01-01'"
+
+FULL_RUN = f"""
+WITH new_payments AS ({ADD_PAYMENTS}),
+all_orders AS (FROM food_orders UNION ALL BY NAME FROM ({APPEND_ORDERS})),
+log AS (FROM order_statuses UNION ALL BY NAME FROM new_payments)
+SELECT city_id, count(*) AS order_count,
+    count(*) FILTER (order_id IN (SELECT order_id FROM log WHERE status_id = 2)) AS paid_orders,
+    count(*) FILTER (highest < 2) AS unpaid_orders, sum(final_cost)::DECIMAL(24, 2) AS sales_sum,
+    max(high) AS max_payment, min(low) AS min_payment
+FROM all_orders
+LEFT JOIN (SELECT order_id, max(status_id) AS highest FROM log GROUP BY ALL) USING (order_id)
+LEFT JOIN (
+    SELECT order_id, max(payment_sum) AS high, min(payment_sum) AS low
+    FROM log WHERE payment_id IS NOT NULL GROUP BY ALL
+) USING (order_id)
+GROUP BY city_id
+"""
+
+PAYMENT_RECONCILE = f"""
+WITH paid AS (
+    SELECT order_id, count(*) AS number, sum(payment_sum) AS total,
+        bool_or(payment_sum IS NULL) AS has_gap
+    FROM (FROM {PAYMENTS} UNION ALL BY NAME FROM ({ADD_PAYMENTS})) GROUP BY order_id
+)
+SELECT order_id, coalesce(number, 0) AS payments, coalesce(total, 0)::DECIMAL(24, 2) AS paid_sum,
+    final_cost, (paid_sum - final_cost)::DECIMAL(25, 2) AS balance,
+    CASE
+        WHEN food_orders.order_id IS NULL THEN 'unknown_order' WHEN number IS NULL THEN 'unpaid'
+        WHEN final_cost IS NULL OR has_gap THEN 'unclear' WHEN balance = 0 THEN 'settled'
+        WHEN balance > 0 THEN 'overpaid' ELSE 'underpaid'
+    END AS outcome
+FROM food_orders FULL JOIN paid USING (order_id)
+"""
+
+VISIT_FUNNEL = """
+WITH marked AS (
+    SELECT *, coalesce(event_dt > lag(event_dt) OVER trail + INTERVAL 30 MINUTE, true) AS begins
+    FROM (SELECT DISTINCT * FROM user_logs WHERE visitor_uuid NOTNULL AND event_dt NOTNULL)
+    WINDOW trail AS (PARTITION BY visitor_uuid ORDER BY event_dt, log_id)
+), numbered AS (
+    SELECT *,
+        sum(begins::INTEGER) OVER (PARTITION BY visitor_uuid ORDER BY event_dt, log_id) AS nth,
+        list_position(['open_dish', 'add_to_cart', 'checkout', 'pay'], event_name) AS step
+    FROM marked
+), visits AS (
+    SELECT visitor_uuid, min(event_dt) AS start_dt, max(event_dt) AS end_dt, count(*) AS events,
+        last(user_id ORDER BY event_dt, log_id) FILTER (user_id IS NOT NULL) AS user_id,
+        string_agg(step, '' ORDER BY event_dt, log_id) AS path
+    FROM numbered GROUP BY visitor_uuid, nth
+)
+SELECT * EXCLUDE (path),
+    CASE
+        WHEN path LIKE '%1%2%3%4%' THEN 4 WHEN path LIKE '%1%2%3%' THEN 3
+        WHEN path LIKE '%1%2%' THEN 2 WHEN path LIKE '%1%' THEN 1 ELSE 0
+    END AS funnel_step
+FROM visits
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-# Members meet their orders on user and day, which spreads the orders of a hot user over its days.
+# Rebalancing parts the members' aggregation from their join, so that Spark can split a hot user.
 BAND_PREFERENCES = """
 CREATE OR REPLACE TEMPORARY FUNCTION band_preferences(from_age INT, to_age INT, today DATE)
 RETURNS TABLE (order_day DATE, age_band STRING, spicy INT, fish INT, meat INT)
@@ -14,16 +14,14 @@ RETURN
         ) DIV 10000 AS years
         FROM delivery_users
     ), members AS (
-        SELECT user_id, count(*) AS user_rows
+        SELECT /*+ REBALANCE */ user_id, count(*) AS user_rows
         FROM aged WHERE years >= from_age AND years < to_age GROUP BY user_id
     ), past AS (
         SELECT user_id, CAST(order_dt AS DATE) AS order_day, order_items.item AS items
         FROM delivery_orders WHERE order_dt < CAST(today AS TIMESTAMP_NTZ)
-    ), member_days AS (
-        SELECT * FROM (SELECT DISTINCT user_id, order_day FROM past) JOIN members USING (user_id)
     ), ordered AS (
         SELECT order_day, item, sum(user_rows) AS lines
-        FROM past JOIN member_days USING (user_id, order_day)
+        FROM past JOIN members USING (user_id)
         LATERAL VIEW OUTER explode(items) AS item
         GROUP BY order_day, item
     ), totals AS (

@@ -1,12 +1,13 @@
 """The site log, the largest table: storing it by quarter, and reading only what is needed."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_or_today, midnight
-from tallyhouse.operators.numbering import sort_evenly
+from tallyhouse.sources.lookup_copy import LookupCopy
 from tallyhouse.sources.namespace import Namespace, Table
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -18,6 +19,7 @@ LOG = Table(
     partition_by=QUARTER,
     options={"parquet.block.size": str(32 * 2**20)},
 )
+LOG_BY_VISITOR = LookupCopy("site_log_by_visitor", "visitor_uuid", "event_dt")
 SLIM_LOG = Table(
     "slim_site_log",
     "visitor_uuid string, user_id string, event_name string, event_dt timestamp_ntz",
@@ -29,16 +31,24 @@ def with_quarter(logs: DataFrame) -> DataFrame:
     return logs.withColumns({"log_year": F.year("event_dt"), "log_quarter": F.quarter("event_dt")})
 
 
-def load_quarters(service: Namespace, logs: DataFrame, by_visitor: bool = False) -> None:
-    """Store log rows by quarter, replacing the quarters that they fall in and no others.
+def load_quarters(
+    service: Namespace, logs: DataFrame, reload: Collection[tuple[int, int]] = ()
+) -> None:
+    """Store a delivery of log rows by quarter.
 
-    With ``by_visitor`` each quarter is sorted by visitor. That costs a shuffle, and lets a lookup
-    skip other visitors' files and pages by their statistics. A busy visitor spans several files.
+    The delivered rows replace the quarters in ``reload``, each given as year and number. Any other
+    quarter keeps all that it has, and gains the delivered rows that it lacks. So neither late rows
+    nor a rerun do harm.
     """
     rows = with_quarter(logs)
-    if by_visitor:
-        rows = sort_evenly(rows, [*QUARTER, "visitor_uuid", "event_dt"])
-    service.publish(LOG.replace_partitions(rows))
+    if LOG in service:
+        quarter = _quarter_number(F.col("log_year"), F.col("log_quarter"))
+        is_reloaded = quarter.isin([_quarter_number(*named) for named in reload]).eqNullSafe(True)
+        # Ids rise with time, so Parquet statistics skip the files from before the delivery.
+        overlaps = F.col("log_id") >= logs.select(F.min("log_id")).scalar()
+        staying = service.read(LOG).where(overlaps & ~is_reloaded)
+        rows = rows.exceptAll(staying).hint("rebalance", *QUARTER)
+    service.publish(LOG.replace_partitions(rows, reload))
 
 
 def read_period(service: Namespace, first_day: date, last_day: date) -> DataFrame:

@@ -4,11 +4,11 @@
 and a shortcut by the highest status id. They differ when statuses step back or skip payment.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.enums import label_at
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.changes import repeat_rows
 
 # The names of the status ids from 1 upward.
 STATUS_NAMES = ("created", "paid", "cooking", "on_the_way", "delivered", "cancelled")
@@ -29,11 +29,12 @@ def ever_paid() -> Column:
 
 def latest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Return each order with every named status row that has its latest time."""
-    times = statuses.groupBy("order_id").agg(F.max("status_dt").alias("status_dt"))
-    heads, moment = orders.select(*_ORDER), ["order_id", "status_dt"]
-    named = _named(statuses).select(*moment, "status_name")
-    latest = lookup(named, heads.join(times, "order_id"), moment, made_of=[heads, times])
-    return latest.select(*_ORDER, "status_name")
+    dated = statuses.where(F.col("status_dt").isNotNull())
+    counted = dated.groupBy("order_id", "status_dt", "status_id").count()
+    # Spark drops all but each order's latest rows before the window's shuffle.
+    place = F.rank().over(Window.partitionBy("order_id").orderBy(F.desc("status_dt")))
+    latest = _named(counted.withColumn("place", place).where(F.col("place") == 1))
+    return repeat_rows(orders.join(latest, "order_id"), "count").select(*_ORDER, "status_name")
 
 
 def highest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:

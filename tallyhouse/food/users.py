@@ -44,7 +44,7 @@ def migration_report(service: Namespace) -> DataFrame:
 def with_surname(users: DataFrame, surnames: Sequence[str]) -> DataFrame:
     """Return the users whose surname is exactly one of those given, by descending id."""
     found = users.where(F.col("last_name").isin(*surnames)).select("user_id", "first_name")
-    return found.orderBy(F.col("user_id").desc_nulls_first())
+    return found.orderBy(F.col("user_id").desc_nulls_first(), "first_name")
 
 
 def with_birthday(users: DataFrame, day: date) -> DataFrame:

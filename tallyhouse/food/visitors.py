@@ -1,14 +1,11 @@
 """Who is behind the site log: a visitor's trail, linked identities, and audience sizes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.food.site_log import QUARTER, with_quarter
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup, measured
-from tallyhouse.operators.numbering import number_within_groups
 from tallyhouse.sources.namespace import Table
 
 QUARTER_SKETCHES = Table(
@@ -18,24 +15,29 @@ QUARTER_SKETCHES = Table(
 
 # 2**14 registers give a standard error of 0.8% in 16 kB.
 _SKETCH_BITS = 14
+_UNDATED_SLICE_BITS = 20
 _COUNTED = {"visitors": "visitor_uuid", "users": "user_id"}
 
 
-def trails(logs: DataFrame, visitors: Sequence[str], events_per_task: int = 10_000) -> DataFrame:
-    """Return the events of some visitors, each visitor's numbered in time order.
+def trails(logs: DataFrame) -> DataFrame:
+    """Number each visitor's events in time order.
 
-    Up to ``events_per_task`` events are numbered by a plain window, which answers soonest. More,
-    such as those of a monitoring probe, are spread over many tasks.
+    Events are numbered within their hour, or undated ones within a range of ids, and the earlier
+    slices' counts are added. So even a monitoring probe's trail is spread over many tasks.
     """
-    found = logs.where(F.col("visitor_uuid").isin(*visitors))
-    events = found.select("visitor_uuid", "event_name", "event_dt", "log_id")
-    order = [F.col("event_dt").asc_nulls_last(), "log_id"]
-    if events.count() <= events_per_task:
-        number = F.row_number().over(Window.partitionBy("visitor_uuid").orderBy(*order))
-        numbered = events.withColumn("event_no", number.cast("bigint"))
-    else:
-        numbered = number_within_groups(events, "event_no", ["visitor_uuid"], order)
-    return numbered.select("visitor_uuid", "event_no", "event_name", "event_dt")
+    time = F.col("event_dt")
+    hour = F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+    number = F.coalesce(hour, F.shiftright("log_id", _UNDATED_SLICE_BITS))
+    events = logs.select("visitor_uuid", "event_name", time, "log_id")
+    events = events.withColumn(
+        "slice", F.struct(time.isNull().alias("is_undated"), number.alias("number"))
+    )
+    within, size = ["visitor_uuid", "slice"], F.col("count")
+    so_far = F.sum(size).over(Window.partitionBy("visitor_uuid").orderBy("slice"))
+    earlier = events.groupBy(*within).count().select(*within, (so_far - size).alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(time, "log_id"))
+    event_no = (F.col("earlier") + place).alias("event_no")
+    return events.join(earlier, within).select("visitor_uuid", event_no, "event_name", time)
 
 
 def busiest_and_last(logs: DataFrame) -> list[str]:

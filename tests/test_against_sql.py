@@ -48,6 +48,7 @@ SORTED = {
     cars.brand_year_price,
     cafe_insights.type_counts,
     staff_insights.rate_list,
+    food.users_by_surname,
     food.bestsellers_by_item,
     food.bestsellers_by_name,
 }

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.food import (
+    insights,
     orders,
     payments,
     preferences,
@@ -18,11 +20,18 @@ from tallyhouse.food import (
     site_log,
     users,
     visitors,
+    visits,
 )
 from tallyhouse.sources.calls import REJECTED_CALLS
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.namespace import Namespace, Table
 from tests.support import brute_force
-from tests.support.datasets import assert_same_rows, check_each, executed_plan
+from tests.support.datasets import (
+    add_file,
+    assert_same_rows,
+    check_each,
+    count_scans,
+    executed_plan,
+)
 
 NOON = datetime(2023, 12, 31, 12)
 
@@ -44,7 +53,7 @@ def test_birthdays_near_today_count_only_as_anniversaries(given):
 def test_today_defaults_to_the_current_date(given):
     now = datetime.now()
     data = given(food_orders=[(1, now - timedelta(days=3)), (2, now + timedelta(days=2))])
-    assert orders.placed_today(data.table("food_orders")).collect() == [(2,)]
+    assert data.run(queries.orders_today).collect() == [(2,)]
 
 
 def test_the_two_definitions_of_status_and_of_unpaid_differ(given):
@@ -92,9 +101,19 @@ def test_filters_reach_the_scan(usual, entry_point, pushed):
 
 
 @pytest.mark.parametrize("entry_point", [queries.status_latest, queries.sales_ledger])
-def test_salted_joins_leave_the_order_lines_unread(awkward, entry_point):
-    plan = executed_plan(awkward.run(entry_point))
-    assert "_salt" in plan and "order_items" not in plan
+def test_a_large_status_log_is_scanned_once_and_order_lines_never(awkward, entry_point):
+    assert count_scans(awkward, entry_point, "order_statuses") == 1
+    assert "order_items" not in executed_plan(awkward.run(entry_point))
+
+
+def test_orders_are_scanned_no_more_than_needed(awkward):
+    assert count_scans(awkward, insights.daily_takings, "food_orders") == 0
+    assert count_scans(awkward, insights.preferences_from_sql, "food_orders") == 1
+
+
+def test_preferences_can_be_listed_in_order(usual):
+    keys = [row[:2] for row in usual.run(queries.preferences_by_age, in_order=True).collect()]
+    assert len(keys) > 100 and keys == sorted(keys)
 
 
 def test_bestsellers_read_the_orders_once(usual):
@@ -129,6 +148,48 @@ def test_a_payment_and_its_status_appear_together_and_once(usual, store, stop_at
     assert added() == [len(usual.rows(queries_sql.ADD_PAYMENTS))] * 2
 
 
+def test_reports_on_a_store_see_its_new_orders_and_payments(given, store):
+    requests = [
+        (1, NOON, "add_order", '{"city_id": 7, "final_cost": 5}'),
+        (2, NOON, "add_payment", '{"order_id": 1, "payment_sum": 30}'),
+    ]
+    order = 1, NOON, "u", None, 7, None, None, Decimal(30)
+    created = 1, 1, NOON - timedelta(hours=1)
+    data = given(food_orders=[order], order_statuses=[created], write_calls=requests)
+    assert data.run(queries.unpaid_orders, store=store).collect() == [(7, 1)]
+    data.run(queries.append_orders, store=store)
+    data.run(queries.add_payments, store=store)
+    for entry_point, expected in {
+        queries.unpaid_orders: [(7, 0)],
+        queries.unpaid_status_rows: [(7, 0)],
+        queries.status_latest: [("u", 1, NOON, 30, "paid")],
+        queries.payment_range: [(7, 30, 30)],
+        queries.sales_ledger: [(1, 1, "u", NOON, 30)],
+        queries.payment_reconcile: [(1, 1, 30, 30, 0, "settled"), (2, 0, 0, 5, -5, "unpaid")],
+    }.items():
+        assert sorted(data.run(entry_point, store=store).collect()) == expected
+
+
+def test_the_whole_job_survives_a_stop_and_stores_what_reports_give(usual, store, stop_at_release):
+    stop_at_release(4, after=True)
+    with pytest.raises(InterruptedError):
+        usual.run(queries.full_run, store=store)
+    usual.assert_matches(usual.run(queries.full_run, store=store), queries_sql.FULL_RUN)
+    service = Namespace(usual.spark, store)
+    usual.assert_matches(service.read(preferences.PREFERENCES), queries_sql.PREFERENCES_BY_AGE)
+    for report in (queries.status_latest, queries.unpaid_orders, queries.sales_ledger):
+        stored = service.read(Table(f"report_{report.__name__}"))
+        assert_same_rows(stored.collect(), usual.run(report, store=store).collect())
+
+
+def test_stored_monthly_sales_change_only_on_refresh(given, store):
+    data = given(food_orders=[(1, NOON)])
+    data.run(insights.monthly_city_sales, store=store)
+    add_file(data.folder, "food_orders", [(2, NOON)])
+    assert data.run(insights.monthly_city_sales, store=store).first().order_count == 1
+    assert data.run(insights.monthly_city_sales, refresh=True, store=store).first().order_count == 2
+
+
 def test_a_refreshed_summary_equals_a_fresh_one(awkward, store):
     assert not awkward.run(queries.preferences_refresh, store=store).isEmpty()
     assert awkward.run(queries.preferences_refresh, store=store).isEmpty()
@@ -140,7 +201,7 @@ def test_quarters_are_replaced_and_read_one_by_one(usual, store):
     service, logs = Namespace(usual.spark, store), usual.table("user_logs")
     in_spring = "event_dt >= TIMESTAMP '2023-04-01' AND event_dt < TIMESTAMP '2023-07-01'"
     site_log.load_quarters(service, logs)
-    site_log.load_quarters(service, logs.where(f"{in_spring} AND event_name = 'pay'"))
+    site_log.load_quarters(service, logs.where(f"{in_spring} AND event_name = 'pay'"), [(2023, 2)])
     remaining = f"FROM user_logs WHERE ({in_spring}) IS NOT TRUE OR event_name = 'pay'"
     usual.assert_matches(service.read(site_log.LOG), remaining)
 
@@ -152,21 +213,81 @@ def test_quarters_are_replaced_and_read_one_by_one(usual, store):
     usual.assert_matches(spring, f"FROM user_logs WHERE {in_spring} AND event_name = 'pay'")
 
 
-def test_the_lookup_layout_sorts_every_file_by_visitor(awkward, store):
-    trail = awkward.run(queries.visitor_events, visitor="probe", store=store)
-    expected = f"FROM ({queries_sql.VISITOR_EVENTS}) WHERE visitor_uuid = 'probe'"
-    awkward.assert_matches(trail, expected)
-    files = list(Path(store).rglob("*.parquet"))
-    assert files
-    for path in files:
-        ids = pq.ParquetFile(path).read()["visitor_uuid"].drop_null().to_pylist()
-        assert ids == sorted(ids)
+def test_late_rows_in_a_reload_leave_their_quarter_whole(given, store):
+    def event(log_id, month):
+        return log_id, "v", None, None, datetime(2023, month, 1)
 
+    data = given(user_logs=[event(1, 8), event(1, 8), event(2, 10), event(3, 9)])
+    service = Namespace(data.spark, store)
+    site_log.load_quarters(service, data.table("user_logs"))
+    add_file(data.folder, "user_logs", [event(4, 11), event(5, 9), (6,)])
+    for _ in range(2):
+        site_log.load_quarters(service, data.table("user_logs").where("log_id > 2"), [(2023, 4)])
+        assert (
+            sorted(row.log_id for row in service.read(site_log.LOG).collect()) == [1, 1, 3, 4, 5, 6]
+        )
+
+
+def test_traffic_counts_a_repeated_delivery_once_and_new_rows_on_refresh(given, store):
+    data = given(user_logs=[(1, "v", None, None, NOON)] * 2)
+    assert data.run(queries.period_traffic, store=store).first().events == 1
+    add_file(data.folder, "user_logs", [(2, "v", None, None, NOON)])
+    assert data.run(queries.period_traffic, refresh=True, store=store).first().events == 2
 
-def test_long_trails_are_numbered_across_tasks(awkward):
-    logs = awkward.table("user_logs")
-    trails = visitors.trails(logs, visitors.busiest_and_last(logs), events_per_task=10)
-    awkward.assert_matches(trails, queries_sql.VISITOR_EVENTS)
+
+@pytest.mark.parametrize(
+    ("entry_point", "option", "copy", "table"),
+    [
+        (queries.visitor_events, "visitor", site_log.LOG_BY_VISITOR, "user_logs"),
+        (insights.order_history, "user_id", insights.ORDERS_BY_USER, "food_orders"),
+    ],
+)
+def test_a_lookup_opens_one_sorted_bucket_and_sees_a_refresh(
+    given, store, entry_point, option, copy, table
+):
+    def row(number, key):
+        return (number, key) if table == "user_logs" else (number, NOON, key)
+
+    def found(**options):
+        return len(data.run(entry_point, store=store, **{option: "é7"}, **options).collect())
+
+    data = given(**{"user_logs": [], table: [row(n, f"é{n % 100}") for n in range(300)]})
+    data.run(queries.logs_by_quarter, store=store)
+    assert found() == 3
+    add_file(data.folder, table, [row(300, "é7")])
+    assert (found(), found(refresh=True)) == (3, 4)
+
+    keys = {}
+    for path in Path(store, copy.name).rglob("*.parquet"):
+        keys[path] = pq.ParquetFile(path).read()[copy.key].to_pylist()
+        assert keys[path] == sorted(keys[path])
+    (bucket,) = {path.parent.name for path in keys if "é7" in keys[path]}
+    # With every other bucket deliberately corrupted, only a pruned read can succeed.
+    others = [path for path in keys if path.parent.name != bucket]
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    assert len(others) > 8 and found() == 4
+
+
+def test_a_trail_is_numbered_across_its_slices(given):
+    times = [datetime(1969, 12, 31, 23), NOON, NOON, NOON + timedelta(hours=1), None, None]
+    ids = [9, 2, 3, 1, 5, 2**40]
+    data = given(user_logs=[(id_, "v", None, str(n), times[n]) for n, id_ in enumerate(ids)])
+    trail = visitors.trails(data.table("user_logs")).collect()
+    assert sorted(row[1:3] for row in trail) == [(n + 1, str(n)) for n in range(6)]
+
+
+def test_a_visit_ends_after_more_than_half_an_hour_and_takes_steps_in_order(given, store):
+    names = ["pay", "open_dish", "checkout", "add_to_cart", "checkout", "pay"]
+    times = [NOON + timedelta(minutes=30 * n + 7, microseconds=n // 5) for n in range(6)]
+    logs = [(n, "v", "u" if n == 1 else None, names[n], times[n]) for n in range(6)]
+    data = given(user_logs=logs * 2)
+    assert sorted(data.run(queries.visit_funnel, store=store).collect()) == [
+        ("v", times[0], times[4], 5, "u", 3),
+        ("v", times[5], times[5], 1, None, 0),
+    ]
+    counts = Namespace(data.spark, store).read(visits.QUARTER_FUNNEL).collect()
+    assert sorted(counts) == [(2023, 4, 0, 1), (2023, 4, 3, 1)]
 
 
 def test_identities_match_merging_link_by_link(datasets):
@@ -252,3 +373,14 @@ def test_unpaid_risk_ranks_held_out_orders(datasets, usual):
             assert (np.sign(np.subtract.outer(unpaid, paid)).mean() + 1) / 2 > 0.68
 
     check_each(datasets, check)
+
+
+def test_the_statuses_of_scored_orders_do_not_affect_their_risk(given):
+    past = datetime(2023, 1, 1)
+    placed = [(n, past if n < 30 else NOON, f"u{n % 3}", "app", n % 2) for n in range(40)]
+    data = given(food_orders=placed, order_statuses=[(n, 2, past) for n in range(30) if n % 3])
+    before = data.run(queries.unpaid_risks).orderBy("order_id").collect()
+    add_file(data.folder, "order_statuses", [(n, 2, NOON) for n in range(30, 40)])
+    after = data.run(queries.unpaid_risks).orderBy("order_id").collect()
+    assert [row.unpaid for row in before + after] == [True] * 10 + [False] * 10
+    assert [row.risk for row in after] == pytest.approx([row.risk for row in before])
