@@ -12,15 +12,15 @@ from tallyhouse.streaming import runner
 
 CURRENT_STATUS = Table(
     "current_status",
-    "order_id bigint, status_id int, status_dt timestamp_ntz, is_paid boolean, shelf int",
+    "order_id bigint, status_id int, status_dt timestamp_ntz, is_paid boolean, shelf bigint",
     partition_by=("shelf",),
 )
 CITY_SALES = Table(
     "city_sales", "order_day date, city_id bigint, order_count bigint, sales_sum decimal(24,2)"
 )
 
-# Runs of 2**20 order ids take turns on 256 shelves. Ids rise with time, so a batch touches few.
-_RUN_BITS, _SHELVES = 20, 256
+# A shelf holds a range of 2**20 order ids, however many orders there are.
+SHELF_BITS = 20
 
 
 def record_payments(
@@ -32,7 +32,8 @@ def record_payments(
         payments.add_payments(service, batch)
 
     stream = calls.named(write_calls, payments.ADD_PAYMENT)
-    return runner.start(service, payments.ADD_PAYMENT, stream, apply_batch, every)
+    appended = payments.STATUSES, payments.PAYMENTS, *calls.CALL_TABLES
+    return runner.start(service, payments.ADD_PAYMENT, stream, apply_batch, every, appended)
 
 
 def track_statuses(
@@ -40,27 +41,29 @@ def track_statuses(
 ) -> StreamingQuery:
     """Keep each order's latest status and paid flag in ``CURRENT_STATUS``.
 
-    Both are maxima, so late, repeated and replayed rows do no harm. A batch rewrites only the
-    shelves that its orders lie on.
+    Both are maxima, so late, repeated and replayed rows do no harm. A batch reads and rewrites only
+    the shelves that its orders lie on.
     """
     service.create(CURRENT_STATUS)
-    shelf = F.pmod(F.shiftright("order_id", _RUN_BITS), _SHELVES).cast("int")
+    shelf = F.shiftright("order_id", SHELF_BITS)
     stream = statuses.complete_rows(status_log).withColumns(
         {"is_paid": F.col("status_id") == statuses.PAID, "shelf": shelf}
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        shelves = batch.agg(F.collect_set("shelf")).first()[0]
-        stored = service.read(CURRENT_STATUS).where(F.col("shelf").isin(shelves))
+        shelves = batch.select("shelf").distinct().collect()
         merged = (
-            stored.unionByName(batch)
+            service.read(CURRENT_STATUS, shelves)
+            .unionByName(batch)
             .groupBy("shelf", "order_id")
             .agg(
                 F.max(F.struct("status_dt", "status_id")).alias("latest"),
                 F.max("is_paid").alias("is_paid"),
             )
+            .select("shelf", "order_id", "latest.*", "is_paid")
+            .hint("rebalance", "shelf")
         )
-        service.publish(CURRENT_STATUS.replace_partitions(merged.select("*", "latest.*")))
+        service.publish(CURRENT_STATUS.replace_partitions(merged, shelves))
 
     return runner.start(service, CURRENT_STATUS.name, stream, apply_batch, every)
 
@@ -96,6 +99,7 @@ def ingest_log(service: Namespace, logs: DataFrame, every: str | None = None) ->
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         fresh = unseen_rows(batch, service.read(site_log.LOG), "log_id")
-        service.publish(site_log.LOG.append(site_log.with_quarter(fresh)))
+        by_quarter = site_log.with_quarter(fresh).hint("rebalance", *site_log.QUARTER)
+        service.publish(site_log.LOG.append(by_quarter))
 
-    return runner.start(service, site_log.LOG.name, logs, apply_batch, every)
+    return runner.start(service, site_log.LOG.name, logs, apply_batch, every, [site_log.LOG])

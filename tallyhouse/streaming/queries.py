@@ -5,7 +5,6 @@ Run again on the same ``store``, it resumes with the files that were added since
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.food import payments, site_log
 from tallyhouse.sources.namespace import Namespace
@@ -40,8 +39,7 @@ def update_rates(
     office, calls = Namespace(spark, store), stream_table(spark, data_dir, "write_calls")
     employees = read_table(spark, data_dir, "employees")
     staff.track_rates(office, calls, employees, every).awaitTermination()
-    current = office.read(staff.CURRENT_RATES)
-    return current.select("employee_id", "rate", F.col("step").alias("changes"))
+    return staff.current_rates(office)
 
 
 def add_payments(

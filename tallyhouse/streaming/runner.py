@@ -1,11 +1,11 @@
 """Starting a stream that feeds a namespace."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.namespace import Namespace, Table
 
 
 def start(
@@ -14,6 +14,7 @@ def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
+    appended: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Feed the micro-batches of ``stream`` to ``apply_batch``, resuming where it last stopped.
 
@@ -23,10 +24,17 @@ def start(
     Args:
         every: An interval such as ``"1 minute"`` at which to keep looking for new files. Without
             it, the stream works off what is there and ends.
+        appended: The tables that batches add to. Their small loads are merged as the stream runs.
     """
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        apply_batch(batch, number)
+        for table in appended:
+            namespace.tidy(table)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .option("checkpointLocation", f"{namespace.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import upsert
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.changes import union_all
+from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import materialise
 from tallyhouse.sources import calls
-from tallyhouse.sources.namespace import Namespace, Table
-from tallyhouse.staff import arguments, rates, timesheets
-from tallyhouse.staff.arguments import LOG_WORK, SAVE_EMPLOYEE, UPDATE_RATES
+from tallyhouse.sources.namespace import Namespace, Table, Write
+from tallyhouse.staff import arguments, overflow, rates, timesheets
+from tallyhouse.staff.arguments import LOG_WORK, SAVE_EMPLOYEE, STREAM, UPDATE_RATES
 from tallyhouse.staff.rate_chain import apply_steps
 from tallyhouse.staff.tables import ENTRY_OUTCOMES
 from tallyhouse.streaming import runner
@@ -20,8 +21,17 @@ RATE_STEPS = Table(
     "rate_steps",
     "employee_id string, call_id bigint, position int, from_date date, is_set boolean, amount int",
 )
-CURRENT_RATES = Table(
-    "current_rates", "employee_id string, rate bigint, step bigint, last_call bigint"
+# A batch appends the rates that it changes under its own ``version``, and the highest one counts.
+RATE_VERSIONS = Table(
+    "rate_versions",
+    "employee_id string, rate bigint, step bigint, version bigint",
+    serial="version",
+)
+# The state before each applied step, from which a late call takes up the chain again.
+RATE_UNDO = Table("rate_undo", f"{RATE_VERSIONS.schema}, call_id bigint")
+# These are kept apart from the rejected calls, since a late call can change the verdict.
+OVERFLOWED_CALLS = Table(
+    "overflowed_calls", "call_id bigint, reason string", defaults={"reason": overflow.REASON}
 )
 
 
@@ -29,77 +39,104 @@ def validate_entries(
     office: Namespace, write_calls: DataFrame, projects: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Validate timesheet entries against a static project table, into ``ENTRY_OUTCOMES``."""
-    office.create(ENTRY_OUTCOMES, *calls.CALL_TABLES)
+    tables = ENTRY_OUTCOMES, *calls.CALL_TABLES
+    office.create(*tables)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        pending = arguments.read_pending(office, batch, LOG_WORK)
+        pending = arguments.read_pending(office, batch, LOG_WORK, STREAM)
         entries = timesheets.vet_entries(pending, timesheets.as_they_stand(projects))
         office.publish(ENTRY_OUTCOMES.append(entries), *calls.receipts(entries))
 
-    return runner.start(office, LOG_WORK, calls.named(write_calls, LOG_WORK), apply_batch, every)
+    stream = calls.named(write_calls, LOG_WORK)
+    return runner.start(office, LOG_WORK, stream, apply_batch, every, tables)
 
 
 def record_saved_rates(
     office: Namespace, write_calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a row to ``SAVED_RATES`` for every insert or update of an employee."""
-    office.create(SAVED_RATES, *calls.CALL_TABLES)
+    tables = SAVED_RATES, *calls.CALL_TABLES
+    office.create(*tables)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        saves = arguments.read_pending(office, batch, SAVE_EMPLOYEE)
+        saves = arguments.read_pending(office, batch, SAVE_EMPLOYEE, STREAM)
         history = calls.accepted(saves).withColumn("from_date", F.col("called_at").cast("date"))
         office.publish(SAVED_RATES.append(history), *calls.receipts(saves))
 
     stream = calls.named(write_calls, SAVE_EMPLOYEE)
-    return runner.start(office, SAVE_EMPLOYEE, stream, apply_batch, every)
+    return runner.start(office, SAVE_EMPLOYEE, stream, apply_batch, every, tables)
 
 
 def track_rates(
     office: Namespace, write_calls: DataFrame, employees: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CURRENT_RATES`` as if all percentage changes so far had come in ``call_id`` order."""
-    office.create(CURRENT_RATES, RATE_STEPS, *calls.CALL_TABLES)
+    """Keep ``current_rates`` as if all percentage changes so far had come in ``call_id`` order.
+
+    A batch only appends, and looks back no further than its earliest new call.
+    """
+    logs = RATE_STEPS, RATE_UNDO, *calls.CALL_TABLES
+    office.create(RATE_VERSIONS, OVERFLOWED_CALLS, *logs)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        updates = arguments.read_pending(office, batch, UPDATE_RATES)
-        steps = rates.percent_steps(updates)
-        current = office.read(CURRENT_RATES)
-        changed = _rates_after(steps, current, office.read(RATE_STEPS), employees)
-        office.publish(
-            CURRENT_RATES.replace(upsert(current, changed, "employee_id")),
-            RATE_STEPS.append(steps),
-            *calls.receipts(updates),
-        )
+        updates = arguments.read_pending(office, batch, UPDATE_RATES, STREAM)
+        since = updates.agg(F.min("call_id")).first()[0]
+        if since is not None:
+            writes = _rate_writes(office, employees, rates.percent_steps(updates), since)
+            office.publish(*writes, *calls.receipts(updates))
+            office.tidy(RATE_VERSIONS, _latest_versions)
 
     stream = calls.named(write_calls, UPDATE_RATES)
-    return runner.start(office, UPDATE_RATES, stream, apply_batch, every)
-
-
-def _rates_after(
-    steps: DataFrame, current: DataFrame, earlier_steps: DataFrame, employees: DataFrame
+    return runner.start(office, UPDATE_RATES, stream, apply_batch, every, logs)
+
+
+def current_rates(office: Namespace) -> DataFrame:
+    """Return the ``rate`` and the number of ``changes`` of everyone whom the stream has changed."""
+    latest = _latest_versions(office.read(RATE_VERSIONS)).where(F.col("step") > 0)
+    return latest.select("employee_id", "rate", F.col("step").alias("changes"))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return top_per_group(versions, ["employee_id"], [F.desc("version")], 1)
+
+
+def _rate_writes(
+    office: Namespace, employees: DataFrame, steps: DataFrame, since: int
+) -> list[Write]:
+    """Redo, from the call ``since`` on, the chains of the employees that new ``steps`` name."""
+    is_recent = F.col("call_id") >= since
+    recent = steps.unionByName(office.read(RATE_STEPS).where(is_recent))
+    overflowed, writes = office.read(OVERFLOWED_CALLS), [RATE_STEPS.append(steps)]
+    chains = apply_steps(_rates_before(office, employees, steps, since), recent)
+    if chains.refused is not None or not overflowed.where(is_recent).isEmpty():
+        # A refusal concerns everyone whom the call names, so all recent chains are redone.
+        chains = apply_steps(_rates_before(office, employees, recent, since), recent)
+        verdicts = [overflowed.where(~is_recent).select("call_id"), chains.refused]
+        writes.append(OVERFLOWED_CALLS.replace(union_all(x for x in verdicts if x is not None)))
+    version = {"version": F.lit(office.next_key(RATE_VERSIONS))}
+    before = {"rate": F.col("old_rate"), "step": F.col("step") - 1}
+    return [
+        *writes,
+        RATE_VERSIONS.append(chains.closing().withColumns(version)),
+        RATE_UNDO.append(chains.history().withColumns(before | version)),
+    ]
+
+
+def _rates_before(
+    office: Namespace, employees: DataFrame, named: DataFrame, since: int
 ) -> DataFrame:
-    """Return the new state of each employee that ``steps`` touch.
+    """Return the state of the ``named`` employees just before the call ``since``.
 
-    Most carry on from their current rate. Only someone for whom a call came late starts over from
-    the rate in ``employees``, with all steps so far.
+    That is the state before their first step from then on, or else their current or opening one.
     """
-    touched = steps.groupBy("employee_id").agg(
-        F.min("call_id").alias("first_new"), F.max("call_id").alias("last_new")
+    undone = office.read(RATE_UNDO).where(F.col("call_id") >= since)
+    opening = employees.select("employee_id", "rate", F.lit(0).alias("step"))
+    states = (
+        undone.join(office.read(OVERFLOWED_CALLS), "call_id", "left_anti")
+        .unionByName(office.read(RATE_VERSIONS), allowMissingColumns=True)
+        .unionByName(opening, allowMissingColumns=True)
     )
-    first_rates = employees.select("employee_id", F.col("rate").alias("first_rate"))
-    # This is null for someone's first steps, which have nothing to carry on from or to redo.
-    carries_on = F.col("last_call") < F.col("first_new")
-    opening = materialise(
-        touched.join(first_rates, "employee_id")
-        .join(current, "employee_id", "left")
-        .select(
-            "employee_id",
-            (~carries_on).alias("starts_over"),
-            F.when(carries_on, F.col("rate")).otherwise(F.col("first_rate")).alias("rate"),
-            F.when(carries_on, F.col("step")).otherwise(0).alias("step"),
-            F.greatest("last_call", "last_new").alias("last_call"),
-        )
+    own = lookup(
+        states, measured(named.select("employee_id").distinct()), "employee_id", "left_semi"
     )
-    redone = lookup(earlier_steps, opening.where("starts_over"), "employee_id", "left_semi")
-    closing = apply_steps(opening, steps.unionByName(redone)).closing()
-    return closing.join(opening.select("employee_id", "last_call"), "employee_id")
+    order = [F.asc_nulls_last("call_id"), F.desc_nulls_last("version"), "step"]
+    return materialise(top_per_group(own, ["employee_id"], order, 1))

@@ -1,16 +1,20 @@
 """A stream ends up with the batch result, whatever the arrival order, batches and stops."""
 
+import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import cli
+from tallyhouse.food import site_log
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming import food, queries, queries_sql
+from tallyhouse.streaming import food, queries, queries_sql, staff
 from tests.support.awkward import Tables
 from tests.support.datasets import add_file
 
@@ -21,6 +25,15 @@ STREAMED_TABLE = {
 }
 
 
+def update(call_id, changes):
+    elements = [{"employee_id": id_, "rate_change": percent} for id_, percent in changes]
+    return call_id, datetime(2024, 1, 1), "update_rates", json.dumps(elements)
+
+
+def rows_ever_written(store, table):
+    return sum(pq.read_metadata(x).num_rows for x in Path(store, table.name).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("entry_point", cli.entry_points(queries))
 def test_late_rows_repeats_and_stops_change_nothing(given, store, stop_at_release, entry_point):
     tables, streamed = Tables(seed=2).all(), STREAMED_TABLE.get(entry_point, "write_calls")
@@ -53,10 +66,52 @@ def test_a_status_batch_leaves_the_files_of_distant_orders_alone(given, store):
 
     data = given(order_statuses=[(1, 1, datetime(2021, 1, 1))])
     before = files()
-    add_file(data.folder, "order_statuses", [(5_000_000, 1, datetime(2023, 1, 1))])
+    add_file(data.folder, "order_statuses", [(n << 28, 1, datetime(2023, 1, 1)) for n in (-1, 1)])
     assert before < files()
 
 
+def test_small_late_rate_batches_write_only_what_they_change(given, store):
+    ids = [str(number) for number in range(200)]
+    everyone = update(1, [(id_, 100) for id_ in ids])
+    data = given(employees=[(id_, None, None, 500) for id_ in ids], write_calls=[everyone])
+    data.run(queries.update_rates, store=store)
+    for call_id, percent in ((9, 100), (5, -90), (7, 50)):
+        add_file(data.folder, "write_calls", [update(call_id, [("0", percent)])])
+        result = data.run(queries.update_rates, store=store)
+    assert sorted(result.collect())[:2] == [("0", 1500, 4), ("1", 1000, 1)]
+    assert rows_ever_written(store, staff.RATE_VERSIONS) == 200 + 3
+    assert rows_ever_written(store, staff.RATE_UNDO) == 200 + 1 + 2 + 2
+
+
+def test_an_overflow_stops_no_stream_and_a_late_cut_lifts_it(given, store):
+    calls = [update(1, [("a", 900)] * 15), update(3, [("a", 900), ("b", 10)])]
+    data = given(employees=[(id_, None, None, 1000) for id_ in "ab"], write_calls=calls)
+    assert data.run(queries.update_rates, store=store).collect() == [("a", 10**18, 15)]
+    refused = Namespace(data.spark, store).read(staff.OVERFLOWED_CALLS)
+    assert refused.collect() == [(3, "rate beyond bigint")]
+
+    add_file(data.folder, "write_calls", [update(2, [("a", -50)])])
+    result = data.run(queries.update_rates, store=store).collect()
+    assert sorted(result) == [("a", 5 * 10**18, 17), ("b", 1100, 1)]
+    assert Namespace(data.spark, store).read(staff.OVERFLOWED_CALLS).isEmpty()
+
+
+def test_many_log_batches_leave_few_files_and_the_old_ones_alone(given, store):
+    def event(log_id):
+        return log_id, "v", None, None, datetime(2023, 1, 1)
+
+    data = given(user_logs=[event(number) for number in range(100, 1100)])
+    data.run(queries.log_ingest, store=store)
+    for number in range(10):
+        add_file(data.folder, "user_logs", [event(number), event(2000 + number), event(100)])
+    service = Namespace(data.spark, store)
+    logs = stream_table(data.spark, str(data.folder), "user_logs", files_per_batch=1)
+    food.ingest_log(service, logs).awaitTermination()
+    assert service.read(site_log.LOG).count() == 1020
+    assert len(service.read(site_log.LOG).inputFiles()) == 4
+    assert rows_ever_written(store, site_log.LOG) == 1020 + 16
+
+
 def test_a_running_stream_takes_up_new_files_batch_by_batch(given, store):
     def order(order_id):
         return order_id, datetime(2023, 1, 1), None, None, 7, None, None, Decimal(10)
