@@ -6,7 +6,7 @@ Every entry point is a command, and its keyword arguments are the command's opti
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import ModuleType, NoneType, UnionType
 
@@ -39,6 +39,7 @@ AREAS = {
     "tables": (table_audits, ad_hoc),
 }
 
+Areas = Mapping[str, Sequence[ModuleType]]
 EntryPoint = Callable[..., DataFrame]
 
 
@@ -52,9 +53,9 @@ def entry_points(module: ModuleType) -> list[EntryPoint]:
     ]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: Areas = AREAS) -> None:
     """Run one command, and show its result or write it to ``--output``."""
-    options = vars(_build_parser().parse_args(arguments))
+    options = vars(_build_parser(areas).parse_args(arguments))
     run, output, rows = (options.pop(name) for name in ("run", "output", "rows"))
     result = run(build_session(), **options)
     if output is None:
@@ -63,11 +64,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(areas: Areas) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Back-office jobs on Spark.")
-    areas = parser.add_subparsers(required=True)
-    for area, modules in AREAS.items():
-        commands = areas.add_parser(area).add_subparsers(required=True, metavar="command")
+    choices = parser.add_subparsers(required=True)
+    for area, modules in areas.items():
+        commands = choices.add_parser(area).add_subparsers(required=True, metavar="command")
         for module in modules:
             for function in entry_points(module):
                 text = inspect.getdoc(function)
