@@ -58,7 +58,7 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where(F.col(rank) == 1)
     )
     kept = verdicts.where("kept").select(F.struct("doc_id", "text_sha256").alias(key))
-    return single.join(kept, key, "left_semi").drop(key, rank)
+    return single.join(kept.distinct(), key, "left_semi").drop(key, rank)
 
 
 def row_hash(rows: DataFrame) -> Column:

@@ -6,7 +6,6 @@ finds the best labelling of a text's words, given a penalty for each change of l
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.blobs import COUNT_PAGES, count_pages, total_counts
 from tallyhouse.llm.corpus import readable_text, with_fields
 from tallyhouse.llm.ragged import Ragged, group_offsets, offsets_of, owners, previous, row_sums
-from tallyhouse.llm.tasks import PerWorker, apply_kernel, struct_array, text_portions
+from tallyhouse.llm.tasks import Batches, PerWorker, apply_kernel, struct_array, text_portions
 from tallyhouse.llm.words import Spans, distinct, extend_hash, runs
 
 UNDETERMINED = "und"
@@ -80,14 +79,13 @@ def train(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     other columns are ignored. An empty table gives a model that knows no language. The model takes
     half a megabyte per language and is broadcast, so more than ``max_languages`` are refused.
     """
-    examples = docs.where(F.col("lang") != UNDETERMINED).select(
-        "lang", readable_text().alias("text")
-    )
+    labelled = docs.where(F.col("lang") != UNDETERMINED)
+    examples = labelled.select("lang", readable_text().alias("text"))
     if examples.select("lang").distinct().count() > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
     alphabet = PerWorker(docs.sparkSession, _Alphabet)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         vectors = defaultdict(lambda: np.zeros(_SCRIPTS + _FEATURES, np.int64))
         for batch in text_portions(batches, 4 << 20):
             labels = batch["lang"].dictionary_encode()
@@ -170,13 +168,11 @@ class _Words(NamedTuple):
 
     def counts(self) -> np.ndarray:
         """Count letters by script, and then n-grams."""
-        letters = np.bincount(
-            self.scripts[self.codes], self.spans.ends - self.spans.starts, _SCRIPTS
-        )
+        lengths = self.spans.ends - self.spans.starts
+        letters = np.bincount(self.scripts[self.codes], lengths, _SCRIPTS)
         repeats = np.repeat(np.bincount(self.codes), self.grams.lengths)
-        return (
-            np.append(letters, np.bincount(self.grams.values, repeats, _FEATURES)).astype(np.int64)
-        )
+        grams = np.bincount(self.grams.values, repeats, _FEATURES)
+        return np.append(letters, grams).astype(np.int64)
 
 
 class _Alphabet:

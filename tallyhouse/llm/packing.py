@@ -49,6 +49,19 @@ class Evolution:
     seed: int = 0
 
 
+def plan(
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    evolution: Evolution = Evolution(),
+) -> DataFrame:
+    """Apply ``cut_pieces`` and ``place_pieces``, with ``ids_crc32`` in place of the bulky ids."""
+    pieces = cut_pieces(docs, tokenizer_path, capacity, end_id)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return place_pieces(summed, capacity, evolution)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each whole text, append ``end_id``, and cut only what exceeds ``capacity``.
 
@@ -62,22 +75,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         return encoder.get().encode(texts).ending_with(end_id).to_binary().cast(pa.binary())
 
     total, start = F.col("total"), F.col("start")
+    starts = F.sequence(F.lit(0), total - 1, F.lit(capacity))
+    length = F.least(total - start, F.lit(capacity))
+    ids = F.substring("ids", (start * _ID_BYTES + 1).cast("int"), capacity * _ID_BYTES)
     return (
         docs.select("doc_id", apply_kernel(encode, readable_text(), "binary").alias("ids"))
         .withColumn("total", F.floor(F.length("ids") / _ID_BYTES))
-        .select(
-            "*",
-            F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(capacity))).alias("piece", "start"),
-        )
-        .select(
-            "doc_id",
-            "piece",
-            "start",
-            F.least(total - start, F.lit(capacity)).alias("length"),
-            F.substring(
-                "ids", (start * _ID_BYTES + 1).cast("int"), capacity * _ID_BYTES
-            ).alias("ids"),
-        )
+        .select("*", F.posexplode(starts).alias("piece", "start"))
+        .select("doc_id", "piece", "start", length.alias("length"), ids.alias("ids"))
     )
 
 
@@ -119,9 +124,8 @@ def assemble(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     That needs unique ids, as any deduplication leaves them. Pieces without an id are left out.
     """
     identity = ["doc_id", "piece"]
-    parts = pieces.select(*identity, "ids").join(
-        placed.select(*identity, "sequence_id", "offset"), identity
-    )
+    places = placed.select(*identity, "sequence_id", "offset")
+    parts = pieces.select(*identity, "ids").join(places, identity)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda head, ids: F.concat(head, ids))
     return parts.dropna(subset="sequence_id").groupBy("sequence_id").agg(joined.alias("ids"))

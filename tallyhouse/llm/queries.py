@@ -19,12 +19,9 @@ from tallyhouse.llm import (
     token_files,
 )
 from tallyhouse.llm.corpus import in_fold, read_corpus_table
-from tallyhouse.llm.tokenising import tokenizer_file
+from tallyhouse.llm.tokenising import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
 from tallyhouse.session import scratch_folder
 
-WORD_VOCABULARY = "word_bpe_49k.json"
-BYTE_VOCABULARY = "byte_bpe_50k.json"
-
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score each document's quality, learning from the labelled ones outside a held-out fifth."""
@@ -64,19 +61,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Place all documents in as few training sequences of 4096 tokens as can be found."""
-    return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir)
-
-
-def packing_plan(
-    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096, end_id: int = 1
-) -> DataFrame:
-    """Return the sequence and offset of each piece of the documents, with its ids' checksum."""
-    pieces = packing.cut_pieces(
-        docs, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), capacity, end_id
-    )
-    return packing.place_pieces(
-        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity
-    )
+    vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
+    return packing.plan(read_corpus_table(spark, data_dir), vocabulary, capacity=4096, end_id=1)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

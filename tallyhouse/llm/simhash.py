@@ -76,11 +76,8 @@ def find_near_copies(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFr
     empty table gives no rows.
     """
     printed = with_fingerprints(docs, nearness.shingle_words)
-    documents = materialise(
-        printed.select(
-            "doc_id", F.col("fingerprint").alias("node"), text_digest().alias("text_sha256")
-        )
-    )
+    node, digest = F.col("fingerprint").alias("node"), text_digest().alias("text_sha256")
+    documents = materialise(printed.select("doc_id", node, digest))
     nodes = materialise(documents.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     reached = smallest_reachable(spanning_links(nodes.select("node"), nearness), nodes, "first_id")
     named = nodes.join(reached, "node", "left")
@@ -110,9 +107,8 @@ def spanning_links(nodes: DataFrame, nearness: Nearness = Nearness()) -> DataFra
         for bits in combinations(range(width), flips)
     ]
     tables, shifts, masks, flips = (F.lit(np.array(x))[F.col("probe")] for x in zip(*probes))
-    home = (
-        F.call_function("shiftrightunsigned", F.col("node"), shifts.cast("int")).bitwiseAND(masks)
-    )
+    shifted = F.call_function("shiftrightunsigned", F.col("node"), shifts.cast("int"))
+    home = shifted.bitwiseAND(masks)
     target = home.bitwiseXOR(flips)
     # Each of two neighbours is in the other's ball, so it is enough that the greater one visits.
     visits = (

@@ -43,10 +43,8 @@ def lay_tiles(visits: DataFrame, side: int, drop_idle: bool = False) -> DataFram
     sizes = visits.groupBy("bucket").agg(
         F.count("*").alias("seekers"), F.count_if("resides").alias("residents")
     )
-    grids = sizes.where(
-        (F.col("residents") > 0) & (F.col("seekers") > 1) if drop_idle else F.col("seekers") > side
-    )
-    grids = grids.select(
+    has_pair = (F.col("residents") > 0) & (F.col("seekers") > 1)
+    grids = sizes.where(has_pair if drop_idle else F.col("seekers") > side).select(
         "bucket",
         F.ceil(F.col("seekers") / side).alias("height"),
         F.greatest(F.ceil(F.col("residents") / side), F.lit(1)).alias("width"),

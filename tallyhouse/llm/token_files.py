@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import dac
 from tallyhouse.llm.corpus import readable_text
 from tallyhouse.llm.ragged import Ragged, offsets_of, portions
-from tallyhouse.llm.tasks import text_portions
+from tallyhouse.llm.tasks import Batches, text_portions
 from tallyhouse.llm.tokenising import library_encoder
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import running_total
@@ -77,14 +77,11 @@ def write_tokens(
         raise FileExistsError(f"{folder} is not empty")
     root, encoder = target.uri(), library_encoder(spark, tokenizer_path)
 
-    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = (
-            (
-                batch["doc_id"].to_numpy().copy(),
-                encoder.get().encode(batch["text"]).ending_with(end_id),
-            )
-            for batch in text_portions(batches)
-        )
+    def encode(batch: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
+        return np.array(batch["doc_id"]), encoder.get().encode(batch["text"]).ending_with(end_id)
+
+    def write_shards(batches: Batches) -> Batches:
+        encoded = map(encode, text_portions(batches))
         for number, (doc_ids, lengths, ids) in enumerate(_gather(encoded, shard_tokens)):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}.dac"
             index = np.concatenate([[_MAGIC, len(doc_ids)], doc_ids, offsets_of(lengths)])
@@ -119,7 +116,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = Folder(spark, folder).uri()
 
-    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_shards(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             shard = Shard(f"{root}/shards/{entry['shard']}")
             for part in portions(np.diff(shard.offsets), _TOKENS_AT_ONCE):

@@ -20,6 +20,10 @@ from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.tasks import PerWorker
 from tallyhouse.llm.words import translate
 
+# The vocabularies that the entry points use: one with word ends, and one that keeps every byte.
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+
 # The split pattern of word-level vocabularies: contractions, letters, one digit, or other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The steps of text preparation that never look across a cut, with the settings that this needs.

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe, queries, tokenising
-from tallyhouse.llm.tokenising import read_definition, tokenizer_file
+from tallyhouse.llm.tokenising import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
 from tests.llm.support import ODD_ROWS, ask, frame, library_ids, prose
 from tests.support.datasets import assert_same_rows
 
-VOCABULARIES = [queries.WORD_VOCABULARY, queries.BYTE_VOCABULARY]
+VOCABULARIES = [WORD_VOCABULARY, BYTE_VOCABULARY]
 TRICKY = [*" \n\t.,' ́ \x1c\x85Σ1", "  ", "'ll", "aaa", "the", "<|endoftext|>"]
 
 
 @cache
 def both_codecs(name):
-    definition = read_definition(tokenizer_file(name))
+    definition = tokenising.read_definition(tokenizer_file(name))
     return bpe.Codec(definition), Tokenizer.from_str(definition)
 
 
@@ -29,7 +29,7 @@ def test_digests_match_the_library(spark, small_dir):
     def digest(text):
         return sha256(text.encode()).hexdigest()
 
-    _, library = both_codecs(queries.WORD_VOCABULARY)
+    _, library = both_codecs(WORD_VOCABULARY)
     expected = []
     for doc_id, text in ask(small_dir, "SELECT doc_id, text FROM documents"):
         ids = library.encode(text, add_special_tokens=False).ids
@@ -57,7 +57,7 @@ def test_a_merge_that_enables_an_earlier_one_is_taken_place_by_place():
 
 
 def test_texts_stay_whole_for_a_splitter_that_looks_across_words():
-    definition = json.loads(read_definition(tokenizer_file(queries.BYTE_VOCABULARY)))
+    definition = json.loads(tokenising.read_definition(tokenizer_file(BYTE_VOCABULARY)))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     ids = bpe.Codec(json.dumps(definition)).encode(pa.array(["one,\ntwo"])).to_pylist()
     assert ids == [Tokenizer.from_str(json.dumps(definition)).encode("one,\ntwo").ids]
@@ -65,13 +65,13 @@ def test_texts_stay_whole_for_a_splitter_that_looks_across_words():
 
 def test_a_full_memory_of_fragments_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenising, "_MEMORY_BYTES", 1000)
-    codec, library = both_codecs(queries.WORD_VOCABULARY)
+    codec, library = both_codecs(WORD_VOCABULARY)
     for text in (prose(seed, 200) for seed in range(3)):
         assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
 def test_odd_rows_make_the_round_trip(odd):
-    path = tokenizer_file(queries.BYTE_VOCABULARY)
+    path = tokenizer_file(BYTE_VOCABULARY)
     rows = bpe.decode(bpe.encode(odd, path), path).collect()
     assert_same_rows((row[:2] for row in rows), ODD_ROWS)
     assert [row.ids for row in rows] == library_ids(path, [row.text for row in rows])
@@ -80,7 +80,7 @@ def test_odd_rows_make_the_round_trip(odd):
 
 
 def test_broken_ids_are_passed_over_and_broken_bytes_replaced(spark):
-    path = tokenizer_file(queries.BYTE_VOCABULARY)
+    path = tokenizer_file(BYTE_VOCABULARY)
     lists = frame(spark, [(None,), ([64, None, -1, 10**6, 65],)], "ids array<int>")
     assert sorted(row.decoded for row in bpe.decode(lists, path).collect()) == ["", "ab"]
     # Deliberately corrupted text, made up for the test.
@@ -89,7 +89,7 @@ def test_broken_ids_are_passed_over_and_broken_bytes_replaced(spark):
 
 
 def test_other_kinds_of_vocabulary_are_refused(odd, tmp_path):
-    definition = json.loads(read_definition(tokenizer_file(queries.BYTE_VOCABULARY)))
+    definition = json.loads(tokenising.read_definition(tokenizer_file(BYTE_VOCABULARY)))
     (tmp_path / "other.json").write_text(json.dumps(definition | {"pre_tokenizer": None}))
     with pytest.raises(ValueError, match="not a plain byte-level"):
         bpe.encode(odd, str(tmp_path / "other.json"))

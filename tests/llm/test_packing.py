@@ -7,13 +7,13 @@ import numpy as np
 
 from tallyhouse.llm import packing, queries
 from tallyhouse.llm.genetic import Island
-from tallyhouse.llm.tokenising import tokenizer_file
+from tallyhouse.llm.tokenising import WORD_VOCABULARY, tokenizer_file
 from tests.llm.support import ODD_ROWS, ask, frame, library_ids, with_clashes
 from tests.support.datasets import assert_same_rows
 
 
 def plain_pieces(rows, capacity):
-    path = tokenizer_file(queries.WORD_VOCABULARY)
+    path = tokenizer_file(WORD_VOCABULARY)
     for (doc_id, _), ids in zip(rows, library_ids(path, [text for _, text in rows])):
         for piece, start in enumerate(range(0, len(ids) + 1, capacity)):
             part = [*ids, 1][start : start + capacity]
@@ -45,7 +45,7 @@ def test_documents_fill_as_few_sequences_as_their_tokens_need(spark, small_dir):
 
 
 def test_every_odd_row_is_cut_on_its_own(odd):
-    pieces = packing.cut_pieces(odd, tokenizer_file(queries.WORD_VOCABULARY), 4096, 1)
+    pieces = packing.cut_pieces(odd, tokenizer_file(WORD_VOCABULARY), 4096, 1)
     assert_same_rows(pieces.collect(), plain_pieces(ODD_ROWS, 4096))
 
 

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import dac, queries, token_files
-from tallyhouse.llm.tokenising import tokenizer_file
+from tallyhouse.llm.tokenising import BYTE_VOCABULARY, tokenizer_file
 from tests.llm.support import ODD_ROWS, ask, frame, library_ids
 from tests.support.datasets import assert_same_rows
 
 
 def write(docs, folder):
-    path = tokenizer_file(queries.BYTE_VOCABULARY)
+    path = tokenizer_file(BYTE_VOCABULARY)
     token_files.write_tokens(docs, str(folder), path, end_id=2, shard_tokens=10)
 
 
@@ -48,7 +48,7 @@ def test_small_numbers_take_less_room_and_faults_are_reported():
 
 def test_documents_come_back_in_the_order_of_their_ids(spark, small_dir):
     doc_ids, texts = zip(*ask(small_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
-    ids = library_ids(tokenizer_file(queries.BYTE_VOCABULARY), texts)
+    ids = library_ids(tokenizer_file(BYTE_VOCABULARY), texts)
     lengths = [len(row) + 1 for row in ids]
     sums = [zlib.crc32(np.array([*row, 2], "<u4")) for row in ids]
     expected = zip(doc_ids, accumulate(lengths, initial=0), lengths, sums)
@@ -58,7 +58,7 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, small_dir):
 def test_odd_rows_span_shards_and_any_token_is_read_directly(spread, folder):
     rows = token_files.read_documents(spread, folder).orderBy("start").collect()
     doc_ids, texts = zip(*(row for row in ODD_ROWS if row[0] is not None))
-    ids = library_ids(tokenizer_file(queries.BYTE_VOCABULARY), texts)
+    ids = library_ids(tokenizer_file(BYTE_VOCABULARY), texts)
     expected = zip(doc_ids, (np.array([*row, 2], "<u4").tobytes() for row in ids))
     assert_same_rows(((row.doc_id, row.ids) for row in rows), expected)
     assert [row.doc_id for row in rows] == sorted(doc_ids)
