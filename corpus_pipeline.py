@@ -6,8 +6,9 @@ but the last return the columns of the documents.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import exact_dedup, language, queries, secret_scan, simhash
+from tallyhouse.llm import exact_dedup, language, packing, secret_scan, simhash
 from tallyhouse.llm.corpus import read_corpus_table
+from tallyhouse.llm.tokenising import WORD_VOCABULARY, tokenizer_file
 from tallyhouse.session import materialise
 
 
@@ -33,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and place their pieces in sequences of 4096 tokens."""
-    return queries.packing_plan(docs)
+    return packing.plan(docs, tokenizer_file(WORD_VOCABULARY), capacity=4096, end_id=1)
 
 
 STAGES = [
