@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from tallyhouse.sources.files import Folder
 
 _LOAD = "load_id"
 _RELEASES = "_releases"
-# Small loads are merged once there are this many.
-_LOADS_PER_MERGE = 8
+# Loads below this number of rows are merged once enough of them have piled up.
+_SMALL_LOAD, _LOADS_PER_MERGE = 2**24, 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +36,7 @@ class Table:
         serial: An integer key column whose highest value the namespace keeps track of.
         defaults: Values for the columns that a write may omit.
         options: Parquet writer options.
+        condense: Drops the rows that later ones make needless, whenever small loads are merged.
     """
 
     name: str
@@ -45,6 +45,7 @@ class Table:
     serial: str | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -53,7 +54,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Write:
         """Describe adding ``rows`` to the table."""
-        return Write(self, rows, lambda folder: False)
+        return Write(self, rows, _no_folder)
 
     def replace(self, rows: DataFrame) -> Write:
         """Describe making ``rows`` the table's whole content."""
@@ -190,6 +191,9 @@ class Namespace:
         if check is not None:
             check(lambda table: self._scan(table.name, tables[table.name]))
         self._commit(tables, {**self.marks, **(marks or {})})
+        for write in writes:
+            if write.supersedes is _no_folder:
+                self._merge_small_loads(write.table)
 
     def drop(self, *tables: Table) -> None:
         """Withdraw those of ``tables`` that exist. Their files stay for readers under way."""
@@ -202,26 +206,6 @@ class Namespace:
         """Rewrite a table that has had many appends into one folder of evenly sized files."""
         self.publish(table.replace(self.read(table).hint("rebalance", *table.partition_by)))
 
-    def tidy(self, table: Table, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge a table's small loads if they have piled up, passing their rows through ``reduce``.
-
-        A load takes part only if the smaller ones together match it. So a row is rewritten at most
-        once each time that the table doubles, and the number of loads stays logarithmic.
-        """
-        content = self._tables[table.name]
-        loads = sorted(content.load_sizes, key=content.load_sizes.get)
-        sizes = [content.load_sizes[load] for load in loads]
-        matched = (n + 1 for n, total in enumerate(accumulate(sizes)) if 2 * sizes[n] <= total)
-        small = set(loads[: max(matched, default=0)])
-
-        def is_small(folder: str) -> bool:
-            return _load_of(folder) in small
-
-        if len(small) >= _LOADS_PER_MERGE:
-            rows = self._scan(table.name, content.only(is_small))
-            merged = (reduce(rows) if reduce else rows).hint("rebalance", *table.partition_by)
-            self.publish(Write(table, merged, is_small))
-
     def unused_folders(self) -> list[str]:
         """List the data folders that this release does not read, for a retention job to remove."""
         used = {
@@ -236,6 +220,29 @@ class Namespace:
             if load.startswith(f"{_LOAD}=") and (name, load) not in used
         ]
 
+    def _merge_small_loads(self, table: Table) -> None:
+        """Keep the number of small loads logarithmic, so that reads do not slow with each append.
+
+        A load takes part only if the smaller ones together match it, so each rewrite of a row at
+        least doubles the size of its load.
+        """
+        content = self._tables[table.name]
+        loads = sorted((size, load) for load, size in content.load_sizes.items())
+        total, count = 0, 0
+        for number, (size, _) in enumerate(loads, 1):
+            total += size
+            if size < _SMALL_LOAD and 2 * size <= total:
+                count = number
+        small = {load for _, load in loads[:count]}
+
+        def is_small(folder: str) -> bool:
+            return _load_of(folder) in small
+
+        if count >= _LOADS_PER_MERGE:
+            rows = self._scan(table.name, content.only(is_small))
+            kept = table.condense(rows) if table.condense else rows
+            self.publish(Write(table, kept.hint("rebalance", *table.partition_by), is_small))
+
     def _scan(self, name: str, content: _Content) -> DataFrame:
         schema = StructType.fromJson(content.schema)
         if not content.folders:
@@ -290,3 +297,7 @@ def current_tables(
 
 def _load_of(folder: str) -> str:
     return folder.partition("/")[0]
+
+
+def _no_folder(folder: str) -> bool:
+    return False

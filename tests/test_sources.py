@@ -70,13 +70,12 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert len(namespace.unused_folders()) == 2
 
 
-def test_tidying_merges_small_loads_and_leaves_a_large_one_alone(spark, store):
+def test_appends_merge_small_loads_and_leave_a_large_one_alone(spark, store):
     namespace = Namespace(spark, store)
     namespace.publish(NOTES.append(spark.range(100, 1000, 1, 1)))
     (large,) = namespace.read(NOTES).inputFiles()
     for number in range(17):
         namespace.publish(NOTES.append(spark.range(number, number + 1, 1, 1)))
-        namespace.tidy(NOTES)
         files = namespace.read(NOTES).inputFiles()
         assert large in files and len(files) <= 9
     assert ids(namespace, NOTES) == [*range(17), *range(100, 1000)]
