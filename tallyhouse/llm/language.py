@@ -6,6 +6,7 @@ finds the best labelling of a text's words, given a penalty for each change of l
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -141,18 +142,21 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     places = steps[step_of] + np.argsort(np.argsort(-lengths))[text_of]
     totals = np.empty_like(scores)
     totals[:, places] = scores
-    moves = [
-        (slice(before, before + stop - start), slice(start, stop))
-        for before, start, stop in zip(steps.tolist(), steps[1:].tolist(), steps[2:].tolist())
-    ]
-    for before, now in moves:
+
+    def moves(numbers: range) -> Iterator[tuple[slice, slice]]:
+        for number in numbers:
+            before, start, stop = steps[number - 1 : number + 2].tolist()
+            yield slice(before, before + stop - start), slice(start, stop)
+
+    later_steps = range(1, len(steps) - 1)
+    for before, now in moves(later_steps):
         behind = totals[:, before] - np.maximum.reduce(totals[:, before])
         totals[:, now] += np.maximum(behind, -penalty)
 
     labels = totals.argmax(axis=0)
     may_stay = totals - totals.max(axis=0) >= -penalty
     columns = np.arange(len(labels))
-    for before, now in reversed(moves):
+    for before, now in moves(later_steps[::-1]):
         np.copyto(labels[before], labels[now], where=may_stay[labels[now], columns[before]])
     return labels[places]
 

@@ -100,7 +100,7 @@ def place_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolut
     numbered = number_rows(rows, "item", [F.desc("length"), row_hash(rows)])
     items = numbered.select("item", "length")
     whole = items.where(F.col("length") == capacity)
-    places = [whole.select("item", F.col("item").alias("sequence_id"), F.lit(0).alias("offset"))]
+    places = [whole.selectExpr("item", "item AS sequence_id", "0L AS offset")]
 
     dealt = items.where(F.col("length").between(1, capacity - 1)).withColumn("turn", F.col("item"))
     earlier = float("inf")
