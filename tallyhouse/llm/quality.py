@@ -33,11 +33,9 @@ _TOKEN_CLASSES = bytes(
     0 if byte in WHITESPACE else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
 )
 # A token's shape is the kind of its first and last byte, and whether it repeats the token before.
+_ALPHANUMERIC = string.digits + string.ascii_uppercase + string.ascii_lowercase
 _BYTE_KINDS = bytes.maketrans(
-    (
-        string.ascii_uppercase + string.digits + string.ascii_lowercase
-    ).encode() + bytes(range(128, 256)),
-    b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
+    _ALPHANUMERIC.encode() + bytes(range(128, 256)), b"0" * 10 + b"A" * 26 + b"a" * (26 + 128)
 )
 
 
@@ -90,26 +88,26 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     bloom = labels.groupBy(word).agg(F.bit_or(bit).alias("bits"))
     likely = docs.select("doc_id", "text", word).join(F.broadcast(bloom), "word")
     passed = likely.where(bit.bitwiseAND(F.col("bits")) != 0).select("doc_id", "text")
-    return passed.join(single, "doc_id").select("text", "label")
+    return passed.join(single.hint("shuffle_hash"), "doc_id").select("text", "label")
 
 
 def train(examples: DataFrame, fitting: Fitting = Fitting()) -> QualityModel:
     """Learn from ``text`` and ``label``, where 1 marks good and 0 bad quality.
 
     Rows with any other label, null included, and all other columns are ignored. A null text counts
-    as empty. Copies of a labelled text count once. With one class or none, every text gets the
-    smoothed share of good examples.
+    as empty. Copies of a labelled text all count in the ratios, but enter the sample once. With
+    one class or none, every text gets the smoothed share of good examples.
     """
     labelled = examples.where(F.col("label").isin(0, 1))
-    texts = materialise(labelled.select(readable_text().alias("text"), "label").distinct())
+    texts = materialise(labelled.select(readable_text().alias("text"), "label"))
     totals = total_counts(texts.mapInArrow(_count_indicators, COUNT_PAGES))
     counts = np.array([totals.get(label, np.zeros(_FEATURES, np.int64)) for label in "01"])
-    features, labels = _sample(texts, fitting)
+    features, labels, copies = _sample(texts, fitting)
 
     margins = np.zeros(len(labels))
     for fold in range(_FOLDS):
         out = np.arange(len(labels)) % _FOLDS == fold
-        other_counts = counts - _class_counts(features.take(out), labels[out])
+        other_counts = counts - _class_counts(features.take(out), labels[out], copies[out])
         rehearsal = _fit(features.take(~out), labels[~out], other_counts, fitting)
         margins[out] = rehearsal.margins(features.take(out))
     slope, shift = _calibrate(margins, labels)
@@ -178,29 +176,34 @@ def descend(
 def _count_indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, _FEATURES), np.int64)
     for batch in text_portions(batches):
-        counts += _class_counts(indicators(batch["text"]), batch["label"].to_numpy())
+        labels = batch["label"].to_numpy()
+        counts += _class_counts(indicators(batch["text"]), labels, np.ones(len(labels)))
     yield from count_pages(dict(zip("01", counts)))
 
 
-def _class_counts(features: Ragged, labels: np.ndarray) -> np.ndarray:
+def _class_counts(features: Ragged, labels: np.ndarray, copies: np.ndarray) -> np.ndarray:
     cells = np.repeat(labels.astype(np.int64), features.lengths) * _FEATURES + features.values
-    return np.bincount(cells, minlength=2 * _FEATURES).reshape(2, _FEATURES)
+    counts = np.bincount(cells, np.repeat(copies, features.lengths), 2 * _FEATURES)
+    return counts.astype(np.int64).reshape(2, _FEATURES)
 
 
-def _sample(texts: DataFrame, fitting: Fitting) -> tuple[Ragged, np.ndarray]:
-    """Return the features and labels of the texts with the lowest lots, class by class."""
+def _sample(texts: DataFrame, fitting: Fitting) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Return the features, labels and copies of the texts with the lowest lots, class by class."""
     drawn = texts.withColumn("lot", F.xxhash64("text", "label"))
-    sizes = drawn.select("lot", F.octet_length("text").alias("size"))
+    sizes = drawn.select("lot", F.octet_length("text").alias("size")).distinct()
     lowest = sizes.orderBy("lot").limit(fitting.max_rows).collect()
     within = np.searchsorted(np.cumsum([row.size for row in lowest]), fitting.max_bytes, "right")
     sample = (
         drawn.where(F.col("lot") <= (lowest[max(within, 1) - 1].lot if lowest else 0))
+        .groupBy("text", "label", "lot")
+        .count()
         .withColumn("features", apply_kernel(_indicator_lists, F.col("text"), "array<int>"))
         .drop("text")
         .toArrow()
         .sort_by([("label", "ascending"), ("lot", "ascending")])
     )
-    return Ragged.from_arrow(sample["features"].combine_chunks()), sample["label"].to_numpy()
+    features = Ragged.from_arrow(sample["features"].combine_chunks())
+    return features, sample["label"].to_numpy(), sample["count"].to_numpy()
 
 
 def _indicator_lists(texts: pa.Array) -> pa.Array:
