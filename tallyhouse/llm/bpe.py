@@ -153,8 +153,8 @@ class Codec:
         joined = pc.binary_join(lists, b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_fragments(self, fragments: list[str]) -> Ragged:
-        split = [self._words(fragment) for fragment in fragments]
+    def _encode_fragments(self, fragments: pa.Array) -> Ragged:
+        split = [self._words(fragment) for fragment in fragments.to_pylist()]
         words = list(chain.from_iterable(split))
         added = {place: word for place, word in enumerate(words) if isinstance(word, int)}
         for place in added:

@@ -7,8 +7,9 @@ and a worker remembers the ids of the fragments that it has met.
 import json
 import os
 from collections.abc import Callable
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ _SPLITTERS = [
 ]
 
 # A cut falls between two bytes whose entries share a bit: where a word meets a space or a line
-# break (1), and where a letter meets a full stop or a comma (2).
-_CUT_BEFORE = {" ": 1, "\n": 1, ".": 2, ",": 2}
+# break (1), and where a letter meets common punctuation (2).
+_CUT_BEFORE = dict.fromkeys(" \n", 1) | dict.fromkeys('.,:;!?"()#$%&*/=', 2)
 _SPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 _LEFT = bytes((byte not in _SPACE_ENDINGS) + 2 * bytes([byte]).isalpha() for byte in range(256))
 _RIGHT = bytes(_CUT_BEFORE.get(chr(byte), 0) for byte in range(256))
@@ -62,7 +63,7 @@ def read_definition(path: str) -> str:
 class TextEncoder:
     """Encodes whole texts through a function that only sees fragments not met before."""
 
-    def __init__(self, definition: dict, encode_fragments: Callable[[list[str]], Ragged]) -> None:
+    def __init__(self, definition: dict, encode_fragments: Callable[[pa.Array], Ragged]) -> None:
         self._may_cut = _may_cut(definition)
         self._encode_fragments = encode_fragments
         self._forget()
@@ -72,7 +73,7 @@ class TextEncoder:
         data, offsets = Ragged.from_arrow(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            is_cut[1:-1] = translate(data[:-1], _LEFT) & translate(data[1:], _RIGHT)
+            is_cut[1:-1] = _is_cut(data[:-1], data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = Ragged(data, cuts).to_binary().view(pa.large_string()).dictionary_encode()
@@ -82,19 +83,19 @@ class TextEncoder:
     def _recall(self, fragments: pa.Array) -> pa.Array:
         if self._fragments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._fragments, fragments)
+        wanted_as = pc.index_in(self._fragments, fragments).combine_chunks()
         places = np.full(len(fragments), -1)
         places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._fragments) + np.arange(len(new))
-        unseen = fragments.take(new)
-        encoded = self._encode_fragments(unseen.to_numpy(zero_copy_only=False).tolist())
-        self._fragments = pa.concat_arrays([self._fragments, unseen])
-        self._ids = pa.concat_arrays([self._ids, encoded.to_lists()])
+        if len(new):
+            unseen = fragments.take(new)
+            self._ids = pa.concat_arrays([self._ids, self._encode_fragments(unseen).to_lists()])
+            self._fragments = pa.chunked_array([*self._fragments.chunks, unseen])
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._fragments = pa.array([], pa.large_string())
+        self._fragments = pa.chunked_array([[]], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
 
@@ -103,24 +104,37 @@ def library_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[TextE
     return PerWorker(spark, _library_encoder, read_definition(tokenizer_path))
 
 
-def _library_encoder(definition: str) -> TextEncoder:
-    # A task has one core; Spark supplies the parallelism.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
+def _library_encoder(definition_json: str) -> TextEncoder:
+    tokenizer, definition = Tokenizer.from_str(definition_json), json.loads(definition_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_fragments(fragments: list[str]) -> Ragged:
-        ids = [
-            encoding.ids
-            for start in range(0, len(fragments), _FRAGMENTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(
-                fragments[start : start + _FRAGMENTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([*map(len, ids)]))
-
-    return TextEncoder(json.loads(definition), encode_fragments)
+    may_join = _may_cut(definition)
+
+    def encode_fragments(fragments: pa.Array) -> Ragged:
+        """Spare calls by joining fragments where they could be cut, and part the ids by offset."""
+        data, bounds = Ragged.from_arrow(fragments)
+        texts = fragments.to_numpy(zero_copy_only=False).tolist()
+        # Composing characters can shift the library's offsets, so such fragments go alone.
+        is_plain = np.array([may_join and is_normalized("NFC", text) for text in texts], bool)
+        goes_on = np.arange(len(fragments)) % _FRAGMENTS_PER_CALL > 0
+        goes_on[1:] &= _is_cut(data[bounds[1:-1] - 1], data[bounds[1:-1]])
+        goes_on[1:] &= is_plain[1:] & is_plain[:-1]
+        places, ids, ends = offsets_of([*map(len, texts)]), [], np.zeros(len(bounds), np.int64)
+        for first, stop in pairwise([*np.flatnonzero(~goes_on).tolist(), len(texts)]):
+            encoding = tokenizer.encode("".join(texts[first:stop]), add_special_tokens=False)
+            if stop > first + 1:
+                starts = [start for start, _ in encoding.offsets]
+                inner = places[first + 1 : stop] - places[first]
+                ends[first + 1 : stop] = len(ids) + np.searchsorted(starts, inner)
+            ids += encoding.ids
+            ends[stop] = len(ids)
+        return Ragged(np.array(ids, np.int32), ends)
+
+    return TextEncoder(definition, encode_fragments)
+
+
+def _is_cut(bytes_before: np.ndarray, bytes_after: np.ndarray) -> np.ndarray:
+    return translate(bytes_before, _LEFT) & translate(bytes_after, _RIGHT) > 0
 
 
 def _may_cut(definition: dict) -> bool:

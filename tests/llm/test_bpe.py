@@ -1,4 +1,5 @@
 import json
+import random
 from functools import cache
 from hashlib import sha256
 
@@ -16,7 +17,7 @@ from tests.llm.support import ODD_ROWS, ask, frame, library_ids, prose
 from tests.support.datasets import assert_same_rows
 
 VOCABULARIES = [WORD_VOCABULARY, BYTE_VOCABULARY]
-TRICKY = [*" \n\t.,' ́ \x1c\x85Σ1", "  ", "'ll", "aaa", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t.,!#=' ́ \x1c\x85Σ1", "  ", "'ll", "aaa", "the", "<|endoftext|>"]
 
 
 @cache
@@ -50,6 +51,20 @@ def test_any_texts_are_encoded_and_decoded_as_by_the_library(name, texts):
     assert codec.decode(cut_off).to_pylist() == decoded
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_remembered_fragments_give_the_ids_of_the_library_in_any_order(name):
+    rng, (_, library) = random.Random(1), both_codecs(name)
+    encoder = tokenising._library_encoder(tokenising.read_definition(tokenizer_file(name)))
+    letters = [*map(chr, [*range(0x3100), *range(0xAC00, 0xAD00), *range(0xF900, 0xFC00)])]
+    words = ["".join(rng.sample([letter, *rng.choices(TRICKY, k=2)], 3)) for letter in letters]
+    for _ in range(2):
+        rng.shuffle(words)
+        texts = ["", *(" ".join(words[start::50]) for start in range(50))]
+        ids = encoder.encode(pa.array(texts)).to_lists().to_pylist()
+        assert ids == [library.encode(text).ids for text in texts]
+    assert encoder.encode(pa.array([""])).to_lists().to_pylist() == [[]]
+
+
 def test_a_merge_that_enables_an_earlier_one_is_taken_place_by_place():
     merges = bpe.Merges(np.array([[1, 0, 2], [0, 0, 1]], np.int32))
     symbols, words = merges.apply(np.zeros(5, np.int32), np.array([0, 0, 0, 0, 1]))
