@@ -59,7 +59,7 @@ _LEAST_SCRIPT_SHARE = 0.01
 _BACKGROUND = 0.01
 _EXCLUDED = -1e4
 # Bounds the table of words by languages that a task holds.
-_TEXT_BYTES_BY_LANGUAGES = 16 << 20
+_TEXT_BYTES_BY_LANGUAGES = 8 << 20
 _SPANS = "array<struct<start: bigint, end: bigint, lang: string>>"
 _FINDINGS = f"struct<lang_pred: string, score: double, spans: {_SPANS}>"
 
@@ -88,7 +88,7 @@ def train(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
 
     def count(batches: Batches) -> Batches:
         vectors = defaultdict(lambda: np.zeros(_SCRIPTS + _FEATURES, np.int64))
-        for batch in text_portions(batches, 4 << 20):
+        for batch in text_portions(batches):
             labels = batch["lang"].dictionary_encode()
             for number, language in enumerate(labels.dictionary.to_pylist()):
                 texts = batch["text"].filter(labels.indices.to_numpy() == number)

@@ -48,7 +48,7 @@ def apply_kernel(
 
     def in_portions(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
-            for portion in portions(Ragged.from_arrow(array).lengths, budget):
+            for portion in _portions(array, budget):
                 yield kernel(array[portion])
 
     return F.arrow_udf(in_portions, result_type)(column)
@@ -57,10 +57,17 @@ def apply_kernel(
 def text_portions(batches: Batches, budget: int = PORTION_BYTES) -> Batches:
     """Cut batches so that each holds a bounded amount of whole, non-null ``text``."""
     for batch in batches:
-        for portion in portions(Ragged.from_arrow(batch["text"]).lengths, budget):
+        for portion in _portions(batch["text"], budget):
             yield batch[portion]
 
 
 def struct_array(**fields: object) -> pa.StructArray:
     """Combine arrays of one length into an array of structs."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _portions(values: pa.Array, budget: int) -> Iterator[slice]:
+    for portion in portions(Ragged.from_arrow(values).lengths, budget):
+        yield portion
+        # Arrow would keep freed memory to itself, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
