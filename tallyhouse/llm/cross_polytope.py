@@ -20,7 +20,7 @@ from tallyhouse.llm.tasks import Batches, apply_kernel
 from tallyhouse.llm.tiles import Tiles, lay_tiles, map_tiles, smallest_reachable
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.pieces import smallest_connected
-from tallyhouse.session import materialise, shuffle_partitions
+from tallyhouse.session import materialise
 
 _ROUNDS = 3
 # Shorter vectors are padded to this length, as few axes would make few and crowded buckets.
@@ -59,21 +59,26 @@ def find_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFram
     null or non-finite component. Of rows that share an id, the greatest by label and embedding
     counts. Other columns are ignored, and an empty table gives no rows.
 
-    Identical vectors are searched once. Counting the links within a group of different near copies
-    takes time that grows with the square of its size, but spreads over tasks and moves no pairs.
+    Identical vectors, known by a 128-bit hash, are searched once. Counting the links within a group
+    of different near copies takes time that grows with the square of its size, but spreads over
+    tasks and moves no pairs.
     """
-    content = F.struct("label", "embedding")
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "content") for seed in (0, 1)))
     rows = materialise(
         vectors.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(content).alias("content"))
-        .withColumn("content", F.when(_is_comparable(), F.col("content")))
+        .agg(F.max(F.struct("label", "embedding")).alias("content"))
+        .withColumn("digest", F.when(_is_comparable(), digest))
     )
-    nodes = materialise(
-        rows.dropna(subset="content")
-        .groupBy("content")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    first = F.min("vec_id").alias("node"), F.min_by("content", "vec_id").alias("content")
+    distinct = rows.dropna(subset="digest").groupBy("digest").agg(
+        *first, F.count("*").alias("copies")
     )
-    findings = _search(nodes, search)
+    hashing = partial(_key_lists, search)
+    keys = apply_kernel(hashing, F.col("content.embedding"), "array<bigint>", _COMPONENTS_AT_ONCE)
+    keyed = materialise(
+        distinct.select("digest", "node", "copies", "content.*", keys.alias("keys"))
+    )
+    nodes, findings = keyed.select("digest", "node", "copies"), _search(keyed, search)
     forest = findings.where(F.col("node") != F.col("root")).select("node", "root")
     reached = smallest_reachable(forest, nodes, F.col("node").alias("id"))
     partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -81,7 +86,7 @@ def find_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFram
 
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
     component_id = F.coalesce("smallest", "node", "vec_id")
-    return lookup(rows, verdicts, "content", "left", made_of=[nodes, reached, reached]).select(
+    return lookup(rows.drop("content"), materialise(verdicts), "digest", "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),
@@ -139,14 +144,8 @@ def _is_comparable() -> Column:
     )
 
 
-def _search(nodes: DataFrame, search: Search) -> DataFrame:
+def _search(keyed: DataFrame, search: Search) -> DataFrame:
     """Return each node's ``partners`` and ``root`` in every tile that has links of it."""
-    embedding = F.col("content.embedding")
-    keys = apply_kernel(
-        partial(_key_lists, search), embedding, "array<bigint>", _COMPONENTS_AT_ONCE
-    )
-    spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
-    keyed = materialise(spread.select("node", "copies", "content.*", keys.alias("keys")))
     probe = F.col("place") % search.probes
     bucket = F.xxhash64("label", F.size("embedding"), F.col("place") - probe, "key")
     visits = keyed.select("*", F.posexplode("keys").alias("place", "key")).select(
@@ -156,7 +155,7 @@ def _search(nodes: DataFrame, search: Search) -> DataFrame:
         (probe == 0).alias("resides"),
     )
     # Most visits meet nobody, so vectors join only those that are left.
-    tiled = lay_tiles(visits, search.tile_side, drop_idle=True).join(keyed, "node")
+    tiled = lay_tiles(visits, search.tile_side, drop_idle=True).join(keyed.drop("digest"), "node")
     schema = "node bigint, root bigint, partners bigint"
     return materialise(map_tiles(tiled, partial(_verify, search), schema))
 
