@@ -10,17 +10,23 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_STORING_CALLS = "define|put|putenv|setenv|setdefault|setProperty"
 _TARGET = re.compile(
     rf"""
       \b (?:name|key) = ["'] ({_NAME}) ["'] \s+ value =             # an XML setting
     | < ({_NAME}) > (?= [^<>\n]++ </ )                              # an XML element
-    | \#define [ \t]+ ({_NAME}) [ \t]+
+    | \b (?:name|key) ["']?+ : [ \t]*+ ["']?+ ({_NAME}) ["']?+      # a YAML or JSON setting
+      [,\s]++ ["']?+ value ["']?+ : [ \t]*+
+    | (?: \#define | \bENV ) [ \t]++ ({_NAME}) [ \t]++ (?!=)        # a macro or a Dockerfile line
+    | \b (?:{_STORING_CALLS}) \( \s*+ ["'] ({_NAME}) ["'] \s*+ , \s*+
+    | \.set ([A-Z]\w*+) \(                                          # a setter
     | (?<![\w.-]) -* ({_NAME}) ["']?+ \]?+                          # a variable, key or option
       (?: (?: [ \t]*+ : [ \t]*+ &?[A-Za-z][\w.\[\]<>?]*+ | [ \t]string ) (?=[ \t]=) )?  # its type
       [ \t]*+ (?: := | => | <- | \+= | =(?![=~]) | :(?![:/]) ) [ \t]*+
     """,
     re.VERBOSE | re.ASCII,
 )
+_ANCHOR = re.compile(r"&([\w-]++)[ \t]++")
 _STRING = re.compile(
     r"""
     (?: \(\s*+ )? [rbfuRBFU@]{0,2}
@@ -79,7 +85,8 @@ Constants = dict[str, Value]
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Yield each target name with its value as it stands at that point of the text.
 
-    The insides of quoted values are read afterwards, as they may hold settings of their own.
+    The insides of quoted values are read afterwards, as they may hold settings of their own. A YAML
+    anchor ``&name`` makes its value known as ``*name``.
     """
     constants: Constants = {}
     regions = [(0, len(text))]
@@ -88,10 +95,13 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         while target := _TARGET.search(text, position, end):
             name, position = _plain(target[target.lastindex]), target.end()
             parts = [constants.get(name, Value())] if target[0].rstrip().endswith("+=") else []
-            terms, position = _terms(text, position, end)
+            anchor = _ANCHOR.match(text, position, end)
+            terms, position = _terms(text, anchor.end() if anchor else position, end)
             parts += [_evaluate(term, constants) for term in terms]
             regions += [term.span(term.lastindex) for term in terms if term.re is _STRING]
             constants[name] = Value.joined(parts)
+            if anchor:
+                constants[f"*{anchor[1]}"] = constants[name]
             yield name, constants[name]
 
 

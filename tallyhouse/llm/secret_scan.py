@@ -13,7 +13,7 @@ table gives no rows. Nothing is shuffled.
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -142,10 +142,12 @@ def plausibility(value: Value) -> float:
 
 def _scored_literals(text: str, min_score: float) -> dict[tuple[int, int], float]:
     """Give each literal the best score of the assignments that it reaches."""
+    # A long constant may be assigned many times, and must be read only once.
+    rate_name, rate_value = cache(sensitivity), cache(plausibility)
     scored = [
         (score, value)
         for name, value in assignments(text)
-        if (score := sensitivity(name) * plausibility(value)) >= min_score
+        if (score := rate_name(name) * rate_value(value)) >= min_score
     ]
     # The best come off the stack first, so no value needs to be followed twice.
     stack, scores = sorted(scored, key=lambda entry: entry[0]), {}

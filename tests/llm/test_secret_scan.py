@@ -68,6 +68,14 @@ def test_base_findings_are_the_long_enough_matches(parts):
         ('let pwd: &str = r"n0t real!";', ["n0t real!"]),
         ('#define MASTER_KEY "n0t real!"', ["n0t real!"]),
         ('<Pwd>n0t-real!</Pwd><add key="dbPass" value="n0r this"/>', ["n0t-real!", "n0r this"]),
+        ("FROM base\nENV DB_PWD n0t-real!\nENV PORT 54321-2", ["n0t-real!"]),
+        ("env:\n- name: DB_PWD\n  value: n0t-real!\n- name: HOST\n  value: db-1.x", ["n0t-real!"]),
+        ('[{"name":"DB_PWD","value":"n0t real!"}]', ["n0t real!"]),
+        ("define('DB_PWD', 'n0t real!'); define('DB_USER', 'ana lee1');", ["n0t real!"]),
+        ('a = "n0t real!"; settings.put("db.pwd", a);', ["n0t real!"]),
+        ('pool.setUser("ana lee1").setPassword("n0t real!");', ["n0t real!"]),
+        ('shared: &first "n0t real!"\nother: &second "unused 1"\npwd: *first', ["n0t real!"]),
+        ('fields = ("pwd", "last_login1"); print("pwd", "is Wrong 1")', []),
         ('url = "Server=db;Pwd=n0t-real!;Port=1"', ["n0t-real!"]),
         ('a = "n0t"\nb = a + "real"\nc = "unused 1"\nself.pwd = b', ["n0t", "real"]),
         ('A="n0t real"\nDB_PASS="${A}x"', ["n0t real", "x"]),
@@ -87,6 +95,15 @@ def test_hostile_texts_take_linear_time():
     assert literals('a = "n0t"\n' + "a = a + a\n" * 20_000 + "pwd = a\n" * 20_000) == ["n0t"]
     for piece in ("a", "a=", "a='", 'a="""b" ', "a: ", "<a>", "-", " ", "a=b+", "a=`b` "):
         assert literals(piece * 50_000) == []
+    for piece in ("name: a ", "ENV ", "put('a', ", ".setA", ".setA(", "a: &b "):
+        assert literals(piece * 20_000) == []
+
+
+def test_a_constant_is_rated_once_however_often_it_is_assigned(monkeypatch):
+    rated, rate = [], secret_scan.plausibility
+    monkeypatch.setattr(secret_scan, "plausibility", lambda x: rated.append(x) or rate(x))
+    assert literals("a = n0t-real!\n" + "pwd = a\n" * 1_000) == ["n0t-real!"]
+    assert len(rated) == 1
 
 
 def test_masking_changes_only_the_findings(spread):
