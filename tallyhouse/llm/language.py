@@ -2,12 +2,15 @@
 
 A word is a run of letters of one script, and only languages that are written in that script are
 its candidates. Each candidate scores the word by its character n-grams. The Viterbi algorithm then
-finds the best labelling of a text's words, given a penalty for each change of language.
+finds the best labelling of a text's words, given a penalty for each change of language. Some
+language always wins, even on random letters, so a span must also look like that language's usual
+text to count towards the score.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -72,6 +75,15 @@ class LanguageModel:
     uses_script: np.ndarray
     log_probabilities: np.ndarray
 
+    @cached_property
+    def least_fits(self) -> np.ndarray:
+        """For each language, the mean log probability of n-grams below which text is foreign to it.
+
+        That is halfway from the mean in its training text to that of n-grams drawn uniformly.
+        """
+        usual = (np.exp(self.log_probabilities) * self.log_probabilities).sum(axis=1)
+        return (usual - np.log(_FEATURES)) / 2
+
 
 def train(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count the n-grams and scripts of every whole ``text`` under its ``lang``.
@@ -112,13 +124,15 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
 
     ``spans`` lists the stretches of one language, in code points with exclusive ends. ``lang_pred``
     is the language with the most letters, or the first by name of several. ``score`` is the share
-    of the letters that it has, each weighted by how likely its word is in that language; letters
-    of a script that no language uses weigh nothing. A null text, a text without letters, and any
-    text under a model without languages is ``und`` with a score of 0. Every row is answered on its
-    own, whatever its id. Other columns pass through unless a result takes their name.
+    of the letters that it has, each weighted by how likely its word is in that language. Letters
+    of a script that no language uses weigh nothing, nor do those of a span that is foreign even to
+    its best language. A null text, a text without letters, and any text under a model without
+    languages is ``und`` with a score of 0. Every row is answered on its own, whatever its id. Other
+    columns pass through unless a result takes their name.
 
     Args:
-        switch_penalty: The log-likelihood that a change of language must gain.
+        switch_penalty: The log-likelihood that a change of language must gain, and that a span
+            must fall short of ``LanguageModel.least_fits`` to be foreign.
     """
     return with_fields(docs, _findings(docs, model, switch_penalty))
 
@@ -234,9 +248,10 @@ def _label(words: _Words, model: LanguageModel, penalty: float) -> pa.Array:
     is_known = candidates.any(axis=0)
     grams = words.grams
     # Each letter is seen by n-grams of every length.
-    evidence = [
-        row_sums(row[grams.values], grams.offsets) / _ORDER for row in model.log_probabilities
-    ]
+    evidence = np.array(
+        [row_sums(row[grams.values], grams.offsets) / _ORDER for row in model.log_probabilities]
+    )
+    fits = evidence - np.outer(model.least_fits, grams.lengths / _ORDER)
     scores = np.where(candidates | ~is_known, evidence, -np.inf)
     scores = np.maximum(scores - scores.max(axis=0), _EXCLUDED).astype(np.float32) * is_known
     beliefs = np.exp(scores) / np.exp(scores).sum(axis=0) * is_known
@@ -244,14 +259,16 @@ def _label(words: _Words, model: LanguageModel, penalty: float) -> pa.Array:
     starts, ends, offsets = words.spans
     labels = viterbi(scores.take(words.codes, axis=1), offsets, penalty)
     text_of, shape = owners(offsets), (len(offsets) - 1, len(model.languages))
+    bounds = group_offsets(text_of, labels)
+    is_native = row_sums((fits * is_known)[labels, words.codes], bounds) >= -penalty
+    trust = beliefs[labels, words.codes] * np.repeat(is_native, np.diff(bounds))
     letters, support = (
         np.bincount(text_of * shape[1] + labels, weights, shape[0] * shape[1]).reshape(shape)
-        for weights in (ends - starts, (ends - starts) * beliefs[labels, words.codes])
+        for weights in (ends - starts, (ends - starts) * trust)
     )
     main, total = letters.argmax(axis=1), letters.sum(axis=1)
 
     names = pa.array([*model.languages, UNDETERMINED])
-    bounds = group_offsets(text_of, labels)
     origins = words.text_offsets[text_of[bounds[:-1]]]
     spans = struct_array(
         start=starts[bounds[:-1]] - origins,
