@@ -2,6 +2,7 @@
 
 The symbols of many words lie in one flat array. Each round finds the rank of neighbouring pairs by
 binary search over the sorted pair keys, and merges the lowest-ranked pair of every word at once.
+In a very long word, pairs that lie too far apart to affect each other merge in the same round.
 Only normalising and splitting into words are left to the ``tokenizers`` library, as the ids depend
 on its edition of the Unicode tables.
 
@@ -71,6 +72,10 @@ class Merges:
         ranks, made_at = np.arange(len(rules)), np.full(rules.max(initial=0) + 1, -1)
         np.maximum.at(made_at, self._merged, ranks)
         self._all_places = bool((np.maximum(made_at[left], made_at[right]) < ranks).all())
+        sizes = [1] * len(made_at)
+        for first, second, merged in rules.tolist():
+            sizes[merged] = max(sizes[merged], sizes[first] + sizes[second])
+        self._longest_token = max(sizes)
 
     def apply(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no rule applies. ``words`` gives each symbol's word, in ascending order."""
@@ -79,10 +84,14 @@ class Merges:
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
             bounds = group_offsets(words)
-            lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
+            lengths = np.diff(bounds)
+            lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), lengths)
             stays = lowest != _NO_MERGE
             finished.append((symbols[~stays], words[~stays]))
-            places = self._without_overlaps(np.flatnonzero(stays & (ranks == lowest)), words)
+            due = stays & (ranks == lowest)
+            if self._all_places and lengths.max() > 3 * self._longest_token:
+                due |= self._unrivalled(ranks)
+            places = self._without_overlaps(np.flatnonzero(due), words)
             symbols[places] = self._merged[ranks[places]]
             ranks[places], stays[places + 1] = -1, False
             symbols, words, ranks = symbols[stays], words[stays], ranks[stays]
@@ -99,6 +108,18 @@ class Merges:
         ranks = self._ranks[find(self._keys, _pair_keys(symbols[places], symbols[after]))]
         return np.where((after > places) & (words[after] == words[places]), ranks, _NO_MERGE)
 
+    def _unrivalled(self, ranks: np.ndarray) -> np.ndarray:
+        """Mark pairs that are sure to merge, whatever happens elsewhere in their word.
+
+        Only a token grown from a lower-ranked pair could take their symbols first, and none grows
+        that far if the pair is the lowest of its own and both adjacent blocks of a token's length.
+        """
+        size = self._longest_token
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), size)), 1, "edge")
+        nearby = np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), size)
+        padded = np.pad(ranks, 1, constant_values=_NO_MERGE)
+        return (ranks == nearby[: len(ranks)]) & (ranks < padded[:-2]) & (ranks < padded[2:])
+
     def _without_overlaps(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Go from the left, so that a run such as ``aaaaa`` merges at every other place."""
         if not self._all_places:

@@ -2,6 +2,7 @@ import json
 import random
 from functools import cache
 from hashlib import sha256
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,19 @@ def test_remembered_fragments_give_the_ids_of_the_library_in_any_order(name):
     assert encoder.encode(pa.array([""])).to_lists().to_pylist() == [[]]
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_very_long_words_get_the_ids_of_the_library_in_few_rounds(name, monkeypatch):
+    rng, (codec, library) = random.Random(2), both_codecs(name)
+    syllables = ["in", "ter", "nation", "al", "o", "ooo", "ha", "haha", "s"]
+    alphabets = [ascii_lowercase, "acgt", "ao", "-=", "!?.*", "漢字かな", syllables]
+    texts = ["".join(rng.choices(x, k=length)) for x in alphabets for length in (5, 400, 20_000)]
+    rounds, select = [], bpe.Merges._without_overlaps
+    monkeypatch.setattr(bpe.Merges, "_without_overlaps", lambda *x: rounds.append(1) or select(*x))
+    ids = codec.encode(pa.array(texts)).to_pylist()
+    assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(rounds) < 600
+
+
 def test_a_merge_that_enables_an_earlier_one_is_taken_place_by_place():
     merges = bpe.Merges(np.array([[1, 0, 2], [0, 0, 1]], np.int32))
     symbols, words = merges.apply(np.zeros(5, np.int32), np.array([0, 0, 0, 0, 1]))
