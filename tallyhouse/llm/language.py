@@ -4,7 +4,8 @@ A word is a run of letters of one script, and only languages that are written in
 its candidates. Each candidate scores the word by its character n-grams. The Viterbi algorithm then
 finds the best labelling of a text's words, given a penalty for each change of language. Some
 language always wins, even on random letters, so a span must also look like that language's usual
-text to count towards the score.
+text to count towards the score. Addresses, paths and keys are in no language, so their letters are
+passed over in any text that has other words.
 """
 
 from collections import defaultdict
@@ -20,7 +21,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.blobs import COUNT_PAGES, count_pages, total_counts
 from tallyhouse.llm.corpus import readable_text, with_fields
-from tallyhouse.llm.ragged import Ragged, group_offsets, offsets_of, owners, previous, row_sums
+from tallyhouse.llm.ragged import (
+    Ragged,
+    group_offsets,
+    offsets_of,
+    owners,
+    previous,
+    ranges,
+    row_sums,
+)
 from tallyhouse.llm.tasks import Batches, PerWorker, apply_kernel, struct_array, text_portions
 from tallyhouse.llm.words import Spans, distinct, extend_hash, runs
 
@@ -61,6 +70,8 @@ _LEAST_SCRIPT_SHARE = 0.01
 # The share of an n-gram's probability that comes from all languages together.
 _BACKGROUND = 0.01
 _EXCLUDED = -1e4
+# A run of visible ASCII with one of these in it is an address, a path or a key rather than prose.
+_CODE_SIGNS = b"0123456789@/\\_="
 # Bounds the table of words by languages that a task holds.
 _TEXT_BYTES_BY_LANGUAGES = 8 << 20
 _SPANS = "array<struct<start: bigint, end: bigint, lang: string>>"
@@ -206,18 +217,32 @@ class _Alphabet:
         self._scripts *= np.strings.isalpha(characters)
         capitals = np.flatnonzero(np.strings.isupper(characters))
         self._lower[capitals] = [ord(chr(capital).lower()[0]) for capital in capitals]
+        self._is_code_sign = np.isin(self._lower, list(_CODE_SIGNS))
 
     def read(self, texts: pa.Array) -> _Words:
         strings = texts.to_pylist()
         offsets = offsets_of([*map(len, strings)])
         points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-        spans = runs(self._scripts[points], offsets)
+        spans = self._prose_words(points, offsets)
         spellings, codes = distinct(points, spans)
         data, bounds = Ragged.from_arrow(spellings)
         letters = Ragged(self._lower[data.view("<u4")], bounds // 4)
         scripts = self._scripts[letters.values[letters.offsets[:-1]]]
         return _Words(offsets, spans, codes, scripts, _grams(letters))
 
+    def _prose_words(self, points: np.ndarray, offsets: np.ndarray) -> Spans:
+        """Find the words that start outside codes, or all words of a text that has no such one."""
+        words = runs(self._scripts[points], offsets)
+        visible = runs((points > 0x20) & (points < 0x7F), offsets)
+        signs = np.flatnonzero(self._is_code_sign[points])
+        coded = np.unique(np.searchsorted(visible.starts, signs, "right") - 1)
+        first, stop = np.searchsorted(words.starts, [visible.starts[coded], visible.ends[coded]])
+        is_prose = np.ones(len(words.starts), bool)
+        is_prose[ranges(first, stop - first)] = False
+        is_prose |= np.repeat(row_sums(is_prose, words.offsets) == 0, np.diff(words.offsets))
+        starts = words.starts[is_prose]
+        return Spans(starts, words.ends[is_prose], np.searchsorted(starts, offsets))
+
 
 def _grams(letters: Ragged) -> Ragged:
     """Hash the n-grams that end at each letter and at the word's end, padded at its start."""
