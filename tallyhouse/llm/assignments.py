@@ -9,6 +9,9 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+# In a URL, the place between the user and the host names a password.
+URL_PASSWORD = r"""://[^\s/:@"']*:([^\s/@"']+)@"""
+
 _NAME = r"[A-Za-z_][\w.-]*+"
 _STORING_CALLS = "define|put|putenv|setenv|setdefault|setProperty"
 _TARGET = re.compile(
@@ -18,11 +21,15 @@ _TARGET = re.compile(
     | \b (?:name|key) ["']?+ : [ \t]*+ ["']?+ ({_NAME}) ["']?+      # a YAML or JSON setting
       [,\s]++ ["']?+ value ["']?+ : [ \t]*+
     | (?: \#define | \bENV ) [ \t]++ ({_NAME}) [ \t]++ (?!=)        # a macro or a Dockerfile line
-    | \b (?:{_STORING_CALLS}) \( \s*+ ["'] ({_NAME}) ["'] \s*+ , \s*+
+    | (?: \b (?:{_STORING_CALLS}) \(                                # a call that stores a value,
+        | \( (?: (?<=getenv.) | (?<=\.get.) | (?<=getProperty.) ) ) # or falls back on one
+      \s*+ ["'] ({_NAME}) ["'] \s*+ , \s*+
+    | (?<![\w.-]) -- ({_NAME}) [ \t]++ (?![-=:])                    # an option before its argument
     | \.set ([A-Z]\w*+) \(                                          # a setter
     | (?<![\w.-]) -* ({_NAME}) ["']?+ \]?+                          # a variable, key or option
       (?: (?: [ \t]*+ : [ \t]*+ &?[A-Za-z][\w.\[\]<>?]*+ | [ \t]string ) (?=[ \t]=) )?  # its type
       [ \t]*+ (?: := | => | <- | \+= | =(?![=~]) | :(?![:/]) ) [ \t]*+
+      (?: (?:Basic|Bearer) [ \t]++ )?                               # an HTTP header's scheme
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -35,6 +42,7 @@ _STRING = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
+_BLOCK = re.compile(r"[|>][+-]?[ \t\r]*+\n([ \t]++)([^\r\n]++(?:[\r\n]++\1[^\r\n]++)*+)")
 _BARE = re.compile(r"""(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])++""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]++(?=["'])""")
 _INTERPOLATION = re.compile(r"[$#]?\{(\w+)\}|\$(\w+)")
@@ -86,14 +94,20 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Yield each target name with its value as it stands at that point of the text.
 
     The insides of quoted values are read afterwards, as they may hold settings of their own. A YAML
-    anchor ``&name`` makes its value known as ``*name``.
+    block is one literal, and its lines are read too. A YAML anchor ``&name`` makes its value known
+    as ``*name``. The passwords of URLs come last, under the name ``password``.
     """
     constants: Constants = {}
     regions = [(0, len(text))]
     while regions:
         position, end = regions.pop()
+        block_end = position
         while target := _TARGET.search(text, position, end):
             name, position = _plain(target[target.lastindex]), target.end()
+            if position >= block_end and (block := _BLOCK.match(text, position, end)):
+                constants[name], block_end = Value.literal(text, *block.span(2), True), block.end()
+                yield name, constants[name]
+                continue
             parts = [constants.get(name, Value())] if target[0].rstrip().endswith("+=") else []
             anchor = _ANCHOR.match(text, position, end)
             terms, position = _terms(text, anchor.end() if anchor else position, end)
@@ -103,6 +117,8 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
             if anchor:
                 constants[f"*{anchor[1]}"] = constants[name]
             yield name, constants[name]
+    for password in re.finditer(URL_PASSWORD, text, re.ASCII):
+        yield "password", _evaluate(password, constants)
 
 
 def _terms(text: str, position: int, end: int) -> tuple[list[re.Match], int]:

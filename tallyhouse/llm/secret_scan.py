@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.assignments import Value, assignments
+from tallyhouse.llm.assignments import URL_PASSWORD, Value, assignments
 from tallyhouse.llm.corpus import readable_text, unused_name
 from tallyhouse.llm.tasks import apply_kernel
 
@@ -60,7 +60,7 @@ _PLACEHOLDER = re.compile(
 _IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?:]?")
 # No text without a match of this can have a finding. Two words of a name may have signs between.
 _ANY_NAME = "|".join("[-_.0-9]*".join(term) for term in _SENSITIVITY)
-_ANY_SIGN = "|".join([*_BASE_PATTERNS, f"(?i:{_ANY_NAME})"])
+_ANY_SIGN = "|".join([*_BASE_PATTERNS, URL_PASSWORD, f"(?i:{_ANY_NAME})"])
 
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}

@@ -75,6 +75,14 @@ def test_base_findings_are_the_long_enough_matches(parts):
         ('a = "n0t real!"; settings.put("db.pwd", a);', ["n0t real!"]),
         ('pool.setUser("ana lee1").setPassword("n0t real!");', ["n0t real!"]),
         ('shared: &first "n0t real!"\nother: &second "unused 1"\npwd: *first', ["n0t real!"]),
+        ('x = os.getenv("DB_PWD", "n0t real!"); y = os.getenv("HOST", "db-1.x")', ["n0t real!"]),
+        ('x = os.environ.get("DB_PWD", "n0t real!"); y = form.get("pwd", None)', ["n0t real!"]),
+        ("login --user ana-lee1 --password n0t-real! --pwd --verbose=1", ["n0t-real!"]),
+        ("curl -H 'Authorization: Bearer n0t.real' -H 'Accept: text/x-1'", ["n0t.real"]),
+        ("tls:\n  private_key: |\n    n0t\n    Real\n  host: db-1.x", ["n0t\n    Real"]),
+        ("settings: |-\n  port=1\n  db.pwd=n0t-real!\nhost: db-1.x", ["n0t-real!"]),
+        ('a = "n0t real!"\nurl = f"db://ana:{a}@example.org:5432/x"', ["n0t real!"]),
+        ("db://ana:${DB_PWD}@example.org http://example.org:8080/ana1@home", []),
         ('fields = ("pwd", "last_login1"); print("pwd", "is Wrong 1")', []),
         ('url = "Server=db;Pwd=n0t-real!;Port=1"', ["n0t-real!"]),
         ('a = "n0t"\nb = a + "real"\nc = "unused 1"\nself.pwd = b', ["n0t", "real"]),
@@ -97,6 +105,8 @@ def test_hostile_texts_take_linear_time():
         assert literals(piece * 50_000) == []
     for piece in ("name: a ", "ENV ", "put('a', ", ".setA", ".setA(", "a: &b "):
         assert literals(piece * 20_000) == []
+    for piece in ("a: |\n ", "--a ", "://a:", ".get('a', ", "a: Bearer "):
+        assert literals(piece * 20_000) == []
 
 
 def test_a_constant_is_rated_once_however_often_it_is_assigned(monkeypatch):
@@ -106,6 +116,11 @@ def test_a_constant_is_rated_once_however_often_it_is_assigned(monkeypatch):
     assert len(rated) == 1
 
 
+def test_the_password_of_a_url_is_masked_without_any_telling_name(spark):
+    docs = frame(spark, [(1, "see db://ana:n0t-real!@example.org/x")])
+    assert secret_scan.mask_secrets(docs).first().text == "see db://ana:[REDACTED]@example.org/x"
+
+
 def test_masking_changes_only_the_findings(spread):
     rows = [
         (50, f"é token={HEX}, pwd='n0t real'", "en", "web", 99),
