@@ -1,19 +1,21 @@
 """Language-model scoring by a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are the words between ASCII whitespace, with A-Z lowered, and one end mark per text; a 64-bit
-hash stands for each. A state is a context of a few tokens. Frequent contexts are candidates, and a
-candidate is retained if its next-token distribution diverges from that of its suffix. A token is
+hash stands for each. A state is a context of a few tokens. Every repeated context is a candidate,
+and is retained if its next-token distribution diverges from that of its suffix. A token is
 scored in the longest retained state that precedes it. Distributions are smoothed by absolute
 discounting towards the suffix, and at the root by adding one to every count.
 
-Only the tree's shape is broadcast, as ``min_share`` bounds it. The next-token counts grow with the
-corpus and stay distributed: they are sharded by the token, which puts its counts in all states on
-one page. To be scored, each portion of text asks the pages about its distinct pairs of token and
-state, and adds up the replies for its documents. A shard with very frequent tokens is salted over
-several tasks, for counting as well as for scoring.
+The states grow with the corpus and stay distributed, in *branches* that are sharded by context.
+Contexts too common for one shard form the *trunk*, of which only the shape is broadcast. Its counts
+are sharded by the token, which puts a token's counts in all those states on one page. A shard with
+very frequent tokens is salted over several tasks. Each portion of text asks the pages about its
+distinct pairs of token and state, and then sends its tokens on to the branches with the replies.
+Trunk and branches follow the same rules, so it does not matter to a score where a state lives.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -29,18 +31,33 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.blobs import pack, unpack
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.ragged import Ragged, find, group_offsets, offsets_of, owners, previous
+from tallyhouse.llm.scratch import short_lived_shuffles, temporary_table
+from tallyhouse.llm.suffix_branches import (
+    FIRST_WORD,
+    NO_WORD,
+    Branches,
+    Events,
+    deal,
+    from_bits,
+    to_bits,
+)
 from tallyhouse.llm.tasks import Batches, PerWorker, text_portions
 from tallyhouse.llm.words import distinct, extend_hash, lowered_words
-from tallyhouse.session import materialise, shuffle_partitions
+from tallyhouse.session import ScratchTable, materialise, shuffle_partitions
 
 _ROOT = 0
 _LOW_HALF = 0xFFFFFFFF
 _PORTION_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 1 << 22
+_TOKENS_PER_BRANCH_SHARD = 1 << 20
 _PAIRS_PER_MERGE = 1 << 20
+# The branches of a large corpus are visited in waves, so that only a part is shuffled at a time.
+_TOKENS_PER_WAVE, _MOST_WAVES = 1 << 24, 3
 _PARCELS = "shard bigint, salt bigint, data binary"
-# The shard number of the parcel that tells in which of a portion's documents each pair occurs.
-_POSTINGS = -1
+_PORTION_PARCELS = "portion bigint, shard bigint, data binary"
+_BRANCHES = "shard bigint, states bigint, stems array<bigint>, data binary"
+# The shard number of the parcel that describes a portion's own documents.
+_DOCUMENTS = -1
 
 
 @dataclass(frozen=True)
@@ -49,27 +66,35 @@ class Growth:
 
     Attributes:
         max_depth: The longest context, in tokens.
-        min_share: A candidate precedes at least this share of all tokens, and at least two.
+        min_count: A candidate precedes at least this many tokens. Leaving one out takes two.
         min_divergence: The Kullback-Leibler divergence from its suffix, in nats, that retains a
             candidate. It is estimated by leaving each token out in turn, since sparse counts would
             otherwise make every context look informative.
         discount: What each count in a state gives up to the distribution of its suffix.
+        trunk_share: Bounds the trunk to ``2 / trunk_share`` contexts per depth. All others live in
+            the branches, so this has no bearing on which are retained.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-4
+    min_count: int = 2
     min_divergence: float = 0.01
     discount: float = 0.9
+    trunk_share: float = 1e-4
+
+    def __post_init__(self) -> None:
+        if self.min_count < 2:
+            raise ValueError("min_count must be at least 2")
 
 
 @dataclass(frozen=True)
 class Tree:
-    """The states in order of depth, the root first.
+    """The states of the trunk in order of depth, the root first.
 
     Attributes:
         contexts: The hash of each state's tokens, latest first.
         suffixes: Row ``d`` has each state's suffix of ``d`` tokens, or -1 if the state is shorter.
         salts: For each shard, the number of tasks that share its work.
+        branch_shards: The number of shards over which the branches are spread.
         totals: How many training tokens follow each state.
         types: How many different ones.
         retained: Which states are in use; always with their suffixes.
@@ -78,44 +103,46 @@ class Tree:
     contexts: np.ndarray
     suffixes: np.ndarray
     salts: np.ndarray
-    discount: float
+    branch_shards: int
+    growth: Growth
     totals: np.ndarray
     types: np.ndarray
     retained: np.ndarray
 
 
 class SuffixModel(NamedTuple):
-    """A tree, and the table of its next-token counts with one page per shard."""
+    """A trunk, the ``pages`` of its next-token counts, and its ``branches``; a row is a shard."""
 
     tree: Tree
     pages: DataFrame
+    branches: DataFrame
+
+    def count_states(self) -> int:
+        """Count the retained states of trunk and branches, the root included."""
+        return int(self.tree.retained.sum()) + (self.branches.agg(F.sum("states")).first()[0] or 0)
 
 
 def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixModel:
-    """Grow a tree from every whole ``text``, in two passes over the texts.
+    """Grow a tree from every whole ``text``, in three passes over the texts.
 
     A null text counts as empty and gives just an end mark. Repeated rows count each time, and
     other columns are ignored. An empty table gives a bare root, under which every text scores 0.
     """
-    spark = docs.sparkSession
-    texts = docs.select(whole_text().alias("text"))
-    tree = _candidates(texts, growth)
-    shape = PerWorker.holding(spark, tree)
-    pages = materialise(
-        texts.mapInArrow(partial(_count_pairs, shape), _PARCELS)
-        .groupBy("shard", "salt")
-        .applyInArrow(_merger(None), _PARCELS)
-        .groupBy("shard")
-        .applyInArrow(_merger(shape), _PARCELS)
-    )
-    totals, types = _state_sums(pages, shape, lambda page, _: [page.counts, page.counts > 0], 2)
-    tree = replace(tree, totals=totals, types=types)
-    (gains,) = _state_sums(pages, PerWorker.holding(spark, tree), _log_gains, 1)
-
-    frequent = totals >= max(growth.min_share * totals[_ROOT], 2)
-    passed = tree.suffixes[:, frequent & (gains >= growth.min_divergence * totals)]
-    retained = np.isin(np.arange(len(totals)), np.append(passed, _ROOT))
-    return SuffixModel(replace(tree, retained=retained), pages)
+    spark, branches = docs.sparkSession, ScratchTable()
+    texts = docs.select(F.lit(None).cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    with short_lived_shuffles(spark):
+        tree, pages, gains = _grow_trunk(texts.select("text"), growth)
+        shared = PerWorker.holding(spark, tree)
+        with _through_trunk(texts, pages, shared, left_out=1) as portions:
+            for wave in _waves(tree):
+                events = _events(portions, shared, wave)
+                branches.add(events.groupBy("shard").applyInArrow(_grower(growth), _BRANCHES))
+        stems = branches.read().select(F.explode("stems")).distinct().collect()
+
+    passed = (tree.totals >= growth.min_count) & (gains >= growth.min_divergence * tree.totals)
+    passed[[_ROOT, *(stem for (stem,) in stems)]] = True
+    retained = np.isin(np.arange(len(passed)), tree.suffixes[:, passed])
+    return SuffixModel(replace(tree, retained=retained), pages, branches.read())
 
 
 def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
@@ -126,21 +153,25 @@ def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
     as empty. Every row is scored on its own, even if its id is null or repeated. Other columns are
     ignored, and an empty table gives no rows.
     """
-    tree = PerWorker.holding(docs.sparkSession, model.tree)
+    tree, sums = PerWorker.holding(docs.sparkSession, model.tree), ScratchTable()
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    # Writing the parcels fixes the portions, so that replies fit them even after a retry.
-    parcels = materialise(texts.mapInArrow(partial(_ask, tree), f"{_PARCELS}, portion bigint"))
-    is_postings = F.col("shard") == _POSTINGS
-    replies = (
-        model.pages.mapInArrow(partial(_deal_pages, tree), _PARCELS)
-        .unionByName(parcels.where(~is_postings), allowMissingColumns=True)
-        .repartition("shard", "salt")
-        .sortWithinPartitions("shard", "salt", F.asc_nulls_first("portion"))
-        .mapInArrow(partial(_reply, tree), "portion bigint, shard bigint, data binary")
-    )
+    with (
+        short_lived_shuffles(docs.sparkSession),
+        _through_trunk(texts, model.pages, tree, left_out=0) as portions,
+    ):
+        own = F.lit(_DOCUMENTS).cast("bigint").alias("shard")
+        sums.add(portions.select("portion", own, F.col("figures").alias("data")))
+        for wave in _waves(model.tree):
+            branches = model.branches.where(F.col("shard") % wave.step == wave.start)
+            sums.add(
+                _events(portions, tree, wave)
+                .unionByName(branches.select("shard", "data"), allowMissingColumns=True)
+                .repartition("shard")
+                .sortWithinPartitions("shard", F.asc_nulls_first("portion"))
+                .mapInArrow(partial(_refine, model.tree.growth.discount), _PORTION_PARCELS)
+            )
     figures = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    postings = parcels.where(is_postings).select(replies.columns)
-    return postings.union(replies).groupBy("portion").applyInArrow(_add_up, figures)
+    return sums.read().groupBy("portion").applyInArrow(_add_up, figures)
 
 
 class _Tokens(NamedTuple):
@@ -239,19 +270,38 @@ class _Page(NamedTuple):
         return self.counts[found] * (found >= 0) if len(self.keys) else np.zeros(len(found), int)
 
 
-def _candidates(texts: DataFrame, growth: Growth) -> Tree:
-    """Find at most ``2 / min_share`` contexts per depth that include all the frequent ones.
+def _grow_trunk(texts: DataFrame, growth: Growth) -> tuple[Tree, DataFrame, np.ndarray]:
+    """Return the unpruned trunk, its pages, and what each state gains over its suffix."""
+    spark, tree = texts.sparkSession, _trunk_shape(texts, growth)
+    shape = PerWorker.holding(spark, tree)
+    pages = materialise(
+        texts.mapInArrow(partial(_count_pairs, shape), _PARCELS)
+        .groupBy("shard", "salt")
+        .applyInArrow(_merger(None), _PARCELS)
+        .groupBy("shard")
+        .applyInArrow(_merger(shape), _PARCELS)
+    )
+    totals, types = _state_sums(pages, shape, lambda page, _: [page.counts, page.counts > 0], 2)
+    tree = replace(tree, totals=totals, types=types)
+    (gains,) = _state_sums(pages, PerWorker.holding(spark, tree), _log_gains, 1)
+    return tree, pages, gains
+
+
+def _trunk_shape(texts: DataFrame, growth: Growth) -> Tree:
+    """Find the contexts that would fill a quarter of a shard if they were left to the branches.
 
-    Each portion of text reports the contexts that have half of ``min_share`` within it. What goes
-    unreported of a context is thus below half of ``min_share`` overall.
+    Each portion of text reports the contexts that have half of ``trunk_share`` within it. What goes
+    unreported of a context is thus below half of ``trunk_share`` overall.
     """
-    least = growth.min_share / 2
+    least, partitions = growth.trunk_share / 2, shuffle_partitions(texts.sparkSession)
     schema = "depth bigint, context bigint, suffix bigint, symbol bigint, count bigint"
     reported = texts.mapInArrow(partial(_report_contexts, growth.max_depth, least), schema)
     sums = reported.groupBy(*reported.columns[:-1]).agg(F.sum("count").alias("count"))
     rows = sums.orderBy(F.desc("count"), "depth").limit(int(growth.max_depth / least) + 1).collect()
     tokens = rows[0]["count"] if rows else 0
-    kept = sorted(row for row in rows[1:] if row["count"] >= least * tokens)
+    branch_shards = max(partitions, tokens // _TOKENS_PER_BRANCH_SHARD)
+    common = max(least, 1 / (4 * branch_shards)) * tokens
+    kept = sorted(row for row in rows[1:] if row["count"] >= common)
     depths, contexts, shorter, symbols, counts = np.array([(0, 1, 1, 0, tokens), *kept]).T
 
     order = np.argsort(contexts)
@@ -262,11 +312,11 @@ def _candidates(texts: DataFrame, growth: Growth) -> Tree:
         suffixes[depth, here], states[here] = states[here], parents[states[here]]
 
     # Contexts of one token are the frequent words, and a text has as many starts as ends.
-    shards = max(shuffle_partitions(texts.sparkSession), tokens // _TOKENS_PER_SHARD)
+    shards = max(partitions, tokens // _TOKENS_PER_SHARD)
     words = np.where(symbols == 0, _hash_words([b""]), symbols)[depths == 1]
     loads = np.bincount(words % shards, counts[depths == 1], shards) * shards / max(tokens, 1)
     salts = loads.astype(np.int64) + 1
-    return Tree(contexts, suffixes, salts, growth.discount, counts, counts, counts >= 0)
+    return Tree(contexts, suffixes, salts, branch_shards, growth, counts, counts, counts >= 0)
 
 
 def _report_contexts(max_depth: int, least: float, batches: Batches) -> Batches:
@@ -356,33 +406,58 @@ def _probabilities(
     """Return each token's probability at the root, in its state's suffix, and in its state."""
     outcomes = tree.totals[_ROOT] - left_out + tree.types[_ROOT] + 1
     base = (page.count(places, _ROOT) - left_out + 1) / outcomes
-    coarser, refined = base.copy(), base.copy()
+    coarser, refined, discount = base.copy(), base.copy(), tree.growth.discount
     for suffixes in tree.suffixes[1:]:
         rows = np.flatnonzero(suffixes[states] >= 0)
         state = suffixes[states[rows]]
         count, total = page.count(places[rows], state) - left_out, tree.totals[state] - left_out
         types = tree.types[state] - left_out * (count == 0)
         coarser[rows] = refined[rows]
-        mass = np.maximum(count - tree.discount, 0) + tree.discount * types * coarser[rows]
+        mass = np.maximum(count - discount, 0) + discount * types * coarser[rows]
         refined[rows] = np.divide(mass, total, out=coarser[rows], where=total > 0)
     return base, coarser, refined
 
 
+@contextmanager
+def _through_trunk(
+    texts: DataFrame, pages: DataFrame, tree: PerWorker[Tree], left_out: int
+) -> Iterator[DataFrame]:
+    """Give each ``portion`` its ``figures`` under the trunk and its ``tokens`` for the branches."""
+    asked = texts.mapInArrow(partial(_ask, tree), f"{_PARCELS}, portion bigint")
+    is_own = F.col("shard") == _DOCUMENTS
+    with ExitStack() as held:
+        # Writing the parcels fixes the portions, so that replies fit them even after a retry.
+        with temporary_table(asked) as parcels:
+            dealt = pages.mapInArrow(partial(_deal_pages, tree), _PARCELS)
+            answered = (
+                parcels.where(~is_own)
+                .unionByName(dealt, allowMissingColumns=True)
+                .repartition("shard", "salt")
+                .sortWithinPartitions("shard", "salt", F.asc_nulls_first("portion"))
+                .mapInArrow(partial(_reply, tree, left_out), _PORTION_PARCELS)
+                .union(parcels.where(is_own).select("portion", "shard", "data"))
+                .groupBy("portion")
+                .applyInArrow(_assembler(tree), "portion bigint, figures binary, tokens binary")
+            )
+            portions = held.enter_context(temporary_table(answered))
+        yield portions
+
+
 def _ask(shared: PerWorker[Tree], batches: Batches) -> Batches:
-    """Give each portion's distinct pairs, shard by shard, and their postings in the same order."""
+    """Give each portion's distinct pairs, shard by shard, and its texts as codes into them."""
     tree, first = shared.get(), TaskContext.get().partitionId() << 32
     for portion, batch in enumerate(text_portions(batches, _PORTION_BYTES), first):
         tokens = _Tokens.read(batch["text"], len(tree.salts))
-        pairs = tokens.codes * len(tree.contexts) + tokens.states(tree)
-        pairs, rows = np.divmod(np.sort(pairs * len(batch) + owners(tokens.offsets)), len(batch))
-        bounds = group_offsets(pairs)
-        codes, states = np.divmod(pairs[bounds[:-1]], len(tree.contexts))
+        pairs = pc.dictionary_encode(tokens.codes * len(tree.contexts) + tokens.states(tree))
+        keys, ranks = np.unique(pairs.dictionary.to_numpy(), return_inverse=True)
+        codes, states = np.divmod(keys, len(tree.contexts))
         parcels = {
             shard: pack(words, repeats, states[part])
             for shard, part, words, repeats in tokens.by_shard(codes)
         }
         doc_ids = np.array(batch["doc_id"].fill_null(0)), np.array(batch["doc_id"].is_null())
-        parcels[_POSTINGS] = pack(*doc_ids, np.diff(bounds), np.diff(rows, prepend=0) % len(batch))
+        texts = np.diff(tokens.offsets), ranks[pairs.indices.to_numpy()]
+        parcels[_DOCUMENTS] = pack(*doc_ids, *texts)
         yield _addressed(tree, parcels).append_column("portion", pa.repeat(portion, len(parcels)))
 
 
@@ -397,45 +472,125 @@ def _deal_pages(shared: PerWorker[Tree], batches: Batches) -> Batches:
                 yield pa.record_batch({"shard": [shard], "salt": [salt], "data": [pruned]})
 
 
-def _reply(shared: PerWorker[Tree], batches: Batches) -> Batches:
+def _reply(shared: PerWorker[Tree], left_out: int, batches: Batches) -> Batches:
     """Answer the requests of each shard from its page, which arrives ahead of them."""
     tree, current = shared.get(), {}
-    blank = _Page(*np.zeros((3, 0), np.int64))
+    blank = _Page(*np.zeros((3, 0), np.int64)), np.array([NO_WORD])
     for batch in batches:
         for shard, portion, data in zip(
             batch["shard"].to_pylist(), batch["portion"], batch["data"]
         ):
             if portion.is_valid:
-                reply = _look_up(current.get(shard, blank), tree, *unpack(data.as_py()))
+                reply = _look_up(*current.get(shard, blank), tree, left_out, data.as_py())
                 yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [reply]})
             else:
-                current = {shard: _Page.unpack(data.as_py())}
+                page = _Page.unpack(data.as_py())
+                current = {shard: (page, _number_words(page, shard, len(tree.salts)))}
+
+
+def _number_words(page: _Page, shard: int, shards: int) -> np.ndarray:
+    """Give each word a number of its own, a small one if it is frequent; place -1 has none."""
+    order = np.argsort(-page.counts[page.states == _ROOT], kind="stable")
+    return np.append(FIRST_WORD + np.argsort(order) * shards + shard, NO_WORD)
+
+
+def _look_up(page: _Page, numbers: np.ndarray, tree: Tree, left_out: int, request: bytes) -> bytes:
+    """Pack the number and the count of each word, and the probability of each pair."""
+    words, repeats, states = unpack(request)
+    places = find(page.words, words)
+    _, _, refined = _probabilities(page, tree, np.repeat(places, repeats), states, left_out)
+    return pack(numbers[places], page.count(places, _ROOT), repeats, states, to_bits(refined))
+
+
+def _assembler(shared: PerWorker[Tree]) -> Callable[[pa.Table], pa.Table]:
+    """Return a function that joins the replies to a portion with its documents."""
+
+    def assemble(portion: pa.Table) -> pa.Table:
+        tree = shared.get()
+        own, *replies = map(unpack, portion.sort_by("shard")["data"].to_pylist())
+        doc_ids, is_null, lengths, codes = own
+        numbers, counts, repeats, states, chances = map(np.concatenate, zip(*replies))
+        words, counts = np.repeat(numbers, repeats), np.repeat(counts, repeats)
+        base = (counts + 1) / (tree.totals[_ROOT] + tree.types[_ROOT] + 1)
+        gains = np.where(states == _ROOT, 0, np.log10(from_bits(chances) / base))
+        rows = owners(offsets_of(lengths))
+        sums = (np.bincount(rows, x[codes]) for x in (counts > 0, np.log10(base), gains))
+        return pa.table(
+            {
+                "portion": portion["portion"][:1],
+                "figures": [pack(doc_ids, is_null, lengths, *(x.view(np.int64) for x in sums))],
+                "tokens": [pack(lengths, codes, words, states, chances)],
+            }
+        )
+
+    return assemble
+
+
+def _waves(tree: Tree) -> list[range]:
+    count = min(int(tree.totals[_ROOT]) // _TOKENS_PER_WAVE + 1, _MOST_WAVES)
+    return [range(first, tree.branch_shards, count) for first in range(count)]
 
 
-def _look_up(
-    page: _Page, tree: Tree, words: np.ndarray, repeats: np.ndarray, states: np.ndarray
-) -> bytes:
-    """Pack whether each pair's token is known, its log probability at the root, and its gain."""
-    places = np.repeat(find(page.words, words), repeats)
-    base, _, refined = _probabilities(page, tree, places, states)
-    levels, codes = np.unique(base, return_inverse=True)
-    gains = np.log10(refined / base).astype(np.float32)
-    return pack(places >= 0, np.log10(levels).view(np.int64), codes, gains.view(np.uint32))
+def _events(portions: DataFrame, shared: PerWorker[Tree], wave: range) -> DataFrame:
+    """Address the tokens of each portion to their branches, as far as those are in ``wave``."""
+
+    def address(batches: Batches) -> Batches:
+        tree = shared.get()
+        depths = (tree.suffixes[1:] >= 0).sum(axis=0)
+        for batch in batches:
+            for portion, tokens in zip(batch["portion"], batch["tokens"]):
+                if parcels := dict(deal(tokens.as_py(), depths, tree.growth.max_depth, wave)):
+                    columns = pa.repeat(portion, len(parcels)), [*parcels], [*parcels.values()]
+                    yield pa.record_batch([*columns], ["portion", "shard", "data"])
+
+    return portions.select("portion", "tokens").mapInArrow(address, _PORTION_PARCELS)
+
+
+def _grower(growth: Growth) -> Callable[[pa.Table], pa.Table]:
+    """Return a function that grows the branches of a shard from its tokens."""
+
+    def grow(parcels: pa.Table) -> pa.Table:
+        events = Events.unpack(parcels["data"].to_pylist())
+        grown = Branches.grow(events, growth.min_count, growth.min_divergence, growth.discount)
+        return pa.table(
+            {
+                "shard": parcels["shard"][:1],
+                "states": [grown.size],
+                "stems": pa.array([grown.stems], pa.list_(pa.int64())),
+                "data": [grown.pack()],
+            }
+        )
+
+    return grow
+
+
+def _refine(discount: float, batches: Batches) -> Batches:
+    """Add up by document what tokens gain in a shard's branches, which arrive ahead of them."""
+    current = {}
+    for batch in batches:
+        for shard, portion, data in zip(
+            batch["shard"].to_pylist(), batch["portion"], batch["data"]
+        ):
+            if not portion.is_valid:
+                current = {shard: Branches.unpack(data.as_py())}
+            elif shard in current:
+                events = Events.unpack([data.as_py()])
+                gains = np.bincount(events.rows, current[shard].gains(events, discount))
+                rows = np.flatnonzero(gains)
+                reply = pack(np.diff(rows, prepend=0), to_bits(gains[rows]))
+                yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [reply]})
 
 
 def _add_up(portion: pa.Table) -> pa.Table:
-    postings, *replies = map(unpack, portion.sort_by("shard")["data"].to_pylist())
-    doc_ids, is_null, repeats, gaps = postings
-    rows = np.cumsum(gaps) % len(doc_ids)
-    figures = [
-        (is_known, levels.view(np.float64)[codes], gains.astype(np.uint32).view(np.float32))
-        for is_known, levels, codes, gains in replies
-    ]
-    known, base, gain = (np.bincount(rows, np.repeat(x, repeats)) for x in np.hstack(figures))
+    own, *replies = map(unpack, portion.sort_by("shard")["data"].to_pylist())
+    doc_ids, is_null, lengths, *sums = own
+    known, base, gain = (x.view(np.float64) for x in sums)
+    for gaps, gains in replies:
+        gain[np.cumsum(gaps)] += from_bits(gains)
     return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=is_null > 0),
-            "n_tokens": np.bincount(rows),
+            "n_tokens": lengths,
             "n_known": known.astype(np.int64),
             "base_score": base,
             "score": base + gain,

@@ -22,7 +22,7 @@ class PlainTree:
         self.totals = Counter({context: seen.total() for context, seen in self.followers.items()})
         self.states = {()}
         for context, total in self.totals.items():
-            if context and total >= max(growth.min_share * self.totals[()], 2):
+            if context and total >= 2:
                 if self.gain(context) >= growth.min_divergence * total:
                     self.states |= {context[:depth] for depth in range(len(context) + 1)}
 
@@ -73,11 +73,11 @@ def test_scores_match_a_plain_tree_when_one_word_is_hot(spread):
     rng = random.Random(3)
     phrases = ["the the", "the a b c", "the x b d", *(f"w{n}" for n in range(4)), "the the the"]
     rows = [(n, " ".join(rng.choices(phrases, k=n % 30))) for n in range(200)]
-    growth = Growth(max_depth=3, min_share=0.003)
+    growth = Growth(max_depth=3, trunk_share=0.003)
     model = suffix_tree.train(frame(spread, rows[:150]), growth)
     plain = PlainTree([text for _, text in rows[:150]], growth)
     assert (b"b", b"a") in plain.states and (b"b", b"a", b"the") not in plain.states
-    assert model.tree.retained.sum() == len(plain.states) and model.tree.salts.max() > 1
+    assert model.count_states() == len(plain.states) and model.tree.salts.max() > 1
     for state in plain.states:
         outcomes = [*plain.followers[()], b"unseen"]
         assert sum(plain.probability(state, token) for token in outcomes) == pytest.approx(1)
@@ -85,6 +85,30 @@ def test_scores_match_a_plain_tree_when_one_word_is_hot(spread):
     assert scores(frame(spread, rows), model) == {n: plain.score(text) for n, text in rows}
 
 
+def test_a_rare_context_becomes_a_state_however_large_the_corpus(spread):
+    rows = list(enumerate(["p a b c yes", "q a b c no"] * 3 + ["filler " * 1000] * 100))
+    plain = PlainTree([text for _, text in rows], Growth())
+    assert (b"c", b"b", b"a", b"p") in plain.states
+    asked = [(0, "p a b c yes"), (1, "p a b c no"), (2, "unseen a b c unseen")]
+    found = scores(frame(spread, asked), suffix_tree.train(frame(spread, rows)))
+    assert found == {n: plain.score(text) for n, text in asked}
+    assert found[0][-1] > found[1][-1]
+
+
+@pytest.mark.parametrize("trunk_share", [1e-4, 1])
+def test_scores_do_not_depend_on_where_the_states_live(spark, monkeypatch, trunk_share):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_WAVE", 1000)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BRANCH_SHARD", 100)
+    rng = random.Random(5)
+    words, weights = [f"w{n}" for n in range(60)], [(n + 1) ** -1.5 for n in range(60)]
+    rows = [(n, " ".join(rng.choices(words, weights, k=n % 40))) for n in range(300)]
+    growth = Growth(trunk_share=trunk_share)
+    model = suffix_tree.train(frame(spark, rows[:250]), growth)
+    plain = PlainTree([text for _, text in rows[:250]], growth)
+    assert model.count_states() == len(plain.states)
+    assert scores(frame(spark, rows), model) == {n: plain.score(text) for n, text in rows}
+
+
 def test_every_odd_row_is_scored_on_its_own(odd):
     plain = PlainTree([text for _, text in ODD_ROWS], Growth())
     rows = [(row[0], row[1:]) for row in suffix_tree.score(odd, suffix_tree.train(odd)).collect()]
