@@ -4,13 +4,13 @@ Such a call is refused whole, which changes the rates of everyone it names and s
 later calls overflow. Each employee therefore walks through the calls, skipping those to which
 others have objected, and objects to those that overflow. The walks are repeated until the
 objections stay the same. Each repetition gets at least the earliest doubtful call right.
+
+Walks go block by block. They begin with the employees whose own rate overflows, and are repeated
+only for those whom a changed verdict concerns, from the first block that it touches.
 """
 
-from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,39 +19,52 @@ from tallyhouse.session import materialise
 
 REASON = "rate beyond bigint"
 
+_BLOCK = ["employee_id", "block"]
+
+
+def overflowing_calls(
+    opening: DataFrame,
+    calls: DataFrame,
+    suspects: DataFrame,
+    walk: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Return the ``call_id`` of each call that is refused if all are applied in order.
 
-def overflowing_calls(opening: DataFrame, steps: DataFrame, floor: int) -> DataFrame:
-    """Return the ``call_id`` of each call that is refused if all are applied in order."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for (employee, rate), own in groupby(rows, itemgetter("employee_id", "rate")):
-            for (call_id, is_vetoed), elements in groupby(own, itemgetter("call_id", "is_vetoed")):
-                tried = rate
-                for is_set, amount in map(itemgetter("is_set", "amount"), elements):
-                    if is_set or amount is None:
-                        tried = amount
-                    elif tried is not None:
-                        tried = max((tried * (100 + amount) + 50) // 100, floor)
-                    if (tried or 0) >= 2**63:
-                        yield pa.record_batch({"call_id": [call_id], "objector": [employee]})
-                        break
-                else:
-                    rate = rate if is_vetoed else tried
-
-    known = materialise(lookup(steps, opening.select("employee_id", "rate"), "employee_id"))
-    objections = known.select("call_id", F.col("employee_id").alias("objector")).limit(0)
+    Args:
+        calls: One row per employee and call, with its ``block``.
+        suspects: The employees whose rate overflows if no call is refused.
+        walk: Takes each employee's ``start`` block and ``rate``, and the calls from there on. Gives
+            the ``rate`` at which each block opens, and its ``objections``.
+    """
+    at_outset = opening.select("employee_id", F.lit(0).cast("bigint").alias("start"), "rate")
+    starts = materialise(at_outset.join(suspects, "employee_id", "left_semi"))
+    vetoed, walked = calls.select(*_BLOCK, "call_id").limit(0), None
     by_another = (F.col("first") != F.col("employee_id")) | (F.col("last") != F.col("employee_id"))
     while True:
-        objectors = F.min("objector").alias("first"), F.max("objector").alias("last")
-        vetoes = materialise(objections.groupBy("call_id").agg(*objectors))
-        raised = materialise(
-            lookup(known, vetoes, "call_id", "left")
-            .withColumn("is_vetoed", by_another)
-            .repartition("employee_id")
-            .sortWithinPartitions("employee_id", "call_id", "position")
-            .mapInArrow(walk, "call_id bigint, objector string")
+        due = lookup(calls, starts.drop("rate"), "employee_id").where("block >= start")
+        marked = due.join(vetoed.withColumn("is_vetoed", F.lit(True)), vetoed.columns, "left")
+        blocks = walk(starts, marked)
+        if walked is not None:
+            earlier = walked.join(starts.drop("rate"), "employee_id", "left")
+            untouched = earlier.where(F.col("start").isNull() | (F.col("block") < F.col("start")))
+            blocks = blocks.unionByName(untouched.drop("start"))
+        walked = materialise(blocks)
+        vetoes = materialise(
+            walked.select("employee_id", F.explode("objections").alias("call_id"))
+            .groupBy("call_id")
+            .agg(F.min("employee_id").alias("first"), F.max("employee_id").alias("last"))
         )
-        if raised.subtract(objections).union(objections.subtract(raised)).isEmpty():
+        named, before = lookup(calls.select(vetoed.columns), vetoes, "call_id"), vetoed
+        vetoed = materialise(named.where(by_another).select(vetoed.columns))
+        changed = vetoed.union(before).groupBy(vetoed.columns).count().where("count = 1")
+        starts = materialise(_restarts(changed, walked, at_outset))
+        if starts.isEmpty():
             return vetoes.select("call_id")
-        objections = raised
+
+
+def _restarts(changed: DataFrame, walked: DataFrame, at_outset: DataFrame) -> DataFrame:
+    """Resume each walk at its first ``changed`` block, or begin it if there has been none."""
+    firsts = changed.groupBy("employee_id").agg(F.min("block").alias("block"))
+    resumed = firsts.join(walked, _BLOCK).select(*_BLOCK, "rate")
+    newcomers = firsts.join(walked, _BLOCK, "left_anti")
+    return at_outset.join(newcomers, "employee_id", "left_semi").union(resumed)

@@ -88,7 +88,8 @@ def apply_steps(opening: DataFrame, steps: DataFrame, block_size: int = _STRIDE*
     chains = _fold_chains(opening, steps, block_size)
     if chains.figures["lowest"] != OVERFLOW:
         return chains
-    refused = overflowing_calls(opening, steps, RATE_FLOOR)
+    suspects = chains.closing().where(F.col("rate") == OVERFLOW)
+    refused = overflowing_calls(opening, _by_call(steps, block_size), suspects, _walk)
     remaining = lookup(steps, refused, "call_id", "left_anti")
     return replace(_fold_chains(opening, remaining, block_size), refused=refused)
 
@@ -150,6 +151,14 @@ def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> Dat
         "is_last": F.lead(block).over(_along_chain()).isNull(),
     }
     heads = blocks.select(*_BLOCK).join(opening, "employee_id").withColumns(first_guess)
+    return _settle(blocks, heads, _fold_blocks).drop("block")
+
+
+def _settle(
+    blocks: DataFrame, heads: DataFrame, fold_blocks: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join the blocks to their ``heads``, once the guessed ``rate`` of each is put right."""
+    block = F.col("block")
     passes = ScratchTable()
     # The first unsettled block of a chain always opens at the right rate.
     for number in count():
@@ -158,11 +167,65 @@ def _linked_blocks(opening: DataFrame, steps: DataFrame, block_size: int) -> Dat
         low, high = due.agg(F.min(block), F.max(block)).first()
         if low is None:
             break
-        outcomes = _fold_blocks(blocks.where(block.between(low, high)).join(due, _BLOCK))
+        outcomes = fold_blocks(blocks.where(block.between(low, high)).join(due, _BLOCK))
         checked = passes.add(_with_better_guess(marked.join(outcomes, _BLOCK, "left")))
         heads = checked.where(~F.col("is_settled")).select(heads.columns)
     settled = passes.read().where("is_settled").select(heads.columns) if number else heads
-    return blocks.join(settled, _BLOCK).drop("block")
+    return blocks.join(settled, _BLOCK)
+
+
+def _by_call(steps: DataFrame, block_size: int) -> DataFrame:
+    """Gather an employee's steps of each call, and put them all in the block of the first."""
+    block = F.floor((F.min("number") - 1) / block_size).alias("block")
+    return materialise(
+        number_within_groups(steps, "number", ["employee_id"], _ORDER)
+        .groupBy("employee_id", "call_id")
+        .agg(block, F.max("is_set").alias("is_set"), gathered())
+    )
+
+
+def _walk(starts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Fold blocks of calls, skipping those that overflow or are vetoed, and list the former."""
+    block, rate = F.col("block"), F.col("rate")
+    call = F.struct("call_id", "is_set", "is_vetoed", "steps")
+    in_order = F.sort_array(F.collect_list(call)).alias("calls")
+    blocks = materialise(calls.groupBy(*_BLOCK).agg(in_order).orderBy("block"))
+    first_guess = F.when(block == F.col("start"), rate).otherwise(RATE_FLOOR).alias("rate")
+    heads = blocks.select(*_BLOCK).join(starts, "employee_id").select(*_BLOCK, first_guess)
+    objections = _objections(rate, F.col("calls")).alias("objections")
+    return _settle(blocks, heads, _try_blocks).select(*_BLOCK, rate, objections)
+
+
+def _try_blocks(blocks: DataFrame) -> DataFrame:
+    closing, has_set = _try_calls(F.col("rate"), F.col("calls")), F.array_max("calls.is_set")
+    return blocks.select(*_BLOCK, closing.alias("closing"), has_set.alias("has_set"))
+
+
+def _try_calls(rate: Column, calls: Column) -> Column:
+    return F.aggregate(calls, rate, _try_call)
+
+
+def _try_call(rate: Column, call: Column) -> Column:
+    def unless_refused(tried: Column) -> Column:
+        return F.when(call["is_vetoed"] | (tried == OVERFLOW), rate).otherwise(tried)
+
+    return F.aggregate(call["steps"], rate, _advance, unless_refused)
+
+
+def _objections(rate: Column, calls: Column) -> Column:
+    """Return the ids of the calls that overflow, going stride by stride to stay linear."""
+
+    def in_stride(stride: Column, opening: Column) -> Column:
+        rates = _running(opening, stride, _try_call)
+        return F.array_compact(F.zip_with(stride, rates, if_overflowing))
+
+    def if_overflowing(call: Column, before: Column) -> Column:
+        return F.when(fold(before, call["steps"]) == OVERFLOW, call["call_id"])
+
+    starts = F.sequence(F.lit(1), F.size(calls), F.lit(_STRIDE))
+    strides = F.transform(starts, lambda n: F.slice(calls, n, _STRIDE))
+    openings = F.slice(_running(rate, strides, _try_calls), 1, F.size(starts))
+    return F.flatten(F.zip_with(strides, openings, in_stride))
 
 
 def _fold_blocks(blocks: DataFrame) -> DataFrame:

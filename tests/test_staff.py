@@ -189,6 +189,40 @@ def test_plans_do_not_grow_with_the_number_of_indexations(given, monkeypatch):
     assert max(sizes[-10:]) <= max(sizes[:10])
 
 
+def test_overflows_are_settled_in_blocks_and_only_for_those_concerned(spark, monkeypatch):
+    folded, settle = [], rate_chain._settle
+
+    def recording(blocks, heads, fold_blocks):
+        if "calls" in blocks.columns:
+            folded.append({(x.employee_id, x.block): len(x.calls) for x in blocks.collect()})
+        return settle(blocks, heads, fold_blocks)
+
+    monkeypatch.setattr(rate_chain, "_settle", recording)
+    rates = {"busy": 1000, "a": 2**62, "b": 2**62}
+    changes = {number: [("busy", 0), ("b", 0)] for number in range(7)} | {
+        # This call straddles two blocks of b. Without its cut, the next one overflows too.
+        7: [("b", 0), ("b", -50), ("a", 100), ("a", -90), ("stranger", 1)],
+        8: [("b", 100), ("a", 50)],
+        # This one overflows only for as long as the one before it is thought to pass.
+        9: [("a", 50)],
+    }
+    steps = [
+        (id_, number, position, None, False, percent)
+        for number, elements in changes.items()
+        for position, (id_, percent) in enumerate(elements)
+    ]
+    opening = [(id_, rate, 0) for id_, rate in rates.items()]
+    chains = apply_steps(
+        spark.createDataFrame(opening, ["employee_id", "rate", "step"]),
+        spark.createDataFrame(steps, RATE_STEPS.schema),
+        block_size=4,
+    )
+    assert_same_rows(chains.refused.collect(), [(7,), (8,)])
+    closing = [("busy", 1000, 7), ("a", 3 * 2**61, 1), ("b", 2**62, 7)]
+    assert_same_rows(chains.closing().collect(), closing)
+    assert folded == [{("a", 0): 3}, {("b", 0): 4, ("b", 1): 4, ("b", 2): 1}, {("a", 0): 3}]
+
+
 def test_a_call_that_overflows_is_refused_whole_and_later_ones_go_on(given, store):
     calls = [
         update(1, *[("a", 900)] * 15, *[("b", 900)] * 15),
