@@ -14,15 +14,13 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.session import run_concurrently, scratch_folder
 from tallyhouse.sources.files import Folder
 
-_LOAD = "load_id"
+LOAD = "load_id"
 _RELEASES = "_releases"
-# Loads below this number of rows are merged once enough of them have piled up.
-_SMALL_LOAD, _LOADS_PER_MERGE = 2**24, 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,7 +34,6 @@ class Table:
         serial: An integer key column whose highest value the namespace keeps track of.
         defaults: Values for the columns that a write may omit.
         options: Parquet writer options.
-        condense: Drops the rows that later ones make needless, whenever small loads are merged.
     """
 
     name: str
@@ -45,7 +42,6 @@ class Table:
     serial: str | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
-    condense: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -54,7 +50,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Write:
         """Describe adding ``rows`` to the table."""
-        return Write(self, rows, _no_folder)
+        return Write(self, rows, lambda folder: False)
 
     def replace(self, rows: DataFrame) -> Write:
         """Describe making ``rows`` the table's whole content."""
@@ -64,6 +60,11 @@ class Table:
         """Describe emptying the named partitions, and no others, and then adding ``rows``."""
         return Write(self, rows, self.among(partitions))
 
+    def replace_loads(self, rows: DataFrame, loads: Iterable[str]) -> Write:
+        """Describe withdrawing what the named loads wrote, and then adding ``rows``."""
+        names = {f"{LOAD}={load}" for load in loads}
+        return Write(self, rows, lambda folder: _load_of(folder) in names)
+
     def among(self, partitions: Iterable[tuple]) -> Callable[[str], bool]:
         """Return a test for the folders of some partitions, each given by its integer values."""
         paths = {"/".join(map("{}={}".format, self.partition_by, values)) for values in partitions}
@@ -95,16 +96,14 @@ class _Content:
     schema: dict
     folders: list[str] = field(default_factory=list)
     last_key: int | None = None
-    load_sizes: dict[str, int] = field(default_factory=dict)
 
     def after(self, earlier: _Content, write: Write) -> _Content:
         """Combine this newly written content with what the table held before."""
         kept = [folder for folder in earlier.folders if not write.supersedes(folder)]
-        sizes = {load: earlier.load_sizes.get(load, 0) for load in map(_load_of, kept)}
         last_key = max(
             (key for key in (earlier.last_key, self.last_key) if key is not None), default=None
         )
-        return _Content(self.schema, kept + self.folders, last_key, sizes | self.load_sizes)
+        return _Content(self.schema, kept + self.folders, last_key)
 
     def only(self, is_wanted: Callable[[str], bool]) -> _Content:
         return _Content(self.schema, list(filter(is_wanted, self.folders)))
@@ -131,7 +130,10 @@ class Namespace:
         if newest := self._folder.last_match(f"{_RELEASES}/*.json"):
             latest = json.loads(self._folder.read_text(f"{_RELEASES}/{newest}"))
             self._release, self.marks = latest["release"], latest["marks"]
-            self._tables = {name: _Content(**entry) for name, entry in latest["tables"].items()}
+            self._tables = {
+                name: _Content(entry["schema"], entry["folders"], entry["last_key"])
+                for name, entry in latest["tables"].items()
+            }
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
@@ -145,6 +147,10 @@ class Namespace:
             content = content.only(table.among(partitions))
         return self._scan(table.name, content)
 
+    def read_with_loads(self, table: Table) -> DataFrame:
+        """Return a table's rows, with the load that wrote each in the column ``LOAD``."""
+        return self._scan_loads(table.name, self._tables[table.name])
+
     def read_all(self) -> dict[str, DataFrame]:
         """Return the rows of every table by its name."""
         return {name: self._scan(name, content) for name, content in self._tables.items()}
@@ -191,9 +197,6 @@ class Namespace:
         if check is not None:
             check(lambda table: self._scan(table.name, tables[table.name]))
         self._commit(tables, {**self.marks, **(marks or {})})
-        for write in writes:
-            if write.supersedes is _no_folder:
-                self._merge_small_loads(write.table)
 
     def drop(self, *tables: Table) -> None:
         """Withdraw those of ``tables`` that exist. Their files stay for readers under way."""
@@ -217,40 +220,19 @@ class Namespace:
             f"{self.root}/{name}/{load}"
             for name in self._folder.children("")
             for load in self._folder.children(name)
-            if load.startswith(f"{_LOAD}=") and (name, load) not in used
+            if load.startswith(f"{LOAD}=") and (name, load) not in used
         ]
 
-    def _merge_small_loads(self, table: Table) -> None:
-        """Keep the number of small loads logarithmic, so that reads do not slow with each append.
-
-        A load takes part only if the smaller ones together match it, so each rewrite of a row at
-        least doubles the size of its load.
-        """
-        content = self._tables[table.name]
-        loads = sorted((size, load) for load, size in content.load_sizes.items())
-        total, count = 0, 0
-        for number, (size, _) in enumerate(loads, 1):
-            total += size
-            if size < _SMALL_LOAD and 2 * size <= total:
-                count = number
-        small = {load for _, load in loads[:count]}
-
-        def is_small(folder: str) -> bool:
-            return _load_of(folder) in small
-
-        if count >= _LOADS_PER_MERGE:
-            rows = self._scan(table.name, content.only(is_small))
-            kept = table.condense(rows) if table.condense else rows
-            self.publish(Write(table, kept.hint("rebalance", *table.partition_by), is_small))
-
     def _scan(self, name: str, content: _Content) -> DataFrame:
-        schema = StructType.fromJson(content.schema)
+        return self._scan_loads(name, content).drop(LOAD)
+
+    def _scan_loads(self, name: str, content: _Content) -> DataFrame:
+        schema = StructType.fromJson(content.schema).add(LOAD, StringType())
         if not content.folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         base = f"{self.root}/{name}"
-        on_disk = StructType([*schema.fields, StructField(_LOAD, StringType())])
-        reader = self.spark.read.schema(on_disk).option("basePath", base)
+        reader = self.spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in content.folders))
         return rows.select(*schema.names)
 
@@ -262,22 +244,21 @@ class Namespace:
         return tables
 
     def _write(self, write: Write) -> _Content:
-        table, load = write.table, f"{_LOAD}={uuid.uuid4().hex}"
+        table, load = write.table, f"{LOAD}={uuid.uuid4().hex}"
         last_key, seen = F.max(table.serial or F.lit(None).cast("bigint")), Observation()
         rows = table.conform(write.rows).observe(
             seen, F.count("*").alias("size"), last_key.alias("key")
         )
         writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
         writer.parquet(f"{self.root}/{table.name}/{load}")
-        sizes = {load: seen.get["size"]} if seen.get["size"] else {}
-        folders = list(sizes)
+        folders = [load] if seen.get["size"] else []
         for _ in table.partition_by:
             folders = [
                 f"{folder}/{child}"
                 for folder in folders
                 for child in self._folder.children(f"{table.name}/{folder}")
             ]
-        return _Content(rows.schema.jsonValue(), folders, seen.get["key"], sizes)
+        return _Content(rows.schema.jsonValue(), folders, seen.get["key"])
 
     def _commit(self, tables: dict[str, _Content], marks: dict[str, int | str]) -> None:
         release = self._release + 1
@@ -297,7 +278,3 @@ def current_tables(
 
 def _load_of(folder: str) -> str:
     return folder.partition("/")[0]
-
-
-def _no_folder(folder: str) -> bool:
-    return False

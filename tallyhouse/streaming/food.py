@@ -32,7 +32,8 @@ def record_payments(
         payments.add_payments(service, batch)
 
     stream = calls.named(write_calls, payments.ADD_PAYMENT)
-    return runner.start(service, payments.ADD_PAYMENT, stream, apply_batch, every)
+    tables = payments.STATUSES, payments.PAYMENTS, *calls.CALL_TABLES
+    return runner.start(service, payments.ADD_PAYMENT, stream, apply_batch, every, tables)
 
 
 def track_statuses(
@@ -101,4 +102,4 @@ def ingest_log(service: Namespace, logs: DataFrame, every: str | None = None) ->
         by_quarter = site_log.with_quarter(fresh).hint("rebalance", *site_log.QUARTER)
         service.publish(site_log.LOG.append(by_quarter))
 
-    return runner.start(service, site_log.LOG.name, logs, apply_batch, every)
+    return runner.start(service, site_log.LOG.name, logs, apply_batch, every, [site_log.LOG])

@@ -1,11 +1,14 @@
 """Starting a stream that feeds a namespace."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.namespace import Namespace, Table
+from tallyhouse.streaming.compaction import merge_small_loads
+
+_BATCHES_PER_MERGE = 8
 
 
 def start(
@@ -14,6 +17,8 @@ def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
+    appends_to: Collection[Table] = (),
+    keep: Mapping[Table, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Feed the micro-batches of ``stream`` to ``apply_batch``, resuming where it last stopped.
 
@@ -23,10 +28,19 @@ def start(
     Args:
         every: An interval such as ``"1 minute"`` at which to keep looking for new files. Without
             it, the stream works off what is there and ends.
+        appends_to: The tables whose small loads are merged every few batches.
+        keep: For tables in which later rows supersede earlier ones, picks the rows to merge.
     """
+
+    def apply_and_merge(batch: DataFrame, number: int) -> None:
+        apply_batch(batch, number)
+        if number and number % _BATCHES_PER_MERGE == 0:
+            for table in appends_to:
+                merge_small_loads(namespace, table, (keep or {}).get(table))
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_merge)
         .option("checkpointLocation", f"{namespace.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -26,7 +26,6 @@ RATE_VERSIONS = Table(
     "rate_versions",
     "employee_id string, rate bigint, step bigint, version bigint",
     serial="version",
-    condense=lambda rows: top_per_group(rows, ["employee_id"], [F.desc("version")], 1),
 )
 # The state before each applied step, from which a late call takes up the chain again.
 RATE_UNDO = Table("rate_undo", f"{RATE_VERSIONS.schema}, call_id bigint")
@@ -40,7 +39,8 @@ def validate_entries(
     office: Namespace, write_calls: DataFrame, projects: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Validate timesheet entries against a static project table, into ``ENTRY_OUTCOMES``."""
-    office.create(ENTRY_OUTCOMES, *calls.CALL_TABLES)
+    tables = ENTRY_OUTCOMES, *calls.CALL_TABLES
+    office.create(*tables)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         pending = arguments.read_pending(office, batch, LOG_WORK, STREAM)
@@ -48,14 +48,15 @@ def validate_entries(
         office.publish(ENTRY_OUTCOMES.append(entries), *calls.receipts(entries))
 
     stream = calls.named(write_calls, LOG_WORK)
-    return runner.start(office, LOG_WORK, stream, apply_batch, every)
+    return runner.start(office, LOG_WORK, stream, apply_batch, every, tables)
 
 
 def record_saved_rates(
     office: Namespace, write_calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append a row to ``SAVED_RATES`` for every insert or update of an employee."""
-    office.create(SAVED_RATES, *calls.CALL_TABLES)
+    tables = SAVED_RATES, *calls.CALL_TABLES
+    office.create(*tables)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         saves = arguments.read_pending(office, batch, SAVE_EMPLOYEE, STREAM)
@@ -63,7 +64,7 @@ def record_saved_rates(
         office.publish(SAVED_RATES.append(history), *calls.receipts(saves))
 
     stream = calls.named(write_calls, SAVE_EMPLOYEE)
-    return runner.start(office, SAVE_EMPLOYEE, stream, apply_batch, every)
+    return runner.start(office, SAVE_EMPLOYEE, stream, apply_batch, every, tables)
 
 
 def track_rates(
@@ -73,7 +74,8 @@ def track_rates(
 
     A batch only appends, and looks back no further than its earliest new call.
     """
-    office.create(RATE_STEPS, RATE_VERSIONS, RATE_UNDO, OVERFLOWED_CALLS, *calls.CALL_TABLES)
+    tables = RATE_STEPS, RATE_VERSIONS, RATE_UNDO, *calls.CALL_TABLES
+    office.create(*tables, OVERFLOWED_CALLS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         updates = arguments.read_pending(office, batch, UPDATE_RATES, STREAM)
@@ -83,15 +85,20 @@ def track_rates(
             office.publish(*writes, *calls.receipts(updates))
 
     stream = calls.named(write_calls, UPDATE_RATES)
-    return runner.start(office, UPDATE_RATES, stream, apply_batch, every)
+    keep = {RATE_VERSIONS: _latest_versions}
+    return runner.start(office, UPDATE_RATES, stream, apply_batch, every, tables, keep)
 
 
 def current_rates(office: Namespace) -> DataFrame:
     """Return the ``rate`` and the number of ``changes`` of everyone whom the stream has changed."""
-    latest = RATE_VERSIONS.condense(office.read(RATE_VERSIONS)).where(F.col("step") > 0)
+    latest = _latest_versions(office.read(RATE_VERSIONS)).where(F.col("step") > 0)
     return latest.select("employee_id", "rate", F.col("step").alias("changes"))
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return top_per_group(versions, ["employee_id"], [F.desc("version")], 1)
+
+
 def _rate_writes(
     office: Namespace, employees: DataFrame, steps: DataFrame, since: int
 ) -> list[Write]:

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.sources import strict_csv
 from tallyhouse.sources.namespace import Namespace, Table
+from tallyhouse.streaming.compaction import merge_small_loads
 from tests.support.datasets import assert_same_rows
 
 NOTES = Table("notes", "id bigint, text string", serial="id", defaults={"text": "blank"})
@@ -70,12 +72,30 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
     assert len(namespace.unused_folders()) == 2
 
 
-def test_appends_merge_small_loads_and_leave_a_large_one_alone(spark, store):
+def test_an_append_is_one_release_and_rewrites_nothing(spark, store):
+    namespace = Namespace(spark, store)
+    for number in range(9):
+        namespace.publish(NOTES.append(spark.range(number, number + 1, 1, 1)))
+    assert len(list(Path(store, "_releases").glob("*.json"))) == 9
+    assert namespace.unused_folders() == []
+
+
+def test_a_release_that_lists_load_sizes_can_be_opened(spark, store):
+    Namespace(spark, store).publish(NOTES.append(spark.range(2)))
+    (path,) = Path(store, "_releases").glob("*.json")
+    release = json.loads(path.read_text()) | {"release": 2}
+    release["tables"]["notes"]["load_sizes"] = {}
+    path.with_stem(f"{2:012d}").write_text(json.dumps(release))
+    assert ids(Namespace(spark, store), NOTES) == [0, 1]
+
+
+def test_merging_takes_small_loads_and_leaves_a_large_one_alone(spark, store):
     namespace = Namespace(spark, store)
     namespace.publish(NOTES.append(spark.range(100, 1000, 1, 1)))
     (large,) = namespace.read(NOTES).inputFiles()
     for number in range(17):
         namespace.publish(NOTES.append(spark.range(number, number + 1, 1, 1)))
+        merge_small_loads(namespace, NOTES)
         files = namespace.read(NOTES).inputFiles()
         assert large in files and len(files) <= 9
     assert ids(namespace, NOTES) == [*range(17), *range(100, 1000)]

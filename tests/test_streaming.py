@@ -14,7 +14,7 @@ from tallyhouse import cli
 from tallyhouse.food import site_log
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming import food, queries, queries_sql, staff
+from tallyhouse.streaming import food, queries, queries_sql, runner, staff
 from tests.support.awkward import Tables
 from tests.support.datasets import add_file
 
@@ -83,6 +83,15 @@ def test_small_late_rate_batches_write_only_what_they_change(given, store):
     assert rows_ever_written(store, staff.RATE_UNDO) == 200 + 1 + 2 + 2
 
 
+def test_the_rate_stream_merges_its_versions_down_to_the_latest(given, store, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_PER_MERGE", 1)
+    data = given(employees=[("a", None, None, 500)], write_calls=[update(1, [("a", 100)])])
+    data.run(queries.update_rates, store=store)
+    add_file(data.folder, "write_calls", [update(2, [("a", 100)])])
+    assert data.run(queries.update_rates, store=store).collect() == [("a", 2000, 2)]
+    assert Namespace(data.spark, store).read(staff.RATE_VERSIONS).count() == 1
+
+
 def test_an_overflow_stops_no_stream_and_a_late_cut_lifts_it(given, store):
     calls = [update(1, [("a", 900)] * 15), update(3, [("a", 900), ("b", 10)])]
     data = given(employees=[(id_, None, None, 1000) for id_ in "ab"], write_calls=calls)
