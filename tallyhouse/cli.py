@@ -7,7 +7,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tallyhouse.cafes import queries as cafe_queries
 from tallyhouse.cars import audits as car_audits
 from tallyhouse.cars import insights as car_insights
 from tallyhouse.cars import queries as car_queries
-from tallyhouse.food import assortment
+from tallyhouse.food import assortment, lookups
 from tallyhouse.food import audits as food_audits
 from tallyhouse.food import insights as food_insights
 from tallyhouse.food import queries as food_queries
@@ -34,7 +34,7 @@ AREAS = {
     "cars": (car_queries, car_audits, car_insights),
     "cafes": (cafe_queries, cafe_audits, cafe_insights),
     "staff": (staff_queries, staff_audits, staff_insights),
-    "food": (food_queries, food_audits, food_insights, assortment),
+    "food": (food_queries, lookups, food_audits, food_insights, assortment),
     "streams": (stream_queries,),
     "tables": (table_audits, ad_hoc),
 }
@@ -102,4 +102,4 @@ def _reading(annotation: object) -> dict[str, object]:
         return {"nargs": "+", **_reading(inner[0])}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    return {"type": date.fromisoformat if annotation is date else annotation}
+    return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}

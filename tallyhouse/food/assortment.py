@@ -1,4 +1,4 @@
-"""Questions about dishes, price lists and partners, each over a folder of raw tables."""
+"""Questions about dishes, price lists and partners, over raw tables or the orders of ``store``."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.food import orders, prices
+from tallyhouse.food.books import Books
 from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.identifiers import name_uuid
 from tallyhouse.operators.changes import snapshot_diff
@@ -69,40 +70,48 @@ def chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.select(name_uuid("chain", F.col("partner_chain")).alias("chain_uuid"), "*")
 
 
-def keyed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_order_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Turn the lines that ride on the orders into rows with consecutive ids of their own."""
     entries = F.posexplode("order_items").alias("position", "line")
-    lines = _orders(spark, data_dir).select("order_id", entries)
+    lines = Books.at(spark, data_dir, store).orders.select("order_id", entries)
     order = ["order_id", "position"]
     return number_rows(lines.select(*order, "line.*"), "line_id", order)
 
 
-def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_demand(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Sum the ordered quantity of each item per month."""
     month = F.trunc(F.col("order_dt").cast("date"), "month")
-    return _quantities(_orders(spark, data_dir).withColumn("order_month", month), "order_month")
+    dated = Books.at(spark, data_dir, store).orders.withColumn("order_month", month)
+    return _quantities(dated, "order_month")
 
 
-def city_favourites(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+def city_favourites(
+    spark: SparkSession, data_dir: str, places: int = 3, store: str | None = None
+) -> DataFrame:
     """List the most ordered items of each city."""
-    quantities = _quantities(_orders(spark, data_dir), "city_id")
+    quantities = _quantities(Books.at(spark, data_dir, store).orders, "city_id")
     order = [F.col("quantity").desc_nulls_last(), "dish_id"]
     return top_per_group(quantities, ["city_id"], order, places)
 
 
-def unordered_dishes(spark: SparkSession, data_dir: str, since: date = _YEAR_BEFORE) -> DataFrame:
+def unordered_dishes(
+    spark: SparkSession, data_dir: str, since: date = _YEAR_BEFORE, store: str | None = None
+) -> DataFrame:
     """List the dishes that nobody has ordered since a day, as candidates for delisting."""
     dishes = _dishes(spark, data_dir).select("dish_id", "dish_name", "partner_id")
-    recent = _orders(spark, data_dir).where(F.col("order_dt") >= midnight(F.lit(since)))
+    placed = Books.at(spark, data_dir, store).orders
+    recent = placed.where(F.col("order_dt") >= midnight(F.lit(since)))
     return dishes.join(_quantities(recent), "dish_id", "left_anti")
 
 
-def demand_by_partner_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_partner_type(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Sum the quantity that each named city orders from each type of partner."""
     types = _dishes(spark, data_dir).select("dish_id", "partner_type")
     total = F.sum("quantity").alias("quantity")
     return (
-        _quantities(_orders(spark, data_dir), "city_id")
+        _quantities(Books.at(spark, data_dir, store).orders, "city_id")
         .join(types, "dish_id")
         .groupBy("city_id", "partner_type")
         .agg(total)
@@ -112,11 +121,11 @@ def demand_by_partner_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partner_league(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_league(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rank all partners with orders by the quantity they sold."""
     owners = _dishes(spark, data_dir).select("dish_id", "partner_id").dropna()
     sold = (
-        _quantities(_orders(spark, data_dir))
+        _quantities(Books.at(spark, data_dir, store).orders)
         .join(owners, "dish_id")
         .groupBy("partner_id")
         .agg(F.sum("quantity").alias("quantity"))
@@ -128,10 +137,6 @@ def _dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dishes")
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "food_orders")
-
-
 def _quantities(placed: DataFrame, *group_by: str) -> DataFrame:
     """Sum the lines per ``dish_id``, so that a popular dish is one row per group in any join."""
     lines = orders.order_lines(placed, *group_by).where(F.col("item").isNotNull())

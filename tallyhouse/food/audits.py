@@ -1,9 +1,10 @@
-"""Checks on the quality of the delivery service's data, each over a folder of raw tables."""
+"""Checks on the quality of the delivery service's data: raw tables, or those that ``store`` has."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.food import site_log, statuses, users
+from tallyhouse.food.books import Books
 from tallyhouse.functions.identifiers import lenient_uuid
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import read_table
@@ -34,19 +35,21 @@ def recoverable_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("user_id", written, day.alias("recovered")).dropna(subset="recovered")
 
 
-def orders_of_unknown_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_of_unknown_users(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """List the orders that would break a foreign key to the migrated user table."""
-    known = users.migrated(read_table(spark, data_dir, "app_users")).select("user_id").distinct()
-    orders = read_table(spark, data_dir, "food_orders").select("user_id", "order_id").dropna()
-    return lookup(orders, known, "user_id", "left_anti")
+    books = Books.at(spark, data_dir, store)
+    orders = books.orders.select("user_id", "order_id").dropna()
+    return lookup(orders, books.users.select("user_id").distinct(), "user_id", "left_anti")
 
 
-def inconsistent_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def inconsistent_costs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the orders whose total, discount and final cost are impossible or do not add up."""
     total, final = F.col("total_cost"), F.col("final_cost")
     discount = F.coalesce("discount", F.lit(0))
     is_sound = (total > 0) & (discount >= 0) & (discount <= total) & (final == total - discount)
-    orders = read_table(spark, data_dir, "food_orders")
+    orders = Books.at(spark, data_dir, store).orders
     return orders.where(~is_sound | (final < 0)).select("order_id", total, "discount", final)
 
 
@@ -55,12 +58,12 @@ def clean_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_statuses").distinct()
 
 
-def order_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_endings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Tell when each ended order was delivered or cancelled; having both is a contradiction."""
     status, time = F.col("status_id"), F.col("status_dt")
     return (
-        read_table(spark, data_dir, "order_statuses")
-        .where(status.isin(statuses.DELIVERED, statuses.CANCELLED))
+        Books.at(spark, data_dir, store)
+        .statuses.where(status.isin(statuses.DELIVERED, statuses.CANCELLED))
         .groupBy("order_id")
         .agg(
             F.max(F.when(status == statuses.DELIVERED, time)).alias("delivered_dt"),
@@ -70,7 +73,9 @@ def order_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_errors(spark: SparkSession, data_dir: str, pattern: str = "error%") -> DataFrame:
+def daily_errors(
+    spark: SparkSession, data_dir: str, pattern: str = "error%", store: str | None = None
+) -> DataFrame:
     """Count for each day the site events whose name matches a ``LIKE`` pattern."""
-    errors = read_table(spark, data_dir, "user_logs").where(F.col("event_name").like(pattern))
+    errors = Books.at(spark, data_dir, store).events.where(F.col("event_name").like(pattern))
     return site_log.daily_traffic(errors)

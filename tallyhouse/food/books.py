@@ -1,36 +1,104 @@
-"""The order, status and payment tables that reports read: raw, or as a store has them now."""
+"""The delivery service's tables that reports read: raw, or as a store has them now."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.food.orders import ORDERS
-from tallyhouse.food.payments import PAYMENTS, STATUSES
+from tallyhouse.food.orders import ORDERS, ORDERS_BY_TIME, ORDERS_BY_USER
+from tallyhouse.food.payments import PAYMENTS, STATUSES, payment_rows
+from tallyhouse.food.site_log import LOG, QUARTER, read_quarters
+from tallyhouse.food.users import USERS, migrated
+from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import read_table
 
 
-class Books(NamedTuple):
-    """The delivery service's tables as of one moment.
+class Books:
+    """The tables as of one moment: those that ``service`` has, and raw ones for the rest.
 
-    Attributes:
-        statuses: One row per status change.
-        status_log: The same with the payments, which ride on status rows or have rows of their own.
+    Stored orders, statuses and payments share their buckets, so they meet without a shuffle. A
+    lookup opens only the stored buckets or months concerned; of a raw table it is a plain filter.
     """
 
-    orders: DataFrame
-    statuses: DataFrame
-    status_log: DataFrame
-
-
-def open_books(spark: SparkSession, data_dir: str, service: Namespace | None = None) -> Books:
-    """Read what ``service`` has stored, and the raw tables for the rest."""
-    stored = service or ()
-    orders = service.read(ORDERS) if ORDERS in stored else read_table(
-        spark, data_dir, "food_orders"
-    )
-    if STATUSES not in stored:
-        status_log = read_table(spark, data_dir, "order_statuses")
-        return Books(orders, status_log, status_log)
-    statuses, payments = service.read(STATUSES), service.read(PAYMENTS)
-    return Books(orders, statuses, statuses.unionByName(payments, allowMissingColumns=True))
+    def __init__(self, spark: SparkSession, data_dir: str, service: Namespace | None) -> None:
+        self._spark, self._data_dir, self._service = spark, data_dir, service
+        self._stored = service or ()
+
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str, store: str | None) -> "Books":
+        """Open the current release of ``store``, or without one just the raw tables."""
+        return cls(spark, data_dir, None if store is None else Namespace(spark, store))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """One row per order, with its lines."""
+        if ORDERS in self._stored:
+            return ORDERS.read(self._service).drop("call_id")
+        return read_table(self._spark, self._data_dir, "food_orders")
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        """One row per status change."""
+        if STATUSES in self._stored:
+            return STATUSES.read(self._service)
+        return read_table(self._spark, self._data_dir, "order_statuses")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        """One row per payment; raw ones may be repeated."""
+        if PAYMENTS in self._stored:
+            return PAYMENTS.read(self._service)
+        return payment_rows(self.statuses)
+
+    @cached_property
+    def status_log(self) -> DataFrame:
+        """The statuses with the payments, which ride on status rows or have rows of their own."""
+        if STATUSES in self._stored:
+            return self.statuses.unionByName(self.payments, allowMissingColumns=True)
+        return self.statuses
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The users whose ids and birth dates convert to real types."""
+        if USERS in self._stored:
+            return self._service.read(USERS)
+        return migrated(read_table(self._spark, self._data_dir, "app_users"))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The site log."""
+        if LOG in self._stored:
+            return self._service.read(LOG).drop(*QUARTER)
+        return read_table(self._spark, self._data_dir, "user_logs")
+
+    def recent_events(self, day: Column) -> DataFrame:
+        """Return the site log without the stored quarters before that of a constant day."""
+        return read_quarters(self._service, day) if LOG in self._stored else self.events
+
+    def orders_with_ids(self, order_ids: Sequence[int]) -> DataFrame:
+        """Look up a few orders."""
+        if ORDERS in self._stored:
+            return ORDERS.fetch(self._service, order_ids)
+        return self.orders.where(F.col("order_id").isin(*order_ids))
+
+    def orders_from(self, start: Column, end: Column | None = None) -> DataFrame:
+        """Look up the orders from one constant time on, up to but excluding another."""
+        time = F.col("order_dt")
+        is_within = (time >= start) if end is None else (time >= start) & (time < end)
+        if ORDERS in self._stored:
+            return ORDERS_BY_TIME.between(self._service, start, end).where(is_within)
+        return self.orders.where(is_within)
+
+    def orders_of(self, user_ids: Sequence[str]) -> DataFrame:
+        """Look up all orders of a few users."""
+        if ORDERS in self._stored:
+            return ORDERS_BY_USER.fetch(self._service, user_ids)
+        return self.orders.where(F.col("user_id").isin(*user_ids))
+
+    def statuses_of(self, orders: DataFrame) -> DataFrame:
+        """Look up the status rows of any number of orders."""
+        if STATUSES in self._stored:
+            return STATUSES.matching(self._service, orders)
+        return lookup(self.statuses, measured(orders.select("order_id")), "order_id", "left_semi")

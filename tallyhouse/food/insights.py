@@ -1,76 +1,76 @@
-"""Follow-up questions about orders and customers, each over a folder of raw tables."""
+"""Follow-up questions about orders and customers, over raw tables or those that ``store`` has."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.food import payments, routines, statuses, users
+from tallyhouse.food import monthly_sales, payments, routines, statuses
+from tallyhouse.food.books import Books
+from tallyhouse.food.orders import ORDERS_BY_USER, copy_by_user
 from tallyhouse.functions.arithmetic import rounded_mean, rounded_ratio
 from tallyhouse.functions.dates import whole_years
 from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.numbering import number_within_groups
 from tallyhouse.operators.ranking import latest_per_key, top_rows
-from tallyhouse.sources.lookup_copy import LookupCopy
-from tallyhouse.sources.namespace import Namespace, Table
+from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
 
-MONTHLY_SALES = Table("monthly_city_sales")
-ORDERS_BY_USER = LookupCopy("orders_by_user", "user_id", "order_dt")
 
-
-def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_hour(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the orders placed in each hour of the day, quiet hours included."""
     counts = (
-        _orders(spark, data_dir)
-        .groupBy(F.hour("order_dt").alias("hour"))
+        Books.at(spark, data_dir, store)
+        .orders.groupBy(F.hour("order_dt").alias("hour"))
         .agg(F.count("*").alias("orders"))
     )
     return spark.range(0, 24, 1, 1).toDF("hour").join(counts, "hour", "left").fillna(0)
 
 
-def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_funnel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count how many orders ever reached each of the named statuses."""
     listed = ", ".join(str(status) for status in enumerate(statuses.STATUS_NAMES, 1))
     names = spark.sql(f"VALUES {listed} AS names(status_id, status_name)")
     reached = (
-        read_table(spark, data_dir, "order_statuses")
-        .groupBy("status_id")
+        Books.at(spark, data_dir, store)
+        .statuses.groupBy("status_id")
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     return names.join(reached, "status_id", "left").fillna(0)
 
 
-def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the log rows of each event name, apart for signed-in and anonymous visitors."""
     signed_in = F.col("user_id").isNotNull().alias("signed_in")
-    events = read_table(spark, data_dir, "user_logs").groupBy("event_name", signed_in)
+    events = Books.at(spark, data_dir, store).events.groupBy("event_name", signed_in)
     return events.agg(F.count("*").alias("row_count"))
 
 
-def largest_orders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def largest_orders(
+    spark: SparkSession, data_dir: str, places: int = 10, store: str | None = None
+) -> DataFrame:
     """List the orders with the highest final cost."""
-    orders = _orders(spark, data_dir).select("order_id", "user_id", "final_cost")
+    orders = Books.at(spark, data_dir, store).orders.select("order_id", "user_id", "final_cost")
     return top_rows(orders, [F.col("final_cost").desc_nulls_last(), "order_id"], places)
 
 
-def mean_order_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_order_cost(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the mean final cost of an order for each city and kind of device."""
     mean = rounded_mean(F.col("final_cost"), 2).cast("decimal(14,2)").alias("cost_avg")
-    return _orders(spark, data_dir).groupBy("city_id", "device_type").agg(mean)
+    return Books.at(spark, data_dir, store).orders.groupBy("city_id", "device_type").agg(mean)
 
 
-def discount_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_levels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the orders by their discount as a whole percentage of the total."""
     percent = rounded_ratio(100 * F.col("discount"), F.col("total_cost")).cast("bigint")
-    levels = _orders(spark, data_dir).groupBy(percent.alias("discount_percent"))
+    levels = Books.at(spark, data_dir, store).orders.groupBy(percent.alias("discount_percent"))
     return levels.agg(F.count("*").alias("orders"))
 
 
-def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_takings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count and sum the payments by the day on which their order was first paid."""
-    ledger = payments.dated_payments(read_table(spark, data_dir, "order_statuses"))
+    ledger = payments.dated_payments(Books.at(spark, data_dir, store).statuses)
     return ledger.groupBy(F.col("sale_dt").cast("date").alias("sale_day")).agg(
         F.count("*").alias("payments"), F.sum("payment_sum").alias("takings")
     )
@@ -79,55 +79,60 @@ def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_city_sales(
     spark: SparkSession, data_dir: str, refresh: bool = False, store: str | None = None
 ) -> DataFrame:
-    """Give each city's sales per month, stored once and replaced on ``refresh``."""
+    """Give each city's stored sales per month; ``refresh`` sums the months with new orders anew."""
     service = Namespace(spark, store)
-    if refresh or MONTHLY_SALES not in service:
-        service.publish(MONTHLY_SALES.replace(_monthly_sales(_orders(spark, data_dir))))
-    return service.read(MONTHLY_SALES)
+    if refresh or monthly_sales.MONTHLY_SALES not in service:
+        monthly_sales.refresh(service, read_table(spark, data_dir, "food_orders"))
+    return service.read(monthly_sales.MONTHLY_SALES)
 
 
-def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_growth(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Compare each city's monthly sales with those of its previous month that had orders."""
     before = F.lag("sales_sum").over(Window.partitionBy("city_id").orderBy("order_month"))
-    monthly = _monthly_sales(_orders(spark, data_dir))
+    monthly = monthly_sales.summarise(Books.at(spark, data_dir, store).orders)
     return monthly.withColumn("growth", F.col("sales_sum") - before)
 
 
-def monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_customers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the different users who ordered in each city and month."""
-    months = _by_city_and_month(_orders(spark, data_dir))
+    months = monthly_sales.by_city_and_month(Books.at(spark, data_dir, store).orders)
     return months.agg(F.count_distinct("user_id").alias("customers"))
 
 
-def age_pyramid(spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY) -> DataFrame:
+def age_pyramid(
+    spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY, store: str | None = None
+) -> DataFrame:
     """Count the users of each gender and age."""
     age = whole_years(F.col("birth_date"), F.lit(today)).alias("age")
-    return _users(spark, data_dir).groupBy("gender", age).agg(F.count("*").alias("users"))
+    users = Books.at(spark, data_dir, store).users
+    return users.groupBy("gender", age).agg(F.count("*").alias("users"))
 
 
-def known_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_user_ids(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List every user id that the user table, the orders or the site log knows."""
-    logs = read_table(spark, data_dir, "user_logs")
-    sources = _users(spark, data_dir), _orders(spark, data_dir), logs
+    books = Books.at(spark, data_dir, store)
+    sources = books.users, books.orders, books.events
     return union_all(rows.select("user_id") for rows in sources).dropna().distinct()
 
 
-def ordering_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordering_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the users who have placed at least one order."""
-    buyers = measured(_orders(spark, data_dir).select("user_id").distinct())
-    return lookup(_users(spark, data_dir), buyers, "user_id", "left_semi")
+    books = Books.at(spark, data_dir, store)
+    buyers = measured(books.orders.select("user_id").distinct())
+    return lookup(books.users, buyers, "user_id", "left_semi")
 
 
-def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_sequence(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Number each user's orders in time order, which tells first orders from repeat ones."""
-    orders = _orders(spark, data_dir).select("user_id", "order_id", "order_dt").dropna()
-    return number_within_groups(orders, "order_no", ["user_id"], ["order_dt", "order_id"])
+    orders = Books.at(spark, data_dir, store).orders.select("user_id", "order_id", "order_dt")
+    return number_within_groups(orders.dropna(), "order_no", ["user_id"], ["order_dt", "order_id"])
 
 
-def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_orders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give each user's most recent order, or several if they were placed at the same time."""
-    orders = _orders(spark, data_dir).select("user_id", "order_id", "order_dt", "final_cost")
-    return latest_per_key(orders, "user_id", "order_dt")
+    orders = Books.at(spark, data_dir, store).orders
+    costs = orders.select("user_id", "order_id", "order_dt", "final_cost")
+    return latest_per_key(costs, "user_id", "order_dt")
 
 
 def order_history(
@@ -137,11 +142,16 @@ def order_history(
     refresh: bool = False,
     store: str | None = None,
 ) -> DataFrame:
-    """Read the orders of one user, or of all, from a copy for lookups that ``refresh`` renews."""
+    """Read the orders of one user, or of all, from the copy that is laid out for that.
+
+    The copy follows every append to the stored orders. In a store without any it is a copy of the
+    raw orders, and takes in new ones on ``refresh``.
+    """
     service = Namespace(spark, store)
-    if refresh or ORDERS_BY_USER.table not in service:
-        ORDERS_BY_USER.store(service, _orders(spark, data_dir).drop("order_items"))
-    return ORDERS_BY_USER.read(service, None if user_id is None else [user_id])
+    copy_by_user(service, read_table(spark, data_dir, "food_orders"), refresh)
+    if user_id is None:
+        return service.read(ORDERS_BY_USER)
+    return ORDERS_BY_USER.fetch(service, [user_id])
 
 
 def preferences_from_sql(
@@ -150,26 +160,9 @@ def preferences_from_sql(
     from_age: int = 18,
     to_age: int = 100,
     today: date = EXTRACT_DAY,
+    store: str | None = None,
 ) -> DataFrame:
     """Give one age band's daily preferences, through the table routine that SQL users call."""
-    dishes = read_table(spark, data_dir, "dishes")
-    routines.register(_users(spark, data_dir), _orders(spark, data_dir), dishes)
+    books = Books.at(spark, data_dir, store)
+    routines.register(books.users, books.orders, read_table(spark, data_dir, "dishes"))
     return spark.sql("SELECT * FROM band_preferences(?, ?, ?)", [from_age, to_age, today])
-
-
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "food_orders")
-
-
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.migrated(read_table(spark, data_dir, "app_users"))
-
-
-def _by_city_and_month(orders: DataFrame) -> GroupedData:
-    month = F.trunc(F.col("order_dt").cast("date"), "month").alias("order_month")
-    return orders.where(F.col("order_dt").isNotNull()).groupBy("city_id", month)
-
-
-def _monthly_sales(orders: DataFrame) -> DataFrame:
-    totals = F.count("*").alias("order_count"), F.sum("final_cost").alias("sales_sum")
-    return _by_city_and_month(orders).agg(*totals)

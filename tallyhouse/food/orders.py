@@ -1,4 +1,8 @@
-"""Orders: appending new ones, and counting and ranking those that are there."""
+"""Orders: appending new ones, and counting and ranking those that are there.
+
+Stored orders are bucketed by id, like their statuses. Two copies without the order lines serve
+lookups by time and by user. Every append adds sorted files to all three in one release.
+"""
 
 from datetime import date
 
@@ -6,21 +10,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import strict_json
-from tallyhouse.functions.dates import day_or_today, midnight, parse_day_first
+from tallyhouse.functions.dates import day_or_today, midnight
 from tallyhouse.functions.identifiers import strict_uuid
 from tallyhouse.operators.constraints import Constraints, enforce
+from tallyhouse.operators.joins import measured
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.session import materialise
 from tallyhouse.sources import calls
-from tallyhouse.sources.namespace import Namespace, Reader, Table
+from tallyhouse.sources.bucketed import BucketedTable
+from tallyhouse.sources.dated import DatedTable
+from tallyhouse.sources.lookup_copy import LookupCopy
+from tallyhouse.sources.namespace import Namespace, Reader
 from tallyhouse.sources.tables import SCHEMAS
 
-ORDERS = Table(
+_WITHOUT_LINES = """
+    order_id bigint, order_dt timestamp_ntz, user_id string, device_type string, city_id bigint,
+    total_cost decimal(14,2), discount decimal(14,2), final_cost decimal(14,2)"""
+
+ORDERS = BucketedTable(
     "orders",
     f"{SCHEMAS['food_orders']}, call_id bigint",
     serial="order_id",
     defaults={"order_items": None, "call_id": None},
+    order_by=("order_id",),
+    is_even=True,
 )
+ORDERS_BY_TIME = DatedTable("orders_by_time", _WITHOUT_LINES, order_by=("order_dt",))
+ORDERS_BY_USER = LookupCopy("orders_by_user", _WITHOUT_LINES, order_by=("user_id", "order_dt"))
+ORDER_TABLES = (ORDERS, ORDERS_BY_TIME, ORDERS_BY_USER)
 
 _ORDER_ARGUMENTS = {
     "user_id": lambda value: strict_uuid(strict_json.as_text(value)),
@@ -33,8 +50,19 @@ _ORDER_ARGUMENTS = {
 
 
 def open_tables(service: Namespace, orders: DataFrame) -> None:
-    """Store the orders, unless that was done before."""
-    service.create(*calls.CALL_TABLES, rows={ORDERS: orders})
+    """Store the orders, unless that was done before. A copy of raw orders gives way to theirs."""
+    if ORDERS not in service:
+        service.drop(ORDERS_BY_USER)
+    service.create(*calls.CALL_TABLES, rows=dict.fromkeys(ORDER_TABLES, orders))
+
+
+def copy_by_user(service: Namespace, raw_orders: DataFrame, refresh: bool = False) -> None:
+    """Give a store without orders of its own a copy of the raw ones; ``refresh`` adds new ones."""
+    if ORDERS_BY_USER not in service:
+        service.create(rows={ORDERS_BY_USER: raw_orders})
+    elif refresh and ORDERS not in service:
+        missing = raw_orders.join(service.read(ORDERS_BY_USER), "order_id", "left_anti")
+        service.publish(ORDERS_BY_USER.append(measured(ORDERS_BY_USER.conform(missing))))
 
 
 def add_orders(service: Namespace, write_calls: DataFrame) -> None:
@@ -50,7 +78,8 @@ def add_orders(service: Namespace, write_calls: DataFrame) -> None:
         key = Constraints.primary_key(ORDERS, "order_id")
         enforce([key], lambda table: read(table).where(is_new))
 
-    service.publish(ORDERS.append(keyed), *calls.receipts(vetted), check=check_new_ids)
+    appends = (table.append(keyed) for table in ORDER_TABLES)
+    service.publish(*appends, *calls.receipts(vetted), check=check_new_ids)
 
 
 def added_orders(service: Namespace) -> DataFrame:
@@ -79,16 +108,10 @@ def counts_per_user(orders: DataFrame) -> DataFrame:
     return with_user.groupBy("user_id").agg(F.count("*").alias("order_count"))
 
 
-def city_ranking(orders: DataFrame, districts: DataFrame, start: str, end: str) -> DataFrame:
-    """Rank city names by their sales from ``start`` up to but excluding ``end``.
-
-    The bounds read like ``31.12.2023`` or ``31.12.2023 18-30-00``.
-    """
-    time = F.col("order_dt")
-    in_period = (time >= parse_day_first(F.lit(start))) & (time < parse_day_first(F.lit(end)))
+def city_ranking(orders: DataFrame, districts: DataFrame) -> DataFrame:
+    """Rank city names by the sales of ``orders``."""
     sales = (
-        orders.where(in_period)
-        .groupBy("city_id")
+        orders.groupBy("city_id")
         .agg(F.sum("final_cost").alias("sales"))
         .join(cities(districts), "city_id")
         .groupBy("city_name")

@@ -9,20 +9,23 @@ from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.session import materialise
 from tallyhouse.sources import calls
-from tallyhouse.sources.namespace import Namespace, Table
+from tallyhouse.sources.bucketed import BucketedTable
+from tallyhouse.sources.namespace import Namespace
 
 ADD_PAYMENT = "add_payment"
 
-STATUSES = Table(
+STATUSES = BucketedTable(
     "statuses",
     "order_id bigint, status_id int, status_dt timestamp_ntz, call_id bigint",
     defaults={"call_id": None},
+    order_by=("order_id",),
 )
-PAYMENTS = Table(
+PAYMENTS = BucketedTable(
     "payments",
     "payment_id bigint, call_id bigint, order_id bigint, payment_sum decimal(14,2)",
     serial="payment_id",
     defaults={"call_id": None},
+    order_by=("order_id",),
 )
 
 _PAYMENT_ARGUMENTS = {"order_id": strict_json.as_bigint, "payment_sum": strict_json.as_money}
@@ -113,24 +116,25 @@ def reconcile(status_log: DataFrame, pending_calls: DataFrame, orders: DataFrame
     )
 
 
-def range_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
+def range_per_order(payments: DataFrame) -> DataFrame:
+    """Return the largest (``high``) and the smallest (``low``) single payment of each order."""
+    extremes = F.max("payment_sum").alias("high"), F.min("payment_sum").alias("low")
+    return payments.groupBy("order_id").agg(*extremes)
+
+
+def range_per_city(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the largest and the smallest single payment in each city that has orders."""
-    per_order = (
-        payment_rows(status_log)
-        .groupBy("order_id")
-        .agg(F.max("payment_sum").alias("high"), F.min("payment_sum").alias("low"))
-    )
     return (
-        orders.join(per_order, "order_id", "left")
+        orders.join(range_per_order(payments), "order_id", "left")
         .groupBy("city_id")
         .agg(F.max("high").alias("max_payment"), F.min("low").alias("min_payment"))
     )
 
 
-def quantiles_per_city(status_log: DataFrame, orders: DataFrame) -> DataFrame:
+def quantiles_per_city(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Count each city's payments, and estimate their median and upper percentiles by sketch."""
     cities = orders.select("order_id", "city_id")
-    placed = lookup(payment_rows(status_log).dropna(), cities, "order_id")
+    placed = lookup(payment_rows(payments).dropna(), cities, "order_id")
     sketch = F.percentile_approx("payment_sum", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     estimates = (sketch[index].alias(name) for index, name in enumerate(_QUANTILES))
     return placed.distinct().groupBy("city_id").agg(F.count("*").alias("payments"), *estimates)

@@ -1,8 +1,8 @@
 """Entry points for the delivery service, each over a folder of raw tables.
 
 Those that store tables do so in the namespace at ``store``, by default a new scratch folder.
-Reports that are given a ``store`` read its orders, statuses and payments, and so see every write.
-An optional id or name narrows a query from all users or cities to one.
+Reports that are given a ``store`` read its users, orders, statuses, payments and site log, and so
+see every write. An optional id or name narrows a query from all users or cities to one.
 """
 
 from collections.abc import Sequence
@@ -25,11 +25,12 @@ from tallyhouse.food import (
     visitors,
     visits,
 )
-from tallyhouse.food.books import Books, open_books
+from tallyhouse.food.books import Books
+from tallyhouse.functions.dates import day_or_today, midnight, parse_day_first
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.plans import delivery
 from tallyhouse.sources import calls
-from tallyhouse.sources.namespace import Namespace, current_tables
+from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
 
 # The surnames that the user search looks for unless it is given others.
@@ -65,17 +66,25 @@ def migrate_users(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def users_by_surname(
-    spark: SparkSession, data_dir: str, surnames: Sequence[str] = WATCHED_SURNAMES
+    spark: SparkSession,
+    data_dir: str,
+    surnames: Sequence[str] = WATCHED_SURNAMES,
+    store: str | None = None,
 ) -> DataFrame:
     """Find the users whose surname is in a list."""
-    return users.with_surname(_users(spark, data_dir), surnames)
+    return users.with_surname(Books.at(spark, data_dir, store).users, surnames)
 
 
 def birthdays(
-    spark: SparkSession, data_dir: str, day: date = EXTRACT_DAY, city_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date = EXTRACT_DAY,
+    city_id: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """List the users whose birthday falls on a given day."""
-    return users.with_birthday(_only(_users(spark, data_dir), "city_id", city_id), day)
+    chosen = _only(Books.at(spark, data_dir, store).users, "city_id", city_id)
+    return users.with_birthday(chosen, day)
 
 
 def born_near_date(
@@ -85,16 +94,17 @@ def born_near_date(
     days: int = 3,
     anniversary: bool = False,
     city_id: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """List the users whose birth date, or with ``anniversary`` whose birthday, is near today."""
-    chosen = _only(_users(spark, data_dir), "city_id", city_id)
+    chosen = _only(Books.at(spark, data_dir, store).users, "city_id", city_id)
     return users.born_near(chosen, today, days, anniversary)
 
 
 def append_orders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Append new orders with consecutive ids above the highest stored one, and return them."""
     service = Namespace(spark, store)
-    orders.open_tables(service, _orders(spark, data_dir))
+    orders.open_tables(service, read_table(spark, data_dir, "food_orders"))
     orders.add_orders(service, read_table(spark, data_dir, "write_calls"))
     return orders.added_orders(service)
 
@@ -103,7 +113,7 @@ def order_time(
     spark: SparkSession, data_dir: str, order_id: int = 153, store: str | None = None
 ) -> DataFrame:
     """Look up the time of one order."""
-    found = _only(_orders(spark, data_dir, store), "order_id", order_id)
+    found = Books.at(spark, data_dir, store).orders_with_ids([order_id])
     return found.select("order_id", "order_dt")
 
 
@@ -111,7 +121,8 @@ def orders_today(
     spark: SparkSession, data_dir: str, today: date | None = None, store: str | None = None
 ) -> DataFrame:
     """List the orders placed since the midnight of ``today``, by default the current date."""
-    return orders.placed_today(_orders(spark, data_dir, store), today)
+    recent = Books.at(spark, data_dir, store).orders_from(midnight(day_or_today(today)))
+    return orders.placed_today(recent, today)
 
 
 def orders_of_extract_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +134,8 @@ def user_order_count(
     spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Count the orders of each user."""
-    return orders.counts_per_user(_only(_orders(spark, data_dir, store), "user_id", user_id))
+    books = Books.at(spark, data_dir, store)
+    return orders.counts_per_user(books.orders if user_id is None else books.orders_of([user_id]))
 
 
 def city_ranking(
@@ -134,65 +146,64 @@ def city_ranking(
     store: str | None = None,
 ) -> DataFrame:
     """Rank the cities by their sales in a period, given as day.month.year [hour-minute-second]."""
-    districts = read_table(spark, data_dir, "districts")
-    return orders.city_ranking(_orders(spark, data_dir, store), districts, start, end)
+    bounds = (parse_day_first(F.lit(bound)) for bound in (start, end))
+    placed = Books.at(spark, data_dir, store).orders_from(*bounds)
+    return orders.city_ranking(placed, read_table(spark, data_dir, "districts"))
 
 
 def status_latest(
     spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
 ) -> DataFrame:
     """List the users' orders with their most recent status."""
-    books = _books(spark, data_dir, store)
-    return statuses.latest_status(*_narrowed(books.orders, books.statuses, "user_id", user_id))
+    return statuses.latest_status(*_of_user(Books.at(spark, data_dir, store), user_id))
 
 
 def status_highest(
     spark: SparkSession, data_dir: str, user_id: str | None = None, store: str | None = None
 ) -> DataFrame:
     """List the users' orders with the furthest status they reached."""
-    books = _books(spark, data_dir, store)
-    return statuses.highest_status(*_narrowed(books.orders, books.statuses, "user_id", user_id))
+    return statuses.highest_status(*_of_user(Books.at(spark, data_dir, store), user_id))
 
 
 def unpaid_status_rows(
     spark: SparkSession, data_dir: str, city_id: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Count per city the status rows of orders that were never paid."""
-    books = _books(spark, data_dir, store)
-    return statuses.unpaid_status_rows(*_narrowed(books.orders, books.statuses, "city_id", city_id))
+    books = Books.at(spark, data_dir, store)
+    return statuses.unpaid_status_rows(*_in_city(books, books.statuses, city_id))
 
 
 def unpaid_orders(
     spark: SparkSession, data_dir: str, city_id: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Count per city the orders that never got past creation."""
-    books = _books(spark, data_dir, store)
-    return statuses.unpaid_orders(*_narrowed(books.orders, books.statuses, "city_id", city_id))
+    books = Books.at(spark, data_dir, store)
+    return statuses.unpaid_orders(*_in_city(books, books.statuses, city_id))
 
 
 def shortcut_differences(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the orders that going by the highest status id gets wrong."""
-    return statuses.shortcut_differences(_books(spark, data_dir, store).statuses)
+    return statuses.shortcut_differences(Books.at(spark, data_dir, store).statuses)
 
 
 def add_payments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Record payments: each request adds a paid status and a payment row."""
     service = Namespace(spark, store)
-    payments.open_tables(service, _statuses(spark, data_dir))
+    payments.open_tables(service, read_table(spark, data_dir, "order_statuses"))
     payments.add_payments(service, read_table(spark, data_dir, "write_calls"))
     return payments.added_payments(service)
 
 
 def sales_ledger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Derive the sales ledger from payments, orders and paid statuses."""
-    books = _books(spark, data_dir, store)
+    books = Books.at(spark, data_dir, store)
     return payments.sales_ledger(books.status_log, books.orders)
 
 
 def payment_reconcile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the orders that are paid twice, in part or never, and the payments without an order."""
     service, delivered = Namespace(spark, store), read_table(spark, data_dir, "write_calls")
-    books = open_books(spark, data_dir, service)
+    books = Books(spark, data_dir, service)
     if calls.HANDLED_CALLS in service:
         delivered = calls.pending(service, delivered, payments.ADD_PAYMENT)
     return payments.reconcile(books.status_log, delivered.distinct(), books.orders)
@@ -202,15 +213,15 @@ def payment_range(
     spark: SparkSession, data_dir: str, city_id: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Give the largest and the smallest payment in each city."""
-    books = _books(spark, data_dir, store)
-    chosen, status_log = _narrowed(books.orders, books.status_log, "city_id", city_id)
-    return payments.range_per_city(status_log, chosen)
+    books = Books.at(spark, data_dir, store)
+    chosen, paid = _in_city(books, books.payments, city_id)
+    return payments.range_per_city(paid, chosen)
 
 
 def payment_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimate the median and upper percentiles of the payments in each city."""
-    books = _books(spark, data_dir, store)
-    return payments.quantiles_per_city(books.status_log, books.orders)
+    books = Books.at(spark, data_dir, store)
+    return payments.quantiles_per_city(books.payments, books.orders)
 
 
 def unpaid_risks(
@@ -218,7 +229,8 @@ def unpaid_risks(
 ) -> DataFrame:
     """Learn from the orders before ``cutoff`` which stay unpaid, and score the later ones."""
     service = Namespace(spark, store)
-    known = unpaid_risk.with_outcome(_orders(spark, data_dir), _statuses(spark, data_dir))
+    books = Books(spark, data_dir, service)
+    known = unpaid_risk.with_outcome(books.orders, books.statuses)
     is_past = F.col("order_dt").cast("date") < cutoff
     unpaid_risk.store_model(service, unpaid_risk.fit(known.where(is_past)))
     scored = unpaid_risk.score(unpaid_risk.stored_model(service), known.where(~is_past))
@@ -238,19 +250,21 @@ def partners(
     return catalogue.partners(_dishes(spark, data_dir), cities, partner_type)
 
 
-def bestsellers_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def bestsellers_by_item(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the quantities of the dishes that sell above the mean, dish by dish."""
-    return catalogue.bestsellers_by_item(_orders(spark, data_dir), _dishes(spark, data_dir))
+    placed = Books.at(spark, data_dir, store).orders
+    return catalogue.bestsellers_by_item(placed, _dishes(spark, data_dir))
 
 
-def bestsellers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def bestsellers_by_name(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the quantities of the dishes that sell above the mean, merged by name."""
-    return catalogue.bestsellers_by_name(_orders(spark, data_dir), _dishes(spark, data_dir))
+    placed = Books.at(spark, data_dir, store).orders
+    return catalogue.bestsellers_by_name(placed, _dishes(spark, data_dir))
 
 
-def frequent_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_dishes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the most often ordered dishes, with estimated counts."""
-    return catalogue.frequent_items(_orders(spark, data_dir))
+    return catalogue.frequent_items(Books.at(spark, data_dir, store).orders)
 
 
 def restaurant_avg_price(
@@ -273,9 +287,10 @@ def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.category_prices(_dishes(spark, data_dir))
 
 
-def order_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_repricing(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Check each order's total against the dish prices valid on its day."""
-    return prices.reprice_orders(_orders(spark, data_dir), _dishes(spark, data_dir))
+    placed = Books.at(spark, data_dir, store).orders
+    return prices.reprice_orders(placed, _dishes(spark, data_dir))
 
 
 def band_preferences(
@@ -284,9 +299,11 @@ def band_preferences(
     from_age: int = preferences.AGE_LIMITS[0],
     to_age: int = preferences.AGE_LIMITS[-1],
     today: date = EXTRACT_DAY,
+    store: str | None = None,
 ) -> DataFrame:
     """Give the daily share of spicy, fish and meat order lines for one age band."""
-    return preferences.summarise(_preference_sources(spark, data_dir), today, (from_age, to_age))
+    sources = _preference_sources(spark, data_dir, store)
+    return preferences.summarise(sources, today, (from_age, to_age))
 
 
 def preferences_by_age(
@@ -299,7 +316,7 @@ def preferences_by_age(
 ) -> DataFrame:
     """Store the daily share of spicy, fish and meat order lines for each age band."""
     service = Namespace(spark, store)
-    preferences.refresh(service, _preference_sources(spark, data_dir), today, age_limits)
+    preferences.refresh(service, _preference_sources(spark, data_dir, store), today, age_limits)
     stored = service.read(preferences.PREFERENCES)
     return stored.orderBy("order_day", "age_band") if in_order else stored
 
@@ -308,7 +325,7 @@ def preferences_refresh(
     spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY, store: str | None = None
 ) -> DataFrame:
     """Refresh the age-band summary and show what changed; an empty store starts from yesterday."""
-    service, sources = Namespace(spark, store), _preference_sources(spark, data_dir)
+    service, sources = Namespace(spark, store), _preference_sources(spark, data_dir, store)
     if preferences.PREFERENCES not in service:
         preferences.refresh(service, sources, today - timedelta(days=1))
     return preferences.refresh(service, sources, today)
@@ -355,49 +372,59 @@ def visitor_events(
 ) -> DataFrame:
     """Fetch a visitor's events in time order, from a copy of the log that is laid out for that.
 
-    The copy is made if the store has none, and again on ``refresh``. Without a ``visitor``, the
-    busiest one and the one with the greatest id are fetched.
+    If the store has no copy yet, it is made from the stored log, or else from the raw one. From
+    then on it follows every load and stream batch; ``refresh`` takes in new raw rows. Without a
+    ``visitor``, the busiest one and the one with the greatest id are fetched.
     """
     service, copy = Namespace(spark, store), site_log.LOG_BY_VISITOR
-    if refresh or copy.table not in service:
-        copy.store(service, _logs(spark, data_dir))
-    wanted = visitors.busiest_and_last(copy.read(service)) if visitor is None else [visitor]
-    return visitors.trails(copy.read(service, wanted))
+    if copy not in service:
+        service.create(rows={copy: Books(spark, data_dir, service).events})
+    if refresh:
+        site_log.catch_up(service, _logs(spark, data_dir))
+    wanted = visitors.busiest_and_last(service.read(copy)) if visitor is None else [visitor]
+    return visitors.trails(copy.fetch(service, wanted)).drop("log_id")
 
 
 def visit_funnel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Cut the site log into visits, and store them with how far each got towards paying."""
     service = Namespace(spark, store)
-    visits.store_visits(service, _logs(spark, data_dir))
+    visits.store_visits(service, Books(spark, data_dir, service).events)
     return service.read(visits.VISITS)
 
 
 def log_slimming(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the site log without its id and date columns, and show what that loses."""
-    logs = _logs(spark, data_dir)
-    site_log.store_slim(Namespace(spark, store), logs)
+    service = Namespace(spark, store)
+    logs = Books(spark, data_dir, service).events
+    site_log.store_slim(service, logs)
     return site_log.slimming_losses(logs)
 
 
-def logs_since_midnight(spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY) -> DataFrame:
-    """Fetch the site events since today's midnight."""
-    return site_log.since_midnight(_logs(spark, data_dir), today)
+def logs_since_midnight(
+    spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY, store: str | None = None
+) -> DataFrame:
+    """Fetch the site events since today's midnight, opening no earlier quarter of a stored log."""
+    recent = Books.at(spark, data_dir, store).recent_events(day_or_today(today))
+    return site_log.since_midnight(recent, today)
 
 
-def logs_after_today(spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY) -> DataFrame:
-    """Fetch the site events dated after today."""
-    return site_log.after_today(_logs(spark, data_dir), today)
+def logs_after_today(
+    spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY, store: str | None = None
+) -> DataFrame:
+    """Fetch the site events dated after today, opening no earlier quarter of a stored log."""
+    recent = Books.at(spark, data_dir, store).recent_events(day_or_today(today))
+    return site_log.after_today(recent, today)
 
 
-def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_identities(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Group the browsers and accounts that the log links."""
-    return visitors.identities(_logs(spark, data_dir))
+    return visitors.identities(Books.at(spark, data_dir, store).events)
 
 
 def quarter_visitors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimate visitors and users per quarter, per year and overall, from stored sketches."""
     service = Namespace(spark, store)
-    sketches = visitors.quarter_sketches(_logs(spark, data_dir))
+    sketches = visitors.quarter_sketches(Books(spark, data_dir, service).events)
     service.publish(visitors.QUARTER_SKETCHES.replace(sketches))
     return visitors.audience(service.read(visitors.QUARTER_SKETCHES))
 
@@ -406,23 +433,6 @@ def _only(rows: DataFrame, column: str, value: object) -> DataFrame:
     return rows if value is None else rows.where(F.col(column) == value)
 
 
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.migrated(read_table(spark, data_dir, "app_users"))
-
-
-def _books(spark: SparkSession, data_dir: str, store: str | None) -> Books:
-    return open_books(spark, data_dir, None if store is None else Namespace(spark, store))
-
-
-def _orders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    raw = read_table(spark, data_dir, "food_orders")
-    return current_tables(spark, store, (orders.ORDERS, raw))[0]
-
-
-def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_statuses")
-
-
 def _dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dishes")
 
@@ -431,16 +441,24 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_logs")
 
 
-def _narrowed(
-    all_orders: DataFrame, status_log: DataFrame, column: str, value: object
-) -> tuple[DataFrame, DataFrame]:
-    """Narrow the orders, and with them the status log before it is aggregated."""
-    chosen = _only(all_orders, column, value)
-    if value is not None:
-        order_ids = measured(chosen.select("order_id"))
-        status_log = lookup(status_log, order_ids, "order_id", "left_semi")
-    return chosen, status_log
+def _of_user(books: Books, user_id: str | None) -> tuple[DataFrame, DataFrame]:
+    """Return all orders and statuses, or look up those of one user."""
+    if user_id is None:
+        return books.orders, books.statuses
+    own = books.orders_of([user_id])
+    return own, books.statuses_of(own)
+
+
+def _in_city(books: Books, rows: DataFrame, city_id: int | None) -> tuple[DataFrame, DataFrame]:
+    """Narrow the orders, and with them their status or payment rows before those are aggregated."""
+    chosen = _only(books.orders, "city_id", city_id)
+    if city_id is not None:
+        rows = lookup(rows, measured(chosen.select("order_id")), "order_id", "left_semi")
+    return chosen, rows
 
 
-def _preference_sources(spark: SparkSession, data_dir: str) -> preferences.Sources:
-    return preferences.Sources(*(read(spark, data_dir) for read in (_users, _orders, _dishes)))
+def _preference_sources(
+    spark: SparkSession, data_dir: str, store: str | None
+) -> preferences.Sources:
+    books = Books.at(spark, data_dir, store)
+    return preferences.Sources(books.users, books.orders, _dishes(spark, data_dir))

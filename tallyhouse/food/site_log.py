@@ -1,4 +1,7 @@
-"""The site log, the largest table: storing it by quarter, and reading only what is needed."""
+"""The site log, the largest table: storing it by quarter, and reading only what is needed.
+
+Once a store has the copy by visitor, every change of the log reaches the copy in the same release.
+"""
 
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -7,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_or_today, midnight
+from tallyhouse.operators.changes import unseen_rows
+from tallyhouse.operators.joins import measured
+from tallyhouse.session import evaluate
 from tallyhouse.sources.lookup_copy import LookupCopy
-from tallyhouse.sources.namespace import Namespace, Table
+from tallyhouse.sources.namespace import Namespace, Partition, Table
 from tallyhouse.sources.tables import SCHEMAS
 
 QUARTER = ("log_year", "log_quarter")
@@ -19,12 +25,17 @@ LOG = Table(
     partition_by=QUARTER,
     options={"parquet.block.size": str(32 * 2**20)},
 )
-LOG_BY_VISITOR = LookupCopy("site_log_by_visitor", "visitor_uuid", "event_dt")
+LOG_BY_VISITOR = LookupCopy(
+    "site_log_by_visitor", SCHEMAS["user_logs"], order_by=("visitor_uuid", "event_dt")
+)
 SLIM_LOG = Table(
     "slim_site_log",
     "visitor_uuid string, user_id string, event_name string, event_dt timestamp_ntz",
 )
 
+# Batch loads keep repeated deliveries, so they would spoil a log from which a stream drops them.
+_BATCH_LOADS, _STREAM = "batch loads", "stream"
+
 
 def with_quarter(logs: DataFrame) -> DataFrame:
     """Add the calendar year and quarter of each event; both are null if it has no time."""
@@ -40,24 +51,52 @@ def load_quarters(
     quarter keeps all that it has, and gains the delivered rows that it lacks. So neither late rows
     nor a rerun do harm.
     """
+    service.claim(LOG.name, _BATCH_LOADS)
     rows = with_quarter(logs)
-    if LOG in service:
-        quarter = _quarter_number(F.col("log_year"), F.col("log_quarter"))
-        is_reloaded = quarter.isin([_quarter_number(*named) for named in reload]).eqNullSafe(True)
+    if service.loads(LOG):
         # Ids rise with time, so Parquet statistics skip the files from before the delivery.
         overlaps = F.col("log_id") >= logs.select(F.min("log_id")).scalar()
-        staying = service.read(LOG).where(overlaps & ~is_reloaded)
-        rows = rows.exceptAll(staying).hint("rebalance", *QUARTER)
-    service.publish(LOG.replace_partitions(rows, reload))
+        staying = service.read(LOG, _quarters_of(rows) - set(reload)).where(overlaps)
+        rows = LOG.even_out(rows.exceptAll(staying))
+    _publish(service, rows, reload)
+
+
+def open_for_stream(service: Namespace) -> None:
+    """Create the log if it is absent, and reserve it for ``ingest`` from now on."""
+    service.claim(LOG.name, _STREAM, may_follow=[_BATCH_LOADS])
+    service.create(LOG)
+
+
+def ingest(service: Namespace, logs: DataFrame) -> None:
+    """Append each event whose ``log_id`` is not stored yet, looking only in its own quarter."""
+    rows = with_quarter(logs)
+    stored = service.read(LOG, _quarters_of(rows) if service.loads(LOG) else [])
+    _publish(service, LOG.even_out(unseen_rows(rows, stored, "log_id")))
+
+
+def catch_up(service: Namespace, raw_logs: DataFrame) -> None:
+    """Add the raw rows that the copy by visitor lacks, through the stored log if there is one."""
+    if LOG in service:
+        load_quarters(service, raw_logs)
+    else:
+        missing = measured(raw_logs.exceptAll(service.read(LOG_BY_VISITOR)))
+        service.publish(LOG_BY_VISITOR.append(missing))
+
+
+def read_quarters(service: Namespace, first: Column, last: Column | None = None) -> DataFrame:
+    """Return the stored events from the quarter of one constant time on, up to that of another."""
+    bounds = [first] if last is None else [first, last]
+    low, *high = evaluate(service.spark, *(F.struct(F.year(x), F.quarter(x)) for x in bounds))
+    dated = service.partitions(LOG) - {(None, None)}
+    wanted = (quarter for quarter in dated if low <= quarter <= min(high, default=quarter))
+    return service.read(LOG, wanted).drop(*QUARTER)
 
 
 def read_period(service: Namespace, first_day: date, last_day: date) -> DataFrame:
     """Return the stored events of a period, opening only the folders of its quarters."""
-    quarter = _quarter_number(F.col("log_year"), F.col("log_quarter"))
-    first, last = (_quarter_number(day.year, (day.month + 2) // 3) for day in (first_day, last_day))
     start, end = midnight(F.lit(first_day)), midnight(F.lit(last_day + timedelta(days=1)))
     time = F.col("event_dt")
-    return service.read(LOG).where(quarter.between(first, last) & (time >= start) & (time < end))
+    return read_quarters(service, start, F.lit(last_day)).where((time >= start) & (time < end))
 
 
 def quarter_summary(stored: DataFrame) -> DataFrame:
@@ -108,5 +147,21 @@ def slimming_losses(logs: DataFrame) -> DataFrame:
     return events.distinct().groupBy("log_month").agg(F.count("*").alias("row_count"), *counts)
 
 
-def _quarter_number(year: Column | int, quarter: Column | int) -> Column | int:
-    return year * 4 + quarter
+def _quarters_of(rows: DataFrame) -> set[Partition]:
+    return set(rows.select(*QUARTER).distinct().collect())
+
+
+def _publish(service: Namespace, rows: DataFrame, reload: Collection[Partition] = ()) -> None:
+    """Put ``rows`` into the log, in place of the quarters in ``reload``; the copy follows."""
+    follows = []
+    if LOG_BY_VISITOR in service:
+        rows = measured(rows)
+        if service.loads(LOG) and not reload:
+            follows.append(LOG_BY_VISITOR.append(rows))
+        else:
+            # The copy has rows that the log loses now, or raw ones that the log never had.
+            staying = rows.limit(0)
+            if LOG in service:
+                staying = service.read(LOG, service.partitions(LOG) - set(reload))
+            follows.append(LOG_BY_VISITOR.replace(staying.unionByName(rows)))
+    service.publish(LOG.replace_partitions(rows, reload), *follows)

@@ -42,6 +42,11 @@ def highest_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     return orders.join(_named(_highest(statuses)), "order_id").select(*_ORDER, "status_name")
 
 
+def with_highest_id(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Add to each order the highest ``status_id`` that it reached, or null if it has none."""
+    return orders.join(_highest(statuses), "order_id", "left").select(*orders.columns, "status_id")
+
+
 def unpaid_status_rows(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Count per city the status rows of the orders that were never paid."""
     rows = F.when(~ever_paid(), F.count("*")).alias("status_rows")

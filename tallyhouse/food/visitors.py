@@ -1,6 +1,6 @@
 """Who is behind the site log: a visitor's trail, linked identities, and audience sizes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.food.site_log import QUARTER, with_quarter
@@ -15,29 +15,37 @@ QUARTER_SKETCHES = Table(
 
 # 2**14 registers give a standard error of 0.8% in 16 kB.
 _SKETCH_BITS = 14
-_UNDATED_SLICE_BITS = 20
 _COUNTED = {"visitors": "visitor_uuid", "users": "user_id"}
 
+# The slices of undated events are numbered beyond every hour. A slice's size is taken from its last
+# place: unlike a count, that needs the same shuffled rows as the result, which Spark then reuses.
+_TRAILS = """
+WITH events AS (
+    SELECT visitor_uuid, struct(event_dt, log_id, event_name) AS event, coalesce(
+        24L * unix_date(date(event_dt)) + hour(event_dt),
+        shiftleft(1L, 62) + shiftright(coalesce(log_id, 0), 20)
+    ) AS slice
+    FROM {logs}
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY visitor_uuid, slice ORDER BY event) AS place
+    FROM events
+), slices AS (
+    SELECT visitor_uuid, slice,
+        sum(max(place)) OVER (PARTITION BY visitor_uuid ORDER BY slice) - max(place) AS earlier
+    FROM numbered GROUP BY visitor_uuid, slice
+)
+SELECT visitor_uuid, earlier + place AS event_no, event.log_id, event.event_name, event.event_dt
+FROM numbered JOIN slices USING (visitor_uuid, slice)
+"""
+
 
 def trails(logs: DataFrame) -> DataFrame:
-    """Number each visitor's events in time order.
+    """Number each visitor's events in time order, undated ones last, scanning ``logs`` once.
 
     Events are numbered within their hour, or undated ones within a range of ids, and the earlier
     slices' counts are added. So even a monitoring probe's trail is spread over many tasks.
     """
-    time = F.col("event_dt")
-    hour = F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
-    number = F.coalesce(hour, F.shiftright("log_id", _UNDATED_SLICE_BITS))
-    events = logs.select("visitor_uuid", "event_name", time, "log_id")
-    events = events.withColumn(
-        "slice", F.struct(time.isNull().alias("is_undated"), number.alias("number"))
-    )
-    within, size = ["visitor_uuid", "slice"], F.col("count")
-    so_far = F.sum(size).over(Window.partitionBy("visitor_uuid").orderBy("slice"))
-    earlier = events.groupBy(*within).count().select(*within, (so_far - size).alias("earlier"))
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(time, "log_id"))
-    event_no = (F.col("earlier") + place).alias("event_no")
-    return events.join(earlier, within).select("visitor_uuid", event_no, "event_name", time)
+    return logs.sparkSession.sql(_TRAILS, logs=logs)
 
 
 def busiest_and_last(logs: DataFrame) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.food import orders, payments, preferences, statuses, users
-from tallyhouse.food.books import Books, open_books
+from tallyhouse.food.books import Books
 from tallyhouse.sources.namespace import Namespace, Table
 from tallyhouse.sources.tables import read_table
 
@@ -33,12 +33,12 @@ def run(service: Namespace, data_dir: str, today: date) -> DataFrame:
     orders.add_orders(service, raw("write_calls"))
     payments.add_payments(service, raw("write_calls"))
 
-    books = open_books(service.spark, data_dir, service)
+    books = Books(service.spark, data_dir, service)
     reports = {
         "status_latest": statuses.latest_status(books.orders, books.statuses),
         "unpaid_status_rows": statuses.unpaid_status_rows(books.orders, books.statuses),
         "unpaid_orders": statuses.unpaid_orders(books.orders, books.statuses),
-        "payment_range": payments.range_per_city(books.status_log, books.orders),
+        "payment_range": payments.range_per_city(books.payments, books.orders),
         "user_order_count": orders.counts_per_user(books.orders),
         "sales_ledger": payments.sales_ledger(books.status_log, books.orders),
     }
@@ -53,15 +53,13 @@ def run(service: Namespace, data_dir: str, today: date) -> DataFrame:
 
 def city_overview(books: Books) -> DataFrame:
     """Count each city's orders, also the paid and the stuck, with sales and extreme payments."""
-    amount = F.when(F.col("payment_id").isNotNull(), F.col("payment_sum"))
-    per_order = books.status_log.groupBy("order_id").agg(
+    progress = books.statuses.groupBy("order_id").agg(
         statuses.ever_paid().alias("is_paid"),
         (F.max("status_id") < statuses.PAID).alias("is_stuck"),
-        F.max(amount).alias("high"),
-        F.min(amount).alias("low"),
     )
     return (
-        books.orders.join(per_order, "order_id", "left")
+        books.orders.join(progress, "order_id", "left")
+        .join(payments.range_per_order(books.payments), "order_id", "left")
         .groupBy("city_id")
         .agg(
             F.count("*").alias("order_count"),

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def evaluate(spark: SparkSession, *constants: Column) -> Row:
+    """Work out constant expressions, such as the session's current date, without running a job."""
+    return spark.sql("VALUES (0)").select(*constants).first()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import strict_json
 from tallyhouse.operators.changes import union_all, unseen_rows
+from tallyhouse.sources.dated import DatedTable
 from tallyhouse.sources.namespace import Namespace, Table, Write
 from tallyhouse.sources.tables import SCHEMAS
 
-HANDLED_CALLS = Table("handled_calls", "call_id bigint")
+HANDLED_CALLS = DatedTable(
+    "handled_calls", "call_id bigint, called_at timestamp_ntz", order_by=("called_at",), by_day=True
+)
 REJECTED_CALLS = Table("rejected_calls", f"{SCHEMAS['write_calls']}, reason string")
 CALL_TABLES = (HANDLED_CALLS, REJECTED_CALLS)
 
@@ -27,8 +30,12 @@ def named(calls: DataFrame, call_name: str) -> DataFrame:
 
 
 def pending(namespace: Namespace, calls: DataFrame, call_name: str) -> DataFrame:
-    """Return, once each, the calls of one kind that the namespace has not handled."""
-    return unseen_rows(named(calls, call_name), namespace.read(HANDLED_CALLS), "call_id")
+    """Return, once each, the calls of one kind that the namespace has not handled.
+
+    Copies of a call have its time, so only the days of these calls are looked up.
+    """
+    delivered = named(calls, call_name)
+    return unseen_rows(delivered, HANDLED_CALLS.around(namespace, delivered), "call_id")
 
 
 def with_document(calls: DataFrame, data_type: str) -> DataFrame:

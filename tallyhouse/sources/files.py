@@ -17,6 +17,10 @@ class Folder:
         """Return the root with its scheme, so that it means the same on every machine."""
         return self._system.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """Return the root as a full path; the catalog would look for a relative one elsewhere."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toString()
+
     def children(self, path: str) -> list[str]:
         """List the visible names inside ``path`` in order; none if it does not exist."""
         folder = self._locate(path)

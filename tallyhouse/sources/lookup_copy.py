@@ -1,49 +1,72 @@
-"""Stored copies of a table that are laid out for fetching the rows of a few keys.
+"""Copies of a table that are laid out for fetching the rows of some keys, and follow its appends.
 
-Rows are filed under a hash bucket of their key, so a lookup lists and opens one folder. Within it
-they are sorted by key, so Parquet statistics skip the pages of other keys. A busy key spans files.
+Each load of a copy is a *run*: its rows are filed under a hash bucket of their key and sorted by
+key. An append thus adds files only to the buckets that it touches, and rewrites nothing. A lookup
+lists and opens one folder per run, in which Parquet statistics skip the pages of other keys.
+
+Every run has as many buckets as suit its own size, always a power of two. With ``n`` of them they
+are numbered from ``n`` to ``2n - 1``, so a folder's name tells which keys it may hold. A copy that
+starts empty therefore never needs a new layout: merged runs simply get more buckets.
 """
 
 import zlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import estimated_bytes
-from tallyhouse.operators.numbering import sort_evenly
-from tallyhouse.sources.namespace import Namespace, Table
+from tallyhouse.operators.joins import estimated_bytes, lookup, measured
+from tallyhouse.sources.namespace import Marks, Namespace, Table
 
 _LEAST_BUCKETS = 16
-_BUCKET_BYTES = 2**30
-_ROW_GROUP_BYTES = 32 * 2**20
+_BUCKET_ROWS = 2**24
+_ROW_GROUPS = {"parquet.block.size": str(32 * 2**20)}
 
 
-@dataclass(frozen=True)
-class LookupCopy:
-    """The declaration of a copy: its table's name, a text ``key``, and the order within a key."""
+@dataclass(frozen=True, eq=False)
+class LookupCopy(Table):
+    """The declaration of a copy. The first column of ``order_by`` is its key, which is a text."""
 
-    name: str
-    key: str
-    order_by: str
+    partition_by: tuple[str, ...] = ("bucket",)
+    options: Mapping[str, str] = field(default_factory=_ROW_GROUPS.copy)
 
     @property
-    def table(self) -> Table:
-        options = {"parquet.block.size": str(_ROW_GROUP_BYTES)}
-        return Table(self.name, partition_by=("bucket",), options=options)
-
-    def store(self, namespace: Namespace, rows: DataFrame) -> None:
-        """Lay out a scanned table afresh, in a number of buckets that suits its size."""
-        buckets = max(_LEAST_BUCKETS, estimated_bytes(rows) // _BUCKET_BYTES)
-        filed = rows.withColumn("bucket", F.crc32(self.key) % buckets)
-        in_order = sort_evenly(filed, ["bucket", self.key, self.order_by])
-        namespace.publish(self.table.replace(in_order), marks={f"{self.name} buckets": buckets})
-
-    def read(self, namespace: Namespace, keys: Sequence[str] | None = None) -> DataFrame:
-        """Return the stored rows of some keys, or all rows."""
-        if keys is None:
-            return namespace.read(self.table).drop("bucket")
-        buckets = namespace.marks[f"{self.name} buckets"]
-        rows = namespace.read(self.table, [(zlib.crc32(key.encode()) % buckets,) for key in keys])
-        return rows.where(F.col(self.key).isin(*keys)).drop("bucket")
+    def key(self) -> str:
+        return self.order_by[0]
+
+    def fetch(self, namespace: Namespace, keys: Sequence[str]) -> DataFrame:
+        """Return the stored rows of a few keys."""
+        hashes = [zlib.crc32(key.encode()) for key in keys]
+        buckets = {(_bucket(x, count),) for x in hashes for count in self._bucket_counts(namespace)}
+        return namespace.read(self, buckets).where(F.col(self.key).isin(*keys))
+
+    def matching(self, namespace: Namespace, wanted: DataFrame) -> DataFrame:
+        """Return the stored rows whose key occurs in ``wanted``, which may be of any size.
+
+        Only the numbers of the buckets concerned are collected, and only those buckets are opened.
+        """
+        keys = measured(wanted.select(self.key).dropna().distinct())
+        places = (_bucket(F.crc32(self.key), count) for count in self._bucket_counts(namespace))
+        buckets = keys.select(F.explode(F.array(*places))).distinct().collect()
+        return lookup(namespace.read(self, buckets), keys, self.key, "left_semi")
+
+    def even_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def arrange(self, rows: DataFrame, marks: Marks) -> DataFrame:
+        """File a run under its buckets. Adaptive execution splits the bucket of a busy key."""
+        # A table has fewer rows than bytes, so a small one need not be counted.
+        is_small = estimated_bytes(rows) <= _LEAST_BUCKETS * _BUCKET_ROWS
+        full_buckets = 0 if is_small else rows.count() // _BUCKET_ROWS
+        count = max(_LEAST_BUCKETS, 1 << full_buckets.bit_length())
+        filed = rows.withColumn("bucket", _bucket(F.crc32(self.key), count))
+        return filed.hint("rebalance", "bucket")
+
+    def _bucket_counts(self, namespace: Namespace) -> set[int]:
+        """Return the numbers of buckets that the stored runs have. Null keys are in no bucket."""
+        return {1 << bucket.bit_length() - 1 for (bucket,) in namespace.partitions(self) if bucket}
+
+
+def _bucket(key_hash: Column | int, count: int) -> Column | int:
+    return key_hash % count + count

@@ -11,6 +11,8 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ from tallyhouse.sources.files import Folder
 
 LOAD = "load_id"
 _RELEASES = "_releases"
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+Marks = dict[str, Any]
+Partition = tuple[int | None, ...]
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +41,7 @@ class Table:
         serial: An integer key column whose highest value the namespace keeps track of.
         defaults: Values for the columns that a write may omit.
         options: Parquet writer options.
+        order_by: The order within each file, which lets Parquet statistics skip most of it.
     """
 
     name: str
@@ -42,6 +50,7 @@ class Table:
     serial: str | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    order_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -56,19 +65,13 @@ class Table:
         """Describe making ``rows`` the table's whole content."""
         return Write(self, rows, lambda folder: True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[tuple]) -> Write:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> Write:
         """Describe emptying the named partitions, and no others, and then adding ``rows``."""
-        return Write(self, rows, self.among(partitions))
-
-    def replace_loads(self, rows: DataFrame, loads: Iterable[str]) -> Write:
-        """Describe withdrawing what the named loads wrote, and then adding ``rows``."""
-        names = {f"{LOAD}={load}" for load in loads}
-        return Write(self, rows, lambda folder: _load_of(folder) in names)
+        return Write(self, rows, _among(_partition_of, map(tuple, partitions)))
 
-    def among(self, partitions: Iterable[tuple]) -> Callable[[str], bool]:
-        """Return a test for the folders of some partitions, each given by its integer values."""
-        paths = {"/".join(map("{}={}".format, self.partition_by, values)) for values in partitions}
-        return lambda folder: folder.partition("/")[2] in paths
+    def merge_loads(self, rows: DataFrame, loads: Iterable[str]) -> Write:
+        """Describe putting ``rows``, in evenly sized files, in place of what some loads wrote."""
+        return Write(self, self.even_out(rows), _among(_load_of, loads))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the declared columns and types, filling in defaults."""
@@ -79,6 +82,20 @@ class Table:
         schema = StructType.fromDDL(self.schema)
         return rows.withColumns(omitted).select(*schema.names).to(schema)
 
+    def even_out(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of many small files."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def arrange(self, rows: DataFrame, marks: Marks) -> DataFrame:
+        """Deal a load out to the tasks that write it. Tables with a layout override this."""
+        return rows
+
+    def save(self, rows: DataFrame, folder: str, marks: Marks) -> None:
+        """Write an arranged load into its new folder."""
+        if self.order_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
+        rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(folder)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -126,7 +143,7 @@ class Namespace:
         self.root = self._folder.root
         self._release = 0
         self._tables: dict[str, _Content] = {}
-        self.marks: dict[str, int | str] = {}
+        self.marks: Marks = {}
         if newest := self._folder.last_match(f"{_RELEASES}/*.json"):
             latest = json.loads(self._folder.read_text(f"{_RELEASES}/{newest}"))
             self._release, self.marks = latest["release"], latest["marks"]
@@ -138,18 +155,28 @@ class Namespace:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table, partitions: Iterable[tuple] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Return a table's rows, or those of some partitions without even listing the others."""
         if table not in self:
             raise LookupError(f"there is no table {table.name} in {self.root}")
         content = self._tables[table.name]
         if partitions is not None:
-            content = content.only(table.among(partitions))
+            content = content.only(_among(_partition_of, map(tuple, partitions)))
         return self._scan(table.name, content)
 
-    def read_with_loads(self, table: Table) -> DataFrame:
-        """Return a table's rows, with the load that wrote each in the column ``LOAD``."""
-        return self._scan_loads(table.name, self._tables[table.name])
+    def read_loads(self, table: Table, loads: Iterable[str]) -> DataFrame:
+        """Return what some loads wrote, with each row's load in the column ``LOAD``."""
+        return self._scan_loads(table.name, self._tables[table.name].only(_among(_load_of, loads)))
+
+    def loads(self, table: Table) -> list[str]:
+        """Name the loads that hold a table's rows, oldest first; none if it is absent or empty."""
+        folders = self._tables[table.name].folders if table in self else []
+        return list(dict.fromkeys(map(_load_of, folders)))
+
+    def partitions(self, table: Table, ignoring: Collection[str] = ()) -> set[Partition]:
+        """Return the integer partitions that hold rows, ``ignoring`` those of some loads."""
+        folders = self._tables[table.name].folders
+        return {_partition_of(folder) for folder in folders if _load_of(folder) not in ignoring}
 
     def read_all(self) -> dict[str, DataFrame]:
         """Return the rows of every table by its name."""
@@ -179,12 +206,12 @@ class Namespace:
         }
         seeds = [table.replace(seed) for table, seed in (rows or {}).items() if table not in self]
         if empty or seeds:
-            self._commit(empty | self._stage(seeds), self.marks)
+            self._commit(empty | self._stage(seeds, self.marks), self.marks)
 
     def publish(
         self,
         *writes: Write,
-        marks: Mapping[str, int | str] | None = None,
+        marks: Marks | None = None,
         check: Callable[[Reader], None] | None = None,
     ) -> None:
         """Carry out ``writes`` so that readers see all of them or none.
@@ -193,10 +220,11 @@ class Namespace:
             marks: Notes that become visible with the tables, such as the last batch applied.
             check: Gets a reader of the unpublished tables, and raises to hold them back.
         """
-        tables = self._stage(list(writes))
+        marks = self.marks | (marks or {})
+        tables = self._stage(list(writes), marks)
         if check is not None:
             check(lambda table: self._scan(table.name, tables[table.name]))
-        self._commit(tables, {**self.marks, **(marks or {})})
+        self._commit(tables, marks)
 
     def drop(self, *tables: Table) -> None:
         """Withdraw those of ``tables`` that exist. Their files stay for readers under way."""
@@ -207,12 +235,12 @@ class Namespace:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that has had many appends into one folder of evenly sized files."""
-        self.publish(table.replace(self.read(table).hint("rebalance", *table.partition_by)))
+        self.publish(table.merge_loads(self.read(table), self.loads(table)))
 
     def unused_folders(self) -> list[str]:
         """List the data folders that this release does not read, for a retention job to remove."""
         used = {
-            (name, _load_of(folder))
+            (name, f"{LOAD}={_load_of(folder)}")
             for name, content in self._tables.items()
             for folder in content.folders
         }
@@ -236,21 +264,22 @@ class Namespace:
         rows = reader.parquet(*(f"{base}/{folder}" for folder in content.folders))
         return rows.select(*schema.names)
 
-    def _stage(self, writes: list[Write]) -> dict[str, _Content]:
+    def _stage(self, writes: list[Write], marks: Marks) -> dict[str, _Content]:
         tables = dict(self._tables)
-        for write, content in zip(writes, run_concurrently(self.spark, self._write, writes)):
+        contents = run_concurrently(self.spark, partial(self._write, marks), writes)
+        for write, content in zip(writes, contents):
             earlier = tables.get(write.table.name)
             tables[write.table.name] = content.after(earlier, write) if earlier else content
         return tables
 
-    def _write(self, write: Write) -> _Content:
+    def _write(self, marks: Marks, write: Write) -> _Content:
         table, load = write.table, f"{LOAD}={uuid.uuid4().hex}"
         last_key, seen = F.max(table.serial or F.lit(None).cast("bigint")), Observation()
-        rows = table.conform(write.rows).observe(
+        rows = table.conform(write.rows)
+        arranged = table.arrange(rows, marks).observe(
             seen, F.count("*").alias("size"), last_key.alias("key")
         )
-        writer = rows.write.options(**table.options).partitionBy(*table.partition_by)
-        writer.parquet(f"{self.root}/{table.name}/{load}")
+        table.save(arranged, f"{self.root}/{table.name}/{load}", marks)
         folders = [load] if seen.get["size"] else []
         for _ in table.partition_by:
             folders = [
@@ -260,7 +289,7 @@ class Namespace:
             ]
         return _Content(rows.schema.jsonValue(), folders, seen.get["key"])
 
-    def _commit(self, tables: dict[str, _Content], marks: dict[str, int | str]) -> None:
+    def _commit(self, tables: dict[str, _Content], marks: Marks) -> None:
         release = self._release + 1
         listing = {name: asdict(content) for name, content in tables.items()}
         text = json.dumps({"release": release, "marks": marks, "tables": listing})
@@ -277,4 +306,14 @@ def current_tables(
 
 
 def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
+    return folder.partition("/")[0].removeprefix(f"{LOAD}=")
+
+
+def _partition_of(folder: str) -> Partition:
+    values = (name.partition("=")[2] for name in folder.split("/")[1:])
+    return tuple(None if value == _NULL_FOLDER else int(value) for value in values)
+
+
+def _among(part_of: Callable[[str], object], wanted: Iterable) -> Callable[[str], bool]:
+    parts = set(wanted)
+    return lambda folder: part_of(folder) in parts

@@ -1,4 +1,7 @@
-"""Checks on timesheets and pending calls before a payroll, each over a folder of raw tables."""
+"""Checks on timesheets and pending calls before a payroll, each over a folder of raw tables.
+
+Given a ``store``, they read its work log and leave out the calls that it has handled.
+"""
 
 from datetime import date
 
@@ -6,25 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_or_today
+from tallyhouse.sources import calls
+from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
-from tallyhouse.staff import arguments, payroll, rates, timesheets
+from tallyhouse.staff import arguments, payroll, rates, tables, timesheets
 
 _ENTRY = ["work_log_id", "employee_id", "project_id", "work_date", "work_hours"]
 
 
-def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_completeness(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count each project's entries, and how many of them name an employee, a date and hours."""
     columns = "employee_id", "work_date", "work_hours"
     filled = (F.count(name).alias(f"with_{name}") for name in columns)
-    projects = read_table(spark, data_dir, "work_logs").groupBy("project_id")
+    projects = _logs(spark, data_dir, store).groupBy("project_id")
     return projects.agg(F.count("*").alias("entries"), *filled)
 
 
-def incomplete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_entries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the hours that no payroll can pay out, because an employee, date or flag is missing."""
     needed = ("employee_id", "work_date", "required_review", "is_paid")
     missing = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in needed))
-    unpaid = read_table(spark, data_dir, "work_logs").where(~F.col("is_paid").eqNullSafe(True))
+    unpaid = _logs(spark, data_dir, store).where(~F.col("is_paid").eqNullSafe(True))
     entries = unpaid.select(*_ENTRY, missing.alias("missing"))
     return entries.where(F.col("work_hours").isNotNull() & F.col("missing").isNotNull())
 
@@ -34,34 +39,35 @@ def review_queue(
     data_dir: str,
     first_day: date = payroll.FIRST_DAY,
     last_day: date = payroll.LAST_DAY,
+    store: str | None = None,
 ) -> DataFrame:
     """List the unpaid entries of a pay period that are held back until someone reviews them."""
     is_held = F.col("required_review") & ~F.col("is_paid")
-    logs = read_table(spark, data_dir, "work_logs")
+    logs = _logs(spark, data_dir, store)
     return logs.where(F.col("work_date").between(first_day, last_day) & is_held).select(*_ENTRY)
 
 
 def future_entries(
-    spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY
+    spark: SparkSession, data_dir: str, today: date | None = EXTRACT_DAY, store: str | None = None
 ) -> DataFrame:
     """List the entries for days that have not come; ``today=None`` means the current date."""
-    logs = read_table(spark, data_dir, "work_logs")
+    logs = _logs(spark, data_dir, store)
     return logs.where(F.col("work_date") > day_or_today(today)).select(*_ENTRY)
 
 
-def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_entries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the entries made more than a week after the work, with the days they were overdue."""
     due = F.date_add("work_date", timesheets.REVIEW_DAYS)
     overdue = F.datediff(F.col("created_at").cast("date"), due).alias("days_overdue")
-    entries = read_table(spark, data_dir, "work_logs").select(*_ENTRY, overdue)
+    entries = _logs(spark, data_dir, store).select(*_ENTRY, overdue)
     return entries.where(F.col("days_overdue") > 0)
 
 
-def overbooked_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def overbooked_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the days on which an employee's entries add up to more hours than a day has."""
     day = ["employee_id", "work_date"]
     return (
-        read_table(spark, data_dir, "work_logs")
+        _logs(spark, data_dir, store)
         .dropna(subset=day)
         .groupBy(*day)
         .agg(F.sum("work_hours").alias("hours"), F.count("*").alias("entries"))
@@ -69,18 +75,30 @@ def overbooked_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def requested_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_rate_changes(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """List the percentage changes that the well-formed calls ask for, without applying them."""
-    write_calls = read_table(spark, data_dir, "write_calls")
-    steps = rates.percent_steps(arguments.read_distinct(write_calls, arguments.UPDATE_RATES))
+    steps = rates.percent_steps(_pending(spark, data_dir, store, arguments.UPDATE_RATES))
     return steps.select("call_id", "position", "employee_id", F.col("amount").alias("percent"))
 
 
-def repeated_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_closings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the projects that several different calls ask to close."""
     return (
-        arguments.read_distinct(read_table(spark, data_dir, "write_calls"), arguments.CLOSE_PROJECT)
+        _pending(spark, data_dir, store, arguments.CLOSE_PROJECT)
         .groupBy("project_id")
         .agg(F.count("*").alias("calls"), F.min("call_id").alias("first_call"))
         .where(F.col("project_id").isNotNull() & (F.col("calls") > 1))
     )
+
+
+def _logs(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return tables.current(spark, data_dir, store, tables.WORK_LOGS)[0]
+
+
+def _pending(spark: SparkSession, data_dir: str, store: str | None, kind: str) -> DataFrame:
+    delivered = read_table(spark, data_dir, "write_calls")
+    if store is not None and calls.HANDLED_CALLS in (office := Namespace(spark, store)):
+        delivered = calls.pending(office, delivered, kind)
+    return arguments.read_distinct(delivered, kind)

@@ -1,75 +1,75 @@
-"""Follow-up questions about employees, projects and hours, each over a folder of raw tables."""
+"""Follow-up questions about employees, projects and hours: raw, or as ``store`` has them now."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import rounded_mean
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.tables import read_table
-from tallyhouse.staff import payroll, routines
+from tallyhouse.staff import payroll, routines, timesheets
+from tallyhouse.staff.tables import EMPLOYEES, PROJECTS, WORK_LOGS, current
 
 
-def rate_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_list(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the employees from the highest rate down, with those who lack a rate on top."""
     order = F.col("rate").desc_nulls_first(), F.col("full_name").asc_nulls_last(), "employee_id"
-    return read_table(spark, data_dir, "employees").drop("email").orderBy(*order)
+    return _employees(spark, data_dir, store).drop("email", "step").orderBy(*order)
 
 
-def below_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def below_mean_rates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the employees whom an indexation would favour, and how far below the mean they are."""
-    employees = read_table(spark, data_dir, "employees")
+    employees = _employees(spark, data_dir, store)
     mean = employees.select(rounded_mean(F.col("rate")).cast("bigint")).scalar()
     gaps = employees.select("employee_id", "rate", (mean - F.col("rate")).alias("shortfall"))
     return gaps.where(F.col("shortfall") > 0)
 
 
-def rates_after_raise(spark: SparkSession, data_dir: str, percent: int = 3) -> DataFrame:
+def rates_after_raise(
+    spark: SparkSession, data_dir: str, percent: int = 3, store: str | None = None
+) -> DataFrame:
     """Show every rate after a flat raise, through the routine that SQL users call."""
-    employees = read_table(spark, data_dir, "employees")
+    employees = _employees(spark, data_dir, store)
     spark.sql(routines.SCALE_BY_PERCENT)
     raised = F.call_function("scale_by_percent", F.col("rate"), F.lit(percent))
     return employees.select("employee_id", "rate", raised.alias("raised_rate"))
 
 
-def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def mailing_list(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write out ``Name <address>`` for each employee who can be sent a pay slip."""
-    reachable = read_table(spark, data_dir, "employees").where(F.col("email").isNotNull())
+    reachable = _employees(spark, data_dir, store).where(F.col("email").isNotNull())
     recipient = F.concat_ws(" ", "full_name", F.concat(F.lit("<"), "email", F.lit(">")))
     return reachable.select("employee_id", recipient.alias("recipient"))
 
 
-def mail_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_domains(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the employees per mail domain, to spot pay slips that would leave the company."""
     domain = F.split_part("email", F.lit("@"), F.lit(2)).alias("domain")
-    employees = read_table(spark, data_dir, "employees")
+    employees = _employees(spark, data_dir, store)
     return employees.groupBy(domain).agg(F.count("*").alias("employees"))
 
 
-def working_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def working_spans(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give each employee's first and last logged day; both are null for someone with no entries."""
-    spans = (
-        read_table(spark, data_dir, "work_logs")
-        .groupBy("employee_id")
-        .agg(F.min("work_date").alias("first_day"), F.max("work_date").alias("last_day"))
+    logs, employees = current(spark, data_dir, store, WORK_LOGS, EMPLOYEES)
+    spans = logs.groupBy("employee_id").agg(
+        F.min("work_date").alias("first_day"), F.max("work_date").alias("last_day")
     )
-    employees = read_table(spark, data_dir, "employees").select("employee_id", "full_name")
-    return employees.join(spans, "employee_id", "left")
+    return employees.select("employee_id", "full_name").join(spans, "employee_id", "left")
 
 
-def unpaid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpaid_hours(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Sum each employee's unpaid hours of all time: those ready to pay and those under review."""
     hours, is_held = F.col("work_hours"), F.col("required_review")
-    unpaid = read_table(spark, data_dir, "work_logs").where(~F.col("is_paid"))
+    unpaid = _logs(spark, data_dir, store).where(~F.col("is_paid"))
     return unpaid.groupBy("employee_id").agg(
         F.sum(F.when(~is_held, hours)).alias("payable_hours"),
         F.sum(F.when(is_held, hours)).alias("held_hours"),
     )
 
 
-def monthly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_overtime(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give for each month how many people logged hours beyond the norm, and how many hours."""
     worked = (
-        read_table(spark, data_dir, "work_logs")
+        _logs(spark, data_dir, store)
         .dropna(subset=["employee_id", "work_date"])
         .groupBy(F.trunc("work_date", "month").alias("work_month"), "employee_id")
         .agg(F.greatest(F.sum("work_hours") - payroll.NORMAL_HOURS, F.lit(0)).alias("extra"))
@@ -81,19 +81,22 @@ def monthly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def project_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_budgets(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Compare each project's estimate with its logged hours, and cost them at current rates."""
-    efforts = (
-        read_table(spark, data_dir, "work_logs")
-        .groupBy("project_id", "employee_id")
-        .agg(F.sum("work_hours").alias("hours"))
-    )
-    rates = read_table(spark, data_dir, "employees").select("employee_id", "rate")
+    logs, employees, projects = current(spark, data_dir, store, WORK_LOGS, EMPLOYEES, PROJECTS)
+    rates = employees.select("employee_id", "rate")
     spent = (
-        lookup(efforts, rates, "employee_id", "left")
+        lookup(timesheets.hours_per_worker(logs), rates, "employee_id", "left")
         .groupBy("project_id")
         .agg(F.sum("hours").alias("hours"), F.sum(F.col("hours") * F.col("rate")).alias("cost"))
     )
     hours_left = F.col("estimated_time") - F.coalesce("hours", F.lit(0))
-    projects = read_table(spark, data_dir, "projects")
     return projects.join(spent, "project_id", "left").withColumn("hours_left", hours_left)
+
+
+def _logs(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return current(spark, data_dir, store, WORK_LOGS)[0]
+
+
+def _employees(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return current(spark, data_dir, store, EMPLOYEES)[0]

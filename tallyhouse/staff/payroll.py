@@ -1,4 +1,4 @@
-"""Reports on logged hours: pay for a period, and the workers of each project.
+"""Logged hours: paying and archiving them, where they stand, and the workers of each project.
 
 Hours are summed per employee before any join. Entries whose employee is missing or unknown are
 kept, together, under a null ``employee_id``.
@@ -14,7 +14,7 @@ from tallyhouse.operators.changes import update_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.namespace import Namespace, Write
-from tallyhouse.staff.tables import EMPLOYEES, PAY_SLIPS, WORK_LOGS
+from tallyhouse.staff.tables import EMPLOYEES, PAID_ARCHIVE, PAY_SLIPS, WORK_LOGS
 
 # Hours beyond the norm earn this multiple of the rate on top of their ordinary pay.
 NORMAL_HOURS = 160
@@ -23,6 +23,9 @@ WORKERS_LISTED = 3
 # The pay period that the entry points take unless they are given another.
 FIRST_DAY, LAST_DAY = date(2023, 10, 1), date(2023, 11, 1)
 
+# The loads of the stored work log whose paid entries are all in the archive.
+_ARCHIVED_LOADS = f"loads in {PAID_ARCHIVE.name}"
+
 
 def payroll(
     work_logs: DataFrame,
@@ -52,8 +55,10 @@ def payout_writes(office: Namespace, first_day: date, last_day: date) -> list[Wr
     """Return the writes of a period's pay slips, and of the paid flags on the entries behind them.
 
     An entry stays open if it earns nothing: it has no hours, or no known employee with a rate.
+    Only the months of the period are read and rewritten.
     """
-    logs, employees = office.read(WORK_LOGS), office.read(EMPLOYEES)
+    months = WORK_LOGS.periods_between(office, F.lit(first_day), F.lit(last_day))
+    logs, employees = office.read(WORK_LOGS, months), office.read(EMPLOYEES)
     slips = payroll(logs, employees, first_day, last_day).dropna(subset="salary")
     rated = lookup(logs, employees.select("employee_id", "rate"), "employee_id", "left")
     has_earned = F.col("rate").isNotNull() & F.col("work_hours").isNotNull()
@@ -61,7 +66,54 @@ def payout_writes(office: Namespace, first_day: date, last_day: date) -> list[Wr
         rated, _is_due(first_day, last_day) & has_earned, {"is_paid": F.lit(True)}
     )
     period = {"first_day": F.lit(first_day), "last_day": F.lit(last_day)}
-    return [PAY_SLIPS.append(slips.withColumns(period)), WORK_LOGS.replace(flagged)]
+    return [
+        PAY_SLIPS.append(slips.withColumns(period)),
+        WORK_LOGS.replace_partitions(flagged, months),
+    ]
+
+
+def archive_paid(office: Namespace, raw_logs: DataFrame) -> None:
+    """Append to the archive the paid entries that it lacks: stored ones, or without any raw ones.
+
+    Of a stored log, only the months that have changed since the last time are compared.
+    """
+    office.create(PAID_ARCHIVE)
+    logs, months = raw_logs, None
+    if WORK_LOGS in office:
+        months = office.partitions(WORK_LOGS, ignoring=set(office.marks.get(_ARCHIVED_LOADS, ())))
+        logs = office.read(WORK_LOGS, months)
+    new = logs.where("is_paid").join(office.read(PAID_ARCHIVE, months), "work_log_id", "left_anti")
+    office.publish(PAID_ARCHIVE.append(new), marks={_ARCHIVED_LOADS: office.loads(WORK_LOGS)})
+
+
+def awaits_review() -> Column:
+    """Tell whether an entry is flagged for review and not known to be paid."""
+    return F.col("required_review") & ~F.col("is_paid").eqNullSafe(True)
+
+
+def hour_states(work_logs: DataFrame, employees: DataFrame) -> DataFrame:
+    """Count each employee's entries and hours by ``state``, the entries from calls also apart.
+
+    An entry is ``archived`` once it is paid, else in ``review`` if it is flagged, else ``payable``
+    if a payout of its day would pay it, and else ``blocked`` by a missing value.
+    """
+    is_complete = F.col("work_date").isNotNull() & F.col("work_hours").isNotNull()
+    state = (
+        F.when(F.col("is_paid"), "archived")
+        .when(F.col("required_review"), "review")
+        .when(_is_open() & is_complete, "payable")
+        .otherwise("blocked")
+    )
+    logged = work_logs.groupBy("employee_id", state.alias("state")).agg(
+        F.count("*").alias("entries"),
+        F.count("call_id").alias("new_entries"),
+        F.coalesce(F.sum("work_hours"), F.lit(0)).alias("hours"),
+    )
+    rated = logged.join(employees.select("employee_id", "rate"), "employee_id", "left")
+    earns_nothing = (F.col("state") == "payable") & F.col("rate").isNull()
+    settled = update_rows(rated, earns_nothing, {"state": F.lit("blocked")})
+    totals = (F.sum(name).alias(name) for name in ("entries", "new_entries", "hours"))
+    return settled.groupBy("employee_id", "state").agg(*totals)
 
 
 def project_workers(
@@ -98,6 +150,9 @@ def project_workers(
     return ranked.select(project, "place", "employee_id", "full_name", hours, "entries")
 
 
+def _is_open() -> Column:
+    return ~F.col("is_paid") & ~F.col("required_review")
+
+
 def _is_due(first_day: date, last_day: date) -> Column:
-    is_open = ~F.col("is_paid") & ~F.col("required_review")
-    return is_open & F.col("work_date").between(first_day, last_day)
+    return _is_open() & F.col("work_date").between(first_day, last_day)

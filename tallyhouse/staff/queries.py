@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import unseen_rows
+from tallyhouse.operators.joins import measured
 from tallyhouse.plans import period_close as period_close_job
+from tallyhouse.plans import timesheet_cycle as timesheet_cycle_job
 from tallyhouse.sources.calls import HANDLED_CALLS
 from tallyhouse.sources.namespace import Namespace, current_tables
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table
-from tallyhouse.staff import arguments, preview, rates, routines, tables, timesheets
+from tallyhouse.staff import arguments, preview, rate_periods, rates, routines, tables, timesheets
 from tallyhouse.staff import payroll as pay
 
 
@@ -169,11 +171,48 @@ def mark_paid(
 
 def archive_paid(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Append the paid entries that are not archived yet to the archive, and return it."""
-    office, archive = Namespace(spark, store), tables.PAID_ARCHIVE
-    office.create(archive)
-    paid = read_table(spark, data_dir, "work_logs").where("is_paid")
-    office.publish(archive.append(paid.join(office.read(archive), "work_log_id", "left_anti")))
-    return office.read(archive)
+    office = Namespace(spark, store)
+    pay.archive_paid(office, read_table(spark, data_dir, "work_logs"))
+    return office.read(tables.PAID_ARCHIVE)
+
+
+def timesheet_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2023, 12, 1),
+    last_day: date = date(2023, 12, 31),
+    store: str | None = None,
+) -> DataFrame:
+    """Log new entries, pay a period, archive what is paid, and tell where every hour stands."""
+    return timesheet_cycle_job.run(Namespace(spark, store), data_dir, first_day, last_day)
+
+
+def historic_cost(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cost every project's hours at the rates in force on the days worked.
+
+    New rate changes and entries are applied first. The periods in which each rate was valid are
+    stored together with the costs.
+    """
+    office, delivered = _timesheet_office(spark, data_dir, store), _calls(spark, data_dir)
+    rates.open_tables(office, read_table(spark, data_dir, "employees"))
+    changes = rates.update_writes(office, delivered)
+    office.publish(*changes, *timesheets.entry_writes(office, delivered))
+    periods = measured(rate_periods.from_history(office.read(tables.RATE_HISTORY)))
+    costs = rate_periods.project_costs(office.read(tables.WORK_LOGS), periods)
+    office.publish(tables.RATE_PERIODS.replace(periods), tables.PROJECT_COSTS.replace(costs))
+    return office.read(tables.PROJECT_COSTS)
+
+
+def rates_on(
+    spark: SparkSession, data_dir: str, day: date = EXTRACT_DAY, store: str | None = None
+) -> DataFrame:
+    """Give every employee's rate on a day with its period; null for those not employed by then."""
+    raw = read_table(spark, data_dir, "employees")
+    employees, history = current_tables(
+        spark, store, (tables.EMPLOYEES, raw), (tables.RATE_HISTORY, rates.opening_history(raw))
+    )
+    in_force = rate_periods.rates_on(rate_periods.from_history(history), F.lit(day))
+    return employees.select("employee_id").join(in_force, "employee_id", "left")
 
 
 def project_workers(
@@ -206,8 +245,7 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logs_and_employees(spark: SparkSession, data_dir: str, store: str | None) -> list[DataFrame]:
-    wanted = tables.WORK_LOGS, tables.EMPLOYEES
-    return current_tables(spark, store, *((x, read_table(spark, data_dir, x.name)) for x in wanted))
+    return tables.current(spark, data_dir, store, tables.WORK_LOGS, tables.EMPLOYEES)
 
 
 def _state_and_pending(

@@ -152,6 +152,47 @@ FROM work_logs
 
 ARCHIVE_PAID = "SELECT *, false AS is_disputed FROM work_logs WHERE is_paid"
 
+_ACCEPTED_ENTRIES = f"FROM ({LOG_WORK}) WHERE outcome = 'accepted'"
+
+TIMESHEET_CYCLE = f"""
+WITH entries AS (
+    FROM work_logs UNION ALL BY NAME SELECT *, false AS is_paid {_ACCEPTED_ENTRIES}
+), judged AS (
+    SELECT *, NOT is_paid AND NOT required_review AND work_date IS NOT NULL
+        AND work_hours IS NOT NULL AND rate IS NOT NULL AS is_payable
+    FROM entries LEFT JOIN employees USING (employee_id)
+)
+SELECT employee_id,
+    CASE
+        WHEN is_paid OR is_payable AND work_date BETWEEN DATE '2023-12-01' AND DATE '2023-12-31'
+            THEN 'archived'
+        WHEN required_review THEN 'review'
+        WHEN is_payable THEN 'payable'
+        ELSE 'blocked'
+    END AS state,
+    count(*) AS entries, count(call_id) AS new_entries,
+    coalesce(sum(work_hours), 0)::BIGINT AS hours
+FROM judged GROUP BY ALL
+"""
+
+HISTORIC_COST = f"""{RATE_STEPS},
+entries AS (FROM work_logs UNION ALL BY NAME {_ACCEPTED_ENTRIES}),
+costed AS (
+    SELECT project_id, work_hours::HUGEINT * (
+        SELECT rate FROM history WHERE employee_id = entries.employee_id AND from_date <= work_date
+        ORDER BY from_date DESC, step DESC LIMIT 1
+    ) AS amount
+    FROM entries
+)
+SELECT project_id, coalesce(sum(amount), 0)::DECIMAL(38, 0) AS cost,
+    count(*) - count(amount) AS uncosted
+FROM costed GROUP BY project_id
+"""
+
+RATES_ON = """
+SELECT employee_id, rate, DATE '2020-12-26' AS first_day, NULL::DATE AS last_day FROM employees
+"""
+
 COST_OF_RAISE = f"""
 SELECT pay_month, employee_id, worked_hours, {_SALARY} AS salary,
     {rounded("salary * 103", "100")}::BIGINT AS raised_salary

@@ -33,11 +33,16 @@ def open_tables(office: Namespace, employees: DataFrame) -> None:
     """Store the employees and their opening history rows, unless that was done before."""
     seeds = {EMPLOYEES: employees}
     if RATE_HISTORY not in office:
-        opening = employees.select("employee_id", "rate", F.lit(HISTORY_START).alias("from_date"))
-        seeds[RATE_HISTORY] = number_rows(opening, "history_id")
+        seeds[RATE_HISTORY] = number_rows(opening_history(employees), "history_id")
     office.create(*calls.CALL_TABLES, rows=seeds)
 
 
+def opening_history(employees: DataFrame) -> DataFrame:
+    """Return the history row with which each employee's rate starts."""
+    opening = {"step": F.lit(0), "from_date": F.lit(HISTORY_START)}
+    return employees.select("employee_id", "rate").withColumns(opening)
+
+
 def update_writes(office: Namespace, write_calls: DataFrame) -> list[Write]:
     """Return the writes that apply the unhandled ``update_rates`` calls in order."""
     updates = arguments.read_pending(office, write_calls, UPDATE_RATES)

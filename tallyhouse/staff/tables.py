@@ -1,7 +1,10 @@
 """The staff office's stored tables. A ``call_id`` is that of the call that added the row."""
 
-from tallyhouse.sources.namespace import Table
-from tallyhouse.sources.tables import SCHEMAS
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.dated import DatedTable
+from tallyhouse.sources.namespace import Table, current_tables
+from tallyhouse.sources.tables import SCHEMAS, read_table
 
 # ``step`` numbers an employee's history rows from 0; here it is that of the latest one.
 EMPLOYEES = Table(
@@ -16,25 +19,39 @@ RATE_HISTORY = Table(
     serial="history_id",
     defaults={"step": 0, "call_id": None, "call_name": None},
 )
+# Both days count, and the last period of an employee has no end.
+RATE_PERIODS = Table(
+    "rate_periods", "employee_id string, rate bigint, first_day date, last_day date"
+)
+PROJECT_COSTS = Table("project_costs", "project_id string, cost decimal(38,0), uncosted bigint")
 INDEXATIONS = Table(
     "indexations",
     "run_id string, employee_id string, old_rate bigint, raise_percent int, rate bigint",
 )
 
 PROJECTS = Table("projects", SCHEMAS["projects"])
-WORK_LOGS = Table(
+WORK_LOGS = DatedTable(
     "work_logs",
     f"{SCHEMAS['work_logs']}, call_id bigint, is_bonus boolean",
     serial="work_log_id",
     defaults={"required_review": False, "is_paid": False, "call_id": None, "is_bonus": False},
+    order_by=("work_date",),
 )
 PAY_SLIPS = Table(
     "pay_slips",
     """first_day date, last_day date, employee_id string, full_name string, worked_hours bigint,
     salary bigint""",
 )
-PAID_ARCHIVE = Table(
-    "paid_entries", f"{SCHEMAS['work_logs']}, is_disputed boolean", defaults={"is_disputed": False}
+PAID_ARCHIVE = DatedTable(
+    "paid_entries",
+    f"{SCHEMAS['work_logs']}, is_disputed boolean",
+    defaults={"is_disputed": False},
+    order_by=("work_date",),
+)
+REVIEW_QUEUE = Table(
+    "review_queue",
+    """work_log_id bigint, employee_id string, project_id string, work_date date, work_hours int,
+    call_id bigint""",
 )
 ENTRY_OUTCOMES = Table(
     "entry_outcomes",
@@ -43,3 +60,10 @@ ENTRY_OUTCOMES = Table(
     partition_by=("outcome",),
 )
 CLOSING_OUTCOMES = Table("closing_outcomes", "call_id bigint, project_id string, outcome string")
+
+
+def current(
+    spark: SparkSession, data_dir: str, store: str | None, *wanted: Table
+) -> list[DataFrame]:
+    """Read employees, projects or work logs from one release of ``store``, or else the raw ones."""
+    return current_tables(spark, store, *((x, read_table(spark, data_dir, x.name)) for x in wanted))

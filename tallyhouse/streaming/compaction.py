@@ -1,9 +1,14 @@
-"""Merging the small loads that a stream leaves behind, so that reads do not slow batch by batch."""
+"""Merging the small loads that a stream leaves behind, so that reads do not slow batch by batch.
+
+A stream keeps a note for each table: how many of its loads are dealt with, and the sizes of those
+among them that are still small. So a merge opens only the loads that came since the last one and
+those that it rewrites, however large the table is. The note decides what is merged and when, never
+which rows the table has, so it does no harm if another job has rewritten the table meanwhile.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.namespace import LOAD, Namespace, Table
 
@@ -11,21 +16,42 @@ from tallyhouse.sources.namespace import LOAD, Namespace, Table
 _LARGE_LOAD = 2**24
 
 
+def start_note(namespace: Namespace, table: Table) -> None:
+    """Leave alone whatever the table held before the stream first ran."""
+    namespace.marks.setdefault(_mark(table), {"seen": len(namespace.loads(table)), "small": {}})
+
+
 def merge_small_loads(
     namespace: Namespace, table: Table, keep: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
     """Rewrite the small loads of a table as one, with all their rows or those that ``keep`` gives.
 
-    A load takes part only if the smaller ones together match it, so a row is seldom rewritten.
+    A load takes part only if the smaller ones together match it, so a row is seldom rewritten. Each
+    of those that stay is larger than all smaller ones together, so there are few of them.
     """
-    rows = namespace.read_with_loads(table)
-    sizes = sorted((size, load) for load, size in rows.groupBy(LOAD).count().collect())
-    total, count = 0, 0
-    for number, (size, _) in enumerate(sizes, 1):
-        total += size
-        if size < _LARGE_LOAD and 2 * size <= total:
+    loads, sizes = namespace.loads(table), _small_loads(namespace, table)
+    ascending, total, count = sorted(sizes, key=sizes.get), 0, 0
+    for number, load in enumerate(ascending, 1):
+        total += sizes[load]
+        if 2 * sizes[load] <= total:
             count = number
-    if small := [load for _, load in sizes[:count]]:
-        merged = rows.where(F.col(LOAD).isin(small)).drop(LOAD)
-        kept = keep(merged) if keep else merged
-        namespace.publish(table.replace_loads(kept.hint("rebalance", *table.partition_by), small))
+    merged, staying = ascending[:count], ascending[count:]
+    note = {_mark(table): {"seen": len(loads) - count, "small": {x: sizes[x] for x in staying}}}
+    if merged:
+        rows = namespace.read_loads(table, merged).drop(LOAD)
+        namespace.publish(table.merge_loads(keep(rows) if keep else rows, merged), marks=note)
+    elif not note.items() <= namespace.marks.items():
+        namespace.publish(marks=note)
+
+
+def _small_loads(namespace: Namespace, table: Table) -> dict[str, int]:
+    """Return the rows of each small load, counting only the loads that the note lacks."""
+    loads = namespace.loads(table)
+    note = namespace.marks.get(_mark(table), {"seen": 0, "small": {}})
+    counted = namespace.read_loads(table, loads[note["seen"] :]).groupBy(LOAD).count()
+    sizes = note["small"] | dict(counted.collect())
+    return {load: sizes[load] for load in loads if sizes.get(load, _LARGE_LOAD) < _LARGE_LOAD}
+
+
+def _mark(table: Table) -> str:
+    return f"unmerged loads of {table.name}"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.food import payments, site_log, statuses
-from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Table
 from tallyhouse.streaming import runner
@@ -93,13 +92,20 @@ def track_city_sales(
     return runner.start(service, CITY_SALES.name, stream, apply_batch, every)
 
 
-def ingest_log(service: Namespace, logs: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each site event to the quarterly log, unless its ``log_id`` is there already."""
-    service.create(site_log.LOG)
+def ingest_log(
+    service: Namespace, logs: DataFrame, every: str | None = None, by_visitor: bool = False
+) -> StreamingQuery:
+    """Append each site event to the quarterly log, unless its ``log_id`` is there already.
+
+    A copy by visitor gets the same rows in the same release. With ``by_visitor``, that copy is
+    first made from the stored log if the store has none.
+    """
+    site_log.open_for_stream(service)
+    if by_visitor:
+        service.create(rows={site_log.LOG_BY_VISITOR: service.read(site_log.LOG)})
+    tables = [table for table in (site_log.LOG, site_log.LOG_BY_VISITOR) if table in service]
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        fresh = unseen_rows(batch, service.read(site_log.LOG), "log_id")
-        by_quarter = site_log.with_quarter(fresh).hint("rebalance", *site_log.QUARTER)
-        service.publish(site_log.LOG.append(by_quarter))
+        site_log.ingest(service, batch)
 
-    return runner.start(service, site_log.LOG.name, logs, apply_batch, every, [site_log.LOG])
+    return runner.start(service, site_log.LOG.name, logs, apply_batch, every, tables)

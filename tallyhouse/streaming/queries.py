@@ -4,11 +4,14 @@ Each works off the files that are there and ends, or with ``every`` keeps runnin
 Run again on the same ``store``, it resumes with the files that were added since.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.food import payments, site_log
+from tallyhouse.food import payments, site_log, visitors
 from tallyhouse.sources.namespace import Namespace
-from tallyhouse.sources.tables import read_table, stream_table
+from tallyhouse.sources.tables import EXTRACT_DAY, read_table, stream_table
 from tallyhouse.staff.tables import ENTRY_OUTCOMES
 from tallyhouse.streaming import food, staff
 
@@ -78,3 +81,21 @@ def log_ingest(
     service, logs = Namespace(spark, store), stream_table(spark, data_dir, "user_logs")
     food.ingest_log(service, logs, every).awaitTermination()
     return site_log.daily_traffic(service.read(site_log.LOG))
+
+
+def visitor_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = EXTRACT_DAY,
+    store: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep visitor lookups current, and fetch the whole trail of everyone seen since midnight.
+
+    Each batch reaches the quarterly log and the copy by visitor together. While the stream runs,
+    ``food visitor-events`` on the same store sees every published batch.
+    """
+    service, logs = Namespace(spark, store), stream_table(spark, data_dir, "user_logs")
+    food.ingest_log(service, logs, every, by_visitor=True).awaitTermination()
+    recent = site_log.since_midnight(site_log.read_quarters(service, F.lit(today)), today)
+    return visitors.trails(site_log.LOG_BY_VISITOR.matching(service, recent))

@@ -35,3 +35,11 @@ SELECT event_dt::DATE AS event_day, count(DISTINCT log_id) AS events,
     count(DISTINCT visitor_uuid) AS visitors
 FROM user_logs GROUP BY ALL
 """
+
+VISITOR_LOOKUP = """
+SELECT visitor_uuid,
+    row_number() OVER (PARTITION BY visitor_uuid ORDER BY event_dt NULLS LAST, log_id) AS event_no,
+    log_id, event_name, event_dt
+FROM (SELECT DISTINCT * FROM user_logs)
+WHERE visitor_uuid IN (SELECT visitor_uuid FROM user_logs WHERE event_dt > TIMESTAMP '2023-12-31')
+"""

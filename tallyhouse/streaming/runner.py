@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.namespace import Namespace, Table
-from tallyhouse.streaming.compaction import merge_small_loads
+from tallyhouse.streaming.compaction import merge_small_loads, start_note
 
 _BATCHES_PER_MERGE = 8
 
@@ -38,6 +38,8 @@ def start(
             for table in appends_to:
                 merge_small_loads(namespace, table, (keep or {}).get(table))
 
+    for table in appends_to:
+        start_note(namespace, table)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.foreachBatch(apply_and_merge)

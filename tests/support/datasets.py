@@ -1,8 +1,9 @@
 """Folders of raw tables that both Spark and DuckDB can read, and comparison of results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from unittest import mock
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import ScratchTable
+from tallyhouse.sources.namespace import Table
 from tallyhouse.sources.tables import SCHEMAS, read_table
 
 
@@ -107,5 +109,34 @@ def count_scans(data: Dataset, entry_point: Callable[..., DataFrame], table: str
     return "".join(plans).count(f"/{table}.parquet")
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query, and return the plan that adaptive execution ended up with."""
+    result.collect()
+    return executed_plan(result).partition("== Initial Plan ==")[0]
+
+
+def files_of(store: str, *tables: Table) -> set[Path]:
+    """Return every data file that was ever written for some tables of a store."""
+    return {path for table in tables for path in Path(store, table.name).rglob("*.parquet")}
+
+
+def values_in(path: Path, column: str) -> list:
+    return pq.ParquetFile(path).read()[column].to_pylist()
+
+
+@contextmanager
+def corrupted(paths: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt some files for a while, so that only work which skips them succeeds."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"x" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def _comparable(row: Sequence) -> tuple:
     return tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)

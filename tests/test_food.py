@@ -170,6 +170,28 @@ def test_reports_on_a_store_see_its_new_orders_and_payments(given, store):
         assert sorted(data.run(entry_point, store=store).collect()) == expected
 
 
+def test_payments_are_reconciled_into_each_outcome(given):
+    costs = {1: 30, 2: 30, 3: 30, 4: 30, 5: None, 6: 30}
+    placed = [(n, NOON, *[None] * 5, cost and Decimal(cost)) for n, cost in costs.items()]
+    sums = [(1, 10), (1, 20), (2, 10), (3, 30), (5, 30), (6, 30), (6, None), (9, 7), (None, 8)]
+    paid = [(order, 2, NOON, n, x and Decimal(x)) for n, (order, x) in enumerate(sums)]
+    again = 1, NOON, "add_payment", '{"order_id": 3, "payment_sum": 30}'
+    data = given(food_orders=placed, order_statuses=paid + paid[:1], write_calls=[again] * 2)
+    assert_same_rows(
+        data.run(queries.payment_reconcile).collect(),
+        [
+            (1, 2, 30, 30, 0, "settled"),
+            (2, 1, 10, 30, -20, "underpaid"),
+            (3, 2, 60, 30, 30, "overpaid"),
+            (4, 0, 0, 30, -30, "unpaid"),
+            (5, 1, 30, None, None, "unclear"),
+            (6, 2, 30, 30, 0, "unclear"),
+            (9, 1, 7, None, None, "unknown_order"),
+            (None, 1, 8, None, None, "unknown_order"),
+        ],
+    )
+
+
 def test_the_whole_job_survives_a_stop_and_stores_what_reports_give(usual, store, stop_at_release):
     stop_at_release(4, after=True)
     with pytest.raises(InterruptedError):
@@ -239,7 +261,7 @@ def test_traffic_counts_a_repeated_delivery_once_and_new_rows_on_refresh(given,
     ("entry_point", "option", "copy", "table"),
     [
         (queries.visitor_events, "visitor", site_log.LOG_BY_VISITOR, "user_logs"),
-        (insights.order_history, "user_id", insights.ORDERS_BY_USER, "food_orders"),
+        (insights.order_history, "user_id", orders.ORDERS_BY_USER, "food_orders"),
     ],
 )
 def test_a_lookup_opens_one_sorted_bucket_and_sees_a_refresh(
@@ -274,7 +296,7 @@ def test_a_trail_is_numbered_across_its_slices(given):
     ids = [9, 2, 3, 1, 5, 2**40]
     data = given(user_logs=[(id_, "v", None, str(n), times[n]) for n, id_ in enumerate(ids)])
     trail = visitors.trails(data.table("user_logs")).collect()
-    assert sorted(row[1:3] for row in trail) == [(n + 1, str(n)) for n in range(6)]
+    assert sorted(row[1:4] for row in trail) == [(n + 1, ids[n], str(n)) for n in range(6)]
 
 
 def test_a_visit_ends_after_more_than_half_an_hour_and_takes_steps_in_order(given, store):

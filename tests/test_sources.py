@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.sources import strict_csv
 from tallyhouse.sources.namespace import Namespace, Table
-from tallyhouse.streaming.compaction import merge_small_loads
-from tests.support.datasets import assert_same_rows
+from tallyhouse.streaming.compaction import merge_small_loads, start_note
+from tests.support.datasets import assert_same_rows, corrupted, files_of
 
 NOTES = Table("notes", "id bigint, text string", serial="id", defaults={"text": "blank"})
 TALLIES = Table("tallies", "id bigint, shelf int", partition_by=("shelf",))
@@ -101,6 +101,31 @@ def test_merging_takes_small_loads_and_leaves_a_large_one_alone(spark, store):
     assert ids(namespace, NOTES) == [*range(17), *range(100, 1000)]
 
 
+def test_merging_never_opens_what_the_table_held_before_the_stream(spark, store):
+    namespace = Namespace(spark, store)
+    namespace.publish(NOTES.append(spark.range(1)))
+    start_note(namespace, NOTES)
+    with corrupted(files_of(store, NOTES)):
+        for number in range(1, 5):
+            namespace.publish(NOTES.append(spark.range(number, number + 1, 1, 1)))
+            namespace = Namespace(spark, store)
+            merge_small_loads(namespace, NOTES)
+    assert len(namespace.loads(NOTES)) == 2 and ids(namespace, NOTES) == list(range(5))
+
+
+def test_merging_goes_on_after_another_job_has_rewritten_the_table(spark, store):
+    namespace = Namespace(spark, store)
+    for start, stop in ((0, 9), (9, 12), (12, 13)):
+        namespace.publish(NOTES.append(spark.range(start, stop, 1, 1)))
+    merge_small_loads(namespace, NOTES)
+    namespace.compact(NOTES)
+    merge_small_loads(namespace, NOTES)
+    for number in (13, 14):
+        namespace.publish(NOTES.append(spark.range(number, number + 1, 1, 1)))
+    merge_small_loads(namespace, NOTES)
+    assert len(namespace.loads(NOTES)) == 2 and ids(namespace, NOTES) == list(range(15))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import UUID
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,16 +13,18 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import cli
 from tallyhouse.food import site_log
+from tallyhouse.sources.calls import HANDLED_CALLS
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.streaming import food, queries, queries_sql, runner, staff
+from tallyhouse.streaming import compaction, food, queries, queries_sql, runner, staff
 from tests.support.awkward import Tables
-from tests.support.datasets import add_file
+from tests.support.datasets import add_file, corrupted
 
 STREAMED_TABLE = {
     queries.order_status: "order_statuses",
     queries.city_sales: "food_orders",
     queries.log_ingest: "user_logs",
+    queries.visitor_lookup: "user_logs",
 }
 
 
@@ -121,6 +124,38 @@ def test_many_log_batches_leave_few_files_and_the_old_ones_alone(given, store):
     assert rows_ever_written(store, site_log.LOG) == 1020 + 16
 
 
+@pytest.mark.parametrize(
+    ("entry_point", "call_name", "arguments"),
+    [
+        (queries.log_work, "log_work", {"work_hours": 8}),
+        (queries.rate_history, "save_employee", {"employee_id": str(UUID(int=1)), "rate": 900}),
+        (queries.add_payments, "add_payment", {"order_id": 1, "payment_sum": 5}),
+        (queries.visitor_lookup, None, None),
+    ],
+)
+def test_a_merging_batch_opens_no_file_of_an_old_large_load(
+    given, store, monkeypatch, entry_point, call_name, arguments
+):
+    monkeypatch.setattr(runner, "_BATCHES_PER_MERGE", 2)
+    monkeypatch.setattr(compaction, "_LARGE_LOAD", 20)
+    streamed = STREAMED_TABLE.get(entry_point, "write_calls")
+
+    def deliver(ids, time):
+        details = (time, call_name, json.dumps(arguments)) if call_name else ("v", None, None, time)
+        add_file(data.folder, streamed, [(id_, *details) for id_ in ids])
+        return data.run(entry_point, store=store)
+
+    data = given(projects=[], order_statuses=[(1, 1)])
+    for first in (0, 20, 40):
+        deliver(range(first, first + 20), datetime(2022, 1, 1))
+    with corrupted(Path(store).rglob("*.parquet")):
+        deliver([60], datetime(2024, 1, 1))
+        result = deliver([60, 61], datetime(2024, 1, 1))
+    assert result.count() == 62
+    namespace = Namespace(data.spark, store)
+    assert len(namespace.loads(HANDLED_CALLS if call_name else site_log.LOG_BY_VISITOR)) == 3 + 1
+
+
 def test_a_running_stream_takes_up_new_files_batch_by_batch(given, store):
     def order(order_id):
         return order_id, datetime(2023, 1, 1), None, None, 7, None, None, Decimal(10)
