@@ -80,20 +80,26 @@ def shop_writes(parsed: DataFrame) -> list[Write]:
         colour_key=colours(cars),
         customer_key=buyers(parsed),
     )
-    sales = parsed.select(*SALE).distinct()
-    for dimension, on in ((colour, "colour"), (model, CAR), (customer, "phone")):
-        sales = lookup(sales, dimension, on)
-    fact = sales.select("model_key", "colour_key", "customer_key", "price", "discount", "sale_date")
     return [
         COUNTRIES.replace(country),
         BRANDS.replace(lookup(brand, country, "origin")),
         MODELS.replace(lookup(model, brand, "brand")),
         COLOURS.replace(colour),
         CUSTOMERS.replace(customer),
-        SALES.replace(number_rows(fact, "sale_key")),
+        SALES.replace(number_rows(keyed_sales(parsed, colour, model, customer), "sale_key")),
     ]
 
 
+def keyed_sales(
+    parsed: DataFrame, colour: DataFrame, model: DataFrame, customer: DataFrame
+) -> DataFrame:
+    """Swap the texts of the distinct sales for the keys of all dimension rows that they match."""
+    sales = parsed.select(*SALE).distinct()
+    for dimension, on in ((colour, "colour"), (model, CAR), (customer, "phone")):
+        sales = lookup(sales, dimension, on)
+    return sales.select("model_key", "colour_key", "customer_key", "price", "discount", "sale_date")
+
+
 def resolved_sales(shop: Namespace) -> DataFrame:
     """Return the stored fact with the values of all its dimensions."""
     sales = lookup(sold_models(shop), shop.read(COLOURS), "colour_key")

@@ -25,6 +25,20 @@ def full_run(
     return car_shop.run(spark, delivery_dir, store, header)
 
 
+def incremental_load(
+    spark: SparkSession, data_dir: str, delivery_dir: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Take delivered sale records into the stored tables, keeping all keys, and renew the reports.
+
+    The records are the ``copy_car_sale`` calls in the ``write_calls`` of ``delivery_dir``, by
+    default the data folder. ``store`` may be one that a full run filled; a fresh one is first
+    loaded from the raw sales. Returns each brand's sales after the first load and now.
+    """
+    delivered = read_table(spark, delivery_dir or data_dir, "write_calls")
+    shop = Namespace(spark, store and f"{store}/shop")
+    return car_shop.run_follow_up(shop, _raw(spark, data_dir), delivered)
+
+
 def csv_load(
     spark: SparkSession, delivery_dir: str, store: str, header: str | None = None
 ) -> DataFrame:

@@ -38,11 +38,16 @@ def load_delivery(staging: Namespace, folder: str, header: str | None = None) ->
 def load_calls(staging: Namespace, write_calls: DataFrame) -> None:
     """Stage the CSV record of each new ``copy_car_sale`` call, or quarantine it if it is bad."""
     staging.create(STAGED_CALLS, *calls.CALL_TABLES)
-    records = calls.pending(staging, write_calls, _CALL_NAME)
-    vetted = materialise(strict_csv.parse_records(records, "args", CALLED_RECORD))
+    vetted = read_pending(staging, write_calls)
     staging.publish(STAGED_CALLS.append(calls.accepted(vetted)), *calls.receipts(vetted))
 
 
+def read_pending(namespace: Namespace, write_calls: DataFrame) -> DataFrame:
+    """Parse the record of each unhandled ``copy_car_sale`` call, with a ``reason`` if it is bad."""
+    records = calls.pending(namespace, write_calls, _CALL_NAME)
+    return materialise(strict_csv.parse_records(records, "args", CALLED_RECORD))
+
+
 def call_outcomes(staging: Namespace) -> DataFrame:
     """Return every handled ``copy_car_sale`` call, whether it was ``accepted``, and its values."""
     staged = staging.read(STAGED_CALLS).withColumn("accepted", F.lit(True))

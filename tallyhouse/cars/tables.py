@@ -9,12 +9,14 @@ STAGED_CALLS = Table("staged_calls", f"call_id bigint, {SCHEMAS['car_sales_raw']
 QUARANTINE = Table("quarantine", f"{SCHEMAS['car_sales_raw']}, reason string")
 FULLY_DISCOUNTED = Table("fully_discounted_sales", SCHEMAS["car_sales_raw"])
 
-COUNTRIES = Table("countries", "origin_key bigint, origin string")
-BRANDS = Table("brands", "brand_key bigint, brand string, origin_key bigint")
+COUNTRIES = Table("countries", "origin_key bigint, origin string", serial="origin_key")
+BRANDS = Table("brands", "brand_key bigint, brand string, origin_key bigint", serial="brand_key")
 MODELS = Table(
-    "models", "model_key bigint, brand_key bigint, model string, gasoline_consumption decimal(4,2)"
+    "models",
+    "model_key bigint, brand_key bigint, model string, gasoline_consumption decimal(4,2)",
+    serial="model_key",
 )
-COLOURS = Table("colours", "colour_key bigint, colour string")
+COLOURS = Table("colours", "colour_key bigint, colour string", serial="colour_key")
 CUSTOMERS = Table(
     "customers",
     "customer_key bigint, first_name string, last_name string, phone string, delivery int",
@@ -25,6 +27,7 @@ SALES = Table(
     "sales",
     """sale_key bigint, model_key bigint, colour_key bigint, customer_key bigint,
     price decimal(9,2), discount smallint, sale_date date""",
+    serial="sale_key",
     defaults={"discount": 0},
 )
 

@@ -1,16 +1,21 @@
-"""The whole car job: CSV files, staging, six checked tables and six reports."""
+"""The whole car jobs: from CSV files, or from a follow-up delivery, to six tables and reports."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cars import normalise, parsing, reports, staging, tables
+from tallyhouse.cars import follow_up, normalise, parsing, reports, staging, tables
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.row_counts import stored_row_counts
+from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Table, Write
 
+# A whole load rebuilds the tables, so it would lose the sales and keys of a follow-up load.
+_WHOLE_LOADS, _FOLLOW_UPS = "whole loads", "follow-up loads"
+_FIRST_ADDED_SALE = "first sale key of the follow-up loads"
+
 
 def run(spark: SparkSession, delivery_dir: str, store: str, header: str | None = None) -> DataFrame:
     """Load a CSV delivery, rebuild the shop's tables and reports, and count the stored rows.
@@ -25,9 +30,44 @@ def run(spark: SparkSession, delivery_dir: str, store: str, header: str | None =
     return stored_row_counts(shop, [*tables.SHOP_TABLES, tables.QUARANTINE])
 
 
+def run_follow_up(shop: Namespace, raw_sales: DataFrame, write_calls: DataFrame) -> DataFrame:
+    """Add the sales that new calls deliver, refresh the reports, and count each brand's sales.
+
+    A fresh shop is first loaded from ``raw_sales``. The calls are published as handled together
+    with the six tables and the quarantine, so a rerun or a repeated delivery adds nothing.
+    """
+    if _FIRST_ADDED_SALE not in shop.marks and not shop.loads(tables.SALES):
+        publish_tables(shop, raw_sales)
+    shop.create(*calls.CALL_TABLES)
+    shop.claim(tables.SALES.name, _FOLLOW_UPS, may_follow=[_WHOLE_LOADS])
+    first_added = shop.marks.get(_FIRST_ADDED_SALE, shop.next_key(tables.SALES))
+
+    vetted = staging.read_pending(shop, write_calls)
+    records = tables.STAGED_SALES.conform(calls.accepted(vetted))
+    parsed = parsing.parse_sales(records)
+    shop.publish(
+        *follow_up.shop_writes(shop, parsed),
+        tables.QUARANTINE.append(parsing.unusable_sales(records)),
+        tables.FULLY_DISCOUNTED.append(reports.fully_discounted(parsed)),
+        *calls.receipts(vetted),
+        marks={_FIRST_ADDED_SALE: first_added},
+        check=partial(enforce, tables.SHOP_CONSTRAINTS),
+    )
+    shop.publish(*report_writes(shop))
+    return (
+        normalise.sold_models(shop)
+        .groupBy("brand")
+        .agg(
+            F.count_if(F.col("sale_key") < first_added).alias("sales_before"),
+            F.count("*").alias("sales_after"),
+        )
+    )
+
+
 def publish_tables(shop: Namespace, raw_sales: DataFrame) -> None:
     """Normalise raw records, and publish the tables if they meet their constraints."""
     shop.create(*tables.SHOP_TABLES, tables.QUARANTINE, tables.FULLY_DISCOUNTED)
+    shop.claim(tables.SALES.name, _WHOLE_LOADS)
     parsed = parsing.parse_sales(raw_sales)
     shop.publish(
         *normalise.shop_writes(parsed),
