@@ -7,20 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    alignment,
     bpe,
     cross_polytope,
+    divergence,
     exact_dedup,
     language,
+    line_dedup,
     packing,
     quality,
     secret_scan,
     simhash,
     suffix_tree,
     token_files,
+    vocabularies,
 )
 from tallyhouse.llm.corpus import in_fold, read_corpus_table
-from tallyhouse.llm.tokenising import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
-from tallyhouse.session import scratch_folder
+from tallyhouse.llm.tokenising import (
+    BYTE_VOCABULARY,
+    PIECE_VOCABULARY,
+    WORD_VOCABULARY,
+    tokenizer_file,
+)
+from tallyhouse.session import materialise, scratch_folder
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -130,3 +139,34 @@ def stored_tokens(
         F.floor(F.length("ids") / 4).alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and rate the links."""
+    a = vocabularies.byte_level(spark, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    b = vocabularies.sentence_piece(spark, tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_links", "n_links": "b_links"}
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align(read_corpus_table(spark, data_dir), a, b).select(
+        "doc_id",
+        *(F.size(column).cast("bigint").alias(name) for name, column in sizes.items()),
+        digest.alias("groups_sha256"),
+        "a_links",
+        "b_links",
+    )
+    rated = alignment.rate_links(materialise(aligned))
+    return rated.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the long lines that three or more documents share from all but the last of them."""
+    shortened = line_dedup.deduplicate(read_corpus_table(spark, data_dir))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return shortened.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for each source of a language how far off the others are, and its ten telling terms."""
+    return divergence.audit_sources(read_corpus_table(spark, data_dir))

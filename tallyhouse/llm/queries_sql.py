@@ -37,3 +37,62 @@ SELECT doc_id,
     len([x FOR x IN regexp_extract_all(whole, '[0-9a-f]+') IF length(x) >= 24]) AS n_hex
 FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)
 """
+
+_LOWERED = """translate(
+    coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+)"""
+
+DEDUPLICATED_LINES = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(written) AS line, generate_subscripts(written, 1) AS line_no,
+        regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS written,
+            string_split({_LOWERED}, chr(10)) AS lowered
+        FROM documents
+    )
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_dropped,
+    sha256(coalesce(
+        string_agg(line, chr(10) ORDER BY line_no) FILTER (coalesce(keeper, doc_id) = doc_id), ''
+    )) AS kept_sha256
+FROM lines LEFT JOIN common USING (key) GROUP BY doc_id
+"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), found AS (
+    SELECT doc_id, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT + 2 AS weight FROM found
+    GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 10
+), shares AS (
+    SELECT lang, source, term, seen,
+        1 + 1000000000 * (ifnull(seen, 0) + 2) // sum(ifnull(seen, 0) + 2) OVER own AS p,
+        1 + 1000000000 * weight // sum(weight) OVER own AS q
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*)::HUGEINT AS seen FROM found GROUP BY ALL)
+        USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, 0 AS value
+    FROM sources AS a JOIN sources AS b ON a.lang = b.lang AND a.source <> b.source
+    UNION ALL
+    SELECT a.lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // (a.p + b.p)
+    FROM shares AS a JOIN shares AS b USING (lang, term) WHERE a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE seen > 0 AND p > q
+)
+SELECT lang, source, part, item, sum(value)::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(value) DESC, item)::INT AS rank
+FROM parts GROUP BY lang, source, part, item QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -89,6 +89,13 @@ def group_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """Return the distinct keys in order, and the sums of each column for them."""
+    order = np.argsort(keys)
+    firsts = group_offsets(keys[order])[:-1]
+    return [keys[order[firsts]], *(np.add.reduceat(column[order], firsts) for column in columns)]
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into slices whose sizes add up to ``budget`` at most; a larger row stands alone."""
     offsets, start = offsets_of(sizes), 0

@@ -21,9 +21,10 @@ from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.tasks import PerWorker
 from tallyhouse.llm.words import translate
 
-# The vocabularies that the entry points use: one with word ends, and one that keeps every byte.
+# The vocabularies that the entry points use: with word ends, with every byte, and of SentencePiece.
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # The split pattern of word-level vocabularies: contractions, letters, one digit, or other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -101,13 +102,15 @@ class TextEncoder:
 
 def library_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[TextEncoder]:
     """Give each worker a ``tokenizers`` encoder that adds, cuts and pads nothing."""
-    return PerWorker(spark, _library_encoder, read_definition(tokenizer_path))
+    return PerWorker(spark, build_encoder, read_definition(tokenizer_path))
 
 
-def _library_encoder(definition_json: str) -> TextEncoder:
+def build_encoder(definition_json: str, specials_as_text: bool = False) -> TextEncoder:
+    """Build an encoder, to which the strings of special tokens may be ordinary text."""
     tokenizer, definition = Tokenizer.from_str(definition_json), json.loads(definition_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = specials_as_text
     may_join = _may_cut(definition)
 
     def encode_fragments(fragments: pa.Array) -> Ragged:

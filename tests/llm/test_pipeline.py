@@ -40,5 +40,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir):
         queries.languages,
         queries.token_round_trip,
         queries.stored_tokens,
+        queries.token_alignment,
+        queries.deduplicated_lines,
+        queries.source_divergence,
     ]
-    assert run_concurrently(spark, lambda job: job(spark, empty_dir).collect(), jobs) == [[]] * 11
+    assert run_concurrently(spark, lambda job: job(spark, empty_dir).collect(), jobs) == [[]] * 14
