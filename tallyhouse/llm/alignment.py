@@ -10,7 +10,7 @@ and an Acero hash join on document and end finds the links. Tasks count their li
 ``Table.group_by``, and Spark merges those partial counts. No text and no token is shuffled.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +19,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import with_fields
-from tallyhouse.llm.ragged import portions
+from tallyhouse.llm.ragged import Ragged, owners, portions
 from tallyhouse.llm.tasks import Batches, PerWorker, apply_kernel, struct_array
 from tallyhouse.llm.vocabularies import Vocabulary, with_leading_space
 
-_ALIGNMENT = """struct<
-    a_ids: array<int>, b_ids: array<int>, groups: string, a_links: array<int>, b_links: array<int>
->"""
+LINK_BYTES = 8
+
+_ALIGNMENT = "struct<a_ids: array<int>, b_ids: array<int>, groups: string, links: binary>"
 _PAIR = ["a_id", "b_id"]
-_LINKS_AT_ONCE = 1 << 20
+# Joining takes far more memory per byte of text than encoding does.
+_TEXT_BYTES_PER_JOIN = 1 << 18
+_LINKS_AT_ONCE = 1 << 19
 
 
 def align(docs: DataFrame, a: PerWorker[Vocabulary], b: PerWorker[Vocabulary]) -> DataFrame:
     """Add the ids that both tokenizers give each whole ``text``, and how they correspond.
 
     ``a_ids`` and ``b_ids`` are the tokens. ``groups`` spells them out group by group, as in
-    ``a1,a2|b1;a3|b2,b3``. ``a_links`` and ``b_links`` hold the two ids that end each group.
+    ``a1,a2|b1;a3|b2,b3``. ``links`` has the A id and the B id that end each group, as
+    little-endian 32-bit integers, which Spark stores far more cheaply than arrays.
 
     A text has no tokens, and so empty results, if it is null, empty or not UTF-8, or if either
     tokenizer's tokens do not add up to exactly a space and the text. Every row is aligned on its
@@ -42,8 +45,14 @@ def align(docs: DataFrame, a: PerWorker[Vocabulary], b: PerWorker[Vocabulary]) -
     per byte. Other columns pass through unless a result takes their name. An empty table gives no
     rows.
     """
+
+    def encode_and_align(texts: pa.Array) -> pa.Array:
+        a_side, b_side = (_Side.encode(texts, vocabulary.get()) for vocabulary in (a, b))
+        parts = portions(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_JOIN)
+        return pa.concat_arrays([_align(texts[x], a_side.part(x), b_side.part(x)) for x in parts])
+
     text = F.coalesce(F.try_validate_utf8("text"), F.lit(""))
-    return with_fields(docs, apply_kernel(lambda x: _align(x, a.get(), b.get()), text, _ALIGNMENT))
+    return with_fields(docs, apply_kernel(encode_and_align, text, _ALIGNMENT))
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -52,8 +61,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     ``is_best`` marks the most frequent partners of each B id, all of them in a tie. Repeated rows
     count each time. A task sends one row per pair, so a frequent token burdens no other task.
     """
-    links = aligned.select("a_links", "b_links")
-    partial = links.mapInArrow(_count_links, "a_id int, b_id int, count bigint")
+    partial = aligned.select("links").mapInArrow(_count_links, "a_id int, b_id int, count bigint")
     counts = partial.groupBy(*_PAIR).agg(F.sum("count").alias("count"))
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return counts.withColumn("is_best", F.col("count") == highest)
@@ -69,84 +77,95 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     tokens one is a suffix of the other, and a token has only as many suffixes as bytes.
     """
     counts = PerWorker.holding(aligned.sparkSession, count_pairs(aligned).toArrow())
-
-    def rate(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a_links, b_links in columns:
-            for rows, links in _link_tables(a_links, b_links):
-                yield _rate(links, rows, counts.get())
-
-    ratings = F.arrow_udf(rate, "struct<n_best: bigint, count_sum: bigint>")
-    return with_fields(aligned, ratings("a_links", "b_links"))
-
-
-def _align(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> pa.Array:
-    a_ids, b_ids = a.encode(texts), b.encode(texts)
-    is_faithful = pc.and_(_spells(texts, a_ids, a), _spells(texts, b_ids, b))
-    has_tokens = pc.and_(is_faithful, pc.not_equal(texts, ""))
-    a_ids, b_ids = (pc.if_else(has_tokens, ids, pa.scalar([], ids.type)) for ids in (a_ids, b_ids))
-
-    a_ends, b_ends = _token_ends(a_ids, a, "a_stop"), _token_ends(b_ids, b, "b_stop")
+    figures, budget = "struct<n_best: bigint, count_sum: bigint>", _LINKS_AT_ONCE * LINK_BYTES
+    ratings = apply_kernel(lambda x: _rate(x, counts.get()), F.col("links"), figures, budget)
+    return with_fields(aligned, ratings)
+
+
+class _Side(NamedTuple):
+    """One tokenizer's lists of ``ids``, with the bytes, length and decimal digits of every id."""
+
+    ids: pa.Array
+    token_bytes: pa.Array
+    lengths: pa.Array
+    decimals: pa.Array
+
+    @classmethod
+    def encode(cls, texts: pa.Array, vocabulary: Vocabulary) -> "_Side":
+        token_bytes = vocabulary.token_bytes
+        decimals = pa.array(np.arange(len(token_bytes))).cast(pa.string())
+        return cls(vocabulary.encode(texts), token_bytes, pc.binary_length(token_bytes), decimals)
+
+    def part(self, rows: slice) -> "_Side":
+        """Copy some lists, so that their offsets start at zero."""
+        return self._replace(ids=pa.concat_arrays([self.ids[rows]]))
+
+    def only(self, is_kept: pa.Array) -> "_Side":
+        """Empty the lists that are not marked."""
+        return self._replace(ids=pc.if_else(is_kept, self.ids, pa.scalar([], self.ids.type)))
+
+    def spelled(self) -> pa.Array:
+        """Join the bytes of each list's tokens."""
+        return _joined(self.token_bytes.take(pc.list_flatten(self.ids)), self.ids.offsets, b"")
+
+    def token_ends(self, stop: str) -> pa.Table:
+        """List each token's document, the offset of its end there, and the flat place after it."""
+        documents = pc.list_parent_indices(self.ids).cast(pa.int32())
+        totals = pc.cumulative_sum(self.lengths.take(pc.list_flatten(self.ids)))
+        starts = _from_zero(totals).take(self.ids.offsets)
+        ends = pc.subtract(totals, starts.take(documents))
+        places = np.arange(1, len(ends) + 1, dtype=np.int32)
+        return pa.table({"document": documents, "end": ends, stop: places})
+
+    def groups(self, stops: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Cut the flat ids at ``stops``; return each group as text, and its last id."""
+        flat = pc.list_flatten(self.ids)
+        listed = _joined(self.decimals.take(flat), _from_zero(stops), ",")
+        return listed, flat.take(pc.subtract(stops, 1))
+
+
+def _align(texts: pa.Array, a: _Side, b: _Side) -> pa.Array:
+    expected = with_leading_space(texts).cast(pa.binary())
+    is_faithful = pc.and_(pc.equal(a.spelled(), expected), pc.equal(b.spelled(), expected))
+    a, b = (side.only(pc.and_(is_faithful, pc.not_equal(texts, ""))) for side in (a, b))
+
+    a_ends, b_ends = a.token_ends("a_stop"), b.token_ends("b_stop")
     links = a_ends.join(b_ends, ["document", "end"], join_type="inner", use_threads=False)
     links = links.sort_by("a_stop")
-    documents = pa.array(np.searchsorted(links["document"], np.arange(len(texts) + 1)), pa.int32())
-    a_groups, a_links = _groups(a_ids, links["a_stop"].combine_chunks(), a)
-    b_groups, b_links = _groups(b_ids, links["b_stop"].combine_chunks(), b)
+    documents = np.searchsorted(links["document"], np.arange(len(texts) + 1))
+    a_groups, a_last = a.groups(links["a_stop"].combine_chunks())
+    b_groups, b_last = b.groups(links["b_stop"].combine_chunks())
+    pairs = Ragged(np.column_stack([a_last, b_last]).astype("<i4").ravel(), 2 * documents)
     return struct_array(
-        a_ids=a_ids,
-        b_ids=b_ids,
+        a_ids=a.ids,
+        b_ids=b.ids,
         groups=_joined(pc.binary_join_element_wise(a_groups, b_groups, "|"), documents, ";"),
-        a_links=pa.ListArray.from_arrays(documents, a_links),
-        b_links=pa.ListArray.from_arrays(documents, b_links),
+        links=pairs.to_binary().cast(pa.binary()),
     )
 
 
-def _spells(texts: pa.Array, ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """Tell for each text whether the bytes of its tokens are a space and the text."""
-    spelled = _joined(vocabulary.token_bytes.take(pc.list_flatten(ids)), ids.offsets, b"")
-    return pc.equal(spelled, with_leading_space(texts).cast(pa.binary()))
-
-
-def _token_ends(ids: pa.Array, vocabulary: Vocabulary, stop: str) -> pa.Table:
-    """List each token's document, the byte offset of its end there, and the flat place after it."""
-    lengths = pc.binary_length(vocabulary.token_bytes).take(pc.list_flatten(ids))
-    documents, totals = pc.list_parent_indices(ids).cast(pa.int32()), pc.cumulative_sum(lengths)
-    starts = _from_zero(totals).take(ids.offsets)
-    ends = pc.subtract(totals, starts.take(documents))
-    places = np.arange(1, len(ends) + 1, dtype=np.int32)
-    return pa.table({"document": documents, "end": ends, stop: places})
-
-
-def _groups(ids: pa.Array, stops: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
-    """Cut the flat ids at ``stops``; return each group as text, and its last id."""
-    flat = pc.list_flatten(ids)
-    decimals = pa.array(np.arange(len(vocabulary.token_bytes))).cast(pa.string())
-    return _joined(decimals.take(flat), _from_zero(stops), ","), flat.take(pc.subtract(stops, 1))
-
-
 def _count_links(batches: Batches) -> Batches:
     totals = []
-    for batch in batches:
-        for _, links in _link_tables(*batch.columns):
-            counted = _grouped(links, _PAIR, count=([], "count_all"))
+    for (links,) in (batch.columns for batch in batches):
+        for part in portions(pc.binary_length(links).to_numpy(), _LINKS_AT_ONCE * LINK_BYTES):
+            counted = _grouped(_link_table(links[part]), _PAIR, count=([], "count_all"))
             totals = [_grouped(pa.concat_tables([*totals, counted]), _PAIR, count=("count", "sum"))]
     for table in totals:
         yield from table.to_batches()
 
 
-def _rate(links: pa.Table, rows: int, counts: pa.Table) -> pa.Array:
-    rated = links.join(counts, _PAIR, join_type="inner", use_threads=False)
+def _rate(links: pa.Array, counts: pa.Table) -> pa.Array:
+    rated = _link_table(links).join(counts, _PAIR, join_type="inner", use_threads=False)
     sums = _grouped(rated, ["document"], n_best=("is_best", "sum"), count_sum=("count", "sum"))
-    places = pc.index_in(np.arange(rows), sums["document"].combine_chunks())
+    places = pc.index_in(np.arange(len(links)), sums["document"].combine_chunks())
     figures = {name: sums[name].combine_chunks().take(places) for name in ("n_best", "count_sum")}
     return struct_array(**{name: x.fill_null(0).cast(pa.int64()) for name, x in figures.items()})
 
 
-def _link_tables(a_links: pa.Array, b_links: pa.Array) -> Iterator[tuple[int, pa.Table]]:
-    """Yield portions of whole rows: their number, and a table of their links."""
-    for portion in portions(pc.list_value_length(a_links).to_numpy(), _LINKS_AT_ONCE):
-        a, b = a_links[portion], b_links[portion]
-        columns = pc.list_parent_indices(a), pc.list_flatten(a), pc.list_flatten(b)
-        yield len(a), pa.table([*columns], ["document", *_PAIR])
+def _link_table(links: pa.Array) -> pa.Table:
+    data, offsets = Ragged.from_arrow(links)
+    ids = data.view("<i4")
+    return pa.table([owners(offsets // LINK_BYTES), ids[::2], ids[1::2]], ["document", *_PAIR])
 
 
 def _grouped(rows: pa.Table, keys: list[str], **aggregates: tuple) -> pa.Table:
@@ -154,7 +173,7 @@ def _grouped(rows: pa.Table, keys: list[str], **aggregates: tuple) -> pa.Table:
     return grouped.rename_columns([*keys, *aggregates])
 
 
-def _joined(parts: pa.Array, offsets: pa.Array, separator: str | bytes) -> pa.Array:
+def _joined(parts: pa.Array, offsets: pa.Array | np.ndarray, separator: str | bytes) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), separator)
 
 

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.corpus import readable_text, with_fields
 from tallyhouse.llm.ragged import Ragged, find, group_offsets, offsets_of, owners
 from tallyhouse.llm.tasks import PerWorker, apply_kernel, struct_array
-from tallyhouse.llm.tokenising import TextEncoder, read_definition
+from tallyhouse.llm.tokenising import TextEncoder, allows_cuts, read_definition
 
 _NO_MERGE = np.iinfo(np.int32).max
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onwards.
@@ -151,7 +151,7 @@ class Codec:
         preparation = Tokenizer.from_str(json.dumps(definition | no_model))
         self._normalise = preparation.normalizer.normalize_str if preparation.normalizer else str
         self._split = preparation.pre_tokenizer.pre_tokenize_str
-        self._encoder = TextEncoder(definition, self._encode_fragments)
+        self._encoder = TextEncoder(allows_cuts(definition), self._encode_fragments)
 
         self._decodes_bytes = definition["decoder"] is not None
         spell = _raw_bytes if self._decodes_bytes else str.encode

@@ -147,17 +147,17 @@ def token_alignment(
     """Align each document's byte-level and SentencePiece tokens, and rate the links."""
     a = vocabularies.byte_level(spark, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     b = vocabularies.sentence_piece(spark, tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_links", "n_links": "b_links"}
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = alignment.align(read_corpus_table(spark, data_dir), a, b).select(
         "doc_id",
-        *(F.size(column).cast("bigint").alias(name) for name, column in sizes.items()),
-        digest.alias("groups_sha256"),
-        "a_links",
-        "b_links",
+        F.size("a_ids").cast("bigint").alias("n_a"),
+        F.size("b_ids").cast("bigint").alias("n_b"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+        "links",
     )
-    rated = alignment.rate_links(materialise(aligned))
-    return rated.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+    # Each group ends in exactly one link.
+    size = F.floor(F.length("links") / alignment.LINK_BYTES)
+    counts = "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "n_best", "count_sum"
+    return alignment.rate_links(materialise(aligned)).select("doc_id", *counts, "groups_sha256")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,8 @@ def read_definition(path: str) -> str:
 class TextEncoder:
     """Encodes whole texts through a function that only sees fragments not met before."""
 
-    def __init__(self, definition: dict, encode_fragments: Callable[[pa.Array], Ragged]) -> None:
-        self._may_cut = _may_cut(definition)
+    def __init__(self, may_cut: bool, encode_fragments: Callable[[pa.Array], Ragged]) -> None:
+        self._may_cut = may_cut
         self._encode_fragments = encode_fragments
         self._forget()
 
@@ -74,7 +74,7 @@ class TextEncoder:
         data, offsets = Ragged.from_arrow(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            is_cut[1:-1] = _is_cut(data[:-1], data[1:])
+            is_cut[1:-1] = cuts_between(data[:-1], data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = Ragged(data, cuts).to_binary().view(pa.large_string()).dictionary_encode()
@@ -111,7 +111,7 @@ def build_encoder(definition_json: str, specials_as_text: bool = False) -> TextE
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
-    may_join = _may_cut(definition)
+    may_join = allows_cuts(definition)
 
     def encode_fragments(fragments: pa.Array) -> Ragged:
         """Spare calls by joining fragments where they could be cut, and part the ids by offset."""
@@ -120,7 +120,7 @@ def build_encoder(definition_json: str, specials_as_text: bool = False) -> TextE
         # Composing characters can shift the library's offsets, so such fragments go alone.
         is_plain = np.array([may_join and is_normalized("NFC", text) for text in texts], bool)
         goes_on = np.arange(len(fragments)) % _FRAGMENTS_PER_CALL > 0
-        goes_on[1:] &= _is_cut(data[bounds[1:-1] - 1], data[bounds[1:-1]])
+        goes_on[1:] &= cuts_between(data[bounds[1:-1] - 1], data[bounds[1:-1]])
         goes_on[1:] &= is_plain[1:] & is_plain[:-1]
         places, ids, ends = offsets_of([*map(len, texts)]), [], np.zeros(len(bounds), np.int64)
         for first, stop in pairwise([*np.flatnonzero(~goes_on).tolist(), len(texts)]):
@@ -133,14 +133,15 @@ def build_encoder(definition_json: str, specials_as_text: bool = False) -> TextE
             ends[stop] = len(ids)
         return Ragged(np.array(ids, np.int32), ends)
 
-    return TextEncoder(definition, encode_fragments)
+    return TextEncoder(may_join, encode_fragments)
 
 
-def _is_cut(bytes_before: np.ndarray, bytes_after: np.ndarray) -> np.ndarray:
+def cuts_between(bytes_before: np.ndarray, bytes_after: np.ndarray) -> np.ndarray:
+    """Tell for pairs of neighbouring bytes whether a text is cut into fragments there."""
     return translate(bytes_before, _LEFT) & translate(bytes_after, _RIGHT) > 0
 
 
-def _may_cut(definition: dict) -> bool:
+def allows_cuts(definition: dict) -> bool:
     """Tell whether fragments are known to give the ids of the whole. If not, texts stay whole."""
 
     def steps(stage: str, members: str) -> list[dict]:

@@ -5,22 +5,27 @@ The files are read where the job is submitted, so executors need not have them.
 
 import json
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
+from tallyhouse.llm.ragged import Ragged, offsets_of
 from tallyhouse.llm.tasks import PerWorker
-from tallyhouse.llm.tokenising import build_encoder, read_definition
+from tallyhouse.llm.tokenising import TextEncoder, build_encoder, cuts_between, read_definition
 
 # A byte-level vocabulary spells these bytes as the characters of the same number, and all other
 # bytes, in order, as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # What SentencePiece writes for a space.
 _SPACE_MARK = "\u2581"
+_LINES_PER_CALL = 32
 
 
 class Vocabulary(NamedTuple):
@@ -59,19 +64,55 @@ def _byte_level(definition_json: str) -> Vocabulary:
         if number not in entries:
             entries[number] = entry.translate(hidden).encode("latin-1")
     token_bytes = pa.array([entries.get(number, b"") for number in range(max(entries) + 1)])
-    return Vocabulary(lambda x: encoder.encode(with_leading_space(x)).to_lists(), token_bytes)
+    return Vocabulary(partial(_encode, encoder), token_bytes)
 
 
 def _sentence_piece(model: bytes) -> Vocabulary:
     processor = SentencePieceProcessor(model_proto=model)
+    pieces = [_piece_bytes(processor, number) for number in range(len(processor))]
+    lengths = np.array([*map(len, pieces)])
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode_whole(texts: pa.Array) -> pa.Array:
         return pa.array(map(processor.encode, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def bytes_of(number: int) -> bytes:
-        piece = processor.id_to_piece(number)
-        if processor.is_byte(number):
-            return bytes([int(piece.strip("<>"), 16)])
-        return piece.replace(_SPACE_MARK, " ").encode()
+    def encode_fragments(fragments: pa.Array) -> Ragged:
+        """Spare calls by putting each fragment on a line of its own, and part the ids by offset."""
+        spaced = pc.replace_substring(fragments, _SPACE_MARK, " ")
+        lines = pc.binary_replace_slice(spaced, 0, 0, "\n")
+        texts, firsts = lines.to_numpy(zero_copy_only=False), range(0, len(lines), _LINES_PER_CALL)
+        calls = (processor.encode("".join(texts[x : x + _LINES_PER_CALL])) for x in firsts)
+        ids = np.fromiter(chain.from_iterable(after_space for _, *after_space in calls), np.int32)
+        feeds = np.searchsorted(offsets_of(lengths[ids]), Ragged.from_arrow(lines).offsets)
+        return Ragged(np.delete(ids, feeds[:-1]), feeds - np.arange(len(feeds)))
 
-    return Vocabulary(encode, pa.array(map(bytes_of, range(len(processor))), pa.binary()))
+    if not _allows_cuts(processor, pieces):
+        return Vocabulary(encode_whole, pa.array(pieces))
+    return Vocabulary(partial(_encode, TextEncoder(True, encode_fragments)), pa.array(pieces))
+
+
+def _encode(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
+    return encoder.encode(with_leading_space(texts)).to_lists()
+
+
+def _piece_bytes(processor: SentencePieceProcessor, number: int) -> bytes:
+    piece = processor.id_to_piece(number)
+    if processor.is_byte(number):
+        return bytes([int(piece.strip("<>"), 16)])
+    return piece.replace(_SPACE_MARK, " ").encode()
+
+
+def _allows_cuts(processor: SentencePieceProcessor, pieces: list[bytes]) -> bool:
+    """Tell whether fragments give the ids of the whole. If not, texts stay whole.
+
+    No piece may span a cut or join a line feed to anything, and the model must neither normalise
+    nor lose characters or spaces, which a text of the whole basic plane would show.
+    """
+    data, offsets = Ragged.from_arrow(pa.array(pieces))
+    cuts = 1 + np.flatnonzero(cuts_between(data[:-1], data[1:]))
+    plane = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    probe = f" e\u0301  {plane.replace(_SPACE_MARK, '')} "
+    return (
+        bool(np.isin(cuts, offsets).all())
+        and all(piece == b"\n" for piece in pieces if b"\n" in piece)
+        and b"".join(pieces[number] for number in processor.encode(probe)) == f" {probe}".encode()
+    )

@@ -1,9 +1,13 @@
+import struct
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -96,7 +100,7 @@ def test_odd_rows_and_a_text_beyond_a_portion_match_too(spread, tmp_path, plain,
 
 
 def test_the_operator_gives_ids_groups_and_links_beside_other_columns(odd, both, plain):
-    clashing = odd.withColumns(dict.fromkeys(["groups", "a_links", "n_best"], F.lit("other")))
+    clashing = odd.withColumns(dict.fromkeys(["groups", "links", "n_best"], F.lit("other")))
     rows = alignment.rate_links(materialise(alignment.align(clashing, *both))).collect()
     assert_same_rows((row[:2] for row in rows), ODD_ROWS)
     for row in rows:
@@ -104,7 +108,7 @@ def test_the_operator_gives_ids_groups_and_links_beside_other_columns(odd, both,
         assert row.groups == spell(groups) and row["a.b"] == "other" and row.n_best <= len(groups)
         for side, name in enumerate("ab"):
             assert row[f"{name}_ids"] == [number for group in groups for number in group[side]]
-            assert row[f"{name}_links"] == [group[side][-1] for group in groups]
+        assert list(struct.iter_unpack("<ii", row.links)) == [(a[-1], b[-1]) for a, b in groups]
 
 
 def test_tied_partners_are_all_best_and_one_linked_token_ends_the_other(spark, both):
@@ -121,4 +125,19 @@ def test_texts_without_tokens_alone_give_zeros(spark, both):
     # The last text is deliberately not UTF-8.
     docs = spark.sql("VALUES (string(NULL)), (''), (string(X'61FF')) AS docs(text)")
     rated = alignment.rate_links(alignment.align(docs, *both)).drop("text")
-    assert rated.collect() == [([], [], "", [], [], 0, 0)] * 3
+    assert rated.collect() == [([], [], "", b"", 0, 0)] * 3
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(min_size=1) | st.text(" \n\r\t\u2581.:(/'asTé5", min_size=1), min_size=1))
+def test_remembered_fragments_give_the_ids_of_whole_texts(both, plain, texts):
+    a, b = (vocabulary.get().encode(pa.array(texts)).to_pylist() for vocabulary in both)
+    assert a == [plain.a.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+    assert b == plain.b.encode(texts, num_threads=1)
+
+
+def test_a_model_with_a_piece_across_a_cut_gets_whole_texts(plain, monkeypatch):
+    monkeypatch.setattr(vocabularies, "_piece_bytes", lambda _, n: plain.piece(n) if n else b"a b")
+    monkeypatch.setattr(vocabularies, "TextEncoder", None)
+    vocabulary = vocabularies._sentence_piece(plain.b.serialized_model_proto())
+    assert vocabulary.encode(pa.array(TRICKY_TEXTS)).to_pylist() == plain.b.encode(TRICKY_TEXTS)
