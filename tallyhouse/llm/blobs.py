@@ -1,6 +1,7 @@
 """Integer arrays as compact binary values, for shuffles where a row per number costs too much."""
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,14 @@ _PAGE_SIZE = 1 << 14
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress integer arrays, with the bytes of equal significance side by side."""
-    header, planes = [len(arrays)], []
-    for array in arrays:
-        wide = array.astype("<u8")
-        width = (int(wide.max(initial=0)).bit_length() + 7) // 8
-        header += [len(wide), width]
-        planes.append(wide.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    return zstandard.compress(b"".join([np.array(header, "<u4").tobytes(), *planes]), 1)
+    return _compress([*map(_planes, arrays)])
+
+
+def pack_slices(columns: list[np.ndarray], bounds: np.ndarray) -> Iterator[bytes]:
+    """Yield what ``pack`` makes of each slice of some columns, with little work per slice."""
+    planes = [*map(_planes, columns)]
+    for start, stop in pairwise(bounds.tolist()):
+        yield _compress([column[:, start:stop] for column in planes])
 
 
 def unpack(blob: bytes) -> list[np.ndarray]:
@@ -59,6 +61,18 @@ def total_counts(pages: DataFrame) -> dict[str, np.ndarray]:
     return {key: np.concatenate(parts) for key, parts in totals.items()}
 
 
+def _planes(array: np.ndarray) -> np.ndarray:
+    """Return a row for each byte that the values need, the least significant first."""
+    wide = np.ascontiguousarray(array, "<i8").view("<u8")
+    width = (int(wide.max(initial=0)).bit_length() + 7) // 8
+    return np.ascontiguousarray(wide.view(np.uint8).reshape(-1, 8)[:, :width].T)
+
+
+def _compress(planes: list[np.ndarray]) -> bytes:
+    header = np.array([len(planes), *(size for x in planes for size in x.shape[::-1])], "<u4")
+    return zstandard.compress(b"".join([header.tobytes(), *(x.ravel().data for x in planes)]), 1)
+
+
 def _page_rows(key: str, numbers: list[int], pages: list[np.ndarray]) -> pa.RecordBatch:
     columns = [[key] * len(pages), pa.array(numbers, pa.int32()), [pack(page) for page in pages]]
     return pa.record_batch(columns, ["key", "page", "counts"])

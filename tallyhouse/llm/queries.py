@@ -53,17 +53,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its log10 probability, learning from all but a held-out seventh."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(2, 7)
-    model = suffix_tree.train(docs.where(~held_out))
-    train_tokens = F.lit(int(model.tree.totals[0])).cast("bigint")
-    return suffix_tree.score(docs, model).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        train_tokens.alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    scored = suffix_tree.train_and_score(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def packed_sequences(

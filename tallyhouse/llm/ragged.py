@@ -89,6 +89,18 @@ def group_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct ones of non-negative keys in order, and each key's place among them."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - bits:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys with their positions in the spare bits is several times faster than ``argsort``.
+    tagged = np.sort(keys << bits | np.arange(len(keys)))
+    bounds, places = group_offsets(tagged >> bits), np.empty(len(keys), np.int64)
+    places[tagged & (1 << bits) - 1] = owners(bounds)
+    return tagged[bounds[:-1]] >> bits, places
+
+
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """Return the distinct keys in order, and the sums of each column for them."""
     order = np.argsort(keys)

@@ -10,34 +10,80 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.blobs import pack, unpack
-from tallyhouse.llm.ragged import find, group_offsets, offsets_of, owners, row_sums
-from tallyhouse.llm.words import extend_hash
+from tallyhouse.llm.blobs import pack, pack_slices, unpack
+from tallyhouse.llm.ragged import (
+    find,
+    group_offsets,
+    number_keys,
+    offsets_of,
+    owners,
+    previous,
+    ranges,
+    row_sums,
+)
 
 # NO_WORD stands for a word unseen in training, and for whatever lies beyond a context's reach.
 NO_WORD, START, FIRST_WORD = range(3)
 
+# An odd multiplier with well-spread bits: 2**32 divided by the golden ratio.
+_SCATTER = np.uint32(0x9E3779B9)
+
+
+class Portion(NamedTuple):
+    """Some texts, whose tokens are ``codes`` into their distinct pairs of word and trunk state.
+
+    Attributes:
+        counts: For each depth, the training counts of the pairs that reach it, in that suffix.
+    """
+
+    doc_ids: np.ndarray
+    lacks_id: np.ndarray
+    is_training: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+    words: np.ndarray
+    states: np.ndarray
+    counts: list[np.ndarray]
+
+    @classmethod
+    def unpack(cls, texts: bytes, pairs: bytes) -> "Portion":
+        words, at_root, repeats, states, *deeper = unpack(pairs)
+        counts = [np.repeat(at_root, repeats), *deeper]
+        return cls(*unpack(texts), np.repeat(words, repeats), states, counts)
+
 
 class Events(NamedTuple):
-    """Tokens that leave the trunk.
+    """Tokens that leave the trunk; those of parcel ``i`` are ``offsets[i]:offsets[i + 1]``.
 
     Attributes:
-        rows: The text of each token, within its portion.
+        gaps: How many texts of its portion lie between each token's and that of the one before.
         states: Its longest state in the trunk.
         chances: Its probability in that state.
+        left_out: The same with the token itself left out of the counts; 0 unless it is to teach.
         older: Row ``d`` has the word that lies ``d + 1`` tokens before that state.
     """
 
-    rows: np.ndarray
+    offsets: np.ndarray
+    gaps: np.ndarray
     words: np.ndarray
     states: np.ndarray
     chances: np.ndarray
-    older: np.ndarray
+    left_out: np.ndarray
+    older: list[np.ndarray]
 
     @classmethod
     def unpack(cls, parcels: list[bytes]) -> "Events":
-        gaps, words, states, chances, *older = map(np.concatenate, zip(*map(unpack, parcels)))
-        return cls(np.cumsum(gaps), words, states, from_bits(chances), np.array(older))
+        opened = [*map(unpack, parcels)]
+        gaps, words, states, chances, left_out, *older = map(np.concatenate, zip(*opened))
+        offsets = offsets_of([len(columns[0]) for columns in opened])
+        return cls(offsets, gaps, words, states, from_bits(chances), from_bits(left_out), older)
+
+    def sums_by_text(self, gains: np.ndarray) -> Iterator[bytes]:
+        """Pack, for each parcel, the texts whose tokens gain anything and how much."""
+        for part in map(slice, self.offsets, self.offsets[1:]):
+            sums = np.bincount(np.cumsum(self.gaps[part]), gains[part])
+            rows = np.flatnonzero(sums)
+            yield pack(np.diff(rows, prepend=0), to_bits(sums[rows]))
 
 
 class Level(NamedTuple):
@@ -65,26 +111,42 @@ class Branches(NamedTuple):
     levels: list[Level]
 
     @classmethod
-    def grow(cls, events: Events, min_count: int, divergence: float, discount: float) -> "Branches":
-        """Grow depth by depth from tokens whose ``chances`` leave the token itself out."""
-        width = int(max(events.words.max(), events.older.max())) + 1
-        at, states, coarser = np.arange(len(events.words)), events.states, events.chances
-        levels, passed = [], []
+    def grow(
+        cls, events: Events, min_count: int, divergence: float, discount: float
+    ) -> tuple["Branches", np.ndarray]:
+        """Grow depth by depth from the tokens that teach, and return the ``gains`` of all too."""
+        width = int(max(words.max() for words in (events.words, *events.older))) + 1
+        at, states = np.arange(len(events.words)), events.states
+        chances, coarser, teaches = events.chances, events.left_out, events.left_out > 0
+        levels, passed, visits = [], [], []
         for older in events.older:
-            contexts, states, totals = _tally(states * width + older[at])
+            contexts, states, totals = _tally(states * width + older[at], teaches)
             admitted = (totals >= min_count) & (contexts % width != NO_WORD)
-            goes_on = admitted[states]
-            at, coarser, states = at[goes_on], coarser[goes_on], _ranks(admitted)[states[goes_on]]
+            goes_on = np.flatnonzero(admitted[states])
+            at, chances, coarser, teaches = (x[goes_on] for x in (at, chances, coarser, teaches))
+            states = _ranks(admitted)[states[goes_on]]
             contexts, totals = contexts[admitted], totals[admitted]
 
-            pairs, entries, counts = _tally(states * width + events.words[at])
-            types, others = np.bincount(pairs // width), counts[entries] - 1
-            spare = discount * (types[states] - (others == 0))
-            refined = (np.maximum(others - discount, 0) + spare * coarser) / (totals[states] - 1)
+            pairs, entries, counts = _tally(states * width + events.words[at], teaches)
+            count, pairs, counts = counts[entries], pairs[counts > 0], counts[counts > 0]
+            types = np.bincount(pairs // width)
+            total, spare = totals[states], discount * types[states]
+            chances = (np.maximum(count - discount, 0) + spare * chances) / total
+            spare -= discount * (count == 1)
+            refined = (np.maximum(count - 1 - discount, 0) + spare * coarser) / (total - 1)
+            ratios = np.divide(refined, coarser, out=np.ones(len(at)), where=teaches)
             levels.append(Level(contexts, pairs, counts, totals, types))
-            passed.append(np.bincount(states, np.log(refined / coarser)) >= divergence * totals)
+            passed.append(np.bincount(states, np.log(ratios)) >= divergence * totals)
+            visits.append((at, states, chances))
             coarser = refined
-        return cls(width, levels)._pruned(passed)
+
+        for depth in range(len(passed) - 1, 0, -1):
+            passed[depth - 1][levels[depth].contexts[passed[depth]] // width] = True
+        longest = events.chances.copy()
+        for stays, (at, states, chances) in zip(passed, visits):
+            is_retained = stays[states]
+            longest[at[is_retained]] = chances[is_retained]
+        return cls(width, levels)._pruned(passed), np.log10(longest / events.chances)
 
     @classmethod
     def unpack(cls, data: bytes) -> "Branches":
@@ -115,7 +177,8 @@ class Branches(NamedTuple):
 
     def gains(self, events: Events, discount: float) -> np.ndarray:
         """Return what its longest state adds to each token's log10 probability in the trunk."""
-        words, older = (np.where(x < self.width, x, NO_WORD) for x in (events.words, events.older))
+        columns = events.words, *events.older
+        words, *older = (np.where(x < self.width, x, NO_WORD) for x in columns)
         at, states, chances = np.arange(len(words)), events.states, events.chances.copy()
         for level, earliest in zip(self.levels, older):
             states = _search(level.contexts, states * self.width + earliest[at])
@@ -127,10 +190,8 @@ class Branches(NamedTuple):
         return np.log10(chances / events.chances)
 
     def _pruned(self, kept: list[np.ndarray]) -> "Branches":
-        """Keep the marked states of each level and their suffixes."""
+        """Keep the marked states of each level, which must include their suffixes."""
         width, levels = self.width, []
-        for depth in range(len(kept) - 1, 0, -1):
-            kept[depth - 1][self.levels[depth].contexts[kept[depth]] // width] = True
         for depth, (level, stays) in enumerate(zip(self.levels, kept)):
             suffixes, earliest = np.divmod(level.contexts[stays], width)
             if depth:
@@ -143,33 +204,40 @@ class Branches(NamedTuple):
 
 
 def deal(
-    portion: bytes, depths: np.ndarray, max_depth: int, shards: range
+    portion: Portion,
+    probabilities: list[np.ndarray],
+    depths: np.ndarray,
+    max_depth: int,
+    shards: range,
 ) -> Iterator[tuple[int, bytes]]:
     """Yield the packed ``Events`` of a portion for some of ``shards.stop`` shards.
 
-    A portion packs the lengths of its texts, each token's code, and for each code a word, a state
-    of the trunk and a probability. ``depths`` has the length of each such state.
+    ``probabilities`` are those of its pairs, plain and with one token left out. ``depths`` has the
+    length of each state of the trunk.
     """
-    lengths, codes, words, states, chances = unpack(portion)
-    offsets = offsets_of(lengths)
-    words, states, rows = words[codes], states[codes], owners(offsets)
+    lengths, codes, offsets = portion.lengths, portion.codes, offsets_of(portion.lengths)
+    narrow = (x.astype(np.min_scalar_type(x.max())) for x in (portion.words, portion.states))
+    (words, states), rows = (x[codes] for x in narrow), owners(offsets)
     margin = np.tile([*[NO_WORD] * max_depth, START], len(lengths))
     padded = np.insert(words, np.repeat(offsets[:-1], max_depth + 1), margin)
-    depths = depths[states]
-    places = np.arange(len(words)) + (rows + 1) * (max_depth + 1) - depths - 1
+    places = ranges(offsets_of(lengths + max_depth + 1)[1:] - lengths - 1, lengths)
+    places -= depths[states]
     first = padded[places]
-    hashes = extend_hash(states.view(np.uint64), first.view(np.uint64)) >> np.uint64(32)
-    homes = (hashes.astype(np.uint32) % shards.stop).astype(np.min_scalar_type(shards.stop))
-    is_due = np.isin(np.arange(shards.stop), shards)
-    due = np.flatnonzero(is_due[homes] & (first != NO_WORD) & (depths < max_depth))
-    due = due[np.argsort(homes[due], kind="stable")]
-    places, room = places[due], max_depth - depths[due]
+    hashes = (first.astype(np.uint32) * _SCATTER + states.astype(np.uint32)) * _SCATTER
+    homes = (hashes * np.uint64(shards.stop) >> 32).astype(np.min_scalar_type(shards.stop))
+    due = np.flatnonzero(homes % shards.step == shards.start)
+    due = due[(first[due] != NO_WORD) & (depths[states[due]] < max_depth)]
+
+    # Columns are gathered in the order of the text, which spares cache misses, and then sorted.
+    places, room, pairs = places[due], max_depth - depths[states[due]], codes[due]
     older = [np.where(back < room, padded[places - back], NO_WORD) for back in range(max_depth)]
-    columns = [words[due], states[due], chances[codes[due]], *older]
-    bounds = group_offsets(homes[due])
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        gaps = np.diff(rows[due[start:stop]], prepend=0)
-        yield int(homes[due[start]]), pack(gaps, *(column[start:stop] for column in columns))
+    chances, left_out = (to_bits(values)[pairs] for values in probabilities)
+    columns = [words[due], states[due], chances, left_out * portion.is_training[rows[due]], *older]
+    order = np.argsort(homes[due], kind="stable")
+    homes, rows = homes[due][order], rows[due][order]
+    bounds = group_offsets(homes)
+    parcels = pack_slices([rows - previous(rows, bounds), *(x[order] for x in columns)], bounds)
+    return zip(homes[bounds[:-1]].tolist(), parcels)
 
 
 def to_bits(values: np.ndarray) -> np.ndarray:
@@ -182,8 +250,10 @@ def from_bits(bits: np.ndarray) -> np.ndarray:
     return bits.astype(np.uint32).view(np.float32).astype(np.float64)
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.unique(keys, return_inverse=True, return_counts=True)
+def _tally(keys: np.ndarray, teaches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys in order, the place of each key among them, and their counts."""
+    ordered, places = number_keys(keys)
+    return ordered, places, np.bincount(places[teaches], minlength=len(ordered))
 
 
 def _ranks(is_kept: np.ndarray) -> np.ndarray:

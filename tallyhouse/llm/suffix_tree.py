@@ -9,13 +9,14 @@ discounting towards the suffix, and at the root by adding one to every count.
 The states grow with the corpus and stay distributed, in *branches* that are sharded by context.
 Contexts too common for one shard form the *trunk*, of which only the shape is broadcast. Its counts
 are sharded by the token, which puts a token's counts in all those states on one page. A shard with
-very frequent tokens is salted over several tasks. Each portion of text asks the pages about its
-distinct pairs of token and state, and then sends its tokens on to the branches with the replies.
-Trunk and branches follow the same rules, so it does not matter to a score where a state lives.
+very frequent tokens is salted over several tasks. Texts are read and split once. Each portion of
+them lists its distinct pairs of token and state; the same lists fill the pages and are answered by
+them. The portion then sends its tokens on to the branches with the replies. Trunk and branches
+follow the same rules, so it does not matter to a score where a state lives.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -24,38 +25,48 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.blobs import pack, unpack
 from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.ragged import Ragged, find, group_offsets, offsets_of, owners, previous
+from tallyhouse.llm.ragged import (
+    Ragged,
+    find,
+    group_offsets,
+    number_keys,
+    offsets_of,
+    owners,
+    previous,
+    row_sums,
+)
 from tallyhouse.llm.scratch import short_lived_shuffles, temporary_table
 from tallyhouse.llm.suffix_branches import (
     FIRST_WORD,
     NO_WORD,
     Branches,
     Events,
+    Portion,
     deal,
     from_bits,
-    to_bits,
 )
 from tallyhouse.llm.tasks import Batches, PerWorker, text_portions
 from tallyhouse.llm.words import distinct, extend_hash, lowered_words
+from tallyhouse.operators.changes import union_all
 from tallyhouse.session import ScratchTable, materialise, shuffle_partitions
 
 _ROOT = 0
 _LOW_HALF = 0xFFFFFFFF
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 4 << 20
 _TOKENS_PER_SHARD = 1 << 22
-_TOKENS_PER_BRANCH_SHARD = 1 << 20
+_TOKENS_PER_BRANCH_SHARD = 1 << 19
 _PAIRS_PER_MERGE = 1 << 20
-# The branches of a large corpus are visited in waves, so that only a part is shuffled at a time.
-_TOKENS_PER_WAVE, _MOST_WAVES = 1 << 24, 3
+# A large corpus goes through trunk and branches in waves, so only a part is shuffled at a time.
+_TOKENS_PER_WAVE, _MOST_WAVES = 1 << 24, 2
 _PARCELS = "shard bigint, salt bigint, data binary"
 _PORTION_PARCELS = "portion bigint, shard bigint, data binary"
-_BRANCHES = "shard bigint, states bigint, stems array<bigint>, data binary"
+_GROWN = f"{_PORTION_PARCELS}, states bigint, stems array<bigint>"
 # The shard number of the parcel that describes a portion's own documents.
 _DOCUMENTS = -1
 
@@ -123,26 +134,13 @@ class SuffixModel(NamedTuple):
 
 
 def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixModel:
-    """Grow a tree from every whole ``text``, in three passes over the texts.
+    """Grow a tree from every whole ``text``, and keep it for scoring other texts later.
 
     A null text counts as empty and gives just an end mark. Repeated rows count each time, and
     other columns are ignored. An empty table gives a bare root, under which every text scores 0.
     """
-    spark, branches = docs.sparkSession, ScratchTable()
-    texts = docs.select(F.lit(None).cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    with short_lived_shuffles(spark):
-        tree, pages, gains = _grow_trunk(texts.select("text"), growth)
-        shared = PerWorker.holding(spark, tree)
-        with _through_trunk(texts, pages, shared, left_out=1) as portions:
-            for wave in _waves(tree):
-                events = _events(portions, shared, wave)
-                branches.add(events.groupBy("shard").applyInArrow(_grower(growth), _BRANCHES))
-        stems = branches.read().select(F.explode("stems")).distinct().collect()
-
-    passed = (tree.totals >= growth.min_count) & (gains >= growth.min_divergence * tree.totals)
-    passed[[_ROOT, *(stem for (stem,) in stems)]] = True
-    retained = np.isin(np.arange(len(passed)), tree.suffixes[:, passed])
-    return SuffixModel(replace(tree, retained=retained), pages, branches.read())
+    with _grown(docs, F.lit(True), growth, for_later=True) as (model, _):
+        return model
 
 
 def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
@@ -150,64 +148,84 @@ def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
 
     ``score`` is the text's log10 probability under the tree and ``base_score`` that under its root
     alone. ``n_tokens`` counts its tokens and ``n_known`` those seen in training. A null text counts
-    as empty. Every row is scored on its own, even if its id is null or repeated. Other columns are
-    ignored, and an empty table gives no rows.
+    as empty. Every row is scored on its own, even if its id is null or repeated. A text of any
+    length is split in one piece, at about 50 bytes of memory per byte. Other columns are ignored,
+    and an empty table gives no rows.
     """
     tree, sums = PerWorker.holding(docs.sparkSession, model.tree), ScratchTable()
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    with (
-        short_lived_shuffles(docs.sparkSession),
-        _through_trunk(texts, model.pages, tree, left_out=0) as portions,
-    ):
-        own = F.lit(_DOCUMENTS).cast("bigint").alias("shard")
-        sums.add(portions.select("portion", own, F.col("figures").alias("data")))
-        for wave in _waves(model.tree):
-            branches = model.branches.where(F.col("shard") % wave.step == wave.start)
+    with short_lived_shuffles(docs.sparkSession), ExitStack() as held:
+        with ExitStack() as early:
+            with _tokenised(docs, F.lit(False)) as (tokens, total):
+                parcels = early.enter_context(_listed(tokens, tree))
+            waves = _waves(total)
+            portions = _answered(parcels, model.pages, tree, waves, held)
+        for wave in range(waves):
+            branches = model.branches.where(F.col("shard") % waves == wave)
             sums.add(
-                _events(portions, tree, wave)
+                _events(portions, tree, wave, waves)
                 .unionByName(branches.select("shard", "data"), allowMissingColumns=True)
                 .repartition("shard")
                 .sortWithinPartitions("shard", F.asc_nulls_first("portion"))
                 .mapInArrow(partial(_refine, model.tree.growth.discount), _PORTION_PARCELS)
             )
-    figures = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    return sums.read().groupBy("portion").applyInArrow(_add_up, figures)
+        return _scores(portions, tree, sums.read())
+
+
+def train_and_score(docs: DataFrame, is_training: Column, growth: Growth = Growth()) -> DataFrame:
+    """Give all rows the ``score`` of a tree of the marked ones, and add its ``train_tokens``.
+
+    This takes half the work of the two steps, since each token makes one trip: the task that grows
+    a shard also scores its tokens, and the branches are never stored. A null mark counts as false.
+    """
+    with _grown(docs, is_training, growth, for_later=False) as (model, portions):
+        gains = model.branches.where(F.col("portion").isNotNull())
+        scores = _scores(portions, PerWorker.holding(docs.sparkSession, model.tree), gains)
+    return scores.withColumn("train_tokens", F.lit(int(model.tree.totals[_ROOT])).cast("bigint"))
 
 
 class _Tokens(NamedTuple):
-    """The tokens of some texts, as ``codes`` into their distinct ``words``, sorted by shard."""
+    """The tokens of some texts, as ``codes`` into their distinct ``words``, sorted by shard.
+
+    ``documents`` has the texts' ids, which lack one, which are for training, and their lengths.
+    """
 
+    documents: list[np.ndarray]
     words: np.ndarray
     shard_offsets: np.ndarray
     codes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def read(cls, texts: pa.Array, shards: int = 1) -> "_Tokens":
-        data, spans = lowered_words(texts)
-        spellings, codes = distinct(data, spans)
-        words = _hash_words([*spellings.to_numpy(zero_copy_only=False), b""])
-        codes, offsets = Ragged(codes, spans.offsets).ending_with(len(spellings))
-        order = np.lexsort([words, words % shards])
-        shard_offsets = offsets_of(np.bincount(words % shards, minlength=shards))
-        return cls(words[order], shard_offsets, np.argsort(order)[codes], offsets)
-
-    def before(self) -> np.ndarray:
-        """Return the token before each one; 0 stands for the start of the text."""
-        return previous(self.words.view(np.uint64)[self.codes], self.offsets)
+    def unpack(cls, data: bytes, shards: int = 1) -> "_Tokens":
+        *documents, words, codes = unpack(data)
+        homes = (words % shards).astype(np.min_scalar_type(shards))
+        order, places = np.argsort(homes, kind="stable"), np.empty(len(words), np.int64)
+        places[order] = np.arange(len(words))
+        shard_offsets = offsets_of(np.bincount(homes, minlength=shards))
+        return cls(documents, words[order], shard_offsets, places[codes], offsets_of(documents[3]))
+
+    def before(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the words and then 0, for the start of a text, and which precedes each token."""
+        symbols = np.append(self.words, 0).view(np.uint64)
+        return symbols, previous(self.codes, self.offsets, len(self.words))
 
     def states(self, tree: Tree) -> np.ndarray:
         """Return the longest retained state before each token."""
-        before, states = self.before(), np.full(len(self.codes), _ROOT)
-        places, contexts = np.arange(len(before)), np.ones(len(before), np.uint64)
-        known = pa.array(tree.contexts, mask=~tree.retained)
-        for back in range(len(tree.suffixes) - 1):
-            symbols = before[places - back]
-            contexts = extend_hash(contexts, symbols)
-            found = pc.index_in(contexts.view(np.int64), known).fill_null(-1).to_numpy()
-            states[places[found >= 0]] = found[found >= 0]
-            goes_on = (found >= 0) & (symbols != 0)
-            places, contexts = places[goes_on], contexts[goes_on]
+        known, (symbols, before) = pa.array(tree.contexts, mask=~tree.retained), self.before()
+
+        def state_of(contexts: np.ndarray) -> np.ndarray:
+            return pc.index_in(contexts.view(np.int64), known).fill_null(_ROOT).to_numpy()
+
+        singles = extend_hash(np.ones_like(symbols), symbols)
+        states = state_of(singles)[before]
+        places = np.flatnonzero(states)
+        contexts = singles[before[places]]
+        for back in range(1, len(tree.suffixes) - 1):
+            has_more = before[places - back + 1] < len(self.words)
+            contexts = extend_hash(contexts, symbols[before[places - back]])
+            found = state_of(contexts) * has_more
+            places, contexts = places[found > 0], contexts[found > 0]
+            states[places] = found[found > 0]
         return states
 
     def by_shard(
@@ -218,9 +236,8 @@ class _Tokens(NamedTuple):
         bounds = offsets_of(repeats)
         for shard in np.flatnonzero(np.diff(self.shard_offsets)).tolist():
             first, last = self.shard_offsets[shard : shard + 2]
-            yield shard, slice(
-                bounds[first], bounds[last]
-            ), self.words[first:last], repeats[first:last]
+            part = slice(bounds[first], bounds[last])
+            yield shard, part, self.words[first:last], repeats[first:last]
 
 
 class _Page(NamedTuple):
@@ -270,12 +287,69 @@ class _Page(NamedTuple):
         return self.counts[found] * (found >= 0) if len(self.keys) else np.zeros(len(found), int)
 
 
-def _grow_trunk(texts: DataFrame, growth: Growth) -> tuple[Tree, DataFrame, np.ndarray]:
+@contextmanager
+def _grown(
+    docs: DataFrame, is_training: Column, growth: Growth, for_later: bool
+) -> Iterator[tuple[SuffixModel, DataFrame]]:
+    """Grow a tree, and lend out the portions of ``docs`` as the trunk has answered them.
+
+    Unless they are ``for_later``, the branches hold what each portion gains in place of states.
+    """
+    spark, branches = docs.sparkSession, ScratchTable()
+    with short_lived_shuffles(spark), ExitStack() as held:
+        with ExitStack() as early:
+            with _tokenised(docs, is_training) as (tokens, total):
+                shape = PerWorker.holding(spark, _trunk_shape(tokens, total, growth))
+                parcels = early.enter_context(_listed(tokens, shape))
+            tree, pages, gains = _grow_trunk(parcels, shape)
+            shared, waves = PerWorker.holding(spark, tree), _waves(total)
+            portions = _answered(parcels, pages, shared, waves, held)
+        for wave in range(waves):
+            events = _events(portions, shared, wave, waves)
+            branches.add(events.groupBy("shard").applyInArrow(_grower(growth, for_later), _GROWN))
+        stems = branches.read().select(F.explode("stems")).distinct().collect()
+
+        passed = (tree.totals >= growth.min_count) & (gains >= growth.min_divergence * tree.totals)
+        passed[[_ROOT, *(stem for (stem,) in stems)]] = True
+        retained = np.isin(np.arange(len(passed)), tree.suffixes[:, passed])
+        yield SuffixModel(replace(tree, retained=retained), pages, branches.read()), portions
+
+
+@contextmanager
+def _tokenised(docs: DataFrame, is_training: Column) -> Iterator[tuple[DataFrame, int]]:
+    """Split the texts into a row per portion, and count their tokens.
+
+    Writing the rows fixes the portions, so that replies fit them even after a retry.
+    """
+
+    def split(batches: Batches) -> Batches:
+        first = TaskContext.get().partitionId() << 32
+        for portion, batch in enumerate(text_portions(batches, _PORTION_BYTES), first):
+            lowered, spans = lowered_words(batch["text"])
+            spellings, codes = distinct(lowered, spans)
+            words = _hash_words([*spellings.to_numpy(zero_copy_only=False), b""])
+            tokens, ids = Ragged(codes, spans.offsets).ending_with(len(spellings)), batch["doc_id"]
+            documents = map(np.array, (ids.fill_null(0), ids.is_null(), batch["is_training"]))
+            data = pack(*documents, tokens.lengths, words, tokens.values)
+            size = len(tokens.values)
+            yield pa.record_batch({"portion": [portion], "size": [size], "data": [data]})
+
+    marks = is_training.eqNullSafe(True).alias("is_training")
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), marks)
+    rows = texts.mapInArrow(split, "portion bigint, size bigint, data binary")
+    with temporary_table(rows) as tokens:
+        yield tokens.drop("size"), tokens.agg(F.sum("size")).first()[0] or 0
+
+
+def _waves(tokens: int) -> int:
+    return min(tokens // _TOKENS_PER_WAVE + 1, _MOST_WAVES)
+
+
+def _grow_trunk(parcels: DataFrame, shape: PerWorker[Tree]) -> tuple[Tree, DataFrame, np.ndarray]:
     """Return the unpruned trunk, its pages, and what each state gains over its suffix."""
-    spark, tree = texts.sparkSession, _trunk_shape(texts, growth)
-    shape = PerWorker.holding(spark, tree)
+    spark, tree = parcels.sparkSession, shape.get()
     pages = materialise(
-        texts.mapInArrow(partial(_count_pairs, shape), _PARCELS)
+        parcels.where(F.col("shard") != _DOCUMENTS)
         .groupBy("shard", "salt")
         .applyInArrow(_merger(None), _PARCELS)
         .groupBy("shard")
@@ -287,21 +361,20 @@ def _grow_trunk(texts: DataFrame, growth: Growth) -> tuple[Tree, DataFrame, np.n
     return tree, pages, gains
 
 
-def _trunk_shape(texts: DataFrame, growth: Growth) -> Tree:
+def _trunk_shape(portions: DataFrame, tokens: int, growth: Growth) -> Tree:
     """Find the contexts that would fill a quarter of a shard if they were left to the branches.
 
-    Each portion of text reports the contexts that have half of ``trunk_share`` within it. What goes
-    unreported of a context is thus below half of ``trunk_share`` overall.
+    Each portion of text reports the contexts that have half that share within it, or else half of
+    ``trunk_share``. What goes unreported of a context is thus below the same share overall.
     """
-    least, partitions = growth.trunk_share / 2, shuffle_partitions(texts.sparkSession)
+    partitions = shuffle_partitions(portions.sparkSession)
+    branch_shards = max(partitions, tokens // _TOKENS_PER_BRANCH_SHARD)
+    least = max(growth.trunk_share, 1 / (4 * branch_shards)) / 2
     schema = "depth bigint, context bigint, suffix bigint, symbol bigint, count bigint"
-    reported = texts.mapInArrow(partial(_report_contexts, growth.max_depth, least), schema)
+    reported = portions.mapInArrow(partial(_report_contexts, growth.max_depth, least), schema)
     sums = reported.groupBy(*reported.columns[:-1]).agg(F.sum("count").alias("count"))
-    rows = sums.orderBy(F.desc("count"), "depth").limit(int(growth.max_depth / least) + 1).collect()
-    tokens = rows[0]["count"] if rows else 0
-    branch_shards = max(partitions, tokens // _TOKENS_PER_BRANCH_SHARD)
     common = max(least, 1 / (4 * branch_shards)) * tokens
-    kept = sorted(row for row in rows[1:] if row["count"] >= common)
+    kept = sorted(sums.where(F.col("count") >= common).collect())
     depths, contexts, shorter, symbols, counts = np.array([(0, 1, 1, 0, tokens), *kept]).T
 
     order = np.argsort(contexts)
@@ -321,36 +394,45 @@ def _trunk_shape(texts: DataFrame, growth: Growth) -> Tree:
 
 def _report_contexts(max_depth: int, least: float, batches: Batches) -> Batches:
     names = ["depth", "context", "suffix", "symbol", "count"]
-    for batch in text_portions(batches, _PORTION_BYTES):
-        before = _Tokens.read(batch["text"]).before()
-        yield pa.record_batch([[0], [1], [1], [0], [len(before)]], names)
-        places, suffixes = np.arange(len(before)), np.ones(len(before), np.uint64)
+    for _, data in _rows(batches):
+        symbols, before = _Tokens.unpack(data).before()
+        places, states, contexts = np.arange(len(before)), 0, np.ones(1, np.uint64)
         for back in range(max_depth):
-            symbols = before[places - back]
-            contexts = extend_hash(suffixes, symbols)
-            codes = pa.array(contexts).dictionary_encode().indices.to_numpy()
-            counts = np.bincount(codes)
+            keys, states = number_keys(states * len(symbols) + before[places - back])
+            counts = np.bincount(states)
             is_frequent = counts >= least * len(before)
-            samples = np.empty(len(counts), np.int64)
-            samples[codes] = np.arange(len(codes))
-            found = [x[samples[is_frequent]].view(np.int64) for x in (contexts, suffixes, symbols)]
-            depths = np.full(len(found[0]), back + 1)
+            shorter, earliest = np.divmod(keys[is_frequent], len(symbols))
+            parts = contexts[shorter], symbols[earliest]
+            contexts = extend_hash(*parts)
+            found = (x.view(np.int64) for x in (contexts, *parts))
+            depths = np.full(len(contexts), back + 1)
             yield pa.record_batch([depths, *found, counts[is_frequent]], names)
-            goes_on = is_frequent[codes] & (symbols != 0)
-            places, suffixes = places[goes_on], contexts[goes_on]
-
-
-def _count_pairs(shared: PerWorker[Tree], batches: Batches) -> Batches:
-    """Count the tokens of each portion of text in their longest states."""
-    tree = shared.get()
-    for batch in text_portions(batches, _PORTION_BYTES):
-        tokens = _Tokens.read(batch["text"], len(tree.salts))
-        keys, counts = np.unique(tokens.codes << 32 | tokens.states(tree), return_counts=True)
-        parcels = {
-            shard: pack(words, repeats, keys[part] & _LOW_HALF, counts[part])
-            for shard, part, words, repeats in tokens.by_shard(keys >> 32)
-        }
-        yield _addressed(tree, parcels)
+            goes_on = (is_frequent & (symbols[keys % len(symbols)] != 0))[states]
+            places, states = places[goes_on], (np.cumsum(is_frequent) - 1)[states[goes_on]]
+
+
+def _listed(tokens: DataFrame, shared: PerWorker[Tree]) -> AbstractContextManager[DataFrame]:
+    """List each portion's distinct pairs with their training counts, and its texts as codes."""
+
+    def list_pairs(batches: Batches) -> Batches:
+        tree = shared.get()
+        for portion, data in _rows(batches):
+            own = _Tokens.unpack(data, len(tree.salts))
+            keys, places = number_keys(own.codes * len(tree.contexts) + own.states(tree))
+            codes, states = np.divmod(keys, len(tree.contexts))
+            *_, is_training, lengths = own.documents
+            counts = np.bincount(places[np.repeat(is_training > 0, lengths)], minlength=len(keys))
+            parcels = {
+                shard: pack(words, repeats, states[part], counts[part])
+                for shard, part, words, repeats in own.by_shard(codes)
+            }
+            parcels[_DOCUMENTS] = pack(*own.documents, places)
+            shards = np.array([*parcels])
+            salts = xxh3_64_intdigest(portion.to_bytes(8)) % 2**32 % tree.salts[shards]
+            columns = shards, salts, [*parcels.values()], pa.repeat(portion, len(parcels))
+            yield pa.record_batch([*columns], ["shard", "salt", "data", "portion"])
+
+    return temporary_table(tokens.mapInArrow(list_pairs, f"{_PARCELS}, portion bigint"))
 
 
 def _merger(shared: PerWorker[Tree] | None) -> Callable[[tuple, Batches], Batches]:
@@ -396,96 +478,76 @@ def _state_sums(
 
 def _log_gains(page: _Page, tree: Tree) -> list[np.ndarray]:
     """Tell how much better each entry's tokens are foreseen in its state than in the suffix."""
-    _, coarser, refined = _probabilities(page, tree, page.places, page.states, left_out=1)
+    counts = [page.count(page.places, _ROOT), *_deeper_counts(page, tree, page.places, page.states)]
+    _, coarser, refined = _probabilities(tree, page.states, counts, left_out=1)
     return [page.counts * np.log(refined / coarser)]
 
 
+def _deeper_counts(
+    page: _Page, tree: Tree, places: np.ndarray, states: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Yield, for each depth from 1 on, the counts in that suffix of the pairs that reach it."""
+    for suffixes in tree.suffixes[1:, states]:
+        yield page.count(places[suffixes >= 0], suffixes[suffixes >= 0])
+
+
 def _probabilities(
-    page: _Page, tree: Tree, places: np.ndarray, states: np.ndarray, left_out: int = 0
+    tree: Tree, states: np.ndarray, counts: list[np.ndarray], left_out: int = 0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return each token's probability at the root, in its state's suffix, and in its state."""
-    outcomes = tree.totals[_ROOT] - left_out + tree.types[_ROOT] + 1
-    base = (page.count(places, _ROOT) - left_out + 1) / outcomes
+    """Return each pair's probability at the root, and in its last two suffixes that are in use."""
+    outcomes = max(tree.totals[_ROOT] - left_out, 0) + tree.types[_ROOT] + 1
+    base = (np.maximum(counts[0] - left_out, 0) + 1) / outcomes
     coarser, refined, discount = base.copy(), base.copy(), tree.growth.discount
-    for suffixes in tree.suffixes[1:]:
+    for suffixes, count in zip(tree.suffixes[1:], counts[1:]):
         rows = np.flatnonzero(suffixes[states] >= 0)
-        state = suffixes[states[rows]]
-        count, total = page.count(places[rows], state) - left_out, tree.totals[state] - left_out
-        types = tree.types[state] - left_out * (count == 0)
-        coarser[rows] = refined[rows]
-        mass = np.maximum(count - discount, 0) + discount * types * coarser[rows]
-        refined[rows] = np.divide(mass, total, out=coarser[rows], where=total > 0)
+        state, own = suffixes[states[rows]], np.minimum(count, left_out)
+        total, types = tree.totals[state] - own, tree.types[state] - own * (count == 1)
+        coarser[rows] = below = refined[rows]
+        mass = np.maximum(count - own - discount, 0) + discount * types * below
+        refined[rows] = np.divide(mass, total, out=below, where=(total > 0) & tree.retained[state])
     return base, coarser, refined
 
 
-@contextmanager
-def _through_trunk(
-    texts: DataFrame, pages: DataFrame, tree: PerWorker[Tree], left_out: int
-) -> Iterator[DataFrame]:
-    """Give each ``portion`` its ``figures`` under the trunk and its ``tokens`` for the branches."""
-    asked = texts.mapInArrow(partial(_ask, tree), f"{_PARCELS}, portion bigint")
-    is_own = F.col("shard") == _DOCUMENTS
-    with ExitStack() as held:
-        # Writing the parcels fixes the portions, so that replies fit them even after a retry.
-        with temporary_table(asked) as parcels:
-            dealt = pages.mapInArrow(partial(_deal_pages, tree), _PARCELS)
-            answered = (
-                parcels.where(~is_own)
-                .unionByName(dealt, allowMissingColumns=True)
-                .repartition("shard", "salt")
-                .sortWithinPartitions("shard", "salt", F.asc_nulls_first("portion"))
-                .mapInArrow(partial(_reply, tree, left_out), _PORTION_PARCELS)
-                .union(parcels.where(is_own).select("portion", "shard", "data"))
-                .groupBy("portion")
-                .applyInArrow(_assembler(tree), "portion bigint, figures binary, tokens binary")
-            )
-            portions = held.enter_context(temporary_table(answered))
-        yield portions
-
-
-def _ask(shared: PerWorker[Tree], batches: Batches) -> Batches:
-    """Give each portion's distinct pairs, shard by shard, and its texts as codes into them."""
-    tree, first = shared.get(), TaskContext.get().partitionId() << 32
-    for portion, batch in enumerate(text_portions(batches, _PORTION_BYTES), first):
-        tokens = _Tokens.read(batch["text"], len(tree.salts))
-        pairs = pc.dictionary_encode(tokens.codes * len(tree.contexts) + tokens.states(tree))
-        keys, ranks = np.unique(pairs.dictionary.to_numpy(), return_inverse=True)
-        codes, states = np.divmod(keys, len(tree.contexts))
-        parcels = {
-            shard: pack(words, repeats, states[part])
-            for shard, part, words, repeats in tokens.by_shard(codes)
-        }
-        doc_ids = np.array(batch["doc_id"].fill_null(0)), np.array(batch["doc_id"].is_null())
-        texts = np.diff(tokens.offsets), ranks[pairs.indices.to_numpy()]
-        parcels[_DOCUMENTS] = pack(*doc_ids, *texts)
-        yield _addressed(tree, parcels).append_column("portion", pa.repeat(portion, len(parcels)))
+def _answered(
+    parcels: DataFrame, pages: DataFrame, tree: PerWorker[Tree], waves: int, held: ExitStack
+) -> DataFrame:
+    """Give each ``portion`` its ``texts``, and as ``pairs`` the pages' replies to its lists."""
+    dealt = pages.mapInArrow(partial(_deal_pages, tree), _PARCELS)
+    is_own, parts = F.col("shard") == _DOCUMENTS, []
+    for wave in range(waves):
+        due = parcels.where(F.pmod(F.hash("portion"), waves) == wave)
+        answered = (
+            due.where(~is_own)
+            .unionByName(dealt, allowMissingColumns=True)
+            .repartition("shard", "salt")
+            .sortWithinPartitions("shard", "salt", F.asc_nulls_first("portion"))
+            .mapInArrow(partial(_reply, tree), _PORTION_PARCELS)
+            .union(due.where(is_own).select("portion", "shard", "data"))
+            .groupBy("portion")
+            .applyInArrow(_assemble, "portion bigint, texts binary, pairs binary")
+        )
+        parts.append(held.enter_context(temporary_table(answered)))
+    return union_all(parts)
 
 
 def _deal_pages(shared: PerWorker[Tree], batches: Batches) -> Batches:
-    """Give every salt of a shard its page, less the states that were not retained."""
-    tree = shared.get()
-    in_use = np.where(tree.retained, np.arange(len(tree.retained)), -1)
-    for batch in batches:
-        for shard, data in zip(batch["shard"].to_pylist(), batch["data"]):
-            pruned = _Page.unpack(data.as_py()).moved_to(in_use).pack()
-            for salt in range(tree.salts[shard]):
-                yield pa.record_batch({"shard": [shard], "salt": [salt], "data": [pruned]})
+    """Give every salt of a shard its page."""
+    for shard, _, data in _rows(batches):
+        for salt in range(shared.get().salts[shard]):
+            yield pa.record_batch({"shard": [shard], "salt": [salt], "data": [data]})
 
 
-def _reply(shared: PerWorker[Tree], left_out: int, batches: Batches) -> Batches:
-    """Answer the requests of each shard from its page, which arrives ahead of them."""
+def _reply(shared: PerWorker[Tree], batches: Batches) -> Batches:
+    """Answer the lists of each shard from its page, which arrives ahead of them."""
     tree, current = shared.get(), {}
     blank = _Page(*np.zeros((3, 0), np.int64)), np.array([NO_WORD])
-    for batch in batches:
-        for shard, portion, data in zip(
-            batch["shard"].to_pylist(), batch["portion"], batch["data"]
-        ):
-            if portion.is_valid:
-                reply = _look_up(*current.get(shard, blank), tree, left_out, data.as_py())
-                yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [reply]})
-            else:
-                page = _Page.unpack(data.as_py())
-                current = {shard: (page, _number_words(page, shard, len(tree.salts)))}
+    for shard, _, data, portion in _rows(batches):
+        if portion is None:
+            page = _Page.unpack(data)
+            current = {shard: (page, _number_words(page, shard, len(tree.salts)))}
+        else:
+            reply = _look_up(*current.get(shard, blank), tree, data)
+            yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [reply]})
 
 
 def _number_words(page: _Page, shard: int, shards: int) -> np.ndarray:
@@ -494,72 +556,55 @@ def _number_words(page: _Page, shard: int, shards: int) -> np.ndarray:
     return np.append(FIRST_WORD + np.argsort(order) * shards + shard, NO_WORD)
 
 
-def _look_up(page: _Page, numbers: np.ndarray, tree: Tree, left_out: int, request: bytes) -> bytes:
-    """Pack the number and the count of each word, and the probability of each pair."""
-    words, repeats, states = unpack(request)
+def _look_up(page: _Page, numbers: np.ndarray, tree: Tree, request: bytes) -> bytes:
+    """Pack the number and the count of each word, and the counts of each pair."""
+    words, repeats, states, _ = unpack(request)
     places = find(page.words, words)
-    _, _, refined = _probabilities(page, tree, np.repeat(places, repeats), states, left_out)
-    return pack(numbers[places], page.count(places, _ROOT), repeats, states, to_bits(refined))
-
-
-def _assembler(shared: PerWorker[Tree]) -> Callable[[pa.Table], pa.Table]:
-    """Return a function that joins the replies to a portion with its documents."""
-
-    def assemble(portion: pa.Table) -> pa.Table:
-        tree = shared.get()
-        own, *replies = map(unpack, portion.sort_by("shard")["data"].to_pylist())
-        doc_ids, is_null, lengths, codes = own
-        numbers, counts, repeats, states, chances = map(np.concatenate, zip(*replies))
-        words, counts = np.repeat(numbers, repeats), np.repeat(counts, repeats)
-        base = (counts + 1) / (tree.totals[_ROOT] + tree.types[_ROOT] + 1)
-        gains = np.where(states == _ROOT, 0, np.log10(from_bits(chances) / base))
-        rows = owners(offsets_of(lengths))
-        sums = (np.bincount(rows, x[codes]) for x in (counts > 0, np.log10(base), gains))
-        return pa.table(
-            {
-                "portion": portion["portion"][:1],
-                "figures": [pack(doc_ids, is_null, lengths, *(x.view(np.int64) for x in sums))],
-                "tokens": [pack(lengths, codes, words, states, chances)],
-            }
-        )
-
-    return assemble
+    deeper = _deeper_counts(page, tree, np.repeat(places, repeats), states)
+    return pack(numbers[places], page.count(places, _ROOT), repeats, states, *deeper)
 
 
-def _waves(tree: Tree) -> list[range]:
-    count = min(int(tree.totals[_ROOT]) // _TOKENS_PER_WAVE + 1, _MOST_WAVES)
-    return [range(first, tree.branch_shards, count) for first in range(count)]
+def _assemble(portion: pa.Table) -> pa.Table:
+    texts, *replies = portion.sort_by("shard")["data"].to_pylist()
+    pairs = pack(*map(np.concatenate, zip(*map(unpack, replies))))
+    return pa.table({"portion": portion["portion"][:1], "texts": [texts], "pairs": [pairs]})
 
 
-def _events(portions: DataFrame, shared: PerWorker[Tree], wave: range) -> DataFrame:
-    """Address the tokens of each portion to their branches, as far as those are in ``wave``."""
+def _events(portions: DataFrame, shared: PerWorker[Tree], wave: int, waves: int) -> DataFrame:
+    """Address the tokens of each portion to their branches, as far as those are in one wave."""
 
     def address(batches: Batches) -> Batches:
         tree = shared.get()
         depths = (tree.suffixes[1:] >= 0).sum(axis=0)
-        for batch in batches:
-            for portion, tokens in zip(batch["portion"], batch["tokens"]):
-                if parcels := dict(deal(tokens.as_py(), depths, tree.growth.max_depth, wave)):
-                    columns = pa.repeat(portion, len(parcels)), [*parcels], [*parcels.values()]
-                    yield pa.record_batch([*columns], ["portion", "shard", "data"])
+        shards = range(wave, tree.branch_shards, waves)
+        for number, *data in _rows(batches):
+            portion = Portion.unpack(*data)
+            chances = [_probabilities(tree, portion.states, portion.counts, x)[-1] for x in (0, 1)]
+            if parcels := dict(deal(portion, chances, depths, tree.growth.max_depth, shards)):
+                columns = pa.repeat(number, len(parcels)), [*parcels], [*parcels.values()]
+                yield pa.record_batch([*columns], ["portion", "shard", "data"])
 
-    return portions.select("portion", "tokens").mapInArrow(address, _PORTION_PARCELS)
+    return portions.mapInArrow(address, _PORTION_PARCELS)
 
 
-def _grower(growth: Growth) -> Callable[[pa.Table], pa.Table]:
-    """Return a function that grows the branches of a shard from its tokens."""
+def _grower(growth: Growth, for_later: bool) -> Callable[[pa.Table], pa.Table]:
+    """Return a function that grows a shard, and gives its states or else its tokens' gains."""
 
     def grow(parcels: pa.Table) -> pa.Table:
         events = Events.unpack(parcels["data"].to_pylist())
-        grown = Branches.grow(events, growth.min_count, growth.min_divergence, growth.discount)
-        return pa.table(
-            {
-                "shard": parcels["shard"][:1],
-                "states": [grown.size],
-                "stems": pa.array([grown.stems], pa.list_(pa.int64())),
-                "data": [grown.pack()],
-            }
-        )
+        rules = growth.min_count, growth.min_divergence, growth.discount
+        grown, gains = Branches.grow(events, *rules)
+        summary = {
+            "portion": pa.nulls(1, pa.int64()),
+            "shard": parcels["shard"][:1],
+            "data": [grown.pack() if for_later else b""],
+            "states": [grown.size],
+            "stems": pa.array([grown.stems], pa.list_(pa.int64())),
+        }
+        rows = [pa.table(summary)]
+        if not for_later:
+            rows.append(parcels.drop("data").append_column("data", [[*events.sums_by_text(gains)]]))
+        return pa.concat_tables(rows, promote_options="default")
 
     return grow
 
@@ -567,18 +612,32 @@ def _grower(growth: Growth) -> Callable[[pa.Table], pa.Table]:
 def _refine(discount: float, batches: Batches) -> Batches:
     """Add up by document what tokens gain in a shard's branches, which arrive ahead of them."""
     current = {}
-    for batch in batches:
-        for shard, portion, data in zip(
-            batch["shard"].to_pylist(), batch["portion"], batch["data"]
-        ):
-            if not portion.is_valid:
-                current = {shard: Branches.unpack(data.as_py())}
-            elif shard in current:
-                events = Events.unpack([data.as_py()])
-                gains = np.bincount(events.rows, current[shard].gains(events, discount))
-                rows = np.flatnonzero(gains)
-                reply = pack(np.diff(rows, prepend=0), to_bits(gains[rows]))
-                yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [reply]})
+    for portion, shard, data in _rows(batches):
+        if portion is None:
+            current = {shard: Branches.unpack(data)}
+        elif shard in current:
+            events = Events.unpack([data])
+            reply = events.sums_by_text(current[shard].gains(events, discount))
+            yield pa.record_batch({"portion": [portion], "shard": [shard], "data": [*reply]})
+
+
+def _scores(portions: DataFrame, shared: PerWorker[Tree], gains: DataFrame) -> DataFrame:
+    """Score the texts under the pruned trunk, and add what they gain in the branches."""
+
+    def sum_up(batches: Batches) -> Batches:
+        for number, *data in _rows(batches):
+            portion = Portion.unpack(*data)
+            base, _, refined = _probabilities(shared.get(), portion.states, portion.counts)
+            figures = portion.counts[0] > 0, np.log10(base), np.log10(refined / base)
+            offsets = offsets_of(portion.lengths)
+            sums = (row_sums(x[portion.codes], offsets).view(np.int64) for x in figures)
+            own = pack(portion.doc_ids, portion.lacks_id, portion.lengths, *sums)
+            yield pa.record_batch({"portion": [number], "shard": [_DOCUMENTS], "data": [own]})
+
+    trunk = materialise(portions.mapInArrow(sum_up, _PORTION_PARCELS))
+    figures = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    parts = trunk.union(gains.select(*trunk.columns))
+    return parts.groupBy("portion").applyInArrow(_add_up, figures)
 
 
 def _add_up(portion: pa.Table) -> pa.Table:
@@ -598,11 +657,11 @@ def _add_up(portion: pa.Table) -> pa.Table:
     )
 
 
-def _addressed(tree: Tree, parcels: dict[int, bytes]) -> pa.RecordBatch:
-    """Salt by the sending task, so that a retry sends the same tokens to the same places."""
-    shards = np.array(list(parcels))
-    salts = TaskContext.get().partitionId() % tree.salts[shards]
-    return pa.record_batch({"shard": shards, "salt": salts, "data": list(parcels.values())})
+def _rows(batches: Batches) -> Iterator[list]:
+    """Go through rows with large values, converting one at a time."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield [value.as_py() for value in row]
 
 
 def _hash_words(words: list[bytes]) -> np.ndarray:

@@ -3,9 +3,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, queries_sql, suffix_tree
+from tallyhouse.llm.ragged import number_keys
 from tallyhouse.llm.suffix_tree import Growth
 from tests.llm.support import ODD_ROWS, ask, frame
 
@@ -60,6 +63,11 @@ def scores(docs, model):
     return {row.doc_id: row[1:] for row in suffix_tree.score(docs, model).collect()}
 
 
+def scores_in_one_trip(docs, first_held_out, growth):
+    found = suffix_tree.train_and_score(docs, F.col("doc_id") < first_held_out, growth)
+    return {row.doc_id: row[1:-1] for row in found.collect()}
+
+
 def test_base_scores_match_sql_and_the_tree_beats_them_on_held_out_texts(spark, usual_dir):
     rows = sorted(queries.language_model_scores(spark, usual_dir).collect())
     expected = sorted(ask(usual_dir, queries_sql.UNIGRAM_SCORES))
@@ -82,7 +90,9 @@ def test_scores_match_a_plain_tree_when_one_word_is_hot(spread):
         outcomes = [*plain.followers[()], b"unseen"]
         assert sum(plain.probability(state, token) for token in outcomes) == pytest.approx(1)
     rows.append((200, "the a b unseen"))
-    assert scores(frame(spread, rows), model) == {n: plain.score(text) for n, text in rows}
+    expected = {n: plain.score(text) for n, text in rows}
+    assert scores(frame(spread, rows), model) == expected
+    assert scores_in_one_trip(frame(spread, rows), 150, growth) == expected
 
 
 def test_a_rare_context_becomes_a_state_however_large_the_corpus(spread):
@@ -98,6 +108,7 @@ def test_a_rare_context_becomes_a_state_however_large_the_corpus(spread):
 @pytest.mark.parametrize("trunk_share", [1e-4, 1])
 def test_scores_do_not_depend_on_where_the_states_live(spark, monkeypatch, trunk_share):
     monkeypatch.setattr(suffix_tree, "_TOKENS_PER_WAVE", 1000)
+    monkeypatch.setattr(suffix_tree, "_PORTION_BYTES", 5000)
     monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BRANCH_SHARD", 100)
     rng = random.Random(5)
     words, weights = [f"w{n}" for n in range(60)], [(n + 1) ** -1.5 for n in range(60)]
@@ -106,7 +117,11 @@ def test_scores_do_not_depend_on_where_the_states_live(spark, monkeypatch, trunk
     model = suffix_tree.train(frame(spark, rows[:250]), growth)
     plain = PlainTree([text for _, text in rows[:250]], growth)
     assert model.count_states() == len(plain.states)
-    assert scores(frame(spark, rows), model) == {n: plain.score(text) for n, text in rows}
+    # This text is longer than a portion, and its contexts are common but were never trained on.
+    rows.append((300, "new w0 " * 2000))
+    expected = {n: plain.score(text) for n, text in rows}
+    assert scores(frame(spark, rows), model) == expected
+    assert scores_in_one_trip(frame(spark, rows), 250, growth) == expected
 
 
 def test_every_odd_row_is_scored_on_its_own(odd):
@@ -120,3 +135,11 @@ def test_every_odd_row_is_scored_on_its_own(odd):
 def test_an_untrained_tree_is_certain_of_the_unseen_token(spark):
     model = suffix_tree.train(frame(spark, []))
     assert scores(frame(spark, [(1, "a b")]), model) == {1: (3, 0, 0, 0)}
+    found = suffix_tree.train_and_score(frame(spark, [(None, "a b")]), F.col("doc_id") > 0)
+    assert found.collect() == [(None, 3, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("largest", [9, 2**60 - 1, 2**60, 2**63 - 1])
+def test_keys_are_numbered_with_or_without_spare_bits(largest):
+    ordered, places = number_keys(np.array([largest, 0, 5, largest, 5]))
+    assert (ordered.tolist(), places.tolist()) == ([0, 5, largest], [2, 0, 1, 2, 1])
