@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialise
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_FILTER_WORDS = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<name>.parquet`` of a data folder, which has at least the columns in ``SCHEMAS``."""
@@ -43,22 +47,42 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the documents whose ``doc_id`` may be among ``ids``, and those where it surely is not.
+
+    This goes by a Bloom filter of bounded size, so no text is shuffled.
+    """
+    word, doc_id = unused_name(docs), F.col("doc_id").cast("bigint")
+    bits, place = f"{word}bits", F.pmod(F.xxhash64(doc_id), _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(doc_id), 64))
+    bloom = ids.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    probed = docs.withColumn(word, place).join(F.broadcast(bloom), word, "left")
+    is_set = bit.bitwiseAND(F.coalesce(bits, F.lit(0))) != 0
+    return probed.where(is_set).drop(word, bits), probed.where(~is_set).drop(word, bits)
+
+
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Return the documents, with all their columns, that ``verdicts`` marks as ``kept``.
 
-    A verdict names its document by ``doc_id`` and ``text_sha256``. Of rows that agree in both only
-    one stays, the same one in every run. The texts are shuffled once.
+    Each row has a verdict, which names it by ``doc_id`` and ``text_sha256``. Of rows that agree in
+    both only one stays, the same one in every run. A text is shuffled only if its id may be that of
+    a dropped or a repeated row.
     """
+    verdicts = materialise(verdicts.select("doc_id", "text_sha256", "kept"))
+    is_clear = F.bool_and("kept") & (F.count("*") == 1)
+    unclear = verdicts.groupBy("doc_id").agg(is_clear.alias("is_clear")).where("NOT is_clear")
+    doubtful, clear = split_by_ids(docs, unclear)
+
     key = unused_name(docs)
     rank = f"{key}_rank"
     repeats = Window.partitionBy(key).orderBy(row_hash(docs.drop("text")), F.isnull("text"))
     single = (
-        docs.withColumn(key, F.struct("doc_id", text_digest().alias("text_sha256")))
+        doubtful.withColumn(key, F.struct("doc_id", text_digest().alias("text_sha256")))
         .withColumn(rank, F.row_number().over(repeats))
         .where(F.col(rank) == 1)
     )
     kept = verdicts.where("kept").select(F.struct("doc_id", "text_sha256").alias(key))
-    return single.join(kept.distinct(), key, "left_semi").drop(key, rank)
+    return clear.union(single.join(kept.distinct(), key, "left_semi").drop(key, rank))
 
 
 def row_hash(rows: DataFrame) -> Column:
