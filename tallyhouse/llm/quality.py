@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blobs import COUNT_PAGES, count_pages, total_counts
-from tallyhouse.llm.corpus import readable_text
+from tallyhouse.llm.corpus import readable_text, split_by_ids
 from tallyhouse.llm.ragged import Ragged, group_offsets, owners, previous, row_sums
 from tallyhouse.llm.tasks import PerWorker, apply_kernel, text_portions
 from tallyhouse.llm.words import WHITESPACE, extend_hash, hashes, runs, translate
@@ -26,7 +26,8 @@ _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
 _TOKEN_ORDER, _SHAPE_ORDER = 2, 4
 _FOLDS = 3
-_FILTER_WORDS = 1 << 16
+# The part of the sample's rows that each class may claim, and of its bytes that makes a text long.
+_CLASS_SHARE, _LONG_SHARE = 0.1, 0.02
 
 # Tokens are runs of word bytes (1) and runs of punctuation (2).
 _TOKEN_CLASSES = bytes(
@@ -45,7 +46,9 @@ class Fitting:
 
     Attributes:
         max_rows: The sample holds at most this many distinct labelled texts, drawn by their hash.
-        max_bytes: Nor does it hold more text than this, unless its first text is longer.
+            A rare class gets a tenth of the places, and the calibration makes up for that.
+        max_bytes: Nor does it hold more text than this. Very long texts are drawn last, and one
+            that does not fit is passed over.
         cost: The weight of the hinge loss against the width of the margin.
         tolerance: Descent ends when no projected gradient is larger.
         max_epochs: Or else after this many passes.
@@ -83,11 +86,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     those texts out of the join's shuffle. Rows without an id match nothing.
     """
     single = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
-    word = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), _FILTER_WORDS).alias("word")
-    bit = F.expr("shiftleft(1L, pmod(hash(bigint(doc_id)), 64))")
-    bloom = labels.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    likely = docs.select("doc_id", "text", word).join(F.broadcast(bloom), "word")
-    passed = likely.where(bit.bitwiseAND(F.col("bits")) != 0).select("doc_id", "text")
+    passed, _ = split_by_ids(docs.select("doc_id", "text"), labels)
     return passed.join(single.hint("shuffle_hash"), "doc_id").select("text", "label")
 
 
@@ -102,7 +101,10 @@ def train(examples: DataFrame, fitting: Fitting = Fitting()) -> QualityModel:
     texts = materialise(labelled.select(readable_text().alias("text"), "label"))
     totals = total_counts(texts.mapInArrow(_count_indicators, COUNT_PAGES))
     counts = np.array([totals.get(label, np.zeros(_FEATURES, np.int64)) for label in "01"])
-    features, labels, copies = _sample(texts, fitting)
+    drawn = texts.withColumn("lot", F.xxhash64("text", "label"))
+    size = F.octet_length("text").alias("size")
+    lots = materialise(drawn.select("label", "lot", size).distinct())
+    features, labels, copies = _sample(drawn, _draw(lots, fitting))
 
     margins = np.zeros(len(labels))
     for fold in range(_FOLDS):
@@ -110,7 +112,7 @@ def train(examples: DataFrame, fitting: Fitting = Fitting()) -> QualityModel:
         other_counts = counts - _class_counts(features.take(out), labels[out], copies[out])
         rehearsal = _fit(features.take(~out), labels[~out], other_counts, fitting)
         margins[out] = rehearsal.margins(features.take(out))
-    slope, shift = _calibrate(margins, labels)
+    slope, shift = _calibrate(margins, labels, dict(lots.groupBy("label").count().collect()))
     return replace(_fit(features, labels, counts, fitting), slope=slope, shift=shift)
 
 
@@ -118,7 +120,9 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the whole ``text`` is of good quality.
 
     Every row is scored on its own, whatever its id. A null text counts as empty, and an empty one
-    gets the score of no evidence. Other columns pass through; an earlier ``score`` is replaced.
+    gets the score of no evidence. A text of any length is read in one piece, at up to 100 bytes of
+    memory per byte. Other columns pass through, but an earlier ``score`` is replaced. An empty
+    table gives no rows.
     """
     shared = PerWorker.holding(docs.sparkSession, model)
     scores = apply_kernel(lambda x: shared.get().probabilities(x), readable_text(), "double")
@@ -187,14 +191,28 @@ def _class_counts(features: Ragged, labels: np.ndarray, copies: np.ndarray) -> n
     return counts.astype(np.int64).reshape(2, _FEATURES)
 
 
-def _sample(texts: DataFrame, fitting: Fitting) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """Return the features, labels and copies of the texts with the lowest lots, class by class."""
-    drawn = texts.withColumn("lot", F.xxhash64("text", "label"))
-    sizes = drawn.select("lot", F.octet_length("text").alias("size")).distinct()
-    lowest = sizes.orderBy("lot").limit(fitting.max_rows).collect()
-    within = np.searchsorted(np.cumsum([row.size for row in lowest]), fitting.max_bytes, "right")
+def _draw(lots: DataFrame, fitting: Fitting) -> list[int]:
+    """Fill the sample with the lowest lots: of both classes in turn at first, and then of any."""
+    marked = lots.withColumn("is_long", F.col("size") > _LONG_SHARE * fitting.max_bytes)
+    queues = (marked.where(F.col("label") == label).orderBy("is_long", "lot") for label in (0, 1))
+    turns = sorted(
+        (row.is_long and place > 0, min(place, _CLASS_SHARE * fitting.max_rows), row.lot, row.size)
+        for queue in queues
+        for place, row in enumerate(queue.take(fitting.max_rows))
+    )
+    chosen, room = [], fitting.max_bytes
+    for *_, lot, size in turns:
+        if size <= room and len(chosen) < fitting.max_rows:
+            chosen.append(lot)
+            room -= size
+    return chosen
+
+
+def _sample(drawn: DataFrame, lots: list[int]) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Return the features, labels and copies of the texts with some lots, class by class."""
+    chosen = drawn.sparkSession.createDataFrame(pa.table({"lot": pa.array(lots, pa.int64())}))
     sample = (
-        drawn.where(F.col("lot") <= (lowest[max(within, 1) - 1].lot if lowest else 0))
+        drawn.join(F.broadcast(chosen), "lot", "left_semi")
         .groupBy("text", "label", "lot")
         .count()
         .withColumn("features", apply_kernel(_indicator_lists, F.col("text"), "array<int>"))
@@ -228,16 +246,22 @@ def _scaled(features: Ragged, ratios: np.ndarray) -> np.ndarray:
     return values / np.repeat(np.where(norms > 0, norms, 1), features.lengths)
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Fit the sigmoid's slope and shift to softened labels, by steps that cannot overshoot."""
+def _calibrate(
+    margins: np.ndarray, labels: np.ndarray, class_sizes: dict[int, int]
+) -> tuple[float, float]:
+    """Fit the sigmoid's slope and shift to softened labels, by steps that cannot overshoot.
+
+    Each sampled text weighs as much as the texts of its class that it stands for.
+    """
     good, bad = (labels == 1).sum(), (labels == 0).sum()
     if not good or not bad:
         return 0.0, float(np.log((good + 1) / (bad + 1)))
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     inputs = np.column_stack([margins, np.ones(len(margins))])
-    step, line = np.linalg.pinv(inputs.T @ inputs / 4), np.zeros(2)
+    weighted = inputs.T * np.where(labels == 1, class_sizes[1] / good, class_sizes[0] / bad)
+    step, line = np.linalg.pinv(weighted @ inputs / 4), np.zeros(2)
     for _ in range(2_000):
-        line += step @ (inputs.T @ (targets - _sigmoid(inputs @ line)))
+        line += step @ (weighted @ (targets - _sigmoid(inputs @ line)))
     # A handful of examples can make the held-out margins point the wrong way.
     return (float(line[0]), float(line[1])) if line[0] > 0 else (1.0, 0.0)
 

@@ -1,10 +1,15 @@
+import math
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import quality, queries
 from tallyhouse.llm.ragged import Ragged
-from tests.llm.support import ODD_ROWS, ask, frame, prose
+from tallyhouse.llm.tasks import PORTION_BYTES
+from tests.llm.support import ODD_ROWS, ask, frame, prose, write_tables
 from tests.support.datasets import assert_same_rows
 
 EXAMPLES = "text string, label int"
@@ -63,3 +68,44 @@ def test_odd_rows_are_scored_by_a_model_from_a_bounded_sample(spread, odd):
 def test_without_both_classes_every_text_gets_the_prior(spark, examples, expected):
     model = quality.train(frame(spark, examples, EXAMPLES))
     assert model.probabilities(pa.array(["", "a"])).to_pylist() == pytest.approx([expected] * 2)
+
+
+def shouted(seed):
+    return prose(seed, 40).upper().replace(" ", "!! ")
+
+
+def test_texts_too_long_for_the_sample_and_a_rare_class_cost_no_accuracy(spark):
+    huge = [(prose(seed, 9000), 1) for seed in range(40)] + [("a " * PORTION_BYTES, 1)]
+    examples = [(prose(seed, 40), 1) for seed in range(2000)] + [(shouted(n), 0) for n in range(6)]
+    fitting = quality.Fitting(max_rows=60, max_bytes=20_000)
+    model = quality.train(frame(spark, huge + examples, EXAMPLES), fitting)
+    unseen = range(5000, 5020)
+    good, bad = ([prose(seed, 40) for seed in unseen], [*map(shouted, unseen)])
+    assert np.max(model.probabilities(pa.array(bad))) < 0.3
+    assert np.min(model.probabilities(pa.array(good))) > 0.7
+
+
+def test_ratios_and_scores_match_plain_formulas(spark):
+    def grams(text):
+        return quality.indicators(pa.array([text])).values.tolist()
+
+    examples = [(prose(seed, 9), 1) for seed in range(12)] + [(shouted(n % 5), 0) for n in range(7)]
+    model = quality.train(frame(spark, examples, EXAMPLES))
+    seen = [Counter(x for text, own in examples if own == n for x in grams(text)) for n in (0, 1)]
+    sizes, text = [counts.total() + 1 for counts in seen], f"{prose(3, 9)} {shouted(50)} unseen"
+    shares = [[own[x] / n + 1 / min(sizes) for x in grams(text)] for own, n in zip(seen, sizes)]
+    ratios = [math.log(good / bad) for bad, good in zip(*shares)]
+    assert model.ratios[grams(text)] == pytest.approx(ratios, abs=1e-5)
+    margin = np.dot(model.weights[grams(text)], ratios) / math.hypot(*ratios) + model.bias
+    expected = 1 / (1 + math.exp(-model.slope * margin - model.shift))
+    found = quality.score(frame(spark, [(1, text)]), model).first().score
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    docs, results = [(n, prose(n, 40) if n % 2 else shouted(n)) for n in range(40)], []
+    for flip in (0, 1):
+        labels = [(n, n % 2 ^ flip * (zlib.crc32(b"%d" % n) % 5 == 0)) for n in range(40)]
+        folder = write_tables(tmp_path, documents=docs, labels=labels)
+        results.append(sorted(queries.quality_scores(spark, folder).collect()))
+    assert results[0] == results[1] and any(row.held_out for row in results[0])
