@@ -62,8 +62,7 @@ SCRIPT_RANGES = {
 }
 
 _SCRIPTS = len(SCRIPT_RANGES) + 2
-_FEATURE_BITS = 17
-_FEATURES = 1 << _FEATURE_BITS
+_MOST_FEATURE_BITS = 17
 _ORDER = 4
 # A language is written in the scripts that hold at least this share of its letters.
 _LEAST_SCRIPT_SHARE = 0.01
@@ -75,7 +74,7 @@ _CODE_SIGNS = b"0123456789@/\\_="
 # Bounds the table of words by languages that a task holds.
 _TEXT_BYTES_BY_LANGUAGES = 8 << 20
 _SPANS = "array<struct<start: bigint, end: bigint, lang: string>>"
-_FINDINGS = f"struct<lang_pred: string, score: double, spans: {_SPANS}>"
+_FINDINGS = f"struct<lang_pred: string, score: double, native: double, spans: {_SPANS}>"
 
 
 @dataclass(frozen=True)
@@ -86,6 +85,10 @@ class LanguageModel:
     uses_script: np.ndarray
     log_probabilities: np.ndarray
 
+    @property
+    def feature_bits(self) -> int:
+        return self.log_probabilities.shape[1].bit_length() - 1
+
     @cached_property
     def least_fits(self) -> np.ndarray:
         """For each language, the mean log probability of n-grams below which text is foreign to it.
@@ -93,29 +96,32 @@ class LanguageModel:
         That is halfway from the mean in its training text to that of n-grams drawn uniformly.
         """
         usual = (np.exp(self.log_probabilities) * self.log_probabilities).sum(axis=1)
-        return (usual - np.log(_FEATURES)) / 2
+        return (usual - np.log(2) * self.feature_bits) / 2
 
 
-def train(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
+def train(docs: DataFrame, max_weights: int = 1 << 25) -> LanguageModel:
     """Count the n-grams and scripts of every whole ``text`` under its ``lang``.
 
     Rows without a language or without letters teach nothing, repeated rows count each time, and
-    other columns are ignored. An empty table gives a model that knows no language. The model takes
-    half a megabyte per language and is broadcast, so more than ``max_languages`` are refused.
+    other columns are ignored. An empty table gives a model that knows no language. The model is
+    broadcast, so it has at most ``max_weights``, of four bytes each. Every language is learned: if
+    there are more than fit, by default 256, the n-grams of each are hashed into fewer weights.
     """
     labelled = docs.where(F.col("lang") != UNDETERMINED)
     examples = labelled.select("lang", readable_text().alias("text"))
-    if examples.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
-    alphabet = PerWorker(docs.sparkSession, _Alphabet)
+    room = max_weights // max(examples.select("lang").distinct().count(), 1)
+    if room < 2:
+        raise ValueError(f"max_weights={max_weights} leaves no two weights for each language")
+    bits = min(room.bit_length() - 1, _MOST_FEATURE_BITS)
+    alphabet, features = PerWorker(docs.sparkSession, _Alphabet, bits), 1 << bits
 
     def count(batches: Batches) -> Batches:
-        vectors = defaultdict(lambda: np.zeros(_SCRIPTS + _FEATURES, np.int64))
+        vectors = defaultdict(lambda: np.zeros(_SCRIPTS + features, np.int64))
         for batch in text_portions(batches):
             labels = batch["lang"].dictionary_encode()
             for number, language in enumerate(labels.dictionary.to_pylist()):
                 texts = batch["text"].filter(labels.indices.to_numpy() == number)
-                vectors[language] += alphabet.get().read(texts).counts()
+                vectors[language] += alphabet.get().read(texts).counts(features)
         yield from count_pages(vectors)
 
     totals = total_counts(examples.mapInArrow(count, COUNT_PAGES))
@@ -123,9 +129,9 @@ def train(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     table = np.array([totals[language] for language in languages], np.float32)
     letters, grams = (
         part / part.sum(axis=1, keepdims=True)
-        for part in np.hsplit(table.reshape(-1, _SCRIPTS + _FEATURES), [_SCRIPTS])
+        for part in np.hsplit(table.reshape(-1, _SCRIPTS + features), [_SCRIPTS])
     )
-    background = (grams.sum(axis=0) + 1 / _FEATURES) / (len(languages) + 1)
+    background = (grams.sum(axis=0) + 1 / features) / (len(languages) + 1)
     smoothed = (1 - _BACKGROUND) * grams + _BACKGROUND * background
     return LanguageModel(languages, letters >= _LEAST_SCRIPT_SHARE, np.log(smoothed))
 
@@ -138,21 +144,30 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
     of the letters that it has, each weighted by how likely its word is in that language. Letters
     of a script that no language uses weigh nothing, nor do those of a span that is foreign even to
     its best language. A null text, a text without letters, and any text under a model without
-    languages is ``und`` with a score of 0. Every row is answered on its own, whatever its id. Other
-    columns pass through unless a result takes their name.
+    languages is ``und`` with a score of 0. Every row is answered on its own, whatever its id. A
+    text of any length is read in one piece, at 100 bytes of memory per byte and 5 per language.
+    Other columns pass through unless a result takes their name. An empty table gives no rows.
 
     Args:
         switch_penalty: The log-likelihood that a change of language must gain, and that a span
             must fall short of ``LanguageModel.least_fits`` to be foreign.
     """
-    return with_fields(docs, _findings(docs, model, switch_penalty))
+    return with_fields(docs, _findings(docs, model, switch_penalty).dropFields("native"))
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.2, switch_penalty: float = 12.0
+    docs: DataFrame, model: LanguageModel, min_share: float = 0.2, switch_penalty: float = 12.0
 ) -> DataFrame:
-    """Keep, unchanged, the rows to which ``identify`` gives a score above ``min_score``."""
-    return docs.where(_findings(docs, model, switch_penalty)["score"] > min_score)
+    """Keep, unchanged, the rows with more than ``min_share`` of their letters in known languages.
+
+    All spans of ``identify`` count that are not foreign to their language. So it does not matter
+    how many languages a text mixes, or how hard close ones are to tell apart. Null and empty texts
+    go, like all others without letters. A model without languages can object to nothing else. Each
+    row is judged on its own, with any other columns, and an empty table gives no rows.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(_findings(docs, model, switch_penalty)["native"] > min_share)
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
@@ -195,19 +210,20 @@ class _Words(NamedTuple):
     scripts: np.ndarray
     grams: Ragged
 
-    def counts(self) -> np.ndarray:
+    def counts(self, features: int) -> np.ndarray:
         """Count letters by script, and then n-grams."""
         lengths = self.spans.ends - self.spans.starts
         letters = np.bincount(self.scripts[self.codes], lengths, _SCRIPTS)
         repeats = np.repeat(np.bincount(self.codes), self.grams.lengths)
-        grams = np.bincount(self.grams.values, repeats, _FEATURES)
+        grams = np.bincount(self.grams.values, repeats, features)
         return np.append(letters, grams).astype(np.int64)
 
 
 class _Alphabet:
     """The script (0 for no letter) and the lower case of every code point."""
 
-    def __init__(self) -> None:
+    def __init__(self, feature_bits: int) -> None:
+        self._feature_bits = feature_bits
         self._lower = np.arange(0x110000, dtype="<u4")
         characters = self._lower.view("<U1")
         self._scripts = np.full(len(characters), _SCRIPTS - 1, np.uint8)
@@ -228,7 +244,7 @@ class _Alphabet:
         data, bounds = Ragged.from_arrow(spellings)
         letters = Ragged(self._lower[data.view("<u4")], bounds // 4)
         scripts = self._scripts[letters.values[letters.offsets[:-1]]]
-        return _Words(offsets, spans, codes, scripts, _grams(letters))
+        return _Words(offsets, spans, codes, scripts, _grams(letters, self._feature_bits))
 
     def _prose_words(self, points: np.ndarray, offsets: np.ndarray) -> Spans:
         """Find the words that start outside codes, or all words of a text that has no such one."""
@@ -244,21 +260,21 @@ class _Alphabet:
         return Spans(starts, words.ends[is_prose], np.searchsorted(starts, offsets))
 
 
-def _grams(letters: Ragged) -> Ragged:
+def _grams(letters: Ragged, bits: int) -> Ragged:
     """Hash the n-grams that end at each letter and at the word's end, padded at its start."""
     symbols, offsets = letters.ending_with(ord(" "))
     features = np.empty((len(symbols), _ORDER), np.int32)
     grams = np.zeros(len(symbols), np.uint64)
     for length in range(_ORDER):
         grams = extend_hash(previous(grams, offsets, length), symbols)
-        features[:, length] = grams >> (64 - _FEATURE_BITS)
+        features[:, length] = grams >> (64 - bits)
     return Ragged(features.ravel(), offsets * _ORDER)
 
 
 def _findings(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED), F.lit(0), F.array()).cast(_FINDINGS)
-    shared = PerWorker(docs.sparkSession, lambda: (_Alphabet(), model))
+        return F.struct(F.lit(UNDETERMINED), F.lit(0), F.lit(0), F.array()).cast(_FINDINGS)
+    shared = PerWorker(docs.sparkSession, lambda: (_Alphabet(model.feature_bits), model))
 
     def label(texts: pa.Array) -> pa.Array:
         alphabet, known = shared.get()
@@ -286,7 +302,8 @@ def _label(words: _Words, model: LanguageModel, penalty: float) -> pa.Array:
     text_of, shape = owners(offsets), (len(offsets) - 1, len(model.languages))
     bounds = group_offsets(text_of, labels)
     is_native = row_sums((fits * is_known)[labels, words.codes], bounds) >= -penalty
-    trust = beliefs[labels, words.codes] * np.repeat(is_native, np.diff(bounds))
+    is_native = np.repeat(is_native, np.diff(bounds)) & is_known[words.codes]
+    trust = beliefs[labels, words.codes] * is_native
     letters, support = (
         np.bincount(text_of * shape[1] + labels, weights, shape[0] * shape[1]).reshape(shape)
         for weights in (ends - starts, (ends - starts) * trust)
@@ -303,5 +320,6 @@ def _label(words: _Words, model: LanguageModel, penalty: float) -> pa.Array:
     return struct_array(
         lang_pred=names.take(np.where(total > 0, main, shape[1])),
         score=support[np.arange(shape[0]), main] / np.maximum(total, 1),
+        native=row_sums((ends - starts) * is_native, offsets) / np.maximum(total, 1),
         spans=Ragged(spans, np.searchsorted(bounds, offsets)).to_lists(),
     )
