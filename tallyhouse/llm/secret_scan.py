@@ -7,7 +7,7 @@ sensitivity of its target's name and its own look score high enough together.
 
 For both functions, a null text counts as empty and has no findings, every row is answered on its
 own whatever its id, other columns pass through unless a result takes their name, and an empty
-table gives no rows. Nothing is shuffled.
+table gives no rows. A text of any length is scanned in one piece. Nothing is shuffled.
 """
 
 import re
@@ -58,6 +58,15 @@ _PLACEHOLDER = re.compile(
     re.IGNORECASE,
 )
 _IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?:]?")
+# What marks a base finding as no secret: a value that goes on as a call or a subscript, digits that
+# follow a decimal point, and hex shortly after a word for a revision or a checksum.
+_CALLED = re.compile(r"(?<![\"'])[A-Za-z_][A-Za-z_.]*[(\[]")
+_DECIMALS = re.compile(r"(?<=[0-9]\.)[0-9]+")
+_NAMES_DIGEST = re.compile(
+    r"\b(commit|revert|revision|merge|fix(e[ds])?|checksum|digest|md5|sha-?[0-9]*)\b[^\n]{0,12}\Z",
+    re.IGNORECASE,
+)
+_DIGEST_REACH, _HARMLESS = 24, 0.2
 # No text without a match of this can have a finding. Two words of a name may have signs between.
 _ANY_NAME = "|".join("[-_.0-9]*".join(term) for term in _SENSITIVITY)
 _ANY_SIGN = "|".join([*_BASE_PATTERNS, URL_PASSWORD, f"(?i:{_ANY_NAME})"])
@@ -79,7 +88,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``score`` of each text's findings.
 
     Places are code points with exclusive ends. Findings come by start and then in the order of
-    ``KINDS``. Base findings score 1 and may overlap; a literal within one is not listed again.
+    ``KINDS``. Base findings may overlap, and a literal within one is not listed again. All of them
+    are listed. They score 1, or 0.2 if they read as a call, as decimals or as a named checksum.
     """
 
     def scan_all(texts: pa.Array) -> pa.Array:
@@ -92,7 +102,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
     """Replace each finding in ``text`` by ``mask``, and update ``n_chars`` if there is one.
 
-    Overlapping findings share one mask. Rows without findings stay exactly as they are.
+    Only findings of at least ``min_score`` are masked, and overlapping ones share one mask. Rows
+    without any stay exactly as they are.
     """
     masked = unused_name(docs)
     updates = {"text": F.coalesce(masked, "text")}
@@ -105,8 +116,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float = 0
 
 def scan(text: str, min_score: float = 0.5) -> list[Finding]:
     """Return the findings of one text."""
+    literals = _scored_literals(text, min_score)
     base = [
-        Finding(kind, *match.span(1), 1.0)
+        Finding(kind, *match.span(1), 1.0 if match.span(1) in literals else _rate(kind, match))
         for kind, pattern in zip(BASE_KINDS, _BASE_PATTERNS)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= _SHORTEST_SECRET
@@ -115,7 +127,7 @@ def scan(text: str, min_score: float = 0.5) -> list[Finding]:
     starts, reaches = [x.start for x in base], [0, *accumulate((x.end for x in base), max)]
     added = [
         Finding("literal", start, end, score)
-        for (start, end), score in _scored_literals(text, min_score).items()
+        for (start, end), score in literals.items()
         if reaches[bisect_right(starts, start)] < end
     ]
     return sorted(base + added, key=_place)
@@ -140,6 +152,15 @@ def plausibility(value: Value) -> float:
     return min(2 + len(value.kinds), 5) / 5
 
 
+def _rate(kind: str, match: re.Match) -> float:
+    """Take a base finding for a secret, unless its surroundings show it to be something else."""
+    text, (start, end) = match.string, match.span(1)
+    if kind == "hex":
+        is_digest = _NAMES_DIGEST.search(text, max(start - _DIGEST_REACH, 0), start)
+        return _HARMLESS if is_digest or _DECIMALS.fullmatch(text, start, end) else 1.0
+    return _HARMLESS if kind == "assign" and _CALLED.fullmatch(text, start, end + 1) else 1.0
+
+
 def _scored_literals(text: str, min_score: float) -> dict[tuple[int, int], float]:
     """Give each literal the best score of the assignments that it reaches."""
     # A long constant may be assigned many times, and must be read only once.
@@ -169,7 +190,7 @@ def _mask_all(mask: str, min_score: float, texts: pa.Array) -> pa.Array:
     masked: list[str | None] = [None] * len(texts)
     for row, text in _suspects(texts):
         clear, reach = [], 0
-        for finding in scan(text, min_score):
+        for finding in (x for x in scan(text, min_score) if x.score >= min_score):
             if finding.start > reach or not clear:
                 clear.append(text[reach : finding.start])
             reach = max(reach, finding.end)

@@ -135,3 +135,15 @@ def test_masking_changes_only_the_findings(spread):
     assert (
         [row.secrets for row in secret_scan.find_secrets(masked).collect()] == [[]] * len(expected)
     )
+
+
+def test_decimals_calls_and_named_checksums_are_reported_but_not_masked(spark):
+    # The hex string is made up.
+    digest = "0123456789abcdef" * 2
+    harmless = ["pi = 3.141592653589793238462643383279", "token = tokenizer.next_token()"]
+    harmless += [f"This reverts commit {digest}.", f"SHA-256: {digest}"]
+    secret = ["found {} here", 'merge.pwd = "{}"', "fix token={}", "commit\n{}"]
+    docs = frame(spark, list(enumerate([*harmless, *(text.format(digest) for text in secret)])))
+    assert all(row.secrets for row in secret_scan.find_secrets(docs).collect())
+    masked = [row.text for row in sorted(secret_scan.mask_secrets(docs).collect())]
+    assert masked == [*harmless, *(text.format("[REDACTED]") for text in secret)]
