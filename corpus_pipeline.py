@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, extra ones included, whatever their names. Every
+stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +14,41 @@ from tallyhouse.session import materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are written in none of them."""
+    """Learn the corpus's languages, and drop the documents that are written in none of them.
+
+    Null and empty texts go. Without any ``lang`` to learn from, every text with a letter stays.
+    Repeated rows all stay or all go.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, null counting as empty, keep one row: that with the largest id."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts with close SimHash fingerprints, keep the document with the smallest id."""
+    """Of texts with close SimHash fingerprints, keep one row: that with the smallest id.
+
+    Null texts and others without words all have the fingerprint zero.
+    """
     return simhash.drop_near_copies(docs, simhash.Nearness(shingle_words=4, max_distance=4))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask, so that no model learns them; every document stays."""
+    """Replace credentials by a mask, so that no model learns them; every row stays.
+
+    A null text stays null.
+    """
     return secret_scan.mask_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and place their pieces in sequences of 4096 tokens."""
-    return packing.plan(docs, tokenizer_file(WORD_VOCABULARY), capacity=4096, end_id=1)
+    """Tokenise the documents, and place their pieces, with their ids, in sequences of 4096 tokens.
+
+    A null or empty text leaves just the end id, and every repeated row is placed on its own.
+    """
+    return packing.place_with_ids(docs, tokenizer_file(WORD_VOCABULARY), capacity=4096, end_id=1)
 
 
 STAGES = [
@@ -52,3 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Run all stages, and write the ``ids`` of each ``sequence_id`` to a new Parquet folder."""
+    packing.join_pieces(run(spark, sf_dir)).write.parquet(folder)

@@ -41,8 +41,9 @@ def find_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
     Returns a row for each input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``. A null text equals the empty one. Repeated rows all count towards the group's
-    size and get the same verdict. A null id stays only if no copy has an id. Other columns are
-    ignored, and an empty table gives no rows.
+    size and get the same verdict. A null id stays only if no copy has an id. A text of any length
+    is split in one piece and travels in chunks. Other columns are ignored, and an empty table gives
+    no rows.
     """
     documents = materialise(recipes(docs, chunking))
     groups = (

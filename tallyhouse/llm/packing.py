@@ -62,12 +62,31 @@ def plan(
     return place_pieces(summed, capacity, evolution)
 
 
+def place_with_ids(
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    evolution: Evolution = Evolution(),
+) -> DataFrame:
+    """Like ``plan``, but every piece also has its ``ids``, ready for ``join_pieces``.
+
+    The ids are computed once, wait in a scratch table, and are shuffled once to meet their places.
+    """
+    cut = cut_pieces(docs, tokenizer_path, capacity, end_id)
+    extras = {"ids_crc32": F.crc32("ids"), "ticket": F.monotonically_increasing_id()}
+    pieces = materialise(cut.withColumns(extras))
+    placed = materialise(place_pieces(pieces.drop("ids"), capacity, evolution))
+    return placed.hint("shuffle_hash").join(pieces.select("ticket", "ids"), "ticket").drop("ticket")
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each whole text, append ``end_id``, and cut only what exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
     unsigned 32-bit integers. A null text counts as empty and leaves just the end id. Every row is
-    cut on its own, even if its id is null or repeated. Other columns are ignored.
+    cut on its own, even if its id is null or repeated. A text of any length is tokenised in one
+    piece. Other columns are ignored, and an empty table gives no rows.
     """
     encoder = library_encoder(docs.sparkSession, tokenizer_path)
 
@@ -125,7 +144,11 @@ def assemble(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     """
     identity = ["doc_id", "piece"]
     places = placed.select(*identity, "sequence_id", "offset")
-    parts = pieces.select(*identity, "ids").join(places, identity)
+    return join_pieces(pieces.select(*identity, "ids").join(places, identity))
+
+
+def join_pieces(parts: DataFrame) -> DataFrame:
+    """Put together the ``ids`` of each ``sequence_id`` from its placed pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda head, ids: F.concat(head, ids))
     return parts.dropna(subset="sequence_id").groupBy("sequence_id").agg(joined.alias("ids"))

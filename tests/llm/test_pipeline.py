@@ -1,11 +1,15 @@
 """The texts and the credential here are made up for the tests."""
 
+import zlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm import queries
+from tallyhouse.llm import packing, queries
+from tallyhouse.llm.tokenising import WORD_VOCABULARY, tokenizer_file
 from tallyhouse.session import materialise, run_concurrently
-from tests.llm.support import frame, prose, write_tables
+from tests.llm.support import ODD_ROWS, frame, library_ids, prose, with_clashes, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +31,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert masked.count() == 1 and "sequence_id" in docs.columns
 
 
+def test_odd_unlabelled_rows_end_up_as_the_ids_of_their_masked_texts(spread):
+    rows = [*ODD_ROWS, (30, "password=made-up-1 for now")]
+    docs = with_clashes(frame(spread, rows))
+    for _, stage in corpus_pipeline.STAGES:
+        kept, docs = docs, materialise(stage(spread, docs, "unused"))
+    texts = [row.text for row in kept.collect()]
+    gone = {None, "", " \t\r\n\v\f", "one", "one ", rows[-1][1]}
+    assert sorted(texts) == sorted({x for _, x in rows} - gone | {"password=[REDACTED] for now"})
+
+    sequences, found = dict(packing.join_pieces(docs).collect()), []
+    for piece in docs.collect():
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found.append(np.frombuffer(ids, "<u4").tolist())
+    whole = [[*ids, 1] for ids in library_ids(tokenizer_file(WORD_VOCABULARY), texts)]
+    assert sorted(found) == sorted(x[n : n + 4096] for x in whole for n in range(0, len(x), 4096))
+
+
+def test_written_sequences_read_back(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, "a text", "xx"), (2, "a text", "xx")])
+    corpus_pipeline.write_sequences(spark, folder, f"{folder}/sequences")
+    ((_, ids),) = spark.read.parquet(f"{folder}/sequences").collect()
+    (expected,) = library_ids(tokenizer_file(WORD_VOCABULARY), ["a text"])
+    assert np.frombuffer(ids, "<u4").tolist() == [*expected, 1]
+
+
 def test_empty_tables_give_no_rows(spark, empty_dir):
     jobs = [
         corpus_pipeline.run,
