@@ -4,9 +4,14 @@ A hash rotates a vector, by three rounds of random signs and a fast Hadamard tra
 the signed axis closest to it. Several hashes make the key of a table. A vector resides in its own
 bucket of each table and also probes the buckets that it missed most narrowly. The cosine of every
 candidate pair is verified, so no link is false, but a true one may be missed.
+
+Two things keep the number of unrelated candidates per vector flat. Keys get longer as a label
+grows. And since embeddings tend to share a direction, they are hashed as seen from the mean of
+their label. Both make close vectors part more often, which further tables make up for.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -26,19 +31,28 @@ _ROUNDS = 3
 # Shorter vectors are padded to this length, as few axes would make few and crowded buckets.
 _LEAST_AXES = 64
 _COMPONENTS_AT_ONCE = 1 << 16
+# One more hash leaves at most one in this many unrelated vectors in a bucket.
+_THINNING = 32
+# The point from which unit vectors are hashed keeps this far from each, which bounds their angles.
+_LEAST_RADIUS = 0.6
+_TRIAL_PAIRS = 2000
+_KIND = ["label", "length"]
 
 
 @dataclass(frozen=True)
 class Search:
     """The links that are sought, and the index that finds them.
 
-    The defaults find over 99.5% of the pairs at a cosine of 0.98, and more of the closer ones.
+    The index grows from these settings as far as the vectors need it.
 
     Attributes:
         min_cosine: Vectors link from this cosine on.
         tables: More tables find more links.
         hashes: More hashes per table leave fewer unrelated vectors in a bucket.
         probes: The buckets that a vector visits per table, its own included.
+        rows: The ``hashes`` suit labels of up to this many vectors. Larger ones get more.
+        recall: Tables are added until this share of the pairs at just ``min_cosine`` is found, even
+            where centring harms most. Closer pairs are found more often.
         tile_side: Crowded buckets are cut into tiles of about this many rows each way.
     """
 
@@ -46,6 +60,8 @@ class Search:
     tables: int = 8
     hashes: int = 3
     probes: int = 4
+    rows: int = 1 << 14
+    recall: float = 0.99
     tile_side: int = 256
     seed: int = 0
 
@@ -73,11 +89,7 @@ def find_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFram
     distinct = rows.dropna(subset="digest").groupBy("digest").agg(
         *first, F.count("*").alias("copies")
     )
-    hashing = partial(_key_lists, search)
-    keys = apply_kernel(hashing, F.col("content.embedding"), "array<bigint>", _COMPONENTS_AT_ONCE)
-    keyed = materialise(
-        distinct.select("digest", "node", "copies", "content.*", keys.alias("keys"))
-    )
+    keyed, search = build_index(distinct.select("digest", "node", "copies", "content.*"), search)
     nodes, findings = keyed.select("digest", "node", "copies"), _search(keyed, search)
     forest = findings.where(F.col("node") != F.col("root")).select("node", "root")
     reached = smallest_reachable(forest, nodes, F.col("node").alias("id"))
@@ -94,6 +106,19 @@ def find_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFram
     )
 
 
+def build_index(vectors: DataFrame, search: Search) -> tuple[DataFrame, Search]:
+    """Add the ``keys`` of each comparable ``embedding``, and return the settings that they have."""
+    unit = apply_kernel(_unit_lists, F.col("embedding"), "array<float>", _COMPONENTS_AT_ONCE)
+    units = materialise(vectors.withColumns({"length": F.size("embedding"), "unit": unit}))
+    centres = materialise(_centres(units))
+    largest, radius = centres.agg(F.max("size"), F.min("radius")).first()
+    search = _grown(search, largest, radius) if largest else search
+    centred = F.zip_with("unit", "centre", lambda own, centre: own - centre)
+    keys = apply_kernel(partial(_key_lists, search), centred, "array<bigint>", _COMPONENTS_AT_ONCE)
+    located = lookup(units, centres.select(*_KIND, "centre"), _KIND)
+    return materialise(located.select(*vectors.columns, keys.alias("keys"))), search
+
+
 def probe_keys(vectors: np.ndarray, search: Search) -> np.ndarray:
     """Return the keys by vector, table and probe. The first probe is the vector's own bucket.
 
@@ -144,6 +169,51 @@ def _is_comparable() -> Column:
     )
 
 
+def _centres(units: DataFrame) -> DataFrame:
+    """Give each label and length its ``size``, a ``centre``, and its least distance from a vector.
+
+    The centre moves from the origin towards the mean, but stops ``_LEAST_RADIUS`` short of the
+    vectors. Otherwise a label of near copies would be seen from within, in all directions.
+    """
+    components = units.select(*_KIND, F.posexplode("unit")).groupBy(*_KIND, "pos")
+    means = materialise(
+        components.agg(F.avg("col").alias("col"), F.count("*").alias("size"))
+        .groupBy(*_KIND, "size")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("mean"),
+            F.greatest(F.sqrt(F.sum(F.col("col") ** 2)), F.lit(1e-9)).alias("norm"),
+        )
+    )
+    product = F.expr("aggregate(zip_with(unit, mean, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
+    along = lookup(units.select(*_KIND, "unit"), means, _KIND).groupBy(*_KIND)
+    furthest = along.agg(F.max(product / F.col("norm")).alias("reach"))
+    reach, way = F.col("reach"), F.col("way")
+    # Without a vector near the line the root is NaN, which Spark takes for the greatest number.
+    stop = reach - F.sqrt(reach**2 - 1 + _LEAST_RADIUS**2)
+    moved = means.join(furthest, _KIND).withColumn("way", F.least("norm", stop))
+    centre = F.transform("mean", lambda x: x * way / F.col("norm")).alias("centre")
+    radius = F.sqrt(1 - 2 * way * reach + way**2).alias("radius")
+    return moved.select(*_KIND, "size", centre, radius)
+
+
+def _grown(search: Search, rows: int, radius: float) -> Search:
+    """Add hashes for the largest label, and the tables that a trial on random pairs asks for."""
+    hashes = search.hashes + max(math.ceil(math.log(rows / search.rows, _THINNING)), 0)
+    cosine = max(1 - (1 - search.min_cosine) / radius**2, 0)
+    frames, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, _LEAST_AXES, 2)))
+    first, second = frames[:, :, 0], frames @ [cosine, math.sqrt(max(1 - cosine**2, 0))]
+    trial = replace(search, tables=1, hashes=hashes)
+    met = (probe_keys(first, trial) == probe_keys(second, trial)[:, :, :1]).sum()
+    tables = math.log(1 - search.recall) / math.log(1 - (met + 1) / (_TRIAL_PAIRS + 2))
+    return replace(search, hashes=hashes, tables=max(search.tables, math.ceil(tables)))
+
+
+def _unit_lists(embeddings: pa.Array) -> pa.Array:
+    values, offsets = Ragged.from_arrow(embeddings)
+    norms = np.hypot.reduceat(np.abs(values, dtype=np.float64), offsets[:-1])
+    return Ragged((values / np.repeat(norms, np.diff(offsets))).astype("f4"), offsets).to_lists()
+
+
 def _search(keyed: DataFrame, search: Search) -> DataFrame:
     """Return each node's ``partners`` and ``root`` in every tile that has links of it."""
     probe = F.col("place") % search.probes

@@ -1,4 +1,9 @@
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import cross_polytope, queries
 from tallyhouse.llm.corpus import SCHEMAS
@@ -53,6 +58,41 @@ def test_recall_against_all_pairs_with_the_default_index(spark, tmp_path):
     assert (links <= true_links).all() and links.sum() >= 0.99 * true_links.sum() > 1000
 
 
+def leaning(count):
+    """Return unrelated vectors with a common direction, which gives them a mean cosine of 0.4."""
+    return units(np.random.default_rng(count).normal(size=(count, 64)) + 0.82)
+
+
+def table_of(spark, vectors):
+    embeddings = pa.array(list(vectors.astype(np.float32)))
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": embeddings})
+    return spark.createDataFrame(rows).withColumn("label", F.lit(1))
+
+
+def test_candidates_per_vector_stay_flat_as_a_label_with_a_common_direction_grows(spark):
+    def candidates(count):
+        vectors = table_of(spark, leaning(count))
+        keyed, search = cross_polytope.build_index(vectors, Search(rows=2000))
+        keys = np.stack(keyed.select("keys").toArrow()[0].to_numpy())
+        tables = keys.reshape(count, search.tables, -1).swapaxes(0, 1)
+        homes = [Counter(table[:, 0].tolist()) for table in tables]
+        met = sum(own[key] for own, table in zip(homes, tables) for key in table.ravel().tolist())
+        return met / count - search.tables
+
+    assert candidates(20_000) < 2 * candidates(2000) < 1
+
+
+@pytest.mark.parametrize("originals", [1, 500])
+def test_centring_and_longer_keys_keep_the_recall_even_if_all_are_near_copies(spark, originals):
+    noise = np.random.default_rng(3).normal(size=(1500, 64)) * 0.0175
+    vectors = units(leaning(originals)[np.arange(1500) % originals] + noise).astype(np.float32)
+    found = cross_polytope.find_near_vectors(table_of(spark, vectors), Search(rows=500)).collect()
+    exact = units(vectors.astype(np.float64))
+    true_links = (exact[::50] @ exact.T >= 0.98).sum(axis=1) - 1
+    links = np.array([row.n_links for row in sorted(found)[::50]])
+    assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum() > 20
+
+
 def test_each_link_counts_once_over_many_tables_and_tiles(spread):
     rows, search = clustered_rows(), Search(tables=6, hashes=1, tile_side=32)
     found = cross_polytope.find_near_vectors(frame(spread, rows, SCHEMAS["embeddings"]), search)
