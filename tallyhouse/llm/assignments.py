@@ -25,6 +25,8 @@ _TARGET = re.compile(
         | \( (?: (?<=getenv.) | (?<=\.get.) | (?<=getProperty.) ) ) # or falls back on one
       \s*+ ["'] ({_NAME}) ["'] \s*+ , \s*+
     | (?<![\w.-]) -- ({_NAME}) [ \t]++ (?![-=:])                    # an option before its argument
+    | (?m:^) [ \t]*+ ( {_NAME} (?: [ \t]*+ , [ \t]*+ {_NAME} )++ )  # several names at once
+      [ \t]*+ :?= (?![=~>]) [ \t]*+
     | \.set ([A-Z]\w*+) \(                                          # a setter
     | (?<![\w.-]) -* ({_NAME}) ["']?+ \]?+                          # a variable, key or option
       (?: (?: [ \t]*+ : [ \t]*+ &?[A-Za-z][\w.\[\]<>?]*+ | [ \t]string ) (?=[ \t]=) )?  # its type
@@ -33,6 +35,7 @@ _TARGET = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
+_COMMA = re.compile(r"[ \t]*+,[ \t]*+")
 _ANCHOR = re.compile(r"&([\w-]++)[ \t]++")
 _STRING = re.compile(
     r"""
@@ -103,7 +106,13 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         position, end = regions.pop()
         block_end = position
         while target := _TARGET.search(text, position, end):
-            name, position = _plain(target[target.lastindex]), target.end()
+            names = [_plain(name.strip()) for name in target[target.lastindex].split(",")]
+            name, position = names[-1], target.end()
+            if len(names) > 1 and (listed := _listed(text, position, end, len(names), constants)):
+                values, position = listed
+                constants.update(zip(names, values))
+                yield from zip(names, values)
+                continue
             if position >= block_end and (block := _BLOCK.match(text, position, end)):
                 constants[name], block_end = Value.literal(text, *block.span(2), True), block.end()
                 yield name, constants[name]
@@ -121,6 +130,21 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         yield "password", _evaluate(password, constants)
 
 
+def _listed(
+    text: str, position: int, end: int, count: int, constants: Constants
+) -> tuple[list[Value], int] | None:
+    """Read ``count`` values with commas between and tell how far, if there are that many."""
+    values = []
+    while True:
+        terms, position = _terms(text, position, end)
+        values.append(Value.joined(_evaluate(term, constants) for term in terms))
+        if len(values) == count:
+            return values, position
+        if not (comma := _COMMA.match(text, position, end)):
+            return None
+        position = comma.end()
+
+
 def _terms(text: str, position: int, end: int) -> tuple[list[re.Match], int]:
     """Read joined strings and words up to a call, a subscript or another target; tell how far."""
     terms = []

@@ -57,6 +57,8 @@ _PLACEHOLDER = re.compile(
     r"|(?:your|example|sample|dummy|placeholder|redacted|change_?me)(?:[\W_].*)?",
     re.IGNORECASE,
 )
+# Unlike a word or a name in code, a passphrase runs on without capitals or underscores.
+_PASSPHRASE = re.compile(r"[a-z]{18,}")
 _IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?:]?")
 # What marks a base finding as no secret: a value that goes on as a call or a subscript, digits that
 # follow a decimal point, and hex shortly after a word for a revision or a checksum.
@@ -146,10 +148,12 @@ def sensitivity(name: str) -> float:
 
 def plausibility(value: Value) -> float:
     """Rate from 0 to 1 how much a value looks like a secret, by the kinds of its characters."""
-    is_code_or_prose = not value.is_quoted and _IDENTIFIER.fullmatch(value.content)
-    if value.length < _SHORTEST_SECRET or is_code_or_prose or _PLACEHOLDER.fullmatch(value.content):
+    if value.length < _SHORTEST_SECRET or _PLACEHOLDER.fullmatch(value.content):
         return 0.0
-    return min(2 + len(value.kinds), 5) / 5
+    if _PASSPHRASE.fullmatch(value.content):
+        return 0.8
+    is_code_or_prose = not value.is_quoted and _IDENTIFIER.fullmatch(value.content)
+    return 0.0 if is_code_or_prose else min(2 + len(value.kinds), 5) / 5
 
 
 def _rate(kind: str, match: re.Match) -> float:

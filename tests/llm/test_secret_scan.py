@@ -147,3 +147,17 @@ def test_decimals_calls_and_named_checksums_are_reported_but_not_masked(spark):
     assert all(row.secrets for row in secret_scan.find_secrets(docs).collect())
     masked = [row.text for row in sorted(secret_scan.mask_secrets(docs).collect())]
     assert masked == [*harmless, *(text.format("[REDACTED]") for text in secret)]
+
+
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        # These credentials are made up.
+        ("db_pass: madeupmadeupmadeupmade", "madeupmadeupmadeupmade"),
+        ('user, pwd = "Ana-Lee-7", "n0t real!"', "n0t real!"),
+        ('  a, b := "n0t real!", "Other-7"\npwd = a', "n0t real!"),
+        ('Hello, pwd = "n0t real!"', "n0t real!"),
+    ],
+)
+def test_passphrases_and_lists_of_names_are_read(text, secret):
+    assert [text[x.start : x.end] for x in secret_scan.scan(text)] == [secret]
