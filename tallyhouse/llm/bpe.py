@@ -8,7 +8,7 @@ on its edition of the Unicode tables.
 
 For all functions here, a null text counts as empty and has no ids, every row is answered on its
 own whatever its id, other columns pass through unless a result takes their name, and an empty
-table gives no rows.
+table gives no rows. A text of any length is encoded in one piece, so it must fit in a task.
 """
 
 import json

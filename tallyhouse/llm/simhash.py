@@ -72,8 +72,8 @@ def find_near_copies(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFr
 
     Returns a row for each input row: ``doc_id``, ``fingerprint``, ``component_id``, ``kept`` and
     ``text_sha256``. Texts without words link like any other. Repeated rows get the same verdict,
-    and a null id stays only if no connected document has an id. Other columns are ignored, and an
-    empty table gives no rows.
+    and a null id stays only if no connected document has an id. A text of any length is hashed in
+    one piece. Other columns are ignored, and an empty table gives no rows.
     """
     printed = with_fingerprints(docs, nearness.shingle_words)
     node, digest = F.col("fingerprint").alias("node"), text_digest().alias("text_sha256")

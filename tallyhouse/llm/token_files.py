@@ -64,8 +64,8 @@ def write_tokens(
 
     A null text counts as empty and leaves just the end id. Rows that share an id are all written,
     ordered by a hash of their text. A row without an id has no place in the order and is left out.
-    Other columns are ignored, and an empty table gives an empty manifest. A repeated task writes
-    the same files again, each of which appears whole or not at all.
+    A text of any length is encoded in one piece. Other columns are ignored, and an empty table
+    gives an empty manifest. A repeated task writes the same files again, each whole or not at all.
 
     Args:
         folder: Where to write; it must hold nothing yet.

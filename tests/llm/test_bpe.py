@@ -55,7 +55,7 @@ def test_any_texts_are_encoded_and_decoded_as_by_the_library(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_remembered_fragments_give_the_ids_of_the_library_in_any_order(name):
     rng, (_, library) = random.Random(1), both_codecs(name)
-    encoder = tokenising._library_encoder(tokenising.read_definition(tokenizer_file(name)))
+    encoder = tokenising.build_encoder(tokenising.read_definition(tokenizer_file(name)))
     letters = [*map(chr, [*range(0x3100), *range(0xAC00, 0xAD00), *range(0xF900, 0xFC00)])]
     words = ["".join(rng.sample([letter, *rng.choices(TRICKY, k=2)], 3)) for letter in letters]
     for _ in range(2):

@@ -1,11 +1,14 @@
 import random
 import zlib
 from collections import defaultdict
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 
 from tallyhouse.llm import packing, queries
+from tallyhouse.llm.blobs import pack, unpack
 from tallyhouse.llm.genetic import Island
 from tallyhouse.llm.tokenising import WORD_VOCABULARY, tokenizer_file
 from tests.llm.support import ODD_ROWS, ask, frame, library_ids, with_clashes
@@ -87,3 +90,45 @@ def test_sequences_are_assembled_in_the_order_of_their_offsets(spark):
         spark, [(1, 0, b"tail", 7, 1), (2, 0, b"head", 7, 0), (2, 1, b"lone", 8, 0)], schema
     )
     assert sorted(packing.assemble(rows, rows).collect()) == [(7, b"headtail"), (8, b"lone")]
+
+
+def fewest_bins(lengths, capacity):
+    """Try every order of the items, remembering the bins and last fill that each subset needs."""
+
+    @cache
+    def best(items):
+        options = [(1, 0)] * (not items)
+        for item in items:
+            bins, fill = best(items - {item})
+            fits = fill + lengths[item] <= capacity
+            options.append((bins, fill + lengths[item]) if fits else (bins + 1, lengths[item]))
+        return min(options)
+
+    return best(frozenset(range(len(lengths))))[0]
+
+
+def test_evolution_nearly_always_reaches_the_exhaustive_optimum_unlike_best_fit():
+    rng, wasted_by_best_fit, wasted = np.random.default_rng(1), 0, 0
+    for _ in range(60):
+        lengths = rng.integers(20, 50, 9)
+        island, fewest = Island(lengths, 100, [0]), fewest_bins(lengths, 100)
+        founders = island.found(5)
+        bins = island.evolve(founders, 5, 150)[0].max() + 1
+        assert fewest <= bins <= founders[0].max() + 1
+        wasted_by_best_fit += founders[0].max() + 1 - fewest
+        wasted += bins - fewest
+    assert wasted <= 1 and wasted_by_best_fit == 7
+
+
+def test_an_elite_settles_on_the_next_island_and_moves_on_around_the_ring():
+    lengths, ideal = np.array(triplets(20)), np.arange(60) // 3
+    natives = pack(lengths, *Island(lengths, 1000, [0]).found(5))
+    epoch = packing._epoch(1, 1000, packing.Evolution(generations=0))
+
+    def outcome(*migrants):
+        rows = [(0, 2, False, natives), *((0, 2, True, pack(lengths, x)) for x in migrants)]
+        after = epoch((pa.scalar(0), pa.scalar(2)), packing._island_rows(rows)).to_pylist()
+        return [(x["island"], x["is_migrant"], unpack(x["data"])[1].max() == 19) for x in after]
+
+    assert outcome() == [(2, False, False), (0, True, False)]
+    assert outcome(ideal) == [(2, False, True), (0, True, True)]
