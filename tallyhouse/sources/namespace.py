@@ -161,6 +161,8 @@ class Namespace:
             raise LookupError(f"there is no table {table.name} in {self.root}")
         content = self._tables[table.name]
         if partitions is not None:
+            if any(folder.count("/") != len(table.partition_by) for folder in content.folders):
+                raise ValueError(f"{table.name} in {self.root} has another layout; compact it")
             content = content.only(_among(_partition_of, map(tuple, partitions)))
         return self._scan(table.name, content)
 

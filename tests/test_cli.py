@@ -23,6 +23,13 @@ def test_lists_are_taken_and_results_are_shown(usual, capsys):
     assert "0-45" in capsys.readouterr().out
 
 
+def test_lookups_take_times_and_ids(usual, capsys):
+    cli.main(["food", "orders-by-time", str(usual.folder), "--after", "2023-12-31T12:00"])
+    assert "|2023-12-31 1" in capsys.readouterr().out
+    cli.main(["food", "orders-by-id", str(usual.folder), "--order-ids", "153", "7"])
+    assert "|153 " in capsys.readouterr().out
+
+
 def test_sql_reaches_raw_tables_stored_tables_and_routines(usual, store, capsys):
     usual.run(staff.seed_history, store=store)
     statement = """

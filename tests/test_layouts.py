@@ -11,7 +11,7 @@ from tallyhouse.sources import bucketed, lookup_copy
 from tallyhouse.sources.bucketed import BucketedTable
 from tallyhouse.sources.dated import DatedTable
 from tallyhouse.sources.lookup_copy import LookupCopy
-from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.namespace import Namespace, Table
 from tests.support.datasets import corrupted, files_of, final_plan, values_in
 
 COPY = LookupCopy("copy", "id bigint, name string", order_by=("name", "id"))
@@ -94,6 +94,16 @@ def test_a_dated_table_opens_only_the_periods_asked_for(spread, store):
         assert ids(DIARY.between(namespace, F.lit(days[3]), F.lit(date(2024, 1, 31)))) == [3]
 
 
+def test_a_table_stored_without_periods_is_refused_until_it_is_rewritten(spark, store):
+    namespace = Namespace(spark, store)
+    rows = spark.createDataFrame([(1, date(2023, 1, 1))], DIARY.schema)
+    namespace.publish(Table(DIARY.name).append(rows))
+    with pytest.raises(ValueError, match="another layout"):
+        DIARY.around(namespace, rows)
+    namespace.compact(DIARY)
+    assert ids(DIARY.around(namespace, rows)) == [1]
+
+
 def test_bucketed_tables_meet_without_a_shuffle_after_appends_and_rewrites(spread, store):
     def pairs():
         counts = RIGHT.read(namespace).groupBy("key").count()
