@@ -10,6 +10,7 @@ and an Acero hash join on document and end finds the links. Tasks count their li
 ``Table.group_by``, and Spark merges those partial counts. No text and no token is shuffled.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import with_fields
-from tallyhouse.llm.ragged import Ragged, owners, portions
+from tallyhouse.llm.ragged import Ragged, offsets_of, owners, portions
 from tallyhouse.llm.tasks import Batches, PerWorker, apply_kernel, struct_array
 from tallyhouse.llm.vocabularies import Vocabulary, with_leading_space
 
-LINK_BYTES = 8
-
-_ALIGNMENT = "struct<a_ids: array<int>, b_ids: array<int>, groups: string, links: binary>"
+_ALIGNMENT = """struct<
+    a_ids: array<int>, b_ids: array<int>, groups: string, links: binary, n_links: bigint
+>"""
 _PAIR = ["a_id", "b_id"]
 # Joining takes far more memory per byte of text than encoding does.
 _TEXT_BYTES_PER_JOIN = 1 << 18
@@ -36,8 +37,9 @@ def align(docs: DataFrame, a: PerWorker[Vocabulary], b: PerWorker[Vocabulary]) -
     """Add the ids that both tokenizers give each whole ``text``, and how they correspond.
 
     ``a_ids`` and ``b_ids`` are the tokens. ``groups`` spells them out group by group, as in
-    ``a1,a2|b1;a3|b2,b3``. ``links`` has the A id and the B id that end each group, as
-    little-endian 32-bit integers, which Spark stores far more cheaply than arrays.
+    ``a1,a2|b1;a3|b2,b3``. ``links`` has the A id and the B id that end each of the ``n_links``
+    groups. They are little-endian integers of 16 bits, or of 32 if a vocabulary needs that, which
+    Spark stores far more cheaply than arrays.
 
     A text has no tokens, and so empty results, if it is null, empty or not UTF-8, or if either
     tokenizer's tokens do not add up to exactly a space and the text. Every row is aligned on its
@@ -61,7 +63,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     ``is_best`` marks the most frequent partners of each B id, all of them in a tie. Repeated rows
     count each time. A task sends one row per pair, so a frequent token burdens no other task.
     """
-    partial = aligned.select("links").mapInArrow(_count_links, "a_id int, b_id int, count bigint")
+    links = aligned.select("links", "n_links")
+    partial = links.mapInArrow(_count_links, "a_id int, b_id int, count bigint")
     counts = partial.groupBy(*_PAIR).agg(F.sum("count").alias("count"))
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return counts.withColumn("is_best", F.col("count") == highest)
@@ -77,9 +80,14 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     tokens one is a suffix of the other, and a token has only as many suffixes as bytes.
     """
     counts = PerWorker.holding(aligned.sparkSession, count_pairs(aligned).toArrow())
-    figures, budget = "struct<n_best: bigint, count_sum: bigint>", _LINKS_AT_ONCE * LINK_BYTES
-    ratings = apply_kernel(lambda x: _rate(x, counts.get()), F.col("links"), figures, budget)
-    return with_fields(aligned, ratings)
+
+    def rate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for rows, links in _link_tables(*columns):
+                yield _rate(links, rows, counts.get())
+
+    ratings = F.arrow_udf(rate, "struct<n_best: bigint, count_sum: bigint>")
+    return with_fields(aligned, ratings("links", "n_links"))
 
 
 class _Side(NamedTuple):
@@ -135,37 +143,43 @@ def _align(texts: pa.Array, a: _Side, b: _Side) -> pa.Array:
     documents = np.searchsorted(links["document"], np.arange(len(texts) + 1))
     a_groups, a_last = a.groups(links["a_stop"].combine_chunks())
     b_groups, b_last = b.groups(links["b_stop"].combine_chunks())
-    pairs = Ragged(np.column_stack([a_last, b_last]).astype("<i4").ravel(), 2 * documents)
+    id_type = "<u2" if max(len(a.token_bytes), len(b.token_bytes)) <= 1 << 16 else "<u4"
+    pairs = Ragged(np.column_stack([a_last, b_last]).astype(id_type).ravel(), 2 * documents)
     return struct_array(
         a_ids=a.ids,
         b_ids=b.ids,
         groups=_joined(pc.binary_join_element_wise(a_groups, b_groups, "|"), documents, ";"),
         links=pairs.to_binary().cast(pa.binary()),
+        n_links=np.diff(documents),
     )
 
 
 def _count_links(batches: Batches) -> Batches:
     totals = []
-    for (links,) in (batch.columns for batch in batches):
-        for part in portions(pc.binary_length(links).to_numpy(), _LINKS_AT_ONCE * LINK_BYTES):
-            counted = _grouped(_link_table(links[part]), _PAIR, count=([], "count_all"))
+    for batch in batches:
+        for _, links in _link_tables(*batch.columns):
+            counted = _grouped(links, _PAIR, count=([], "count_all"))
             totals = [_grouped(pa.concat_tables([*totals, counted]), _PAIR, count=("count", "sum"))]
     for table in totals:
         yield from table.to_batches()
 
 
-def _rate(links: pa.Array, counts: pa.Table) -> pa.Array:
-    rated = _link_table(links).join(counts, _PAIR, join_type="inner", use_threads=False)
+def _rate(links: pa.Table, rows: int, counts: pa.Table) -> pa.Array:
+    rated = links.join(counts, _PAIR, join_type="inner", use_threads=False)
     sums = _grouped(rated, ["document"], n_best=("is_best", "sum"), count_sum=("count", "sum"))
-    places = pc.index_in(np.arange(len(links)), sums["document"].combine_chunks())
+    places = pc.index_in(np.arange(rows), sums["document"].combine_chunks())
     figures = {name: sums[name].combine_chunks().take(places) for name in ("n_best", "count_sum")}
     return struct_array(**{name: x.fill_null(0).cast(pa.int64()) for name, x in figures.items()})
 
 
-def _link_table(links: pa.Array) -> pa.Table:
-    data, offsets = Ragged.from_arrow(links)
-    ids = data.view("<i4")
-    return pa.table([owners(offsets // LINK_BYTES), ids[::2], ids[1::2]], ["document", *_PAIR])
+def _link_tables(links: pa.Array, n_links: pa.Array) -> Iterator[tuple[int, pa.Table]]:
+    """Yield portions of whole rows: their number, and a table of their links."""
+    for part in portions(n_links.to_numpy(), _LINKS_AT_ONCE):
+        documents = owners(offsets_of(n_links[part].to_numpy()))
+        data = Ragged.from_arrow(links[part]).values
+        ids = data.view("<u2" if len(data) == 4 * len(documents) else "<u4").astype(np.int32)
+        yield len(links[part]), pa.table([documents, ids[::2], ids[1::2]], ["document", *_PAIR])
+        pa.default_memory_pool().release_unused()
 
 
 def _grouped(rows: pa.Table, keys: list[str], **aggregates: tuple) -> pa.Table:

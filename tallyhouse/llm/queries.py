@@ -145,10 +145,10 @@ def token_alignment(
         F.size("b_ids").cast("bigint").alias("n_b"),
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
         "links",
+        "n_links",
     )
     # Each group ends in exactly one link.
-    size = F.floor(F.length("links") / alignment.LINK_BYTES)
-    counts = "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), "n_best", "count_sum"
+    counts = "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum"
     return alignment.rate_links(materialise(aligned)).select("doc_id", *counts, "groups_sha256")
 
 

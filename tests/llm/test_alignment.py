@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import alignment, queries, vocabularies
-from tallyhouse.llm.tasks import PORTION_BYTES
+from tallyhouse.llm.tasks import PORTION_BYTES, PerWorker
 from tallyhouse.llm.tokenising import BYTE_VOCABULARY, PIECE_VOCABULARY, tokenizer_file
 from tallyhouse.session import materialise
 from tests.llm.support import ODD_ROWS, frame, prose, write_tables
@@ -108,7 +108,7 @@ def test_the_operator_gives_ids_groups_and_links_beside_other_columns(odd, both,
         assert row.groups == spell(groups) and row["a.b"] == "other" and row.n_best <= len(groups)
         for side, name in enumerate("ab"):
             assert row[f"{name}_ids"] == [number for group in groups for number in group[side]]
-        assert list(struct.iter_unpack("<ii", row.links)) == [(a[-1], b[-1]) for a, b in groups]
+        assert list(struct.iter_unpack("<HH", row.links)) == [(a[-1], b[-1]) for a, b in groups]
 
 
 def test_tied_partners_are_all_best_and_one_linked_token_ends_the_other(spark, both):
@@ -121,11 +121,22 @@ def test_tied_partners_are_all_best_and_one_linked_token_ends_the_other(spark, b
     assert fives == {b" 15": (2, True), b" 25": (2, True), b" 35": (1, False)}
 
 
+def test_ids_beyond_16_bits_are_linked_too(spark, both):
+    def encode(texts):
+        return pa.array([[70_000 + x for x in f" {text}".encode()] for text in texts], id_lists)
+
+    id_lists = pa.list_(pa.int32())
+    token_bytes = pa.array([b""] * 70_000 + [bytes([byte]) for byte in range(256)])
+    wide = PerWorker.holding(spark, vocabularies.Vocabulary(encode, token_bytes))
+    counts = alignment.count_pairs(alignment.align(frame(spark, [(1, "a a")]), wide, both[1]))
+    assert counts.select("a_id", "count").collect() == [(70_000 + ord("a"), 2)]
+
+
 def test_texts_without_tokens_alone_give_zeros(spark, both):
     # The last text is deliberately not UTF-8.
     docs = spark.sql("VALUES (string(NULL)), (''), (string(X'61FF')) AS docs(text)")
     rated = alignment.rate_links(alignment.align(docs, *both)).drop("text")
-    assert rated.collect() == [([], [], "", b"", 0, 0)] * 3
+    assert rated.collect() == [([], [], "", b"", 0, 0, 0)] * 3
 
 
 @settings(deadline=None, max_examples=300)
