@@ -16,13 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.ragged import Ragged, offsets_of
+from tallyhouse.llm.bpe import Merges
+from tallyhouse.llm.ragged import Ragged, offsets_of, owners
 from tallyhouse.llm.tasks import PerWorker
-from tallyhouse.llm.tokenising import TextEncoder, build_encoder, cuts_between, read_definition
+from tallyhouse.llm.tokenising import (
+    TextEncoder,
+    allows_cuts,
+    build_encoder,
+    cuts_between,
+    read_definition,
+)
 
 # A byte-level vocabulary spells these bytes as the characters of the same number, and all other
 # bytes, in order, as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+# A fragment that the byte-level pattern leaves in one piece: Latin-1 letters, maybe after a space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 # What SentencePiece writes for a space.
 _SPACE_MARK = "\u2581"
 _LINES_PER_CALL = 32
@@ -64,9 +74,46 @@ def _byte_level(definition_json: str) -> Vocabulary:
         if number not in entries:
             entries[number] = entry.translate(hidden).encode("latin-1")
     token_bytes = pa.array([entries.get(number, b"") for number in range(max(entries) + 1)])
+    if _only_merges(definition, {*entries.values()}):
+        encoder = TextEncoder(True, _word_merger(definition["model"], token_bytes, encoder))
     return Vocabulary(partial(_encode, encoder), token_bytes)
 
 
+def _only_merges(definition: dict, tokens: set[bytes]) -> bool:
+    """Tell whether a tokenizer does nothing to a plain word but merge its bytes."""
+    model, extras = definition["model"], ["continuing_subword_prefix", "end_of_word_suffix"]
+    return (
+        allows_cuts(definition)
+        and definition["normalizer"] is None
+        and (definition["pre_tokenizer"]["type"], model.get("type", "BPE")) == ("ByteLevel", "BPE")
+        and not any(map(model.get, [*extras, "dropout", "ignore_merges"]))
+        and all(token["special"] for token in definition["added_tokens"])
+        and tokens.issuperset(_SINGLE_BYTES)
+    )
+
+
+def _word_merger(
+    model: dict, token_bytes: pa.Array, library: TextEncoder
+) -> Callable[[pa.Array], Ragged]:
+    """Return an encoder of fragments that merges plain words in bulk, and leaves the rest."""
+    numbers = model["vocab"]
+    pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+    rules = [(numbers[a], numbers[b], numbers[a + b]) for a, b in pairs]
+    merges = Merges(np.array(rules, np.int32).reshape(-1, 3))
+    byte_ids = pc.index_in(_SINGLE_BYTES, token_bytes).to_numpy()
+
+    def encode_fragments(fragments: pa.Array) -> Ragged:
+        is_word = np.array(pc.match_substring_regex(fragments, _PLAIN_WORD))
+        data, offsets = Ragged.from_arrow(fragments.filter(is_word))
+        ids, word_of_id = merges.apply(byte_ids[data], owners(offsets))
+        words = Ragged(ids, np.searchsorted(word_of_id, np.arange(len(offsets))))
+        others = library.encode(fragments.filter(~is_word))
+        words_first = pa.concat_arrays([words.to_lists(), others.to_lists()])
+        return Ragged.from_arrow(words_first.take(np.argsort(np.argsort(~is_word, kind="stable"))))
+
+    return encode_fragments
+
+
 def _sentence_piece(model: bytes) -> Vocabulary:
     processor = SentencePieceProcessor(model_proto=model)
     pieces = [_piece_bytes(processor, number) for number in range(len(processor))]
@@ -85,7 +132,7 @@ def _sentence_piece(model: bytes) -> Vocabulary:
         feeds = np.searchsorted(offsets_of(lengths[ids]), Ragged.from_arrow(lines).offsets)
         return Ragged(np.delete(ids, feeds[:-1]), feeds - np.arange(len(feeds)))
 
-    if not _allows_cuts(processor, pieces):
+    if not _pieces_allow_cuts(processor, pieces):
         return Vocabulary(encode_whole, pa.array(pieces))
     return Vocabulary(partial(_encode, TextEncoder(True, encode_fragments)), pa.array(pieces))
 
@@ -101,7 +148,7 @@ def _piece_bytes(processor: SentencePieceProcessor, number: int) -> bytes:
     return piece.replace(_SPACE_MARK, " ").encode()
 
 
-def _allows_cuts(processor: SentencePieceProcessor, pieces: list[bytes]) -> bool:
+def _pieces_allow_cuts(processor: SentencePieceProcessor, pieces: list[bytes]) -> bool:
     """Tell whether fragments give the ids of the whole. If not, texts stay whole.
 
     No piece may span a cut or join a line feed to anything, and the model must neither normalise

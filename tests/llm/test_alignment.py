@@ -140,7 +140,7 @@ def test_texts_without_tokens_alone_give_zeros(spark, both):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(min_size=1) | st.text(" \n\r\t\u2581.:(/'asTé5", min_size=1), min_size=1))
+@given(st.lists(st.text(min_size=1) | st.text(" \n\r\t\u2581.:(/'asTé×ß5", min_size=1), min_size=1))
 def test_remembered_fragments_give_the_ids_of_whole_texts(both, plain, texts):
     a, b = (vocabulary.get().encode(pa.array(texts)).to_pylist() for vocabulary in both)
     assert a == [plain.a.encode(f" {text}", add_special_tokens=False).ids for text in texts]
