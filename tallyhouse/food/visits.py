@@ -2,15 +2,15 @@
 
 Time is divided into slots as long as the longest pause within a visit, so a visitor's events in one
 slot always belong together. Only a summary of each slot passes through the window that finds the
-visits, and the funnel is followed by one minimum per step. No task sorts a busy visitor's events.
+visits. The summaries also give both ends of each visit's funnel, and a second pass over the events
+looks for the two steps between them. No task sorts or gathers a busy visitor's events.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
 from tallyhouse.sources.namespace import Namespace, Table
@@ -18,7 +18,7 @@ from tallyhouse.sources.namespace import Namespace, Table
 # A longer pause than this ends a visit.
 LONGEST_PAUSE = timedelta(minutes=30)
 # The events on the way to a purchase, in order.
-FUNNEL = ("open_dish", "add_to_cart", "checkout", "pay")
+OPEN_DISH, ADD_TO_CART, CHECKOUT, PAY = "open_dish", "add_to_cart", "checkout", "pay"
 
 VISITS = Table(
     "visits",
@@ -43,42 +43,63 @@ def store_visits(service: Namespace, logs: DataFrame) -> None:
 
 def cut_visits(logs: DataFrame) -> DataFrame:
     """Return the rows of ``VISITS``. Events need a visitor and a time, and repeats count once."""
-    place, user = F.struct("event_dt", "log_id"), F.col("user_id")
     elapsed = F.col("event_dt") - F.expr("TIMESTAMP_NTZ '0001-01-01'")
     slot = F.call_function("div", elapsed, F.lit(LONGEST_PAUSE))
-    events = logs.dropna(subset=["visitor_uuid", "event_dt"]).withColumn("slot", slot)
+    dated = logs.dropna(subset=["visitor_uuid", "event_dt"])
+    events = dated.withColumns({"slot": slot, "place": F.struct("event_dt", "log_id")})
+    slots = materialise(_slots(events))
+    visits = slots.groupBy(*_VISIT).agg(
+        F.max("end_dt").alias("end_dt"),
+        F.sum("events").alias("events"),
+        F.max("signed")["user_id"].alias("user_id"),
+        (F.count("opened") > 0).cast("int").alias("begun"),
+    )
+    stepped = visits.join(_funnel_steps(events, slots), _VISIT, "left")
+    return VISITS.conform(stepped.withColumn("funnel_step", F.coalesce("funnel_step", "begun")))
+
 
+def _slots(events: DataFrame) -> DataFrame:
+    """Summarise each slot, with its visit's start, first ``opened`` dish and last time ``paid``."""
     in_order = Window.partitionBy("visitor_uuid").orderBy("slot")
+    whole_visit = Window.partitionBy(*_VISIT)
     goes_on = F.col("first_dt") - F.lag("end_dt").over(in_order) <= LONGEST_PAUSE
-    opening = F.when(~goes_on.eqNullSafe(True), F.col("first_dt"))
-    slots = materialise(
+    signed = F.when(F.col("user_id").isNotNull(), F.struct("place", "user_id"))
+    return (
         events.groupBy(*_SLOT)
         .agg(
             F.min("event_dt").alias("first_dt"),
             F.max("event_dt").alias("end_dt"),
             F.count_distinct("log_id").alias("events"),
-            F.max(F.when(user.isNotNull(), F.struct(place.alias("place"), user))).alias("signed"),
+            F.max(signed).alias("signed"),
+            F.min(_place_of(OPEN_DISH)).alias("opened"),
+            F.max(_place_of(PAY)).alias("paid"),
+        )
+        .withColumn("start_dt", F.when(~goes_on.eqNullSafe(True), F.col("first_dt")))
+        .withColumn("start_dt", F.max("start_dt").over(in_order))
+        .withColumns(
+            {"opened": F.min("opened").over(whole_visit), "paid": F.max("paid").over(whole_visit)}
         )
-        .withColumn("opening", opening)
-        .withColumn("start_dt", F.max("opening").over(in_order))
     )
-    visits = slots.groupBy(*_VISIT).agg(
-        F.max("end_dt").alias("end_dt"),
-        F.sum("events").alias("events"),
-        F.max("signed")["user_id"].alias("user_id"),
+
+
+def _funnel_steps(events: DataFrame, slots: DataFrame) -> DataFrame:
+    """Return the ``funnel_step`` of the visits that filled a cart after opening a dish.
+
+    Early steps are best taken as early as can be, and late ones as late. So all four are in order
+    if the first cart after the first dish precedes the last checkout before the last payment.
+    """
+    place = F.col("place")
+    moves = events.where(F.col("event_name").isin(ADD_TO_CART, CHECKOUT))
+    ends = slots.dropna(subset="opened").select(*_SLOT, "start_dt", "opened", "paid")
+    carted = F.min(F.when(place > F.col("opened"), _place_of(ADD_TO_CART)))
+    step = (
+        F.when(carted < F.max(F.when(place < F.col("paid"), _place_of(CHECKOUT))), 4)
+        .when(carted < F.max(_place_of(CHECKOUT)), 3)
+        .when(carted.isNotNull(), 2)
     )
-    moves = events.where(F.col("event_name").isin(*FUNNEL))
-    moves = moves.select(*_SLOT, "event_name", place.alias("place"))
-    steps = _funnel_steps(materialise(lookup(moves, slots.select(*_SLOT, "start_dt"), _SLOT)))
-    return VISITS.conform(visits.join(steps, _VISIT, "left").fillna({"funnel_step": 0}))
-
-
-def _funnel_steps(moves: DataFrame) -> DataFrame:
-    """Take each step at its earliest event after the step before, and count the steps taken."""
-    reached: list[DataFrame] = []
-    for name in FUNNEL:
-        options = moves.where(F.col("event_name") == name).select(*_VISIT, "place")
-        if reached:
-            options = lookup(options, reached[-1], _VISIT).where(F.col("place") > F.col("taken"))
-        reached.append(materialise(options.groupBy(*_VISIT).agg(F.min("place").alias("taken"))))
-    return union_all(reached).groupBy(*_VISIT).agg(F.count("*").cast("int").alias("funnel_step"))
+    placed = lookup(moves.select(*_SLOT, "event_name", "place"), ends, _SLOT)
+    return placed.groupBy(*_VISIT).agg(step.alias("funnel_step"))
+
+
+def _place_of(event_name: str) -> Column:
+    return F.when(F.col("event_name") == event_name, F.col("place"))
