@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.food.orders import ORDERS, ORDERS_BY_TIME, ORDERS_BY_USER
-from tallyhouse.food.payments import PAYMENTS, STATUSES, payment_rows
+from tallyhouse.food.payments import (
+    PAYMENTS,
+    STATUSES,
+    dated_raw_payments,
+    dated_stored_payments,
+    payment_rows,
+)
 from tallyhouse.food.site_log import LOG, QUARTER, read_quarters
 from tallyhouse.food.users import USERS, migrated
 from tallyhouse.operators.joins import lookup, measured
@@ -53,11 +59,10 @@ class Books:
         return payment_rows(self.statuses)
 
     @cached_property
-    def status_log(self) -> DataFrame:
-        """The statuses with the payments, which ride on status rows or have rows of their own."""
-        if STATUSES in self._stored:
-            return self.statuses.unionByName(self.payments, allowMissingColumns=True)
-        return self.statuses
+    def sales_ledger(self) -> DataFrame:
+        """One row per payment, with its order's user and the time when the order was first paid."""
+        ledger = self.dated_payments(self.orders.select("order_id", "user_id"))
+        return ledger.select("payment_id", "order_id", "user_id", "sale_dt", "payment_sum")
 
     @cached_property
     def users(self) -> DataFrame:
@@ -73,6 +78,12 @@ class Books:
             return self._service.read(LOG).drop(*QUARTER)
         return read_table(self._spark, self._data_dir, "user_logs")
 
+    def dated_payments(self, *details: DataFrame) -> DataFrame:
+        """Return each payment once, with ``sale_dt`` and the columns of some per-order tables."""
+        if PAYMENTS in self._stored:
+            return dated_stored_payments(self._service, *details)
+        return dated_raw_payments(self.statuses, *details)
+
     def recent_events(self, day: Column) -> DataFrame:
         """Return the site log without the stored quarters before that of a constant day."""
         return read_quarters(self._service, day) if LOG in self._stored else self.events

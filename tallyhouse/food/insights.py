@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.food import monthly_sales, payments, routines, statuses
+from tallyhouse.food import monthly_sales, routines, statuses
 from tallyhouse.food.books import Books
 from tallyhouse.food.orders import ORDERS_BY_USER, copy_by_user
 from tallyhouse.functions.arithmetic import rounded_mean, rounded_ratio
@@ -70,7 +70,7 @@ def discount_levels(spark: SparkSession, data_dir: str, store: str | None = None
 
 def daily_takings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count and sum the payments by the day on which their order was first paid."""
-    ledger = payments.dated_payments(Books.at(spark, data_dir, store).statuses)
+    ledger = Books.at(spark, data_dir, store).dated_payments()
     return ledger.groupBy(F.col("sale_dt").cast("date").alias("sale_day")).agg(
         F.count("*").alias("payments"), F.sum("payment_sum").alias("takings")
     )

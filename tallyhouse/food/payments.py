@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.food.statuses import PAID
 from tallyhouse.functions import strict_json
+from tallyhouse.operators.changes import union_all
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.session import materialise
@@ -60,59 +61,63 @@ def added_payments(service: Namespace) -> DataFrame:
     return both.select(*PAYMENTS.columns, "status_id", "status_dt")
 
 
-def dated_payments(status_log: DataFrame, orders: DataFrame | None = None) -> DataFrame:
-    """Give each payment ``sale_dt``, when its order was first paid, and any order columns."""
+def dated_raw_payments(status_log: DataFrame, *details: DataFrame) -> DataFrame:
+    """Give each payment ``sale_dt``, when its order was first paid, scanning the log once.
+
+    ``details`` have at most one row per order, and add their columns.
+    """
     is_paid, has_payment = F.col("status_id") == PAID, F.col("payment_id").isNotNull()
     receipts = measured(
         status_log.where(is_paid | has_payment)
         .groupBy("order_id", "payment_id", "payment_sum")
         .agg(F.min(F.when(is_paid, F.col("status_dt"))).alias("sale_dt"))
     )
-    parts = [receipts.groupBy("order_id").agg(F.min("sale_dt").alias("sale_dt"))]
-    sales = parts[0]
-    if orders is not None:
-        sales, parts = sales.join(orders, "order_id", "left"), [*parts, orders]
-    return lookup(receipts.where(has_payment).drop("sale_dt"), sales, "order_id", "left", parts)
+    sales = first_paid = receipts.groupBy("order_id").agg(F.min("sale_dt").alias("sale_dt"))
+    for detail in details:
+        sales = sales.join(detail, "order_id", "left")
+    payments = receipts.where(has_payment).drop("sale_dt")
+    return lookup(payments, sales, "order_id", "left", [first_paid, *details])
 
 
-def sales_ledger(status_log: DataFrame, orders: DataFrame) -> DataFrame:
-    """Return each payment with its order's user and the time when the order was first paid."""
-    ledger = dated_payments(status_log, orders.select("order_id", "user_id"))
-    return ledger.select("payment_id", "order_id", "user_id", "sale_dt", "payment_sum")
+def dated_stored_payments(service: Namespace, *details: DataFrame) -> DataFrame:
+    """Do the same for a store, whose payments meet their statuses within their buckets."""
+    paid = STATUSES.read(service).where(F.col("status_id") == PAID)
+    first_paid = paid.groupBy("order_id").agg(F.min("status_dt").alias("sale_dt"))
+    return PAYMENTS.extended(service, first_paid, *details)
 
 
-def reconcile(status_log: DataFrame, pending_calls: DataFrame, orders: DataFrame) -> DataFrame:
+def reconcile(
+    payments: DataFrame, pending_calls: DataFrame, orders: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Set what each order costs against its recorded and requested payments.
 
     Payments for ids that no order has are listed too, those without an id together.
+
+    Args:
+        buckets: The number of buckets in which payments and orders are stored, if they are. Only
+            the requests are then shuffled.
     """
     requests = calls.with_arguments(calls.named(pending_calls, ADD_PAYMENT), _PAYMENT_ARGUMENTS)
-    amounts = ["order_id", "payment_sum", F.lit(True).alias("is_payment")]
-    recorded = payment_rows(status_log).distinct().select(amounts)
-    costs = orders.select("order_id", "final_cost", F.lit(False).alias("is_payment"))
-    is_payment, balance = F.col("is_payment"), F.col("balance")
+    recorded, requested = payment_rows(payments).distinct(), calls.accepted(requests)
+    parts = [_paid_entries(recorded), _paid_entries(requested), _cost_entries(orders)]
+    if buckets is not None:
+        # Spark keeps a union partitioned if its parts are alike, down to an unqualified key name.
+        parts = [_add_up(part).repartition(buckets, "account") for part in parts]
+    balance = F.col("balance")
     outcome = (
         F.when(~F.col("is_known"), "unknown_order")
         .when(F.col("payments") == 0, "unpaid")
-        .when(balance.isNull() | (F.col("sums") < F.col("payments")), "unclear")
+        .when(balance.isNull() | F.col("lacks_sum"), "unclear")
         .when(balance < 0, "underpaid")
         .when(balance > 0, "overpaid")
         .otherwise("settled")
     )
     return (
-        recorded.union(calls.accepted(requests).select(amounts))
-        .unionByName(costs, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.count_if(is_payment).alias("payments"),
-            F.coalesce(F.sum("payment_sum"), F.lit(0)).cast("decimal(24,2)").alias("paid_sum"),
-            F.max("final_cost").alias("final_cost"),
-            F.count("payment_sum").alias("sums"),
-            F.bool_or(~is_payment).alias("is_known"),
-        )
+        _add_up(union_all(parts))
+        .withColumnRenamed("account", "order_id")
         .withColumn("balance", F.col("paid_sum") - F.col("final_cost"))
         .withColumn("outcome", outcome)
-        .drop("sums", "is_known")
+        .drop("lacks_sum", "is_known")
     )
 
 
@@ -144,3 +149,36 @@ def payment_rows(status_log: DataFrame) -> DataFrame:
     """Return the payment on each status row that has one, repeats included."""
     with_payment = status_log.where(F.col("payment_id").isNotNull())
     return with_payment.select("payment_id", "order_id", "payment_sum")
+
+
+def _paid_entries(payments: DataFrame) -> DataFrame:
+    return payments.select(
+        F.col("order_id").alias("account"),
+        F.lit(1).alias("payments"),
+        F.col("payment_sum").alias("paid_sum"),
+        F.lit(None).cast("decimal(14,2)").alias("final_cost"),
+        F.isnull("payment_sum").alias("lacks_sum"),
+        F.lit(False).alias("is_known"),
+    )
+
+
+def _cost_entries(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        F.col("order_id").alias("account"),
+        F.lit(0).alias("payments"),
+        F.lit(None).cast("decimal(14,2)").alias("paid_sum"),
+        "final_cost",
+        F.lit(False).alias("lacks_sum"),
+        F.lit(True).alias("is_known"),
+    )
+
+
+def _add_up(entries: DataFrame) -> DataFrame:
+    """Merge the entries of each ``account``, which is an order id, into one of the same form."""
+    return entries.groupBy("account").agg(
+        F.sum("payments").alias("payments"),
+        F.coalesce(F.sum("paid_sum"), F.lit(0)).cast("decimal(24,2)").alias("paid_sum"),
+        F.max("final_cost").alias("final_cost"),
+        F.bool_or("lacks_sum").alias("lacks_sum"),
+        F.bool_or("is_known").alias("is_known"),
+    )

@@ -196,8 +196,7 @@ def add_payments(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 def sales_ledger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Derive the sales ledger from payments, orders and paid statuses."""
-    books = Books.at(spark, data_dir, store)
-    return payments.sales_ledger(books.status_log, books.orders)
+    return Books.at(spark, data_dir, store).sales_ledger
 
 
 def payment_reconcile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -206,7 +205,8 @@ def payment_reconcile(spark: SparkSession, data_dir: str, store: str | None = No
     books = Books(spark, data_dir, service)
     if calls.HANDLED_CALLS in service:
         delivered = calls.pending(service, delivered, payments.ADD_PAYMENT)
-    return payments.reconcile(books.status_log, delivered.distinct(), books.orders)
+    buckets = payments.PAYMENTS.buckets(service) if service.loads(payments.PAYMENTS) else None
+    return payments.reconcile(books.payments, delivered.distinct(), books.orders, buckets)
 
 
 def payment_range(

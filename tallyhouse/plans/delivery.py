@@ -40,7 +40,7 @@ def run(service: Namespace, data_dir: str, today: date) -> DataFrame:
         "unpaid_orders": statuses.unpaid_orders(books.orders, books.statuses),
         "payment_range": payments.range_per_city(books.payments, books.orders),
         "user_order_count": orders.counts_per_user(books.orders),
-        "sales_ledger": payments.sales_ledger(books.status_log, books.orders),
+        "sales_ledger": books.sales_ledger,
     }
     sources = preferences.Sources(service.read(users.USERS), books.orders, raw("dishes"))
     service.publish(

@@ -51,8 +51,20 @@ class BucketedTable(Table):
         so that many tasks share the key's rows and can aggregate them before a shuffle.
         """
         rows = read_together(namespace, [self])
-        may_be_crowded = not self.is_even and estimated_bytes(rows) > _CROWDED * _BUCKET_BYTES
-        return namespace.read(self) if may_be_crowded and self._is_crowded(namespace) else rows
+        return namespace.read(self) if self._is_crowded(namespace, rows) else rows
+
+    def extended(self, namespace: Namespace, *details: DataFrame) -> DataFrame:
+        """Left-join tables with one row per key: bucket by bucket, or salted if one is crowded."""
+        rows, join = read_together(namespace, [self]), DataFrame.join
+        if self._is_crowded(namespace, rows):
+            rows, join = namespace.read(self), lookup
+        for detail in details:
+            rows = join(rows, detail, self.key, "left")
+        return rows
+
+    def buckets(self, namespace: Namespace) -> int:
+        """Return the number of buckets of a table that was loaded at least once."""
+        return namespace.marks[buckets_mark(self.name)]
 
     def fetch(self, namespace: Namespace, keys: Sequence) -> DataFrame:
         """Return the rows of a few keys, opening only their buckets."""
@@ -84,14 +96,15 @@ class BucketedTable(Table):
         with _catalog_name(rows.sparkSession) as name:
             writer.sortBy(*self.order_by).saveAsTable(name, "parquet", path=path, **self.options)
 
-    def _is_crowded(self, namespace: Namespace) -> bool:
+    def _is_crowded(self, namespace: Namespace, rows: DataFrame) -> bool:
         """Compare the buckets by the lengths of their files, none of which is opened."""
+        if self.is_even or estimated_bytes(rows) <= _CROWDED * _BUCKET_BYTES:
+            return False
         files = namespace.spark.read.format("binaryFile").load(_folders(namespace, [self]))
         bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
         sizes = files.groupBy(bucket).agg(F.sum("length").alias("size"))
         largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
-        mean = total / namespace.marks[buckets_mark(self.name)]
-        return largest > _CROWDED * max(mean, _BUCKET_BYTES)
+        return largest > _CROWDED * max(total / self.buckets(namespace), _BUCKET_BYTES)
 
 
 def buckets_mark(subject: str) -> str:
@@ -104,7 +117,7 @@ def read_together(namespace: Namespace, tables: Sequence[BucketedTable]) -> Data
     filled, first = [table for table in tables if namespace.loads(table)], tables[0]
     if not filled:
         return namespace.read(first)
-    (count,) = {namespace.marks[buckets_mark(table.name)] for table in filled}
+    (count,) = {table.buckets(namespace) for table in filled}
     with _catalog_name(namespace.spark) as name:
         statement = f"""
             CREATE TABLE {name} ({first.schema}) USING parquet

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from unittest import mock
 
@@ -78,6 +80,12 @@ def write_dataset(
     return Dataset(spark, folder)
 
 
+def twin_of(entry_point: Callable[..., DataFrame]) -> str | None:
+    """Return the DuckDB query that gives the rows of an entry point, if it has one."""
+    twins = f"{entry_point.__module__}_sql"
+    return find_spec(twins) and getattr(import_module(twins), entry_point.__name__.upper(), None)
+
+
 def check_each(datasets: Iterable[Dataset], check: Callable[[Dataset], None]) -> None:
     """Run a check on several datasets at once; tiny Spark jobs mostly wait."""
     with ThreadPoolExecutor() as pool:
@@ -115,6 +123,19 @@ def final_plan(result: DataFrame) -> str:
     return executed_plan(result).partition("== Initial Plan ==")[0]
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """Return the lines of a plan's file scans that have an exchange somewhere above them."""
+    found, exchange_depths = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        exchange_depths = [outer for outer in exchange_depths if outer < depth]
+        if "Exchange" in line:
+            exchange_depths.append(depth)
+        elif "FileScan" in line and exchange_depths:
+            found.append(line)
+    return found
+
+
 def files_of(store: str, *tables: Table) -> set[Path]:
     """Return every data file that was ever written for some tables of a store."""
     return {path for table in tables for path in Path(store, table.name).rglob("*.parquet")}

@@ -2,8 +2,6 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
@@ -14,13 +12,7 @@ from tallyhouse.food import queries as food
 from tallyhouse.staff import insights as staff_insights
 from tallyhouse.staff import queries as staff
 from tallyhouse.streaming import queries as streams
-from tests.support.datasets import assert_same_rows, executed_plan
-
-
-def twin_of(entry_point):
-    twins = f"{entry_point.__module__}_sql"
-    return find_spec(twins) and getattr(import_module(twins), entry_point.__name__.upper(), None)
-
+from tests.support.datasets import assert_same_rows, executed_plan, twin_of
 
 CASES = [
     pytest.param(entry_point, id=f"{area}-{entry_point.__name__}")

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -165,6 +166,7 @@ def test_reports_on_a_store_see_its_new_orders_and_payments(given, store):
         queries.status_latest: [("u", 1, NOON, 30, "paid")],
         queries.payment_range: [(7, 30, 30)],
         queries.sales_ledger: [(1, 1, "u", NOON, 30)],
+        insights.daily_takings: [(NOON.date(), 1, 30)],
         queries.payment_reconcile: [(1, 1, 30, 30, 0, "settled"), (2, 0, 0, 5, -5, "unpaid")],
     }.items():
         assert sorted(data.run(entry_point, store=store).collect()) == expected
@@ -312,6 +314,19 @@ def test_a_visit_ends_after_more_than_half_an_hour_and_takes_steps_in_order(give
     assert sorted(counts) == [(2023, 4, 0, 1), (2023, 4, 3, 1)]
 
 
+@pytest.mark.parametrize("pause", [timedelta(0), timedelta(minutes=20)])
+def test_every_order_of_six_funnel_events_reaches_the_step_of_a_plain_walk(given, pause):
+    funnel, logs, expected = ["open_dish", "add_to_cart", "checkout", "pay"], [], []
+    for names in product(funnel, repeat=6):
+        visitor, step = " ".join(names), 0
+        for number, name in enumerate(names):
+            logs.append((len(logs), visitor, None, name, NOON + number * pause))
+            step += funnel[step : step + 1] == [name]
+        expected.append((visitor, step))
+    found = visits.cut_visits(given(user_logs=logs).table("user_logs"))
+    assert_same_rows(found.select("visitor_uuid", "funnel_step").collect(), expected)
+
+
 def test_identities_match_merging_link_by_link(datasets):
     def check(data):
         pairs = data.rows("SELECT visitor_uuid, user_id FROM user_logs WHERE visitor_uuid NOTNULL")
