@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, reconcile, tables
+from tallyhouse.cars.books import stocked_shop
 from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import read_table
@@ -57,7 +58,8 @@ def resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_from_shop(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the raw sales that the stored tables do not reproduce, building them if absent."""
-    shop, raw = Namespace(spark, store), read_table(spark, data_dir, "car_sales_raw")
-    if tables.SALES not in shop:
+    shop, raw = stocked_shop(spark, store), read_table(spark, data_dir, "car_sales_raw")
+    if shop is None:
+        shop = Namespace(spark, store)
         shop.publish(*normalise.shop_writes(parsing.parse_sales(raw)))
     return reconcile.missing_from_shop(raw, shop)

@@ -1,28 +1,29 @@
 """Follow-up questions about the dealer's usable sale records, each over a folder of raw tables.
 
-As in the regular reports, a sale that was sent again under a new id counts once.
+As in the regular reports, a sale that was sent again under a new id counts once, and the tables of
+a ``store`` take the place of the raw records. Bargains are listed by an id that is not stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cars import normalise, parsing, reports
+from tallyhouse.cars import reports
+from tallyhouse.cars.books import open_books
 from tallyhouse.functions.arithmetic import rounded_mean
 from tallyhouse.operators.joins import lookup, measured
-from tallyhouse.sources.tables import read_table
 
 
-def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the number of sales and the revenue of each calendar month."""
     month = F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month")
     totals = F.count("*").alias("sales"), F.sum("price").alias("revenue")
-    return _sales(spark, data_dir).groupBy(*month).agg(*totals)
+    return _sales(spark, data_dir, store).groupBy(*month).agg(*totals)
 
 
-def brand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_ranking(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rank the brands of each year by their number of sales; equal numbers share a place."""
     counts = (
-        _sales(spark, data_dir)
+        _sales(spark, data_dir, store)
         .groupBy(F.year("sale_date").alias("sale_year"), "brand")
         .agg(F.count("*").alias("sales"))
     )
@@ -30,14 +31,14 @@ def brand_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("place", F.rank().over(best_first))
 
 
-def model_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_colours(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the colours in which each model was sold."""
-    sold = _sales(spark, data_dir).select("brand", "model", "colour").distinct()
+    sold = _sales(spark, data_dir, store).select("brand", "model", "colour").distinct()
     colours = F.expr("listagg(colour, ', ') WITHIN GROUP (ORDER BY colour)")
     return sold.groupBy("brand", "model").agg(colours.alias("colours"))
 
 
-def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_bands(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count each brand's sales with no, a small, a large or a full discount."""
     discount = F.col("discount")
     band = (
@@ -46,14 +47,14 @@ def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(discount < 100, "large")
         .otherwise("full")
     )
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir, store)
     return sales.groupBy("brand", band.alias("band")).agg(F.count("*").alias("sales"))
 
 
-def cost_of_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_of_discounts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the revenue of each year, and how much more it would have been at full prices."""
     forgone = F.sum(reports.full_price() - F.col("price")).alias("forgone")
-    years = _sales(spark, data_dir).groupBy(F.year("sale_date").alias("sale_year"))
+    years = _sales(spark, data_dir, store).groupBy(F.year("sale_date").alias("sale_year"))
     return years.agg(F.sum("price").alias("revenue"), forgone)
 
 
@@ -67,6 +68,5 @@ def bargains(spark: SparkSession, data_dir: str, below_percent: int = 80) -> Dat
     return cheap.select("sale_id", *peers, "price", "usual_price")
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parsing.parse_sales(read_table(spark, data_dir, "car_sales_raw"))
-    return normalise.distinct_sales(parsed)
+def _sales(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return open_books(spark, data_dir, store).distinct_sales()

@@ -1,6 +1,7 @@
 """Entry points for the car dealer, each over a folder of raw tables or of CSV files.
 
 Those that store tables do so in the namespace at ``store``, by default a new scratch folder.
+Reports read the tables of their ``store`` if it has any, and so see every follow-up load.
 """
 
 from datetime import date
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cars import normalise, parsing, price_model, reconcile, reports, staging, tables
-from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.cars.books import RawBooks, open_books
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans import car_shop
 from tallyhouse.sources.namespace import Namespace
@@ -115,48 +117,53 @@ def unreproduced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.lost_in_normalising(_raw(spark, data_dir))
 
 
-def null_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_share(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the percentage of models that have no fuel figure."""
-    return reports.null_share(normalise.models(_parsed(spark, data_dir)))
+    return reports.null_share(open_books(spark, data_dir, store).models())
 
 
-def brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_year_price(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the mean sale price per brand and year."""
-    parsed = normalise.essentials(_parsed(spark, data_dir))
-    return reports.brand_year_price(normalise.counted_sales(parsed, parsed))
+    return reports.brand_year_price(open_books(spark, data_dir, store).counted_sales())
 
 
 def monthly_price(
-    spark: SparkSession, data_dir: str, year: int = reports.REPORT_YEAR, fill_gaps: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    year: int = reports.REPORT_YEAR,
+    fill_gaps: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Give the mean sale price for each month of a year."""
-    parsed = normalise.essentials(_parsed(spark, data_dir))
-    sales = normalise.counted_sales(parsed.where(reports.sold_in(year)), parsed)
+    sales = open_books(spark, data_dir, store).counted_sales(reports.sold_in(year))
     return reports.monthly_price(sales, year, fill_gaps)
 
 
-def by_customer(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+def by_customer(
+    spark: SparkSession, data_dir: str, in_order: bool = False, store: str | None = None
+) -> DataFrame:
     """List the cars that each customer bought, with ``in_order`` sorted by name."""
-    parsed = normalise.essentials(_parsed(spark, data_dir))
-    sales = normalise.sales_per_buyer(parsed, parsed)
-    listed = reports.cars_by_customer(normalise.buyers(parsed), sales, on="phone")
+    listed = open_books(spark, data_dir, store).cars_by_customer()
     return listed.orderBy("person", "phone") if in_order else listed
 
 
 def origin_price_range(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Give each country's extreme prices before discount, and store the sales that have none."""
-    parsed = _parsed(spark, data_dir)
-    given_away = reports.fully_discounted(parsed)
-    Namespace(spark, store).publish(tables.FULLY_DISCOUNTED.replace(given_away))
-    ranges = measured(reports.price_ranges(parsed, "origin"))
-    return reports.origin_price_range(normalise.countries(ranges), normalise.brands(ranges), ranges)
+    """Give each country's extreme prices before discount, and store the sales that have none.
+
+    In a store with sales tables, the loads have already set those sales aside.
+    """
+    books = open_books(spark, data_dir, store)
+    if isinstance(books, RawBooks):
+        given_away = reports.fully_discounted(books.parsed)
+        Namespace(spark, store).publish(tables.FULLY_DISCOUNTED.replace(given_away))
+    return books.origin_price_range()
 
 
 def phone_prefix_count(
-    spark: SparkSession, data_dir: str, prefix: str = reports.PHONE_PREFIX
+    spark: SparkSession, data_dir: str, prefix: str = reports.PHONE_PREFIX, store: str | None = None
 ) -> DataFrame:
     """Count the customers whose phone has a country prefix."""
-    return reports.phone_prefix_count(normalise.buyers(_parsed(spark, data_dir)), prefix)
+    return reports.phone_prefix_count(open_books(spark, data_dir, store).customers(), prefix)
 
 
 def price_estimates(

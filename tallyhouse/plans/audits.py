@@ -1,4 +1,4 @@
-"""Audits that span the raw tables of several businesses."""
+"""Audits that span the tables of several businesses."""
 
 from functools import partial
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.food import payments, users
+from tallyhouse.food.books import Books
 from tallyhouse.food.orders import order_lines
 from tallyhouse.operators import constraints
 from tallyhouse.operators.changes import union_all
 from tallyhouse.plans.row_counts import row_counts
 from tallyhouse.sources.tables import SCHEMAS, read_table
+from tallyhouse.staff.tables import EMPLOYEES, PROJECTS, WORK_LOGS, current
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +37,20 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the foreign key values that have no parent, and count the rows that hold each."""
-    read = partial(read_table, spark, data_dir)
-    logs, orders = read("work_logs"), read("food_orders")
+def orphan_keys(
+    spark: SparkSession,
+    data_dir: str,
+    staff_store: str | None = None,
+    food_store: str | None = None,
+) -> DataFrame:
+    """List the foreign key values that have no parent, and count the rows that hold each.
+
+    With a business's store, its tables are checked as they are after all writes.
+    """
+    read, books = partial(read_table, spark, data_dir), Books.at(spark, data_dir, food_store)
+    staff_tables = WORK_LOGS, EMPLOYEES, PROJECTS
+    logs, employees, projects = current(spark, data_dir, staff_store, *staff_tables)
+    orders = books.orders
 
     def sides(children: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         return children.select(key), parents.select(key)
@@ -46,9 +58,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = order_lines(orders).withColumnRenamed("item", "dish_id")
     return constraints.missing_parents(
         {
-            "log_employee": sides(logs, read("employees"), "employee_id"),
-            "log_project": sides(logs, read("projects"), "project_id"),
-            "status_order": sides(read("order_statuses"), orders, "order_id"),
+            "log_employee": sides(logs, employees, "employee_id"),
+            "log_project": sides(logs, projects, "project_id"),
+            "status_order": sides(books.statuses, orders, "order_id"),
             "line_dish": sides(lines, read("dishes"), "dish_id"),
             "order_city": sides(orders, read("districts"), "city_id"),
         }

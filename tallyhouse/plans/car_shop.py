@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cars import follow_up, normalise, parsing, reports, staging, tables
+from tallyhouse.cars.books import StoredBooks
 from tallyhouse.operators.constraints import enforce
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.row_counts import stored_row_counts
 from tallyhouse.sources import calls
 from tallyhouse.sources.namespace import Namespace, Table, Write
@@ -79,16 +79,14 @@ def publish_tables(shop: Namespace, raw_sales: DataFrame) -> None:
 
 def report_writes(shop: Namespace) -> list[Write]:
     """Return the writes of the six reports, computed from the stored tables."""
-    sales = normalise.sold_models(shop).withColumn("copies", F.lit(1))
-    customers, countries = shop.read(tables.CUSTOMERS), shop.read(tables.COUNTRIES)
-    brands = lookup(shop.read(tables.BRANDS), countries, "origin_key")
-    ranges = reports.price_ranges(sales)
+    books = StoredBooks(shop)
+    sales = books.counted_sales()
     results = {
-        "null_share": reports.null_share(shop.read(tables.MODELS)),
+        "null_share": reports.null_share(books.models()),
         "brand_year_price": reports.brand_year_price(sales),
         "monthly_price": reports.monthly_price(sales),
-        "cars_by_customer": reports.cars_by_customer(customers, sales, on="customer_key"),
-        "origin_price_range": reports.origin_price_range(countries, brands, ranges),
-        "phone_prefix_count": reports.phone_prefix_count(customers),
+        "cars_by_customer": books.cars_by_customer(),
+        "origin_price_range": books.origin_price_range(),
+        "phone_prefix_count": reports.phone_prefix_count(books.customers()),
     }
     return [Table(f"report_{name}").replace(rows) for name, rows in results.items()]

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.cars import normalise, queries, queries_sql, tables
+from tallyhouse.cars import insights, normalise, queries, queries_sql, tables
 from tallyhouse.plans import car_shop
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace, Table
@@ -88,3 +88,31 @@ def test_new_buyers_and_fuel_figures_repeat_stored_sales_under_kept_keys(
     assert [row.args for row in after[REJECTED_CALLS]] == ["cut off"]
     with pytest.raises(ValueError, match="from the follow-up loads"):
         car_shop.publish_tables(Namespace(data.spark, f"{store}/shop"), data.table("car_sales_raw"))
+
+
+def test_reports_on_a_store_see_the_follow_up_and_need_no_raw_records(given, store, tmp_path):
+    sent = deliveries(
+        '2,"Orion Q, blue",null,9,2020-03-01,Ben Ray,+1,10,Westland',
+        '3,"Vega X, red",6.5,7,2021-01-01,Cy Fox,+2,0,null',
+    )
+    data = given(car_sales_raw=[FIRST], write_calls=sent)
+    data.run(queries.incremental_load, store=store)
+
+    def report(entry_point, **options):
+        return entry_point(data.spark, str(tmp_path / "absent"), store=store, **options).collect()
+
+    both = "+1", "Orion Q, Orion Q"
+    for entry_point, expected in {
+        queries.null_share: [(2, 50)],
+        queries.brand_year_price: [("Orion", 2020, 7), ("Vega", 2021, 7)],
+        queries.by_customer: [("Ana Lee", *both), ("Ben Ray", *both), ("Cy Fox", "+2", "Vega X")],
+        queries.origin_price_range: [("Westland", 10, 5), ("Germany", 7, 7)],
+        queries.phone_prefix_count: [(2,)],
+        insights.monthly_volume: [(2020, 1, 1, 5), (2020, 3, 1, 9), (2021, 1, 1, 7)],
+        insights.brand_ranking: [(2020, "Orion", 2, 1), (2021, "Vega", 1, 1)],
+        insights.model_colours: [("Orion", "Q", "blue, red"), ("Vega", "X", "red")],
+        insights.discount_bands: [("Orion", "none", 1), ("Orion", "small", 1), ("Vega", "none", 1)],
+        insights.cost_of_discounts: [(2020, 14, 1), (2021, 7, 0)],
+    }.items():
+        assert_same_rows(report(entry_point), expected)
+    assert report(queries.monthly_price, year=2020) == [(1, 2020, 5), (3, 2020, 9), (None,) * 3]

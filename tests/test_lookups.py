@@ -9,8 +9,12 @@ import pytest
 
 from tallyhouse.food import insights, lookups, monthly_sales, orders, payments, queries, queries_sql
 from tallyhouse.food.site_log import LOG, LOG_BY_VISITOR, load_quarters
+from tallyhouse.plans import audits
+from tallyhouse.sources import bucketed
 from tallyhouse.sources.calls import REJECTED_CALLS
 from tallyhouse.sources.namespace import Namespace
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.staff import queries as staff
 from tallyhouse.streaming import queries as streams
 from tests.support.datasets import (
     add_file,
@@ -18,6 +22,7 @@ from tests.support.datasets import (
     corrupted,
     files_of,
     final_plan,
+    shuffled_scans,
     values_in,
 )
 
@@ -126,6 +131,7 @@ def test_stored_orders_and_statuses_meet_without_a_shuffle_and_give_the_same_row
         queries.unpaid_status_rows,
         queries.shortcut_differences,
         queries.payment_range,
+        queries.sales_ledger,
     ]
     service = Namespace(awkward.spark, store)
     orders.open_tables(service, awkward.table("food_orders"))
@@ -141,6 +147,46 @@ def test_stored_orders_and_statuses_meet_without_a_shuffle_and_give_the_same_row
         assert "hashpartitioning(order_id" not in plan and "Broadcast" not in plan
 
 
+def test_reconciling_a_store_shuffles_only_the_requests(awkward, store):
+    service = Namespace(awkward.spark, store)
+    orders.open_tables(service, awkward.table("food_orders"))
+    payments.open_tables(service, awkward.table("order_statuses"))
+    payments.add_payments(service, awkward.table("write_calls").where("call_id % 2 = 0"))
+    result = awkward.run(queries.payment_reconcile, store=store)
+    awkward.assert_matches(result, queries_sql.PAYMENT_RECONCILE)
+    shuffled = "".join(shuffled_scans(final_plan(result)))
+    assert "write_calls" in shuffled
+    assert "payment_sum" not in shuffled and "final_cost" not in shuffled
+
+
+def test_an_order_with_most_payments_is_spread_over_tasks(given, spread, store, monkeypatch):
+    paid = [(1 if n < 30_000 else n, 2, JUNE, n, Decimal(n)) for n in range(30_100)]
+    data = given(food_orders=[order(1, JUNE, ANA)], order_statuses=paid)
+    payments.open_tables(Namespace(data.spark, store), data.table("order_statuses"))
+    monkeypatch.setattr(bucketed, "_BUCKET_BYTES", 1000)
+    ledger = queries.sales_ledger(spread, str(data.folder), store)
+    data.assert_matches(ledger, queries_sql.SALES_LEDGER)
+    assert "_salt" in final_plan(ledger)
+
+
+def test_writes_that_name_no_stored_parent_show_as_orphans(given, tmp_path):
+    entry = {"employee_id": ANA, "project_id": BEN, "work_date": "2024-01-01", "work_hours": 8}
+    requests = [
+        (1, NEW_YEAR, "add_order", json.dumps({"user_id": ANA})),
+        (2, NEW_YEAR, "add_payment", '{"order_id": 1, "payment_sum": 5}'),
+        (3, NEW_YEAR, "add_payment", '{"order_id": 2, "payment_sum": 5}'),
+        (4, NEW_YEAR, "log_work", json.dumps(entry)),
+    ]
+    data = given(**dict.fromkeys(SCHEMAS, ()) | {"employees": [(ANA,)], "write_calls": requests})
+    stores = {name: str(tmp_path / name) for name in ("staff_store", "food_store")}
+    data.run(queries.append_orders, store=stores["food_store"])
+    data.run(queries.add_payments, store=stores["food_store"])
+    data.run(staff.log_work, store=stores["staff_store"])
+    assert data.run(audits.orphan_keys).collect() == []
+    orphans = data.run(audits.orphan_keys, **stores).collect()
+    assert sorted(orphans) == [("log_project", BEN, 1), ("status_order", "2", 1)]
+
+
 def test_a_refresh_reads_only_the_months_with_new_orders(shop, store):
     def refreshed():
         rows = shop.run(insights.monthly_city_sales, refresh=True, store=store).collect()
