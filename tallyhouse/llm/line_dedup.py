@@ -106,13 +106,17 @@ class LineIndex:
         return ranked.where(F.col("place") <= self.rule.min_documents).distinct()
 
 
-def deduplicate(docs: DataFrame, rule: LineRule = LineRule(), batches: int = 5) -> DataFrame:
+def deduplicate(
+    docs: DataFrame, rule: LineRule = LineRule(), batches: int = 5, store: str | None = None
+) -> DataFrame:
     """Index a whole corpus in ``batches``, and then ``drop_common_lines`` from it.
 
-    The texts are read twice in all, and the result is the same for any number of batches.
+    The texts are read twice in all, and the result is the same for any number of batches. With a
+    ``store`` the index is kept there. Each later delivery then gets the rows that it would as part
+    of all deliveries so far, and their texts are not needed again.
     """
     spark = docs.sparkSession
-    folder, index = scratch_folder(spark, "lines"), LineIndex(Namespace(spark), rule)
+    folder, index = scratch_folder(spark, "lines"), LineIndex(Namespace(spark, store), rule)
     dealt = hashed_lines(docs, rule).withColumn("batch", F.pmod(F.xxhash64("doc_id"), batches))
     dealt.write.partitionBy("batch").parquet(folder)
     lines = spark.read.schema(dealt.schema).parquet(folder)

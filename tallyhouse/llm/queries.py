@@ -152,9 +152,12 @@ def token_alignment(
     return alignment.rate_links(materialise(aligned)).select("doc_id", *counts, "groups_sha256")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the long lines that three or more documents share from all but the last of them."""
-    shortened = line_dedup.deduplicate(read_corpus_table(spark, data_dir))
+def deduplicated_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Drop the long lines that three or more documents share from all but the last of them.
+
+    The documents of earlier runs with the same ``store`` count too.
+    """
+    shortened = line_dedup.deduplicate(read_corpus_table(spark, data_dir), store=store)
     digest = F.sha2("text", 256).alias("kept_sha256")
     return shortened.select("doc_id", "n_lines", "n_dropped", digest)
 

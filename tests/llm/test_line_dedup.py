@@ -80,6 +80,15 @@ def test_batches_in_any_order_fill_the_levels_and_give_the_result_of_one(spread,
         LineIndex(Namespace(spread, store))
 
 
+def test_a_later_delivery_is_judged_with_the_earlier_ones_and_may_be_repeated(spread, store):
+    earlier, later = [(1, NOTICE), (9, NOTICE)], [(5, f"own\n{NOTICE}"), (6, None)]
+    first = line_dedup.deduplicate(frame(spread, earlier), batches=1, store=store)
+    assert_same_rows(results(first), [(1, NOTICE, 1, 0), (9, NOTICE, 1, 0)])
+    for _ in range(2):
+        second = line_dedup.deduplicate(frame(spread, later), batches=1, store=store)
+        assert_same_rows(results(second), [(5, "own", 2, 1), (6, "", 1, 0)])
+
+
 def test_a_hot_line_takes_three_rows_and_a_repeated_batch_none(spread, store, stop_at_release):
     def add(*doc_ids):
         index = LineIndex(Namespace(spread, store), runs_per_level=2)
