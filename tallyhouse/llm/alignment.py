@@ -11,6 +11,7 @@ and an Acero hash join on document and end finds the links. Tasks count their li
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import with_fields
-from tallyhouse.llm.ragged import Ragged, offsets_of, owners, portions
+from tallyhouse.llm.ragged import Ragged, offsets_of, owners, portions, row_sums
 from tallyhouse.llm.tasks import Batches, PerWorker, apply_kernel, struct_array
 from tallyhouse.llm.vocabularies import Vocabulary, with_leading_space
 
@@ -28,8 +29,9 @@ _ALIGNMENT = """struct<
     a_ids: array<int>, b_ids: array<int>, groups: string, links: binary, n_links: bigint
 >"""
 _PAIR = ["a_id", "b_id"]
-# Joining takes far more memory per byte of text than encoding does.
-_TEXT_BYTES_PER_JOIN = 1 << 18
+# Aligning takes far more memory per byte of text than encoding does.
+_TEXT_BYTES_AT_ONCE = 1 << 18
+_TOKENS_PER_JOIN = 1 << 15
 _LINKS_AT_ONCE = 1 << 19
 
 
@@ -43,14 +45,14 @@ def align(docs: DataFrame, a: PerWorker[Vocabulary], b: PerWorker[Vocabulary]) -
 
     A text has no tokens, and so empty results, if it is null, empty or not UTF-8, or if either
     tokenizer's tokens do not add up to exactly a space and the text. Every row is aligned on its
-    own, whatever its id. A text of any length is aligned in one piece, at about 150 bytes of memory
-    per byte. Other columns pass through unless a result takes their name. An empty table gives no
-    rows.
+    own, whatever its id. A text of any length is aligned by one Python worker, at about 30 bytes of
+    its memory per byte of prose. Other columns pass through unless a result takes their name. An
+    empty table gives no rows.
     """
 
     def encode_and_align(texts: pa.Array) -> pa.Array:
         a_side, b_side = (_Side.encode(texts, vocabulary.get()) for vocabulary in (a, b))
-        parts = portions(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_JOIN)
+        parts = portions(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([_align(texts[x], a_side.part(x), b_side.part(x)) for x in parts])
 
     text = F.coalesce(F.try_validate_utf8("text"), F.lit(""))
@@ -116,20 +118,21 @@ class _Side(NamedTuple):
         """Join the bytes of each list's tokens."""
         return _joined(self.token_bytes.take(pc.list_flatten(self.ids)), self.ids.offsets, b"")
 
-    def token_ends(self, stop: str) -> pa.Table:
-        """List each token's document, the offset of its end there, and the flat place after it."""
-        documents = pc.list_parent_indices(self.ids).cast(pa.int32())
+    def token_ends(self) -> pa.Array:
+        """Key each token by its document and, in the low 32 bits, the offset of its end there."""
+        documents = pc.list_parent_indices(self.ids)
         totals = pc.cumulative_sum(self.lengths.take(pc.list_flatten(self.ids)))
         starts = _from_zero(totals).take(self.ids.offsets)
-        ends = pc.subtract(totals, starts.take(documents))
-        places = np.arange(1, len(ends) + 1, dtype=np.int32)
-        return pa.table({"document": documents, "end": ends, stop: places})
+        return pc.add(pc.shift_left(documents, 32), pc.subtract(totals, starts.take(documents)))
 
-    def groups(self, stops: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Cut the flat ids at ``stops``; return each group as text, and its last id."""
-        flat = pc.list_flatten(self.ids)
-        listed = _joined(self.decimals.take(flat), _from_zero(stops), ",")
-        return listed, flat.take(pc.subtract(stops, 1))
+    def groups(self, bounds: np.ndarray) -> pa.Array:
+        """Spell out the flat ids from each of some places up to the next."""
+        ids = pc.list_flatten(self.ids)[bounds[0] : bounds[-1]]
+        return _joined(self.decimals.take(ids), bounds - bounds[0], ",")
+
+    def last_ids(self, bounds: np.ndarray) -> pa.Array:
+        """Return the id that ends each of the same groups."""
+        return pc.list_flatten(self.ids).take(bounds[1:] - 1)
 
 
 def _align(texts: pa.Array, a: _Side, b: _Side) -> pa.Array:
@@ -137,23 +140,40 @@ def _align(texts: pa.Array, a: _Side, b: _Side) -> pa.Array:
     is_faithful = pc.and_(pc.equal(a.spelled(), expected), pc.equal(b.spelled(), expected))
     a, b = (side.only(pc.and_(is_faithful, pc.not_equal(texts, ""))) for side in (a, b))
 
-    a_ends, b_ends = a.token_ends("a_stop"), b.token_ends("b_stop")
-    links = a_ends.join(b_ends, ["document", "end"], join_type="inner", use_threads=False)
-    links = links.sort_by("a_stop")
-    documents = np.searchsorted(links["document"], np.arange(len(texts) + 1))
-    a_groups, a_last = a.groups(links["a_stop"].combine_chunks())
-    b_groups, b_last = b.groups(links["b_stop"].combine_chunks())
+    a_bounds, b_bounds = _group_bounds(a.token_ends(), b.token_ends())
+    documents = np.searchsorted(a_bounds, a.ids.offsets)
+    parts = (slice(x, x + _LINKS_AT_ONCE + 1) for x in range(0, len(a_bounds), _LINKS_AT_ONCE))
+    sides = ((a.groups(a_bounds[part]), b.groups(b_bounds[part])) for part in parts)
+    groups = pa.concat_arrays([pc.binary_join_element_wise(*both, "|") for both in sides])
     id_type = "<u2" if max(len(a.token_bytes), len(b.token_bytes)) <= 1 << 16 else "<u4"
-    pairs = Ragged(np.column_stack([a_last, b_last]).astype(id_type).ravel(), 2 * documents)
+    linked = np.column_stack([a.last_ids(a_bounds), b.last_ids(b_bounds)]).astype(id_type)
     return struct_array(
         a_ids=a.ids,
         b_ids=b.ids,
-        groups=_joined(pc.binary_join_element_wise(a_groups, b_groups, "|"), documents, ";"),
-        links=pairs.to_binary().cast(pa.binary()),
+        groups=_joined(groups, documents, ";"),
+        links=Ragged(linked.ravel(), 2 * documents).to_binary().cast(pa.binary()),
         n_links=np.diff(documents),
     )
 
 
+def _group_bounds(a_ends: pa.Array, b_ends: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places in both sides' flat ids at which groups begin, and the last one ends.
+
+    The keys ascend, so they are joined stretch by stretch. No text makes the hash table large.
+    """
+    a = pa.table({"end": a_ends, "a_stop": np.arange(1, len(a_ends) + 1, dtype=np.int32)})
+    b = pa.table({"end": b_ends, "b_stop": np.arange(1, len(b_ends) + 1, dtype=np.int32)})
+    b_firsts = np.searchsorted(b_ends, a_ends.to_numpy()[::_TOKENS_PER_JOIN])
+    partners = np.full(len(a) + 1, -1, np.int32)
+    partners[0] = 0
+    for number, (first, stop) in enumerate(pairwise([*b_firsts, len(b)])):
+        stretch = a.slice(number * _TOKENS_PER_JOIN, _TOKENS_PER_JOIN)
+        links = stretch.join(b[first:stop], "end", join_type="inner", use_threads=False)
+        partners[links["a_stop"].to_numpy()] = links["b_stop"].to_numpy()
+    a_bounds = np.flatnonzero(partners >= 0).astype(np.int32)
+    return a_bounds, partners[a_bounds]
+
+
 def _count_links(batches: Batches) -> Batches:
     totals = []
     for batch in batches:
@@ -165,11 +185,16 @@ def _count_links(batches: Batches) -> Batches:
 
 
 def _rate(links: pa.Table, rows: int, counts: pa.Table) -> pa.Array:
-    rated = links.join(counts, _PAIR, join_type="inner", use_threads=False)
-    sums = _grouped(rated, ["document"], n_best=("is_best", "sum"), count_sum=("count", "sum"))
-    places = pc.index_in(np.arange(rows), sums["document"].combine_chunks())
-    figures = {name: sums[name].combine_chunks().take(places) for name in ("n_best", "count_sum")}
-    return struct_array(**{name: x.fill_null(0).cast(pa.int64()) for name, x in figures.items()})
+    def pair_keys(pairs: pa.Table) -> pa.ChunkedArray:
+        return pc.add(pc.shift_left(pairs["a_id"].cast(pa.int64()), 32), pairs["b_id"])
+
+    places = pc.index_in(pair_keys(links), pair_keys(counts))
+    offsets = np.searchsorted(links["document"], np.arange(rows + 1))
+    n_best, count_sum = (
+        row_sums(counts[name].take(places).to_numpy(), offsets, np.int64)
+        for name in ("is_best", "count")
+    )
+    return struct_array(n_best=n_best, count_sum=count_sum)
 
 
 def _link_tables(links: pa.Array, n_links: pa.Array) -> Iterator[tuple[int, pa.Table]]:

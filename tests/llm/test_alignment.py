@@ -2,6 +2,7 @@ import struct
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -147,6 +148,16 @@ def test_remembered_fragments_give_the_ids_of_whole_texts(both, plain, texts):
     assert b == plain.b.encode(texts, num_threads=1)
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.text(max_size=12), min_size=1, max_size=4), st.integers(1, 5))
+def test_stretches_of_any_size_give_the_same_groups(both, plain, texts, size):
+    array = pa.array(texts, pa.string())
+    sides = [alignment._Side.encode(array, vocabulary.get()) for vocabulary in both]
+    with mock.patch.multiple(alignment, _TOKENS_PER_JOIN=size, _LINKS_AT_ONCE=size):
+        groups = alignment._align(array, *sides).field("groups")
+    assert groups.to_pylist() == [spell(plain.groups(text)) for text in texts]
+
+
 def test_a_model_with_a_piece_across_a_cut_gets_whole_texts(plain, monkeypatch):
     monkeypatch.setattr(vocabularies, "_piece_bytes", lambda _, n: plain.piece(n) if n else b"a b")
     monkeypatch.setattr(vocabularies, "TextEncoder", None)
