@@ -1,5 +1,6 @@
 """Giving disk space back between the passes of a long job."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,15 +11,27 @@ from tallyhouse.session import scratch_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def with_short_lived_shuffles(rows: DataFrame) -> DataFrame:
+    """Move rows to a copy of their session that drops each action's shuffle files when it ends.
+
+    Other queries of the original session are not affected.
+    """
+    original = rows.sparkSession
+    copy = original.newSession()
+    for name, value in original.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(_SHUFFLE_CLEANUP, "true")
+    return moved_to(copy, rows)
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Return the same plan as a table of another session of the application."""
+    name = f"tallyhouse_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.catalog.dropGlobalTempView(name)
 
 
 @contextmanager

@@ -209,11 +209,13 @@ def deal(
     depths: np.ndarray,
     max_depth: int,
     shards: range,
+    range_size: int = 1,
 ) -> Iterator[tuple[int, bytes]]:
     """Yield the packed ``Events`` of a portion for some of ``shards.stop`` shards.
 
     ``probabilities`` are those of its pairs, plain and with one token left out. ``depths`` has the
-    length of each state of the trunk.
+    length of each state of the trunk. With a ``range_size`` above 1, a parcel is for that many
+    shards, and has each token's shard as a last column.
     """
     lengths, codes, offsets = portion.lengths, portion.codes, offsets_of(portion.lengths)
     narrow = (x.astype(np.min_scalar_type(x.max())) for x in (portion.words, portion.states))
@@ -233,8 +235,17 @@ def deal(
     older = [np.where(back < room, padded[places - back], NO_WORD) for back in range(max_depth)]
     chances, left_out = (to_bits(values)[pairs] for values in probabilities)
     columns = [words[due], states[due], chances, left_out * portion.is_training[rows[due]], *older]
-    order = np.argsort(homes[due], kind="stable")
-    homes, rows = homes[due][order], rows[due][order]
+    if range_size > 1:
+        columns.append(homes[due])
+    return parcel_up(homes[due] // range_size, rows[due], columns)
+
+
+def parcel_up(
+    homes: np.ndarray, rows: np.ndarray, columns: list[np.ndarray]
+) -> Iterator[tuple[int, bytes]]:
+    """Pack for each home the gaps between its tokens' ``rows``, which ascend, and their columns."""
+    order = np.argsort(homes, kind="stable")
+    homes, rows = homes[order], rows[order]
     bounds = group_offsets(homes)
     parcels = pack_slices([rows - previous(rows, bounds), *(x[order] for x in columns)], bounds)
     return zip(homes[bounds[:-1]].tolist(), parcels)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tallyhouse.llm import suffix_relay
 from tallyhouse.llm.blobs import pack, unpack
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.ragged import (
@@ -41,7 +42,7 @@ from tallyhouse.llm.ragged import (
     previous,
     row_sums,
 )
-from tallyhouse.llm.scratch import short_lived_shuffles, temporary_table
+from tallyhouse.llm.scratch import moved_to, temporary_table, with_short_lived_shuffles
 from tallyhouse.llm.suffix_branches import (
     FIRST_WORD,
     NO_WORD,
@@ -65,7 +66,7 @@ _PAIRS_PER_MERGE = 1 << 20
 # A large corpus goes through trunk and branches in waves, so only a part is shuffled at a time.
 _TOKENS_PER_WAVE, _MOST_WAVES = 1 << 24, 2
 _PARCELS = "shard bigint, salt bigint, data binary"
-_PORTION_PARCELS = "portion bigint, shard bigint, data binary"
+_PORTION_PARCELS = suffix_relay.PARCELS
 _GROWN = f"{_PORTION_PARCELS}, states bigint, stems array<bigint>"
 # The shard number of the parcel that describes a portion's own documents.
 _DOCUMENTS = -1
@@ -139,8 +140,8 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> SuffixModel:
     A null text counts as empty and gives just an end mark. Repeated rows count each time, and
     other columns are ignored. An empty table gives a bare root, under which every text scores 0.
     """
-    with _grown(docs, F.lit(True), growth, for_later=True) as (model, _):
-        return model
+    with _grown(docs, F.lit(True), growth, for_later=True) as ((tree, *tables), _):
+        return SuffixModel(tree, *(moved_to(docs.sparkSession, table) for table in tables))
 
 
 def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
@@ -153,7 +154,7 @@ def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
     and an empty table gives no rows.
     """
     tree, sums = PerWorker.holding(docs.sparkSession, model.tree), ScratchTable()
-    with short_lived_shuffles(docs.sparkSession), ExitStack() as held:
+    with ExitStack() as held:
         with ExitStack() as early:
             with _tokenised(docs, F.lit(False)) as (tokens, total):
                 parcels = early.enter_context(_listed(tokens, tree))
@@ -161,14 +162,10 @@ def score(docs: DataFrame, model: SuffixModel) -> DataFrame:
             portions = _answered(parcels, model.pages, tree, waves, held)
         for wave in range(waves):
             branches = model.branches.where(F.col("shard") % waves == wave)
-            sums.add(
-                _events(portions, tree, wave, waves)
-                .unionByName(branches.select("shard", "data"), allowMissingColumns=True)
-                .repartition("shard")
-                .sortWithinPartitions("shard", F.asc_nulls_first("portion"))
-                .mapInArrow(partial(_refine, model.tree.growth.discount), _PORTION_PARCELS)
-            )
-        return _scores(portions, tree, sums.read())
+            answer = partial(_ask_branches, branches, model.tree.growth.discount)
+            events = _events(portions, tree, wave, waves)
+            suffix_relay.deliver(events, model.tree.branch_shards, answer, sums)
+        return moved_to(docs.sparkSession, _scores(portions, tree, sums.read()))
 
 
 def train_and_score(docs: DataFrame, is_training: Column, growth: Growth = Growth()) -> DataFrame:
@@ -180,7 +177,8 @@ def train_and_score(docs: DataFrame, is_training: Column, growth: Growth = Growt
     with _grown(docs, is_training, growth, for_later=False) as (model, portions):
         gains = model.branches.where(F.col("portion").isNotNull())
         scores = _scores(portions, PerWorker.holding(docs.sparkSession, model.tree), gains)
-    return scores.withColumn("train_tokens", F.lit(int(model.tree.totals[_ROOT])).cast("bigint"))
+    train_tokens = F.lit(int(model.tree.totals[_ROOT])).cast("bigint")
+    return moved_to(docs.sparkSession, scores).withColumn("train_tokens", train_tokens)
 
 
 class _Tokens(NamedTuple):
@@ -296,7 +294,7 @@ def _grown(
     Unless they are ``for_later``, the branches hold what each portion gains in place of states.
     """
     spark, branches = docs.sparkSession, ScratchTable()
-    with short_lived_shuffles(spark), ExitStack() as held:
+    with ExitStack() as held:
         with ExitStack() as early:
             with _tokenised(docs, is_training) as (tokens, total):
                 shape = PerWorker.holding(spark, _trunk_shape(tokens, total, growth))
@@ -306,7 +304,8 @@ def _grown(
             portions = _answered(parcels, pages, shared, waves, held)
         for wave in range(waves):
             events = _events(portions, shared, wave, waves)
-            branches.add(events.groupBy("shard").applyInArrow(_grower(growth, for_later), _GROWN))
+            grow = partial(_grow_branches, growth, for_later)
+            suffix_relay.deliver(events, tree.branch_shards, grow, branches)
         stems = branches.read().select(F.explode("stems")).distinct().collect()
 
         passed = (tree.totals >= growth.min_count) & (gains >= growth.min_divergence * tree.totals)
@@ -319,7 +318,8 @@ def _grown(
 def _tokenised(docs: DataFrame, is_training: Column) -> Iterator[tuple[DataFrame, int]]:
     """Split the texts into a row per portion, and count their tokens.
 
-    Writing the rows fixes the portions, so that replies fit them even after a retry.
+    Writing the rows fixes the portions, so that replies fit them even after a retry. The rows, and
+    thus all tables derived from them, belong to a session whose shuffles are short-lived.
     """
 
     def split(batches: Batches) -> Batches:
@@ -338,7 +338,8 @@ def _tokenised(docs: DataFrame, is_training: Column) -> Iterator[tuple[DataFrame
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), marks)
     rows = texts.mapInArrow(split, "portion bigint, size bigint, data binary")
     with temporary_table(rows) as tokens:
-        yield tokens.drop("size"), tokens.agg(F.sum("size")).first()[0] or 0
+        total = tokens.agg(F.sum("size")).first()[0] or 0
+        yield with_short_lived_shuffles(tokens.drop("size")), total
 
 
 def _waves(tokens: int) -> int:
@@ -572,23 +573,24 @@ def _assemble(portion: pa.Table) -> pa.Table:
 
 def _events(portions: DataFrame, shared: PerWorker[Tree], wave: int, waves: int) -> DataFrame:
     """Address the tokens of each portion to their branches, as far as those are in one wave."""
+    shards = range(wave, shared.get().branch_shards, waves)
+    size = suffix_relay.range_size(shards.stop)
 
     def address(batches: Batches) -> Batches:
         tree = shared.get()
         depths = (tree.suffixes[1:] >= 0).sum(axis=0)
-        shards = range(wave, tree.branch_shards, waves)
         for number, *data in _rows(batches):
             portion = Portion.unpack(*data)
             chances = [_probabilities(tree, portion.states, portion.counts, x)[-1] for x in (0, 1)]
-            if parcels := dict(deal(portion, chances, depths, tree.growth.max_depth, shards)):
+            if parcels := dict(deal(portion, chances, depths, tree.growth.max_depth, shards, size)):
                 columns = pa.repeat(number, len(parcels)), [*parcels], [*parcels.values()]
                 yield pa.record_batch([*columns], ["portion", "shard", "data"])
 
     return portions.mapInArrow(address, _PORTION_PARCELS)
 
 
-def _grower(growth: Growth, for_later: bool) -> Callable[[pa.Table], pa.Table]:
-    """Return a function that grows a shard, and gives its states or else its tokens' gains."""
+def _grow_branches(growth: Growth, for_later: bool, dealt: DataFrame) -> DataFrame:
+    """Grow each shard from its parcels, and give its states or else its tokens' gains."""
 
     def grow(parcels: pa.Table) -> pa.Table:
         events = Events.unpack(parcels["data"].to_pylist())
@@ -606,7 +608,17 @@ def _grower(growth: Growth, for_later: bool) -> Callable[[pa.Table], pa.Table]:
             rows.append(parcels.drop("data").append_column("data", [[*events.sums_by_text(gains)]]))
         return pa.concat_tables(rows, promote_options="default")
 
-    return grow
+    return dealt.groupBy("shard").applyInArrow(grow, _GROWN)
+
+
+def _ask_branches(branches: DataFrame, discount: float, dealt: DataFrame) -> DataFrame:
+    """Answer each parcel with what its texts gain in the stored branches of its shard."""
+    return (
+        dealt.unionByName(branches.select("shard", "data"), allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.asc_nulls_first("portion"))
+        .mapInArrow(partial(_refine, discount), _PORTION_PARCELS)
+    )
 
 
 def _refine(discount: float, batches: Batches) -> Batches:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries, queries_sql, suffix_tree
+from tallyhouse.llm import queries, queries_sql, scratch, suffix_relay, suffix_tree
 from tallyhouse.llm.ragged import number_keys
+from tallyhouse.llm.suffix_branches import FIRST_WORD, Portion, deal
 from tallyhouse.llm.suffix_tree import Growth
 from tests.llm.support import ODD_ROWS, ask, frame
 
@@ -105,8 +106,11 @@ def test_a_rare_context_becomes_a_state_however_large_the_corpus(spread):
     assert found[0][-1] > found[1][-1]
 
 
-@pytest.mark.parametrize("trunk_share", [1e-4, 1])
-def test_scores_do_not_depend_on_where_the_states_live(spark, monkeypatch, trunk_share):
+@pytest.mark.parametrize(("trunk_share", "hops"), [(1e-4, 1), (1, 1), (0.05, 2)])
+def test_scores_do_not_depend_on_where_the_states_live(spark, monkeypatch, trunk_share, hops):
+    if hops == 2:
+        monkeypatch.setattr(suffix_relay, "_MOST_DIRECT", 8)
+        monkeypatch.setattr(suffix_relay, "_TOKENS_PER_BUNDLE", 150)
     monkeypatch.setattr(suffix_tree, "_TOKENS_PER_WAVE", 1000)
     monkeypatch.setattr(suffix_tree, "_PORTION_BYTES", 5000)
     monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BRANCH_SHARD", 100)
@@ -124,6 +128,27 @@ def test_scores_do_not_depend_on_where_the_states_live(spark, monkeypatch, trunk
     assert scores_in_one_trip(frame(spark, rows), 250, growth) == expected
 
 
+def test_a_portion_sends_few_parcels_to_very_many_shards():
+    tokens, shards, no = np.arange(50_000), range(400_000), np.zeros(1, int)
+    lengths, states = np.array([len(tokens)]), np.zeros_like(tokens)
+    portion = Portion(no, no, no, lengths, tokens, tokens + FIRST_WORD, states, [])
+    chances = [np.full(len(tokens), 0.5)] * 2
+    direct, relayed = (
+        len(dict(deal(portion, chances, no, 4, shards, size)))
+        for size in (1, suffix_relay.range_size(len(shards)))
+    )
+    assert direct > 40_000 and relayed < 700
+
+
+def test_shuffles_are_short_lived_only_in_a_copy_of_the_session(spread):
+    before = spread.conf.getAll
+    rows = scratch.with_short_lived_shuffles(spread.range(3))
+    changed = rows.sparkSession.conf.getAll.items() ^ before.items()
+    assert changed == {(scratch._SHUFFLE_CLEANUP, "true")} and spread.conf.getAll == before
+    back = scratch.moved_to(spread, rows.distinct())
+    assert back.sparkSession is spread and len(back.collect()) == len(back.collect()) == 3
+
+
 def test_every_odd_row_is_scored_on_its_own(odd):
     plain = PlainTree([text for _, text in ODD_ROWS], Growth())
     rows = [(row[0], row[1:]) for row in suffix_tree.score(odd, suffix_tree.train(odd)).collect()]
