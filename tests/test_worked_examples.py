@@ -4,7 +4,14 @@ from datetime import date, datetime
 from decimal import Decimal
 from uuid import UUID
 
+import pytest
+
+from tallyhouse.cafes import audits as cafe_audits
+from tallyhouse.cafes import insights as cafes
+from tallyhouse.cars import audits as car_audits
+from tallyhouse.cars import insights as cars
 from tallyhouse.food import assortment
+from tallyhouse.food import audits as food_audits
 from tallyhouse.food import insights as food
 from tallyhouse.staff import audits
 from tallyhouse.staff import insights as staff
@@ -84,6 +91,97 @@ def test_the_delivery_reports(given):
         assert_same_rows(data.run(entry_point).collect(), expected)
 
 
+def test_the_delivery_audits(given):
+    ana, ben = str(UUID(int=10)), str(UUID(int=11))
+    delivered, cancelled = (1, 5, MAY, None, None), (1, 6, JULY, None, None)
+    data = given(
+        app_users=[
+            (ana.upper(), None, None, 7, None, "1990-01-02"),
+            (ben, None, None, 7, None, "03.04.1991"),
+        ],
+        food_orders=[
+            (1, MAY, ana, "web", 7, Decimal(10), None, Decimal(10)),
+            (2, MAY, ben, "web", 7, Decimal(10), Decimal(2), Decimal(9)),
+        ],
+        order_statuses=[delivered, delivered, cancelled, (2, 1, MAY)],
+    )
+    for entry_point, expected in {
+        food_audits.respelled_user_ids: [(ana.upper(), ana)],
+        food_audits.recoverable_birth_dates: [(ben, "03.04.1991", date(1991, 4, 3))],
+        food_audits.orders_of_unknown_users: [(ben, 2)],
+        food_audits.inconsistent_costs: [(2, 10, 2, 9)],
+        food_audits.clean_status_log: [delivered, cancelled, (2, 1, MAY, None, None)],
+        food_audits.order_endings: [(1, MAY, JULY)],
+    }.items():
+        assert_same_rows(data.run(entry_point).collect(), expected)
+
+
+def test_the_dealer_reports(given):
+    red, blue, soul = "Kia Rio, red", "Kia Rio, blue", "KIA Soul EV, red"
+    sent_twice = red, Decimal(5), Decimal(900), MAY.date(), "Ana Bell", "555x12", 10, "Korea"
+    data = given(
+        car_sales_raw=[
+            (1, *sent_twice),
+            (2, *sent_twice),
+            (3, blue, Decimal(5), Decimal(300), MAY.date(), "Ben Cole", "556", 50, "Korea"),
+            (4, soul, None, Decimal(500), JULY.date(), "Dr. Cy Dunn", "557", 0),
+            (5, "Kia without a comma", None, Decimal(1), JULY.date(), "Di Eng", "558", 0),
+        ]
+    )
+    for entry_point, expected in {
+        car_audits.parsed_descriptions: [
+            (red, "Kia", "Rio", "red", 2),
+            (blue, "Kia", "Rio", "blue", 1),
+            (soul, "KIA", "Soul EV", "red", 1),
+        ],
+        car_audits.brand_spellings: [("kia", 2, 4)],
+        car_audits.assumed_origins: [("Kia", "Korea", 3, 0), ("KIA", "Germany", 1, 1)],
+        car_audits.phone_extensions: [("555x12", "555", "12")],
+        car_audits.resent_sales: [(2, 1)],
+        cars.monthly_volume: [(2023, 5, 2, 1200), (2023, 7, 1, 500)],
+        cars.brand_ranking: [(2023, "Kia", 2, 1), (2023, "KIA", 1, 2)],
+        cars.model_colours: [("Kia", "Rio", "blue, red"), ("KIA", "Soul EV", "red")],
+        cars.discount_bands: [("Kia", "small", 1), ("Kia", "large", 1), ("KIA", "none", 1)],
+        cars.cost_of_discounts: [(2023, 1700, 100 + 300)],
+        cars.bargains: [(3, "Kia", "Rio", 2023, 300, 600)],
+    }.items():
+        assert_same_rows(data.run(entry_point).collect(), expected)
+
+
+def test_the_cafe_reports(given):
+    def report(name, kind, longitude, latitude, menu=None, day=DAY):
+        return day, name, kind, None, None, None, longitude, latitude, menu
+
+    def square(west):
+        return [[[(west, 0), (west + 2, 0), (west + 2, 2), (west, 2), (west, 0)]]]
+
+    bar, pizzeria = "Бар", "Пиццерия"
+    data = given(
+        cafe_reports=[
+            report("A", "bar", 1, 1, '{"Tea": {"green": 10, "black": "15.01"}}'),
+            report("B", "pizzeria", 1, 1, '{"Tea": {"mint": "ask"}, "Cake": {"plum": 7}}'),
+            report("C", "bar", 5, 5),
+            report("Van", "bar", 0, 0),
+            report("Van", "bar", 1, 0, day=LATER),
+            report("X", "pub", 1, 95),
+        ],
+        districts=[(1, "West", 7, "Lindau", square(0)), (2, "East", 7, "Lindau", square(10))],
+    )
+    for entry_point, expected in {
+        cafe_audits.rule_violations: [("X", "cafe_type", "enum", 1), ("X", "latitude", "range", 1)],
+        cafe_audits.unknown_types: [("pub", 1, 1)],
+        cafe_audits.shared_addresses: [(1, 1, 2, "A")],
+        cafes.type_counts: [(bar, 2), (pizzeria, 1)],
+        cafes.directory: [("A", bar, 1, 1), ("B", pizzeria, 1, 1), ("C", bar, 5, 5)],
+        cafes.district_counts: [("West", 2), ("East", 0)],
+        cafes.menu_categories: [("Tea", 2, 3), ("Cake", 1, 1)],
+        cafes.category_prices: [("Tea", Decimal("12.51"), 1), ("Cake", 7, 0)],
+    }.items():
+        assert_same_rows(data.run(entry_point).collect(), expected)
+    a_degree_of_the_equator = pytest.approx(111_319.491, abs=0.001)
+    assert data.run(cafe_audits.moved_cafes).collect() == [("Van", a_degree_of_the_equator)]
+
+
 def test_the_sql_routine_spreads_the_orders_of_a_hot_user_over_tasks(spark, tmp_path):
     session, company = spark.newSession(), str(UUID(int=1))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
