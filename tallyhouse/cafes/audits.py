@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cafes import normalise
+from tallyhouse.cafes.books import open_books
 from tallyhouse.functions import geodesy
 from tallyhouse.operators.constraints import broken_rules
 from tallyhouse.sources.tables import read_table
@@ -39,9 +40,9 @@ def moved_cafes(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.select("cafe_name", distance.alias("distance_m"))
 
 
-def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_addresses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the points at which several cafés claim to stand."""
-    cafes = normalise.cafes(read_table(spark, data_dir, "cafe_reports"))
+    cafes = open_books(spark, data_dir, store).cafes()
     return (
         cafes.groupBy(geodesy.point(F.col("longitude"), F.col("latitude")).alias("point"))
         .agg(F.count("*").alias("cafes"), F.min("cafe_name").alias("first_name"))

@@ -1,46 +1,47 @@
-"""Follow-up questions about the café chain, each over a folder of raw tables."""
+"""Follow-up questions about the café chain, over the tables of a ``store`` or else the raw ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cafes import geography, headings, menus, normalise
+from tallyhouse.cafes.books import open_books
 from tallyhouse.functions.arithmetic import rounded_mean
 from tallyhouse.sources.tables import read_table
 
 
-def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the cafés of each type, in the declared order of the types."""
-    cafes = normalise.cafes(read_table(spark, data_dir, "cafe_reports"))
+    cafes = open_books(spark, data_dir, store).cafes()
     counts = cafes.groupBy("cafe_type").agg(F.count("*").alias("cafes"))
     return counts.orderBy(normalise.type_position()).select(normalise.type_label(), "cafes")
 
 
-def directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the cafés with their type and position, under the Russian headings."""
-    cafes = normalise.cafes(read_table(spark, data_dir, "cafe_reports"))
+    cafes = open_books(spark, data_dir, store).cafes()
     listed = cafes.select("cafe_name", normalise.type_label(), "longitude", "latitude")
     return headings.in_russian(listed)
 
 
-def district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the cafés under each district name, empty districts included."""
-    cafes = normalise.cafes(read_table(spark, data_dir, "cafe_reports"))
+    cafes = open_books(spark, data_dir, store).cafes()
     return geography.cafes_per_district(cafes, read_table(spark, data_dir, "districts"))
 
 
-def menu_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def menu_categories(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List the categories found on the menus, with how many cafés and dishes each has."""
     counts = F.count_distinct("cafe_name").alias("cafes"), F.count("*").alias("dishes")
-    return _dishes(spark, data_dir).groupBy("category").agg(*counts)
+    return _dishes(spark, data_dir, store).groupBy("category").agg(*counts)
 
 
-def category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_prices(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the mean price in each menu category, and count the prices that are no number."""
     price = F.col("price_text").try_cast("decimal(14,2)")
     mean = rounded_mean(price, 2).cast("decimal(14,2)").alias("price_avg")
     unpriced = F.count_if(price.isNull()).alias("unpriced")
-    return _dishes(spark, data_dir).groupBy("category").agg(mean, unpriced)
+    return _dishes(spark, data_dir, store).groupBy("category").agg(mean, unpriced)
 
 
-def _dishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return menus.dishes(normalise.restaurants(read_table(spark, data_dir, "cafe_reports")))
+def _dishes(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    return menus.dishes(open_books(spark, data_dir, store).restaurants())

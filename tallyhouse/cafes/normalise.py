@@ -7,7 +7,7 @@ dropped with all their reports, since nothing tells which version is right.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cafes.tables import DAILY_CHECKS, MANAGERS, RESTAURANTS, WORK_DATES
+from tallyhouse.cafes.tables import CHECK_TOTALS, DAILY_CHECKS, MANAGERS, RESTAURANTS, WORK_DATES
 from tallyhouse.functions.enums import label_at, position_of
 from tallyhouse.functions.identifiers import name_uuid
 from tallyhouse.operators.changes import union_all
@@ -30,7 +30,8 @@ TYPE_LABELS = {
     "pizzeria": "Пиццерия",
 }
 
-_TRAITS = ("cafe_type", "longitude", "latitude")
+TRAITS = ("cafe_type", "longitude", "latitude")
+VARYING_TRAITS = "cafe_name: type or position varies"
 
 
 def type_position() -> Column:
@@ -46,7 +47,7 @@ def type_label() -> Column:
 def report_rules() -> list[RowRule]:
     """Return what a report must meet to say anything about a café."""
     return [
-        *not_null(["cafe_name", "report_date", *_TRAITS]),
+        *not_null(["cafe_name", "report_date", *TRAITS]),
         value_rule("cafe_type", "enum", F.col("cafe_type").isin(*TYPE_LABELS)),
         value_rule("longitude", "range", F.col("longitude").between(-180, 180)),
         value_rule("latitude", "range", F.col("latitude").between(-90, 90)),
@@ -64,12 +65,13 @@ def cafes(reports: DataFrame) -> DataFrame:
 
 
 def with_menus(cafes: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add the ``menu`` that each café reported last, if any. Ties go to the greatest text."""
+    """Add each café's last ``menu`` and its ``menu_date``, if any. Ties go to the greatest text."""
+    last = F.max(F.struct("report_date", "menu"))
     menus = (
         usable(reports)
         .where(F.col("menu").isNotNull())
         .groupBy("cafe_name")
-        .agg(F.max(F.struct("report_date", "menu"))["menu"].alias("menu"))
+        .agg(last["menu"].alias("menu"), last["report_date"].alias("menu_date"))
     )
     return cafes.join(menus, "cafe_name", "left")
 
@@ -85,9 +87,20 @@ def daily_checks(reports: DataFrame) -> DataFrame:
     return checks.groupBy("cafe_name", "report_date").agg(F.max("avg_check").alias("avg_check"))
 
 
+def keyed_checks(reports: DataFrame) -> DataFrame:
+    """Return the ``daily_checks`` under the UUIDs of their cafés."""
+    return daily_checks(reports).select(_restaurant_uuid(), "*")
+
+
+def check_totals(checks: DataFrame, on: str = "restaurant_uuid") -> DataFrame:
+    """Return the ``total`` and the ``days`` of the daily checks per café and ``check_year``."""
+    years = checks.groupBy(on, F.year("report_date").alias("check_year"))
+    return years.agg(F.sum("avg_check").alias("total"), F.count("*").alias("days"))
+
+
 def cafes_with_checks(reports: DataFrame, figure: Column) -> DataFrame:
     """Return the ``cafes`` with an aggregate of their ``daily_checks``, from a single scan."""
-    days = reports.groupBy("cafe_name", "report_date", *_TRAITS)
+    days = reports.groupBy("cafe_name", "report_date", *TRAITS)
     checks = days.agg(F.max("avg_check").alias("avg_check"))
     return _names(checks, figure).where("agree").drop("agree")
 
@@ -112,6 +125,11 @@ def managers(stints: DataFrame) -> DataFrame:
     return named.select(_manager_uuid(), "manager", "manager_phone")
 
 
+def work_dates(stints: DataFrame) -> DataFrame:
+    """Return the ``stints`` under the UUIDs of their cafés and managers."""
+    return stints.select(_restaurant_uuid(), _manager_uuid(), "*")
+
+
 def dropped_names(reports: DataFrame) -> DataFrame:
     """Return the names whose reports disagree, ready for use as a ``lookup`` dimension."""
     return measured(_names(reports).where(~F.col("agree")).select("cafe_name"))
@@ -123,26 +141,24 @@ def without(reports: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def sales_writes(reports: DataFrame, dropped: DataFrame) -> list[Write]:
-    """Return the writes that fill the restaurant and daily check tables afresh."""
-    checks = daily_checks(without(reports, dropped))
+    """Return the writes that fill the restaurants, the daily checks and their totals afresh."""
+    checks = measured(keyed_checks(without(reports, dropped)).drop("cafe_name"))
     return [
         RESTAURANTS.replace(restaurants(reports)),
-        DAILY_CHECKS.replace(checks.select(_restaurant_uuid(), "*")),
+        DAILY_CHECKS.replace(checks),
+        CHECK_TOTALS.replace(check_totals(checks)),
     ]
 
 
 def manager_writes(reports: DataFrame, dropped: DataFrame) -> list[Write]:
     """Return the writes that fill the manager and work date tables afresh."""
     worked = measured(stints(without(reports, dropped)))
-    return [
-        MANAGERS.replace(managers(worked)),
-        WORK_DATES.replace(worked.select(_restaurant_uuid(), _manager_uuid(), "*")),
-    ]
+    return [MANAGERS.replace(managers(worked)), WORK_DATES.replace(work_dates(worked))]
 
 
 def unused_reports(reports: DataFrame, dropped: DataFrame) -> DataFrame:
     """Return the reports that are unusable or bear a dropped name, with the first ``reason``."""
-    conflicts = dropped.withColumn("conflict", F.lit("cafe_name: type or position varies"))
+    conflicts = dropped.withColumn("conflict", F.lit(VARYING_TRAITS))
     reason = F.coalesce(first_broken(report_rules()), "conflict").alias("reason")
     vetted = lookup(reports, conflicts, "cafe_name", "left").select(*reports.columns, reason)
     return vetted.where(F.col("reason").isNotNull())
@@ -154,7 +170,7 @@ def key_conflicts(reports: DataFrame) -> DataFrame:
     These are names with several types or positions, phones with several manager names, and days
     that a café reported more than once.
     """
-    versions = reports.select("cafe_name", *_TRAITS).distinct()
+    versions = reports.select("cafe_name", *TRAITS).distinct()
     spellings = reports.select("manager_phone", "manager").distinct()
     no_date = F.lit(None).cast("date")
     found = {
@@ -174,10 +190,10 @@ def _names(reports: DataFrame, *figures: Column) -> DataFrame:
     """Reduce each name to its traits, any ``figures``, and whether its reports ``agree``."""
     # With the type as a number, Spark can aggregate by hashing instead of sorting.
     coded = usable(reports).withColumn("cafe_type", type_position())
-    agree = F.struct(*map(F.min, _TRAITS)) == F.struct(*map(F.max, _TRAITS))
+    agree = F.struct(*map(F.min, TRAITS)) == F.struct(*map(F.max, TRAITS))
     return (
         coded.groupBy("cafe_name")
-        .agg(*(F.min(trait).alias(trait) for trait in _TRAITS), agree.alias("agree"), *figures)
+        .agg(*(F.min(trait).alias(trait) for trait in TRAITS), agree.alias("agree"), *figures)
         .withColumn("cafe_type", label_at(F.col("cafe_type"), TYPE_LABELS))
     )
 

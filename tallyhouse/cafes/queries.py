@@ -1,6 +1,7 @@
 """Entry points for the café chain, each over a folder of raw tables.
 
 Those that store tables do so in the namespace at ``store``, by default a new scratch folder.
+Reports read the tables of their ``store`` if it has all four, and so see every further delivery.
 """
 
 from functools import partial
@@ -8,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cafes import geography, headings, menus, normalise, reports, tables
+from tallyhouse.cafes.books import is_filled, open_books
 from tallyhouse.operators.constraints import enforce
-from tallyhouse.operators.joins import lookup, measured
 from tallyhouse.plans import cafe_chain
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import read_table
@@ -25,45 +26,66 @@ def full_run(
     return cafe_chain.run(chain, _raw(spark, data_dir), read_table(spark, data_dir, "districts"))
 
 
+def daily_load(
+    spark: SparkSession, data_dir: str, delivery: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Add a folder's daily reports to the stored tables, renew the reports, and count the rows.
+
+    A ``delivery``, by default named after the folder, is taken in only once.
+    """
+    chain, areas = Namespace(spark, store), read_table(spark, data_dir, "districts")
+    name = delivery or data_dir.rstrip("/")
+    return cafe_chain.run_follow_up(chain, name, _raw(spark, data_dir), areas)
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the raw names, phones and days that would break a unique key."""
     return normalise.key_conflicts(_raw(spark, data_dir))
 
 
 def restaurants(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store the restaurant dimension, and a list of the cafés whose menu is missing or invalid."""
+    """Store the restaurant dimension, and a list of the cafés whose menu is missing or invalid.
+
+    A store with all four tables keeps its dimension, on which the other three depend.
+    """
     chain = Namespace(spark, store)
-    chain.publish(tables.RESTAURANTS.replace(normalise.restaurants(_raw(spark, data_dir))))
+    if not is_filled(chain):
+        chain.publish(tables.RESTAURANTS.replace(normalise.restaurants(_raw(spark, data_dir))))
     stored = chain.read(tables.RESTAURANTS)
     chain.publish(tables.MENU_PROBLEMS.replace(menus.menu_problems(stored)))
-    return stored
+    return stored.drop("menu_date")
 
 
 def sales_fact(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store one check per café and day, and return the checks with their cafés."""
-    chain, raw = Namespace(spark, store), _raw(spark, data_dir)
-    writes = normalise.sales_writes(raw, normalise.dropped_names(raw))
-    chain.publish(*writes, check=partial(enforce, tables.SALES_CONSTRAINTS))
+    """Store one check per café and day, and return the checks with their cafés.
+
+    A store with all four tables keeps its checks.
+    """
+    chain = Namespace(spark, store)
+    if not is_filled(chain):
+        raw = _raw(spark, data_dir)
+        writes = normalise.sales_writes(raw, normalise.dropped_names(raw))
+        chain.publish(*writes, check=partial(enforce, tables.SALES_CONSTRAINTS))
     cafes = chain.read(tables.RESTAURANTS).select("restaurant_uuid", "cafe_name", "cafe_type")
     return cafes.join(chain.read(tables.DAILY_CHECKS), "restaurant_uuid")
 
 
-def managers(spark: SparkSession, data_dir: str) -> DataFrame:
+def managers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the manager dimension: one manager per phone."""
-    return normalise.managers(_stints(spark, data_dir))
+    return open_books(spark, data_dir, store).managers()
 
 
-def manager_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_tenure(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Give the first and last day on which each manager reported for each café."""
-    stints = measured(_stints(spark, data_dir))
-    named = lookup(stints.drop("manager"), normalise.managers(stints), "manager_phone")
+    named = open_books(spark, data_dir, store).tenures()
     return named.select("cafe_name", "manager_phone", "manager", "start_date", "end_date")
 
 
-def top_by_type(spark: SparkSession, data_dir: str, places: int = reports.PLACES) -> DataFrame:
+def top_by_type(
+    spark: SparkSession, data_dir: str, places: int = reports.PLACES, store: str | None = None
+) -> DataFrame:
     """List the cafés with the highest mean check of each type."""
-    means = normalise.cafes_with_checks(_raw(spark, data_dir), reports.mean_check())
-    return reports.best_of_each_type(means, places)
+    return reports.best_of_each_type(open_books(spark, data_dir, store).mean_checks(), places)
 
 
 def yearly_change(
@@ -75,32 +97,38 @@ def yearly_change(
     store: str | None = None,
 ) -> DataFrame:
     """Give each café's yearly mean check and its change, stored until a ``refresh``."""
-    chain, raw = Namespace(spark, store), _raw(spark, data_dir)
+    chain = Namespace(spark, store)
     if refresh or tables.YEARLY_CHANGE not in chain:
-        cafes, checks = normalise.cafes(raw), normalise.daily_checks(raw)
-        changes = reports.yearly_change(cafes, checks, "cafe_name", skipped_year)
+        books = open_books(spark, data_dir, store)
+        cafes, totals = books.cafes(), books.check_totals()
+        changes = reports.yearly_change(cafes, totals, books.key, skipped_year)
         chain.publish(tables.YEARLY_CHANGE.replace(changes))
     stored = chain.read(tables.YEARLY_CHANGE)
     return headings.in_russian(stored) if russian_headings else stored
 
 
-def manager_turnover(spark: SparkSession, data_dir: str, places: int = reports.PLACES) -> DataFrame:
+def manager_turnover(
+    spark: SparkSession, data_dir: str, places: int = reports.PLACES, store: str | None = None
+) -> DataFrame:
     """List the cafés that had the most managers."""
-    raw = _raw(spark, data_dir)
-    cafes, stints = normalise.cafes(raw), normalise.stints(raw)
-    return reports.manager_turnover(cafes, stints, "cafe_name", places)
+    books = open_books(spark, data_dir, store)
+    return reports.manager_turnover(books.cafes(), books.stints(), books.key, places)
 
 
-def menu_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+def menu_dishes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flatten the current menus into one row per dish."""
-    return menus.dishes(_restaurants(spark, data_dir))
+    return menus.dishes(open_books(spark, data_dir, store).restaurants())
 
 
 def largest_menu(
-    spark: SparkSession, data_dir: str, cafe_type: str = menus.PIZZERIA, category: str = menus.PIZZA
+    spark: SparkSession,
+    data_dir: str,
+    cafe_type: str = menus.PIZZERIA,
+    category: str = menus.PIZZA,
+    store: str | None = None,
 ) -> DataFrame:
     """List the pizzerias with the most pizzas, ties kept."""
-    return menus.largest_menu(_restaurants(spark, data_dir), cafe_type, category)
+    return menus.largest_menu(open_books(spark, data_dir, store).restaurants(), cafe_type, category)
 
 
 def priciest_dish(
@@ -109,51 +137,44 @@ def priciest_dish(
     cafe_type: str = menus.PIZZERIA,
     category: str = menus.PIZZA,
     numeric: bool = False,
+    store: str | None = None,
 ) -> DataFrame:
     """Give each pizzeria's top-priced pizza, comparing prices as text unless ``numeric``."""
-    return menus.priciest_dish(_restaurants(spark, data_dir), cafe_type, category, numeric)
+    cafes = open_books(spark, data_dir, store).restaurants()
+    return menus.priciest_dish(cafes, cafe_type, category, numeric)
 
 
-def closest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_pair(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the two cafés of one type that stand closest together."""
-    return geography.closest_pair(_cafes(spark, data_dir))
+    return geography.closest_pair(open_books(spark, data_dir, store).cafes())
 
 
-def nearest_rival(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_rival(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find for every café the nearest other café of its type."""
-    return geography.nearest_rivals(_cafes(spark, data_dir))
+    return geography.nearest_rivals(open_books(spark, data_dir, store).cafes())
 
 
 def clusters(
-    spark: SparkSession, data_dir: str, hop_metres: float = geography.STREET_HOP_METRES
+    spark: SparkSession,
+    data_dir: str,
+    hop_metres: float = geography.STREET_HOP_METRES,
+    store: str | None = None,
 ) -> DataFrame:
     """Find the dining streets: groups of cafés joined by short hops."""
-    return geography.dining_streets(_cafes(spark, data_dir), hop_metres)
+    return geography.dining_streets(open_books(spark, data_dir, store).cafes(), hop_metres)
 
 
-def districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def districts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Assign every café to the districts whose area contains it."""
-    return geography.districts_of(_cafes(spark, data_dir), read_table(spark, data_dir, "districts"))
+    areas = read_table(spark, data_dir, "districts")
+    return geography.districts_of(open_books(spark, data_dir, store).cafes(), areas)
 
 
-def district_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_extremes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find the districts with the most and the fewest cafés, empty ones included."""
     areas = read_table(spark, data_dir, "districts")
-    return geography.district_extremes(_cafes(spark, data_dir), areas)
+    return geography.district_extremes(open_books(spark, data_dir, store).cafes(), areas)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cafe_reports")
-
-
-def _cafes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalise.cafes(_raw(spark, data_dir))
-
-
-def _restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalise.restaurants(_raw(spark, data_dir))
-
-
-def _stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return normalise.stints(normalise.without(raw, normalise.dropped_names(raw)))

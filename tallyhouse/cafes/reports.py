@@ -1,23 +1,30 @@
 """Reports on checks and managers.
 
 Each reduces its facts before joining them to the cafés ``on`` a shared column: the UUID for the
-stored tables, or the name for raw reports that were never normalised.
+stored tables, or the name for raw reports that were never normalised. Checks come as their yearly
+``totals``, which a store keeps current, so no report has to read the single days.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cafes.normalise import type_label, type_position
-from tallyhouse.functions.arithmetic import float_ratio, rounded_mean
+from tallyhouse.functions.arithmetic import float_ratio, rounded_ratio
 from tallyhouse.operators.ranking import top_per_group, top_rows
 
 PLACES = 3
 SKIPPED_YEAR = 2023
 
 
-def top_by_type(cafes: DataFrame, checks: DataFrame, on: str, places: int = PLACES) -> DataFrame:
+def top_by_type(cafes: DataFrame, totals: DataFrame, on: str, places: int = PLACES) -> DataFrame:
     """Return the ``best_of_each_type`` by the mean of the cafés' checks."""
-    return best_of_each_type(cafes.join(checks.groupBy(on).agg(mean_check()), on, "left"), places)
+    return best_of_each_type(with_mean_checks(cafes, totals, on), places)
+
+
+def with_mean_checks(cafes: DataFrame, totals: DataFrame, on: str) -> DataFrame:
+    """Give each café its ``mean_check``, null if it has no checks."""
+    means = totals.groupBy(on).agg(_mean(F.sum("total"), F.sum("days")))
+    return cafes.join(means, on, "left")
 
 
 def best_of_each_type(means: DataFrame, places: int = PLACES) -> DataFrame:
@@ -32,15 +39,11 @@ def best_of_each_type(means: DataFrame, places: int = PLACES) -> DataFrame:
 
 
 def yearly_change(
-    cafes: DataFrame, checks: DataFrame, on: str, skipped_year: int = SKIPPED_YEAR
+    cafes: DataFrame, totals: DataFrame, on: str, skipped_year: int = SKIPPED_YEAR
 ) -> DataFrame:
     """Return each café's mean check per year, and its change from the last year that has one."""
-    means = (
-        checks.withColumn("check_year", F.year("report_date"))
-        .where(F.col("check_year") != skipped_year)
-        .groupBy(on, "check_year")
-        .agg(mean_check())
-    )
+    years = totals.where(F.col("check_year") != skipped_year)
+    means = years.select(on, "check_year", _mean(F.col("total"), F.col("days")))
     current, previous = F.col("avg_check"), F.col("previous_check")
     year_before = F.lag(current).over(Window.partitionBy(on).orderBy("check_year"))
     change = float_ratio((current - previous) * 100, previous).alias("change_pct")
@@ -59,4 +62,8 @@ def manager_turnover(
 
 def mean_check() -> Column:
     """Aggregate: the mean ``avg_check`` in cents."""
-    return rounded_mean(F.col("avg_check"), 2).cast("decimal(6,2)").alias("avg_check")
+    return _mean(F.sum("avg_check"), F.count("avg_check"))
+
+
+def _mean(total: Column, days: Column) -> Column:
+    return rounded_ratio(total, days, 2).cast("decimal(6,2)").alias("avg_check")

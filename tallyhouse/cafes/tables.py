@@ -1,22 +1,29 @@
 """The chain's stored tables and their constraints."""
 
 from tallyhouse.operators.constraints import Constraints
+from tallyhouse.sources.dated import DatedTable
 from tallyhouse.sources.namespace import Table
 from tallyhouse.sources.tables import SCHEMAS
 
 RESTAURANTS = Table(
     "restaurants",
     """restaurant_uuid string, cafe_name string, cafe_type string, longitude double,
-    latitude double, menu string""",
+    latitude double, menu string, menu_date date""",
 )
 MANAGERS = Table("managers", "manager_uuid string, manager string, manager_phone string")
 WORK_DATES = Table(
     "work_dates", "restaurant_uuid string, manager_uuid string, start_date date, end_date date"
 )
-DAILY_CHECKS = Table(
-    "daily_checks", "restaurant_uuid string, report_date date, avg_check decimal(6,2)"
+DAILY_CHECKS = DatedTable(
+    "daily_checks",
+    "restaurant_uuid string, report_date date, avg_check decimal(6,2)",
+    order_by=("report_date",),
+)
+CHECK_TOTALS = Table(
+    "check_totals", "restaurant_uuid string, check_year int, total decimal(16,2), days bigint"
 )
 QUARANTINE = Table("quarantine", f"{SCHEMAS['cafe_reports']}, reason string")
+DELIVERIES = Table("deliveries", "delivery string, reports bigint, quarantined bigint")
 MENU_PROBLEMS = Table("menu_problems", "cafe_name string, problem string")
 
 CHAIN_TABLES = (RESTAURANTS, MANAGERS, WORK_DATES, DAILY_CHECKS)
@@ -42,7 +49,9 @@ REPORTS = (
 _RESTAURANT_PARENT = {"restaurant_uuid": (RESTAURANTS, "restaurant_uuid")}
 
 SALES_CONSTRAINTS = (
-    Constraints(RESTAURANTS, unique=[["restaurant_uuid"], ["cafe_name"]], nullable=["menu"]),
+    Constraints(
+        RESTAURANTS, unique=[["restaurant_uuid"], ["cafe_name"]], nullable=["menu", "menu_date"]
+    ),
     Constraints(
         DAILY_CHECKS, unique=[["restaurant_uuid", "report_date"]], parents=_RESTAURANT_PARENT
     ),

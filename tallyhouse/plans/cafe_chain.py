@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.cafes import geography, menus, normalise, reports, tables
+from tallyhouse.cafes import follow_up, geography, menus, normalise, reports, tables
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.plans.row_counts import stored_row_counts
 from tallyhouse.session import run_concurrently
@@ -17,19 +17,35 @@ def run(chain: Namespace, daily_reports: DataFrame, districts: DataFrame) -> Dat
     Each stage replaces all its tables or none, so after a stop the job is simply run again.
     """
     publish_tables(chain, daily_reports)
-    chain.publish(*report_writes(chain, districts))
-    return stored_row_counts(chain, [*tables.CHAIN_TABLES, tables.QUARANTINE])
+    return _report_and_count(chain, districts)
+
+
+def run_follow_up(
+    chain: Namespace, delivery: str, daily_reports: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """Take a named delivery into the tables, renew the reports, and count the stored rows.
+
+    A run after a stop finds the delivery either absent or whole, and renews the reports anyway.
+    """
+    follow_up.take_delivery(chain, delivery, daily_reports)
+    return _report_and_count(chain, districts)
 
 
 def reset(chain: Namespace) -> None:
     """Drop the tables and everything derived from them, as far as they exist."""
-    chain.drop(*tables.CHAIN_TABLES, tables.QUARANTINE, tables.MENU_PROBLEMS, *tables.REPORTS)
+    logs = tables.QUARANTINE, tables.DELIVERIES, tables.MENU_PROBLEMS
+    chain.drop(*tables.CHAIN_TABLES, tables.CHECK_TOTALS, *logs, *tables.REPORTS)
 
 
 def publish_tables(chain: Namespace, daily_reports: DataFrame) -> None:
-    """Normalise the daily reports, and publish the tables if they meet their constraints."""
-    dropped = normalise.dropped_names(daily_reports)
+    """Normalise the daily reports, and publish the tables if they meet their constraints.
+
+    This undoes all further deliveries, so they can be taken in again.
+    """
+    dropped, log = normalise.dropped_names(daily_reports), tables.DELIVERIES
+    forgotten = [log.replace(chain.read(log).limit(0))] if log in chain else []
     chain.publish(
+        *forgotten,
         *normalise.sales_writes(daily_reports, dropped),
         *normalise.manager_writes(daily_reports, dropped),
         tables.QUARANTINE.replace(normalise.unused_reports(daily_reports, dropped)),
@@ -39,11 +55,11 @@ def publish_tables(chain: Namespace, daily_reports: DataFrame) -> None:
 
 def report_writes(chain: Namespace, districts: DataFrame) -> list[Write]:
     """Return the writes of the seven reports and the menu audit, from the stored tables."""
-    cafes, checks = chain.read(tables.RESTAURANTS), chain.read(tables.DAILY_CHECKS)
+    cafes, totals = chain.read(tables.RESTAURANTS), chain.read(tables.CHECK_TOTALS)
     stints, key = chain.read(tables.WORK_DATES), "restaurant_uuid"
     builders = {
-        tables.TOP_BY_TYPE: partial(reports.top_by_type, cafes, checks, key),
-        tables.YEARLY_CHANGE: partial(reports.yearly_change, cafes, checks, key),
+        tables.TOP_BY_TYPE: partial(reports.top_by_type, cafes, totals, key),
+        tables.YEARLY_CHANGE: partial(reports.yearly_change, cafes, totals, key),
         tables.MANAGER_TURNOVER: partial(reports.manager_turnover, cafes, stints, key),
         tables.LARGEST_MENU: partial(menus.largest_menu, cafes),
         tables.PRICIEST_DISH: partial(menus.priciest_dish, cafes),
@@ -53,3 +69,8 @@ def report_writes(chain: Namespace, districts: DataFrame) -> list[Write]:
     }
     # Some reports run jobs of their own while they are built.
     return run_concurrently(chain.spark, lambda table: table.replace(builders[table]()), builders)
+
+
+def _report_and_count(chain: Namespace, districts: DataFrame) -> DataFrame:
+    chain.publish(*report_writes(chain, districts))
+    return stored_row_counts(chain, [*tables.CHAIN_TABLES, tables.QUARANTINE])

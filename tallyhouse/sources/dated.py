@@ -37,10 +37,13 @@ class DatedTable(Table):
         """Return all rows of the ``periods_between`` two times."""
         return namespace.read(self, self.periods_between(namespace, first, last))
 
+    def periods_of(self, rows: DataFrame) -> list[Partition]:
+        """Name the periods into which ``rows`` would be filed."""
+        return rows.select(self.period_of(F.col(self.order_by[0]))).distinct().collect()
+
     def around(self, namespace: Namespace, rows: DataFrame) -> DataFrame:
-        """Return all stored rows of the periods into which ``rows`` would be filed."""
-        periods = rows.select(self.period_of(F.col(self.order_by[0]))).distinct()
-        return namespace.read(self, periods.collect() if namespace.loads(self) else [])
+        """Return all stored rows of the ``periods_of`` some rows."""
+        return namespace.read(self, self.periods_of(rows) if namespace.loads(self) else [])
 
     def even_out(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -9,11 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cafes.books import StoredBooks
+from tallyhouse.cafes.reports import yearly_change
 from tallyhouse.food import payments, site_log, visitors
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import EXTRACT_DAY, read_table, stream_table
 from tallyhouse.staff.tables import ENTRY_OUTCOMES
-from tallyhouse.streaming import food, staff
+from tallyhouse.streaming import cafes, food, staff
 
 
 def log_work(
@@ -99,3 +101,16 @@ def visitor_lookup(
     food.ingest_log(service, logs, every, by_visitor=True).awaitTermination()
     recent = site_log.since_midnight(site_log.read_quarters(service, F.lit(today)), today)
     return visitors.trails(site_log.LOG_BY_VISITOR.matching(service, recent))
+
+
+def cafe_reports(
+    spark: SparkSession, data_dir: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the café tables current as daily reports arrive, and give each café's yearly change.
+
+    While the stream runs, the café reports on the same store see every published batch.
+    """
+    chain, daily_reports = Namespace(spark, store), stream_table(spark, data_dir, "cafe_reports")
+    cafes.ingest_reports(chain, daily_reports, every).awaitTermination()
+    books = StoredBooks(chain)
+    return yearly_change(books.cafes(), books.check_totals(), books.key)

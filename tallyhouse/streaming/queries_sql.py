@@ -1,5 +1,6 @@
 """The streams' final tables stated plainly in DuckDB SQL, which the tests compare with."""
 
+from tallyhouse.cafes import queries_sql as cafes_sql
 from tallyhouse.food import queries_sql as food_sql
 from tallyhouse.staff import queries_sql as staff_sql
 
@@ -43,3 +44,5 @@ SELECT visitor_uuid,
 FROM (SELECT DISTINCT * FROM user_logs)
 WHERE visitor_uuid IN (SELECT visitor_uuid FROM user_logs WHERE event_dt > TIMESTAMP '2023-12-31')
 """
+
+CAFE_REPORTS = cafes_sql.YEARLY_CHANGE

@@ -1,5 +1,6 @@
 """Folders of raw tables that both Spark and DuckDB can read, and comparison of results."""
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -160,4 +161,9 @@ def corrupted(paths: Iterable[Path]) -> Iterator[None]:
 
 
 def _comparable(row: Sequence) -> tuple:
-    return tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
+    return tuple(_rounded(value) if isinstance(value, float) else value for value in row)
+
+
+def _rounded(value: float) -> float:
+    """Round to twelve digits. All NaNs become one object, which tuples take as equal to itself."""
+    return math.nan if math.isnan(value) else float(f"{value:.12g}")

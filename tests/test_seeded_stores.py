@@ -9,14 +9,14 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.food import orders, payments, site_log, users
-from tallyhouse.plans import car_shop
+from tallyhouse.plans import cafe_chain, car_shop
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.staff import rates, timesheets
 from tests.support.datasets import twin_of
 
 CASES = [
     pytest.param(entry_point, id=f"{area}-{entry_point.__name__}")
-    for area in ("cars", "staff", "food")
+    for area in ("cars", "cafes", "staff", "food")
     for module in cli.AREAS[area]
     for entry_point in cli.entry_points(module)
     if twin_of(entry_point) and "store" in inspect.signature(entry_point).parameters
@@ -29,6 +29,7 @@ def comparisons(request, awkward, tmp_path_factory):
     root, raw = tmp_path_factory.mktemp("stores"), awkward.table
     seeded = Namespace(awkward.spark, str(root / "seeded"))
     car_shop.publish_tables(Namespace(awkward.spark, f"{seeded.root}/shop"), raw("car_sales_raw"))
+    cafe_chain.publish_tables(seeded, raw("cafe_reports"))
     rates.open_tables(seeded, raw("employees"))
     timesheets.open_tables(seeded, raw("projects"), raw("work_logs"))
     users.migrate(seeded, raw("app_users"))
