@@ -67,14 +67,21 @@ def packed_sequences(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate the credentials in each document, without repeating them."""
+    """Count and locate the credentials in each document, without repeating them.
+
+    A span covers its whole match, so that of an assignment begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda finding: finding["kind"].isin(*kinds))
 
+    def placed(finding: Column, index: Column) -> Column:
+        kind, start = finding["kind"], finding["match_start"]
+        span = F.concat_ws(":", kind, start, finding["end"]).alias("span")
+        return F.struct(start, F.array_position(F.lit([*secret_scan.KINDS]), kind), index, span)
+
     def listed(findings: Column) -> Column:
-        places = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-        return F.array_join(places, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     kinds = secret_scan.BASE_KINDS
     return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(

@@ -48,7 +48,7 @@ def test_a_fingerprint_follows_the_majority_of_all_shingles(spark, tmp_path):
 
 def test_a_secret_at_the_end_is_found_in_its_place(spark, folder):
     row = min(queries.secret_findings(spark, folder).collect())
-    assert row.n_assign == 1 and f"assign:{LONG.index('n0t')}:{len(LONG)}" in row.spans
+    assert row.n_assign == 1 and f"assign:{LONG.index('password')}:{len(LONG)}" in row.spans
 
 
 def test_a_change_of_language_at_the_end_gets_its_span(spark, tmp_path):

@@ -37,11 +37,33 @@ def test_spans_count_code_points_and_come_by_start_and_kind(spark, tmp_path):
     folder = write_tables(
         tmp_path, documents=[(1, f'😀 Token: "{HEX}" {ACCESS} private_key="n0t real"')]
     )
-    base = "assign:10:42,hex:10:42,access:44:64"
+    base = "assign:2:42,hex:10:42,access:44:64"
     expected = 1, 1, 1, 1, sha256(base.encode()).hexdigest(), f"{base},literal:78:86"
     assert queries.secret_findings(spark, folder).collect() == [expected]
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    spans = {
+        None: "",
+        "token=short": "",
+        "token=sixsix": "assign:0:12",
+        "é {'db_PASSWD'  :  'n0t-real'}": "assign:7:28",
+        f"secret=short apikey={ACCESS}": "assign:13:40,access:20:40",
+        f"{HEX}api_key=token=n0t-real": "hex:0:33,assign:32:54",
+    }
+    expected = [
+        (number, *map(base.count, PLAIN_PATTERNS), sha256(base.encode()).hexdigest(), base)
+        for number, base in enumerate(spans.values())
+    ]
+    folder = write_tables(tmp_path, documents=list(enumerate(spans)))
+    assert_same_rows(queries.secret_findings(spark, folder).collect(), expected)
+
+
+def test_an_assignment_comes_before_a_literal_that_starts_at_its_keyword(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, 'pwd = "token=n0t-real and more"')])
+    assert queries.secret_findings(spark, folder).first().spans == "assign:7:21,literal:7:30"
+
+
 @settings(database=None, derandomize=True, deadline=None, max_examples=300)
 @given(
     st.lists(st.sampled_from([*"=: '\"\né+", "toKen", "ſecret", "api_key", HEX[:12], ACCESS[:10]]))
