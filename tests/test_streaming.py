@@ -12,19 +12,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import cli
+from tallyhouse.cafes import normalise
 from tallyhouse.food import site_log
 from tallyhouse.sources.calls import HANDLED_CALLS
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import compaction, food, queries, queries_sql, runner, staff
 from tests.support.awkward import Tables
-from tests.support.datasets import add_file, corrupted
+from tests.support.datasets import add_file, corrupted, write_dataset
 
 STREAMED_TABLE = {
     queries.order_status: "order_statuses",
     queries.city_sales: "food_orders",
     queries.log_ingest: "user_logs",
     queries.visitor_lookup: "user_logs",
+    queries.cafe_reports: "cafe_reports",
 }
 
 
@@ -37,14 +39,28 @@ def rows_ever_written(store, table):
     return sum(pq.read_metadata(x).num_rows for x in Path(store, table.name).rglob("*.parquet"))
 
 
+def with_disagreeing_cafes_first(spark, folder, deliveries):
+    """A stored café outlasts contradictions, so only early ones drop it as a rebuild does."""
+    whole = write_dataset(spark, folder, {"cafe_reports": sum(deliveries, [])})
+    dropped = {name for (name,) in normalise.dropped_names(whole.table("cafe_reports")).collect()}
+    first, *later = deliveries
+    moved = [row for rows in later for row in rows if row[1] in dropped]
+    return [first + moved, *([row for row in rows if row[1] not in dropped] for rows in later)]
+
+
 @pytest.mark.parametrize("entry_point", cli.entry_points(queries))
-def test_late_rows_repeats_and_stops_change_nothing(given, store, stop_at_release, entry_point):
+def test_late_rows_repeats_and_stops_change_nothing(
+    spark, tmp_path, given, store, stop_at_release, entry_point
+):
     tables, streamed = Tables(seed=2).all(), STREAMED_TABLE.get(entry_point, "write_calls")
+    for_null = date.min if entry_point is queries.cafe_reports else 0
     # The first and last delivery are in order, but both leave random rows to the middle one.
-    rows, rng = sorted(tables[streamed], key=lambda row: row[0] or 0), random.Random(4)
+    rows, rng = sorted(tables[streamed], key=lambda row: row[0] or for_null), random.Random(4)
     deliveries = [[], [], []]
     for index, row in enumerate(rows):
         deliveries[1 if rng.random() < 0.2 else 2 * (index > len(rows) / 2)].append(row)
+    if entry_point is queries.cafe_reports:
+        deliveries = with_disagreeing_cafes_first(spark, tmp_path / "whole", deliveries)
     data = given(**tables | {streamed: deliveries[0]})
     data.run(entry_point, store=store)
 
