@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import survivors, text_digest, whole_text
+from tallyhouse.llm.scratch import temporary_table
 from tallyhouse.operators.changes import repeat_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialise
@@ -45,7 +46,7 @@ def find_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     is split in one piece and travels in chunks. Other columns are ignored, and an empty table gives
     no rows.
     """
-    documents = materialise(recipes(docs, chunking))
+    documents = recipes(docs, chunking)
     groups = (
         documents.groupBy("recipe")
         .agg(F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size"))
@@ -72,8 +73,15 @@ def recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
     A chunk's identifier is its fingerprint and its variant: its rank among the different contents
     that have this fingerprint. So identifiers are equal exactly when the bytes are.
+
+    Cutting costs far more than reading, so the chunks are kept in the shared folder, where they
+    take about as much room as the texts, until the recipes are written.
     """
-    pieces = chunks(docs, chunking)
+    with temporary_table(chunks(docs, chunking)) as pieces:
+        return materialise(_verified_recipes(pieces))
+
+
+def _verified_recipes(pieces: DataFrame) -> DataFrame:
     # The set holds a single content unless fingerprints collide, however common the chunk is.
     collisions = (
         pieces.groupBy("fingerprint")

@@ -1,6 +1,8 @@
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.llm import exact_dedup, queries, queries_sql
 from tallyhouse.llm.exact_dedup import Chunking
@@ -19,10 +21,30 @@ def verdicts(rows):
 def test_copies_match_sql_without_python_in_tasks(spark, usual_dir):
     result = queries.exact_copies(spark, usual_dir)
     assert_same_rows(result.collect(), ask(usual_dir, queries_sql.EXACT_COPIES))
-    for plan in (result, exact_dedup.recipes(frame(spark, [(1, "a")]))):
+    docs = frame(spark, [(1, "a")])
+    for plan in (result, exact_dedup.recipes(docs), exact_dedup.chunks(docs)):
         assert "Python" not in executed_plan(plan) and "Arrow" not in executed_plan(plan)
 
 
+def test_texts_are_cut_once_natively_and_their_chunks_are_not_left_behind(odd, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, folder, **options):
+        plans[folder] = executed_plan(writer._df)
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    result = exact_dedup.find_copies(odd)
+    (chunk_folder,) = (folder for folder, plan in plans.items() if "split(" in plan)
+    assert not Path(chunk_folder).exists()
+    assert not any("EvalPython" in plan or "Arrow" in plan for plan in plans.values())
+    assert_same_rows(result.collect(), verdicts(ODD_ROWS))
+
+
+def test_an_empty_table_gets_no_verdicts(odd):
+    assert exact_dedup.find_copies(odd.limit(0)).isEmpty()
+
+
 def test_odd_rows_get_a_verdict_each(odd):
     assert_same_rows(exact_dedup.find_copies(odd).collect(), verdicts(ODD_ROWS))
 
