Look for chunk cuts once per phrase in exact deduplication

Symptom: op2_exact_dedup took 200 CPU seconds per GB of input, four fifths of them to cut texts into chunks.
Evidence: The cutting stage used 81 of 98 JVM seconds on 0.51 GB. Most of that was a three-word hash that Spark interpreted after every single word.
Fix: Texts are split into phrases, at spaces between two equal characters, and only a phrase's last words are hashed. The chance of a cut grows with the phrase's length, so chunks stay content-defined and about as large; they are verified and compared as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 359 -> 262 s, shuffle 0.79 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.31 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2052 -> 1014 s, shuffle 7.89 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 13.05 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 234 -> 201 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 35 MB.

@@ -1,9 +1,9 @@
 """Exact deduplication by content-defined chunk recipes, in built-in expressions only.
 
-A text is cut wherever a hash of the last few words says so, which makes equal passages give equal
-chunks at any position. Each distinct chunk crosses the network once, to be verified against the
-others with its fingerprint. From then on a document is its recipe, the ordered list of its chunks'
-identifiers, and only recipes are moved and compared.
+A text is cut after a phrase if a hash of its last few words says so, which makes equal passages
+give equal chunks at any position. Each distinct chunk crosses the network once, to be verified
+against the others with its fingerprint. From then on a document is its recipe, the ordered list of
+its chunks' identifiers, and only recipes are moved and compared.
 """
 
 from dataclasses import dataclass
@@ -19,14 +19,18 @@ from tallyhouse.session import materialise
 
 _DOCUMENT = ["doc_id", "text_sha256"]
 
+# A phrase ends at a space between two equal characters, as in "that time", whatever the alphabet.
+# Spark interprets a lambda element by element, so hashing after every word would cost far more.
+_PHRASE_END = r" (?<=(.) )(?=\1)"
+
 
 @dataclass(frozen=True)
 class Chunking:
     """How texts are cut. No choice changes which texts count as equal.
 
     Attributes:
-        mean_words: The expected number of words between two cuts.
-        window_words: How many words before a space decide whether to cut there.
+        mean_words: The expected number of words between two cuts, where phrases are shorter.
+        window_words: How many of a phrase's last words decide whether to cut after it.
         max_bytes: Longer stretches without a cut are divided at this size.
         fingerprint_bits: The width of a chunk's fingerprint, up to 64.
     """
@@ -101,15 +105,19 @@ def _verified_recipes(pieces: DataFrame) -> DataFrame:
 
 def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut each text into chunks whose ``content``, in order of ``position``, adds up to it."""
-    words, ends = F.col("words"), F.col("ends")
+    phrases, ends = F.col("phrases"), F.col("ends")
 
     def ends_stretch(count: Column) -> Column:
-        window = (F.get(words, count - back - 1) for back in range(chunking.window_words))
-        return (F.xxhash64(*window) % chunking.mean_words == 0) | (count == F.size(words))
+        phrase = F.get(phrases, count - 1)
+        window = F.substring_index(phrase, " ", -chunking.window_words)
+        words = F.octet_length(phrase) - F.octet_length(F.replace(phrase, F.lit(" "))) + 1
+        # Each word adds to the chance of a cut, so long and short phrases give chunks of one size.
+        is_cut = F.pmod(F.xxhash64(window), chunking.mean_words) < words
+        return is_cut | (count == F.size(phrases))
 
     start = F.coalesce(F.get(ends, F.col("stretch") - 1), F.lit(0))
-    space = F.when(F.col("end") < F.size(words), " ").otherwise("")
-    stretch = F.concat(F.concat_ws(" ", F.slice(words, start + 1, F.col("end") - start)), space)
+    space = F.when(F.col("end") < F.size(phrases), " ").otherwise("")
+    stretch = F.concat(F.concat_ws(" ", F.slice(phrases, start + 1, F.col("end") - start)), space)
     last_byte = F.greatest(F.length("bytes") - 1, F.lit(0))
     first_bytes = F.sequence(F.lit(0), last_byte, F.lit(chunking.max_bytes))
     content = F.substring("bytes", F.col("byte") + 1, chunking.max_bytes)
@@ -117,9 +125,11 @@ def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     # No list is empty. Outer explodes keep Spark from computing each a second time to check that.
     return (
         docs.select(
-            "doc_id", text_digest().alias("text_sha256"), F.split(whole_text(), " ").alias("words")
+            "doc_id",
+            text_digest().alias("text_sha256"),
+            F.split(whole_text(), _PHRASE_END).alias("phrases"),
         )
-        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(words)), ends_stretch))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(phrases)), ends_stretch))
         .select("*", F.posexplode_outer(ends).alias("stretch", "end"))
         .select(*_DOCUMENT, "stretch", stretch.cast("binary").alias("bytes"))
         .withColumn("byte", F.explode_outer(first_bytes))

@@ -1,4 +1,5 @@
 from hashlib import sha256
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -84,3 +85,20 @@ def test_chunks_are_bounded_and_add_up_to_their_text(chunked):
 def test_cuts_follow_the_content_when_it_is_shifted(chunked):
     *_, original, shifted = chunked[1]
     assert len(original) > 50 and original[1:] == shifted[1:]
+
+
+@pytest.mark.parametrize("letters", ["abcdefgh", "абвгдежз", "01234012"])
+def test_cuts_fall_only_between_phrases_and_keep_their_mean_distance(spark, letters):
+    text = prose(1, 60_000).translate(str.maketrans("abcdefgh", letters))
+    rows = exact_dedup.chunks(frame(spark, [(1, text)])).sort("position").collect()
+    chunks = [bytes(row.content).decode() for row in rows]
+    assert all(before.endswith(f"{after[0]} ") for before, after in pairwise(chunks))
+    assert 60_000 / len(chunks) == pytest.approx(Chunking.mean_words, rel=0.25)
+
+
+def test_odd_rows_and_spacing_keep_their_verdicts_when_every_phrase_is_cut(spark):
+    # Made up for the test: every short mix of a letter, an emoji, a space and a line break.
+    mixes = ("".join(mix) for size in range(6) for mix in product("a😀 \n", repeat=size))
+    rows = [*ODD_ROWS, *enumerate(mixes, 100), (None, "a a"), *[(30, "a a a ")] * 2]
+    found = exact_dedup.find_copies(frame(spark, rows), Chunking(mean_words=1))
+    assert_same_rows(found.collect(), verdicts(rows))
